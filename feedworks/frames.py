@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedworks.functions.times import time_text
 
 
-def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
+def column_names(schema: str) -> tuple[str, ...]:
+    """The names in a flat DDL schema such as ``"id bigint, fare decimal(18,2)"``. Needs no session."""
+    return tuple(re.findall(r"(?:^|,)\s*([A-Za-z_]\w*)\s", schema))
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so that joins and unions with it fold away."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0, 1, numPartitions=1).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
+    return spark.sql(f"SELECT nothing.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS nothing) LIMIT 0")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Control over how often an expression is evaluated."""
+"""Control over where and how often an expression is evaluated."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,8 @@ def once(**columns: Column) -> Column:
     repeats costly splits and patterns. It never does so with the output of a generator.
     """
     return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
+def none_null(columns: Iterable[str]) -> Column:
+    """True if all ``columns`` have a value. Unlike ``dropna``, this filter is pushed down to the scan."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))

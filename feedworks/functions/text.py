@@ -63,6 +63,6 @@ def yes_no(condition: Column) -> Column:
     return F.when(condition, "Y").otherwise("N")
 
 
-def translate_value(value: Column, table: Mapping[str, object]) -> Column:
+def translate_value(value: Column, table: Mapping[str, str] | Mapping[str, int]) -> Column:
     """Look ``value`` up in a small constant table; null if it is not there."""
     return F.try_element_at(F.create_map(*(F.lit(item) for pair in table.items() for item in pair)), value)

@@ -37,6 +37,12 @@ def epoch_hour(seconds: Column) -> Column:
     return epoch_time(seconds - F.pmod(seconds, F.lit(SECONDS_PER_HOUR)))
 
 
+def first_whole_second(value: Column) -> Column:
+    """The first count of seconds since 1970 that is not before a timestamp."""
+    towards_1970 = F.timestamp_diff("SECOND", moment(date(1970, 1, 1)), value)
+    return F.when(epoch_time(towards_1970) < value, towards_1970 + 1).otherwise(towards_1970)
+
+
 def at_time(day: Column, clock: time) -> Column:
     """The given time of day on ``day``, to the minute."""
     return F.timestamp_add("MINUTE", F.lit(clock.hour * 60 + clock.minute), day.cast("timestamp_ntz"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.frames import column_names
 from feedworks.functions.parsing import parse_compact_date
 from feedworks.functions.times import epoch_date
 from feedworks.operators.joins import broadcast_if_small
@@ -39,7 +40,7 @@ FACT_SCHEMA = """
     position_cd string, host_cd string, action_cd string, pcc string, segment_start_dt date,
     kv_ecy_start_city_value string, segment_start_city_cd string, kv_aac_end_city_value string,
     segment_end_city_cd string, impressions bigint, clicks bigint"""
-FACT_COLUMNS = tuple(field.split()[0] for field in FACT_SCHEMA.split(","))
+FACT_COLUMNS = column_names(FACT_SCHEMA)
 
 
 def summed_measures() -> list[Column]:
@@ -83,10 +84,10 @@ def auction_totals(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def roll_up(
+def label_auctions(
     events: DataFrame, labels: DataFrame, placements: DataFrame, *, within: Sequence[str] = (), same_day: bool = False
 ) -> DataFrame:
-    """Sum events to the fact's grain, with codes as they were delivered. Unknown tags drop out.
+    """Give the ``auction_totals`` their labels and placements, as they were delivered. Unknown tags drop out.
 
     An event meets every label row of its auction, so labels on two dates double it, unless
     ``same_day`` limits it to those of its own date. ``within`` names further columns that both feeds
@@ -98,25 +99,26 @@ def roll_up(
     if same_day:
         pivoted = pivoted.withColumnRenamed("label_dt", "transaction_dt")
         match.append("transaction_dt")
-    slots = placements.select(
-        F.col("placement_id").alias("tag_id"),
-        F.col("publisher_name").alias("site_cd"),
-        "page_cd",
-        F.col("position").alias("position_cd"),
-    )
-    labelled = auction_totals(events, within).join(pivoted, match, "left")
-    return labelled.join(slots, "tag_id").groupBy(*FACT_GRAIN).agg(*summed_measures())
+    slots = placements.withColumnsRenamed({"placement_id": "tag_id", "publisher_name": "site_cd", "position": "position_cd"})
+    return auction_totals(events, within).join(pivoted, match, "left").join(slots, "tag_id")
+
+
+def roll_up(auctions: DataFrame) -> DataFrame:
+    """Sum labelled auctions to the fact's grain."""
+    return auctions.groupBy(*FACT_GRAIN).agg(*summed_measures())
+
+
+def upper_case_codes(rows: DataFrame) -> DataFrame:
+    """Upper-case page, host and agency, and add the city codes. Rows that become equal are not merged."""
+    sources = {"page_cd": "page_cd", "host_cd": "host_cd", "pcc": "pcc", **CITY_COLUMNS}
+    return rows.withColumns({code: F.upper(raw) for code, raw in sources.items()})
 
 
 def standardize(rolled_up: DataFrame, page_actions: DataFrame) -> DataFrame:
-    """Upper-case the codes, add the city codes and map each page to its action. No rows are merged."""
-    upper_cased = rolled_up.withColumns(
-        {name: F.upper(name) for name in ("page_cd", "host_cd", "pcc")}
-        | {code: F.upper(raw) for code, raw in CITY_COLUMNS.items()}
-    )
+    """Turn rolled-up rows into fact rows: upper-case the codes and map each page to its action."""
     actions = page_actions.groupBy("page_cd").agg(F.max("action_cd").alias("action_cd"))
     action = F.when(F.col("page_cd").isNotNull(), F.coalesce("action_cd", F.lit(UNMAPPED_ACTION)))
-    mapped = upper_cased.join(broadcast_if_small(actions), "page_cd", "left")
+    mapped = upper_case_codes(rolled_up).join(broadcast_if_small(actions), "page_cd", "left")
     return mapped.withColumn("action_cd", action).select(*FACT_COLUMNS)
 
 
@@ -124,7 +126,7 @@ def daily_fact(
     events: DataFrame, labels: DataFrame, placements: DataFrame, page_actions: DataFrame, *, same_day: bool = False
 ) -> DataFrame:
     """Build the fact from all the given events and labels, whatever files they came in."""
-    return standardize(roll_up(events, labels, placements, same_day=same_day), page_actions)
+    return standardize(roll_up(label_auctions(events, labels, placements, same_day=same_day)), page_actions)
 
 
 def listed_events(events: DataFrame, files: DataFrame) -> DataFrame:
@@ -141,9 +143,9 @@ def is_held_back() -> Column:
     return epoch_date(F.col("date_time")) != F.col("delivery_dt")
 
 
-def roll_up_deliveries(events: DataFrame, labels: DataFrame, placements: DataFrame) -> DataFrame:
-    """Roll up many days at once, each from the rows with its ``delivery_dt`` alone."""
-    return roll_up(events.where(~is_held_back()), labels, placements, within=["delivery_dt"])
+def label_deliveries(events: DataFrame, labels: DataFrame, placements: DataFrame) -> DataFrame:
+    """Label the auctions of many days at once, each day from the rows with its ``delivery_dt`` alone."""
+    return label_auctions(events.where(~is_held_back()), labels, placements, within=["delivery_dt"])
 
 
 def city_fix_choices(fixes: DataFrame) -> DataFrame:

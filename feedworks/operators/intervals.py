@@ -11,9 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedworks.functions.times import epoch_date, epoch_time, is_open
+from feedworks.functions.times import SECONDS_PER_DAY, epoch_date, first_whole_second, is_open
 from feedworks.operators.facts import counted_events, summed_measures
 
+# The periods into which versions are cut for the as-of join, in seconds.
+_PERIODS = {"day": SECONDS_PER_DAY, "slot": 300}
+
 
 def _is_proper() -> Column:
     """True if a version has both times and lasts for some time."""
@@ -85,39 +88,63 @@ def overlap_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
-def delivery_by_order(events: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Sum events by the insertion order that their campaign had at that moment. Each counts once.
+def delivery_by_second(events: DataFrame) -> DataFrame:
+    """Sum events per campaign and second, which leaves the busiest campaign with 86,400 rows a day."""
+    return events.groupBy(F.col("line_item_id").alias("campaign_id"), "date_time").agg(*counted_events())
+
+
+def delivery_by_order(seconds: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Sum ``delivery_by_second`` by the insertion order that each campaign had at that moment.
 
-    Where versions overlap, the latest start wins, then the greatest order code. Events are first
-    reduced to seconds and versions are cut at midnight, so that all versions covering a whole day
-    become one, and the busiest campaign brings at most 86,400 rows to a join key.
+    Where versions overlap, the latest start wins, then the greatest order code, so every event counts
+    once. Versions are cut at midnight, and all that cover a whole day become one. The others are cut
+    again into five-minute slots. So a second meets only the versions that start or end in its slot.
     """
-    seconds = (
-        events.groupBy(F.col("line_item_id").alias("campaign_id"), "date_time")
-        .agg(*counted_events())
-        .withColumns({"day": epoch_date(F.col("date_time")), "event_ts": epoch_time(F.col("date_time"))})
+    second = F.col("date_time")
+    points = seconds.withColumns({name: second - F.pmod(second, F.lit(width)) for name, width in _PERIODS.items()})
+    spans = campaigns.where(_is_proper()).select(
+        "campaign_id",
+        first_whole_second(F.col("effective_ts")).alias("span_from"),
+        first_whole_second(F.col("discontinue_ts")).alias("span_to"),
+        F.struct("effective_ts", "insertion_order_cd").alias("version"),
     )
-    midnight = F.col("day").cast("timestamp_ntz")
-    spans = (
-        _on_days_of(campaigns.where(_is_proper()), seconds, "campaign_id")
+    by_day = _cut(spans, points, ["campaign_id"], "day")
+    is_whole = F.col("span_to") - F.col("span_from") == _PERIODS["day"]
+    whole_days = by_day.where(is_whole).select("campaign_id", "day", F.col("version").alias("day_version"))
+    by_slot = _cut(by_day.where(~is_whole), points, ["campaign_id", "day"], "slot")
+    slots = by_slot.drop("day").withColumnsRenamed({"campaign_id": "span_campaign_id", "slot": "span_slot"})
+    covers = "campaign_id = span_campaign_id AND slot = span_slot AND date_time >= span_from AND date_time < span_to"
+    return (
+        points.join(slots, F.expr(covers), "left")
+        .groupBy(*points.columns)
+        .agg(F.max("version").alias("slot_version"))
+        .groupBy("campaign_id", "day", "slot_version")
+        .agg(*summed_measures())
+        .join(whole_days, ["campaign_id", "day"], "left")
+        .withColumn("version", F.greatest("day_version", "slot_version"))
         .groupBy(
-            F.col("campaign_id").alias("span_campaign_id"),
-            F.col("day").alias("span_day"),
-            F.greatest("effective_ts", midnight).alias("span_from"),
-            F.least("discontinue_ts", midnight + F.expr("interval 1 day")).alias("span_to"),
+            epoch_date(F.col("day")).alias("transaction_dt"),
+            "campaign_id",
+            F.isnotnull("version").alias("has_version"),
+            F.col("version.insertion_order_cd").alias("insertion_order_cd"),
         )
-        .agg(F.max(F.struct("effective_ts", "insertion_order_cd")).alias("version"))
+        .agg(*summed_measures())
+    )
+
+
+def _cut(spans: DataFrame, points: DataFrame, key: list[str], period: str) -> DataFrame:
+    """Cut spans to each ``period`` in which their key has a point. Of equal pieces the best version stays."""
+    width, span_from, span_to = _PERIODS[period], F.col("span_from"), F.col("span_to")
+    occupied = points.select(*key, period).distinct().groupBy(*key).agg(F.collect_list(period).alias("starts"))
+    touched = F.filter("starts", lambda start: (start < span_to) & (start + width > span_from))
+    return (
+        spans.join(occupied, key)
+        .withColumn(period, F.explode(touched))
+        .groupBy(
+            *key,
+            period,
+            F.greatest(span_from, F.col(period)).alias("span_from"),
+            F.least(span_to, F.col(period) + width).alias("span_to"),
+        )
+        .agg(F.max("version").alias("version"))
     )
-    covers = [
-        F.col("campaign_id") == F.col("span_campaign_id"),
-        F.col("day") == F.col("span_day"),
-        F.col("event_ts") >= F.col("span_from"),
-        F.col("event_ts") < F.col("span_to"),
-    ]
-    credited = seconds.join(spans, covers, "left").groupBy(*seconds.columns).agg(F.max("version").alias("version"))
-    return credited.groupBy(
-        F.col("day").alias("transaction_dt"),
-        "campaign_id",
-        F.isnotnull("version").alias("has_version"),
-        F.col("version.insertion_order_cd").alias("insertion_order_cd"),
-    ).agg(*summed_measures())

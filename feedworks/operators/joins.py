@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.functions.evaluation import none_null
+from feedworks.session import shuffle_width
+
 BROADCAST_BYTES = 128 << 20
-BLOCK_ROWS = 1_000
+BLOCK_ROWS = 256
 MAX_HOT_KEYS = 10_000
 
 # What a row costs in a broadcast hash table beyond its values.
 _ROW_OVERHEAD_BYTES = 64
+_CELL = ("left_block", "right_block")
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
@@ -34,21 +38,21 @@ def spread_join(
 ) -> DataFrame:
     """A many-to-many equi-join that shares the matches of a hot key among many tasks.
 
-    Adaptive execution sees skew only in a join's input, whereas here it is the output that is large.
+    Adaptive execution sizes tasks by a join's input, whereas here it is the output that is large.
     Each side of a hot key is therefore salted into blocks of about ``block_rows`` rows, and every left
     block meets every right block under a join key of its own. The result equals the plain inner join,
     or the left join with ``keep_unmatched``. Equal rows share a block, so remove them beforehand.
-    ``left`` may be a stream; then only the right side is cut into blocks.
     """
+    # Spark would add these filters to the join alone, and then could not reuse the sides for the count.
+    right = right.where(none_null(key))
+    left = left if keep_unmatched else left.where(none_null(key))
     hot = F.broadcast(_hot_keys(left, right, key, block_rows))
     blocked_left = _into_blocks(left, hot, key, own="left", other="right")
-    blocked_right = _into_blocks(right, hot, key, own="right", other="left").select(
-        *right.columns, "left_block", "right_block", F.lit(True).alias("is_match")
-    )
-    joined = blocked_left.join(blocked_right, [*key, "left_block", "right_block"], "left" if keep_unmatched else "inner")
+    blocked_right = _into_blocks(right, hot, key, own="right", other="left").withColumn("is_match", F.lit(True))
+    joined = blocked_left.join(blocked_right, [*key, *_CELL], "left" if keep_unmatched else "inner")
     if keep_unmatched:
         # A key with several right blocks has matches, even if the salt left one of its blocks empty.
-        joined = joined.where(F.col("is_match") | (F.coalesce("right_blocks", F.lit(1)) == 1))
+        joined = joined.where("is_match OR coalesce(right_blocks, 1) = 1")
     return joined.select(*left.columns, *(name for name in right.columns if name not in key))
 
 
@@ -58,29 +62,24 @@ def _hot_keys(left: DataFrame, right: DataFrame, key: Sequence[str], block_rows:
     Any other key is joined unsalted. It has less than one part in ``MAX_HOT_KEYS`` of the work.
     """
     hot_key = F.struct(*key).alias("hot_key")
-    sides = right.select(hot_key, F.lit(False).alias("is_left"))
-    if not left.isStreaming:
-        sides = sides.union(left.select(hot_key, F.lit(True)))
-
-    def blocks(on_side: Column) -> Column:
-        return F.greatest(F.ceil(F.count_if(on_side) / block_rows), F.lit(1)).cast("int")
-
-    counted = sides.groupBy("hot_key").agg(
-        blocks(F.col("is_left")).alias("left_blocks"), blocks(~F.col("is_left")).alias("right_blocks")
+    sides = left.select(hot_key, F.lit("left").alias("side")).union(right.select(hot_key, F.lit("right")))
+    blocks = (
+        F.expr(f"int(greatest(ceil(count_if(side = '{side}') / {block_rows}), 1)) AS {side}_blocks")
+        for side in ("left", "right")
     )
-    cells = F.col("left_blocks").cast("bigint") * F.col("right_blocks")
-    return counted.where(cells > 1).orderBy(cells.desc(), "hot_key").limit(MAX_HOT_KEYS)
+    cells = F.expr("bigint(left_blocks) * right_blocks")
+    return sides.groupBy("hot_key").agg(*blocks).where(cells > 1).orderBy(cells.desc(), "hot_key").limit(MAX_HOT_KEYS)
 
 
 def _into_blocks(rows: DataFrame, hot: DataFrame, key: Sequence[str], *, own: str, other: str) -> DataFrame:
     """Put each row into one block of its own side, with a copy for every block of the other side."""
-    own_blocks, other_blocks = (F.coalesce(f"{side}_blocks", F.lit(1)) for side in (own, other))
-    return rows.join(hot, F.struct(*key) == F.col("hot_key"), "left").select(
-        *rows.columns,
-        f"{other}_blocks",
-        F.pmod(F.hash(*rows.columns), own_blocks).alias(f"{own}_block"),
+    own_blocks, other_blocks = (F.expr(f"coalesce({side}_blocks, 1)") for side in (own, other))
+    blocked = rows.join(hot, F.struct(*key) == F.col("hot_key"), "left").select(
+        "*",
+        F.pmod(F.xxhash64(*rows.columns), own_blocks).cast("int").alias(f"{own}_block"),
         F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(f"{other}_block"),
     )
+    return blocked.drop("hot_key", f"{own}_blocks").repartition(shuffle_width(rows.sparkSession), *key, *_CELL)
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

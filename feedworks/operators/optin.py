@@ -24,13 +24,13 @@ VENDOR_LIMIT = 200
 RULE_ID = ("file_id", "line_id")
 TARGET = ("customer_id", "region_cd", "target_country", "target_agency")
 VENDOR = ("vendor_type_cd", "vendor_cd")
-LIST_KEY = ("customer_id", "agency_cd", *VENDOR)
+AGENCY = ("customer_id", "agency_cd")
+LIST_KEY = (*AGENCY, *VENDOR)
 
 DETAIL_COLUMNS = (*RULE_ID, "agency_cd", "customer_id", *VENDOR, "action_cd", "scope")
 DETAIL_SCHEMA = """
     file_id bigint, line_id bigint, agency_cd string, customer_id bigint, vendor_type_cd string,
     vendor_cd string, action_cd string, scope string"""
-COVERAGE_SCHEMA = "customer_id bigint, region_cd string, target_country string, target_agency string, agency_cd string"
 LIST_SCHEMA = """
     customer_id bigint, agency_cd string, vendor_type_cd string, vendor_cd string, file_id bigint, line_id bigint"""
 
@@ -87,14 +87,17 @@ def last_rule(rules: DataFrame, key: Sequence[str]) -> DataFrame:
     return rules.groupBy(*key).agg(F.max(F.struct(*RULE_ID, "action_cd")).alias("last")).select(*key, "last.*")
 
 
-def deciding_rules(rule_log: DataFrame, master: DataFrame) -> DataFrame:
-    """The last rule for each agency and vendor, whether it adds or deletes. Scope gives no priority.
+def leading_rules(rule_log: DataFrame) -> DataFrame:
+    """The last rule of each target for each vendor. Works on a stream.
 
-    Only a target's last rule for a vendor can decide, so the others are dropped before wildcards
-    multiply them. At most four rules then compete for an agency, however long the log is.
+    No other rule can decide anything, so they are dropped before wildcards multiply them.
     """
-    contenders = last_rule(active_rules(rule_log), (*TARGET, *VENDOR))
-    return last_rule(match_rules(contenders, coverage(master)), LIST_KEY)
+    return last_rule(active_rules(rule_log), (*TARGET, *VENDOR))
+
+
+def deciding_rules(leaders: DataFrame, master: DataFrame) -> DataFrame:
+    """Which of the ``leading_rules`` is the last for each agency and vendor. Scope gives no priority."""
+    return last_rule(match_rules(leaders, coverage(master)), LIST_KEY)
 
 
 def added_vendors(decisions: DataFrame) -> DataFrame:
@@ -104,12 +107,12 @@ def added_vendors(decisions: DataFrame) -> DataFrame:
 
 def current_list(rule_log: DataFrame, master: DataFrame) -> DataFrame:
     """The vendors that each agency has now, with the rule that gave it each."""
-    return added_vendors(deciding_rules(rule_log, master))
+    return added_vendors(deciding_rules(leading_rules(rule_log), master))
 
 
 def over_limit(vendor_list: DataFrame, limit: int = VENDOR_LIMIT) -> DataFrame:
     """The agencies with more vendors than the outbound list may carry."""
-    counts = vendor_list.groupBy("customer_id", "agency_cd").agg(
+    counts = vendor_list.groupBy(*AGENCY).agg(
         F.count("*").alias("vendor_count"),
         (F.count("*") - limit).alias("excess"),
         F.max("file_id").alias("last_file_id"),
@@ -130,7 +133,7 @@ def vendor_extract(vendor_list: DataFrame, limit: int = VENDOR_LIMIT) -> DataFra
     Blocked customers leave before the vendors are gathered, so no list is longer than ``limit``.
     """
     allowed = flag_blocked(vendor_list, over_limit(vendor_list, limit)).where(~F.col("extract_blocked"))
-    return allowed.groupBy("customer_id", "agency_cd", "vendor_type_cd").agg(
+    return allowed.groupBy(*AGENCY, "vendor_type_cd").agg(
         F.array_join(F.sort_array(F.collect_list("vendor_cd")), ",").alias("vendor_list"),
         F.count("*").alias("vendor_count"),
     )
@@ -164,8 +167,24 @@ def _change(balance: Column) -> Column:
     return F.when(balance > 0, "add").when(balance < 0, "delete").alias("change")
 
 
-def detail_changes(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The applied details to 'add' to ``stored`` and to 'delete' from it so that it becomes ``wanted``."""
+def outdated_agencies(details: DataFrame, rule_log: DataFrame, master: DataFrame) -> DataFrame:
+    """The agencies whose stored ``details`` are not those that the log and ``master`` give.
+
+    The rules of an agency are compared by their number and a 64-bit digest of their ids. Those of the
+    wanted state follow from the figures per target, so the log is not expanded to find out.
+    """
+    fingerprint = (F.lit(1).alias("rules"), F.xxhash64(*RULE_ID).alias("digest"))
+    sums = (F.sum("rules").alias("rules"), F.bit_xor("digest").alias("digest"))
+    targets = active_rules(rule_log).distinct().select(*TARGET, *fingerprint).groupBy(*TARGET).agg(*sums)
+    wanted = coverage(master).join(targets, list(TARGET)).select(*AGENCY, -F.col("rules"), "digest")
+    balance = details.select(*AGENCY, *fingerprint).union(wanted).groupBy(*AGENCY).agg(*sums)
+    return balance.where("rules != 0 OR digest != 0").select(*AGENCY)
+
+
+def detail_changes(details: DataFrame, rule_log: DataFrame, master: DataFrame, agencies: DataFrame) -> DataFrame:
+    """The rows to 'add' to the stored ``details`` and to 'delete' from them, for the given ``agencies``."""
+    wanted = expand_rules(rule_log, master.join(agencies, list(AGENCY), "left_semi"))
+    stored = details.join(agencies, list(AGENCY), "left_semi")
     signed = wanted.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", F.lit(-1)))
     return signed.groupBy(*DETAIL_COLUMNS).agg(_change(F.min("sign") + F.max("sign"))).dropna(subset="change")
 
@@ -176,12 +195,10 @@ def apply_detail_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return stored.join(deletes, [*RULE_ID, "agency_cd"], "left_anti").unionByName(adds)
 
 
-def redecide(vendor_list: DataFrame, details: DataFrame, changes: DataFrame) -> DataFrame:
-    """Decide the list anew from ``details`` for the agencies that ``changes`` touch. Others keep their rows."""
-    agency = ["customer_id", "agency_cd"]
-    touched = changes.select(*agency).distinct()
-    decided = added_vendors(last_rule(details.join(touched, agency, "left_semi"), LIST_KEY))
-    return vendor_list.join(touched, agency, "left_anti").unionByName(decided)
+def redecide(vendor_list: DataFrame, rule_log: DataFrame, master: DataFrame, agencies: DataFrame) -> DataFrame:
+    """Decide the list anew for the given ``agencies``. The others keep their rows."""
+    decided = current_list(rule_log, master.join(agencies, list(AGENCY), "left_semi"))
+    return vendor_list.join(agencies, list(AGENCY), "left_anti").unionByName(decided)
 
 
 def compare_lists(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -197,7 +214,7 @@ def rule_effects(rule_log: DataFrame, master: DataFrame) -> DataFrame:
     Matches are counted per target, so the full expansion is never built.
     """
     reach = coverage(master).groupBy(*TARGET).agg(F.count("*").alias("agencies"))
-    decided = deciding_rules(rule_log, master).groupBy(*RULE_ID).agg(F.count("*").alias("agencies_decided"))
+    decided = deciding_rules(leading_rules(rule_log), master).groupBy(*RULE_ID).agg(F.count("*").alias("agencies_decided"))
     counted = (
         clean_rules(rule_log)
         .distinct()

@@ -7,6 +7,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedworks.operators.fare_categories import FareCategories
 from feedworks.operators.joins import broadcast_if_small
 from feedworks.sources.lookups import read_lookup
 
@@ -32,6 +33,10 @@ class ShoppingLookups:
         """Read each lookup from its file in the landing store."""
         return cls(**{field.name: read_lookup(landing, field.name) for field in fields(cls)})
 
+    def categories(self) -> FareCategories:
+        """The mapping from feature codes to branded fare categories."""
+        return FareCategories(self.group_prefixes, self.subgroup_prefixes, self.fare_categories)
+
 
 def shop_dt() -> Column:
     """The date of a row's own ``shop_dttm``."""
@@ -142,48 +147,19 @@ def with_fare_index(fares: DataFrame) -> DataFrame:
     )
 
 
-def _categories_by_prefix(lookups: ShoppingLookups) -> DataFrame:
-    """The category ``sets`` of each pair of group and subgroup prefix.
-
-    A category's key is ``<group>_<subgroup>`` and either name may hold underscores, so it is cut at
-    each of them in turn. That avoids pairing every group with every subgroup.
-    """
-    key = F.col("group_subgroup")
-    cuts = lookups.fare_categories.dropna().distinct().where(key.contains("_"))
-    cuts = cuts.withColumn("cut", F.explode(F.sequence(F.lit(1), F.regexp_count(key, F.lit("_")))))
-    group = F.call_function("substring_index", key, F.lit("_"), F.col("cut"))
-    return (
-        cuts.select(group.alias("groupname"), F.substr(key, F.length(group) + 2).alias("subgroup"), "category_set")
-        .join(lookups.group_prefixes.dropna().distinct(), "groupname")
-        .join(lookups.subgroup_prefixes.dropna().distinct(), "subgroup")
-        .groupBy("groupprefix", "subgroupprefix")
-        .agg(F.collect_set("category_set").alias("sets"))
-    )
-
-
-def _with_category_sets(coded: DataFrame, lookups: ShoppingLookups) -> DataFrame:
-    """Add the ``sets`` that each feature ``code`` reaches; null if it reaches none."""
-    prefixes = {"groupprefix": F.col("code").substr(1, 2), "subgroupprefix": F.col("code").substr(3, 2)}
-    return coded.withColumns(prefixes).join(broadcast_if_small(_categories_by_prefix(lookups)), list(prefixes), "left")
-
-
-def _joined_sets() -> Column:
-    """Aggregate ``sets`` into one sorted list. The lookups bound its length, however many offers there are."""
-    return F.array_join(F.sort_array(F.array_distinct(F.flatten(F.collect_set("sets")))), ",").alias("category_sets")
-
-
 def branded_fares(responses: DataFrame, lookups: ShoppingLookups) -> DataFrame:
     """Per request, date and carrier: its distinct feature codes, those that map to nothing, and the categories."""
+    categories = lookups.categories()
     codes = priced_offers(responses).select(
         "request_id", shop_dt(), "carrier_cd", F.explode_outer("feature_codes").alias("code")
     )
     return (
-        _with_category_sets(codes.distinct(), lookups)
+        categories.attach(codes.distinct())
         .groupBy(*SEARCH, "carrier_cd")
         .agg(
             F.count("code").cast("int").alias("feature_count"),
             (F.count("code") - F.count("sets")).cast("int").alias("unmapped_count"),
-            _joined_sets(),
+            categories.merged_text.alias("category_sets"),
         )
     )
 
@@ -193,14 +169,17 @@ def response_feed(requests: DataFrame, responses: DataFrame, lookups: ShoppingLo
 
     Fares and categories come from one pass over the offers, which is by far the largest table.
     """
+    categories = lookups.categories()
     coded = priced_offers(responses).select(
         "request_id", shop_dt(), "carrier_cd", "fare", F.posexplode_outer("feature_codes").alias("code_no", "code")
     )
     fares = (
-        _with_category_sets(coded, lookups)
+        categories.attach(coded)
         .groupBy(*SEARCH, "carrier_cd")
         .agg(
-            F.count_if(F.zeroifnull("code_no") == 0).alias("offers"), F.min("fare").alias("lowest_fare"), _joined_sets()
+            F.count_if(F.zeroifnull("code_no") == 0).alias("offers"),
+            F.min("fare").alias("lowest_fare"),
+            categories.merged_text.alias("category_sets"),
         )
     )
     request_columns = ("shop_dttm", "agency_cd", *MARKET, "is_robotic")

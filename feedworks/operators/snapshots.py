@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.evaluation import once
 from feedworks.functions.parsing import parse_compact_timestamp
-from feedworks.functions.text import count_line_ends, matches, translate_value, trim_space, yes_no
+from feedworks.functions.text import count_line_ends, field_at, matches, translate_value, trim_space, yes_no
 from feedworks.operators.dimensions import CATEGORIES, CREATIVE, DELIMITER, DIMENSIONS, keyed_fields
 from feedworks.operators.joins import spread_join
-from feedworks.sources.delimited import WRONG_FIELD_COUNT, parse_plain, plain_lines
+from feedworks.sources.delimited import WRONG_FIELD_COUNT, plain_lines
 
 MARKER_SUFFIX = ".tag"
 SIDECAR_SUFFIX = ".aud"
@@ -33,8 +33,7 @@ REQUIRED_MEMBERS = {member: dimension.fields for member, dimension in _DIRECT_ME
 
 def stamp_time(stamp: Column) -> Column:
     """The time that a numeric ``yyyyMMddHHmmss`` stamp stands for."""
-    year = F.floor(stamp / 10**10).cast("int")
-    return F.make_timestamp_ntz(year, *((F.floor(stamp / 10**digits) % 100).cast("int") for digits in (8, 6, 4, 2, 0)))
+    return F.to_timestamp_ntz(F.lpad(stamp.cast("string"), 14, "0"), F.lit("yyyyMMddHHmmss"))
 
 
 def _oldest_first() -> WindowSpec:
@@ -154,17 +153,19 @@ def flatten_creatives(members: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     The rows are distinct, and carry every column of ``snapshots`` but ``bundle``.
     """
-    files = members.join(snapshots, "bundle")
+    files = members.where(F.col("member").isin(*_CREATIVE_MEMBERS)).join(snapshots, "bundle")
+    all_lines = plain_lines(files, DELIMITER)
     identity = ["source_cd", "stamp"]
 
     def lines(member: str, keep: list[str]) -> DataFrame:
-        fields = _CREATIVE_MEMBERS[member]
-        parsed = parse_plain(files.where(F.col("member") == member), dict.fromkeys(fields, "string"), DELIMITER)
-        return parsed.rows.select(*keep, *fields).distinct()
+        names = _CREATIVE_MEMBERS[member]
+        values = (field_at(F.col("fields"), index).alias(name) for index, name in enumerate(names))
+        own_lines = all_lines.where((F.col("member") == member) & (F.size("fields") == len(names)))
+        return own_lines.select(*keep, *values).distinct()
 
     creatives = lines("Creative.txt", _snapshot_columns(snapshots))
-    placed = creatives.join(lines("CreativePosition.txt", identity), [*identity, "creative_id"], "left")
-    sited = spread_join(placed, lines("CampaignSite.txt", identity), [*identity, "campaign_cd"], keep_unmatched=True)
+    placed = creatives.join(lines("CreativePosition.txt", identity), ["creative_id", *identity], "left")
+    sited = spread_join(placed, lines("CampaignSite.txt", identity), ["campaign_cd", *identity], keep_unmatched=True)
     return sited.select(*_snapshot_columns(snapshots), *CREATIVE.fields)
 
 

@@ -81,9 +81,13 @@ class EventInputs:
         """Finish rolled-up rows with the landing store's page actions."""
         return facts.standardize(rolled_up, read_lookup(self.landing, "page_actions"))
 
+    def auctions_of(self, files: DataFrame) -> DataFrame:
+        """The labelled auctions that the ``manifests.input_files`` give."""
+        return facts.label_deliveries(*self.deliveries(files), self.placements)
+
     def fact_of(self, files: DataFrame) -> DataFrame:
         """The fact rows that the ``manifests.input_files`` give, without storing them."""
-        return self.standardize(facts.roll_up_deliveries(*self.deliveries(files), self.placements))
+        return self.standardize(facts.roll_up(self.auctions_of(files)))
 
     def due_files(self) -> DataFrame:
         """The ``manifests.input_files`` of every day but the newest."""
@@ -158,45 +162,47 @@ def load_events(inputs: EventInputs, store: FactStore, run_date: date) -> list[d
 
 def backfill(inputs: EventInputs, store: FactStore, run_date: date, days: Collection[date]) -> list[date]:
     """Rebuild exactly ``days``, whether or not they are due or have changed. Return those that were written."""
-    spark, days = store.spark, sorted(set(days))
-    load_id = store.ledger.version + 1
+    days, load_id = sorted(set(days)), store.ledger.version + 1
     load = Load(f"load-{load_id}", run_date)
     parsed = manifests.parse_manifests(inputs.landing)
-    with Scratch(spark) as scratch:
+    with Scratch(store.spark) as scratch:
         listed = scratch.keep(manifests.data_files(parsed.where(F.col("transaction_dt").isin(days)), inputs.landing))
-        events, labels = inputs.deliveries(scratch.keep(manifests.input_files(listed)))
-        staged, *_ = run_together(
-            spark,
-            lambda: scratch.keep(facts.roll_up_deliveries(events, labels, inputs.placements)),
-            lambda: store.event_quarantine.append(quality.faulty_events(events, inputs.placements), load.name),
-            lambda: store.label_quarantine.append(quality.faulty_labels(labels), load.name),
-        )
-        staged_days = scratch.keep(
-            audit.with_control_totals(quality.duplicate_keys(staged, facts.FACT_GRAIN), inputs.reports)
-        )
-        loaded = sorted(row.transaction_dt for row in staged_days.select("transaction_dt").collect())
-        rows = inputs.standardize(staged)
+        staged = _stage(inputs, scratch.keep(manifests.input_files(listed)), store, load, scratch)
+        day_totals = audit.with_control_totals(quality.duplicate_keys(staged, facts.FACT_GRAIN), inputs.reports)
+        staged_days, rows = run_together(store.spark, lambda: scratch.keep(day_totals), lambda: inputs.standardize(staged))
+        loaded = sorted(row.transaction_dt for row in staged_days.collect())
 
         def publish() -> None:
             store.publish(rows, loaded, load)
             _append_audit(store, staged_days, loaded, load, load_id)
 
         def report() -> None:
+            quarantined = (table.read_run(load.name) for table in (store.event_quarantine, store.label_quarantine))
             found = [
                 event_findings.of_manifests(parsed, listed, days),
                 event_findings.of_days(staged_days, days, loaded, _processed_manifests(store)),
-                event_findings.of_quarantine(
-                    store.event_quarantine.read_run(load.name), store.label_quarantine.read_run(load.name)
-                ),
+                event_findings.of_quarantine(*quarantined),
                 event_findings.of_fact(rows, store.findings.read(without=load.name)),
             ]
             store.findings.record(union_all(found), run_date, load.name)
 
-        run_together(spark, publish, report)
+        run_together(store.spark, publish, report)
         _mark_processed(store, parsed, loaded, load)
     return loaded
 
 
+def _stage(inputs: EventInputs, files: DataFrame, store: FactStore, load: Load, scratch: Scratch) -> DataFrame:
+    """Roll the rows of ``files`` up into a scratch table, and quarantine the faulty ones."""
+    events, labels = inputs.deliveries(files)
+    staged, *_ = run_together(
+        store.spark,
+        lambda: scratch.keep(facts.roll_up(facts.label_deliveries(events, labels, inputs.placements))),
+        lambda: store.event_quarantine.append(quality.faulty_events(events, inputs.placements), load.name),
+        lambda: store.label_quarantine.append(quality.faulty_labels(labels), load.name),
+    )
+    return staged
+
+
 def _processed_manifests(store: FactStore) -> DataFrame:
     return store.ledger.read().where(F.col("processed_flag") == "Y")
 

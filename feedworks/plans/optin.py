@@ -185,27 +185,28 @@ def refresh(
     replaced last, so a retry finds the same changes and records them once.
     """
     run = f"refresh-{store.applied_details.version + 1}"
-    stored = store.applied_details.read()
+    master, details = optin.master_of(agency_master, run_date), store.applied_details.read()
     _purge_refresh_history(store, run_date, run)
     with Scratch(store.spark) as scratch:
-        wanted = optin.expand_rules(rule_log, optin.master_of(agency_master, run_date))
-        changes = scratch.keep(optin.detail_changes(stored, wanted))
-        has_changes = not changes.isEmpty()
-        details = optin.apply_detail_changes(stored, changes)
-        if has_changes:
-            run_together(
-                store.spark,
-                lambda: store.refresh_history.append(changes.withColumn("refresh_dt", F.lit(run_date)), run),
-                lambda: store.vendor_list.replace(optin.redecide(store.vendor_list.read(), details, changes), run),
-            )
-        run_together(
-            store.spark,
-            lambda: publish_extract(store.vendor_list.read(), store, run, enabled=write_extract and has_changes),
-            lambda: store.refresh_findings.record(_limit_findings(store), run_date),
-        )
-        if has_changes:
-            store.applied_details.replace(details, run)
-    return has_changes
+        agencies = scratch.keep(optin.outdated_agencies(details, rule_log, master))
+        if agencies.isEmpty():
+            store.refresh_findings.record(_limit_findings(store), run_date)
+            return False
+
+        def record_changes() -> None:
+            changes = optin.detail_changes(details, rule_log, master, agencies)
+            store.refresh_history.append(changes.withColumn("refresh_dt", F.lit(run_date)), run)
+
+        def publish_list() -> None:
+            old_list = store.vendor_list.read(without=run)
+            store.vendor_list.replace(optin.redecide(old_list, rule_log, master, agencies), run)
+            publish_extract(store.vendor_list.read(), store, run, enabled=write_extract)
+            store.refresh_findings.record(_limit_findings(store), run_date)
+
+        run_together(store.spark, record_changes, publish_list)
+    changes = store.refresh_history.read_run(run).drop("refresh_dt")
+    store.applied_details.replace(optin.apply_detail_changes(details, changes), run)
+    return True
 
 
 def _purge_refresh_history(store: OptinStore, run_date: date, run: str) -> None:

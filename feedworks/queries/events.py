@@ -48,6 +48,12 @@ def due_fact(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.fact_of(Scratch(spark).keep(inputs.due_files()))
 
 
+def due_auctions(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that ``due_fact`` is summed from. A report that sums them its own way saves the widest shuffle."""
+    inputs = EventInputs.from_tables(spark, folder)
+    return facts.upper_case_codes(inputs.auctions_of(Scratch(spark).keep(inputs.due_files())))
+
+
 def _audited_inputs(spark: SparkSession, folder: str) -> EventInputs:
     return EventInputs.from_tables(spark, folder, read_staged(spark, folder, "report"))
 
@@ -143,4 +149,4 @@ def impression_gap_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     inputs = EventInputs.from_tables(spark, folder)
     files = Scratch(spark).keep(inputs.due_files())
     events = read_table(spark, folder, "ad_events")
-    return quality.impression_gaps(events, files, inputs.placements, inputs.fact_of(files))
+    return quality.impression_gaps(events, files, inputs.placements, inputs.auctions_of(files))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedworks.operators import facts, insights, intervals, models
 from feedworks.queries.deliveries import manifest_data_files
-from feedworks.queries.events import due_fact
+from feedworks.queries.events import due_auctions
 from feedworks.queries.optin import last_action_wins
 from feedworks.queries.reseller import agency_directory
 from feedworks.queries.shopping import requests_and_responses
@@ -21,20 +21,22 @@ SCORE_FROM = date(2024, 3, 11)
 
 def campaign_asof_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Daily delivery, credited to the insertion order that each campaign had at the moment of each event."""
-    files = Scratch(spark).keep(manifest_data_files(spark, folder))
+    scratch = Scratch(spark)
+    files = scratch.keep(manifest_data_files(spark, folder))
     events = facts.listed_events(read_table(spark, folder, "ad_events"), files)
-    return intervals.delivery_by_order(events, read_table(spark, folder, "campaign_history"))
+    seconds = scratch.keep(intervals.delivery_by_second(events))
+    return intervals.delivery_by_order(seconds, read_table(spark, folder, "campaign_history"))
 
 
 def campaign_delivery_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's daily delivery beside that of the day before and the week before."""
-    return insights.delivery_trend(due_fact(spark, folder))
+    return insights.delivery_trend(due_auctions(spark, folder))
 
 
 def agency_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Each agency's ad impressions, flight searches and opted-in vendors, side by side."""
     return insights.agency_activity(
-        due_fact(spark, folder),
+        due_auctions(spark, folder),
         read_table(spark, folder, "shop_requests"),
         last_action_wins(spark, folder),
         agency_directory(spark, folder),
@@ -43,7 +45,7 @@ def agency_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_demand_and_ads(spark: SparkSession, folder: str) -> DataFrame:
     """Daily search demand against ad impressions on each route."""
-    return insights.route_demand(due_fact(spark, folder), read_table(spark, folder, "shop_requests"))
+    return insights.route_demand(due_auctions(spark, folder), read_table(spark, folder, "shop_requests"))
 
 
 def campaign_reach_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from feedworks.plans.priming import append_audit_history
 from feedworks.plans.reseller_extract import ResellerInputs, ResellerStore, send_extracts
 from feedworks.queries import RUN_DATE
 from feedworks.queries.deliveries import parsed_manifests
-from feedworks.queries.events import due_fact
+from feedworks.queries.events import due_auctions, due_fact
 from feedworks.scratch import new_warehouse
 from feedworks.sources.tables import read_staged, read_table
 
@@ -40,7 +40,7 @@ def reseller_extract(spark: SparkSession, folder: str, name: str = RESELLER, mas
     first_dt, last_dt = _delivery_period(spark, folder).first()
     if first_dt is not None:
         delay = timedelta(reseller.EXTRACT_DELAY_DAYS)
-        inputs = ResellerInputs.from_tables(spark, folder, due_fact(spark, folder), master_date)
+        inputs = ResellerInputs.from_tables(spark, folder, due_auctions(spark, folder), master_date)
         send_extracts(inputs, store, last_dt + delay, since=first_dt + delay)
     return store.sent_rows.read()
 
@@ -83,5 +83,6 @@ def extract_audit(spark: SparkSession, folder: str, name: str = RESELLER, as_of:
     append_audit_history(read_table(spark, folder, "landing_files"), warehouse, as_of)
     campaigns = reseller.reseller_campaigns(*_histories(spark, folder), name)
     store = ResellerStore(spark, warehouse, name)
-    store.record_extracts(reseller.reseller_share(reseller.agency_totals(due_fact(spark, folder)), campaigns), as_of)
+    totals = reseller.agency_totals(due_auctions(spark, folder))
+    store.record_extracts(reseller.reseller_share(totals, campaigns), as_of)
     return reseller.mark_latest(store.audit.read())

@@ -65,9 +65,9 @@ def stream_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_optin_list(spark: SparkSession, folder: str, master_date: date = RUN_DATE) -> DataFrame:
     """Each agency's vendors, kept current as rule lines arrive."""
-    job = ContinuousVendorList(spark, new_warehouse(spark))
     master = master_of(read_table(spark, folder, "agency_master"), master_date)
-    job.start(_streamed(read_table(spark, folder, "optin_rules")), master).awaitTermination()
+    job = ContinuousVendorList(spark, new_warehouse(spark), master)
+    job.start(_streamed(read_table(spark, folder, "optin_rules"))).awaitTermination()
     return job.table.read()
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from feedworks import filesystem
 from feedworks.findings import FINDING_SCHEMA
-from feedworks.frames import empty_frame
+from feedworks.frames import column_names, empty_frame
 
 _WRITE_FOLDER = re.compile(r"(?P<number>\d+)-(?P<mode>replace|append)-(?P<run>[\w.-]+)")
 
@@ -143,33 +143,42 @@ class DayTable:
 class KeyedTable:
     """A table with one row per key, which a stream updates batch by batch.
 
-    A batch writes only its changes, and reading takes each key's newest one. Every ``compact_every``
-    batches the changes are folded together, which bounds the rows that a key can have.
+    A batch writes only its changes, and reading takes each key's newest one: that of the last batch,
+    or the highest in the columns ``newest_by``. Every ``compact_every`` batches the changes are folded
+    together, which bounds the rows that a key can have.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        *,
+        newest_by: Sequence[str] = ("batch_id",),
+        compact_every: int = 16,
     ) -> None:
         self._changes = Table(spark, path, f"{schema}, is_deleted boolean, batch_id bigint")
         self._key = list(key)
+        self._newest_by = list(newest_by)
         self._compact_every = compact_every
 
     def read(self, *, before: int | None = None) -> DataFrame:
         """The current rows. A batch passes its own number as ``before`` to ignore an attempt that stopped."""
-        changes = self._changes.read(without=None if before is None else f"batch-{before}")
-        return self._newest(changes).drop("is_deleted", "batch_id")
+        changes = self._changes.read(without=None if before is None else batch_name(before))
+        return self._newest(changes).where(~F.col("is_deleted")).drop("is_deleted", "batch_id")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or update ``changes``; a row whose optional ``is_deleted`` is true removes its key."""
-        run = f"batch-{batch_id}"
+        run = batch_name(batch_id)
         is_deleted = F.col("is_deleted") if "is_deleted" in changes.columns else F.lit(False)
         self._changes.append(changes.withColumns({"is_deleted": is_deleted, "batch_id": F.lit(batch_id)}), run)
         if (batch_id + 1) % self._compact_every == 0:
             self._changes.replace(self._newest(self._changes.read()), run)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("batch_id")))
-        return changes.withColumn("age", age).where((F.col("age") == 1) & ~F.col("is_deleted")).drop("age")
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(*map(F.desc, self._newest_by)))
+        return changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
 
 
 class FindingsLog:
@@ -189,6 +198,11 @@ class FindingsLog:
         return self._table.read(without=without)
 
 
+def batch_name(batch_id: int) -> str:
+    """The run name of a stream batch's writes."""
+    return f"batch-{batch_id}"
+
+
 def _live(writes: Iterable[_Write]) -> list[_Write]:
     """The last replacement and the appends after it, of which each run keeps only its newest."""
     live: dict[str, _Write] = {}
@@ -203,5 +217,4 @@ def _conform(rows: DataFrame, schema: str | None) -> DataFrame:
     """Select the declared columns in their order and types. A column that ``rows`` lacks is an error."""
     if schema is None:
         return rows
-    fields = StructType.fromDDL(schema)
-    return rows.select(*fields.names).to(fields)
+    return rows.selectExpr(*column_names(schema)).to(StructType.fromDDL(schema))

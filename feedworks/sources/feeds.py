@@ -7,9 +7,9 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from feedworks.frames import empty_frame
+from feedworks.frames import column_names, empty_frame
+from feedworks.functions.evaluation import none_null
 from feedworks.sources.files import read_avro, source_file
 from feedworks.sources.tables import EVENT_SCHEMA, LABEL_SCHEMA
 
@@ -24,15 +24,15 @@ class Feed:
     @property
     def required(self) -> list[str]:
         """The columns that must have a value."""
-        return [name for name in StructType.fromDDL(self.schema).names if name != "file_path"]
+        return [name for name in column_names(self.schema) if name != "file_path"]
 
     def complete_rows(self, rows: DataFrame) -> DataFrame:
         """The rows that have every required value. Neither Avro nor Parquet readers enforce this."""
-        return rows.dropna(subset=self.required)
+        return rows.where(none_null(self.required))
 
     def missing_column(self) -> Column:
         """The name of the first required column that a row lacks; null for a complete row."""
-        return F.coalesce(*(F.when(F.isnull(name), name) for name in self.required))
+        return F.coalesce(*(F.expr(f"if({name} IS NULL, '{name}', NULL)") for name in self.required))
 
 
 EVENTS = Feed("standard_feed", EVENT_SCHEMA)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedworks.operators import history, snapshots
 from feedworks.operators.dimensions import ROW_KEY
 from feedworks.scratch import Scratch
-from feedworks.sinks.tables import KeyedTable, Table
+from feedworks.sinks.tables import KeyedTable, Table, batch_name
 from feedworks.sources.archives import MEMBER_SCHEMA
 from feedworks.streaming import runner
 
@@ -40,7 +40,7 @@ class ContinuousHistory:
 
     def apply_batch(self, arrived: DataFrame, batch_id: int) -> None:
         """Take in one batch of members whose bundles have been identified."""
-        run = runner.batch_name(batch_id)
+        run = batch_name(batch_id)
         self.members.append(arrived, run)
         with Scratch(self.spark) as scratch:
             marked = scratch.keep(history.mark_replay(self._judge(run)))

@@ -13,7 +13,7 @@ from feedworks.operators import facts, manifests
 from feedworks.operators.manifests import FEED_HOUR
 from feedworks.plans.event_load import EventInputs, FactStore, Load
 from feedworks.scratch import Scratch
-from feedworks.sinks.tables import KeyedTable, Table
+from feedworks.sinks.tables import KeyedTable, Table, batch_name
 from feedworks.streaming import runner
 
 _FEED_HOUR_SCHEMA = "feed string, transaction_dt date, transaction_hour int"
@@ -49,7 +49,7 @@ class DayCompleteness:
 
     def _store(self, days: DataFrame, batch_id: int) -> None:
         with Scratch(self.table.spark) as scratch:
-            self.table.replace(manifests.day_completeness(scratch.keep(days)), runner.batch_name(batch_id))
+            self.table.replace(manifests.day_completeness(scratch.keep(days)), batch_name(batch_id))
 
 
 class HourlyDelivery:
@@ -91,7 +91,7 @@ class ContinuousFact:
 
     def apply_batch(self, arrived: DataFrame, batch_id: int) -> None:
         """Take in one batch of parsed manifests. Rows get the newest date seen as their ``load_dt``."""
-        run = runner.batch_name(batch_id)
+        run = batch_name(batch_id)
         self.seen.append(arrived.withColumn("batch_id", F.lit(batch_id)), run)
         seen = self.seen.read()
         newest, days = _affected_days(seen, batch_id)

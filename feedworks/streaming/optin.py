@@ -7,22 +7,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedworks.operators import optin
-from feedworks.sinks.tables import KeyedTable, Table
+from feedworks.scratch import Scratch
+from feedworks.sinks.tables import KeyedTable
 from feedworks.streaming import runner
 
 
 class ContinuousVendorList:
-    """Keeps the current list. Deletes stay in the stream's state, so an older add cannot undo them."""
+    """Keeps the current list of the agencies in one day's ``master``.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    The stream's state is the last rule of each target and vendor, so it is never larger than the log,
+    and only a rule that takes the lead there is expanded to agencies. The stored list goes by rule id
+    and remembers deletes, so an older rule that arrives late changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, master: DataFrame) -> None:
+        self.spark = spark
         self.root = root
-        self.table = KeyedTable(spark, f"{root}/vendor_list", optin.LIST_SCHEMA, optin.LIST_KEY)
-        self.coverage = Table(spark, f"{root}/coverage", optin.COVERAGE_SCHEMA)
-
-    def start(self, rule_lines: DataFrame, master: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of rule lines, matching them with the agencies of one day's ``master``."""
-        # Stored, because the static side of a stream's join is evaluated again for every batch.
-        self.coverage.replace(optin.coverage(master))
-        details = optin.match_rules(optin.active_rules(rule_lines), self.coverage.read())
-        decisions = optin.last_rule(details, optin.LIST_KEY).withColumn("is_deleted", F.col("action_cd") != optin.ADD)
-        return runner.start(decisions, self.table.upsert, self.root, mode="update", every=every)
+        self.master = master
+        self.table = KeyedTable(spark, f"{root}/list", optin.LIST_SCHEMA, optin.LIST_KEY, newest_by=optin.RULE_ID)
+
+    def start(self, rule_lines: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of rule lines."""
+        return runner.start(optin.leading_rules(rule_lines), self.apply_batch, self.root, mode="update", every=every)
+
+    def apply_batch(self, leaders: DataFrame, batch_id: int) -> None:
+        """Apply the rules that took the lead in one batch to the stored list."""
+        with Scratch(self.spark) as scratch:
+            decisions = optin.deciding_rules(scratch.keep(leaders), self.master)
+            self.table.upsert(decisions.withColumn("is_deleted", F.col("action_cd") == optin.DELETE), batch_id)

@@ -28,11 +28,6 @@ def start(
     return writer.foreachBatch(handle_batch).trigger(**trigger).start()
 
 
-def batch_name(batch_id: int) -> str:
-    """The run name of a batch's writes."""
-    return f"batch-{batch_id}"
-
-
 def replay(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """Stream the rows of a stored table in about ``batches`` batches, by way of files in the new ``folder``.
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedworks.operators import shopping
 from feedworks.operators.shopping import MARKET, SEARCH
-from feedworks.sinks.tables import KeyedTable, Table
+from feedworks.sinks.tables import KeyedTable, Table, batch_name
 from feedworks.streaming import runner
 
 _MATCH_SCHEMA = """
@@ -39,7 +39,7 @@ class ContinuousMatches:
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of requests and offers."""
-        run = runner.batch_name(batch_id)
+        run = batch_name(batch_id)
         reduced = rows.groupBy(*SEARCH, "carrier_cd", *MARKET).agg(
             F.count("*").alias("offers"), F.min("fare").alias("lowest_fare")
         )
