@@ -15,7 +15,9 @@ WHITE_SPACE = "".join(map(chr, _SPACES))
 
 def trim_space(text: Column) -> Column:
     """Remove Unicode white space at both ends. Spark's ``trim`` removes only blanks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Searching so many characters is slow, and nearly all text starts and ends with printable ASCII.
+    is_bare = text.between("!", "~") & text.substr(-1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def clean_code(text: Column) -> Column:

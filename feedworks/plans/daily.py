@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from feedworks.operators.shopping import ShoppingLookups
 from feedworks.plans import optin
 from feedworks.plans.dimension_load import HistoryStore, load_dimensions
 from feedworks.plans.event_load import EventInputs, FactStore, load_events
+from feedworks.plans.priming import lookup_table
 from feedworks.plans.reseller_extract import ResellerInputs, ResellerStore, send_extracts
 from feedworks.plans.shopping_feed import ShoppingStore, publish_days
 from feedworks.session import run_together
@@ -24,6 +26,29 @@ from feedworks.sources.tables import read_staged, read_table
 JOBS = ("event_load", "dimension_load", "optin_load", "optin_refresh", "reseller_extract", "shopping_feed")
 
 
+def optin_store(spark: SparkSession, folder: str, warehouse: str) -> optin.OptinStore:
+    """The warehouse's opt-in tables. On first use they start from the rule log among the input tables."""
+    store = optin.OptinStore(spark, warehouse)
+    if not store.rule_log.version:
+        store.adopt_log(read_table(spark, folder, "optin_rules"))
+    return store
+
+
+def static_rows(store: optin.OptinStore, folder: str) -> DataFrame:
+    """What each customer may use: from the static tables if they were loaded, else straight from their files."""
+    if all(table.version for table in store.static_tables.values()):
+        return store.static_rows()
+    return parse_static_files(read_staged(store.spark, folder, "static")).rows
+
+
+def shopping_lookups(spark: SparkSession, folder: str, warehouse: str) -> ShoppingLookups:
+    """The shopping lookups: from their tables if they were onboarded, else straight from their files."""
+    tables = {field.name: lookup_table(spark, warehouse, field.name) for field in fields(ShoppingLookups)}
+    if all(table.version for table in tables.values()):
+        return ShoppingLookups(**{name: table.read() for name, table in tables.items()})
+    return ShoppingLookups.from_landing(read_table(spark, folder, "landing_files"))
+
+
 def run_daily_jobs(
     spark: SparkSession, folder: str, warehouse: str, run_date: date, resellers: Sequence[str], since: date | None = None
 ) -> None:
@@ -46,15 +71,13 @@ def run_daily_jobs(
         load_dimensions(table("bundle_files"), HistoryStore(spark, warehouse), run_date)
 
     def opt_ins() -> None:
-        store = optin.OptinStore(spark, warehouse)
-        store.adopt_log(table("optin_rules"))
+        store = optin_store(spark, folder, warehouse)
         # The refresh goes first, so that its history shows what the master changed and not what new rules did.
         optin.refresh(store.rule_log.read(), table("agency_master"), store, run_date)
-        static_rows = parse_static_files(read_staged(spark, folder, "static")).rows
-        optin.load_rule_files(table("bundle_files"), static_rows, table("agency_master"), store, run_date)
+        optin.load_rule_files(table("bundle_files"), static_rows(store, folder), table("agency_master"), store, run_date)
 
     def shopping() -> None:
-        lookups = ShoppingLookups.from_landing(table("landing_files"))
+        lookups = shopping_lookups(spark, folder, warehouse)
         publish_days(table("shop_requests"), table("shop_responses"), lookups, ShoppingStore(spark, warehouse), run_date)
 
     run_together(spark, ads, dimensions, opt_ins, shopping)
@@ -64,3 +87,11 @@ def findings_report(spark: SparkSession, warehouse: str, run_date: date) -> Data
     """Every warning and error that the daily jobs left on ``run_date``."""
     findings = union_all(FindingsLog(spark, warehouse, job).read() for job in JOBS)
     return findings.where((F.col("run_dt") == run_date) & F.col("severity").isin(ERROR, WARNING))
+
+
+def findings_summary(findings: DataFrame) -> DataFrame:
+    """One row per job and check, errors first, with its number of subjects and occurrences and an example."""
+    checks = findings.groupBy("severity", "job", "check_name").agg(
+        F.count("*").alias("subjects"), F.sum("occurrences").alias("occurrences"), F.min("subject").alias("example")
+    )
+    return checks.orderBy("severity", "job", "check_name")

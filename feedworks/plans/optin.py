@@ -85,10 +85,9 @@ class OptinStore:
         )
 
     def adopt_log(self, rule_log: DataFrame) -> None:
-        """Start from the rules that were accepted before this store existed, unless it has a log already."""
-        if not self.rule_log.version:
-            self.headers.replace(rule_log.select(*HEADER_COLUMNS).distinct())
-            self.rule_log.replace(rule_log)
+        """Start from the rules that were accepted before this store existed."""
+        self.headers.replace(rule_log.select(*HEADER_COLUMNS).distinct())
+        self.rule_log.replace(rule_log)
 
 
 class Judgement(NamedTuple):

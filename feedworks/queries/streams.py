@@ -43,7 +43,7 @@ def stream_day_completeness(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """The daily fact, loaded and restated as manifests arrive, however late."""
     inputs = EventInputs.from_tables(spark, folder)
-    job = ContinuousFact(spark, new_warehouse(spark), inputs)
+    job = ContinuousFact(spark, new_warehouse(spark), lambda: inputs)
     job.start(_streamed(inputs.landing)).awaitTermination()
     return job.store.read_fact().drop("load_dt")
 

@@ -46,7 +46,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream the Parquet files that arrive in the folder ``<folder>/<name>.parquet``."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def staged_members(staged_files: DataFrame, kind: str) -> DataFrame:
+    """The already unpacked files of one kind, in the shape that ``sources.archives`` gives members."""
+    whole_file = F.lit(0).cast("bigint").alias("line_offset")
+    return staged_files.where(F.col("kind") == kind).select("bundle", "member", "member_no", whole_file, "content")
+
+
 def read_staged(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """Read the already unpacked files of one kind, in the shape that ``sources.archives`` gives members."""
-    staged = read_table(spark, folder, "staged_files").where(F.col("kind") == kind)
-    return staged.select("bundle", "member", "member_no", F.lit(0).cast("bigint").alias("line_offset"), "content")
+    """Read the ``staged_members`` of one kind."""
+    return staged_members(read_table(spark, folder, "staged_files"), kind)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,18 +75,19 @@ class ContinuousFact:
     """Loads a day once a later day is seen, and rebuilds it whenever one of its hours gets a new winner.
 
     A resent hour replaces the old one, so running sums would be wrong. Instead the manifests seen so
-    far are kept in a table, and each batch rebuilds the days that it affects.
+    far are kept in a table, and each batch rebuilds the days that it affects. Data files, placements
+    and lookups come from ``read_inputs``, which every batch calls anew to see what has arrived since.
     """
 
-    def __init__(self, spark: SparkSession, root: str, inputs: EventInputs) -> None:
+    def __init__(self, spark: SparkSession, root: str, read_inputs: Callable[[], EventInputs]) -> None:
         schema = f"manifest_name string, {_FEED_HOUR_SCHEMA}, stamp bigint, content string, batch_id bigint"
         self.root = root
-        self.inputs = inputs
+        self.read_inputs = read_inputs
         self.store = FactStore(spark, root)
         self.seen = Table(spark, f"{root}/seen_manifests", schema)
 
     def start(self, landing: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of landing files. Data files, placements and lookups come from the inputs."""
+        """Follow a stream of landing files."""
         parsed = manifests.validly_named(manifests.parse_manifests(landing))
         return runner.start(parsed, self.apply_batch, self.root, every=every)
 
@@ -97,9 +99,10 @@ class ContinuousFact:
         newest, days = _affected_days(seen, batch_id)
         if not days:
             return
+        inputs = self.read_inputs()
         with Scratch(self.store.spark) as scratch:
-            listed = manifests.data_files(seen.where(F.col("transaction_dt").isin(days)), self.inputs.landing)
-            rows = self.inputs.fact_of(scratch.keep(manifests.input_files(listed)))
+            listed = manifests.data_files(seen.where(F.col("transaction_dt").isin(days)), inputs.landing)
+            rows = inputs.fact_of(scratch.keep(manifests.input_files(listed)))
             self.store.publish(rows, days, Load(run, newest))
 
 
