@@ -96,11 +96,11 @@ def is_due(manifests: DataFrame) -> Column:
 
 def listed_files(manifests: DataFrame) -> DataFrame:
     """Replace ``content`` by one row per distinct ``file_path`` listed; by a null path if none is."""
-    # Inside brackets, text after the closing brace is a syntax error instead of being ignored.
-    parsed = manifests.withColumn("body", F.try_parse_json(F.concat(F.lit("["), "content", F.lit("]"))))
-    folder = F.substr(F.try_variant_get("body", "$[0].path", "string"), F.lit(2))
+    # Inside a wrapper, text after the closing brace is a syntax error instead of being ignored.
+    parsed = manifests.withColumn("body", F.try_parse_json(F.concat(F.lit('[{"body":'), "content", F.lit("}]"))))
+    folder = F.substr(F.try_variant_get("body", "$[0].body.path", "string"), F.lit(2))
     paths = F.transform(
-        F.try_variant_get("body", "$[0].files", "array<variant>"),
+        F.try_variant_get("body", "$[0].body.files", "array<variant>"),
         lambda entry: F.concat(folder, F.lit("/"), F.try_variant_get(entry, "$.name", "string")),
     )
     return parsed.withColumn("file_path", F.explode_outer(F.array_distinct(F.array_compact(paths)))).drop(
@@ -121,8 +121,8 @@ def data_files(manifests: DataFrame, landing: DataFrame) -> DataFrame:
 def input_files(files: DataFrame) -> DataFrame:
     """From ``data_files``, what each ``delivery_dt`` loads: its present files, if both feeds have one."""
     present = files.where("present").select(F.col("transaction_dt").alias("delivery_dt"), "feed", "file_path")
-    feeds = F.size(F.collect_set("feed").over(Window.partitionBy("delivery_dt")))
-    return present.withColumn("feeds", feeds).where(F.col("feeds") == len(FEEDS)).drop("feeds").distinct()
+    feeds = present.groupBy("delivery_dt").agg(F.size(F.collect_set("feed")).alias("feeds"))
+    return present.join(feeds.where(F.col("feeds") == len(FEEDS)), "delivery_dt", "left_semi").distinct()
 
 
 def _delivered_slots() -> Column:

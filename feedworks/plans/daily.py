@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +42,10 @@ def static_rows(store: optin.OptinStore, folder: str) -> DataFrame:
 
 
 def shopping_lookups(spark: SparkSession, folder: str, warehouse: str) -> ShoppingLookups:
-    """The shopping lookups: from their tables if they were onboarded, else straight from their files."""
-    tables = {field.name: lookup_table(spark, warehouse, field.name) for field in fields(ShoppingLookups)}
-    if all(table.version for table in tables.values()):
-        return ShoppingLookups(**{name: table.read() for name, table in tables.items()})
-    return ShoppingLookups.from_landing(read_table(spark, folder, "landing_files"))
+    """The shopping lookups: each from its table if it was onboarded, else straight from its file."""
+    from_files = ShoppingLookups.from_landing(read_table(spark, folder, "landing_files"))
+    tables = (lookup_table(spark, warehouse, field.name) for field in fields(from_files))
+    return replace(from_files, **{table.name: table.read() for table in tables if table.version})
 
 
 def run_daily_jobs(

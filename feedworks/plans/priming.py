@@ -127,4 +127,4 @@ def onboard_shopping(landing: DataFrame, warehouse: str) -> dict[str, DataFrame]
         files = scratch.keep(landing.where(F.col("path").isin(*map(lookup_path, names))).select("path", "content"))
         quarantine.replace(union_all(run_together(spark, *(partial(load, files, name) for name in names))), RUN)
         present = {row.path for row in files.select("path").collect()}
-    return {name: spark.table(f"shopping_{name}") for name in names if lookup_path(name) in present}
+    return {name: lookup_table(spark, warehouse, name).read() for name in names if lookup_path(name) in present}

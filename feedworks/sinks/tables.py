@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -48,7 +49,7 @@ class Table:
     @property
     def version(self) -> int:
         """A number that rises with every finished write; 0 for a table that was never written."""
-        return max((write.number for write in self._finished()), default=0)
+        return next((write.number for write in self._finished()), 0)
 
     def read(self, *, without: str | None = None) -> DataFrame:
         """The stored rows. A run passes its own name as ``without`` to ignore an attempt that stopped."""
@@ -56,11 +57,11 @@ class Table:
 
     def read_run(self, run: str) -> DataFrame:
         """The rows that one run wrote."""
-        return self._scan([write for write in self._finished() if write.run == run][-1:])
+        return self._scan(list(islice(self._finished(run), 1)))
 
     def has_run(self, run: str) -> bool:
         """Tell whether a run of this name has finished a write."""
-        return any(write.run == run for write in self._finished())
+        return any(self._finished(run))
 
     def replace(self, rows: DataFrame, run: str = "all") -> None:
         """Make ``rows`` the whole table."""
@@ -72,15 +73,18 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The folders that no longer hold live rows. Expiring them is left to the storage's housekeeping."""
-        finished = self._finished()
+        finished = list(self._finished())
         return [write.path for write in sorted(set(finished) - set(_live(finished)))]
 
     def _started(self) -> list[_Write]:
         found = filter(None, map(_WRITE_FOLDER.fullmatch, filesystem.list_names(self.spark, self.path)))
-        return sorted(_Write(int(name["number"]), name["mode"], name["run"], f"{self.path}/{name[0]}") for name in found)
+        return [_Write(int(name["number"]), name["mode"], name["run"], f"{self.path}/{name[0]}") for name in found]
 
-    def _finished(self) -> list[_Write]:
-        return [write for write in self._started() if filesystem.exists(self.spark, f"{write.path}/_SUCCESS")]
+    def _finished(self, run: str | None = None) -> Iterator[_Write]:
+        """The finished writes of one run or of all, newest first. Markers are looked up only as far as is needed."""
+        for write in sorted(self._started(), reverse=True):
+            if run in (None, write.run) and filesystem.exists(self.spark, f"{write.path}/_SUCCESS"):
+                yield write
 
     def _write(self, rows: DataFrame, mode: str, run: str) -> None:
         number = max((write.number for write in self._started()), default=0) + 1
@@ -203,13 +207,13 @@ def batch_name(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
-def _live(writes: Iterable[_Write]) -> list[_Write]:
+def _live(newest_first: Iterable[_Write]) -> list[_Write]:
     """The last replacement and the appends after it, of which each run keeps only its newest."""
-    live: dict[str, _Write] = {}
-    for write in writes:
+    live: dict[tuple[str, str], _Write] = {}
+    for write in newest_first:
+        live.setdefault((write.mode, write.run), write)
         if write.mode == "replace":
-            live.clear()
-        live[f"{write.mode}-{write.run}"] = write
+            break
     return list(live.values())
 
 

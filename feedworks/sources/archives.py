@@ -28,9 +28,11 @@ from feedworks.functions.text import split_lines
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PIECE_BYTES = 4 << 20
+# Spark reads 4,096 rows at a time, so pieces of this size keep a batch near 128 MB.
+PIECE_BYTES = 32 << 10
 MEMBER_SCHEMA = "bundle string, member string, member_no int, line_offset bigint, content string"
 
+_BATCH_BYTES = 4 << 20
 _ARROW_SCHEMA = pa.schema(
     {
         "bundle": pa.string(),
@@ -150,12 +152,12 @@ def _pieces(stream: IO[bytes], size: int | None) -> Iterator[bytes]:
 
 
 def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
-    """Gather rows into Arrow batches of about one piece's worth of text."""
+    """Gather rows into Arrow batches of bounded size."""
     batch, size = [], 0
     for row in rows:
         batch.append(row)
         size += len(row["bundle"]) + len(row["content"])
-        if size >= PIECE_BYTES:
+        if size >= _BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(batch, _ARROW_SCHEMA)
             batch, size = [], 0
     if batch:
@@ -186,5 +188,5 @@ def _zip_entries(packed: bytes) -> _Entries:
 
 
 def _read_through(stream: IO[bytes]) -> None:
-    while stream.read(io.DEFAULT_BUFFER_SIZE * 16):
+    while stream.read(PIECE_BYTES):
         pass
