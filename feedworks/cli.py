@@ -16,7 +16,7 @@ from feedworks.plans.reseller_extract import ResellerInputs, ResellerStore, send
 from feedworks.plans.shopping_feed import ShoppingStore, publish_days
 from feedworks.session import build_session
 from feedworks.sinks.tables import Table
-from feedworks.sources.feeds import EVENTS, LABELS, AvroFeeds
+from feedworks.sources.feeds import FEEDS, AvroFeeds
 from feedworks.sources.files import read_bundle_folder, read_landing_folder
 from feedworks.sources.lookups import read_lookup
 from feedworks.sources.tables import SCHEMAS, read_staged, read_table, staged_members, stream_table
@@ -119,7 +119,8 @@ def _fix_city_codes(spark: SparkSession, args: Arguments) -> None:
 @_command("dimension-load", "input", "run-date", "inbox")
 def _dimension_load(spark: SparkSession, args: Arguments) -> None:
     """Apply new snapshots to the eight history tables."""
-    dimension_load.load_dimensions(_bundles(spark, args), dimension_load.HistoryStore(spark, args.output), args.run_date)
+    store = dimension_load.HistoryStore(spark, args.output)
+    dimension_load.load_dimensions(_bundles(spark, args), store, args.run_date)
 
 
 @_command("purge-history", "run-date")
@@ -204,7 +205,7 @@ def _onboard_shopping(spark: SparkSession, args: Arguments) -> None:
 @_command("stage-avro", "files")
 def _stage_avro(spark: SparkSession, args: Arguments) -> None:
     """Replace the staging tables by Avro files, in one subfolder per feed."""
-    avro_staging.FeedStaging(spark, args.output).load({feed: [f"{args.files}/{feed.name}"] for feed in (EVENTS, LABELS)})
+    avro_staging.FeedStaging(spark, args.output).load({feed: [f"{args.files}/{feed.name}"] for feed in FEEDS})
 
 
 @_command("append-avro", "files", "delivery")
@@ -236,7 +237,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
             files = manifests.data_files(manifests.parse_manifests(stored("landing_files")), stored("landing_files"))
             query = HourlyDelivery(spark, root).start(arriving("ad_events"), files, args.every)
         case "history":
-            query = ContinuousHistory(spark, root).start(staged_members(arriving("staged_files"), "snapshot"), args.every)
+            members = staged_members(arriving("staged_files"), "snapshot")
+            query = ContinuousHistory(spark, root).start(members, args.every)
         case "optin":
             vendor_list = ContinuousVendorList(spark, root, master_of(stored("agency_master"), args.run_date))
             query = vendor_list.start(arriving("optin_rules"), args.every)

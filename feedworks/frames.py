@@ -30,7 +30,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def values_frame(spark: SparkSession, values: Iterable[object], name: str, type_name: str) -> DataFrame:
     """A few ``values``, possibly none, as the one column of a DataFrame."""
-    return spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(values)).cast(f"array<{type_name}>")).alias(name))
+    as_array = F.lit(list(values)).cast(f"array<{type_name}>")
+    return spark.range(0, 1, numPartitions=1).select(F.explode(as_array).alias(name))
 
 
 def date_range(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:

@@ -25,6 +25,7 @@ LABEL_COLUMNS = {
 # Each city code of the fact, and the raw label value that it is made from.
 CITY_COLUMNS = {"segment_start_city_cd": "kv_ecy_start_city_value", "segment_end_city_cd": "kv_aac_end_city_value"}
 UNMAPPED_ACTION = "OTH"
+_PLACEMENT_COLUMNS = {"placement_id": "tag_id", "publisher_name": "site_cd", "position": "position_cd"}
 
 FACT_GRAIN = (
     "transaction_dt",
@@ -99,7 +100,7 @@ def label_auctions(
     if same_day:
         pivoted = pivoted.withColumnRenamed("label_dt", "transaction_dt")
         match.append("transaction_dt")
-    slots = placements.withColumnsRenamed({"placement_id": "tag_id", "publisher_name": "site_cd", "position": "position_cd"})
+    slots = placements.withColumnsRenamed(_PLACEMENT_COLUMNS)
     return auction_totals(events, within).join(pivoted, match, "left").join(slots, "tag_id")
 
 

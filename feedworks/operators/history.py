@@ -18,7 +18,7 @@ from feedworks.functions.parsing import parse_timestamp
 from feedworks.functions.text import matches, translate_value
 from feedworks.functions.times import OPEN_END, is_open, moment
 from feedworks.operators.dimensions import CAMPAIGN, CREATIVE, DIMENSIONS, ROW_KEY, keyed_fields
-from feedworks.operators.snapshots import accepted_snapshots, stamp_time
+from feedworks.operators.snapshots import accepted_snapshots, snapshot_rows, stamp_time
 from feedworks.sources.delimited import WRONG_FIELD_COUNT, Parsed, plain_lines
 
 RETENTION_MONTHS = 37
@@ -135,6 +135,11 @@ class Replay(NamedTuple):
 
     restarts: DataFrame
     snapshots: DataFrame
+    earliest_stamp: int
+
+    def rows(self, members: DataFrame) -> DataFrame:
+        """Parse the snapshots from stored ``members`` with a ``stamp``. Older files of that table are skipped."""
+        return snapshot_rows(members.where(F.col("stamp") >= self.earliest_stamp).drop("stamp"), self.snapshots)
 
 
 def mark_replay(verdicts: DataFrame) -> DataFrame:
@@ -152,15 +157,18 @@ def mark_replay(verdicts: DataFrame) -> DataFrame:
     return verdicts.withColumn("first_change", first_change).withColumn("undo_from", undo_from).drop("first_change")
 
 
-def plan_replay(marked: DataFrame) -> Replay:
-    """Turn the result of ``mark_replay`` into the work that is to be done."""
+def plan_replay(marked: DataFrame) -> Replay | None:
+    """Turn the stored result of ``mark_replay`` into the work that is to be done, if there is any."""
+    earliest_stamp = marked.agg(F.min("undo_from")).first()[0]
+    if earliest_stamp is None:
+        return None
     is_replayed = (F.col("verdict") == "accepted") & (F.col("stamp") >= F.col("undo_from"))
     restarts = (
         marked.where(F.col("undo_from").isNotNull())
         .groupBy("source_cd", "undo_from")
         .agg(F.min(F.when(is_replayed, F.col("stamp"))).alias("first_stamp"))
     )
-    return Replay(restarts, accepted_snapshots(marked.where(is_replayed)))
+    return Replay(restarts, accepted_snapshots(marked.where(is_replayed)), earliest_stamp)
 
 
 class Rewound(NamedTuple):

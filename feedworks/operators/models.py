@@ -33,7 +33,9 @@ class Feature(NamedTuple):
     prior_rows: int
 
 
-def predict_unlabelled(examples: DataFrame, features: Mapping[str, Feature], id_column: str, scratch: Scratch) -> DataFrame:
+def predict_unlabelled(
+    examples: DataFrame, features: Mapping[str, Feature], id_column: str, scratch: Scratch
+) -> DataFrame:
     """Train on the examples that have a boolean ``label``, and return the others with their ``probability``.
 
     A training example is encoded from the folds that it is not in. Otherwise a feature with many
@@ -57,13 +59,18 @@ def predict_unlabelled(examples: DataFrame, features: Mapping[str, Feature], id_
             )
         return some
 
-    inputs = [f"{name}_odds" for name in features]
-    vectors = encoded(training).select(array_to_vector(F.array(*inputs)).alias("features"), F.col("label").cast("double"))
+    probability = _fit(encoded(training), [f"{name}_odds" for name in features], rows)
+    return encoded(unlabelled).select(*examples.columns, probability.alias("probability")).drop("label")
+
+
+def _fit(training: DataFrame, inputs: list[str], rows: int) -> Column:
+    """Fit a logistic regression, and return its prediction as an expression that is never quite 0 or 1."""
+    vectors = training.select(array_to_vector(F.array(*inputs)).alias("features"), F.col("label").cast("double"))
     # The weak penalty only matters for tiny inputs, where it keeps the weights finite.
     model = LogisticRegression(maxIter=30, tol=1e-4, regParam=1 / rows).fit(vectors)
-    score = sum((float(weight) * F.col(name) for weight, name in zip(model.coefficients, inputs, strict=True)), model.intercept)
-    probability = F.greatest(F.lit(_MIN_PROBABILITY), F.least(F.lit(1 - _MIN_PROBABILITY), 1 / (1 + F.exp(-score))))
-    return encoded(unlabelled).select(*examples.columns, probability.alias("probability")).drop("label")
+    terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, inputs, strict=True))
+    probability = 1 / (1 + F.exp(-sum(terms, model.intercept)))
+    return F.greatest(F.lit(_MIN_PROBABILITY), F.least(F.lit(1 - _MIN_PROBABILITY), probability))
 
 
 def _level_statistics(training: DataFrame, level_columns: list[str]) -> DataFrame:

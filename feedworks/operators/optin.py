@@ -214,7 +214,8 @@ def rule_effects(rule_log: DataFrame, master: DataFrame) -> DataFrame:
     Matches are counted per target, so the full expansion is never built.
     """
     reach = coverage(master).groupBy(*TARGET).agg(F.count("*").alias("agencies"))
-    decided = deciding_rules(leading_rules(rule_log), master).groupBy(*RULE_ID).agg(F.count("*").alias("agencies_decided"))
+    decisions = deciding_rules(leading_rules(rule_log), master)
+    decided = decisions.groupBy(*RULE_ID).agg(F.count("*").alias("agencies_decided"))
     counted = (
         clean_rules(rule_log)
         .distinct()

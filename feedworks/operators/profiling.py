@@ -19,7 +19,8 @@ def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
     padding = values_frame(spark, [0], "weight", "int")
     for table_name, rows in tables.items():
         padded = rows.withColumn("weight", F.lit(1)).unionByName(padding, allowMissingColumns=True)
-        cells.append(padded.select(F.inline(F.array(*(_cell(table_name, *column) for column in rows.dtypes))), "weight"))
+        row_cells = F.array(*(_cell(table_name, *column) for column in rows.dtypes))
+        cells.append(padded.select(F.inline(row_cells), "weight"))
     values = union_all(cells).groupBy(*_COLUMN, "value").agg(F.sum("weight").alias("rows"))
     return values.groupBy(*_COLUMN).agg(
         F.sum("rows").alias("rows_loaded"),

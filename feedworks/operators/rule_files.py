@@ -24,21 +24,22 @@ MARKER_SUFFIX = ".done"
 
 @dataclass(frozen=True)
 class RuleField:
-    """A field of a rule file: its column, its heading, and the length and pattern of a valid value."""
+    """A field of a rule file: its column and heading, and a valid value's length, pattern and description."""
 
     column: str
     heading: str
     length: int
     pattern: str
+    description: str
 
 
 RULE_FIELDS = (
-    RuleField("region_cd", "REGION_CODE", 3, "[A-Za-z]+"),
-    RuleField("country_cd", "COUNTRY_CODE", 2, r"[A-Za-z]+|\*\*"),
-    RuleField("agency_cd", "AGENCY_CODE", 4, "[A-Za-z0-9]+"),
-    RuleField("vendor_type_cd", "VENDOR_TYPE", 3, "[A-Za-z]+"),
-    RuleField("vendor_cd", "VENDOR_CODE", 2, "[A-Za-z0-9]+"),
-    RuleField("action_cd", "ACTION_CODE", 1, "[ADad]"),
+    RuleField("region_cd", "REGION_CODE", 3, "[A-Za-z]+", "three letters"),
+    RuleField("country_cd", "COUNTRY_CODE", 2, r"[A-Za-z]+|\*\*", "two letters, or **"),
+    RuleField("agency_cd", "AGENCY_CODE", 4, "[A-Za-z0-9]+", "four letters or digits, or **"),
+    RuleField("vendor_type_cd", "VENDOR_TYPE", 3, "[A-Za-z]+", "three letters"),
+    RuleField("vendor_cd", "VENDOR_CODE", 2, "[A-Za-z0-9]+", "two letters or digits"),
+    RuleField("action_cd", "ACTION_CODE", 1, "[ADad]", "A or D"),
 )
 RULE_COLUMNS = tuple(field.column for field in RULE_FIELDS)
 
@@ -50,6 +51,21 @@ STATIC_TABLES = {
     "vendor_type": "vendor_type_cd",
 }
 
+# What a customer is told about an error that concerns no single field.
+_ADVICE = {
+    "bad_type": "The file must be a .csv file.",
+    "bad_name": "Name the file <owner code>_<yyyyMMdd>.csv, optionally with _GDS or _<two digits> before the ending.",
+    "empty": "The file is empty.",
+    "no_data": "The file has no line below its header.",
+    "field_count": "The line must have six fields.",
+    "delimiter": "Fields must be separated by commas.",
+    "owner": "The owner code in the file name is not one of yours.",
+    "region": "The region is not one of yours.",
+    "vendor_type": "The vendor type is not one of yours.",
+    "country": "You have no agency in this region and country.",
+    "agency": "You have no such agency in this region and country.",
+}
+
 # Owner code, date and optional suffix. The date is only checked digit by digit, so month 19 passes.
 _FILE_STEM = "[A-Za-z0-9]{4}_2[0-9]{3}[01][0-9][0-3][0-9](?:_GDS|_[0-9]{2})?"
 _CSV_ENDING = r"\.[Cc][Ss][Vv]"
@@ -75,7 +91,9 @@ def with_customer_id(rows: DataFrame, master: DataFrame) -> DataFrame:
     return named.join(customers, "customer_name", "left").select(*rows.columns, "customer_id").fillna(0, "customer_id")
 
 
-def delivery_ledger(deliveries: DataFrame, members: DataFrame, master: DataFrame, *, processed: bool = False) -> DataFrame:
+def delivery_ledger(
+    deliveries: DataFrame, members: DataFrame, master: DataFrame, *, processed: bool = False
+) -> DataFrame:
     """One row for each delivery and one for each file in it. Only a delivery's own row has a processed state."""
     bundles = deliveries.select(F.col("file_name").alias("bundle"))
     is_bundle = F.isnull("member")
@@ -259,6 +277,21 @@ def file_verdicts(members: DataFrame, records: DataFrame, failed_references: Dat
     )
 
 
+def error_report(records: DataFrame, failed_references: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Every reason for which a file was rejected, with line and field where it has them, and a ``message``."""
+    unread_files = verdicts.where(F.col("verdict").isin("bad_type", "bad_name", "empty", "no_data"))
+    errors = (
+        format_errors(records)
+        .unionByName(failed_references, allowMissingColumns=True)
+        .unionByName(unread_files.select(*FILE, F.col("verdict").alias("error_cd")), allowMissingColumns=True)
+    )
+    field_advice = F.when(
+        F.col("error_cd") == "header_name", F.lit([f"The heading must be {field.heading}." for field in RULE_FIELDS])
+    ).otherwise(F.lit([f"{field.heading} must be {field.description}." for field in RULE_FIELDS]))
+    message = F.coalesce(translate_value(F.col("error_cd"), _ADVICE), F.get(field_advice, F.col("field_no") - 1))
+    return errors.withColumn("message", message)
+
+
 def assign_file_ids(verdicts: DataFrame, rule_log: DataFrame, scratch: Scratch) -> DataFrame:
     """Number the accepted files in delivery order, going on from the highest ``file_id`` in ``rule_log``."""
     accepted_first = verdicts.withColumn("is_rejected", F.col("verdict") != "accepted")

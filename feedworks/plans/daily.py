@@ -49,7 +49,12 @@ def shopping_lookups(spark: SparkSession, folder: str, warehouse: str) -> Shoppi
 
 
 def run_daily_jobs(
-    spark: SparkSession, folder: str, warehouse: str, run_date: date, resellers: Sequence[str], since: date | None = None
+    spark: SparkSession,
+    folder: str,
+    warehouse: str,
+    run_date: date,
+    resellers: Sequence[str],
+    since: date | None = None,
 ) -> None:
     """Run all six jobs over the input tables in ``folder``. Jobs that share no table run side by side.
 
@@ -70,14 +75,14 @@ def run_daily_jobs(
         load_dimensions(table("bundle_files"), HistoryStore(spark, warehouse), run_date)
 
     def opt_ins() -> None:
-        store = optin_store(spark, folder, warehouse)
+        store, agency_master = optin_store(spark, folder, warehouse), table("agency_master")
         # The refresh goes first, so that its history shows what the master changed and not what new rules did.
-        optin.refresh(store.rule_log.read(), table("agency_master"), store, run_date)
-        optin.load_rule_files(table("bundle_files"), static_rows(store, folder), table("agency_master"), store, run_date)
+        optin.refresh(store.rule_log.read(), agency_master, store, run_date)
+        optin.load_rule_files(table("bundle_files"), static_rows(store, folder), agency_master, store, run_date)
 
     def shopping() -> None:
-        lookups = shopping_lookups(spark, folder, warehouse)
-        publish_days(table("shop_requests"), table("shop_responses"), lookups, ShoppingStore(spark, warehouse), run_date)
+        lookups, store = shopping_lookups(spark, folder, warehouse), ShoppingStore(spark, warehouse)
+        publish_days(table("shop_requests"), table("shop_responses"), lookups, store, run_date)
 
     run_together(spark, ads, dimensions, opt_ins, shopping)
 

@@ -7,10 +7,8 @@ as they were before its first attempt, and so writes the same history.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,74 +66,68 @@ def _table_schema(dimension: Dimension) -> str:
     return ", ".join([*(f"{name} string" for name in ("source_cd", *dimension.fields)), history.VERSION_SCHEMA])
 
 
-class Replayed(NamedTuple):
-    """The outcome of a replay: the whole new history, the versions that were reopened, and the rows applied."""
-
-    versions: DataFrame
-    reopened: DataFrame
-    rows: DataFrame
-
-
-def replay_snapshots(
-    stored: DataFrame, members: DataFrame, marked: DataFrame, keep: Callable[..., DataFrame]
-) -> Replayed:
-    """Bring ``stored`` history in line with the bundles of ``history.mark_replay``. Other sources pass through."""
-    replay = history.plan_replay(marked)
-    rows = keep(snapshots.snapshot_rows(members, replay.snapshots))
-    settled, carried_over = history.rewind(stored, replay.restarts)
-    trace = keep(history.trace_versions(rows, carried_over=carried_over), "dimension")
-    versions = settled.unionByName(history.align_new_creatives(history.versions(trace)))
-    return Replayed(versions, history.reopened_versions(trace), rows)
-
-
 def load_dimensions(bundle_files: DataFrame, store: HistoryStore, run_date: date) -> None:
     """Apply every source's unprocessed snapshots in stamp order, up to the first that is not ready or is faulty."""
     run = f"load-{store.ledger.version + 1}"
+    ledger = _register(bundle_files, store)
+    is_pending = (F.col("status") == "ready") & (F.col("duplicate_reference_ind") == "N") & ~F.col("was_applied")
+    pending = ledger.where(is_pending).select(F.col("bundle").alias("file_name"))
     with Scratch(store.spark) as scratch:
-        ledger = _register(bundle_files, store)
-        is_pending = (F.col("status") == "ready") & (F.col("duplicate_reference_ind") == "N") & ~F.col("was_applied")
-        pending = ledger.where(is_pending).select(F.col("bundle").alias("file_name"))
         unpacked = scratch.keep(archives.unpack_tars(bundle_files.join(pending, "file_name", "left_semi")))
-        marked = scratch.keep(history.mark_replay(_judge(ledger, archives.readable_members(unpacked))))
+        members = archives.readable_members(unpacked)
+        marked = scratch.keep(history.mark_replay(_judge(ledger, members)))
         found = [_bundle_findings(marked), archives.unreadable_archives(unpacked)]
-
-        earliest_restart = marked.agg(F.min("undo_from")).first()[0]
-        writes = []
-        if earliest_restart is not None:
-            is_new = (F.col("verdict") == "accepted") & ~F.col("was_applied")
-            new_bundles = marked.where(is_new).select("bundle", "source_cd", "stamp")
-            new_members = archives.readable_members(unpacked).join(new_bundles.drop("source_cd"), "bundle")
-            kept_members = store.members.read(without=run).where(F.col("stamp") >= earliest_restart)
-            members = kept_members.unionByName(new_members).drop("stamp")
-            replayed = replay_snapshots(store.read(without=run), members, marked, scratch.keep)
-            store.quarantine.append(snapshots.bad_snapshot_lines(new_members), run)
-            found += [
-                bad_line_findings(store.quarantine.read_run(run), archives.member_path()),
-                _repeated_key_findings(replayed.rows.join(new_bundles, ["source_cd", "stamp"], "left_semi")),
-                _reopened_findings(replayed.reopened),
-            ]
-            writes = [
-                lambda: store.replace(_unexpired(replayed.versions, run_date), run),
-                lambda: store.members.append(new_members, run),
-                lambda: write_reopened_reports(replayed.reopened, f"{store.reports}/{run}"),
-            ]
-        run_together(store.spark, *writes, lambda: store.findings.record(union_all(found), run_date, run))
+        if replay := history.plan_replay(marked):
+            new_bundles = marked.where((F.col("verdict") == "accepted") & ~F.col("was_applied"))
+            store.members.append(members.join(new_bundles, "bundle"), run)
+            rows = scratch.keep(replay.rows(store.members.read()))
+            reopened, bad_lines = run_together(
+                store.spark,
+                lambda: _apply(rows, replay, store, run, run_date, scratch),
+                lambda: _quarantine_bad_lines(store.members.read_run(run), store, run),
+            )
+            new_rows = rows.join(new_bundles, ["source_cd", "stamp"], "left_semi")
+            found += [bad_lines, _repeated_key_findings(new_rows), _reopened_findings(reopened)]
+        store.findings.record(union_all(found), run_date, run)
         store.ledger.replace(marked.withColumn("processed_flag", yes_no(F.col("verdict") == "accepted")), run)
 
 
 def _register(bundle_files: DataFrame, store: HistoryStore) -> DataFrame:
     """The ledger of the inbox and of all applied bundles, which may have left the inbox since."""
-    applied = store.ledger.read().where(F.col("processed_flag") == "Y").select("bundle", F.lit(True).alias("was_applied"))
+    applied = store.ledger.read().where(F.col("processed_flag") == "Y").select("bundle")
     their_files = F.explode(F.array("bundle", F.concat("bundle", F.lit(snapshots.MARKER_SUFFIX))))
     ledger = snapshots.snapshot_ledger(bundle_files.select("file_name").union(applied.select(their_files)))
-    return ledger.join(applied, "bundle", "left").fillna(False, "was_applied")
+    return ledger.join(applied.withColumn("was_applied", F.lit(True)), "bundle", "left").fillna(False, "was_applied")
 
 
 def _judge(ledger: DataFrame, members: DataFrame) -> DataFrame:
     """Judge every bundle of the ledger. Applied ones were found sound before and are not opened again."""
     counted = ledger.join(snapshots.bundle_faults(members), "bundle", "left")
-    counts = {name: F.when(F.col("was_applied"), 0).otherwise(F.col(name)) for name in ("missing_members", "sidecar_faults")}
-    return snapshots.judge_bundles(counted.withColumns(counts))
+    for name in ("missing_members", "sidecar_faults"):
+        counted = counted.withColumn(name, F.when(F.col("was_applied"), 0).otherwise(F.col(name)))
+    return snapshots.judge_bundles(counted)
+
+
+def _apply(
+    rows: DataFrame, replay: history.Replay, store: HistoryStore, run: str, run_date: date, scratch: Scratch
+) -> DataFrame:
+    """Write the eight tables as the replayed ``rows`` leave them, and report and return the reopened versions."""
+    settled, carried_over = history.rewind(store.read(without=run), replay.restarts)
+    trace = scratch.keep(history.trace_versions(rows, carried_over=carried_over), partition_by="dimension")
+    versions = settled.unionByName(history.align_new_creatives(history.versions(trace)))
+    reopened = history.reopened_versions(trace)
+    run_together(
+        store.spark,
+        lambda: store.replace(_unexpired(versions, run_date), run),
+        lambda: write_reopened_reports(reopened, f"{store.reports}/{run}"),
+    )
+    return reopened
+
+
+def _quarantine_bad_lines(members: DataFrame, store: HistoryStore, run: str) -> DataFrame:
+    """Store the bad lines of ``members``, and return the findings about them."""
+    store.quarantine.append(snapshots.bad_snapshot_lines(members), run)
+    return bad_line_findings(store.quarantine.read_run(run), archives.member_path())
 
 
 def _unexpired(versions: DataFrame, as_of: date) -> DataFrame:
@@ -202,12 +194,11 @@ def stage_snapshots(members: DataFrame, store: HistoryStore, run_date: date, scr
     run = f"staging-{run_date}"
     accepted = snapshots.accepted_snapshots(snapshots.validate_bundles(members))
     accepted = scratch.keep(accepted.select("bundle", "source_cd", "stamp"))
-    rows, _ = run_together(
+    rows, bad_lines = run_together(
         store.spark,
         lambda: scratch.keep(snapshots.snapshot_rows(members, accepted)),
-        lambda: store.quarantine.append(snapshots.bad_snapshot_lines(members.join(accepted, "bundle", "left_semi")), run),
+        lambda: _quarantine_bad_lines(members.join(accepted, "bundle", "left_semi"), store, run),
     )
-    bad_lines = bad_line_findings(store.quarantine.read_run(run), archives.member_path())
     store.findings.record(bad_lines.unionByName(_repeated_key_findings(rows)), run_date, run)
     return rows.drop("is_conflict")
 

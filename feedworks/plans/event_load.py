@@ -26,7 +26,7 @@ from feedworks.plans import event_findings
 from feedworks.scratch import Scratch
 from feedworks.session import run_together
 from feedworks.sinks.tables import DayTable, FindingsLog, Table
-from feedworks.sources.feeds import EVENTS, LABELS, Feed, FeedSource, TableFeeds
+from feedworks.sources.feeds import EVENTS, LABELS, FeedSource, TableFeeds
 from feedworks.sources.lookups import read_lookup
 from feedworks.sources.tables import read_table
 
@@ -69,13 +69,16 @@ class EventInputs:
 
     def deliveries(self, files: DataFrame) -> Deliveries:
         """Read the ``manifests.input_files``. The list is broadcast if it is small, so the feeds need no shuffle."""
-        is_small = fits_broadcast(files)
-
-        def rows(feed: Feed) -> DataFrame:
-            chosen = files.where(F.col("feed") == feed.name).drop("feed")
-            return self.feeds.read(feed, chosen).join(F.broadcast(chosen) if is_small else chosen, "file_path")
-
-        return Deliveries(rows(EVENTS), rows(LABELS))
+        event_files, label_files = (files.where(F.col("feed") == feed.name).drop("feed") for feed in (EVENTS, LABELS))
+        is_small, events, labels = run_together(
+            files.sparkSession,
+            lambda: fits_broadcast(files),
+            lambda: self.feeds.read(EVENTS, event_files),
+            lambda: self.feeds.read(LABELS, label_files),
+        )
+        if is_small:
+            event_files, label_files = F.broadcast(event_files), F.broadcast(label_files)
+        return Deliveries(events.join(event_files, "file_path"), labels.join(label_files, "file_path"))
 
     def standardize(self, rolled_up: DataFrame) -> DataFrame:
         """Finish rolled-up rows with the landing store's page actions."""
@@ -169,7 +172,9 @@ def backfill(inputs: EventInputs, store: FactStore, run_date: date, days: Collec
         listed = scratch.keep(manifests.data_files(parsed.where(F.col("transaction_dt").isin(days)), inputs.landing))
         staged = _stage(inputs, scratch.keep(manifests.input_files(listed)), store, load, scratch)
         day_totals = audit.with_control_totals(quality.duplicate_keys(staged, facts.FACT_GRAIN), inputs.reports)
-        staged_days, rows = run_together(store.spark, lambda: scratch.keep(day_totals), lambda: inputs.standardize(staged))
+        staged_days, rows = run_together(
+            store.spark, lambda: scratch.keep(day_totals), lambda: inputs.standardize(staged)
+        )
         loaded = sorted(row.transaction_dt for row in staged_days.collect())
 
         def publish() -> None:

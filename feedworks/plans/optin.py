@@ -26,7 +26,7 @@ HEADER_COLUMNS = ("file_id", "customer_id", "file_name", "load_ts")
 _HEADER_SCHEMA = "file_id bigint, customer_id bigint, file_name string, load_ts timestamp_ntz"
 _EXTRACT_SCHEMA = "customer_id bigint, agency_cd string, vendor_type_cd string, vendor_list string, vendor_count bigint"
 _LEDGER_SCHEMA = "bundle string, member string, outer_file_flag string, processed_flag string, customer_id bigint"
-_ERROR_SCHEMA = "bundle string, member string, line_id bigint, field_no int, error_cd string"
+_ERROR_SCHEMA = "bundle string, member string, line_id bigint, field_no int, error_cd string, message string"
 
 
 class OptinStore:
@@ -70,8 +70,8 @@ class OptinStore:
 
         def figures(table: Table) -> DataFrame:
             rows = table.read()
-            vendor_chars = F.length("vendor_cd") if "vendor_cd" in rows.columns else F.lit(0)
-            return rows.select(F.lit(table.name).alias("table_name"), "customer_id", "file_id", vendor_chars.alias("chars"))
+            chars = F.length("vendor_cd") if "vendor_cd" in rows.columns else F.lit(0)
+            return rows.select(F.lit(table.name).alias("table_name"), "customer_id", "file_id", chars.alias("chars"))
 
         return (
             union_all(map(figures, self.state_tables))
@@ -106,12 +106,7 @@ def judge_files(
     lines = rule_files.staged_lines(records)
     failed_references = scratch.keep(rule_files.reference_errors(lines, static_rows, master))
     verdicts = scratch.keep(rule_files.file_verdicts(members, records, failed_references))
-    whole_file_errors = verdicts.where(F.col("verdict").isin("bad_type", "bad_name", "empty", "no_data"))
-    errors = (
-        rule_files.format_errors(records)
-        .unionByName(failed_references, allowMissingColumns=True)
-        .unionByName(whole_file_errors.select(*FILE, F.col("verdict").alias("error_cd")), allowMissingColumns=True)
-    )
+    errors = rule_files.error_report(records, failed_references, verdicts)
     return Judgement(rule_files.assign_file_ids(verdicts, rule_log, scratch), lines, errors)
 
 

@@ -27,7 +27,12 @@ RUN = "priming"
 STATIC_VIEW = "optin_static"
 
 AUDIT_HISTORY_PATH = "history/extract_audit.csv"
-_AUDIT_HISTORY_COLUMNS = {"reseller_name": "string", "job_run_ts": "timestamp", "file_name": "string", "row_count": "bigint"}
+_AUDIT_HISTORY_COLUMNS = {
+    "reseller_name": "string",
+    "job_run_ts": "timestamp",
+    "file_name": "string",
+    "row_count": "bigint",
+}
 
 DECLARED_LOOKUPS = ("carrier_config", "fare_categories", "group_prefixes", "subgroup_prefixes")
 DETECTED_LOOKUPS = ("carrier_markets", "fare_features", "country_regions")
@@ -48,7 +53,7 @@ def prime_dimensions(members: DataFrame, store: HistoryStore, run_date: date) ->
     with Scratch(store.spark) as scratch:
         run_together(
             store.spark,
-            lambda: store.replace(scratch.keep(rows, "dimension"), RUN),
+            lambda: store.replace(scratch.keep(rows, partition_by="dimension"), RUN),
             lambda: store.quarantine.append(bad_lines, RUN),
         )
     set_aside = bad_line_findings(store.quarantine.read_run(RUN), member_path())

@@ -74,9 +74,8 @@ def publish_days(
     Days are marked finished last, and finished days are skipped unless ``redo`` is set. Publishing a
     day again replaces its rows and its extracts.
     """
-    in_period = F.col("shop_dttm").between(moment(first), moment(datetime.combine(last, time.max)))
     finished = [] if redo else [row.shop_dt for row in store.finished_days.read().collect()]
-    unfinished = in_period & ~shopping.shop_dt().isin(finished)
+    unfinished = _in_period(first, last) & ~shopping.shop_dt().isin(finished)
     readiness, empty_lookups = run_together(
         store.spark,
         shopping.ready_days(requests.where(unfinished), responses.where(unfinished)).collect,
@@ -89,7 +88,7 @@ def publish_days(
         report()
         return []
 
-    chosen = (F.col("shop_dttm") >= moment(days[0])) & in_period & shopping.shop_dt().isin(days)
+    chosen = _in_period(days[0], days[-1]) & shopping.shop_dt().isin(days)
     requests, responses = requests.where(chosen), responses.where(chosen)
     subscribers = shopping.active_subscribers(lookups.carrier_config, F.lit(days))
     with Scratch(store.spark) as scratch:
@@ -106,6 +105,11 @@ def publish_days(
     return days
 
 
+def _in_period(first: date, last: date) -> Column:
+    """A test on the stored timestamp itself, which the scan can use to skip other days."""
+    return F.col("shop_dttm").between(moment(first), moment(datetime.combine(last, time.max)))
+
+
 def _publish_feed(
     kind: str, rows: DataFrame, *, subscribers: DataFrame, store: ShoppingStore, days: list[date], scratch: Scratch
 ) -> DataFrame:

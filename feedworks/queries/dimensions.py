@@ -128,7 +128,8 @@ def history_retention_purge(spark: SparkSession, folder: str, as_of: date = MONT
     store, group = _primed(spark, folder, as_of), ["source_cd", "dimension"]
     before = store.read().groupBy(*group).agg(F.count("*").alias("rows_before"))
     jobs.purge_closed_rows(store, as_of)
-    after = store.read().groupBy(*group).agg(F.count("*").alias("rows_kept"), F.min("discontinue_ts").alias("oldest_kept_end"))
+    kept = (F.count("*").alias("rows_kept"), F.min("discontinue_ts").alias("oldest_kept_end"))
+    after = store.read().groupBy(*group).agg(*kept)
     compared = before.join(after, group, "left").fillna(0)
     purged = (F.col("rows_before") - F.col("rows_kept")).alias("rows_purged")
     return times_as_text(compared.select(*group, "rows_kept", purged, "oldest_kept_end"))

@@ -129,6 +129,12 @@ def unknown_placements(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unknown_placements(read_table(spark, folder, "ad_events"), read_table(spark, folder, "placements"))
 
 
+def quarantined_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The events of the due days that do not reach the fact: incomplete, held back, or with an unknown tag."""
+    inputs = EventInputs.from_tables(spark, folder)
+    return quality.faulty_events(inputs.deliveries(Scratch(spark).keep(inputs.due_files())).events, inputs.placements)
+
+
 def new_unmapped_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Each page that has no action, on the day on which it first enters the fact."""
     return quality.new_unmapped_pages(due_fact(spark, folder))

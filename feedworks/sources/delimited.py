@@ -24,6 +24,8 @@ WRONG_FIELD_COUNT = "wrong field count"
 # Type detection takes the first of these that fits every value.
 _DETECTED_TYPES = ("bigint", "double", "boolean", "date")
 
+_RECORDS_PER_BLOCK = 1_000
+
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -96,6 +98,8 @@ def quoted_records(files: DataFrame) -> DataFrame:
     """
     all_records = F.regexp_extract_all("content", F.lit(_RECORD), 0)
     records = files.select(*_file_columns(files), F.posexplode(all_records).alias("record_no", "record"))
+    # Only finding the records needs a file in one task. All further work on a long one is shared.
+    records = records.repartition(*_file_columns(files), F.floor(F.col("record_no") / _RECORDS_PER_BLOCK))
     record = F.col("record")
     fields = F.when(
         record.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,7 +45,7 @@ class FeedSource(Protocol):
     """Gives the rows of a feed's data files."""
 
     def read(self, feed: Feed, files: DataFrame) -> DataFrame:
-        """Rows in the feed's schema, among them all rows of the files named in ``files.file_path``."""
+        """Rows in the feed's schema, among them all those of ``files`` (``delivery_dt``, ``file_path``)."""
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,16 @@ class TableFeeds:
     labels: DataFrame
 
     def read(self, feed: Feed, files: DataFrame) -> DataFrame:
-        """The feed's whole table. The caller's join on ``file_path`` picks the files."""
-        return self.events if feed == EVENTS else self.labels
+        """Narrow the table to one range of paths for each stretch of consecutive days.
+
+        Paths hold the date, so Parquet's statistics let the scan skip what other days delivered.
+        """
+        days = sorted(files.groupBy("delivery_dt").agg(F.min("file_path"), F.max("file_path")).collect())
+        is_wanted = F.lit(False)
+        for _, stretch in groupby(enumerate(days), lambda entry: entry[1].delivery_dt.toordinal() - entry[0]):
+            paths = [path for _, day in stretch for path in day[1:]]
+            is_wanted |= F.col("file_path").between(min(paths), max(paths))
+        return (self.events if feed == EVENTS else self.labels).where(is_wanted)
 
 
 @dataclass(frozen=True)

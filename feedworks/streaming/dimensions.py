@@ -44,26 +44,19 @@ class ContinuousHistory:
         self.members.append(arrived, run)
         with Scratch(self.spark) as scratch:
             marked = scratch.keep(history.mark_replay(self._judge(run)))
-            earliest_restart = marked.agg(F.min("undo_from")).first()[0]
-            if earliest_restart is not None:
-                replay = history.plan_replay(marked)
-                stored = self.table.read(before=batch_id).join(replay.restarts, "source_cd", "left_semi")
-                stored = scratch.keep(stored)
-                rows = snapshots.snapshot_rows(self._members_since(earliest_restart), replay.snapshots)
+            if replay := history.plan_replay(marked):
+                stored = scratch.keep(self.table.read(before=batch_id).join(replay.restarts, "source_cd", "left_semi"))
                 settled, carried_over = history.rewind(stored, replay.restarts)
-                traced = history.versions(history.trace_versions(rows, carried_over=carried_over))
-                self.table.upsert(_differences(stored, settled.unionByName(traced)), batch_id)
+                trace = history.trace_versions(replay.rows(self.members.read()), carried_over=carried_over)
+                self.table.upsert(_differences(stored, settled.unionByName(history.versions(trace))), batch_id)
             self.bundles.replace(marked, run)
 
-    def _members_since(self, stamp: int) -> DataFrame:
-        return self.members.read().where(F.col("stamp") >= stamp).drop("stamp")
-
     def _judge(self, run: str) -> DataFrame:
         """Every bundle seen, with its verdict now and whether it ``was_applied`` before this batch."""
         arrived, known = self.members.read_run(run), self.bundles.read(without=run)
         touched = arrived.select("bundle").distinct()
-        members = self._members_since(arrived.agg(F.min("stamp")).first()[0] or 0).join(touched, "bundle", "left_semi")
-        rechecked = snapshots.identify_bundles(snapshots.bundle_faults(members))
+        recent = self.members.read().where(F.col("stamp") >= arrived.agg(F.min("stamp")).first()[0])
+        rechecked = snapshots.identify_bundles(snapshots.bundle_faults(recent.join(touched, "bundle", "left_semi")))
         unchanged = known.drop("verdict").join(touched, "bundle", "left_anti")
         applied = known.select("bundle", (F.col("verdict") == "accepted").alias("was_applied"))
         bundles = unchanged.unionByName(rechecked).join(applied, "bundle", "left").fillna(False, "was_applied")

@@ -54,7 +54,11 @@ class DayCompleteness:
 
 
 class HourlyDelivery:
-    """Keeps impressions and clicks per campaign and hour."""
+    """Keeps impressions and clicks per campaign and hour.
+
+    Which files count is settled when the stream starts, and sums only grow. So an hour that is resent
+    later is not taken back here; ``ContinuousFact`` is the job that restates.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         schema = "hour_start timestamp_ntz, campaign_id bigint, event_rows bigint, impressions bigint, clicks bigint"

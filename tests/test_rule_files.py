@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from feedworks.operators import rule_files
-from tests.support import RULE_HEADER, bag, members_frame, text
+from feedworks.queries.definitions import sql_definition
+from feedworks.queries.optin import rule_error_report
+from tests.odd_tables import OddTables
+from tests.support import RULE_HEADER, assert_matches_sql, bag, members_frame, sql_over, text, write_tables
 
 
 def errors_of(spark, *lines):
@@ -44,3 +47,18 @@ def test_headers_may_differ_in_case_and_padding_only(spark):
     assert errors_of(spark, RULE_HEADER.replace(",", ";")) == bag(
         [(0, 0, "field_count"), (0, 0, "delimiter"), (0, 1, "header_name")]
     )
+
+
+def test_the_error_report_explains_every_rejection(spark, tmp_path):
+    folder = write_tables(tmp_path, **OddTables(4).tables())
+    report = rule_error_report(spark, folder)
+    every_error = f"""
+        FROM ({sql_definition("rule_row_errors")})
+        UNION ALL SELECT bundle, member, 0, field_no, error_cd FROM ({sql_definition("rule_header_errors")})
+        UNION ALL SELECT bundle, member, line_id, NULL, error_cd FROM ({sql_definition("rule_reference_errors")})
+        UNION ALL SELECT bundle, member, NULL, NULL, verdict FROM ({sql_definition("rule_file_verdicts")})
+        WHERE coalesce(data_rows, 0) = 0"""
+    assert_matches_sql(report.drop("message"), sql_over(folder), every_error)
+    assert report.where("message IS NULL").isEmpty()
+    on_action = report.where("field_no = 6 AND line_id > 0")
+    assert set(bag(on_action, "message")) == {("ACTION_CODE must be A or D.",)}
