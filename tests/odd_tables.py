@@ -31,11 +31,15 @@ class OddTables(Random):
             "landing_files": landing + self._lookups(),
             "ad_events": self._events(feed_files),
             "auction_labels": self._labels(feed_files),
-            "placements": self._rows(9, [1, 2, 3, 4, None], ["site", None], ["home", "HOME", "cart", "", None], ["top", None]),
+            "placements": self._rows(
+                9, [1, 2, 3, 4, None], ["site", None], ["home", "HOME", "cart", "", None], ["top", None]
+            ),
             "bundle_files": self._bundle_names(snapshots),
             "staged_files": snapshots + self._history_files() + self._rule_files() + self._plain_files(),
             "campaign_history": self._versions(["S1", "S2", "S9"], [1, 2, 3, 4], ["a", "b", None], ["a", "b", None]),
-            "order_history": self._versions(["a", "b", "c"], ["x", "", None], ["v", None], ["Velmora Media", "velmora media", None]),
+            "order_history": self._versions(
+                ["a", "b", "c"], ["x", "", None], ["v", None], ["Velmora Media", "velmora media", None]
+            ),
             "agency_master": self._master(),
             "optin_rules": self._rule_log(),
             "shop_requests": self._requests(),
@@ -52,15 +56,23 @@ class OddTables(Random):
         return march(self.randint(first_day, last_day), self.choice([0, 2, 13, 23]), self.choice([0, 0, 4, 59]))
 
     def _file(self, count: int, *domains: list[str], delimiter: str = ",", header: str = "header") -> str:
-        lines = [delimiter.join(self._mostly(row, row[:-1], (*row, "x"), (), (" ",))) for row in self._rows(count, *domains)]
+        lines = [
+            delimiter.join(self._mostly(row, row[:-1], (*row, "x"), (), (" ",))) for row in self._rows(count, *domains)
+        ]
         return self.choice(["\n", "\r\n"]).join([header, *lines]) + self._mostly("\n", "")
 
     def _deliveries(self) -> tuple[list, list[tuple[str, str, datetime]]]:
         landing, feed_files = {}, []
         full_day = [(feed.name, march(3, hour)) for feed in (EVENTS, LABELS) for hour in range(24)]
-        for number, (feed, hour) in enumerate(full_day + [(self.choice([EVENTS, LABELS]).name, self._time()) for _ in range(90)]):
-            arrived = hour.replace(minute=0) + timedelta(hours=1 if number < 48 else self.choice([1, 1, 13, 24, 60, 200]))
-            names = [self._mostly(f"{number}-{part}", f"{number}-0", f"{number - 1}-0") for part in range(self.randint(0, 3))]
+        for number, (feed, hour) in enumerate(
+            full_day + [(self.choice([EVENTS, LABELS]).name, self._time()) for _ in range(90)]
+        ):
+            arrived = hour.replace(minute=0) + timedelta(
+                hours=1 if number < 48 else self.choice([1, 1, 13, 24, 60, 200])
+            )
+            names = [
+                self._mostly(f"{number}-{part}", f"{number}-0", f"{number - 1}-0") for part in range(self.randint(0, 3))
+            ]
             body = json.dumps({"path": "/feeds", "files": [self._mostly({"name": n}, {}, n, None) for n in names]})
             name = f"{feed}-{self.choice('129')}-{hour:%Y%m%d%H}-{self.randint(1, 3):014d}.json"
             if number >= 48:
@@ -78,15 +90,30 @@ class OddTables(Random):
         return [(self.randint(1, 4), self._mostly(hour, self._time(), rate=0.2), path) for _, path, hour in chosen]
 
     def _events(self, feed_files: list) -> list[dict]:
-        domains = {"tag_id": [1, 2, 3, 7], "line_item_id": [1, 2, 3, 5], "is_imp": [0, 1, 1], "is_click": [0, 1], "site_id": [1]}
+        domains = {
+            "tag_id": [1, 2, 3, 7],
+            "line_item_id": [1, 2, 3, 5],
+            "is_imp": [0, 1, 1],
+            "is_click": [0, 1],
+            "site_id": [1],
+        }
         return [
-            event(*place, **{name: self._mostly(self.choice(values), None, rate=0.03) for name, values in domains.items()})
+            event(
+                *place, **{name: self._mostly(self.choice(values), None, rate=0.03) for name, values in domains.items()}
+            )
             for place in self._placed(feed_files, EVENTS.name, 900)
         ]
 
     def _labels(self, feed_files: list) -> list[tuple]:
         dates = ["20240401", "20240230", "2024041", "00000101", "00010101", "20240401\n", "soon"]
-        values = {"hst": ["h1", "H1", "é"], "pcc": [*AGENCIES, ""], "PCC": ["x"], "pdt": dates, "ecy": CITIES, "aac": CITIES}
+        values = {
+            "hst": ["h1", "H1", "é"],
+            "pcc": [*AGENCIES, ""],
+            "PCC": ["x"],
+            "pdt": dates,
+            "ecy": CITIES,
+            "aac": CITIES,
+        }
         rows = []
         for auction, moment, path in self._placed(feed_files, LABELS.name, 900):
             key = self.choice(list(values))
@@ -106,9 +133,13 @@ class OddTables(Random):
             "lookups/group_prefixes": self._file(6, ["BG", "SE", ""], ["A", "A_B", ""]),
             "lookups/subgroup_prefixes": self._file(6, ["ST", "PR", "S"], ["C", "B_C", ""]),
             "lookups/fare_categories": self._file(8, ["A_C", "A_B_C", "A_B_B_C", "A"], ["X", "Y", "é", "z", ""]),
-            "lookups/fare_features": self._file(6, ["1", "01"], [""], ["true", ""], ["1", "1.0", "-0.0", "0"], ["9" * 20], starts),
+            "lookups/fare_features": self._file(
+                6, ["1", "01"], [""], ["true", ""], ["1", "1.0", "-0.0", "0"], ["9" * 20], starts
+            ),
             self.choice(["lookups/country_regions", "lookups/other"]): "header",
-            "history/extract_audit": self._file(20, ["Velmora Media", ""], times, ["f", ""], ["1", "-2", "", "1.0", " 3"]),
+            "history/extract_audit": self._file(
+                20, ["Velmora Media", ""], times, ["f", ""], ["1", "-2", "", "1.0", " 3"]
+            ),
         }
         return [(f"{path}.csv", march(20), content) for path, content in files.items()]
 
@@ -122,7 +153,9 @@ class OddTables(Random):
             for member, fields in REQUIRED_MEMBERS.items():
                 domains = [["1", "2", "01", ""], *[["1", "1", "1", "a", "a", "1.^|", ""]] * (len(fields) - 1)]
                 members[member] = self._file(self.randint(0, 4), *domains, delimiter="|^") + "\n"
-                members[f"{member}.aud"] = self._mostly(f"\t{members[member].count(chr(10)) - 1}\n", "9", "", rate=0.004)
+                members[f"{member}.aud"] = self._mostly(
+                    f"\t{members[member].count(chr(10)) - 1}\n", "9", "", rate=0.004
+                )
             members = {name: content for name, content in members.items() if self.random() > 0.002}
             bundles[f"{source}_{env}_202403{day:02d}{hour:02d}3000_REFERENCE.tar.gz"] = members
         bundles["S3_A_20240320000000_REFERENCE.tar.gz"] = {"Site.txt.aud": "1"}
@@ -138,16 +171,39 @@ class OddTables(Random):
         rows = []
         for source in ("S1", "S2"):
             members = {
-                f"{dimension.name}.txt": self._file(14, *[["a", "b|", ""]] * len(dimension.fields), starts, ends, delimiter="^")
+                f"{dimension.name}.txt": self._file(
+                    14, *[["a", "b|", ""]] * len(dimension.fields), starts, ends, delimiter="^"
+                )
                 for dimension in DIMENSIONS
             }
             rows += self._staged("history", source, members)
         return rows
 
     def _rule_line(self, error_rate: float) -> str:
-        values = self._rows(1, ["NOR", "nor", "SOU"], ["**", "**", "XA"], ["**", "**", "AB12"], ["AIR"], ["X1", "x2"], ["A", "d"])[0]
-        faults = ["", " ", "**", "N_R", "ÄB", "XB", "ZZ99", "HTL", '"a,b"', '"a\nb"', 'a"b', '"a""b"', '"a"b', "a\rb", "a,b"]
-        cells = (self._mostly(self._mostly(v, f'"{v}"', f" {v}\N{EM SPACE}", rate=0.2), *faults, rate=error_rate) for v in values)
+        values = self._rows(
+            1, ["NOR", "nor", "SOU"], ["**", "**", "XA"], ["**", "**", "AB12"], ["AIR"], ["X1", "x2"], ["A", "d"]
+        )[0]
+        faults = [
+            "",
+            " ",
+            "**",
+            "N_R",
+            "ÄB",
+            "XB",
+            "ZZ99",
+            "HTL",
+            '"a,b"',
+            '"a\nb"',
+            'a"b',
+            '"a""b"',
+            '"a"b',
+            "a\rb",
+            "a,b",
+        ]
+        cells = (
+            self._mostly(self._mostly(v, f'"{v}"', f" {v}\N{EM SPACE}", rate=0.2), *faults, rate=error_rate)
+            for v in values
+        )
         return self._mostly(",", ";", rate=error_rate).join(cells)
 
     def _rule_files(self) -> list[tuple]:
@@ -156,8 +212,17 @@ class OddTables(Random):
             members = {}
             for part in range(8):
                 stem = f"{self.choice(AGENCIES)}_20241939{self.choice(['', '_GDS', f'_{part:02d}'])}"
-                name = self._mostly(f"{stem}.csv", f"in/{stem}.CSV", f"{stem}.txt", f"{stem}_1.csv", f"{stem}\n.csv", rate=0.3)
-                header = self._mostly(RULE_HEADER, RULE_HEADER.lower(), "\N{BYTE ORDER MARK}" + RULE_HEADER, RULE_HEADER.replace(",", ";"), "", rate=0.2)
+                name = self._mostly(
+                    f"{stem}.csv", f"in/{stem}.CSV", f"{stem}.txt", f"{stem}_1.csv", f"{stem}\n.csv", rate=0.3
+                )
+                header = self._mostly(
+                    RULE_HEADER,
+                    RULE_HEADER.lower(),
+                    "\N{BYTE ORDER MARK}" + RULE_HEADER,
+                    RULE_HEADER.replace(",", ";"),
+                    "",
+                    rate=0.2,
+                )
                 error_rate = self.choice([0, 0, 0.03, 0.2])
                 lines = [self._mostly(self._rule_line(error_rate), "") for _ in range(self.randint(0, 5))]
                 members[name] = self.choice(["\n", "\r\n"]).join([header, *lines])
@@ -174,13 +239,21 @@ class OddTables(Random):
         }
         times = ["2024-03-04 00:00:00", "2024-03-10 02:30:00", "2024-03-10", "unknown", ""]
         profiles = {"profiles.csv": self._file(20, [*AGENCIES, "ZZ99", ""], ["P", "Q", ""], ["XP", ""], times)}
-        totals = {"totals.csv": self._file(20, ["2024-03-02", "2024-03-03", "2024-3-4", "total"], ["5", "70", "", "1.5"], ["", "x"])}
-        return self._staged("static", "s", static) + self._staged("profiles", "p", profiles) + self._staged("report", "r", totals)
+        totals = {
+            "totals.csv": self._file(
+                20, ["2024-03-02", "2024-03-03", "2024-3-4", "total"], ["5", "70", "", "1.5"], ["", "x"]
+            )
+        }
+        return self._staged("static", "s", static) + self._staged("profiles", "p", profiles) + self._staged(
+            "report", "r", totals
+        )
 
     def _versions(self, *domains: list) -> list[tuple]:
         rows = []
         for values in self._rows(40, *domains):
-            start = self._mostly(self._time(), None, datetime(2019, 5, 1), self._time() + timedelta(microseconds=1), rate=0.3)
+            start = self._mostly(
+                self._time(), None, datetime(2019, 5, 1), self._time() + timedelta(microseconds=1), rate=0.3
+            )
             ends = [datetime(9999, 12, 31), datetime(9999, 12, 31, 23, 59, 59), datetime(2020, 1, 1), None]
             rows += [(*values, start, self._mostly(self._time(), *ends, rate=0.45))] * self._mostly(1, 2)
         return rows
@@ -188,12 +261,34 @@ class OddTables(Random):
     def _master(self) -> list[tuple]:
         days = [date(2024, 3, day) for day in (2, 9, 13, 14, 14)]
         loaded = [march(2, 23), march(9), None]
-        return self._rows(90, AGENCIES, days, [1, 1, 2, None], [*CUSTOMERS, None], ["M", "N", None], ["XA", "XB", None], ["NOR", "SOU", "nor", None], loaded)
+        return self._rows(
+            90,
+            AGENCIES,
+            days,
+            [1, 1, 2, None],
+            [*CUSTOMERS, None],
+            ["M", "N", None],
+            ["XA", "XB", None],
+            ["NOR", "SOU", "nor", None],
+            loaded,
+        )
 
     def _rule_log(self) -> list[tuple]:
-        domains = (["NOR", " nor", "SOU\t"], ["**", "XA", "xb"], ["**", " ** ", *AGENCIES], ["AIR", "air", "HTL"], ["X1", "x1", "", 'é,"\r\n'], ["A", "a ", "D", "X"])
-        rules = [(number // 10, number % 10, 1 + number // 10 % 2, *codes) for number, codes in enumerate(self._rows(150, *domains))]
-        rules += [(20, number, 2, "NOR", "XA", "**", "CAR", f"V{number}", "A") for number in range(self.randint(195, 201))]
+        domains = (
+            ["NOR", " nor", "SOU\t"],
+            ["**", "XA", "xb"],
+            ["**", " ** ", *AGENCIES],
+            ["AIR", "air", "HTL"],
+            ["X1", "x1", "", 'é,"\r\n'],
+            ["A", "a ", "D", "X"],
+        )
+        rules = [
+            (number // 10, number % 10, 1 + number // 10 % 2, *codes)
+            for number, codes in enumerate(self._rows(150, *domains))
+        ]
+        rules += [
+            (20, number, 2, "NOR", "XA", "**", "CAR", f"V{number}", "A") for number in range(self.randint(195, 201))
+        ]
         return [(*rule, "f.csv", march(1)) for rule in rules + rules[:20]]
 
     def _requests(self) -> list[tuple]:

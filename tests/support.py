@@ -190,7 +190,9 @@ def label(auction: int, moment: datetime, key: str, value: str | None, file_path
     return auction, epoch(moment), key, value, file_path
 
 
-def manifest(feed: str, hour: datetime, files: Sequence[str] = (), *, version: int = 1, arrived: datetime | None = None) -> tuple:
+def manifest(
+    feed: str, hour: datetime, files: Sequence[str] = (), *, version: int = 1, arrived: datetime | None = None
+) -> tuple:
     """A landing file that lists ``feeds/<name>`` for each of ``files``."""
     body = json.dumps({"path": "/feeds", "files": [{"name": name} for name in files]})
     return f"manifests/{feed}-1-{hour:%Y%m%d%H}-{version:014d}.json", arrived or hour, body

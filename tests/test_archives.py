@@ -14,7 +14,10 @@ from feedworks.sources import archives
 from tests.support import bag, frame, pack_tar, pack_zip, unpack_in_python
 
 FORMATS = pytest.mark.parametrize(
-    ("suffix", "pack", "unpack"), [(".tar.gz", pack_tar, archives.unpack_tars), (".zip", pack_zip, archives.unpack_zips)]
+    ("suffix", "pack", "unpack"), [
+        (".tar.gz", pack_tar, archives.unpack_tars),
+        (".zip", pack_zip, archives.unpack_zips),
+    ]
 )
 
 

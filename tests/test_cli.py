@@ -24,7 +24,9 @@ def test_a_primed_warehouse_runs_the_daily_jobs_and_reports_their_findings(spark
 
     connection = sql_over(folder)
     assert_matches_sql(FactStore(spark, warehouse).read_fact(), connection, sql_definition("event_load"))
-    assert_matches_sql(daily.ShoppingStore(spark, warehouse).extract_log.read(), connection, sql_definition("shopping_feed"))
+    assert_matches_sql(
+        daily.ShoppingStore(spark, warehouse).extract_log.read(), connection, sql_definition("shopping_feed")
+    )
     findings = daily.findings_report(spark, warehouse, date(2024, 3, 14)).collect()
     assert {finding.job for finding in findings} == set(daily.JOBS)
     assert all(None not in finding for finding in findings)
@@ -43,8 +45,13 @@ def test_a_primed_warehouse_runs_the_daily_jobs_and_reports_their_findings(spark
 
 def test_a_stream_takes_up_the_files_that_arrived_since_it_last_ran(spark, tmp_path, warehouse):
     for day in (1, 2):
-        write_rows(tmp_path / "landing_files.parquet" / f"{day}.parquet", "landing_files", [manifest(EVENTS.name, march(day))])
-        main(["stream", "--job", "days", "--input", str(tmp_path), "--output", warehouse, "--run-date", "2024-03-02"], spark)
+        write_rows(
+            tmp_path / "landing_files.parquet" / f"{day}.parquet", "landing_files", [manifest(EVENTS.name, march(day))]
+        )
+        main(
+            ["stream", "--job", "days", "--input", str(tmp_path), "--output", warehouse, "--run-date", "2024-03-02"],
+            spark,
+        )
     days = DayCompleteness(spark, f"{warehouse}/streams/days").table.read()
     assert bag(days) == bag([(date(2024, 3, 1), 1, "short"), (date(2024, 3, 2), 1, "open")])
 

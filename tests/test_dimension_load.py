@@ -43,8 +43,13 @@ def store(spark, warehouse):
 
 
 def inbox(spark, bundles, unmarked=()):
-    archives = [(name, march(1), members if isinstance(members, bytes) else pack_tar(members)) for name, members in bundles.items()]
-    return frame(spark, "bundle_files", archives + [(f"{name}.tag", march(1), b"") for name in bundles if name not in unmarked])
+    archives = [
+        (name, march(1), members if isinstance(members, bytes) else pack_tar(members))
+        for name, members in bundles.items()
+    ]
+    return frame(
+        spark, "bundle_files", archives + [(f"{name}.tag", march(1), b"") for name in bundles if name not in unmarked]
+    )
 
 
 def stories(spark, *places):
@@ -112,7 +117,9 @@ def test_a_source_waits_at_its_first_bad_bundle_and_goes_on_once_that_is_mended(
 def test_a_load_continues_primed_history_aligns_creatives_and_purges(spark, store):
     files = {
         "campaign.txt": text("h", f"1^C^Spring^IO^2024-04-01 00:00:00^{OPEN}"),
-        "site.txt": text("h", f"s^old^x^2020-01-01 00:00:00^{OPEN}", "t^gone^x^2019-01-01 00:00:00^2020-01-01 00:00:00"),
+        "site.txt": text(
+            "h", f"s^old^x^2020-01-01 00:00:00^{OPEN}", "t^gone^x^2019-01-01 00:00:00^2020-01-01 00:00:00"
+        ),
     }
     prime_dimensions(members_frame(spark, {"S": files}), store, TODAY)
     bundles = {
@@ -133,7 +140,9 @@ def test_a_load_continues_primed_history_aligns_creatives_and_purges(spark, stor
 
 def test_the_purge_keeps_the_cutoff_and_writes_only_expiring_tables(spark, store):
     lines = [f"k^a^b^2018-01-01 00:00:00^{end}" for end in ("2021-02-27 23:59:59", "2021-02-28 00:00:00", OPEN, "")]
-    prime_dimensions(members_frame(spark, {"S": dict.fromkeys(["site.txt", "advertiser.txt"], text("h", *lines))}), store, TODAY)
+    prime_dimensions(
+        members_frame(spark, {"S": dict.fromkeys(["site.txt", "advertiser.txt"], text("h", *lines))}), store, TODAY
+    )
     purge_closed_rows(store, TODAY)
     assert bag(store.read(), "dimension") == bag([("site",)] * 2 + [("advertiser",)] * 3)
     assert all((table.version == 2) == dimension.expires for dimension, table in store.tables.items())
@@ -143,7 +152,9 @@ def test_the_purge_keeps_the_cutoff_and_writes_only_expiring_tables(spark, store
 def test_merging_a_snapshot_twice_changes_nothing(spark, warehouse):
     start, end = datetime(2020, 1, 1), datetime(9999, 12, 31)
     rows = [("S", 1, None, "IO"), ("S", 2, "old", "IO"), ("S", 3, "gone", "IO"), ("other", 4, "untouched", "IO")]
-    members = members_frame(spark, {snapshot_name("S", 15): snapshot(Campaign=["1,C,,IO", "2,C,new,IO", "05,C,bad id,IO"])})
+    members = members_frame(
+        spark, {snapshot_name("S", 15): snapshot(Campaign=["1,C,,IO", "2,C,new,IO", "05,C,bad id,IO"])}
+    )
     target = Table(spark, warehouse, SCHEMAS["campaign_history"])
     merge_campaign_history(frame(spark, "campaign_history", [(*row, start, end) for row in rows * 2]), members, target)
     merge_campaign_history(target.read(), members, target)

@@ -29,7 +29,8 @@ def test_reach_is_close_to_the_exact_count(spark, folder):
         f"""WITH shown AS (
                 SELECT line_item_id, event_dt, e.auction_id_64, upper(pcc) AS agency
                 FROM ({sql_definition("dated_events")}) e
-                LEFT JOIN ({sql_definition("pivot_labels")}) l ON l.auction_id_64 = e.auction_id_64 AND label_dt = event_dt
+                LEFT JOIN ({sql_definition("pivot_labels")}) l
+                    ON l.auction_id_64 = e.auction_id_64 AND label_dt = event_dt
                 WHERE is_imp = 1)
             SELECT d.line_item_id, d.event_dt, count(DISTINCT auction_id_64), count(DISTINCT agency)
             FROM (SELECT DISTINCT line_item_id, event_dt FROM shown) d
@@ -45,7 +46,8 @@ def test_reach_is_close_to_the_exact_count(spark, folder):
 def test_quantiles_are_offered_fares_of_nearly_the_right_rank(spark, folder):
     exact = sql_over(folder).execute(
         """SELECT origin, destination, carrier_cd, list(fare ORDER BY fare)
-           FROM shop_responses JOIN (SELECT DISTINCT request_id, origin, destination FROM shop_requests) USING (request_id)
+           FROM shop_responses
+           JOIN (SELECT DISTINCT request_id, origin, destination FROM shop_requests) USING (request_id)
            WHERE fare > 0 AND origin || destination || carrier_cd IS NOT NULL
            GROUP BY ALL"""
     )
@@ -65,19 +67,24 @@ def baseline(training, held_out, prior_rows):
     """Predict each level's smoothed rate. Examples are pairs of level and outcome."""
     rows, positives = Counter(level for level, _ in training), Counter(level for level, outcome in training if outcome)
     rate = positives.total() / rows.total()
-    return [(outcome, (positives[level] + prior_rows * rate) / (rows[level] + prior_rows)) for level, outcome in held_out]
+    return [
+        (outcome, (positives[level] + prior_rows * rate) / (rows[level] + prior_rows)) for level, outcome in held_out
+    ]
 
 
 def test_the_click_model_scores_every_later_impression(spark, folder):
     shown = sql_over(folder).execute(f"FROM ({sql_definition('auction_totals')}) WHERE impressions > 0").fetchall()
     scored = insights.click_model(spark, folder).collect()
-    assert bag(row[:6] for row in scored) == bag((*row[:5], row[6] > 0) for row in shown if row[1] >= insights.SCORE_FROM)
+    assert bag(row[:6] for row in scored) == bag(
+        (*row[:5], row[6] > 0) for row in shown if row[1] >= insights.SCORE_FROM
+    )
     assert all(0 < row.click_probability < 1 for row in scored)
 
 
 def test_the_click_model_beats_the_click_rate_of_the_tag(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    earlier = f"FROM ({sql_definition('auction_totals')}) WHERE impressions > 0 AND transaction_dt < '{insights.SCORE_FROM}'"
+    shown = f"FROM ({sql_definition('auction_totals')}) WHERE impressions > 0"
+    earlier = f"{shown} AND transaction_dt < '{insights.SCORE_FROM}'"
     training = sql_over(folder).execute(f"SELECT tag_id, clicks > 0 {earlier}").fetchall()
     scored = insights.click_model(spark, folder).collect()
     simple = baseline(training, [(row.tag_id, row.clicked) for row in scored], 20)
@@ -87,14 +94,16 @@ def test_the_click_model_beats_the_click_rate_of_the_tag(spark, data_dir):
 def test_the_robotic_model_scores_every_request_that_it_did_not_learn_from(spark, folder):
     others = f"FROM shop_requests WHERE is_robotic IS NULL OR shop_dttm >= '{insights.SCORE_FROM}'"
     scored = insights.robotic_request_model(spark, folder).collect()
-    assert bag(row[:2] for row in scored) == bag(sql_over(folder).execute(f"SELECT DISTINCT request_id, is_robotic {others}").fetchall())
+    assert bag(row[:2] for row in scored) == bag(
+        sql_over(folder).execute(f"SELECT DISTINCT request_id, is_robotic {others}").fetchall()
+    )
     assert all(0 < row.robotic_probability < 1 for row in scored)
 
 
 def test_the_robotic_model_beats_the_rate_of_the_agency(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    flagged = f"SELECT DISTINCT * FROM shop_requests WHERE is_robotic IS NOT NULL AND shop_dttm < '{insights.SCORE_FROM}'"
-    training = sql_over(folder).execute(f"SELECT agency_cd, is_robotic FROM ({flagged})").fetchall()
+    flagged = f"FROM shop_requests WHERE is_robotic IS NOT NULL AND shop_dttm < '{insights.SCORE_FROM}'"
+    training = sql_over(folder).execute(f"SELECT agency_cd, is_robotic FROM (SELECT DISTINCT * {flagged})").fetchall()
     agencies = dict(sql_over(folder).execute("SELECT request_id, agency_cd FROM shop_requests").fetchall())
     scored = insights.robotic_request_model(spark, folder).dropna().collect()
     simple = baseline(training, [(agencies[row.request_id], row.is_robotic) for row in scored], 5)
@@ -114,6 +123,8 @@ def test_flags_of_scored_requests_do_not_reach_the_model(spark, data_dir, scratc
 
 @pytest.mark.parametrize("flags", [[], [True, True], [True, False]])
 def test_a_model_with_next_to_nothing_to_learn_from_still_scores(spark, scratch, flags):
-    rows = [{"request_id": number, "shop_dttm": march(1), "is_robotic": flag} for number, flag in enumerate([*flags, None])]
+    rows = [
+        {"request_id": number, "shop_dttm": march(1), "is_robotic": flag} for number, flag in enumerate([*flags, None])
+    ]
     (scored,) = models.robotic_probabilities(frame(spark, "shop_requests", rows), date(2024, 3, 2), scratch).collect()
     assert 0 < scored.robotic_probability < 1

@@ -12,7 +12,15 @@ from tests.support import bag, data_files, event, frame, label, manifest, march,
 ONE, TWO, THREE, FOUR, LATER = (date(2024, 3, day) for day in (1, 2, 3, 4, 9))
 
 # Four days with one hour each. The events of day two are sent again on 8 March, and day three has no labels.
-FILES = {"e1": (EVENTS, 1), "l1": (LABELS, 1), "e2": (EVENTS, 2), "l2": (LABELS, 2), "e3": (EVENTS, 3), "e4": (EVENTS, 4), "l4": (LABELS, 4)}
+FILES = {
+    "e1": (EVENTS, 1),
+    "l1": (LABELS, 1),
+    "e2": (EVENTS, 2),
+    "l2": (LABELS, 2),
+    "e3": (EVENTS, 3),
+    "e4": (EVENTS, 4),
+    "l4": (LABELS, 4),
+}
 LANDING = [
     *(manifest(feed.name, march(day), [name, name, "absent"]) for name, (feed, day) in FILES.items()),
     *((f"feeds/{name}", march(day), "") for name, (_, day) in FILES.items()),
@@ -38,7 +46,9 @@ LABEL_ROWS = [
 def build_inputs(spark) -> EventInputs:
     feeds = TableFeeds(frame(spark, "ad_events", EVENT_ROWS), frame(spark, "auction_labels", LABEL_ROWS))
     reports = members_frame(spark, {"report": {"totals.csv": text("day,imps,clicks", "2024-03-01,2,0")}})
-    return EventInputs(frame(spark, "landing_files", LANDING), feeds, frame(spark, "placements", [(1, "s", "p", "t")]), reports)
+    return EventInputs(
+        frame(spark, "landing_files", LANDING), feeds, frame(spark, "placements", [(1, "s", "p", "t")]), reports
+    )
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +75,12 @@ def test_a_load_stores_the_due_days_and_accounts_for_what_it_left_out(store):
         [(5, "held_back", None), (6, "unknown_tag", None), (7, "incomplete", "creative_id")]
     )
     assert bag(store.audit.read(), "transaction_dt", "outside_impression_count") == bag([(ONE, 2), (TWO, 0)])
-    assert set(bag(store.ledger.read(), "transaction_dt", "processed_flag")) == {(ONE, "Y"), (TWO, "Y"), (THREE, "N"), (FOUR, "N")}
+    assert set(bag(store.ledger.read(), "transaction_dt", "processed_flag")) == {
+        (ONE, "Y"),
+        (TWO, "Y"),
+        (THREE, "N"),
+        (FOUR, "N"),
+    }
     assert set(bag(store.findings.read(), "check_name", "subject")) == {
         *(("short_day", str(day)) for day in (ONE, TWO, THREE)),
         ("missing_data_file", "feeds/absent"),

@@ -23,7 +23,9 @@ def daily_fact(spark, events, labels=(), **options):
 @pytest.mark.parametrize(("same_day", "expected"), [(False, [("A", 1), ("B", 1)]), (True, [("A", 1)])])
 def test_labels_on_two_dates_double_an_event_unless_dates_must_agree(spark, same_day, expected):
     labels = [label(1, march(1), "pcc", "a"), label(1, march(2), "pcc", "b")]
-    assert bag(daily_fact(spark, [event(1, march(1))], labels, same_day=same_day), "pcc", "impressions") == bag(expected)
+    assert bag(
+        daily_fact(spark, [event(1, march(1))], labels, same_day=same_day), "pcc", "impressions"
+    ) == bag(expected)
 
 
 def test_the_greatest_text_is_chosen_before_the_travel_date_is_parsed(spark):
@@ -49,7 +51,9 @@ def test_codes_that_differ_in_case_stay_apart_and_count_as_duplicates(spark):
 
 def test_reconciliation_uses_the_last_load_and_calendar_days(spark):
     schema = "load_id bigint, transaction_dt date, outside_impression_count bigint, target_impression_count bigint"
-    log = frame(spark, schema, [(1, date(2024, 3, 7), 50, 40), (2, date(2024, 3, 7), 50, 50), (2, date(2024, 3, 8), 100, 98)])
+    log = frame(
+        spark, schema, [(1, date(2024, 3, 7), 50, 40), (2, date(2024, 3, 7), 50, 50), (2, date(2024, 3, 8), 100, 98)]
+    )
     report = audit.reconciliation(log)
     assert bag(report.where("report_dt = '2024-03-08'"), "days_back", "difference", "has_audit", "status") == bag(
         [(0, 2, True, "WARNING"), (1, 0, True, "WARNING"), (7, 0, False, "WARNING")]

@@ -43,7 +43,11 @@ def test_staging_quarantines_rows_that_lack_a_required_value(spark, tmp_path, wa
     staging.load(paths)
     staging.load(paths)
     assert bag(staging.summary()) == bag(
-        [(EVENTS.name, "f", 1, 1, 2**63 - 1, 2**63 - 1), (LABELS.name, "f", 1, 0, 3, 3), (LABELS.name, "g", 0, 1, None, None)]
+        [
+            (EVENTS.name, "f", 1, 1, 2**63 - 1, 2**63 - 1),
+            (LABELS.name, "f", 1, 0, 3, 3),
+            (LABELS.name, "g", 0, 1, None, None),
+        ]
     )
     assert bag(staging.rejected[EVENTS].read(), "missing_column") == bag([("tag_id",)])
 

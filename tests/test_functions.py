@@ -56,7 +56,11 @@ def test_a_lone_carriage_return_ends_no_line(spark):
 
 def test_epoch_seconds_are_utc_also_before_1970(spark):
     seconds = [-1, 0, 1710037800]
-    assert evaluate(spark, times.epoch_date, seconds, "bigint") == [date(1969, 12, 31), date(1970, 1, 1), date(2024, 3, 10)]
+    assert evaluate(spark, times.epoch_date, seconds, "bigint") == [
+        date(1969, 12, 31),
+        date(1970, 1, 1),
+        date(2024, 3, 10),
+    ]
     hours = [datetime(1969, 12, 31, 23), datetime(1970, 1, 1), datetime(2024, 3, 10, 2)]
     assert evaluate(spark, times.epoch_hour, seconds, "bigint") == hours
 

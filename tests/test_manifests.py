@@ -78,7 +78,9 @@ def play_runs(arrivals):
 
 def test_catching_up_equals_playing_every_run(spark, warehouse):
     random = Random(3)
-    arrivals = [(feed.name, march(2, hour), march(day)) for feed in (EVENTS, LABELS) for hour in range(24) for day in (3, 9)]
+    arrivals = [
+        (feed.name, march(2, hour), march(day)) for feed in (EVENTS, LABELS) for hour in range(24) for day in (3, 9)
+    ]
     for _ in range(40):
         hour = march(random.choice([1, 3, 4, 7, 8, 12]), random.randrange(24))
         arrivals.append((EVENTS.name, hour, hour.replace(hour=13) + timedelta(random.choice([0, 0.4, 1, 3, 20]))))

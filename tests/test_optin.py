@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedworks.operators import optin
+from feedworks.operators.rule_files import RULE_COLUMNS
 from feedworks.plans import optin as jobs
 from feedworks.queries.definitions import sql_definition
 from feedworks.queries.optin import delivery_ledger, optin_load
@@ -28,7 +29,11 @@ YESTERDAY, TODAY = date(2024, 3, 13), date(2024, 3, 14)
 
 def master(spark, by_day):
     """Agencies of customer 1 in region NOR, given as 'code/country'."""
-    rows = [(code[:4], day, 1, "alpha", "name", code[5:] or None, "NOR", None) for day, codes in by_day.items() for code in codes]
+    rows = [
+        (code[:4], day, 1, "alpha", "name", code[5:] or None, "NOR", None)
+        for day, codes in by_day.items()
+        for code in codes
+    ]
     return frame(spark, "agency_master", rows)
 
 
@@ -45,16 +50,36 @@ def store(spark, warehouse):
 def test_the_last_rule_wins_whatever_its_scope(spark):
     agencies = master(spark, {TODAY: ["AAAA/XA", "BBBB/XA", "BBBB/XB", "CCCC"]})
     log = rule_log(
-        spark, "NOR,XA,AAAA,AIR,X1,D", " nor,**,**,air,x1\t,a", "NOR,XB,**,AIR,X1,D", "SOU,**,**,AIR,X2,A", "NOR,**,**,AIR,X1,?"
+        spark,
+        "NOR,XA,AAAA,AIR,X1,D",
+        " nor,**,**,air,x1\t,a",
+        "NOR,XB,**,AIR,X1,D",
+        "SOU,**,**,AIR,X2,A",
+        "NOR,**,**,AIR,X1,?",
+    )
+    assert bag(optin.current_list(log, agencies), "agency_cd", "vendor_cd", "file_id") == bag(
+        [("AAAA", "X1", 2), ("CCCC", "X1", 2)]
     )
-    assert bag(optin.current_list(log, agencies), "agency_cd", "vendor_cd", "file_id") == bag([("AAAA", "X1", 2), ("CCCC", "X1", 2)])
     assert bag(optin.rule_effects(log, agencies), "file_id", "agencies_matched", "agencies_decided", "status") == bag(
-        [(1, 1, 0, "overridden"), (2, 3, 2, "effective"), (3, 1, 1, "effective"), (4, 0, 0, "unmatched"), (5, 0, 0, "unmatched")]
+        [
+            (1, 1, 0, "overridden"),
+            (2, 3, 2, "effective"),
+            (3, 1, 1, "effective"),
+            (4, 0, 0, "unmatched"),
+            (5, 0, 0, "unmatched"),
+        ]
     )
 
 
 def test_one_agency_over_the_limit_blocks_only_its_customer(spark):
-    rows = [(1, "A", "AIR", "Y"), (1, "A", "AIR", "X"), (2, "B", "AIR", "X"), (2, "B", "CAR", "X"), (2, "B", "HTL", "X"), (2, "C", "AIR", "X")]
+    rows = [
+        (1, "A", "AIR", "Y"),
+        (1, "A", "AIR", "X"),
+        (2, "B", "AIR", "X"),
+        (2, "B", "CAR", "X"),
+        (2, "B", "HTL", "X"),
+        (2, "C", "AIR", "X"),
+    ]
     vendor_list = frame(spark, optin.LIST_SCHEMA, [(*row, 1, 1) for row in rows])
     assert bag(optin.over_limit(vendor_list, limit=2)) == bag([(2, "B", 3, 1, 1)])
     assert bag(optin.vendor_extract(vendor_list, limit=2)) == bag([(1, "A", "AIR", "X,Y", 2)])
@@ -66,7 +91,11 @@ def test_a_load_takes_good_files_once_however_often_it_is_started(spark, store):
         return [(name, march(day), pack_zip(members)), (f"{name}.done", march(day), b"")]
 
     def load(files, **options):
-        allowed = [("customer_owner", "alpha", "AAAA"), ("customer_region", "alpha", "NOR"), ("vendor_type", "alpha", "AIR")]
+        allowed = [
+            ("customer_owner", "alpha", "AAAA"),
+            ("customer_region", "alpha", "NOR"),
+            ("vendor_type", "alpha", "AIR"),
+        ]
         static_rows = frame(spark, "table_name string, customer_name string, entry string", allowed)
         agencies = master(spark, {TODAY: ["AAAA/XA", "BBBB/XB"]})
         jobs.load_rule_files(frame(spark, "bundle_files", files), static_rows, agencies, store, TODAY, **options)
@@ -112,7 +141,9 @@ def test_a_refresh_equals_a_rebuild_and_is_safe_to_repeat(spark, store):
 
     assert jobs.refresh(log, agencies, store, TODAY)
     assert bag(store.applied_details.read()) == bag(optin.expand_rules(log, optin.master_of(agencies, TODAY)))
-    assert bag(store.vendor_list.read(), "agency_cd") == bag(store.extract.read(), "agency_cd") == bag([("CCCC",), ("DDDD",)])
+    assert bag(store.vendor_list.read(), "agency_cd") == bag(store.extract.read(), "agency_cd") == bag(
+        [("CCCC",), ("DDDD",)]
+    )
     assert bag(store.refresh_history.read(), "agency_cd", "file_id", "change") == bag(
         [("AAAA", 2, "add"), ("BBBB", 1, "delete"), ("CCCC", 1, "add")]
     )
@@ -136,7 +167,10 @@ def test_sample_deliveries_give_the_list_that_sql_builds_from_their_members(spar
     members = [member for member in unpack_in_python(folder, ".zip") if member[0] in finished]
     agencies = [row for row in table("agency_master") if row["snapshot_dt"] == TODAY]
     known = [(row["customer_name"], row["customer_id"]) for row in agencies if row["customer_id"] is not None]
-    customers = {name: min((number for customer, number in known if customer == name.split("_")[1]), default=0) for name in finished}
+    customers = {
+        name: min((number for customer, number in known if customer == name.split("_")[1]), default=0)
+        for name in finished
+    }
     assert bag(delivery_ledger(spark, str(folder))) == bag(
         [(name, None, "Y", "N", customers[name]) for name in finished]
         + [(name, member, "N", "N/A", customers[name]) for name, member, *_ in members]
@@ -144,14 +178,23 @@ def test_sample_deliveries_give_the_list_that_sql_builds_from_their_members(spar
 
     staged = [row for row in table("staged_files") if row["kind"] == "static"]
     staged += [(*member[:3], "rules", member[3]) for member in members]
-    unpacked = sql_over(write_tables(tmp_path / "a", staged_files=staged, agency_master=agencies, optin_rules=table("optin_rules")))
+    unpacked = sql_over(
+        write_tables(tmp_path / "a", staged_files=staged, agency_master=agencies, optin_rules=table("optin_rules"))
+    )
     accepted = unpacked.execute(
-        f"""SELECT bundle, file_id, line_id, region_cd, country_cd, agency_cd, vendor_type_cd, vendor_cd, action_cd, file_name
-            FROM ({sql_definition("stage_rule_lines")}) JOIN ({sql_definition("rule_file_verdicts")}) USING (bundle, member)
+        f"""SELECT bundle, file_id, line_id, {", ".join(RULE_COLUMNS)}, file_name
+            FROM ({sql_definition("stage_rule_lines")})
+            JOIN ({sql_definition("rule_file_verdicts")}) USING (bundle, member)
             WHERE verdict = 'accepted'"""
     ).fetchall()
-    new_rules = [(file_id, line_id, customers[bundle], *rest, march(14)) for bundle, file_id, line_id, *rest in accepted]
-    extended = sql_over(write_tables(tmp_path / "b", agency_master=agencies, optin_rules=table("optin_rules") + new_rules))
+    new_rules = [
+        (file_id, line_id, customers[bundle], *rest, march(14)) for bundle, file_id, line_id, *rest in accepted
+    ]
+    extended = sql_over(
+        write_tables(tmp_path / "b", agency_master=agencies, optin_rules=table("optin_rules") + new_rules)
+    )
     blocked = f"customer_id IN (SELECT customer_id FROM ({sql_definition('vendor_threshold')})) AS extract_blocked"
     assert new_rules
-    assert_matches_sql(optin_load(spark, str(folder)), extended, f"SELECT *, {blocked} FROM ({sql_definition('last_action_wins')})")
+    assert_matches_sql(
+        optin_load(spark, str(folder)), extended, f"SELECT *, {blocked} FROM ({sql_definition('last_action_wins')})"
+    )

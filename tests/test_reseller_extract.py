@@ -14,11 +14,20 @@ FIRST_RUN, LAST_RUN = date(2024, 3, 9), date(2024, 3, 12)
 
 @pytest.fixture
 def inputs(spark):
-    fact = [(date(2024, 3, 7), "AB12", 1, 5, 1), (date(2024, 3, 7), "AB12", 1, 2, 0), (date(2024, 3, 8), None, 1, 3, 0), (date(2024, 3, 9), "AB12", 2, 9, 9)]
+    fact = [
+        (date(2024, 3, 7), "AB12", 1, 5, 1),
+        (date(2024, 3, 7), "AB12", 1, 2, 0),
+        (date(2024, 3, 8), None, 1, 3, 0),
+        (date(2024, 3, 9), "AB12", 2, 9, 9),
+    ]
     campaigns = [("S", 1, "Autumn", "IO"), ("S", 1, "Spring|Sale", "IO"), ("S", 2, "Not ours", "other")]
     return ResellerInputs(
         frame(spark, "transaction_dt date, pcc string, campaign_id bigint, impressions bigint, clicks bigint", fact),
-        frame(spark, "order_history", [("IO", None, "ADV", "Acme", None, OPEN_END), ("other", "x", "ADV", "ACME", None, OPEN_END)]),
+        frame(
+            spark,
+            "order_history",
+            [("IO", None, "ADV", "Acme", None, OPEN_END), ("other", "x", "ADV", "ACME", None, OPEN_END)],
+        ),
         frame(spark, "campaign_history", [(*campaign, None, OPEN_END) for campaign in campaigns]),
         frame(spark, "agency_master", [("AB12", date(2024, 3, 10), 1, "c", "Master Travel", None, "NOR", march(9))]),
         frame(
@@ -40,22 +49,39 @@ def test_extracts_are_gated_written_and_audited_once(spark, inputs, warehouse):
     assert data_files(store.outbox) == files
     header = "|".join(store.sent_rows.read().columns[:-1])
     assert {file.parent.name: file.read_text() for file in files} == {
-        "file_name=PCC_IMPRESSIONS_20240309-0300": text(header, '2024-03-07|AB12|1|"Spring|Sale"|""|ADV|Master Travel|XP|7|1'),
+        "file_name=PCC_IMPRESSIONS_20240309-0300": text(
+            header, '2024-03-07|AB12|1|"Spring|Sale"|""|ADV|Master Travel|XP|7|1'
+        ),
         "file_name=PCC_IMPRESSIONS_20240310-0300": text(header, '2024-03-08||1|"Spring|Sale"|""|ADV|||3|0'),
     }
     # Summer time begins in Chicago on 10 March.
-    assert bag(store.audit.read(), "job_run_ts", "row_count", "impressions") == bag([(march(9, 9), 1, 7), (march(10, 8), 1, 3)])
+    assert bag(store.audit.read(), "job_run_ts", "row_count", "impressions") == bag(
+        [(march(9, 9), 1, 7), (march(10, 8), 1, 3)]
+    )
     assert bag(store.findings.read(), "check_name", "severity", "subject") == bag(
-        [("empty_extract", "error", "2024-03-09"), ("not_loaded", "error", "2024-03-10"), *[("stale_agency_source", "warning", "master")] * 2]
+        [
+            ("empty_extract", "error", "2024-03-09"),
+            ("not_loaded", "error", "2024-03-10"),
+            *[("stale_agency_source", "warning", "master")] * 2,
+        ]
     )
 
 
 def test_an_older_audit_is_appended_once_and_purged_by_age(spark, inputs, warehouse):
-    lines = ["Acme,2023-12-10 00:00:00,on the cutoff,1", "Acme,2023-12-09 23:59:59,too old,1", "Acme,,no time,", "bad line"]
+    lines = [
+        "Acme,2023-12-10 00:00:00,on the cutoff,1",
+        "Acme,2023-12-09 23:59:59,too old,1",
+        "Acme,,no time,",
+        "bad line",
+    ]
     landing = frame(spark, "landing_files", [("history/extract_audit.csv", march(1), text("h", *lines))])
     store = ResellerStore(spark, warehouse, "Acme")
     append_audit_history(landing, warehouse, FIRST_RUN)
-    assert bag(store.findings.read(), "check_name", "occurrences") == bag([("rows_loaded", 3), ("rows_in_table", 3), ("bad_lines", 1)])
+    assert bag(store.findings.read(), "check_name", "occurrences") == bag(
+        [("rows_loaded", 3), ("rows_in_table", 3), ("bad_lines", 1)]
+    )
     send_extracts(inputs, store, FIRST_RUN)
     append_audit_history(landing, warehouse, FIRST_RUN)
-    assert bag(store.audit.read(), "file_name") == bag([("on the cutoff",), ("no time",), ("PCC_IMPRESSIONS_20240309-0300",)])
+    assert bag(store.audit.read(), "file_name") == bag(
+        [("on the cutoff",), ("no time",), ("PCC_IMPRESSIONS_20240309-0300",)]
+    )

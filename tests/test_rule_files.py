@@ -24,7 +24,9 @@ def test_names_give_owner_and_type(spark):
         "AB12_20240101.csv.bak": ("bad_type", None, None),
     }
     named = rule_files.check_names(members_frame(spark, {"b": dict.fromkeys(cases, "")}))
-    assert bag(named, "member", "name_status", "owner_cd", "file_type") == bag((name, *rest) for name, rest in cases.items())
+    assert bag(named, "member", "name_status", "owner_cd", "file_type") == bag(
+        (name, *rest) for name, rest in cases.items()
+    )
 
 
 def test_every_row_error_is_listed_with_its_field(spark):
@@ -32,7 +34,14 @@ def test_every_row_error_is_listed_with_its_field(spark):
         ' eur ,"**",**\t,AIR,X1,a': [],
         "EUR,FR,,AIR,X1,A": [(3, "blank"), (3, "length")],
         "EUR;FR;AB12;AIR;X1;A": [(0, "field_count"), (0, "delimiter"), (1, "length")],
-        "E_R,F1,ÄB12,AIRS,,X": [(1, "pattern"), (2, "pattern"), (3, "pattern"), (4, "length"), (5, "blank"), (6, "pattern")],
+        "E_R,F1,ÄB12,AIRS,,X": [
+            (1, "pattern"),
+            (2, "pattern"),
+            (3, "pattern"),
+            (4, "length"),
+            (5, "blank"),
+            (6, "pattern"),
+        ],
         'EUR,FR,AB12,"A\nR","X,",A,extra': [(0, "field_count"), (4, "pattern"), (5, "pattern")],
         "  ": [(0, "field_count"), (1, "blank")],
     }

@@ -13,7 +13,12 @@ from tests.support import bag, data_files, frame, lookup, march, stopped_before
 
 ONE, TWO, TODAY = (date(2024, 3, day) for day in (1, 2, 4))
 LOOKUP_FILES = [
-    lookup("carrier_config", "Q1,true,2024-01-01,2024-03-01,,true,true,", "Q2,,2024-01-01,2030-01-01,,true,false,", "Q3,,2024-03-02,2024-03-02,,,true,"),
+    lookup(
+        "carrier_config",
+        "Q1,true,2024-01-01,2024-03-01,,true,true,",
+        "Q2,,2024-01-01,2030-01-01,,true,false,",
+        "Q3,,2024-03-02,2024-03-02,,,true,",
+    ),
     lookup("carrier_markets", "Q1,AAA,BBB", "Q2,AAA,BBB", "Q2,AAA,BBB", "Q3,BBB,AAA"),
     lookup("excluded_agencies", "EXCL"),
 ]
@@ -25,24 +30,49 @@ def lookups(spark, files=LOOKUP_FILES):
 
 @pytest.fixture
 def requests(spark):
-    rows = [(1, 1, "AB12", None), (1, 1, "AB12", None), (2, 1, None, True), (3, 1, "EXCL", False), (4, 2, "AB12", False), (5, 3, "AB12", False)]
-    return frame(spark, "shop_requests", [(n, march(day), agency, "AAA", "BBB", robotic, None) for n, day, agency, robotic in rows])
+    rows = [
+        (1, 1, "AB12", None),
+        (1, 1, "AB12", None),
+        (2, 1, None, True),
+        (3, 1, "EXCL", False),
+        (4, 2, "AB12", False),
+        (5, 3, "AB12", False),
+    ]
+    return frame(
+        spark,
+        "shop_requests",
+        [(n, march(day), agency, "AAA", "BBB", robotic, None) for n, day, agency, robotic in rows],
+    )
 
 
 @pytest.fixture
 def responses(spark):
-    rows = [(1, 1, "Q1", 150), (1, 1, "Q1", 150), (1, 1, "Q2", 100), (1, 1, "Q3", 100), (1, 1, "Q4", 0), (1, 2, "Q1", 5), (3, 1, "Q1", 9)]
-    return frame(spark, "shop_responses", [(n, march(day, 23), carrier, Decimal(fare), None) for n, day, carrier, fare in rows])
+    rows = [
+        (1, 1, "Q1", 150),
+        (1, 1, "Q1", 150),
+        (1, 1, "Q2", 100),
+        (1, 1, "Q3", 100),
+        (1, 1, "Q4", 0),
+        (1, 2, "Q1", 5),
+        (3, 1, "Q1", 9),
+    ]
+    return frame(
+        spark, "shop_responses", [(n, march(day, 23), carrier, Decimal(fare), None) for n, day, carrier, fare in rows]
+    )
 
 
 def test_tied_carriers_share_a_rank(responses):
     index = shopping.with_fare_index(shopping.carrier_fares(responses)).where(f"request_id = 1 AND shop_dt = '{ONE}'")
-    assert bag(index, "carrier_cd", "offers", "fare_index", "fare_rank") == bag([("Q1", 2, 1.5, 3), ("Q2", 1, 1.0, 1), ("Q3", 1, 1.0, 1)])
+    assert bag(index, "carrier_cd", "offers", "fare_index", "fare_rank") == bag(
+        [("Q1", 2, 1.5, 3), ("Q2", 1, 1.0, 1), ("Q3", 1, 1.0, 1)]
+    )
 
 
 def test_robotic_searches_count_only_for_carriers_that_want_them(spark, requests):
     feed = shopping.request_feed(requests, lookups(spark)).where(f"shop_dt = '{ONE}'")
-    assert bag(feed, "carrier_cd", "requests", "robotic_requests", "agencies") == bag([("Q1", 2, 1, 1), ("Q2", 1, 0, 1)])
+    assert bag(feed, "carrier_cd", "requests", "robotic_requests", "agencies") == bag(
+        [("Q1", 2, 1, 1), ("Q2", 1, 0, 1)]
+    )
 
 
 @pytest.mark.parametrize("further_sets", [0, 61, 100])
@@ -51,7 +81,12 @@ def test_categories_are_the_same_however_many_sets_there_are(spark, further_sets
     files = [
         lookup("group_prefixes", "BG,CHECKED_BAG", "SE,SEAT"),
         lookup("subgroup_prefixes", "ST,STANDARD"),
-        lookup("fare_categories", "CHECKED_BAG_STANDARD,bags", "CHECKED_BAG_STANDARD,COMFORT", *(f"SEAT_STANDARD,{name}" for name in seat_sets)),
+        lookup(
+            "fare_categories",
+            "CHECKED_BAG_STANDARD,bags",
+            "CHECKED_BAG_STANDARD,COMFORT",
+            *(f"SEAT_STANDARD,{name}" for name in seat_sets),
+        ),
     ]
     codes = {"Q1": ["BGST01", "BGST01", "BGST02", "bgst01", None], "Q2": None, "Q3": ["SEST01"]}
     offers = frame(spark, "shop_responses", [(1, march(1), carrier, Decimal(1), own) for carrier, own in codes.items()])
@@ -87,7 +122,9 @@ def test_ready_days_are_published_once_and_replaced_on_request(spark, requests,
         "shop_response_PROD_v1_2024-03-02_Q3.csv": [],
     }
     assert read_outbox(store) == expected
-    assert bag(store.extract_log.read(), "file_name", "row_count") == bag((name, len(rows)) for name, rows in expected.items())
+    assert bag(store.extract_log.read(), "file_name", "row_count") == bag(
+        (name, len(rows)) for name, rows in expected.items()
+    )
     assert bag(store.findings.read().where("check_name = 'day_not_ready'"), "subject") == bag([("2024-03-03",)])
 
     assert publish(responses.where("fare = 0"), last=ONE, redo=True) == [ONE]
@@ -103,7 +140,9 @@ def test_no_day_is_finished_without_a_carrier_configuration(spark, requests, res
 
 def test_onboarding_replaces_tables_and_names_views(spark, warehouse):
     onboard_shopping(frame(spark, "landing_files", [*LOOKUP_FILES, lookup("country_regions", "XA,NOR,Old")]), warehouse)
-    tables = onboard_shopping(frame(spark, "landing_files", [lookup("country_regions", "1,2.5,New", "short")]), warehouse)
+    tables = onboard_shopping(
+        frame(spark, "landing_files", [lookup("country_regions", "1,2.5,New", "short")]), warehouse
+    )
     assert list(tables) == ["country_regions"]
     assert bag(spark.table("shopping_country_regions")) == bag([(1, 2.5, "New")])
     assert spark.table("shopping_carrier_config").isEmpty()

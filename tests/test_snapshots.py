@@ -14,7 +14,12 @@ def test_archives_are_paired_with_their_markers(spark):
     names = [alone, resent, f"{resent}.tag", resend, f"{resend}.tag", f"{marker}.tag", snapshot_name("S", 32), "x.tag"]
     ledger = snapshots.snapshot_ledger(frame(spark, "file_name string", [(name,) for name in names]))
     assert bag(ledger, "bundle", "status", "duplicate_reference_ind", "apply_order") == bag(
-        [(alone, "no_marker", "N", 1), (resent, "ready", "Y", None), (resend, "ready", "N", 2), (marker, "no_data", "N", 3)]
+        [
+            (alone, "no_marker", "N", 1),
+            (resent, "ready", "Y", None),
+            (resend, "ready", "N", 2),
+            (marker, "no_data", "N", 3),
+        ]
     )
 
 

@@ -23,7 +23,18 @@ from feedworks.streaming.optin import ContinuousVendorList
 from feedworks.streaming.shopping import ContinuousMatches
 from tests.odd_tables import OddTables
 from tests.stories import DAYS, apply_one_by_one, story_snapshot
-from tests.support import assert_matches_sql, bag, event, frame, manifest, march, snapshot_name, sql_over, write_rows, write_tables
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    event,
+    frame,
+    manifest,
+    march,
+    snapshot_name,
+    sql_over,
+    write_rows,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -117,7 +128,9 @@ def test_continuous_matches(spark, warehouse, folder, feed):
 
 def test_history_follows_late_bundles_and_resends_batch_by_batch(spark, warehouse, tmp_path):
     def bundle(place):
-        return [(snapshot_name("S", DAYS[place]), name, 1, "snapshot", text) for name, text in story_snapshot(place).items()]
+        return [
+            (snapshot_name("S", DAYS[place]), name, 1, "snapshot", text) for name, text in story_snapshot(place).items()
+        ]
 
     def unfinished_resend(place):
         return [(snapshot_name("S", DAYS[place], hour=9), "Site.txt", 1, "snapshot", "")]
@@ -139,7 +152,9 @@ def test_history_follows_late_bundles_and_resends_batch_by_batch(spark, warehous
 def test_a_day_that_loses_its_files_is_archived_once_and_emptied(spark, warehouse):
     feeds = TableFeeds(frame(spark, "ad_events", [event(1, march(1), "feeds/e")]), frame(spark, "auction_labels", []))
     landing = frame(spark, "landing_files", [("feeds/e", march(1), ""), ("feeds/l", march(1), "")])
-    job = ContinuousFact(spark, warehouse, lambda: EventInputs(landing, feeds, frame(spark, "placements", [(1, "s", "p", "t")])))
+    job = ContinuousFact(
+        spark, warehouse, lambda: EventInputs(landing, feeds, frame(spark, "placements", [(1, "s", "p", "t")]))
+    )
     batches = [
         [manifest(EVENTS.name, march(1), ["e"]), manifest(LABELS.name, march(1), ["l"])],
         [manifest(EVENTS.name, march(2))],
