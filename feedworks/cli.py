@@ -37,6 +37,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "arrived-before": {"type": datetime.fromisoformat, "help": "ignore deliveries from this UTC time on"},
     "dates": {"required": True, "nargs": "+", "type": date.fromisoformat, "help": "the dates to reload"},
     "since": {"type": date.fromisoformat, "help": "catch up from this run date"},
+    "first-run": {"required": True, "type": date.fromisoformat, "help": "date of the very first daily run"},
     "reseller": {"required": True, "nargs": "+", "help": "exact names of the resellers"},
     "no-extract": {"action": "store_true", "help": "do not write the vendor extract"},
     "first": {"type": date.fromisoformat, "default": date.min, "help": "first shopping day"},
@@ -102,11 +103,11 @@ def _event_backfill(spark: SparkSession, args: Arguments) -> None:
     event_load.backfill(_event_inputs(spark, args), event_load.FactStore(spark, args.output), args.run_date, args.dates)
 
 
-@_command("day-control", "input", "run-date", "since", "landing")
+@_command("day-control", "input", "run-date", "first-run", "landing")
 def _day_control(spark: SparkSession, args: Arguments) -> None:
-    """Bring the day control table through the daily runs of a period."""
+    """Bring the day control table through all daily runs up to the run date."""
     store = event_load.FactStore(spark, args.output)
-    event_load.catch_up_day_control(_landing(spark, args), store, args.since or args.run_date, args.run_date)
+    event_load.catch_up_day_control(_landing(spark, args), store, args.first_run, args.run_date)
 
 
 @_command("fix-city-codes", "input", "run-date", "landing")
@@ -140,8 +141,9 @@ def _merge_campaign_history(spark: SparkSession, args: Arguments) -> None:
 @_command("optin-load", "input", "run-date", "inbox", "no-extract")
 def _optin_load(spark: SparkSession, args: Arguments) -> None:
     """Validate and log new rule files, and publish the vendor list."""
+    master = daily.delivered_master(spark, args.input, args.run_date)
     store = daily.optin_store(spark, args.input, args.output)
-    static_rows, master = daily.static_rows(store, args.input), read_table(spark, args.input, "agency_master")
+    static_rows = daily.static_rows(store, args.input)
     optin.load_rule_files(
         _bundles(spark, args), static_rows, master, store, args.run_date, write_extract=not args.no_extract
     )
@@ -150,7 +152,8 @@ def _optin_load(spark: SparkSession, args: Arguments) -> None:
 @_command("optin-refresh", "input", "run-date", "no-extract")
 def _optin_refresh(spark: SparkSession, args: Arguments) -> None:
     """Bring the vendor list in line with the day's agency master."""
-    store, master = daily.optin_store(spark, args.input, args.output), read_table(spark, args.input, "agency_master")
+    master = daily.delivered_master(spark, args.input, args.run_date)
+    store = daily.optin_store(spark, args.input, args.output)
     optin.refresh(store.rule_log.read(), master, store, args.run_date, write_extract=not args.no_extract)
 
 

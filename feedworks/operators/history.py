@@ -143,7 +143,7 @@ class Replay(NamedTuple):
 
 
 def mark_replay(verdicts: DataFrame) -> DataFrame:
-    """Add ``undo_from`` to judged bundles that say if they ``was_applied``; null if a source is unchanged.
+    """Add ``undo_from`` to checked bundles that say if they ``was_applied``; null if a source is unchanged.
 
     A source restarts at its last applied snapshot before the first difference, whether that is a new
     day, a late day or a resend. Repeating that one snapshot settles which keys it really held, which
@@ -252,7 +252,7 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, stamps: DataFrame) -
 
     An open row stays open if ``snapshot`` has a row that equals it in all the snapshot's columns, and
     closes otherwise. Snapshot rows without such an open row are opened. Only the sources in ``stamps``
-    change. The history may be untidy: several open rows of one key are each judged on their own.
+    change. The history may be untidy: several open rows of one key are each compared on their own.
     """
     row_is_open = is_open(F.col("discontinue_ts"))
     # Structs compare nulls as equal.

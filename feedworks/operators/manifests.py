@@ -169,7 +169,7 @@ def late_manifests(manifests: DataFrame) -> DataFrame:
 def file_disposition(landing: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Say what is to become of every manifest and data file, and count the ``feed_rows`` that name it."""
     manifests = parse_manifests(landing)
-    judged = flag_duplicates(manifests).select(
+    checked = flag_duplicates(manifests).select(
         F.concat(F.lit(MANIFEST_FOLDER), "manifest_name").alias("path"),
         F.when(F.isnull("transaction_dt"), "bad_name")
         .when(F.col("duplicate_manifest_ind") == "Y", "superseded")
@@ -179,14 +179,14 @@ def file_disposition(landing: DataFrame, feed_rows: DataFrame) -> DataFrame:
         "content",
     )
     strongest = F.coalesce(*(F.when(F.bool_or(F.col("disposition") == name), name) for name in _DISPOSITIONS))
-    listed = listed_files(judged).groupBy(F.col("file_path").alias("path")).agg(strongest.alias("disposition"))
+    listed = listed_files(checked).groupBy(F.col("file_path").alias("path")).agg(strongest.alias("disposition"))
     delivered = (
         landing.where(F.col("path").startswith(DATA_FOLDER))
         .join(listed, "path", "left")
         .select("path", F.coalesce("disposition", F.lit("unlisted")).alias("disposition"))
     )
     row_counts = feed_rows.groupBy(F.col("file_path").alias("path")).agg(F.count("*").alias("row_count"))
-    return judged.drop("content").unionByName(delivered).join(row_counts, "path", "left").fillna(0, "row_count")
+    return checked.drop("content").unionByName(delivered).join(row_counts, "path", "left").fillna(0, "row_count")
 
 
 def daily_takes(manifests: DataFrame, first_run: date, last_run: date, run_time: time = RUN_TIME) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.functions.times import epoch_date
+from feedworks.operators.joins import fits_broadcast
 from feedworks.operators.shopping import MARKET, distinct_requests
 from feedworks.scratch import Scratch
 from feedworks.sources.feeds import EVENTS
@@ -42,21 +43,25 @@ def predict_unlabelled(
     levels would seem to predict well only because it had seen the answer.
     """
     levels = {f"{name}_level": F.xxhash64(feature.level) for name, feature in features.items()}
-    prepared = scratch.keep(examples.withColumns({**levels, "fold": F.pmod(F.hash(id_column), F.lit(_FOLDS))}))
-    training, unlabelled = prepared.where(F.col("label").isNotNull()), prepared.where(F.isnull("label"))
-    rows, positives = training.agg(F.count("*"), F.count_if("label")).first()
+    prepared = scratch.keep(examples).withColumns({**levels, "fold": F.pmod(F.hash(id_column), F.lit(_FOLDS))})
+    unlabelled = prepared.where(F.isnull("label"))
+    # Equal examples train as one weighted row, so a busy campaign or agency costs no more than its variety.
+    alike = prepared.where(F.col("label").isNotNull()).groupBy(*levels, "fold", "label")
+    training = scratch.keep(alike.agg(F.count("*").alias("weight")))
+    rows, positives = training.agg(*_counts()).first()
     rate = (positives + 1) / (rows + 2)
     if positives in (0, rows):
         return unlabelled.select(*examples.columns, F.lit(rate).alias("probability")).drop("label")
 
-    statistics = scratch.keep(_level_statistics(training, list(levels)))
+    statistics = scratch.keep(_level_statistics(training, list(levels)), partition_by="feature")
+    is_small = fits_broadcast(statistics)
+    odds = {name: _log_odds_ratio(rate, feature.prior_rows).alias(f"{name}_odds") for name, feature in features.items()}
 
     def encoded(some: DataFrame) -> DataFrame:
-        for place, (name, feature) in enumerate(features.items()):
+        for place, name in enumerate(features):
             counts = statistics.where(F.col("feature") == place).withColumnRenamed("level", f"{name}_level")
-            some = some.join(counts, f"{name}_level", "left").select(
-                *some.columns, _log_odds_ratio(rate, feature.prior_rows).alias(f"{name}_odds")
-            )
+            joined = some.join(F.broadcast(counts) if is_small else counts, f"{name}_level", "left")
+            some = joined.select(*some.columns, odds[name])
         return some
 
     probability = _fit(encoded(training), [f"{name}_odds" for name in features], rows)
@@ -65,25 +70,28 @@ def predict_unlabelled(
 
 def _fit(training: DataFrame, inputs: list[str], rows: int) -> Column:
     """Fit a logistic regression, and return its prediction as an expression that is never quite 0 or 1."""
-    vectors = training.select(array_to_vector(F.array(*inputs)).alias("features"), F.col("label").cast("double"))
+    vectors = training.withColumns({"features": array_to_vector(F.array(*inputs)), "label": F.col("label").cast("int")})
     # The weak penalty only matters for tiny inputs, where it keeps the weights finite.
-    model = LogisticRegression(maxIter=30, tol=1e-4, regParam=1 / rows).fit(vectors)
+    model = LogisticRegression(weightCol="weight", maxIter=30, tol=1e-4, regParam=1 / rows).fit(vectors)
     terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, inputs, strict=True))
     probability = 1 / (1 + F.exp(-sum(terms, model.intercept)))
     return F.greatest(F.lit(_MIN_PROBABILITY), F.least(F.lit(1 - _MIN_PROBABILITY), probability))
 
 
+def _counts() -> list[Column]:
+    """The aggregates that give the ``rows`` and ``positives`` behind weighted training rows."""
+    positives = F.sum(F.when(F.col("label"), F.col("weight")))
+    return [F.zeroifnull(F.sum("weight")).alias("rows"), F.zeroifnull(positives).alias("positives")]
+
+
 def _level_statistics(training: DataFrame, level_columns: list[str]) -> DataFrame:
     """Per feature and level, its rows and positives: in total, and as arrays with one entry per fold."""
-    melted = training.select("fold", "label", F.posexplode(F.array(*level_columns)).alias("feature", "level"))
-    per_fold = melted.groupBy("feature", "level", "fold").agg(
-        F.count("*").alias("rows"), F.count_if("label").alias("positives")
-    )
+    melted = training.select("fold", "label", "weight", F.posexplode(F.array(*level_columns)).alias("feature", "level"))
     aggregates = []
     for count in ("rows", "positives"):
-        by_fold = (F.sum(F.when(F.col("fold") == fold, F.col(count)).otherwise(0)) for fold in range(_FOLDS))
+        by_fold = (F.expr(f"sum(if(fold = {fold}, {count}, 0))") for fold in range(_FOLDS))
         aggregates += [F.sum(count).alias(count), F.array(*by_fold).alias(f"{count}_by_fold")]
-    return per_fold.groupBy("feature", "level").agg(*aggregates)
+    return melted.groupBy("feature", "level", "fold").agg(*_counts()).groupBy("feature", "level").agg(*aggregates)
 
 
 def _log_odds_ratio(rate: float, prior_rows: int) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.functions.text import clean_code
-from feedworks.operators.joins import spread_join
+from feedworks.operators.joins import broadcast_if_small, spread_join
 from feedworks.operators.ordering import calendar
 
 WILDCARD = "**"
@@ -124,7 +124,7 @@ def flag_blocked(rows: DataFrame, offenders: DataFrame) -> DataFrame:
     """Add ``extract_blocked``: true for every customer with an agency among the ``over_limit`` offenders."""
     blocked = offenders.select("customer_id", F.lit(True).alias("extract_blocked")).distinct()
     flag = F.isnotnull("extract_blocked").alias("extract_blocked")
-    return rows.join(blocked, "customer_id", "left").select(*rows.columns, flag)
+    return rows.join(broadcast_if_small(blocked), "customer_id", "left").select(*rows.columns, flag)
 
 
 def vendor_extract(vendor_list: DataFrame, limit: int = VENDOR_LIMIT) -> DataFrame:

@@ -40,18 +40,18 @@ def _event_fault(held_back: Column) -> Column:
 
 def faulty_events(events: DataFrame, placements: DataFrame) -> DataFrame:
     """The delivered events that do not reach the fact, with their ``fault`` and any ``missing_column``."""
-    judged = _with_placement_id(events, placements).select(
+    checked = _with_placement_id(events, placements).select(
         *events.columns, _event_fault(is_held_back()).alias("fault"), EVENTS.missing_column().alias("missing_column")
     )
-    return judged.where(F.col("fault").isNotNull())
+    return checked.where(F.col("fault").isNotNull())
 
 
 def faulty_labels(labels: DataFrame) -> DataFrame:
     """The labels that lack a required value or hold an impossible travel date, as in ``faulty_events``."""
     is_bad_date = (F.col("key") == TRAVEL_DATE_KEY) & parse_compact_date(F.col("value")).isNull()
     fault = F.when(LABELS.missing_column().isNotNull(), INCOMPLETE).when(is_bad_date, BAD_TRAVEL_DATE)
-    judged = labels.withColumns({"fault": fault, "missing_column": LABELS.missing_column()})
-    return judged.where(F.col("fault").isNotNull())
+    checked = labels.withColumns({"fault": fault, "missing_column": LABELS.missing_column()})
+    return checked.where(F.col("fault").isNotNull())
 
 
 def unknown_placements(events: DataFrame, placements: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ def bundle_faults(members: DataFrame) -> DataFrame:
     )
 
 
-def judge_bundles(bundles: DataFrame) -> DataFrame:
+def give_verdicts(bundles: DataFrame) -> DataFrame:
     """Give identified bundles with fault counts a ``verdict``; null counts mean that it could not be opened.
 
     Snapshots only make sense in order, so those after a 'rejected' one are 'waiting'.
@@ -129,8 +129,8 @@ def judge_bundles(bundles: DataFrame) -> DataFrame:
 
 
 def validate_bundles(members: DataFrame) -> DataFrame:
-    """Check and judge the bundles that unpacked ``members`` belong to."""
-    return judge_bundles(identify_bundles(bundle_faults(members)))
+    """Check the bundles that unpacked ``members`` belong to, and give each a verdict."""
+    return give_verdicts(identify_bundles(bundle_faults(members)))
 
 
 def accepted_snapshots(verdicts: DataFrame) -> DataFrame:

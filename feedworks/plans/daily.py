@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import fields, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.findings import ERROR, WARNING
-from feedworks.frames import union_all
+from feedworks.findings import ERROR, WARNING, as_findings
+from feedworks.frames import union_all, values_frame
+from feedworks.operators.optin import master_of
 from feedworks.operators.rule_files import parse_static_files
 from feedworks.operators.shopping import ShoppingLookups
 from feedworks.plans import optin
@@ -34,6 +36,14 @@ def optin_store(spark: SparkSession, folder: str, warehouse: str) -> optin.Optin
     return store
 
 
+def delivered_master(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
+    """The agency master, once it holds the run date. Without it every file would fail and every list empty."""
+    agency_master = read_table(spark, folder, "agency_master")
+    if master_of(agency_master, run_date).isEmpty():
+        raise LookupError(f"The agency master has no rows for {run_date} yet.")
+    return agency_master
+
+
 def static_rows(store: optin.OptinStore, folder: str) -> DataFrame:
     """What each customer may use: from the static tables if they were loaded, else straight from their files."""
     if all(table.version for table in store.static_tables.values()):
@@ -58,31 +68,49 @@ def run_daily_jobs(
 ) -> None:
     """Run all six jobs over the input tables in ``folder``. Jobs that share no table run side by side.
 
-    ``since`` makes the reseller extracts catch up from that run date.
+    ``since`` makes the reseller extracts catch up from that run date. A job that fails leaves a finding
+    and stops those that depend on it. The others finish before its error is raised.
     """
 
     def table(name: str) -> DataFrame:
         return read_table(spark, folder, name)
 
+    @contextmanager
+    def job(name: str) -> Iterator[None]:
+        try:
+            yield
+        except Exception as error:
+            failed = values_frame(spark, [name], "job", "string")
+            reason = f"{type(error).__name__}: {error}".splitlines()[0]
+            finding = as_findings(failed, "job_failed", ERROR, subject=F.col("job"), detail=reason)
+            FindingsLog(spark, warehouse, name).record(finding, run_date, f"failure-{run_date}")
+            raise
+
     def ads() -> None:
         facts = FactStore(spark, warehouse)
-        load_events(EventInputs.from_tables(spark, folder, read_staged(spark, folder, "report")), facts, run_date)
-        inputs = ResellerInputs.from_tables(spark, folder, facts.read_fact())
-        for reseller in resellers:
-            send_extracts(inputs, ResellerStore(spark, warehouse, reseller), run_date, since)
+        with job("event_load"):
+            load_events(EventInputs.from_tables(spark, folder, read_staged(spark, folder, "report")), facts, run_date)
+        with job("reseller_extract"):
+            inputs = ResellerInputs.from_tables(spark, folder, facts.read_fact())
+            for reseller in resellers:
+                send_extracts(inputs, ResellerStore(spark, warehouse, reseller), run_date, since)
 
     def dimensions() -> None:
-        load_dimensions(table("bundle_files"), HistoryStore(spark, warehouse), run_date)
+        with job("dimension_load"):
+            load_dimensions(table("bundle_files"), HistoryStore(spark, warehouse), run_date)
 
     def opt_ins() -> None:
-        store, agency_master = optin_store(spark, folder, warehouse), table("agency_master")
         # The refresh goes first, so that its history shows what the master changed and not what new rules did.
-        optin.refresh(store.rule_log.read(), agency_master, store, run_date)
-        optin.load_rule_files(table("bundle_files"), static_rows(store, folder), agency_master, store, run_date)
+        with job("optin_refresh"):
+            agency_master, store = delivered_master(spark, folder, run_date), optin_store(spark, folder, warehouse)
+            optin.refresh(store.rule_log.read(), agency_master, store, run_date)
+        with job("optin_load"):
+            optin.load_rule_files(table("bundle_files"), static_rows(store, folder), agency_master, store, run_date)
 
     def shopping() -> None:
-        lookups, store = shopping_lookups(spark, folder, warehouse), ShoppingStore(spark, warehouse)
-        publish_days(table("shop_requests"), table("shop_responses"), lookups, store, run_date)
+        with job("shopping_feed"):
+            lookups, store = shopping_lookups(spark, folder, warehouse), ShoppingStore(spark, warehouse)
+            publish_days(table("shop_requests"), table("shop_responses"), lookups, store, run_date)
 
     run_together(spark, ads, dimensions, opt_ins, shopping)
 

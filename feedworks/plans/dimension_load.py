@@ -75,7 +75,7 @@ def load_dimensions(bundle_files: DataFrame, store: HistoryStore, run_date: date
     with Scratch(store.spark) as scratch:
         unpacked = scratch.keep(archives.unpack_tars(bundle_files.join(pending, "file_name", "left_semi")))
         members = archives.readable_members(unpacked)
-        marked = scratch.keep(history.mark_replay(_judge(ledger, members)))
+        marked = scratch.keep(history.mark_replay(_verdicts(ledger, members)))
         found = [_bundle_findings(marked), archives.unreadable_archives(unpacked)]
         if replay := history.plan_replay(marked):
             new_bundles = marked.where((F.col("verdict") == "accepted") & ~F.col("was_applied"))
@@ -100,12 +100,12 @@ def _register(bundle_files: DataFrame, store: HistoryStore) -> DataFrame:
     return ledger.join(applied.withColumn("was_applied", F.lit(True)), "bundle", "left").fillna(False, "was_applied")
 
 
-def _judge(ledger: DataFrame, members: DataFrame) -> DataFrame:
-    """Judge every bundle of the ledger. Applied ones were found sound before and are not opened again."""
+def _verdicts(ledger: DataFrame, members: DataFrame) -> DataFrame:
+    """Give every bundle of the ledger a verdict. Applied ones were found sound before and are not opened again."""
     counted = ledger.join(snapshots.bundle_faults(members), "bundle", "left")
     for name in ("missing_members", "sidecar_faults"):
         counted = counted.withColumn(name, F.when(F.col("was_applied"), 0).otherwise(F.col(name)))
-    return snapshots.judge_bundles(counted)
+    return snapshots.give_verdicts(counted)
 
 
 def _apply(
@@ -135,7 +135,7 @@ def _unexpired(versions: DataFrame, as_of: date) -> DataFrame:
     return versions.where(~(F.col("dimension").isin(expiring) & history.is_expired(as_of)))
 
 
-def _bundle_findings(judged: DataFrame) -> DataFrame:
+def _bundle_findings(checked: DataFrame) -> DataFrame:
     verdict, bundle = F.col("verdict"), F.col("bundle")
     fault = (
         F.when(F.col("status") == "no_marker", "the marker is missing")
@@ -144,7 +144,7 @@ def _bundle_findings(judged: DataFrame) -> DataFrame:
         .otherwise(F.format_string("%d members are missing and %d miscounted", "missing_members", "sidecar_faults"))
     )
     return run_checks(
-        judged,
+        checked,
         Check("rejected_snapshot", ERROR, verdict == "rejected", bundle, fault),
         Check("waiting_snapshot", WARNING, verdict == "waiting", bundle, "an earlier snapshot was rejected"),
     )

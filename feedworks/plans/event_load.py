@@ -236,9 +236,10 @@ def _mark_processed(store: FactStore, parsed: DataFrame, loaded: list[date], loa
 
 
 def catch_up_day_control(landing: DataFrame, store: FactStore, first_run: date, last_run: date) -> DataFrame:
-    """Bring the day control through the daily runs of a period, and return which run took which date.
+    """Bring the day control through all daily runs up to ``last_run``, and return which run took which date.
 
-    A run that finds no date ready is reported.
+    ``first_run`` is the very first one, for which everything that has arrived is pending. A run that
+    finds no date ready is reported.
     """
     takes = manifests.daily_takes(manifests.parse_manifests(landing), first_run, last_run)
     takes = Scratch(store.spark).keep(takes)

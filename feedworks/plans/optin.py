@@ -90,7 +90,7 @@ class OptinStore:
         self.rule_log.replace(rule_log)
 
 
-class Judgement(NamedTuple):
+class Validation(NamedTuple):
     """Rule files after every check: their ``verdicts`` with file ids, their well-formed ``lines``, all ``errors``."""
 
     verdicts: DataFrame
@@ -98,16 +98,16 @@ class Judgement(NamedTuple):
     errors: DataFrame
 
 
-def judge_files(
+def validate_files(
     members: DataFrame, static_rows: DataFrame, master: DataFrame, rule_log: DataFrame, scratch: Scratch
-) -> Judgement:
+) -> Validation:
     """Check names, headers, rows and lookups of ``members``, and number the files that pass."""
     records = scratch.keep(rule_files.read_records(members))
     lines = rule_files.staged_lines(records)
     failed_references = scratch.keep(rule_files.reference_errors(lines, static_rows, master))
     verdicts = scratch.keep(rule_files.file_verdicts(members, records, failed_references))
     errors = rule_files.error_report(records, failed_references, verdicts)
-    return Judgement(rule_files.assign_file_ids(verdicts, rule_log, scratch), lines, errors)
+    return Validation(rule_files.assign_file_ids(verdicts, rule_log, scratch), lines, errors)
 
 
 def load_rule_files(
@@ -125,14 +125,16 @@ def load_rule_files(
     file ids and replaces its earlier rows in the log, so no delivery is applied twice.
     """
     run = f"load-{store.ledger.version + 1}"
-    master = optin.master_of(agency_master, run_date)
+    master, earlier_rules = optin.master_of(agency_master, run_date), store.rule_log.read(without=run)
     processed = store.ledger.read().where(F.isnull("member")).select(F.col("bundle").alias("file_name"))
     deliveries = rule_files.finished_deliveries(bundle_files).join(processed, "file_name", "left_anti")
+    if store.ledger.version and deliveries.isEmpty():
+        return
     with Scratch(store.spark) as scratch:
         # A quoted field may span lines, so rule files cannot be cut into pieces.
         unpacked = scratch.keep(archives.unpack_zips(deliveries, piece_bytes=None))
         members = archives.readable_members(unpacked)
-        verdicts, lines, errors = judge_files(members, static_rows, master, store.rule_log.read(without=run), scratch)
+        verdicts, lines, errors = validate_files(members, static_rows, master, earlier_rules, scratch)
         accepted = verdicts.where(F.col("verdict") == "accepted").withColumn("load_ts", moment(run_date))
         headers = rule_files.with_customer_id(accepted, master)
         ledger = rule_files.delivery_ledger(deliveries, members, master, processed=True)

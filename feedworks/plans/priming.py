@@ -78,13 +78,14 @@ def load_static_tables(members: DataFrame, store: OptinStore, run_date: date) ->
 def prime_optin_state(folder: str, store: OptinStore, line_end: str = "\n") -> None:
     """Replace the four opt-in state tables by the CSV files in ``<folder>/<table name>``.
 
-    A malformed row fails the load of its table, which then keeps its old rows.
+    The tables only make sense together, so all files are read before any table is replaced. A malformed
+    row fails the load and leaves all four as they were.
     """
-
-    def load(table: Table) -> None:
-        table.replace(read_strict_csv(store.spark, f"{folder}/{table.name}", table.schema, line_end), RUN)
-
-    run_together(store.spark, *(partial(load, table) for table in store.state_tables))
+    spark, tables = store.spark, store.state_tables
+    files = [read_strict_csv(spark, f"{folder}/{table.name}", table.schema, line_end) for table in tables]
+    with Scratch(spark) as scratch:
+        loaded = run_together(spark, *(partial(scratch.keep, rows) for rows in files))
+        run_together(spark, *(partial(table.replace, rows, RUN) for table, rows in zip(tables, loaded, strict=True)))
 
 
 def append_audit_history(landing: DataFrame, warehouse: str, run_date: date, run: str = RUN) -> Table:

@@ -100,8 +100,8 @@ def rule_reference_errors(spark: SparkSession, folder: str, run_date: date = RUN
     return rule_files.reference_errors(lines, _static_rows(spark, folder), _master(spark, folder, run_date))
 
 
-def _judgement(spark: SparkSession, folder: str, run_date: date) -> jobs.Judgement:
-    return jobs.judge_files(
+def _validation(spark: SparkSession, folder: str, run_date: date) -> jobs.Validation:
+    return jobs.validate_files(
         read_staged(spark, folder, "rules"),
         _static_rows(spark, folder),
         _master(spark, folder, run_date),
@@ -112,12 +112,12 @@ def _judgement(spark: SparkSession, folder: str, run_date: date) -> jobs.Judgeme
 
 def rule_file_verdicts(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Whether each rule file is accepted or why it is not, and the file id that an accepted one gets."""
-    return _judgement(spark, folder, run_date).verdicts.select(*FILE, "verdict", "error_count", "data_rows", "file_id")
+    return _validation(spark, folder, run_date).verdicts.select(*FILE, "verdict", "error_count", "data_rows", "file_id")
 
 
 def rule_error_report(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """What customers are told about their rejected rule files: every error, with advice on how to mend it."""
-    return _judgement(spark, folder, run_date).errors
+    return _validation(spark, folder, run_date).errors
 
 
 def expand_rules(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -12,7 +12,7 @@ WITH counted AS (
         UNION ALL SELECT bundle, member, 'lookup' FROM rule_reference_errors
     ) USING (bundle, member)
     GROUP BY ALL
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN name_status <> 'valid' THEN name_status WHEN records = 0 THEN 'empty'
                    WHEN records = 1 THEN 'no_data' WHEN format_errors > 0 THEN 'bad_format'
                    WHEN lookup_errors > 0 THEN 'bad_reference' ELSE 'accepted' END AS verdict
@@ -22,4 +22,4 @@ SELECT bundle, member, verdict, format_errors + lookup_errors AS error_count,
        CASE WHEN name_status = 'valid' THEN greatest(records - 1, 0) END AS data_rows,
        CASE WHEN verdict = 'accepted' THEN (SELECT coalesce(max(file_id), 0) FROM optin_rules)
            + row_number() OVER (PARTITION BY verdict ORDER BY bundle, member_no, member) END AS file_id
-FROM judged
+FROM checked

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import islice
@@ -125,12 +125,14 @@ class DayTable:
         rows = _conform(self.spark.read.schema(self.schema).parquet(self.path), self.schema)
         return rows if days is None else rows.where(F.col(self.day_column).isin(list(days)))
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> None:
         """Replace every date that ``rows`` holds, and empty those of ``days`` that it does not hold."""
         old_files = {day: self._files(day) for day in set(days) & set(self.days())}
-        # Rebalancing merges small dates into one file each and splits large ones across tasks.
-        sized = _conform(rows, self.schema).hint("rebalance", self.day_column)
-        writer = sized.write.partitionBy(self.day_column).option("partitionOverwriteMode", "dynamic")
+        rows = _conform(rows, self.schema)
+        if len(days) != 1:
+            # Every task would write a file for every date. This merges small dates and splits large ones.
+            rows = rows.hint("rebalance", self.day_column)
+        writer = rows.write.partitionBy(self.day_column).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
         for day, files in old_files.items():
             if self._files(day) == files:

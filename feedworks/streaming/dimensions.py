@@ -43,7 +43,7 @@ class ContinuousHistory:
         run = batch_name(batch_id)
         self.members.append(arrived, run)
         with Scratch(self.spark) as scratch:
-            marked = scratch.keep(history.mark_replay(self._judge(run)))
+            marked = scratch.keep(history.mark_replay(self._verdicts(run)))
             if replay := history.plan_replay(marked):
                 stored = scratch.keep(self.table.read(before=batch_id).join(replay.restarts, "source_cd", "left_semi"))
                 settled, carried_over = history.rewind(stored, replay.restarts)
@@ -51,7 +51,7 @@ class ContinuousHistory:
                 self.table.upsert(_differences(stored, settled.unionByName(history.versions(trace))), batch_id)
             self.bundles.replace(marked, run)
 
-    def _judge(self, run: str) -> DataFrame:
+    def _verdicts(self, run: str) -> DataFrame:
         """Every bundle seen, with its verdict now and whether it ``was_applied`` before this batch."""
         arrived, known = self.members.read_run(run), self.bundles.read(without=run)
         touched = arrived.select("bundle").distinct()
@@ -60,7 +60,7 @@ class ContinuousHistory:
         unchanged = known.drop("verdict").join(touched, "bundle", "left_anti")
         applied = known.select("bundle", (F.col("verdict") == "accepted").alias("was_applied"))
         bundles = unchanged.unionByName(rechecked).join(applied, "bundle", "left").fillna(False, "was_applied")
-        return snapshots.judge_bundles(bundles)
+        return snapshots.give_verdicts(bundles)
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -43,6 +43,20 @@ def test_a_primed_warehouse_runs_the_daily_jobs_and_reports_their_findings(spark
     assert "too_many_vendors" in capsys.readouterr().out
 
 
+def test_a_job_that_fails_leaves_a_finding(spark, tmp_path, warehouse):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        daily.run_daily_jobs(spark, str(tmp_path / "no tables"), warehouse, date(2024, 3, 14), [])
+    assert bag(daily.findings_report(spark, warehouse, date(2024, 3, 14)), "job", "check_name") == bag(
+        (job, "job_failed") for job in ("event_load", "dimension_load", "optin_refresh", "shopping_feed")
+    )
+
+
+@pytest.mark.parametrize("command", ["optin-load", "optin-refresh"])
+def test_opt_in_jobs_wait_for_the_master_of_their_date(spark, data_dir, warehouse, command):
+    with pytest.raises(LookupError, match="agency master"):
+        main([command, "--input", str(data_dir / "sf0.001"), "--output", warehouse, "--run-date", "2030-01-01"], spark)
+
+
 def test_a_stream_takes_up_the_files_that_arrived_since_it_last_ran(spark, tmp_path, warehouse):
     for day in (1, 2):
         write_rows(

@@ -73,13 +73,14 @@ def test_csv_values_come_back_unchanged(spark, tmp_path):
 
 
 @pytest.mark.parametrize("malformed", ["x,1,f.csv,2024-03-01 00:00:00", "2,1,f.csv", "2,1,f.csv,2024-03-01 00:00:00,x"])
-def test_a_malformed_row_fails_the_load_and_keeps_the_old_table(spark, tmp_path, warehouse, malformed):
+def test_a_malformed_row_fails_the_load_and_keeps_the_old_tables(spark, tmp_path, warehouse, malformed):
     store, good = OptinStore(spark, warehouse), "1,1,f.csv,2024-03-01 00:00:00"
     for table in store.state_tables:
         (tmp_path / table.name).mkdir()
     (tmp_path / "optin_header" / "a.csv").write_text(text("a,b,c,d", good))
     prime_optin_state(str(tmp_path), store)
     (tmp_path / "optin_header" / "b.csv").write_text(text("a,b,c,d", good, malformed))
+    (tmp_path / "agency_vendor_last" / "a.csv").write_text(text("a,b,c,d,e,f", "1,AB12,AIR,X1,1,1"))
     with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
         prime_optin_state(str(tmp_path), store)
     assert bag(store.summary()) == bag([("optin_header", 1, 1, 1, 1, 0)])
