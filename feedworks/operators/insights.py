@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.times import epoch_date
 from feedworks.operators.facts import CITY_COLUMNS, pivot_labels, summed_measures
+from feedworks.operators.joins import lookup_join
 from feedworks.operators.optin import VENDOR
 from feedworks.operators.shopping import MARKET, distinct_requests, is_robotic, priced_offers, shop_dt
 
@@ -118,7 +119,7 @@ def fare_quantiles(requests: DataFrame, responses: DataFrame) -> DataFrame:
     The sketch holds doubles, so an estimate is one of the offered fares as long as it has at most 15 digits.
     """
     markets = distinct_requests(requests.dropna(subset=list(MARKET)), *MARKET)
-    offers = priced_offers(responses).join(markets, "request_id")
+    offers = lookup_join(priced_offers(responses), markets, "request_id")
     sketch = F.percentile_approx(F.col("fare").cast("double"), list(_FARE_QUANTILES.values()), _QUANTILE_ACCURACY)
     fare_type = responses.schema["fare"].dataType
     quantiles = (

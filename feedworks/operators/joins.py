@@ -12,6 +12,7 @@ from feedworks.session import shuffle_width
 
 BROADCAST_BYTES = 128 << 20
 BLOCK_ROWS = 256
+HOT_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
 
 # What a row costs in a broadcast hash table beyond its values.
@@ -33,6 +34,18 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, *, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """The inner join with a large ``lookup`` that has one row per key, for ``rows`` that cannot be reduced first.
+
+    The rows of a key with more than ``hot_rows`` rows are not shuffled. Its lookup row is broadcast to
+    them instead, for at most ``MAX_HOT_KEYS`` keys. All other keys are joined as usual.
+    """
+    crowded = rows.groupBy(key).count().where(F.col("count") > hot_rows)
+    hot = F.broadcast(crowded.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key))
+    in_place = rows.join(F.broadcast(lookup.join(hot, key, "left_semi")), key)
+    return rows.join(hot, key, "left_anti").join(lookup, key).union(in_place)
+
+
 def spread_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], *, keep_unmatched: bool = False, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedworks import filesystem
 from feedworks.frames import empty_frame
+from feedworks.functions.times import epoch_time
 
 # Spark ships the Avro format itself, but registers the short name only with an extra module.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -28,32 +30,36 @@ CSV_DIALECT = {
 _TEXT_FOLDERS = ("manifests", "lookups", "history")
 
 
-def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",), *, recursive: bool = True) -> DataFrame:
+def list_files(
+    spark: SparkSession, root: str, folders: Sequence[str] = ("",), *, recursive: bool = True, with_empty: bool = True
+) -> DataFrame:
     """The files in some ``folders`` of ``root``: ``path`` relative to the root, ``arrived_ts`` and ``content``.
 
-    Content is only read if the column is used. Spark scans no empty file, yet markers are empty, so
-    their names come from the listing that Spark holds anyway. They have no arrival time.
+    Content is only read if the column is used. Spark scans no empty file, yet markers are empty. So
+    ``with_empty`` takes their names from the listing that Spark holds anyway, without an arrival time.
     """
     present = [path for folder in folders if filesystem.exists(spark, path := f"{root}/{folder}")]
     if not present:
         return empty_frame(spark, "path string, arrived_ts timestamp_ntz, content binary")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(present)
-    root_uri = filesystem.qualified(spark, root)
+    prefix = _folder_uri(spark, root)
     scanned = files.select(
-        _below(F.col("path"), root_uri).alias("path"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("arrived_ts"),
+        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
+        epoch_time(F.unix_seconds("modificationTime")).alias("arrived_ts"),
         "content",
     )
-    root_length = len(urlsplit(root_uri).path) + 1
-    names = [(unquote(urlsplit(uri).path)[root_length:],) for uri in files.inputFiles()]
-    empty_files = spark.createDataFrame(names, "path string").join(scanned.select("path"), "path", "left_anti")
-    return scanned.unionByName(empty_files.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+    if not with_empty:
+        return scanned
+    names = [unquote(urlsplit(uri).path).removeprefix(urlsplit(prefix).path) for uri in files.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(names, pa.string())}))
+    empty_files = listed.join(scanned.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    return scanned.unionByName(empty_files, allowMissingColumns=True)
 
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """A landing folder as a ``landing_files`` table. Data files are listed but not opened."""
+    """A landing folder as a ``landing_files`` table. Data files are not opened, and an empty one counts as absent."""
     texts = list_files(spark, root, _TEXT_FOLDERS)
-    data_files = list_files(spark, root, ["feeds"]).withColumn("content", F.lit(""))
+    data_files = list_files(spark, root, ["feeds"], with_empty=False).withColumn("content", F.lit(""))
     return texts.withColumn("content", F.make_valid_utf8(F.col("content").cast("string"))).unionByName(data_files)
 
 
@@ -75,7 +81,7 @@ def source_file(spark: SparkSession, root: str) -> Column:
     """For rows read from files under ``root``, the path of their file relative to it."""
     # The path is escaped as in a URI, where a plus sign does not stand for a blank.
     escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    return _below(F.url_decode(escaped), filesystem.qualified(spark, root))
+    return F.substr(F.url_decode(escaped), F.lit(len(_folder_uri(spark, root)) + 1))
 
 
 def read_strict_csv(spark: SparkSession, path: str, schema: str | StructType, line_end: str = "\n") -> DataFrame:
@@ -88,5 +94,5 @@ def read_strict_csv(spark: SparkSession, path: str, schema: str | StructType, li
     return spark.read.schema(schema).options(**options).csv(path)
 
 
-def _below(uri: Column, root_uri: str) -> Column:
-    return F.substr(uri, F.lit(len(root_uri) + 2))
+def _folder_uri(spark: SparkSession, folder: str) -> str:
+    return filesystem.qualified(spark, folder).removesuffix("/") + "/"

@@ -33,6 +33,14 @@ def test_the_matches_of_one_key_are_shared_among_tasks(spark):
     assert max(sizes) < sum(sizes) / 4
 
 
+@pytest.mark.parametrize("max_hot_keys", [1, 100])
+def test_a_lookup_join_equals_the_plain_join(spark, monkeypatch, max_hot_keys):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", max_hot_keys)
+    rows = frame(spark, "k int", [(1,), (2,), (3,), (None,)] * 5 + [(4,), (5,)])
+    lookup = frame(spark, "k int, v string", [(1, "a"), (2, "b"), (4, "c"), (6, "d"), (None, "e")])
+    assert bag(joins.lookup_join(rows, lookup, "k", hot_rows=2)) == bag(rows.join(lookup, "k"))
+
+
 def test_only_rows_that_measure_small_are_broadcast(spark):
     rows = frame(spark, "value string", [("x" * 1000,)] * 10)
     assert joins.broadcast_if_small(rows, max_bytes=5_000) is rows
