@@ -18,6 +18,7 @@ from feedworks.functions.parsing import parse_timestamp
 from feedworks.functions.text import matches, translate_value
 from feedworks.functions.times import OPEN_END, is_open, moment
 from feedworks.operators.dimensions import CAMPAIGN, CREATIVE, DIMENSIONS, ROW_KEY, keyed_fields
+from feedworks.operators.joins import splittable
 from feedworks.operators.snapshots import accepted_snapshots, snapshot_rows, stamp_time
 from feedworks.sources.delimited import WRONG_FIELD_COUNT, Parsed, plain_lines
 
@@ -202,7 +203,7 @@ def _with_campaign(creatives: DataFrame, campaigns: DataFrame) -> DataFrame:
         F.max(F.struct(*VALIDITY)).alias("campaign")
     )
     coded = creatives.withColumn("campaign_cd", CREATIVE.field("campaign_cd"))
-    return coded.join(latest, ["source_cd", "campaign_cd"], "left")
+    return coded.join(splittable(latest), ["source_cd", "campaign_cd"], "left")
 
 
 def creative_alignment(history: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.times import epoch_date
 from feedworks.operators.facts import CITY_COLUMNS, pivot_labels, summed_measures
-from feedworks.operators.joins import lookup_join
+from feedworks.operators.joins import lookup_join, splittable
 from feedworks.operators.optin import VENDOR
 from feedworks.operators.shopping import MARKET, distinct_requests, is_robotic, priced_offers, shop_dt
 
@@ -110,7 +110,8 @@ def frequent_values(labels: DataFrame, min_percent: int = 1) -> DataFrame:
     valued = labels.dropna(subset="value").select(F.col("key").alias("label_key"), "value")
     counts = valued.groupBy("label_key", F.upper("value").alias("label_value")).agg(F.count("*").alias("value_rows"))
     totals = counts.groupBy("label_key").agg(F.sum("value_rows").alias("key_rows"))
-    return counts.join(totals, "label_key").where(F.col("value_rows") * 100 >= F.col("key_rows") * min_percent)
+    is_frequent = F.col("value_rows") * 100 >= F.col("key_rows") * min_percent
+    return counts.join(splittable(totals), "label_key").where(is_frequent)
 
 
 def fare_quantiles(requests: DataFrame, responses: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.times import SECONDS_PER_DAY, epoch_date, first_whole_second, is_open
 from feedworks.operators.facts import counted_events, summed_measures
+from feedworks.operators.joins import splittable
 
 # The periods into which versions are cut for the as-of join, in seconds.
 _PERIODS = {"day": SECONDS_PER_DAY, "slot": 300}
@@ -62,7 +63,7 @@ def _on_days_of(history: DataFrame, points: DataFrame, key: str) -> DataFrame:
     calendars = points.select(key, "day").distinct().groupBy(key).agg(F.collect_list("day").alias("days"))
     first, last = F.col("effective_ts").cast("date"), F.col("discontinue_ts").cast("date")
     touched = F.filter("days", lambda day: day.between(first, last))
-    return history.join(calendars, key).withColumn("day", F.explode(touched)).drop("days")
+    return history.join(splittable(calendars), key).withColumn("day", F.explode(touched)).drop("days")
 
 
 def overlap_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -138,7 +139,7 @@ def _cut(spans: DataFrame, points: DataFrame, key: list[str], period: str) -> Da
     occupied = points.select(*key, period).distinct().groupBy(*key).agg(F.collect_list(period).alias("starts"))
     touched = F.filter("starts", lambda start: (start < span_to) & (start + width > span_from))
     return (
-        spans.join(occupied, key)
+        spans.join(splittable(occupied), key)
         .withColumn(period, F.explode(touched))
         .groupBy(
             *key,

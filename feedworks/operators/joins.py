@@ -34,6 +34,15 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
 
 
+def splittable(aggregated: DataFrame) -> DataFrame:
+    """Prepare an aggregate to be joined on its own key, to rows among which one key may be hot.
+
+    Spark would reuse the aggregate's partitions for the join, and adaptive execution can split a hot
+    partition only if both sides come straight from a shuffle. So the smaller side is shuffled anew.
+    """
+    return aggregated.hint("rebalance")
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, *, hot_rows: int = HOT_ROWS) -> DataFrame:
     """The inner join with a large ``lookup`` that has one row per key, for ``rows`` that cannot be reduced first.
 

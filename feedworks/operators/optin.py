@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.functions.text import clean_code
-from feedworks.operators.joins import broadcast_if_small, spread_join
+from feedworks.operators.joins import broadcast_if_small, splittable, spread_join
 from feedworks.operators.ordering import calendar
 
 WILDCARD = "**"
@@ -219,7 +219,7 @@ def rule_effects(rule_log: DataFrame, master: DataFrame) -> DataFrame:
     counted = (
         clean_rules(rule_log)
         .distinct()
-        .join(reach, list(TARGET), "left")
+        .join(splittable(reach), list(TARGET), "left")
         .join(decided, list(RULE_ID), "left")
         .select(
             *RULE_ID,

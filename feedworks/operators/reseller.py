@@ -12,6 +12,7 @@ from feedworks.frames import union_all
 from feedworks.functions.parsing import parse_timestamp
 from feedworks.functions.times import at_time, is_open, moment
 from feedworks.operators.facts import summed_measures
+from feedworks.operators.joins import splittable
 from feedworks.operators.ordering import highest
 from feedworks.sources.delimited import parse_plain
 
@@ -106,7 +107,7 @@ def agency_totals(fact: DataFrame) -> DataFrame:
 
 
 def _one_row_per_campaign(campaigns: DataFrame) -> DataFrame:
-    return campaigns.groupBy("campaign_id").agg(F.max(F.struct(*_CAMPAIGN_DETAILS)).alias("campaign"))
+    return splittable(campaigns.groupBy("campaign_id").agg(F.max(F.struct(*_CAMPAIGN_DETAILS)).alias("campaign")))
 
 
 def _run_date() -> Column:
@@ -125,7 +126,7 @@ def reseller_share(totals: DataFrame, campaigns: DataFrame) -> DataFrame:
 def extract_rows(share: DataFrame, directory: DataFrame) -> DataFrame:
     """Add each agency's name and country to the ``reseller_share``, in the extract's column order."""
     agencies = directory.select(F.col("agency_cd").alias("pcc"), *_AGENCY_DETAILS)
-    return share.join(agencies, "pcc", "left").select(*EXTRACT_COLUMNS)
+    return share.join(splittable(agencies), "pcc", "left").select(*EXTRACT_COLUMNS)
 
 
 def extract_gates(days: DataFrame, totals: DataFrame, campaigns: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.evaluation import once
 from feedworks.functions.text import base_name, clean_code, matches, translate_value, trim_space, yes_no
+from feedworks.operators.joins import splittable
 from feedworks.operators.optin import WILDCARD
 from feedworks.operators.ordering import highest, number_rows
 from feedworks.scratch import Scratch
@@ -247,7 +248,8 @@ def reference_errors(lines: DataFrame, static_rows: DataFrame, master: DataFrame
 
     error_cd = F.get("claim", 0)
     line_id = F.when(error_cd == "owner", 0).otherwise(F.col("line_id"))
-    return claims.join(known, "claim", "left_anti").select(*FILE, line_id.alias("line_id"), error_cd.alias("error_cd"))
+    failed = claims.join(splittable(known), "claim", "left_anti")
+    return failed.select(*FILE, line_id.alias("line_id"), error_cd.alias("error_cd"))
 
 
 def file_verdicts(members: DataFrame, records: DataFrame, failed_references: DataFrame) -> DataFrame:

@@ -94,6 +94,18 @@ def stopped_before(table_name: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings that the session has at their defaults, for the length of the block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedworks.operators import joins
 from feedworks.operators.ordering import number_rows
-from tests.support import bag, frame
+from tests.support import bag, configured, frame
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -41,6 +41,25 @@ def test_a_lookup_join_equals_the_plain_join(spark, monkeypatch, max_hot_keys):
     assert bag(joins.lookup_join(rows, lookup, "k", hot_rows=2)) == bag(rows.join(lookup, "k"))
 
 
+def test_a_hot_key_is_split_only_if_the_aggregate_beside_it_is_splittable(spark):
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS k", "id")
+    totals = rows.groupBy("k").count()
+
+    def is_split(side):
+        joined = rows.join(side, "k", "left").agg(F.max("id"), F.max("count"))
+        joined.collect()
+        return "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+    small_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with configured(spark, small_scale):
+        assert (is_split(totals), is_split(joins.splittable(totals))) == (False, True)
+
+
 def test_only_rows_that_measure_small_are_broadcast(spark):
     rows = frame(spark, "value string", [("x" * 1000,)] * 10)
     assert joins.broadcast_if_small(rows, max_bytes=5_000) is rows
@@ -50,10 +69,7 @@ def test_only_rows_that_measure_small_are_broadcast(spark):
 
 def test_rows_are_numbered_across_ranges(spark, scratch):
     values = Random(2).sample(range(100_000), 5_000)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(frame(spark, "n int", [(value,) for value in values]), ["n"], "place_no", scratch)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(numbered.inputFiles()) > 1
     assert bag(numbered) == bag((value, place) for place, value in enumerate(sorted(values), start=1))

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from feedworks.queries import deliveries, dimensions, events, insights, optin, shopping
+from tests.support import configured
 
 
 @pytest.fixture
@@ -16,9 +17,8 @@ def plan_of(spark, data_dir, capsys):
         return capsys.readouterr().out
 
     # Without automatic broadcasts the plans are those that large tables would get.
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield explain
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield explain
 
 
 def count_nodes(plan: str, name: str) -> int:
