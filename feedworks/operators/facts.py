@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedworks.frames import column_names
 from feedworks.functions.parsing import parse_compact_date
 from feedworks.functions.times import epoch_date
-from feedworks.operators.joins import broadcast_if_small
+from feedworks.operators.joins import broadcast_if_small, is_hot, salted_join
 from feedworks.sources.feeds import EVENTS, LABELS
 
 TRAVEL_DATE_KEY = "pdt"
@@ -92,8 +92,8 @@ def label_auctions(
 
     An event meets every label row of its auction, so labels on two dates double it, unless
     ``same_day`` limits it to those of its own date. ``within`` names further columns that both feeds
-    have and must agree on. Both feeds are reduced before they are joined, so a replayed auction
-    reaches the join as a few rows however often it was delivered.
+    have and must agree on. Both feeds are reduced before they are joined. A replayed auction id
+    can still have many tags and campaigns, so it is salted.
     """
     pivoted = pivot_labels(labels, within)
     match = ["auction_id_64", *within]
@@ -101,7 +101,8 @@ def label_auctions(
         pivoted = pivoted.withColumnRenamed("label_dt", "transaction_dt")
         match.append("transaction_dt")
     slots = placements.withColumnsRenamed(_PLACEMENT_COLUMNS)
-    return auction_totals(events, within).join(pivoted, match, "left").join(slots, "tag_id")
+    labelled = salted_join(auction_totals(events, within), pivoted, match, is_hot(events, "auction_id_64"))
+    return labelled.join(slots, "tag_id")
 
 
 def roll_up(auctions: DataFrame) -> DataFrame:

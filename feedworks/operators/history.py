@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feedworks.frames import union_all
 from feedworks.functions.evaluation import once
 from feedworks.functions.parsing import parse_timestamp
 from feedworks.functions.text import matches, translate_value
@@ -260,16 +261,13 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, stamps: DataFrame) -
     content = F.struct(*snapshot.columns).alias("content")
     stored = history.where(row_is_open).select(content, *VALIDITY)
     delivered = snapshot.select(content, F.lit(True).alias("is_delivered"))
-    paired = stored.join(delivered, "content", "full").select("content.*", *VALIDITY, "is_delivered")
-    is_new, now = F.isnull("discontinue_ts"), stamp_time(F.col("stamp"))
-    closes = F.isnull("is_delivered") & F.col("stamp").isNotNull()
-    merged = paired.join(stamps, "source_cd", "left").withColumns(
-        {
-            "effective_ts": F.when(is_new, now).otherwise(F.col("effective_ts")),
-            "discontinue_ts": F.when(is_new, moment(OPEN_END)).when(closes, now).otherwise(F.col("discontinue_ts")),
-        }
-    )
-    return history.where(~row_is_open).unionByName(merged.select(*history.columns))
+    now = stamp_time(F.col("stamp"))
+    end = F.when(F.isnull("is_delivered") & F.col("stamp").isNotNull(), now).otherwise(F.col("discontinue_ts"))
+    compared = stored.join(delivered, "content", "left").select("content.*", *VALIDITY, "is_delivered")
+    continued = compared.join(stamps, "source_cd", "left").withColumn("discontinue_ts", end)
+    unmatched = delivered.join(stored.select("content").distinct(), "content", "left_anti").select("content.*")
+    opened = unmatched.join(stamps, "source_cd").withColumns({"effective_ts": now, "discontinue_ts": moment(OPEN_END)})
+    return union_all(rows.select(*history.columns) for rows in (history.where(~row_is_open), continued, opened))
 
 
 def is_expired(as_of: date, months: int = RETENTION_MONTHS) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.times import epoch_date
 from feedworks.operators.facts import CITY_COLUMNS, pivot_labels, summed_measures
-from feedworks.operators.joins import lookup_join, splittable
+from feedworks.operators.joins import in_place_join, is_hot, salted_join, splittable
 from feedworks.operators.optin import VENDOR
 from feedworks.operators.shopping import MARKET, distinct_requests, is_robotic, priced_offers, shop_dt
 
@@ -87,8 +87,7 @@ def campaign_reach(events: DataFrame, labels: DataFrame, window_days: int = 7) -
         .select("auction_id_64", F.col("label_dt").alias("day"), F.xxhash64(F.upper("pcc")).alias("agency"))
     )
     daily = (
-        shown.distinct()
-        .join(agencies, ["auction_id_64", "day"], "left")
+        salted_join(shown.distinct(), agencies, ["auction_id_64", "day"], is_hot(events, "auction_id_64"))
         .groupBy("campaign_id", "day")
         .agg(
             F.hll_sketch_agg("auction_id_64", _SKETCH_BITS).alias("auctions"),
@@ -120,7 +119,7 @@ def fare_quantiles(requests: DataFrame, responses: DataFrame) -> DataFrame:
     The sketch holds doubles, so an estimate is one of the offered fares as long as it has at most 15 digits.
     """
     markets = distinct_requests(requests.dropna(subset=list(MARKET)), *MARKET)
-    offers = lookup_join(priced_offers(responses), markets, "request_id")
+    offers = in_place_join(priced_offers(responses), markets, "request_id", is_hot(responses, "request_id"))
     sketch = F.percentile_approx(F.col("fare").cast("double"), list(_FARE_QUANTILES.values()), _QUANTILE_ACCURACY)
     fare_type = responses.schema["fare"].dataType
     quantiles = (

@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.functions.evaluation import none_null
 from feedworks.session import shuffle_width
 
 BROADCAST_BYTES = 128 << 20
-BLOCK_ROWS = 256
-HOT_ROWS = 10_000
-MAX_HOT_KEYS = 10_000
-
 # What a row costs in a broadcast hash table beyond its values.
 _ROW_OVERHEAD_BYTES = 64
+
+# Many-to-one joins. Salts are hashed to partitions, so several per partition even the load out.
+HOT_ROWS = 10_000
+MAX_HOT_VALUES = 1_000
+_SALTS_PER_PARTITION = 4
+
+# Many-to-many joins.
+BLOCK_ROWS = 256
+MAX_HOT_KEYS = 10_000
 _CELL = ("left_block", "right_block")
 
 
@@ -43,16 +48,39 @@ def splittable(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, *, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """The inner join with a large ``lookup`` that has one row per key, for ``rows`` that cannot be reduced first.
+def is_hot(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> Column | None:
+    """A test for the values of ``key`` that have more than ``hot_rows`` rows; None if there is none.
+
+    They are found by a frequent-items sketch, in one pass without a shuffle, and at most
+    ``MAX_HOT_VALUES`` are fetched. The estimate only decides where rows are joined, never whether.
+    """
+    frequent = rows.where(none_null([key])).agg(F.expr(f"approx_top_k({key}, {MAX_HOT_VALUES})")).first()[0]
+    values = [value for value, count in frequent if count > hot_rows]
+    return F.col(key).isin(values) if values else None
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: Column | None) -> DataFrame:
+    """The left join with a large ``lookup`` that has few rows per key, for distinct ``rows`` with ``hot`` keys.
+
+    The rows of a hot key are dealt out to all partitions, and its lookup rows are copied to each.
+    """
+    if hot is None:
+        return rows.join(lookup, list(key), "left")
+    salts = F.when(hot, _SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*key, "salt"], "left").drop("salt")
+
+
+def in_place_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Column | None) -> DataFrame:
+    """The inner join with a large ``lookup`` that has one row per key, for ``rows`` that may be copies.
 
-    The rows of a key with more than ``hot_rows`` rows are not shuffled. Its lookup row is broadcast to
-    them instead, for at most ``MAX_HOT_KEYS`` keys. All other keys are joined as usual.
+    No salt can part equal rows. So the rows of the ``hot`` keys are not shuffled at all, and their
+    lookup rows, which ``is_hot`` bounds, are broadcast to them.
     """
-    crowded = rows.groupBy(key).count().where(F.col("count") > hot_rows)
-    hot = F.broadcast(crowded.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key))
-    in_place = rows.join(F.broadcast(lookup.join(hot, key, "left_semi")), key)
-    return rows.join(hot, key, "left_anti").join(lookup, key).union(in_place)
+    if hot is None:
+        return rows.join(lookup, key)
+    return rows.where(~hot).join(lookup, key).union(rows.where(hot).join(F.broadcast(lookup.where(hot)), key))
 
 
 def spread_join(

@@ -12,7 +12,7 @@ from feedworks.frames import union_all
 from feedworks.functions.parsing import parse_timestamp
 from feedworks.functions.times import at_time, is_open, moment
 from feedworks.operators.facts import summed_measures
-from feedworks.operators.joins import splittable
+from feedworks.operators.joins import splittable, spread_join
 from feedworks.operators.ordering import highest
 from feedworks.sources.delimited import parse_plain
 
@@ -50,8 +50,7 @@ def reseller_campaigns(orders: DataFrame, campaigns: DataFrame, reseller: str) -
     current_campaigns = campaigns.where(is_open(F.col("discontinue_ts"))).select(
         "insertion_order_cd", "campaign_id", "campaign_name"
     )
-    # Copies go before the join, where they would multiply each other.
-    paired = current_orders.distinct().join(current_campaigns.distinct(), "insertion_order_cd")
+    paired = spread_join(current_orders.distinct(), current_campaigns.distinct(), ["insertion_order_cd"])
     return paired.drop("insertion_order_cd").distinct()
 
 

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from feedworks.operators import audit, facts, quality
+from feedworks.operators.joins import HOT_ROWS
 from tests.support import bag, event, frame, label, march
 
 PLACEMENTS = [(1, "site", "home", "top"), (2, "site", "cart", "top"), (3, "site", None, "top")]
@@ -28,6 +29,12 @@ def test_labels_on_two_dates_double_an_event_unless_dates_must_agree(spark, same
     ) == bag(expected)
 
 
+def test_a_hot_auction_is_salted_and_still_meets_each_of_its_label_rows_once(spark):
+    events = [event(1, march(1), creative_id=number) for number in range(HOT_ROWS + 1)] + [event(2, march(1))]
+    labels = [label(1, march(1), "pcc", "a"), label(1, march(2), "pcc", "b")]
+    assert bag(daily_fact(spark, events, labels), "pcc") == {("A",): HOT_ROWS + 1, ("B",): HOT_ROWS + 1, (None,): 1}
+
+
 def test_the_greatest_text_is_chosen_before_the_travel_date_is_parsed(spark):
     values = [("pcc", "AB12"), ("pcc", "ZZ99"), ("PCC", "zz"), ("pdt", "20240401"), ("pdt", "20249999"), ("ecy", "")]
     pivoted = facts.pivot_labels(frame(spark, "auction_labels", [label(1, march(1), *pair) for pair in values]))

@@ -33,12 +33,20 @@ def test_the_matches_of_one_key_are_shared_among_tasks(spark):
     assert max(sizes) < sum(sizes) / 4
 
 
-@pytest.mark.parametrize("max_hot_keys", [1, 100])
-def test_a_lookup_join_equals_the_plain_join(spark, monkeypatch, max_hot_keys):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", max_hot_keys)
-    rows = frame(spark, "k int", [(1,), (2,), (3,), (None,)] * 5 + [(4,), (5,)])
-    lookup = frame(spark, "k int, v string", [(1, "a"), (2, "b"), (4, "c"), (6, "d"), (None, "e")])
-    assert bag(joins.lookup_join(rows, lookup, "k", hot_rows=2)) == bag(rows.join(lookup, "k"))
+@pytest.mark.parametrize("max_hot_values", [1, 100])
+def test_joins_with_hot_keys_equal_the_plain_joins(spark, monkeypatch, max_hot_values):
+    monkeypatch.setattr(joins, "MAX_HOT_VALUES", max_hot_values)
+    rows = frame(spark, "n int, k int", enumerate([1, 2, 3, None] * 9 + [4, 5]))
+    lookup = frame(spark, "k int, v string", [(1, "a"), (1, "b"), (2, "c"), (4, "d"), (6, "e"), (None, "f")])
+    hot = joins.is_hot(rows, "k", hot_rows=2)
+    assert rows.where(hot).count() == 9 * min(max_hot_values, 3)
+    assert bag(joins.salted_join(rows, lookup, ["k"], hot)) == bag(rows.join(lookup, "k", "left"))
+    assert bag(joins.in_place_join(rows, lookup, "k", hot)) == bag(rows.join(lookup, "k"))
+
+
+def test_evenly_spread_or_no_rows_have_no_hot_key(spark):
+    assert joins.is_hot(spark.range(100_000), "id", hot_rows=100) is None
+    assert joins.is_hot(spark.range(0), "id") is None
 
 
 def test_a_hot_key_is_split_only_if_the_aggregate_beside_it_is_splittable(spark):
