@@ -6,18 +6,21 @@ a sidecar that states its row count. Windows over a source see one row per bundl
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedworks.functions.evaluation import once
 from feedworks.functions.parsing import parse_compact_timestamp
 from feedworks.functions.text import count_line_ends, field_at, matches, translate_value, trim_space, yes_no
-from feedworks.operators.dimensions import CATEGORIES, CREATIVE, DELIMITER, DIMENSIONS, keyed_fields
+from feedworks.operators.dimensions import CATEGORIES, CREATIVE, DELIMITER, DIMENSIONS, Dimension, keyed_fields
 from feedworks.operators.joins import spread_join
 from feedworks.sources.delimited import WRONG_FIELD_COUNT, plain_lines
 
 MARKER_SUFFIX = ".tag"
 SIDECAR_SUFFIX = ".aud"
+CROWDED_LINES = 1_000
 
 _BUNDLE_NAME = r"\A([^_]+)_[^_]+_([0-9]{14})_REFERENCE\.tar\.gz\z"
 
@@ -27,6 +30,8 @@ _CREATIVE_MEMBERS = {
     "CampaignSite.txt": ("campaign_cd", "site_cd", "page_cd"),
     "CreativePosition.txt": ("creative_id", "position_cd"),
 }
+# The files that a creative is paired with, and the field that links each to it.
+_CREATIVE_LINKS = {"CreativePosition.txt": "creative_id", "CampaignSite.txt": "campaign_cd"}
 _DIRECT_MEMBERS = {dimension.member: dimension for dimension in DIMENSIONS if dimension.member}
 REQUIRED_MEMBERS = {member: dimension.fields for member, dimension in _DIRECT_MEMBERS.items()} | _CREATIVE_MEMBERS
 
@@ -163,10 +168,29 @@ def flatten_creatives(members: DataFrame, snapshots: DataFrame) -> DataFrame:
         own_lines = all_lines.where((F.col("member") == member) & (F.size("fields") == len(names)))
         return own_lines.select(*keep, *values).distinct()
 
+    crowded = _crowded_links(all_lines)
     creatives = lines("Creative.txt", _snapshot_columns(snapshots))
-    placed = creatives.join(lines("CreativePosition.txt", identity), ["creative_id", *identity], "left")
-    sited = spread_join(placed, lines("CampaignSite.txt", identity), ["campaign_cd", *identity], keep_unmatched=True)
-    return sited.select(*_snapshot_columns(snapshots), *CREATIVE.fields)
+    for member, link in _CREATIVE_LINKS.items():
+        partners, key = lines(member, identity), [link, *identity]
+        if link in crowded:
+            creatives = spread_join(creatives, partners, key, keep_unmatched=True)
+        else:
+            creatives = creatives.join(partners, key, "left")
+    return creatives.select(*_snapshot_columns(snapshots), *CREATIVE.fields)
+
+
+def _crowded_links(lines: DataFrame) -> set[str]:
+    """The linking fields of which some file has one value on many lines. Only their joins are worth salting."""
+
+    def value_of(link: str) -> Column:
+        places = {member: names.index(link) for member, names in _CREATIVE_MEMBERS.items() if link in names}
+        return F.get("fields", translate_value(F.col("member"), places)).alias(link)
+
+    links = list(_CREATIVE_LINKS.values())
+    linked = lines.select(F.xxhash64("bundle", "member").alias("file"), *map(value_of, links))
+    values = linked.unpivot("file", links, "link", "value").dropna()
+    counts = values.groupBy("link", F.xxhash64("file", "value")).count()
+    return {row.link for row in counts.where(F.col("count") > CROWDED_LINES).select("link").distinct().collect()}
 
 
 def _has_all_fields() -> Column:
@@ -181,21 +205,23 @@ def bad_snapshot_lines(members: DataFrame) -> DataFrame:
     return bad_lines.select("bundle", "member", "line_no", "line", F.lit(WRONG_FIELD_COUNT).alias("fault"))
 
 
-def snapshot_rows(members: DataFrame, snapshots: DataFrame) -> DataFrame:
+def snapshot_rows(members: DataFrame, snapshots: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """Parse ``snapshots`` into one keyed row per snapshot, dimension and business key.
 
     If a key repeats, its greatest attributes win, and ``is_conflict`` tells whether they differed.
     The rows carry every column of ``snapshots`` but ``bundle``.
     """
     carried = _snapshot_columns(snapshots)
-    files = members.where(F.col("member").isin(*_DIRECT_MEMBERS)).join(snapshots, "bundle")
     names = {member: dimension.name for member, dimension in _DIRECT_MEMBERS.items()}
+    wanted = [dimension.member for dimension in dimensions if dimension.member]
+    files = members.where(F.col("member").isin(wanted)).join(snapshots, "bundle")
     lines = plain_lines(files.withColumn("dimension", translate_value(F.col("member"), names)), DELIMITER)
     fields = F.when(F.col("dimension") == CATEGORIES.name, _with_category_times_repaired()).otherwise(F.col("fields"))
-    direct = lines.where(_has_all_fields()).select(*carried, "dimension", *keyed_fields(F.col("dimension"), fields))
+    rows = lines.where(_has_all_fields()).select(*carried, "dimension", *keyed_fields(F.col("dimension"), fields))
+    if CREATIVE in dimensions:
+        rows = rows.unionByName(CREATIVE.to_keyed(flatten_creatives(members, snapshots)))
     return (
-        direct.unionByName(CREATIVE.to_keyed(flatten_creatives(members, snapshots)))
-        .groupBy("business_key", "dimension", *carried)
+        rows.groupBy("business_key", "dimension", *carried)
         .agg(F.max("attributes").alias("attributes"), (F.min("attributes") != F.max("attributes")).alias("is_conflict"))
         .select(*carried, "dimension", "business_key", "attributes", "is_conflict")
     )

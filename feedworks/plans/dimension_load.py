@@ -18,7 +18,7 @@ from feedworks.frames import union_all
 from feedworks.functions.text import yes_no
 from feedworks.functions.times import time_text
 from feedworks.operators import history, snapshots
-from feedworks.operators.dimensions import DIMENSIONS, Dimension
+from feedworks.operators.dimensions import CAMPAIGN, DIMENSIONS, Dimension
 from feedworks.scratch import Scratch
 from feedworks.session import run_together
 from feedworks.sinks.extracts import write_capped_report
@@ -220,5 +220,5 @@ def merge_campaign_history(stored: DataFrame, members: DataFrame, target: Table)
     accepted = snapshots.accepted_snapshots(snapshots.validate_bundles(members))
     with Scratch(target.spark) as scratch:
         latest = scratch.keep(accepted.where(F.isnull("next_stamp")).select("bundle", "source_cd", "stamp"))
-        campaigns = history.numbered_campaigns(snapshots.snapshot_rows(members, latest))
+        campaigns = history.numbered_campaigns(snapshots.snapshot_rows(members, latest, [CAMPAIGN]))
         target.replace(history.merge_snapshot(stored.distinct(), campaigns, latest.drop("bundle")).distinct())

@@ -80,3 +80,17 @@ def test_lines_become_keyed_rows(spark, warehouse, scratch):
     )
     assert bag(store.quarantine.read(), "member", "line_no", "line") == bag([("Site.txt", 6, "short")])
     assert bag(store.findings.read(), "check_name", "occurrences") == bag([("bad_lines", 1), ("repeated_keys", 1)])
+
+
+def test_crowded_files_are_flattened_to_the_same_rows(spark, scratch, monkeypatch):
+    lines = snapshot(
+        Creative=[*(f"{number},C,name," for number in range(3)), "3,,no campaign,", "4,D,no site,"],
+        CampaignSite=[f"C,{number},page" for number in range(600)],
+        CreativePosition=["0,top", "0,top", "0,bottom", "4,top"],
+    )
+    members = members_frame(spark, {snapshot_name("S", 1): lines})
+    accepted = scratch.keep(snapshots.accepted_snapshots(snapshots.validate_bundles(members)))
+    plain = bag(snapshots.flatten_creatives(members, accepted))
+    monkeypatch.setattr(snapshots, "CROWDED_LINES", 2)
+    assert bag(snapshots.flatten_creatives(members, accepted)) == plain
+    assert plain.total() == 4 * 600 + 2
