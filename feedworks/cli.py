@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from importlib import import_module
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "files": {"required": True, "help": "folder of the delivered files"},
     "delivery": {"required": True, "help": "name under which the delivery counts once"},
     "job": {"required": True, "choices": ["manifests", "days", "fact", "delivery", "history", "optin", "shopping"]},
+    "name": {"required": True, "help": "module and function in feedworks.queries, such as shopping.fare_index"},
     "every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
 }
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
@@ -251,6 +253,14 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     query.awaitTermination()
 
 
+@_command("query", "input", "name")
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a named query, and write its result as Parquet to the new folder queries/<name> of the warehouse."""
+    module, _, function = args.name.partition(".")
+    query = getattr(import_module(f"feedworks.queries.{module}"), function)
+    query(spark, args.input).write.parquet(f"{args.output}/queries/{args.name}")
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the command in ``argv``, in a session of its own unless one is given."""
     parser = argparse.ArgumentParser(prog="feedworks", description=__doc__)

@@ -70,6 +70,13 @@ def test_a_stream_takes_up_the_files_that_arrived_since_it_last_ran(spark, tmp_p
     assert bag(days) == bag([(date(2024, 3, 1), 1, "short"), (date(2024, 3, 2), 1, "open")])
 
 
+def test_a_named_query_is_written_as_parquet(spark, data_dir, warehouse):
+    folder = data_dir / "sf0.001"
+    main(["query", "--name", "shopping.fare_index", "--input", str(folder), "--output", warehouse], spark)
+    result = spark.read.parquet(f"{warehouse}/queries/shopping.fare_index")
+    assert_matches_sql(result, sql_over(folder), sql_definition("fare_index"))
+
+
 def test_a_bad_date_is_refused_before_spark_starts():
     with pytest.raises(SystemExit):
         main(["purge-history", "--output", "unused", "--run-date", "2024-02-30"])
