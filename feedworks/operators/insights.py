@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,16 +116,25 @@ def frequent_values(labels: DataFrame, min_percent: int = 1) -> DataFrame:
 
 
 def fare_quantiles(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Estimate each carrier's low, middle and high fare in each market with a mergeable quantile sketch.
+    """Estimate each carrier's low, middle and high fare in each market. Every estimate is an offered fare.
 
-    The sketch holds doubles, so an estimate is one of the offered fares as long as it has at most 15 digits.
+    A mergeable sketch is used, unless some fare has more digits than the sketch's doubles can hold.
     """
     markets = distinct_requests(requests.dropna(subset=list(MARKET)), *MARKET)
     offers = in_place_join(priced_offers(responses), markets, "request_id", is_hot(responses, "request_id"))
-    sketch = F.percentile_approx(F.col("fare").cast("double"), list(_FARE_QUANTILES.values()), _QUANTILE_ACCURACY)
-    fare_type = responses.schema["fare"].dataType
-    quantiles = (
-        F.greatest(F.min("fare"), F.least(F.max("fare"), sketch[index].try_cast(fare_type))).alias(name)
-        for index, name in enumerate(_FARE_QUANTILES)
-    )
-    return offers.groupBy(*MARKET, "carrier_cd").agg(F.count("*").alias("offers"), *quantiles)
+    group, fare_type = [*MARKET, "carrier_cd"], responses.schema["fare"].dataType
+    too_long = F.lit(10 ** (sys.float_info.dig - fare_type.scale)).try_cast(fare_type)
+    if not responses.where(F.col("fare") >= too_long).isEmpty():
+        return _exact_quantiles(offers, group)
+    sketch = F.percentile_approx("fare", list(_FARE_QUANTILES.values()), _QUANTILE_ACCURACY)
+    quantiles = (sketch[index].alias(name) for index, name in enumerate(_FARE_QUANTILES))
+    return offers.groupBy(*group).agg(F.count("*").alias("offers"), *quantiles)
+
+
+def _exact_quantiles(offers: DataFrame, group: list[str]) -> DataFrame:
+    """Count equal fares, and take the first whose running share of the group reaches each quantile."""
+    whole_group = Window.partitionBy(*group)
+    share = F.sum("count").over(whole_group.orderBy("fare")) / F.sum("count").over(whole_group)
+    fares = offers.groupBy(*group, "fare").count().withColumn("share", share)
+    quantiles = (F.min(F.when(F.col("share") >= p, F.col("fare"))).alias(name) for name, p in _FARE_QUANTILES.items())
+    return fares.groupBy(*group).agg(F.sum("count").alias("offers"), *quantiles)

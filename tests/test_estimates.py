@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedworks.operators import models
+from feedworks.operators.insights import fare_quantiles
 from feedworks.queries import insights
 from feedworks.queries.definitions import sql_definition
 from feedworks.sources.tables import read_table
@@ -59,6 +61,13 @@ def test_quantiles_are_offered_fares_of_nearly_the_right_rank(spark, folder):
             assert fare in fares[max(first - 1, 0) : last]
 
 
+def test_fares_too_long_for_a_double_come_back_exactly(spark):
+    fares = [Decimal("9999999999999999.99") - Decimal(cents) / 100 for cents in range(10)]
+    requests = frame(spark, "shop_requests", [{"request_id": 1, "origin": "AAA", "destination": "BBB"}])
+    responses = frame(spark, "shop_responses", [(1, march(1), "Q1", fare, None) for fare in fares * 2])
+    assert bag(fare_quantiles(requests, responses)) == bag([("AAA", "BBB", "Q1", 20, fares[9], fares[5], fares[1])])
+
+
 def log_loss(predictions):
     return -sum(math.log(p if outcome else 1 - p) for outcome, p in predictions) / len(predictions)
 

@@ -1,3 +1,5 @@
+"""The malformed rows in this file are made up for the tests."""
+
 from __future__ import annotations
 
 import os
