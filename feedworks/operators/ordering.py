@@ -1,8 +1,9 @@
-"""Results that depend on an order over a whole table, computed without sorting it in one task."""
+"""Dates, extremes and row numbers of a whole table, found without passing it through one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,11 @@ def calendar(rows: DataFrame, day: str) -> Column:
     return rows.select(day).distinct().agg(F.sort_array(F.collect_list(day))).scalar()
 
 
+def distinct_days(rows: DataFrame, day: str) -> set[date]:
+    """Fetch the distinct dates of ``rows``, for a job that has to choose partitions by them."""
+    return {row[0] for row in rows.select(day).distinct().collect()}
+
+
 def highest(rows: DataFrame, column: str) -> Column:
     """The highest value of a column, for use in an expression over any DataFrame."""
     return rows.agg(F.max(column)).scalar()

@@ -31,7 +31,7 @@ REPORT_ROWS = 100_000
 _VERSION_COLUMNS = (*history.VALIDITY, *history.LINEAGE)
 _LEDGER_SCHEMA = """
     bundle string, source_cd string, stamp bigint, snapshot_dt date, status string,
-    duplicate_reference_ind string, verdict string, processed_flag string"""
+    duplicate_reference_ind string, verdict string, processed_flag string, members_kept boolean"""
 
 
 class HistoryStore:
@@ -70,15 +70,16 @@ def load_dimensions(bundle_files: DataFrame, store: HistoryStore, run_date: date
     """Apply every source's unprocessed snapshots in stamp order, up to the first that is not ready or is faulty."""
     run = f"load-{store.ledger.version + 1}"
     ledger = _register(bundle_files, store)
-    is_pending = (F.col("status") == "ready") & (F.col("duplicate_reference_ind") == "N") & ~F.col("was_applied")
+    is_pending = (F.col("status") == "ready") & (F.col("duplicate_reference_ind") == "N") & ~F.col("members_kept")
     pending = ledger.where(is_pending).select(F.col("bundle").alias("file_name"))
     with Scratch(store.spark) as scratch:
         unpacked = scratch.keep(archives.unpack_tars(bundle_files.join(pending, "file_name", "left_semi")))
         members = archives.readable_members(unpacked)
         marked = scratch.keep(history.mark_replay(_verdicts(ledger, members)))
         found = [_bundle_findings(marked), archives.unreadable_archives(unpacked)]
+        is_accepted = F.col("verdict") == "accepted"
         if replay := history.plan_replay(marked):
-            new_bundles = marked.where((F.col("verdict") == "accepted") & ~F.col("was_applied"))
+            new_bundles = marked.where(is_accepted & ~F.col("members_kept"))
             store.members.append(members.join(new_bundles, "bundle"), run)
             rows = scratch.keep(replay.rows(store.members.read()))
             reopened, bad_lines = run_together(
@@ -89,22 +90,24 @@ def load_dimensions(bundle_files: DataFrame, store: HistoryStore, run_date: date
             new_rows = rows.join(new_bundles, ["source_cd", "stamp"], "left_semi")
             found += [bad_lines, _repeated_key_findings(new_rows), _reopened_findings(reopened)]
         store.findings.record(union_all(found), run_date, run)
-        store.ledger.replace(marked.withColumn("processed_flag", yes_no(F.col("verdict") == "accepted")), run)
+        state = {"processed_flag": yes_no(is_accepted), "members_kept": is_accepted | F.col("members_kept")}
+        store.ledger.replace(marked.withColumns(state), run)
 
 
 def _register(bundle_files: DataFrame, store: HistoryStore) -> DataFrame:
-    """The ledger of the inbox and of all applied bundles, which may have left the inbox since."""
-    applied = store.ledger.read().where(F.col("processed_flag") == "Y").select("bundle")
+    """The ledger of the inbox and of all bundles whose members are kept, which may have left the inbox since."""
+    was_applied = (F.col("processed_flag") == "Y").alias("was_applied")
+    kept = store.ledger.read().where("members_kept").select("bundle", "members_kept", was_applied)
     their_files = F.explode(F.array("bundle", F.concat("bundle", F.lit(snapshots.MARKER_SUFFIX))))
-    ledger = snapshots.snapshot_ledger(bundle_files.select("file_name").union(applied.select(their_files)))
-    return ledger.join(applied.withColumn("was_applied", F.lit(True)), "bundle", "left").fillna(False, "was_applied")
+    ledger = snapshots.snapshot_ledger(bundle_files.select("file_name").union(kept.select(their_files)))
+    return ledger.join(kept, "bundle", "left").fillna(False)
 
 
 def _verdicts(ledger: DataFrame, members: DataFrame) -> DataFrame:
-    """Give every bundle of the ledger a verdict. Applied ones were found sound before and are not opened again."""
+    """Give every bundle of the ledger a verdict. Kept ones were found sound before and are not opened again."""
     counted = ledger.join(snapshots.bundle_faults(members), "bundle", "left")
     for name in ("missing_members", "sidecar_faults"):
-        counted = counted.withColumn(name, F.when(F.col("was_applied"), 0).otherwise(F.col(name)))
+        counted = counted.withColumn(name, F.when(F.col("members_kept"), 0).otherwise(F.col(name)))
     return snapshots.give_verdicts(counted)
 
 

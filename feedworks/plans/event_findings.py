@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.findings import ERROR, WARNING, Check, as_findings, run_checks
@@ -64,6 +64,13 @@ def of_days(staged_days: DataFrame, days: Sequence[date], loaded: Sequence[date]
     return union_all([of_loaded, failed, nothing_ready(idle, subject)])
 
 
+def of_refused_days(spark: SparkSession, days: Collection[date]) -> DataFrame:
+    """The days that could not be rebuilt, because earlier deliveries are gone."""
+    refused = values_frame(spark, days, "subject", "date")
+    detail = "manifests that the day was built from have left the landing store; restore them with their files"
+    return as_findings(refused, "deliveries_lost", ERROR, subject=F.col("subject"), detail=detail)
+
+
 def nothing_ready(runs: DataFrame, subject: Column) -> DataFrame:
     """A finding for each of ``runs``, which had no date to load."""
     return as_findings(runs, "nothing_ready", WARNING, subject=subject, detail="no date is ready to load")

@@ -22,6 +22,7 @@ from feedworks.functions.text import yes_no
 from feedworks.functions.times import at_time, moment
 from feedworks.operators import audit, facts, manifests, quality
 from feedworks.operators.joins import fits_broadcast, upsert
+from feedworks.operators.ordering import distinct_days
 from feedworks.plans import event_findings
 from feedworks.scratch import Scratch
 from feedworks.session import run_together
@@ -159,15 +160,20 @@ def load_events(inputs: EventInputs, store: FactStore, run_date: date) -> list[d
     """
     parsed = manifests.parse_manifests(inputs.landing)
     pending = parsed.where(manifests.is_due(parsed)).join(_processed_manifests(store), "manifest_name", "left_anti")
-    days = [row.transaction_dt for row in pending.select("transaction_dt").distinct().collect()]
-    return backfill(inputs, store, run_date, days)
+    return backfill(inputs, store, run_date, distinct_days(pending, "transaction_dt"))
 
 
 def backfill(inputs: EventInputs, store: FactStore, run_date: date, days: Collection[date]) -> list[date]:
-    """Rebuild exactly ``days``, whether or not they are due or have changed. Return those that were written."""
-    days, load_id = sorted(set(days)), store.ledger.version + 1
+    """Rebuild ``days``, whether or not they are due or have changed. Return those that were written.
+
+    A day is refused if a manifest that it was built from has left the landing store, because the
+    rebuilt day would lack that hour.
+    """
+    load_id = store.ledger.version + 1
     load = Load(f"load-{load_id}", run_date)
     parsed = manifests.parse_manifests(inputs.landing)
+    refused = _days_with_lost_manifests(store, parsed, days)
+    days = sorted(set(days) - refused)
     with Scratch(store.spark) as scratch:
         listed = scratch.keep(manifests.data_files(parsed.where(F.col("transaction_dt").isin(days)), inputs.landing))
         staged = _stage(inputs, scratch.keep(manifests.input_files(listed)), store, load, scratch)
@@ -186,6 +192,7 @@ def backfill(inputs: EventInputs, store: FactStore, run_date: date, days: Collec
             found = [
                 event_findings.of_manifests(parsed, listed, days),
                 event_findings.of_days(staged_days, days, loaded, _processed_manifests(store)),
+                event_findings.of_refused_days(store.spark, refused),
                 event_findings.of_quarantine(*quarantined),
                 event_findings.of_fact(rows, store.findings.read(without=load.name)),
             ]
@@ -212,6 +219,12 @@ def _processed_manifests(store: FactStore) -> DataFrame:
     return store.ledger.read().where(F.col("processed_flag") == "Y")
 
 
+def _days_with_lost_manifests(store: FactStore, parsed: DataFrame, days: Collection[date]) -> set[date]:
+    is_winner = F.col("duplicate_manifest_ind") == "N"
+    used = _processed_manifests(store).where(is_winner & F.col("transaction_dt").isin(list(days)))
+    return distinct_days(used.join(parsed, "manifest_name", "left_anti"), "transaction_dt")
+
+
 def _append_audit(store: FactStore, staged_days: DataFrame, loaded: list[date], load: Load, load_id: int) -> None:
     figures = audit.audit_rows(staged_days, store.fact.read(loaded), store.archive.read_run(load.name))
     identity = {
@@ -265,7 +278,7 @@ def correct_city_codes(store: FactStore, fixes: DataFrame, run_date: date) -> li
     Only those dates are rewritten. The raw values stay, and so does every row's ``load_dt``.
     """
     fixed = facts.fix_city_codes(store.fact.read(), fixes)
-    days = sorted(row.transaction_dt for row in fixed.where("is_fixed").select("transaction_dt").distinct().collect())
+    days = sorted(distinct_days(fixed.where("is_fixed"), "transaction_dt"))
     ambiguous = as_findings(
         facts.city_fix_choices(fixes).where(F.col("choices") > 1),
         "ambiguous_city_fix",

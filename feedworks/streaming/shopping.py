@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedworks.operators import shopping
+from feedworks.operators.ordering import distinct_days
 from feedworks.operators.shopping import MARKET, SEARCH
 from feedworks.sinks.tables import KeyedTable, Table, batch_name
 from feedworks.streaming import runner
@@ -46,8 +47,7 @@ class ContinuousMatches:
         # In date order, Parquet's statistics let a later batch skip the days that it does not touch.
         self.arrivals.append(reduced.sortWithinPartitions("shop_dt"), run)
         touched = self.arrivals.read_run(run).select(*SEARCH)
-        days = [row.shop_dt for row in touched.select("shop_dt").distinct().collect()]
-        known = self.arrivals.read().where(F.col("shop_dt").isin(days))
+        known = self.arrivals.read().where(F.col("shop_dt").isin(distinct_days(touched, "shop_dt")))
         searches = known.where(F.isnull("carrier_cd")).join(touched, list(SEARCH), "left_semi")
         matches = (
             known.where(F.col("carrier_cd").isNotNull())

@@ -64,18 +64,16 @@ class OddTables(Random):
     def _deliveries(self) -> tuple[list, list[tuple[str, str, datetime]]]:
         landing, feed_files = {}, []
         full_day = [(feed.name, march(3, hour)) for feed in (EVENTS, LABELS) for hour in range(24)]
-        for number, (feed, hour) in enumerate(
-            full_day + [(self.choice([EVENTS, LABELS]).name, self._time()) for _ in range(90)]
-        ):
-            arrived = hour.replace(minute=0) + timedelta(
-                hours=1 if number < 48 else self.choice([1, 1, 13, 24, 60, 200])
-            )
+        scattered = [(self.choice([EVENTS, LABELS]).name, self._time()) for _ in range(90)]
+        for number, (feed, hour) in enumerate(full_day + scattered):
+            delay = 1 if number < len(full_day) else self.choice([1, 1, 13, 24, 60, 200])
+            arrived = hour.replace(minute=0) + timedelta(hours=delay)
             names = [
                 self._mostly(f"{number}-{part}", f"{number}-0", f"{number - 1}-0") for part in range(self.randint(0, 3))
             ]
             body = json.dumps({"path": "/feeds", "files": [self._mostly({"name": n}, {}, n, None) for n in names]})
             name = f"{feed}-{self.choice('129')}-{hour:%Y%m%d%H}-{self.randint(1, 3):014d}.json"
-            if number >= 48:
+            if number >= len(full_day):
                 name = self._mostly(name, name + "\n", name.upper(), name.replace("202403", "202413"), "old/" + name)
             landing["manifests/" + name] = arrived, self._mostly(body, body[:-1], f"[{body}]", body + "x", "", "null")
             for path in (f"feeds/{n}" for n in [*names, f"{number}-unlisted"]):

@@ -79,6 +79,14 @@ def test_history_does_not_depend_on_how_bundles_fall_into_runs(spark, store):
     assert bag(store.ledger.read(), "processed_flag") == bag([("Y",)] * len(DAYS))
 
 
+def test_snapshots_that_waited_behind_a_late_one_come_back_without_their_archives(spark, store):
+    load_dimensions(stories(spark, 0, 2), store, TODAY)
+    load_dimensions(stories(spark, 1).where("file_name LIKE '%.tag'"), store, TODAY)
+    assert bag(stored(store)) == apply_one_by_one([0])[0]
+    load_dimensions(stories(spark, 1), store, TODAY)
+    assert bag(stored(store)) == apply_one_by_one([0, 1, 2])[0]
+
+
 def test_a_load_may_stop_between_its_writes(spark, store):
     load_dimensions(stories(spark, 0, 1), store, TODAY)
     everything = stories(spark, *range(len(DAYS)))

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -135,6 +136,15 @@ def test_another_job_between_a_stop_and_its_retry_loses_no_archived_row(inputs,
     assert bag(first_load, "transaction_dt", "impressions") == bag([(ONE, 1), (TWO, 1)])
 
 
+def test_a_day_is_not_restated_from_what_is_left_of_its_deliveries(inputs, store):
+    first_labels = manifest(LABELS.name, march(2))[0]
+    other_hour = frame(store.spark, "landing_files", [manifest(LABELS.name, march(2, 5), ["l2"])])
+    thinned = inputs.landing.where(inputs.landing.path != first_labels).union(other_hour)
+    assert load_events(replace(inputs, landing=thinned), store, LATER) == []
+    assert bag(store.findings.read().where("check_name = 'deliveries_lost'"), "subject") == bag([(str(TWO),)])
+    assert load_events(inputs, store, LATER) == [TWO]
+
+
 def test_a_backfill_touches_only_the_named_days_even_the_newest(inputs, store):
     assert backfill(inputs, store, LATER, [FOUR, THREE, ONE]) == [ONE, FOUR]
     assert totals(store) == bag([(ONE, 1, LATER), (TWO, 1, FOUR), (FOUR, 1, LATER)])
