@@ -72,7 +72,8 @@ def publish_days(
     """Publish the feeds and extracts of every ready day from ``first`` to ``last``, and return those days.
 
     Days are marked finished last, and finished days are skipped unless ``redo`` is set. Publishing a
-    day again replaces its rows and its extracts.
+    day again replaces its rows and its subscribers' extracts. One that went to a carrier who has since
+    been unsubscribed leaves the log but is not recalled.
     """
     finished = [] if redo else [row.shop_dt for row in store.finished_days.read().collect()]
     unfinished = _in_period(first, last) & ~shopping.shop_dt().isin(finished)
