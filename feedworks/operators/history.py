@@ -84,6 +84,7 @@ def trace_versions(rows: DataFrame, *, repair: bool = True, carried_over: DataFr
         sightings = sightings.unionByName(carried_over.select(*sightings.columns))
     window = _sightings("effective_ts", "attributes")
     repairable = [dimension.name for dimension in DIMENSIONS if repair and dimension.repairable]
+    # How many snapshots on a key's next sighting may be, without the key having been deleted in between.
     reach = F.when(F.col("dimension").isin(repairable), 2).otherwise(1)
     step_back = F.col("sequence") - F.lag("sequence").over(window)
     step = F.lead("sequence").over(window) - F.col("sequence")
@@ -95,6 +96,7 @@ def trace_versions(rows: DataFrame, *, repair: bool = True, carried_over: DataFr
             "is_reopened": (step > 1) & (step <= reach),
         }
     )
+    # A version's start is carried forward from its first sighting to its last, which knows its end.
     opening = F.when(~F.col("is_continuation").eqNullSafe(True), F.struct("effective_ts", "opened_stamp"))
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedworks.functions.times import SECONDS_PER_DAY, epoch_date, first_whole_second, is_open
+from feedworks.functions.times import OPEN_END, SECONDS_PER_DAY, epoch_date, first_whole_second, is_open, moment
 from feedworks.operators.facts import counted_events, summed_measures
 from feedworks.operators.joins import splittable
 
@@ -28,19 +28,20 @@ def integrity_faults(history: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys with several open rows, or with any bad interval, overlap or gap, and the count of each.
 
     A version overlaps or leaves a gap if it starts before or after the latest end of the versions
-    before it. That running maximum is taken in two steps: over a key's months, then inside each month.
+    before it. That running maximum is taken in two steps: over a key's days, then inside each day.
     """
-    month = F.when(_is_proper(), F.trunc(F.col("effective_ts").cast("date"), "month"))
+    # A bad interval has no end to carry on, so its day only serves to spread the rows.
+    day = F.coalesce("effective_ts", "discontinue_ts", moment(OPEN_END)).cast("date")
     intervals = history.groupBy(*key, "effective_ts", "discontinue_ts").agg(F.count("*").alias("copies"))
-    intervals = intervals.withColumn("month", F.coalesce(month, F.lit("0001-01-01").cast("date")))
+    intervals = intervals.withColumn("day", day)
     end = F.when(_is_proper(), F.col("discontinue_ts"))
     before = (Window.unboundedPreceding, -1)
-    earlier_months = Window.partitionBy(*key).orderBy("month").rowsBetween(*before)
-    same_month = Window.partitionBy(*key, "month").orderBy("effective_ts", "discontinue_ts").rowsBetween(*before)
-    months = intervals.groupBy(*key, "month").agg(F.max(end).alias("month_end"))
-    carried = months.select(*key, "month", F.max("month_end").over(earlier_months).alias("carried_end"))
-    compared = intervals.join(carried, [*key, "month"]).withColumn(
-        "latest_end", F.when(_is_proper(), F.greatest("carried_end", F.max(end).over(same_month)))
+    earlier_days = Window.partitionBy(*key).orderBy("day").rowsBetween(*before)
+    same_day = Window.partitionBy(*key, "day").orderBy("effective_ts", "discontinue_ts").rowsBetween(*before)
+    days = intervals.groupBy(*key, "day").agg(F.max(end).alias("day_end"))
+    carried = days.select(*key, "day", F.max("day_end").over(earlier_days).alias("carried_end"))
+    compared = intervals.join(carried, [*key, "day"]).withColumn(
+        "latest_end", F.when(_is_proper(), F.greatest("carried_end", F.max(end).over(same_day)))
     )
 
     def copies(condition: Column) -> Column:

@@ -66,7 +66,7 @@ def test_every_overlapping_pair_is_found_once(spark):
     assert bag(pairs, "campaign_id", "a", "b", "valid_from", "valid_to") == bag(expected)
 
 
-def test_overlaps_and_gaps_are_counted_across_months(spark):
+def test_overlaps_and_gaps_are_counted_across_days(spark):
     rows, expected = versions(Random(8), 90), []
     for key in range(1, 7):
         own = sorted(row[2:] for row in proper(rows) if row[0] == key)
