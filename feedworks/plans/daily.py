@@ -28,6 +28,10 @@ from feedworks.sources.tables import read_staged, read_table
 JOBS = ("event_load", "dimension_load", "optin_load", "optin_refresh", "reseller_extract", "shopping_feed")
 
 
+class JobFailedError(RuntimeError):
+    """A daily job stopped with an error, which has been recorded among its findings."""
+
+
 def optin_store(spark: SparkSession, folder: str, warehouse: str) -> optin.OptinStore:
     """The warehouse's opt-in tables. On first use they start from the rule log among the input tables."""
     store = optin.OptinStore(spark, warehouse)
@@ -69,7 +73,7 @@ def run_daily_jobs(
     """Run all six jobs over the input tables in ``folder``. Jobs that share no table run side by side.
 
     ``since`` makes the reseller extracts catch up from that run date. A job that fails leaves a finding
-    and stops those that depend on it. The others finish before its error is raised.
+    and stops those that depend on it. The others finish before ``JobFailedError`` is raised.
     """
 
     def table(name: str) -> DataFrame:
@@ -84,7 +88,7 @@ def run_daily_jobs(
             reason = f"{type(error).__name__}: {error}".splitlines()[0]
             finding = as_findings(failed, "job_failed", ERROR, subject=F.col("job"), detail=reason)
             FindingsLog(spark, warehouse, name).record(finding, run_date, f"failure-{run_date}")
-            raise
+            raise JobFailedError(f"{name} failed. {reason}") from error
 
     def ads() -> None:
         facts = FactStore(spark, warehouse)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedworks.plans.daily import findings_report, run_daily_jobs
+from feedworks.plans.daily import JobFailedError, findings_report, run_daily_jobs
 from feedworks.queries import RUN_DATE
 from feedworks.queries.reseller import RESELLER
 from feedworks.scratch import new_warehouse
@@ -17,5 +18,7 @@ def run_findings_report(
 ) -> DataFrame:
     """Run the six daily jobs against an empty warehouse, and return every warning and error that they left."""
     warehouse = new_warehouse(spark)
-    run_daily_jobs(spark, folder, warehouse, run_date, [RESELLER], since)
+    # A job's failure is one of the things to report.
+    with suppress(JobFailedError):
+        run_daily_jobs(spark, folder, warehouse, run_date, [RESELLER], since)
     return findings_report(spark, warehouse, run_date)

@@ -8,6 +8,7 @@ from feedworks.cli import main
 from feedworks.plans import daily
 from feedworks.plans.event_load import FactStore
 from feedworks.queries.definitions import sql_definition
+from feedworks.queries.operations import run_findings_report
 from feedworks.sources.feeds import EVENTS
 from feedworks.streaming.events import DayCompleteness
 from tests.support import assert_matches_sql, bag, manifest, march, sql_over, write_rows
@@ -43,10 +44,11 @@ def test_a_primed_warehouse_runs_the_daily_jobs_and_reports_their_findings(spark
     assert "too_many_vendors" in capsys.readouterr().out
 
 
-def test_a_job_that_fails_leaves_a_finding(spark, tmp_path, warehouse):
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        daily.run_daily_jobs(spark, str(tmp_path / "no tables"), warehouse, date(2024, 3, 14), [])
-    assert bag(daily.findings_report(spark, warehouse, date(2024, 3, 14)), "job", "check_name") == bag(
+def test_a_job_that_fails_is_raised_by_the_run_and_listed_by_the_report(spark, tmp_path, warehouse):
+    folder = str(tmp_path / "no tables")
+    with pytest.raises(daily.JobFailedError, match="PATH_NOT_FOUND"):
+        daily.run_daily_jobs(spark, folder, warehouse, date(2024, 3, 14), [])
+    assert bag(run_findings_report(spark, folder), "job", "check_name") == bag(
         (job, "job_failed") for job in ("event_load", "dimension_load", "optin_refresh", "shopping_feed")
     )
 
