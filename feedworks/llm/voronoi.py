@@ -66,9 +66,9 @@ def join_regions(members: DataFrame, settings: JoinSettings, work: Scratch) -> D
     ``count_links``, its ``n_links`` add up to the copies of the sets that it links with. Without, two sets
     that both link with a pivot are not compared, so a tight group takes linear time.
     """
-    tasks, members = [], members.withColumns({"skip": F.lit(0).cast("bigint"), "parent_sets": F.lit(2**62)})
+    tasks, pivot_links = [], []
+    members = work.keep(members.withColumns({"skip": F.lit(0).cast("bigint"), "parent_sets": F.lit(2**62)}))
     for level in count():
-        members = work.keep(members)
         regions = work.keep(_next_steps(members, settings))
         steps = {row.step for row in regions.select("step").distinct().collect()}
         by_step = {
@@ -80,13 +80,15 @@ def join_regions(members: DataFrame, settings: JoinSettings, work: Scratch) -> D
             tasks.append(_tile_pairs(by_step["tile"], settings, work))
         if "split" not in steps:
             break
-        members = _split(by_step["split"], level, settings)
+        members = work.keep(_split(by_step["split"], level, settings))
+        pivot_links.append(members.where("root IS NOT NULL").selectExpr("set_id", "root", "0L AS n_links"))
 
     def join(region: pa.Table) -> pa.Table:
         return _Region(region, settings).join()
 
     spread = union_all(tasks).repartition(shuffle_width(members.sparkSession), "region")
-    return spread.groupBy("region").applyInArrow(join, "set_id bigint, root bigint, n_links bigint")
+    joined = spread.groupBy("region").applyInArrow(join, "set_id bigint, root bigint, n_links bigint")
+    return union_all([joined, *pivot_links])
 
 
 def _next_steps(members: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -99,16 +101,19 @@ def _next_steps(members: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _split(members: DataFrame, level: int, settings: JoinSettings) -> DataFrame:
-    """Send each set to the cell of its nearest pivot, and to the earlier cells in whose windows it lies."""
+    """Send each set to the cell of its nearest pivot, and to the earlier cells in whose windows it lies.
+
+    ``root`` is the cell's pivot if the set links with it.
+    """
     draw = F.xxhash64("set_id", "region")
     drawn = members.groupBy("region", F.pmod(draw, PIVOTS).alias("slot")).agg(
         F.min_by(F.struct("set_id", "size", "shingles"), F.struct(F.expr("size - size(shingles)"), draw)).alias("pivot")
     )
     pivots = drawn.groupBy("region").agg(F.sort_array(F.collect_list("pivot")).alias("pivots"))
     overlaps = "transform(pivots, p -> if(p.set_id = set_id, size, size(array_intersect(shingles, p.shingles))))"
-    measures = f"""zip_with({overlaps}, pivots.size, (overlap, other) -> struct(
-        1 - overlap / (size + other - overlap) AS distance,
-        100L * overlap >= {settings.percent}L * (size + other - overlap) AS links))"""
+    measures = f"""zip_with({overlaps}, pivots, (overlap, p) -> struct(
+        1 - overlap / (size + p.size - overlap) AS distance,
+        if(100L * overlap >= {settings.percent}L * (size + p.size - overlap), p.set_id, NULL) AS root))"""
     measured = members.join(splittable(pivots), "region").select("*", once(to_pivot=F.expr(measures)))
     cells = measured.selectExpr(
         *members.columns,
@@ -117,8 +122,8 @@ def _split(members: DataFrame, level: int, settings: JoinSettings) -> DataFrame:
         "posexplode(to_pivot) AS (cell, pivot)",
     ).where(f"cell <= home AND pivot.distance <= nearest + {2 * settings.radius}")
     visitor, settled = _FIRST_LEVEL_BIT << 2 * level, 0 if settings.count_links else _FIRST_LEVEL_BIT << 2 * level + 1
-    skip = f"skip | if(cell < home, {visitor}L, 0L) | if(pivot.links, {settled}L, 0L) AS skip"
-    return cells.selectExpr("region || '/' || cell AS region", skip, "sets AS parent_sets", *_SET)
+    skip = f"skip | if(cell < home, {visitor}L, 0L) | if(pivot.root IS NULL, 0L, {settled}L) AS skip"
+    return cells.selectExpr("region || '/' || cell AS region", skip, "sets AS parent_sets", "pivot.root", *_SET)
 
 
 def _tile_pairs(members: DataFrame, settings: JoinSettings, work: Scratch) -> DataFrame:
