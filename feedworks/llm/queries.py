@@ -6,6 +6,7 @@ Large outputs are given as counts and SHA-256 digests, so that two runs are chea
 from __future__ import annotations
 
 from collections.abc import Sequence
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,11 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def sql_definition(name: str) -> str:
+    """The result of the query ``name`` as stated in DuckDB's SQL, for the queries that have a file in ``sql``."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier line, and which lines those were."""
     deduplicated = dedup_lines(read(spark, folder, "documents"))
