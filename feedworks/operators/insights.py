@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +13,9 @@ from feedworks.operators.shopping import MARKET, distinct_requests, is_robotic,
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 1_000
 _FARE_QUANTILES = {"fare_p10": 0.1, "fare_p50": 0.5, "fare_p90": 0.9}
+# Each range holds at most a million of the next smaller ones, and the smallest a million different fares.
+_FARE_RANGES = {"wide_range": "fare div 10000000000", "narrow_range": "fare div 10000"}
 
 
 def delivery_trend(fact: DataFrame) -> DataFrame:
@@ -116,25 +114,28 @@ def frequent_values(labels: DataFrame, min_percent: int = 1) -> DataFrame:
 
 
 def fare_quantiles(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Estimate each carrier's low, middle and high fare in each market. Every estimate is an offered fare.
+    """Each carrier's low, middle and high fare in each market, exactly, for any ``decimal(18,2)``.
 
-    A mergeable sketch is used, unless some fare has more digits than the sketch's doubles can hold.
+    Equal fares are counted, and ranked within ranges of fares. So however many offers a market has, no task
+    sorts more than a million rows of it.
     """
     markets = distinct_requests(requests.dropna(subset=list(MARKET)), *MARKET)
     offers = in_place_join(priced_offers(responses), markets, "request_id", is_hot(responses, "request_id"))
-    group, fare_type = [*MARKET, "carrier_cd"], responses.schema["fare"].dataType
-    too_long = F.lit(10 ** (sys.float_info.dig - fare_type.scale)).try_cast(fare_type)
-    if not responses.where(F.col("fare") >= too_long).isEmpty():
-        return _exact_quantiles(offers, group)
-    sketch = F.percentile_approx("fare", list(_FARE_QUANTILES.values()), _QUANTILE_ACCURACY)
-    quantiles = (sketch[index].alias(name) for index, name in enumerate(_FARE_QUANTILES))
-    return offers.groupBy(*group).agg(F.count("*").alias("offers"), *quantiles)
-
-
-def _exact_quantiles(offers: DataFrame, group: list[str]) -> DataFrame:
-    """Count equal fares, and take the first whose running share of the group reaches each quantile."""
-    whole_group = Window.partitionBy(*group)
-    share = F.sum("count").over(whole_group.orderBy("fare")) / F.sum("count").over(whole_group)
-    fares = offers.groupBy(*group, "fare").count().withColumn("share", share)
-    quantiles = (F.min(F.when(F.col("share") >= p, F.col("fare"))).alias(name) for name, p in _FARE_QUANTILES.items())
-    return fares.groupBy(*group).agg(F.sum("count").alias("offers"), *quantiles)
+    group = [*MARKET, "carrier_cd"]
+    ranges = {name: F.zeroifnull(F.expr(sql)) for name, sql in _FARE_RANGES.items()}
+    fares = _ranked(offers.groupBy(*group, "fare").count().withColumns(ranges), group, [*ranges, "fare"])
+    share = (F.col("cheaper") + F.col("count")) / F.col("offers")
+    quantiles = (F.min(F.when(share >= p, F.col("fare"))).alias(name) for name, p in _FARE_QUANTILES.items())
+    return fares.groupBy(*group, "offers").agg(*quantiles)
+
+
+def _ranked(counts: DataFrame, group: list[str], levels: list[str]) -> DataFrame:
+    """Add the group's ``offers``, and how many are ``cheaper``: those in the row's range and in the ranges before."""
+    *ranges, own = levels
+    same_range = Window.partitionBy(*group, *ranges)
+    within = counts.withColumn("cheaper", F.sum("count").over(same_range.orderBy(own)) - F.col("count"))
+    if not ranges:
+        return within.withColumn("offers", F.sum("count").over(same_range))
+    totals = _ranked(counts.groupBy(*group, *ranges).agg(F.sum("count").alias("count")), group, ranges)
+    before = totals.select(*group, *ranges, "offers", F.col("cheaper").alias("before"))
+    return within.join(before, [*group, *ranges]).withColumn("cheaper", F.expr("before + cheaper")).drop("before")

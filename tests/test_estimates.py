@@ -68,6 +68,13 @@ def test_fares_too_long_for_a_double_come_back_exactly(spark):
     assert bag(fare_quantiles(requests, responses)) == bag([("AAA", "BBB", "Q1", 20, fares[9], fares[5], fares[1])])
 
 
+def test_quantiles_are_ranked_across_ranges_of_fares(spark):
+    fares = sorted(Decimal(digit * 10**power) / 100 for power in range(18) for digit in (1, 2, 3, 5, 9))
+    requests = frame(spark, "shop_requests", [{"request_id": 1, "origin": "AAA", "destination": "BBB"}])
+    responses = frame(spark, "shop_responses", [(1, march(1), "Q1", fare, None) for fare in fares])
+    assert bag(fare_quantiles(requests, responses)) == bag([("AAA", "BBB", "Q1", 90, fares[8], fares[44], fares[80])])
+
+
 def log_loss(predictions):
     return -sum(math.log(p if outcome else 1 - p) for outcome, p in predictions) / len(predictions)
 
