@@ -9,17 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.functions.text import translate_value
 from feedworks.operators.joins import broadcast_if_small
 
-_MASK_BITS = 63
-
 
 class FareCategories:
     """Attaches category sets to feature codes, and merges those of many codes into one sorted list.
 
-    There are normally only a handful of sets. They are then held as the bits of a number, which
-    Spark merges in its hash aggregation. With more sets than bits they are held as arrays of names.
+    The sets of this hand-kept lookup are numbered, and held as bits in as many 64-bit words as they need,
+    which Spark merges in its hash aggregation.
     ``merged_text`` is the aggregate that lists a group's sets, joined by commas.
     """
 
@@ -32,16 +29,13 @@ class FareCategories:
             .join(group_prefixes.dropna().distinct(), "groupname")
             .join(subgroup_prefixes.dropna().distinct(), "subgroup")
         )
-        some_sets = categories.select("category_set").distinct().limit(_MASK_BITS + 1)
-        names = sorted(row.category_set for row in some_sets.collect())
-        if 0 < len(names) <= _MASK_BITS:
-            sets = F.bit_or(translate_value(F.col("category_set"), {name: 1 << bit for bit, name in enumerate(names)}))
-            present = (F.when(F.expr(f"getbit(bit_or(sets), {bit}) = 1"), name) for bit, name in enumerate(names))
-            self.merged_text = F.concat_ws(",", *present)
-        else:
-            sets = F.collect_set("category_set")
-            self.merged_text = F.array_join(F.sort_array(F.array_distinct(F.flatten(F.collect_set("sets")))), ",")
-        self._by_prefix = broadcast_if_small(reached.groupBy("groupprefix", "subgroupprefix").agg(sets.alias("sets")))
+        names = sorted(row.category_set for row in categories.select("category_set").distinct().collect())
+        number = F.array_position(F.lit(names).cast("array<string>"), F.col("category_set")).cast("int") - 1
+        words = (f"bit_or(if(number div 64 = {word}, 1L << number, 0L))" for word in range(len(names) // 64 + 1))
+        by_prefix = reached.withColumn("number", number).groupBy("groupprefix", "subgroupprefix")
+        self._by_prefix = broadcast_if_small(by_prefix.agg(F.array(*map(F.expr, words)).alias("sets")))
+        is_present = (F.expr(f"getbit(bit_or(sets[{bit // 64}]), {bit % 64}) = 1") for bit in range(len(names)))
+        self.merged_text = F.concat_ws(",", *map(F.when, is_present, names))
 
     def attach(self, coded: DataFrame) -> DataFrame:
         """Add the ``sets`` that each row's feature ``code`` reaches; null if it reaches none."""
