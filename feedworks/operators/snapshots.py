@@ -20,7 +20,6 @@ from feedworks.sources.delimited import WRONG_FIELD_COUNT, plain_lines
 
 MARKER_SUFFIX = ".tag"
 SIDECAR_SUFFIX = ".aud"
-CROWDED_LINES = 1_000
 
 _BUNDLE_NAME = r"\A([^_]+)_[^_]+_([0-9]{14})_REFERENCE\.tar\.gz\z"
 
@@ -168,31 +167,12 @@ def flatten_creatives(members: DataFrame, snapshots: DataFrame) -> DataFrame:
         own_lines = all_lines.where((F.col("member") == member) & (F.size("fields") == len(names)))
         return own_lines.select(*keep, *values).distinct()
 
-    crowded = _crowded_links(all_lines)
     creatives = lines("Creative.txt", _snapshot_columns(snapshots))
     for member, link in _CREATIVE_LINKS.items():
-        partners, key = lines(member, identity), [link, *identity]
-        if link in crowded:
-            creatives = spread_join(creatives, partners, key, keep_unmatched=True)
-        else:
-            creatives = creatives.join(partners, key, "left")
+        creatives = spread_join(creatives, lines(member, identity), [link, *identity], keep_unmatched=True)
     return creatives.select(*_snapshot_columns(snapshots), *CREATIVE.fields)
 
 
-def _crowded_links(lines: DataFrame) -> set[str]:
-    """The linking fields of which some file has one value on many lines. Only their joins are worth salting."""
-
-    def value_of(link: str) -> Column:
-        places = {member: names.index(link) for member, names in _CREATIVE_MEMBERS.items() if link in names}
-        return F.get("fields", translate_value(F.col("member"), places)).alias(link)
-
-    links = list(_CREATIVE_LINKS.values())
-    linked = lines.select(F.xxhash64("bundle", "member").alias("file"), *map(value_of, links))
-    values = linked.unpivot("file", links, "link", "value").dropna()
-    counts = values.groupBy("link", F.xxhash64("file", "value")).count()
-    return {row.link for row in counts.where(F.col("count") > CROWDED_LINES).select("link").distinct().collect()}
-
-
 def _has_all_fields() -> Column:
     field_counts = {member: len(fields) for member, fields in REQUIRED_MEMBERS.items()}
     return F.size("fields") == translate_value(F.col("member"), field_counts)

@@ -82,7 +82,7 @@ def test_lines_become_keyed_rows(spark, warehouse, scratch):
     assert bag(store.findings.read(), "check_name", "occurrences") == bag([("bad_lines", 1), ("repeated_keys", 1)])
 
 
-def test_crowded_files_are_flattened_to_the_same_rows(spark, scratch, monkeypatch):
+def test_crowded_files_are_flattened_whole(spark, scratch):
     lines = snapshot(
         Creative=[*(f"{number},C,name," for number in range(3)), "3,,no campaign,", "4,D,no site,"],
         CampaignSite=[f"C,{number},page" for number in range(600)],
@@ -90,7 +90,18 @@ def test_crowded_files_are_flattened_to_the_same_rows(spark, scratch, monkeypatc
     )
     members = members_frame(spark, {snapshot_name("S", 1): lines})
     accepted = scratch.keep(snapshots.accepted_snapshots(snapshots.validate_bundles(members)))
-    plain = bag(snapshots.flatten_creatives(members, accepted))
-    monkeypatch.setattr(snapshots, "CROWDED_LINES", 2)
-    assert bag(snapshots.flatten_creatives(members, accepted)) == plain
-    assert plain.total() == 4 * 600 + 2
+    flattened = bag(snapshots.flatten_creatives(members, accepted))
+    assert len(flattened) == flattened.total() == 4 * 600 + 2
+
+
+def test_a_campaign_with_short_files_but_many_pairs_is_shared_among_tasks(spark, scratch):
+    lines = snapshot(
+        Creative=[f"{number},C,name," for number in range(900)],
+        CampaignSite=[f"C,{number},page" for number in range(900)],
+        CreativePosition=[f"{number},{place}" for number in range(900) for place in range(5)],
+    )
+    members = members_frame(spark, {snapshot_name("S", 1): lines})
+    accepted = scratch.keep(snapshots.accepted_snapshots(snapshots.validate_bundles(members)))
+    tasks = snapshots.flatten_creatives(members, accepted).selectExpr("spark_partition_id() AS task")
+    sizes = [row["count"] for row in tasks.groupBy("task").count().collect()]
+    assert 3 * max(sizes) < sum(sizes) == 900 * 900 * 5
