@@ -96,16 +96,25 @@ def is_due(manifests: DataFrame) -> Column:
 
 def listed_files(manifests: DataFrame) -> DataFrame:
     """Replace ``content`` by one row per distinct ``file_path`` listed; by a null path if none is."""
-    # Inside a wrapper, text after the closing brace is a syntax error instead of being ignored.
-    parsed = manifests.withColumn("body", F.try_parse_json(F.concat(F.lit('[{"body":'), "content", F.lit("}]"))))
-    folder = F.substr(F.try_variant_get("body", "$[0].body.path", "string"), F.lit(2))
-    paths = F.transform(
-        F.try_variant_get("body", "$[0].body.files", "array<variant>"),
-        lambda entry: F.concat(folder, F.lit("/"), F.try_variant_get(entry, "$.name", "string")),
-    )
-    return parsed.withColumn("file_path", F.explode_outer(F.array_distinct(F.array_compact(paths)))).drop(
-        "content", "body"
-    )
+    folder = F.substr(F.get_json_object("content", "$.path"), F.lit(2))
+    found = F.when(_is_json(F.col("content")), F.get_json_object("content", "$.files[*].name"))
+    parsed = manifests.select("*", once(folder=folder, names=found))
+    # A single name comes without the brackets of a list.
+    names = F.from_json(F.expr("if(startswith(names, '['), names, '[' || names || ']')"), "array<string>")
+    paths = F.transform(names, lambda name: F.concat("folder", F.lit("/"), name))
+    listed = parsed.withColumn("file_path", F.explode_outer(F.array_distinct(F.array_compact(paths))))
+    return listed.drop("content", "folder", "names")
+
+
+def _is_json(text: Column) -> Column:
+    """True if the whole text is one JSON value. Spark's parsers stop after the first and ignore what follows.
+
+    So the text is parsed inside a list that ends with its own hash, which no text can supply by itself.
+    """
+    seal = F.sha2(text, 256)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", strict)
+    return F.get(values, 1) == seal
 
 
 def data_files(manifests: DataFrame, landing: DataFrame) -> DataFrame:

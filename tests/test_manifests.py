@@ -44,6 +44,13 @@ def test_the_highest_stamp_wins_and_a_tie_goes_to_the_lowest_name(spark):
         ('{"path": "/a", "files": [{"name": "x"}]}, {}', [None]),
         ('{"path": "/a", "files": {"name": "x"}}', [None]),
         ('{"files": [{"name": "x"}]}', [None]),
+        ('{"path": "/a", "files": [{"name": "x"}]}, "hour": 1', [None]),
+        ('{"path": "/a", "files": [{"name": "x"}]}}]garbage', [None]),
+        ('{"path": "/a", "files": [{"name": "x"}]}, "seal"]', [None]),
+        ("{'path': '/a', 'files': [{'name': 'x'}]}", [None]),
+        ("", [None]),
+        ('{"hour": 1, "hour": 2, "path": "/a", "files": [{"name": "[x", "size": 1, "size": 2}]}\n', ["a/[x"]),
+        ('{"path": "/a", "files": [{"name": null}, {"name": "\\u00e9\\""}]}', ['a/é"']),
     ],
 )
 def test_only_a_whole_json_object_lists_files(spark, body, paths):
