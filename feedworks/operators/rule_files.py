@@ -136,7 +136,7 @@ def read_records(members: DataFrame) -> DataFrame:
     The header has ``line_id`` 0. The six rule columns are unquoted but otherwise as written, and null
     where the record is too short. An error is a struct of ``field_no`` and ``error_cd``.
     """
-    files = check_names(members).where(F.col("name_status") == "valid").select(*FILE, "content")
+    files = check_names(members).where(F.col("name_status") == "valid").select(*FILE, "line_offset", "content")
     values = {column: unquote(F.get("fields", index)) for index, column in enumerate(RULE_COLUMNS)}
     records = quoted_records(files).select(
         *FILE, F.col("record_no").cast("bigint").alias("line_id"), F.size("fields").alias("field_count"), once(**values)
@@ -265,7 +265,7 @@ def file_verdicts(members: DataFrame, records: DataFrame, failed_references: Dat
         .otherwise("accepted")
     )
     return (
-        check_names(members)
+        check_names(members.where(F.col("line_offset") == 0))
         .join(_file_totals(records), list(FILE), "left")
         .join(reference_counts, list(FILE), "left")
         .select(

@@ -131,8 +131,7 @@ def load_rule_files(
     if store.ledger.version and deliveries.isEmpty():
         return
     with Scratch(store.spark) as scratch:
-        # A quoted field may span lines, so rule files cannot be cut into pieces.
-        unpacked = scratch.keep(archives.unpack_zips(deliveries, piece_bytes=None))
+        unpacked = scratch.keep(archives.unpack_zipped_csv(deliveries))
         members = archives.readable_members(unpacked)
         verdicts, lines, errors = validate_files(members, static_rows, master, earlier_rules, scratch)
         accepted = verdicts.where(F.col("verdict") == "accepted").withColumn("load_ts", moment(run_date))

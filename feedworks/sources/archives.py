@@ -9,6 +9,7 @@ from __future__ import annotations
 import gzip
 import io
 import lzma
+import re
 import sys
 import tarfile
 import zipfile
@@ -56,7 +57,12 @@ _DAMAGE = (
     ValueError,
 )
 
+_QUOTED_FIELD = re.compile(rb'(?<![^,\n])"(?:[^"]++|"")*+"?')
+_RECORD_START = re.compile(rb"^(?!\r?\n|\Z)", re.MULTILINE)
+
 _Entries = list[tuple[str, Callable[[], IO[bytes]]]]
+# Cuts a member into pieces, and says of each how many lines or records it holds.
+_Cutter = Callable[[IO[bytes]], Iterator[tuple[bytes, int]]]
 
 
 def unpack_tars(bundles: DataFrame, piece_bytes: int | None = PIECE_BYTES) -> DataFrame:
@@ -67,12 +73,17 @@ def unpack_tars(bundles: DataFrame, piece_bytes: int | None = PIECE_BYTES) -> Da
     than ``piece_bytes`` is cut at line ends into several rows, so that its size is not limited by memory.
     An archive that cannot be read to its end gives a single row, with a ``fault`` and no member.
     """
-    return _unpack(bundles.where(F.col("file_name").endswith(".tar.gz")), _tar_entries, piece_bytes)
+    return _unpack(bundles, ".tar.gz", _tar_entries, partial(_line_pieces, size=piece_bytes))
 
 
 def unpack_zips(bundles: DataFrame, piece_bytes: int | None = PIECE_BYTES) -> DataFrame:
     """Unpack the ``.zip`` files among ``bundles``, in the same way as ``unpack_tars``."""
-    return _unpack(bundles.where(F.col("file_name").endswith(".zip")), _zip_entries, piece_bytes)
+    return _unpack(bundles, ".zip", _zip_entries, partial(_line_pieces, size=piece_bytes))
+
+
+def unpack_zipped_csv(bundles: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Like ``unpack_zips``, but never cut inside a quoted field. ``line_offset`` counts CSV records."""
+    return _unpack(bundles, ".zip", _zip_entries, partial(_record_pieces, size=piece_bytes))
 
 
 def readable_members(unpacked: DataFrame) -> DataFrame:
@@ -111,23 +122,21 @@ def member_lines(members: DataFrame) -> DataFrame:
     )
 
 
-def _unpack(archives: DataFrame, list_entries: Callable[[bytes], _Entries], piece_bytes: int | None) -> DataFrame:
+def _unpack(bundles: DataFrame, suffix: str, list_entries: Callable[[bytes], _Entries], cut: _Cutter) -> DataFrame:
     def unpack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _in_batches(
             row
             for batch in batches
             for name, content in zip(batch["file_name"], batch["content"], strict=True)
-            for row in _member_rows(name.as_py(), content.as_py(), list_entries, piece_bytes)
+            for row in _member_rows(name.as_py(), content.as_py(), list_entries, cut)
         )
 
     # Packed bytes are cheap to move, and one sender's large archives tend to be stored side by side.
-    spread = archives.select("file_name", "content").repartition("file_name")
+    spread = bundles.where(F.col("file_name").endswith(suffix)).select("file_name", "content").repartition("file_name")
     return spread.mapInArrow(unpack_partition, f"{MEMBER_SCHEMA}, fault string")
 
 
-def _member_rows(
-    bundle: str, packed: bytes, list_entries: Callable[[bytes], _Entries], piece_bytes: int | None
-) -> Iterator[dict]:
+def _member_rows(bundle: str, packed: bytes, list_entries: Callable[[bytes], _Entries], cut: _Cutter) -> Iterator[dict]:
     try:
         entries = list_entries(packed)
     except _DAMAGE as damage:
@@ -139,16 +148,31 @@ def _member_rows(
         identity = {"bundle": bundle, "member": name, "member_no": member_no}
         line_offset = 0
         with open_member() as stream:
-            for piece in _pieces(stream, piece_bytes):
+            for piece, lines in cut(stream):
                 yield {**identity, "line_offset": line_offset, "content": piece.decode("utf-8", "replace")}
-                line_offset += piece.count(b"\n")
+                line_offset += lines
 
 
-def _pieces(stream: IO[bytes], size: int | None) -> Iterator[bytes]:
+def _line_pieces(stream: IO[bytes], size: int | None) -> Iterator[tuple[bytes, int]]:
     """Read a member in pieces that end at line ends. An empty member is one empty piece."""
-    yield stream.read(size) + stream.readline()
-    while piece := stream.read(size):
-        yield piece + stream.readline()
+    piece = stream.read(size) + stream.readline()
+    yield piece, piece.count(b"\n")
+    while piece := stream.read(size) + stream.readline():
+        yield piece, piece.count(b"\n")
+
+
+def _record_pieces(stream: IO[bytes], size: int) -> Iterator[tuple[bytes, int]]:
+    """Read a CSV member in pieces that end at record ends. Each but the last holds at least one record."""
+    held = stream.read(size) + stream.readline()
+    while more := stream.read(max(size, len(held) // 4)) + stream.readline():
+        # With each quoted field blanked out, the line ends that remain are those of records.
+        outline = _QUOTED_FIELD.sub(lambda field: b" " * len(field[0]), held)
+        end = outline.rfind(b"\n") + 1
+        if records := len(_RECORD_START.findall(outline, 0, end)):
+            yield held[:end], records
+            held = held[end:]
+        held += more
+    yield held, 0
 
 
 def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:

@@ -95,10 +95,13 @@ def quoted_records(files: DataFrame) -> DataFrame:
 
     A record ends at LF or CRLF outside quotes, and an empty line is none. A field that starts with
     a quote may hold commas, line breaks and doubled quotes; pass it to ``unquote`` for its value.
+    A long file may come as several rows, each of which says in ``line_offset`` how many records went before.
     """
     all_records = F.regexp_extract_all("content", F.lit(_RECORD), 0)
-    records = files.select(*_file_columns(files), F.posexplode(all_records).alias("record_no", "record"))
-    # Only finding the records needs a file in one task. All further work on a long one is shared.
+    offset = F.col("line_offset") if "line_offset" in files.columns else F.lit(0)
+    found = files.select("*", F.posexplode(all_records).alias("place", "record"))
+    records = found.select(*_file_columns(files), (offset + F.col("place")).alias("record_no"), "record")
+    # Only finding the records needs a piece in one task. All further work on a long one is shared.
     records = records.repartition(*_file_columns(files), F.floor(F.col("record_no") / _RECORDS_PER_BLOCK))
     record = F.col("record")
     fields = F.when(

@@ -5,13 +5,15 @@ from __future__ import annotations
 import csv
 import io
 from datetime import date
+from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from feedworks.sources.archives import unpack_zipped_csv, unpack_zips
 from feedworks.sources.delimited import detect_types, parse_plain, quoted_records, unquote
-from tests.support import bag, frame, text
+from tests.support import bag, frame, pack_zip, text
 
 
 def files(spark, *contents):
@@ -62,3 +64,12 @@ def test_very_long_fields_and_records_are_read_whole(spark):
     value = 'a"\n' * 100_000
     quoted = '"' + value.replace('"', '""') + '"'
     assert read_quoted(spark, [quoted + ",x" * 50_000]) == [(0, 0, [value, *["x"] * 50_000])]
+
+
+def test_a_zipped_file_in_pieces_has_the_records_of_the_whole_file(spark):
+    rng = Random(1)
+    members = {f"{number}.csv": "".join(rng.choices('aé,,"\n\n\r', k=rng.choice([0, 600]))) for number in range(30)}
+    files = frame(spark, "bundle_files", [("a.zip", None, pack_zip(members))])
+    pieces, whole = unpack_zipped_csv(files, piece_bytes=8), unpack_zips(files, piece_bytes=None)
+    assert pieces.count() > 10 * len(members) == 10 * pieces.where("line_offset = 0").count()
+    assert sorted(quoted_records(pieces).collect()) == sorted(quoted_records(whole).collect())
