@@ -88,9 +88,13 @@ def read_strict_csv(spark: SparkSession, path: str, schema: str | StructType, li
     """Read CSV files by position, skipping one header row each. A malformed row fails the read.
 
     Values come back exactly as written: an empty field is null and a quoted empty field is ``''``.
+    A large file is read by several tasks, unless a value holds a line break. A task that starts in the
+    middle of such a file could not tell where a record begins.
     """
+    lines = spark.read.text(path, lineSep=line_end)
+    has_breaks = not lines.where(r"""regexp_count(value, '"') % 2 = 1 OR value RLIKE '[\r\n]'""").isEmpty()
     # With the default null marker Spark would read a quoted empty field as null too.
-    options = {**CSV_DIALECT, "nullValue": "\0\0", "multiLine": "true", "lineSep": line_end, "mode": "FAILFAST"}
+    options = {**CSV_DIALECT, "nullValue": "\0\0", "multiLine": has_breaks, "lineSep": line_end, "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**options).csv(path)
 
 

@@ -13,7 +13,7 @@ from feedworks.plans.optin import OptinStore
 from feedworks.plans.priming import prime_optin_state
 from feedworks.sources import files
 from feedworks.sources.feeds import EVENTS, LABELS
-from tests.support import bag, data_files, epoch, event, frame, label, march, text
+from tests.support import bag, configured, data_files, epoch, event, frame, label, march, text
 
 
 def test_listing_includes_empty_markers_and_awkward_names(spark, tmp_path):
@@ -74,6 +74,16 @@ def test_csv_values_come_back_unchanged(spark, tmp_path):
     assert bag(files.read_strict_csv(spark, str(tmp_path / "csv"), schema)) == bag(rows)
 
 
+def test_a_large_csv_file_without_line_breaks_in_its_values_is_read_by_several_tasks(spark, tmp_path):
+    values = [" a\t", "a,b", '"', 'a""b', "\\", '\\"', "#a", "", " ", None, "null", "é"]
+    schema, rows = "a string, n int, b string", [(value, number, value) for value in values for number in range(500)]
+    frame(spark, schema, rows).coalesce(1).write.options(**files.CSV_DIALECT).csv(str(tmp_path / "csv"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        read = files.read_strict_csv(spark, str(tmp_path / "csv"), schema).withColumn("task", F.spark_partition_id())
+        assert bag(read, "a", "n", "b") == bag(rows)
+        assert len(bag(read, "task")) > 4
+
+
 @pytest.mark.parametrize("malformed", ["x,1,f.csv,2024-03-01 00:00:00", "2,1,f.csv", "2,1,f.csv,2024-03-01 00:00:00,x"])
 def test_a_malformed_row_fails_the_load_and_keeps_the_old_tables(spark, tmp_path, warehouse, malformed):
     store, good = OptinStore(spark, warehouse), "1,1,f.csv,2024-03-01 00:00:00"
