@@ -63,6 +63,9 @@ class Dimension:
         )
 
 
+ADVERTISER = Dimension(
+    "advertiser", "Advertiser.txt", key=("advertiser_cd",), attributes=("advertiser_name", "category_cd")
+)
 CAMPAIGN = Dimension(
     "campaign", "Campaign.txt", key=("campaign_id",), attributes=("campaign_cd", "campaign_name", "insertion_order_cd")
 )
@@ -80,8 +83,14 @@ CREATIVE = Dimension(
     key=("creative_id", "campaign_cd", "site_cd", "page_cd", "position_cd"),
     attributes=("creative_name", "click_url"),
 )
+INSERTION_ORDER = Dimension(
+    "insertion_order",
+    "InsertionOrder.txt",
+    key=("insertion_order_cd",),
+    attributes=("insertion_order_name", "owning_advertiser_cd", "reseller_name"),
+)
 DIMENSIONS = (
-    Dimension("advertiser", "Advertiser.txt", key=("advertiser_cd",), attributes=("advertiser_name", "category_cd")),
+    ADVERTISER,
     CAMPAIGN,
     Dimension(
         "campaign_targeting",
@@ -90,12 +99,7 @@ DIMENSIONS = (
     ),
     CATEGORIES,
     CREATIVE,
-    Dimension(
-        "insertion_order",
-        "InsertionOrder.txt",
-        key=("insertion_order_cd",),
-        attributes=("insertion_order_name", "owning_advertiser_cd", "reseller_name"),
-    ),
+    INSERTION_ORDER,
     Dimension(
         "searchterm_targeting_vars",
         "SearchtermTargetingVars.txt",

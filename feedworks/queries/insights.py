@@ -6,14 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedworks.operators import facts, insights, intervals, models
+from feedworks.operators import attribution, facts, hierarchy, insights, intervals, models, snapshots
 from feedworks.queries.deliveries import manifest_data_files
 from feedworks.queries.events import due_auctions
 from feedworks.queries.optin import last_action_wins
 from feedworks.queries.reseller import agency_directory
 from feedworks.queries.shopping import requests_and_responses
 from feedworks.scratch import Scratch
-from feedworks.sources.tables import read_table
+from feedworks.sources.tables import read_staged, read_table
 
 # The models learn from the days before this one.
 SCORE_FROM = date(2024, 3, 11)
@@ -28,6 +28,21 @@ def campaign_asof_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return intervals.delivery_by_order(seconds, read_table(spark, folder, "campaign_history"))
 
 
+def advertiser_delivery_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery by insertion order, advertiser, category and source, and in total, under the current dimensions."""
+    scratch, members = Scratch(spark), read_staged(spark, folder, "snapshot")
+    # The open versions of a source are the rows of its last accepted snapshot, so no history is built.
+    latest = scratch.keep(snapshots.accepted_snapshots(snapshots.validate_bundles(members)).where("next_stamp IS NULL"))
+    current = scratch.keep(snapshots.snapshot_rows(members, latest, hierarchy.ROLLUP_DIMENSIONS))
+    return hierarchy.delivery_rollup(due_auctions(spark, folder), hierarchy.campaign_owners(current))
+
+
+def click_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each campaign's daily first, repeated and orphaned clicks, and the mean delay from impression to first click."""
+    files = Scratch(spark).keep(manifest_data_files(spark, folder))
+    return attribution.click_attribution(facts.listed_events(read_table(spark, folder, "ad_events"), files))
+
+
 def campaign_delivery_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's daily delivery beside that of the day before and the week before."""
     return insights.delivery_trend(due_auctions(spark, folder))
@@ -62,7 +77,7 @@ def frequent_label_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def market_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimates of the low, middle and high fare that each carrier offers in each market."""
+    """The low, middle and high fare that each carrier offers in each market."""
     return insights.fare_quantiles(*requests_and_responses(spark, folder))
 
 
