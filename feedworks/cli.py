@@ -4,21 +4,20 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime
 from importlib import import_module
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedworks.operators import audit, manifests
 from feedworks.operators.optin import master_of
-from feedworks.plans import avro_staging, daily, dimension_load, event_load, optin, priming
+from feedworks.plans import avro_staging, daily, dimension_load, event_load, optin, optin_cycle, priming
 from feedworks.plans.reseller_extract import ResellerInputs, ResellerStore, send_extracts
 from feedworks.plans.shopping_feed import ShoppingStore, publish_days
 from feedworks.session import build_session
-from feedworks.sinks.tables import Table
-from feedworks.sources.feeds import FEEDS, AvroFeeds
-from feedworks.sources.files import read_bundle_folder, read_landing_folder
+from feedworks.sinks.tables import VersionedTable
+from feedworks.sources.feeds import FEEDS
 from feedworks.sources.lookups import read_lookup
 from feedworks.sources.tables import SCHEMAS, read_staged, read_table, staged_members, stream_table
 from feedworks.streaming.dimensions import ContinuousHistory
@@ -35,14 +34,17 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "run-date": {"required": True, "type": date.fromisoformat, "help": "date of the run, yyyy-MM-dd"},
     "landing": {"help": "folder of manifests, Avro files and lookups, in place of their input tables"},
     "inbox": {"help": "folder of archives and markers, in place of the table bundle_files"},
+    "unpacked-snapshots": {"action": "store_true", "help": "take snapshots from staged_files, not from archives"},
     "arrived-before": {"type": datetime.fromisoformat, "help": "ignore deliveries from this UTC time on"},
     "dates": {"required": True, "nargs": "+", "type": date.fromisoformat, "help": "the dates to reload"},
     "since": {"type": date.fromisoformat, "help": "catch up from this run date"},
     "first-run": {"required": True, "type": date.fromisoformat, "help": "date of the very first daily run"},
     "reseller": {"required": True, "nargs": "+", "help": "exact names of the resellers"},
     "no-extract": {"action": "store_true", "help": "do not write the vendor extract"},
-    "first": {"type": date.fromisoformat, "default": date.min, "help": "first shopping day"},
-    "last": {"type": date.fromisoformat, "default": date.max, "help": "last shopping day"},
+    "vendor-limit": {"type": int, "default": optin.OptinSettings.vendor_limit, "help": "most vendors per agency"},
+    "history-days": {"type": int, "default": optin.OptinSettings.history_days, "help": "days of refresh history kept"},
+    "first": {"type": date.fromisoformat, "default": date.min, "help": "first day of the period"},
+    "last": {"type": date.fromisoformat, "default": date.max, "help": "last day of the period"},
     "redo": {"action": "store_true", "help": "publish finished days again"},
     "files": {"required": True, "help": "folder of the delivered files"},
     "delivery": {"required": True, "help": "name under which the delivery counts once"},
@@ -61,26 +63,30 @@ def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
     return register
 
 
-def _landing(spark: SparkSession, args: Arguments) -> DataFrame:
-    return read_landing_folder(spark, args.landing) if args.landing else read_table(spark, args.input, "landing_files")
+def _sources(spark: SparkSession, args: Arguments) -> daily.Sources:
+    given = {field.name: getattr(args, field.name) for field in fields(daily.Sources) if field.name in args}
+    return daily.Sources(spark, args.input, **given)
 
 
-def _bundles(spark: SparkSession, args: Arguments) -> DataFrame:
-    return read_bundle_folder(spark, args.inbox) if args.inbox else read_table(spark, args.input, "bundle_files")
+def _optin_settings(args: Arguments) -> optin.OptinSettings:
+    return optin.OptinSettings(args.vendor_limit, args.history_days)
 
 
-def _event_inputs(spark: SparkSession, args: Arguments) -> event_load.EventInputs:
-    reports = read_staged(spark, args.input, "report")
-    if not args.landing:
-        return event_load.EventInputs.from_tables(spark, args.input, reports)
-    placements = read_table(spark, args.input, "placements")
-    return event_load.EventInputs(_landing(spark, args), AvroFeeds(spark, args.landing), placements, reports)
+_DAILY_OPTIONS = ("input", "run-date", "reseller", "since", "landing", "inbox", "unpacked-snapshots", "arrived-before")
+_OPTIN_OPTIONS = ("vendor-limit", "history-days")
 
 
-@_command("daily", "input", "run-date", "reseller", "since")
+@_command("daily", *_DAILY_OPTIONS, *_OPTIN_OPTIONS)
 def _daily(spark: SparkSession, args: Arguments) -> None:
     """Run the six daily jobs."""
-    daily.run_daily_jobs(spark, args.input, args.output, args.run_date, args.reseller, args.since)
+    sources, settings = _sources(spark, args), _optin_settings(args)
+    daily.DailyRun(sources, args.output, args.run_date, args.reseller, args.since, settings).run_all()
+
+
+@_command("daily-ads", *_DAILY_OPTIONS)
+def _daily_ads(spark: SparkSession, args: Arguments) -> None:
+    """Load events and dimensions, and send the resellers every unsent date."""
+    daily.DailyRun(_sources(spark, args), args.output, args.run_date, args.reseller, args.since).run_ads()
 
 
 @_command("findings", "run-date")
@@ -92,38 +98,38 @@ def _findings(spark: SparkSession, args: Arguments) -> None:
 @_command("event-load", "input", "run-date", "landing", "arrived-before")
 def _event_load(spark: SparkSession, args: Arguments) -> None:
     """Load new days into the daily fact, restate those with late or resent files, and print the reconciliation."""
-    inputs, store = _event_inputs(spark, args), event_load.FactStore(spark, args.output)
-    visible = inputs.as_of(args.arrived_before) if args.arrived_before else inputs
-    loaded = event_load.load_events(visible, store, args.run_date)
-    report = audit.reconciliation(store.audit.read())
-    report.where(report.report_dt.isin(loaded)).orderBy("report_dt", "days_back").show(3 * len(loaded))
+    store = event_load.FactStore(spark, args.output)
+    event_load.load_events(_sources(spark, args).events(), store, args.run_date)
+    report = store.reconciliation.read()
+    report.where(report.load_dt == args.run_date).orderBy("report_dt", "days_back").show(3 * event_load.DAYS_PER_LOAD)
 
 
 @_command("event-backfill", "input", "run-date", "dates", "landing")
 def _event_backfill(spark: SparkSession, args: Arguments) -> None:
     """Reload the named dates of the daily fact."""
-    event_load.backfill(_event_inputs(spark, args), event_load.FactStore(spark, args.output), args.run_date, args.dates)
+    store = event_load.FactStore(spark, args.output)
+    event_load.backfill(_sources(spark, args).events(), store, args.run_date, args.dates)
 
 
 @_command("day-control", "input", "run-date", "first-run", "landing")
 def _day_control(spark: SparkSession, args: Arguments) -> None:
     """Bring the day control table through all daily runs up to the run date."""
     store = event_load.FactStore(spark, args.output)
-    event_load.catch_up_day_control(_landing(spark, args), store, args.first_run, args.run_date)
+    event_load.catch_up_day_control(_sources(spark, args).landing_files(), store, args.first_run, args.run_date)
 
 
 @_command("fix-city-codes", "input", "run-date", "landing")
 def _fix_city_codes(spark: SparkSession, args: Arguments) -> None:
     """Correct city codes in the stored fact."""
-    fixes = read_lookup(_landing(spark, args), "city_fixes")
+    fixes = read_lookup(_sources(spark, args).landing_files(), "city_fixes")
     event_load.correct_city_codes(event_load.FactStore(spark, args.output), fixes, args.run_date)
 
 
-@_command("dimension-load", "input", "run-date", "inbox")
+@_command("dimension-load", "input", "run-date", "inbox", "unpacked-snapshots")
 def _dimension_load(spark: SparkSession, args: Arguments) -> None:
     """Apply new snapshots to the eight history tables."""
     store = dimension_load.HistoryStore(spark, args.output)
-    dimension_load.load_dimensions(_bundles(spark, args), store, args.run_date)
+    _sources(spark, args).load_dimensions(store, args.run_date)
 
 
 @_command("purge-history", "run-date")
@@ -135,43 +141,50 @@ def _purge_history(spark: SparkSession, args: Arguments) -> None:
 @_command("merge-campaign-history", "input")
 def _merge_campaign_history(spark: SparkSession, args: Arguments) -> None:
     """Merge the latest unpacked snapshots into the campaign history."""
-    target = Table(spark, f"{args.output}/dimensions/campaign_history", SCHEMAS["campaign_history"])
-    stored = target.read() if target.version else read_table(spark, args.input, "campaign_history")
+    target = VersionedTable(spark, f"{args.output}/dimensions/campaign_history", SCHEMAS["campaign_history"])
+    stored = current.read() if (current := target.current()) else read_table(spark, args.input, "campaign_history")
     dimension_load.merge_campaign_history(stored, read_staged(spark, args.input, "snapshot"), target)
 
 
-@_command("optin-load", "input", "run-date", "inbox", "no-extract")
+@_command("optin-load", "input", "run-date", "inbox", "no-extract", *_OPTIN_OPTIONS)
 def _optin_load(spark: SparkSession, args: Arguments) -> None:
     """Validate and log new rule files, and publish the vendor list."""
-    master = daily.delivered_master(spark, args.input, args.run_date)
-    store = daily.optin_store(spark, args.input, args.output)
-    static_rows = daily.static_rows(store, args.input)
-    optin.load_rule_files(
-        _bundles(spark, args), static_rows, master, store, args.run_date, write_extract=not args.no_extract
-    )
+    sources = _sources(spark, args)
+    master, store = sources.delivered_master(args.run_date), sources.optin_store(args.output)
+    inputs = sources.bundle_files(), sources.static_rows(store), master
+    optin.load_rule_files(*inputs, store, args.run_date, _optin_settings(args), write_extract=not args.no_extract)
 
 
-@_command("optin-refresh", "input", "run-date", "no-extract")
+@_command("optin-refresh", "input", "run-date", "no-extract", *_OPTIN_OPTIONS)
 def _optin_refresh(spark: SparkSession, args: Arguments) -> None:
     """Bring the vendor list in line with the day's agency master."""
-    master = daily.delivered_master(spark, args.input, args.run_date)
-    store = daily.optin_store(spark, args.input, args.output)
-    optin.refresh(store.rule_log.read(), master, store, args.run_date, write_extract=not args.no_extract)
+    sources, settings = _sources(spark, args), _optin_settings(args)
+    master, store = sources.delivered_master(args.run_date), sources.optin_store(args.output)
+    optin.refresh(store.rule_log.read(), master, store, args.run_date, settings, write_extract=not args.no_extract)
+
+
+@_command("optin-cycle", "input", "first", "last", "inbox", *_OPTIN_OPTIONS)
+def _optin_cycle(spark: SparkSession, args: Arguments) -> None:
+    """Load and refresh for each unfinished day of a period, and record when each vendor was listed and sent."""
+    sources = _sources(spark, args)
+    store = sources.optin_store(args.output)
+    inputs = sources.bundle_files(), sources.static_rows(store), sources.table("agency_master")
+    optin_cycle.run_cycle(*inputs, store, args.first, args.last, _optin_settings(args))
 
 
 @_command("reseller-extract", "input", "run-date", "reseller", "since")
 def _reseller_extract(spark: SparkSession, args: Arguments) -> None:
-    """Send resellers their extracts of the stored fact."""
-    inputs = ResellerInputs.from_tables(spark, args.input, event_load.FactStore(spark, args.output).read_fact())
+    """Send resellers their extracts of the stored fact, by the stored dimensions."""
+    inputs = ResellerInputs.from_warehouse(spark, args.input, args.output)
     for reseller in args.reseller:
         send_extracts(inputs, ResellerStore(spark, args.output, reseller), args.run_date, args.since)
 
 
-@_command("shopping-feed", "input", "run-date", "first", "last", "redo")
+@_command("shopping-feed", "input", "run-date", "first", "last", "redo", "landing")
 def _shopping_feed(spark: SparkSession, args: Arguments) -> None:
     """Publish the feeds and carrier extracts of the ready shopping days."""
     tables = (read_table(spark, args.input, name) for name in ("shop_requests", "shop_responses"))
-    lookups, store = daily.shopping_lookups(spark, args.input, args.output), ShoppingStore(spark, args.output)
+    lookups, store = _sources(spark, args).shopping_lookups(args.output), ShoppingStore(spark, args.output)
     publish_days(*tables, lookups, store, args.run_date, first=args.first, last=args.last, redo=args.redo)
 
 
@@ -198,13 +211,13 @@ def _prime_optin(spark: SparkSession, args: Arguments) -> None:
 @_command("prime-extract-audit", "input", "run-date", "landing")
 def _prime_extract_audit(spark: SparkSession, args: Arguments) -> None:
     """Append an older system's record of sent extracts to the extract audit."""
-    priming.append_audit_history(_landing(spark, args), args.output, args.run_date)
+    priming.append_audit_history(_sources(spark, args).landing_files(), args.output, args.run_date)
 
 
 @_command("onboard-shopping", "input", "landing")
 def _onboard_shopping(spark: SparkSession, args: Arguments) -> None:
     """Replace the seven lookup tables of the shopping feed."""
-    priming.onboard_shopping(_landing(spark, args), args.output)
+    priming.onboard_shopping(_sources(spark, args).landing_files(), args.output)
 
 
 @_command("stage-avro", "files")
@@ -239,8 +252,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
             fact = ContinuousFact(spark, root, lambda: event_load.EventInputs.from_tables(spark, args.input))
             query = fact.start(arriving("landing_files"), args.every)
         case "delivery":
-            files = manifests.data_files(manifests.parse_manifests(stored("landing_files")), stored("landing_files"))
-            query = HourlyDelivery(spark, root).start(arriving("ad_events"), files, args.every)
+            hours = HourlyDelivery(spark, root, lambda: stored("landing_files"))
+            query = hours.start(arriving("ad_events"), args.every)
         case "history":
             members = staged_members(arriving("staged_files"), "snapshot")
             query = ContinuousHistory(spark, root).start(members, args.every)

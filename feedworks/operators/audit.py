@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedworks.operators.ordering import distinct_days
 from feedworks.sources.delimited import parse_plain
 
 AUDIT_FIGURES = (
@@ -98,3 +99,18 @@ def reconciliation(audit: DataFrame, days_back: Sequence[int] = (0, 1, 7)) -> Da
         .fillna(False)
         .select("report_dt", "days_back", *figures.columns, "status")
     )
+
+
+def corrections(archive: DataFrame, fact: DataFrame) -> DataFrame:
+    """The groups by date, campaign and agency whose figures differ between the archived and the current rows.
+
+    Only the restated dates of the fact are read. Both sides are summed in one aggregation, without a join.
+    """
+    restated = fact.where(F.col("transaction_dt").isin(sorted(distinct_days(archive, "transaction_dt"))))
+    group, measures = ("transaction_dt", "campaign_id", "pcc"), ("impressions", "clicks")
+    old, new = (rows.select(*group, *measures) for rows in (archive, restated))
+    sides = old.withColumn("side", F.lit("old")).union(new.withColumn("side", F.lit("new")))
+    change = "CASE WHEN every(side = 'new') THEN 'added' WHEN every(side = 'old') THEN 'removed' ELSE 'changed' END"
+    sums = (f"sum(if(side = '{side}', {name}, 0)) AS {side}_{name}" for name in measures for side in ("old", "new"))
+    compared = sides.groupBy(*group).agg(F.expr(change).alias("change"), *map(F.expr, sums))
+    return compared.where("old_impressions != new_impressions OR old_clicks != new_clicks")

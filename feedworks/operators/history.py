@@ -7,6 +7,7 @@ snapshots, sources and dimensions cost one shuffle, and no window is longer than
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
@@ -26,15 +27,18 @@ from feedworks.sources.delimited import WRONG_FIELD_COUNT, Parsed, plain_lines
 RETENTION_MONTHS = 37
 
 VALIDITY = ("effective_ts", "discontinue_ts")
-# The stamps of the snapshots that opened and closed a version; null for what an older system did.
-LINEAGE = ("opened_stamp", "closed_stamp")
-VERSION_SCHEMA = "effective_ts timestamp_ntz, discontinue_ts timestamp_ntz, opened_stamp bigint, closed_stamp bigint"
-HISTORY_SCHEMA = f"source_cd string, dimension string, business_key string, attributes string, {VERSION_SCHEMA}"
+# The stamps of the snapshots that opened and closed a version; null for what an older system did. A version
+# that such a system left open also has the end that it was given, and the stamp that first reopened it.
+LINEAGE = ("opened_stamp", "closed_stamp", "primed_end", "reopened_stamp")
+VERSION_COLUMNS = (*VALIDITY, *LINEAGE)
+VERSION_SCHEMA = """
+    effective_ts timestamp_ntz, discontinue_ts timestamp_ntz, opened_stamp bigint, closed_stamp bigint,
+    primed_end timestamp_ntz, reopened_stamp bigint"""
 
 
-def _sightings(*tie_breaks: str) -> WindowSpec:
+def _sightings() -> WindowSpec:
     # The business key leads because it makes the sort's prefix comparison decisive.
-    return Window.partitionBy("business_key", "dimension", "source_cd").orderBy("sequence", *tie_breaks)
+    return Window.partitionBy("business_key", "dimension", "source_cd").orderBy("sequence")
 
 
 def snapshot_changes(rows: DataFrame) -> DataFrame:
@@ -65,31 +69,21 @@ def snapshot_changes(rows: DataFrame) -> DataFrame:
     )
 
 
-def trace_versions(rows: DataFrame, *, repair: bool = True, carried_over: DataFrame | None = None) -> DataFrame:
+def trace_versions(rows: DataFrame, *, repair: bool = True) -> DataFrame:
     """Follow every key through the snapshots. Pass the result to ``versions`` or ``reopened_versions``.
 
     With ``repair``, a key of a repairable dimension that is absent from a single snapshot counts as
-    having been there. ``carried_over`` are sightings for the versions that were open beforehand.
+    having been there. A version ``is_leading`` if it starts early enough to continue one from before.
     """
-    sightings = rows.select(
-        *ROW_KEY,
-        "attributes",
-        "sequence",
-        "stamp",
-        "next_stamp",
-        F.lit(None).cast("timestamp_ntz").alias("effective_ts"),
-        F.col("stamp").alias("opened_stamp"),
-    )
-    if carried_over is not None:
-        sightings = sightings.unionByName(carried_over.select(*sightings.columns))
-    window = _sightings("effective_ts", "attributes")
+    window = _sightings()
     repairable = [dimension.name for dimension in DIMENSIONS if repair and dimension.repairable]
     # How many snapshots on a key's next sighting may be, without the key having been deleted in between.
     reach = F.when(F.col("dimension").isin(repairable), 2).otherwise(1)
     step_back = F.col("sequence") - F.lag("sequence").over(window)
     step = F.lead("sequence").over(window) - F.col("sequence")
-    linked = sightings.withColumns(
+    linked = rows.select(*ROW_KEY, "attributes", "sequence", "stamp", "next_stamp").withColumns(
         {
+            "is_leading": step_back.isNull() & (F.col("sequence") <= reach),
             "is_continuation": (step_back <= reach) & (F.lag("attributes").over(window) == F.col("attributes")),
             "is_last": ~((step <= reach) & F.lead("attributes").over(window).eqNullSafe(F.col("attributes"))),
             "closed_stamp": F.when(step <= reach, F.lead("stamp").over(window)).otherwise(F.col("next_stamp")),
@@ -97,27 +91,64 @@ def trace_versions(rows: DataFrame, *, repair: bool = True, carried_over: DataFr
         }
     )
     # A version's start is carried forward from its first sighting to its last, which knows its end.
-    opening = F.when(~F.col("is_continuation").eqNullSafe(True), F.struct("effective_ts", "opened_stamp"))
+    opening = F.when(~F.col("is_continuation").eqNullSafe(True), F.struct("stamp", "is_leading"))
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = {
+        "opening": F.last(opening, ignorenulls=True).over(so_far),
+        "reopened_stamp": F.min(F.when(F.col("is_reopened"), F.col("closed_stamp"))).over(so_far),
+    }
     return (
-        linked.withColumn("opening", F.last(opening, ignorenulls=True).over(so_far))
+        linked.withColumns(carried)
         .where(F.col("is_last") | F.col("is_reopened"))
         .select(
             *ROW_KEY,
             "attributes",
-            F.coalesce("opening.effective_ts", stamp_time(F.col("opening.opened_stamp"))).alias("effective_ts"),
-            "opening.opened_stamp",
+            stamp_time(F.col("opening.stamp")).alias("effective_ts"),
+            F.col("opening.stamp").alias("opened_stamp"),
             "closed_stamp",
+            F.lit(None).cast("timestamp_ntz").alias("primed_end"),
+            "reopened_stamp",
+            "opening.is_leading",
             "is_last",
             F.when(F.col("is_reopened"), F.col("next_stamp")).alias("absent_stamp"),
         )
     )
 
 
+def continue_trace(trace: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Join a trace to the ``earlier`` versions, which were open before the snapshot with their ``first_stamp``.
+
+    Each of them is compared by itself with its key's leading version. If they are equal it lives on as that
+    version, and otherwise it ends where that one starts. Without one it ends at the first snapshot.
+    """
+    identity = ("effective_ts", "opened_stamp", "primed_end")
+    heirs = earlier.select(*ROW_KEY, "attributes", F.lit(True).alias("is_leading"), F.struct("*").alias("heir"))
+    inherited = {name: F.when(F.isnull("heir"), F.col(name)).otherwise(F.col(f"heir.{name}")) for name in identity}
+    # The stamp at which a key that the first snapshot lacked is back.
+    returned = F.when(F.col("opened_stamp") > F.col("heir.first_stamp"), F.col("opened_stamp"))
+    continued = trace.join(heirs, [*ROW_KEY, "attributes", "is_leading"], "left").withColumns(
+        inherited | {"reopened_stamp": F.least("heir.reopened_stamp", returned, "reopened_stamp")}
+    )
+    leaders = trace.where("is_leading AND is_last").select(*ROW_KEY, "attributes", "opened_stamp")
+    ended = heirs.select(*ROW_KEY, "heir").join(leaders, list(ROW_KEY), "left").select(
+        *ROW_KEY,
+        *(f"heir.{name}" for name in ("attributes", *identity, "reopened_stamp")),
+        F.coalesce("opened_stamp", "heir.first_stamp").alias("closed_stamp"),
+        F.lit(False).alias("is_leading"),
+        (~F.col("attributes").eqNullSafe(F.col("heir.attributes"))).alias("is_last"),
+        F.when(returned.isNotNull(), F.col("heir.first_stamp")).alias("absent_stamp"),
+    )
+    return continued.drop("heir").unionByName(ended.where("is_last OR absent_stamp IS NOT NULL"))
+
+
 def versions(trace: DataFrame) -> DataFrame:
     """One row per version, valid from ``effective_ts`` up to but not including ``discontinue_ts``."""
-    discontinue_ts = F.coalesce(stamp_time(F.col("closed_stamp")), moment(OPEN_END)).alias("discontinue_ts")
-    return trace.where("is_last").select(*ROW_KEY, "attributes", "effective_ts", discontinue_ts, *LINEAGE)
+    untouched_end = F.when(F.isnull("reopened_stamp"), F.col("primed_end"))
+    ends = {
+        "discontinue_ts": F.coalesce(stamp_time(F.col("closed_stamp")), untouched_end, moment(OPEN_END)),
+        "reopened_stamp": F.when(F.col("primed_end").isNotNull(), F.col("reopened_stamp")),
+    }
+    return trace.where("is_last").withColumns(ends).select(*ROW_KEY, "attributes", *VERSION_COLUMNS)
 
 
 def reopened_versions(trace: DataFrame) -> DataFrame:
@@ -133,17 +164,25 @@ def reopened_versions(trace: DataFrame) -> DataFrame:
 class Replay(NamedTuple):
     """How to bring stored history in line with the bundles that are accepted now.
 
-    ``restarts`` has a row for each source that changes: the stamp to ``undo_from``, and the
-    ``first_stamp`` of the ``snapshots`` that are to be applied after that.
+    ``restarts`` has a row for each source that changes: the stamp to ``undo_from``, and the ``first_stamp``
+    of the ``snapshots`` that are to be applied after that. ``runs`` stored their members, each from the
+    stamp given. ``earliest_undone`` is the oldest applied snapshot that is undone, if any is.
     """
 
     restarts: DataFrame
     snapshots: DataFrame
-    earliest_stamp: int
+    runs: dict[str, int]
+    earliest_undone: int | None
+
+    def rows(self, members_of_run: Callable[[str], DataFrame]) -> DataFrame:
+        """Parse the snapshots from stored members that have a ``stamp``. Other runs and older files are skipped."""
+        members = union_all(members_of_run(run).where(F.col("stamp") >= stamp) for run, stamp in self.runs.items())
+        return snapshot_rows(members.drop("stamp"), self.snapshots)
 
-    def rows(self, members: DataFrame) -> DataFrame:
-        """Parse the snapshots from stored ``members`` with a ``stamp``. Older files of that table are skipped."""
-        return snapshot_rows(members.where(F.col("stamp") >= self.earliest_stamp).drop("stamp"), self.snapshots)
+    def affected(self, history: DataFrame, is_open_row: Column) -> DataFrame:
+        """The versions that the replay may change, with their source's restart: open ones, and those closed since."""
+        recent = history.where(is_open_row | (F.col("closed_stamp") >= F.lit(self.earliest_undone)))
+        return recent.join(self.restarts, "source_cd").where(is_open_row | F.expr("closed_stamp >= undo_from"))
 
 
 def mark_replay(verdicts: DataFrame) -> DataFrame:
@@ -161,43 +200,44 @@ def mark_replay(verdicts: DataFrame) -> DataFrame:
     return verdicts.withColumn("first_change", first_change).withColumn("undo_from", undo_from).drop("first_change")
 
 
-def plan_replay(marked: DataFrame) -> Replay | None:
-    """Turn the stored result of ``mark_replay`` into the work that is to be done, if there is any."""
-    earliest_stamp = marked.agg(F.min("undo_from")).first()[0]
-    if earliest_stamp is None:
-        return None
-    is_replayed = (F.col("verdict") == "accepted") & (F.col("stamp") >= F.col("undo_from"))
-    restarts = (
-        marked.where(F.col("undo_from").isNotNull())
-        .groupBy("source_cd", "undo_from")
-        .agg(F.min(F.when(is_replayed, F.col("stamp"))).alias("first_stamp"))
-    )
-    return Replay(restarts, accepted_snapshots(marked.where(is_replayed)), earliest_stamp)
+def hold_back(marked: DataFrame) -> DataFrame:
+    """Leave a source unchanged, and say that it ``is_held``, while a rejected bundle would take back applied days.
 
+    A stray marker or a damaged resend then unpublishes nothing.
+    """
+    source, day = Window.partitionBy("source_cd"), F.col("snapshot_dt")
+    stops_on = F.min(F.when(F.col("verdict") == "rejected", day)).over(source)
+    is_held = (stops_on <= F.max(F.when(F.col("was_applied"), day)).over(source)).eqNullSafe(True)
+    return marked.withColumn("is_held", is_held).withColumn("undo_from", F.when(~F.col("is_held"), F.col("undo_from")))
 
-class Rewound(NamedTuple):
-    """History before a replay: the versions that it cannot change, and sightings for those that it can."""
 
-    settled: DataFrame
-    carried_over: DataFrame
+def plan_replay(marked: DataFrame) -> Replay | None:
+    """Turn the stored result of ``mark_replay`` into the work that is to be done, if there is any.
 
+    Each bundle must name, as ``kept_in``, the runs that stored its members.
+    """
+    involved = marked.where(F.col("stamp") >= F.col("undo_from"))
+    is_accepted, undone_stamp = F.col("verdict") == "accepted", F.when(F.col("was_applied"), F.col("stamp"))
+    by_run = involved.where(is_accepted | F.col("was_applied")).withColumn("run", F.explode("kept_in")).groupBy("run")
+    runs = by_run.agg(F.min("stamp").alias("stamp"), F.min(undone_stamp).alias("undone")).collect()
+    if not runs:
+        return None
+    first_stamp = F.min(F.when(is_accepted, F.col("stamp"))).alias("first_stamp")
+    return Replay(
+        restarts=involved.groupBy("source_cd", "undo_from").agg(first_stamp),
+        snapshots=accepted_snapshots(involved),
+        runs={row.run: row.stamp for row in runs},
+        earliest_undone=min((row.undone for row in runs if row.undone is not None), default=None),
+    )
 
-def rewind(history: DataFrame, restarts: DataFrame) -> Rewound:
-    """Undo what snapshots did to each source's history from its ``undo_from`` on."""
-    is_undone = F.col("closed_stamp") >= F.col("undo_from")
-    rewound = (
-        history.join(restarts, "source_cd", "left")
-        .where(F.coalesce(F.col("opened_stamp") < F.col("undo_from"), F.lit(True)))
-        .withColumns(
-            {
-                "discontinue_ts": F.when(is_undone, moment(OPEN_END)).otherwise(F.col("discontinue_ts")),
-                "closed_stamp": F.when(is_undone, None).otherwise(F.col("closed_stamp")),
-            }
-        )
+
+def rewind(affected: DataFrame) -> DataFrame:
+    """The ``Replay.affected`` versions that were open before their source's ``undo_from``, as they were then."""
+    older = affected.where("opened_stamp IS NULL OR opened_stamp < undo_from")
+    reopened_stamp = "if(reopened_stamp <= undo_from, reopened_stamp, NULL) AS reopened_stamp"
+    return older.selectExpr(
+        *ROW_KEY, "attributes", "effective_ts", "opened_stamp", "primed_end", reopened_stamp, "first_stamp"
     )
-    goes_on = is_open(F.col("discontinue_ts")) & F.col("first_stamp").isNotNull()
-    before_first = {"sequence": F.lit(0), "stamp": F.col("first_stamp"), "next_stamp": F.col("first_stamp")}
-    return Rewound(rewound.where(~goes_on).select(*history.columns), rewound.where(goes_on).withColumns(before_first))
 
 
 def _with_campaign(creatives: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -224,6 +264,14 @@ def creative_alignment(history: DataFrame) -> DataFrame:
     )
 
 
+def align_open_creatives(history: DataFrame) -> DataFrame:
+    """The history in which each open creative starts as ``creative_alignment`` says."""
+    moves = (F.col("dimension") == CREATIVE.name) & is_open(F.col("discontinue_ts"))
+    creatives = _with_campaign(history.where(moves), CAMPAIGN.rows_of(history).where(is_open(F.col("discontinue_ts"))))
+    aligned = creatives.withColumn("effective_ts", F.greatest("effective_ts", "campaign.effective_ts"))
+    return history.where(~moves).unionByName(aligned.select(*history.columns))
+
+
 def align_new_creatives(traced: DataFrame) -> DataFrame:
     """Let no creative version that a snapshot opened start before the campaign version open at that time.
 
@@ -244,11 +292,10 @@ def align_new_creatives(traced: DataFrame) -> DataFrame:
     return traced.where(F.col("dimension") != CREATIVE.name).unionByName(creatives.select(*traced.columns))
 
 
-def numbered_campaigns(rows: DataFrame) -> DataFrame:
-    """The campaigns among keyed snapshot ``rows`` whose id is a number as the stored history has it."""
-    campaigns = CAMPAIGN.to_named(rows).where(matches(F.col("campaign_id"), "[1-9][0-9]{0,17}"))
-    campaign_id = F.col("campaign_id").try_cast("bigint").alias("campaign_id")
-    return campaigns.select("source_cd", campaign_id, "campaign_name", "insertion_order_cd")
+def numbered_campaigns(campaigns: DataFrame) -> DataFrame:
+    """The named ``campaigns`` whose id is a number as the events have it, with that number as ``campaign_id``."""
+    numbered = campaigns.where(matches(F.col("campaign_id"), "[1-9][0-9]{0,17}"))
+    return numbered.withColumn("campaign_id", F.col("campaign_id").try_cast("bigint")).drop("campaign_cd")
 
 
 def merge_snapshot(history: DataFrame, snapshot: DataFrame, stamps: DataFrame) -> DataFrame:
@@ -293,7 +340,8 @@ def parse_history_files(members: DataFrame) -> Parsed:
             "dimension",
             *keyed_fields(F.col("dimension"), F.col("fields")),
             *VALIDITY,
-            *(F.lit(None).cast("bigint").alias(name) for name in LINEAGE),
+            *(F.lit(None).cast("bigint").alias(name) for name in LINEAGE if name != "primed_end"),
+            F.when(is_open(F.col("discontinue_ts")), F.col("discontinue_ts")).alias("primed_end"),
         ),
         bad_lines=lines.where(F.col("fault").isNotNull()).select("bundle", "member", "line_no", "line", "fault"),
     )

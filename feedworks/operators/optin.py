@@ -31,6 +31,7 @@ DETAIL_COLUMNS = (*RULE_ID, "agency_cd", "customer_id", *VENDOR, "action_cd", "s
 DETAIL_SCHEMA = """
     file_id bigint, line_id bigint, agency_cd string, customer_id bigint, vendor_type_cd string,
     vendor_cd string, action_cd string, scope string"""
+FINGERPRINT_SCHEMA = "customer_id bigint, agency_cd string, rules bigint, digest bigint"
 LIST_SCHEMA = """
     customer_id bigint, agency_cd string, vendor_type_cd string, vendor_cd string, file_id bigint, line_id bigint"""
 
@@ -167,17 +168,28 @@ def _change(balance: Column) -> Column:
     return F.when(balance > 0, "add").when(balance < 0, "delete").alias("change")
 
 
-def outdated_agencies(details: DataFrame, rule_log: DataFrame, master: DataFrame) -> DataFrame:
-    """The agencies whose stored ``details`` are not those that the log and ``master`` give.
+def _fingerprints(rules: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rules.groupBy(*key).agg(F.count("*").alias("rules"), F.bit_xor(F.xxhash64(*RULE_ID)).alias("digest"))
 
-    The rules of an agency are compared by their number and a 64-bit digest of their ids. Those of the
-    wanted state follow from the figures per target, so the log is not expanded to find out.
-    """
-    fingerprint = (F.lit(1).alias("rules"), F.xxhash64(*RULE_ID).alias("digest"))
-    sums = (F.sum("rules").alias("rules"), F.bit_xor("digest").alias("digest"))
-    targets = active_rules(rule_log).distinct().select(*TARGET, *fingerprint).groupBy(*TARGET).agg(*sums)
-    wanted = coverage(master).join(targets, list(TARGET)).select(*AGENCY, -F.col("rules"), "digest")
-    balance = details.select(*AGENCY, *fingerprint).union(wanted).groupBy(*AGENCY).agg(*sums)
+
+def _combined(fingerprints: DataFrame) -> DataFrame:
+    return fingerprints.groupBy(*AGENCY).agg(F.sum("rules").alias("rules"), F.bit_xor("digest").alias("digest"))
+
+
+def detail_fingerprints(details: DataFrame) -> DataFrame:
+    """For each agency, the number of ``rules`` that its details hold and a 64-bit ``digest`` of their ids."""
+    return _fingerprints(details, AGENCY)
+
+
+def wanted_fingerprints(rule_log: DataFrame, master: DataFrame) -> DataFrame:
+    """The ``detail_fingerprints`` of the expanded log. They follow from those per target, without expanding it."""
+    targets = _fingerprints(active_rules(rule_log).distinct(), TARGET)
+    return _combined(coverage(master).join(splittable(targets), list(TARGET)))
+
+
+def outdated_agencies(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The agencies whose ``stored`` fingerprint is not the ``wanted`` one."""
+    balance = _combined(stored.unionByName(wanted.withColumn("rules", -F.col("rules"))))
     return balance.where("rules != 0 OR digest != 0").select(*AGENCY)
 
 
@@ -189,12 +201,6 @@ def detail_changes(details: DataFrame, rule_log: DataFrame, master: DataFrame, a
     return signed.groupBy(*DETAIL_COLUMNS).agg(_change(F.min("sign") + F.max("sign"))).dropna(subset="change")
 
 
-def apply_detail_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply ``detail_changes``: first the deletes, then the adds."""
-    deletes, adds = (changes.where(F.col("change") == change).drop("change") for change in ("delete", "add"))
-    return stored.join(deletes, [*RULE_ID, "agency_cd"], "left_anti").unionByName(adds)
-
-
 def redecide(vendor_list: DataFrame, rule_log: DataFrame, master: DataFrame, agencies: DataFrame) -> DataFrame:
     """Decide the list anew for the given ``agencies``. The others keep their rows."""
     decided = current_list(rule_log, master.join(agencies, list(AGENCY), "left_semi"))

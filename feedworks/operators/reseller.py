@@ -40,18 +40,26 @@ EXTRACT_COLUMNS = (
 
 
 def reseller_campaigns(orders: DataFrame, campaigns: DataFrame, reseller: str) -> DataFrame:
-    """The current campaigns of the reseller's current insertion orders."""
+    """The current campaigns of the reseller's current insertion orders.
+
+    If the orders have a ``source_cd``, campaigns are paired only with those of their own source.
+    """
+    key = [name for name in ("source_cd", "insertion_order_cd") if name in orders.columns]
     current_orders = orders.where(is_open(F.col("discontinue_ts")) & (F.col("reseller_name") == reseller)).select(
-        "insertion_order_cd",
+        *key,
         F.coalesce("insertion_order_name", F.lit("")).alias("insertion_order_name"),
         "owning_advertiser_cd",
         "reseller_name",
     )
-    current_campaigns = campaigns.where(is_open(F.col("discontinue_ts"))).select(
-        "insertion_order_cd", "campaign_id", "campaign_name"
-    )
-    paired = spread_join(current_orders.distinct(), current_campaigns.distinct(), ["insertion_order_cd"])
-    return paired.drop("insertion_order_cd").distinct()
+    current_campaigns = campaigns.where(is_open(F.col("discontinue_ts"))).select(*key, "campaign_id", "campaign_name")
+    return spread_join(current_orders.distinct(), current_campaigns.distinct(), key).drop(*key).distinct()
+
+
+def flag_own_campaigns(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Add ``affects_reseller``: whether a row's ``campaign_id`` is among the ``reseller_campaigns``."""
+    own = campaigns.select("campaign_id", F.lit(True).alias("is_own")).distinct()
+    flag = F.isnotnull("is_own").alias("affects_reseller")
+    return rows.join(splittable(own), "campaign_id", "left").select(*rows.columns, flag)
 
 
 def agency_profiles(members: DataFrame) -> DataFrame:

@@ -2,11 +2,16 @@
 
 All files of all deliveries are checked in one plan. A file is accepted or rejected as a whole, and
 every error is listed, so that the customer can mend them all at once.
+
+Deliveries of several days can be checked together. Their rows then have a ``snapshot_dt``, and each is held
+against the agency master of that day.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,20 +90,39 @@ def finished_deliveries(files: DataFrame) -> DataFrame:
     return files.where(name.endswith(".zip")).join(marked, "file_name", "left_semi")
 
 
+def _day_of(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name == "snapshot_dt"]
+
+
+def with_load_day(deliveries: DataFrame, files: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Add as ``snapshot_dt`` the first of ``days`` by whose end a zip and its marker are there. Later zips drop out."""
+    name = F.col("file_name")
+    markers = files.where(name.endswith(MARKER_SUFFIX)).select(
+        F.left(name, F.length(name) - len(MARKER_SUFFIX)).alias("file_name"), F.col("arrived_ts").alias("marked_ts")
+    )
+    # An empty file in a folder has no arrival time.
+    finished = F.greatest(F.col("arrived_ts").cast("date"), F.col("marked_ts").cast("date"), F.lit(days[0]))
+    load_day = F.array_min(F.filter(F.lit(list(days)), lambda day: day >= finished))
+    dated = deliveries.join(markers, "file_name").select(*deliveries.columns, load_day.alias("snapshot_dt"))
+    return dated.where("snapshot_dt IS NOT NULL")
+
+
 def with_customer_id(rows: DataFrame, master: DataFrame) -> DataFrame:
     """Add the ``customer_id`` of each row's ``bundle``: the lowest that its name has in ``master``, or 0."""
-    customers = master.groupBy("customer_name").agg(F.min("customer_id").alias("customer_id"))
+    key = ["customer_name", *_day_of(rows)]
+    customers = master.groupBy(*key).agg(F.min("customer_id").alias("customer_id"))
     named = rows.withColumn("customer_name", customer_name())
-    return named.join(customers, "customer_name", "left").select(*rows.columns, "customer_id").fillna(0, "customer_id")
+    return named.join(customers, key, "left").select(*rows.columns, "customer_id").fillna(0, "customer_id")
 
 
 def delivery_ledger(
     deliveries: DataFrame, members: DataFrame, master: DataFrame, *, processed: bool = False
 ) -> DataFrame:
     """One row for each delivery and one for each file in it. Only a delivery's own row has a processed state."""
-    bundles = deliveries.select(F.col("file_name").alias("bundle"))
+    bundles = deliveries.select(F.col("file_name").alias("bundle"), *_day_of(deliveries))
     is_bundle = F.isnull("member")
-    entries = members.where(F.col("line_offset") == 0).select(*FILE).unionByName(bundles, allowMissingColumns=True)
+    files = members.where(F.col("line_offset") == 0).select(*FILE).join(bundles, "bundle")
+    entries = files.unionByName(bundles, allowMissingColumns=True)
     flags = {
         "outer_file_flag": yes_no(is_bundle),
         "processed_flag": F.when(is_bundle, yes_no(F.lit(processed))).otherwise("N/A"),
@@ -221,8 +245,10 @@ def reference_errors(lines: DataFrame, static_rows: DataFrame, master: DataFrame
     file, so it is claimed once and reported for ``line_id`` 0.
     """
     region, country, agency, vendor_type = map(F.col, RULE_COLUMNS[:4])
+    day = [F.col(name).cast("string") for name in _day_of(lines)]
     cleaned = lines.select(
         *FILE,
+        *_day_of(lines),
         "line_id",
         "file_name",
         once(customer_name=customer_name(), **{column: clean_code(F.col(column)) for column in RULE_COLUMNS[:4]}),
@@ -231,17 +257,17 @@ def reference_errors(lines: DataFrame, static_rows: DataFrame, master: DataFrame
         F.when(F.col("line_id") == 1, _claim("owner", F.upper(F.col("file_name").substr(1, 4)))),
         _claim("region", region),
         _claim("vendor_type", vendor_type),
-        F.when(country != WILDCARD, _claim("country", region, country)),
-        F.when(agency != WILDCARD, _claim("agency", region, country, agency)),
+        F.when(country != WILDCARD, _claim("country", *day, region, country)),
+        F.when(agency != WILDCARD, _claim("agency", *day, region, country, agency)),
     )
     claims = cleaned.select(*FILE, "line_id", F.explode(line_claims).alias("claim")).dropna(subset="claim")
 
     checks = {"customer_owner": "owner", "customer_region": "region", "vendor_type": "vendor_type"}
     static_claim = _claim(translate_value(F.col("table_name"), checks), F.col("entry"))
     master_claims = F.array(
-        _claim("country", region, country),
-        _claim("agency", region, country, agency),
-        _claim("agency", region, F.lit(WILDCARD), agency),
+        _claim("country", *day, region, country),
+        _claim("agency", *day, region, country, agency),
+        _claim("agency", *day, region, F.lit(WILDCARD), agency),
     )
     allowed = static_rows.dropna(subset="customer_name").select(static_claim.alias("claim"))
     known = allowed.union(master.dropna(subset="customer_name").select(F.explode(master_claims))).distinct()
@@ -297,6 +323,7 @@ def error_report(records: DataFrame, failed_references: DataFrame, verdicts: Dat
 def assign_file_ids(verdicts: DataFrame, rule_log: DataFrame, scratch: Scratch) -> DataFrame:
     """Number the accepted files in delivery order, going on from the highest ``file_id`` in ``rule_log``."""
     accepted_first = verdicts.withColumn("is_rejected", F.col("verdict") != "accepted")
-    numbered = number_rows(accepted_first, ["is_rejected", "bundle", "member_no", "member"], "file_no", scratch)
+    order = ["is_rejected", *_day_of(verdicts), "bundle", "member_no", "member"]
+    numbered = number_rows(accepted_first, order, "file_no", scratch)
     file_id = F.when(~F.col("is_rejected"), F.coalesce(highest(rule_log, "file_id"), F.lit(0)) + F.col("file_no"))
     return numbered.select(*verdicts.columns, file_id.alias("file_id"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedworks.frames import union_all
 from feedworks.operators.facts import summed_measures
 from feedworks.session import run_together
-from feedworks.sinks.tables import Table
+from feedworks.sinks.tables import Log, Table
 from feedworks.sources.feeds import FEEDS, Feed
 from feedworks.sources.files import read_avro
 
@@ -65,12 +65,12 @@ class FeedStaging:
         )
 
 
-def transaction_table(spark: SparkSession, warehouse: str) -> Table:
+def transaction_table(spark: SparkSession, warehouse: str) -> Log:
     """The table that transaction deliveries are appended to. It has the schema of its files."""
-    return Table(spark, f"{warehouse}/staging/transactions")
+    return Log(spark, f"{warehouse}/staging/transactions")
 
 
-def append_delivery(table: Table, paths: Sequence[str], delivery: str) -> None:
+def append_delivery(table: Log, paths: Sequence[str], delivery: str) -> None:
     """Append Avro files with their own schema and logical types. A ``delivery`` that is repeated counts once."""
     table.append(read_avro(table.spark, paths), delivery)
 

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import fields, replace
-from datetime import date
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, fields, replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.findings import ERROR, WARNING, as_findings
-from feedworks.frames import union_all, values_frame
+from feedworks.findings import ERROR, FINDING_SCHEMA, WARNING, as_findings
+from feedworks.frames import empty_frame, union_all, values_frame
 from feedworks.operators.optin import master_of
 from feedworks.operators.rule_files import parse_static_files
 from feedworks.operators.shopping import ShoppingLookups
+from feedworks.operators.snapshots import identify_bundles
 from feedworks.plans import optin
-from feedworks.plans.dimension_load import HistoryStore, load_dimensions
+from feedworks.plans.dimension_load import HistoryStore, load_dimensions, load_unpacked_dimensions
 from feedworks.plans.event_load import EventInputs, FactStore, load_events
 from feedworks.plans.priming import lookup_table
 from feedworks.plans.reseller_extract import ResellerInputs, ResellerStore, send_extracts
 from feedworks.plans.shopping_feed import ShoppingStore, publish_days
 from feedworks.session import run_together
 from feedworks.sinks.tables import FindingsLog
+from feedworks.sources.feeds import AvroFeeds
+from feedworks.sources.files import read_bundle_folder, read_landing_folder
 from feedworks.sources.tables import read_staged, read_table
 
 JOBS = ("event_load", "dimension_load", "optin_load", "optin_refresh", "reseller_extract", "shopping_feed")
@@ -32,91 +34,172 @@ class JobFailedError(RuntimeError):
     """A daily job stopped with an error, which has been recorded among its findings."""
 
 
-def optin_store(spark: SparkSession, folder: str, warehouse: str) -> optin.OptinStore:
-    """The warehouse's opt-in tables. On first use they start from the rule log among the input tables."""
-    store = optin.OptinStore(spark, warehouse)
-    if not store.rule_log.version:
-        store.adopt_log(read_table(spark, folder, "optin_rules"))
-    return store
+@dataclass(frozen=True)
+class Sources:
+    """Where the jobs find their input: the tables in ``folder``, or for deliveries a ``landing`` or ``inbox`` folder.
 
+    With ``unpacked_snapshots``, snapshots come from the staged files instead of archives. The last three fields
+    replay an earlier run: they hide later event deliveries and unpacked snapshots, and fix the agency master.
+    """
 
-def delivered_master(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
-    """The agency master, once it holds the run date. Without it every file would fail and every list empty."""
-    agency_master = read_table(spark, folder, "agency_master")
-    if master_of(agency_master, run_date).isEmpty():
-        raise LookupError(f"The agency master has no rows for {run_date} yet.")
-    return agency_master
-
-
-def static_rows(store: optin.OptinStore, folder: str) -> DataFrame:
-    """What each customer may use: from the static tables if they were loaded, else straight from their files."""
-    if all(table.version for table in store.static_tables.values()):
-        return store.static_rows()
-    return parse_static_files(read_staged(store.spark, folder, "static")).rows
-
+    spark: SparkSession
+    folder: str
+    landing: str | None = None
+    inbox: str | None = None
+    unpacked_snapshots: bool = False
+    arrived_before: datetime | None = None
+    stamped_before: date | None = None
+    master_date: date | None = None
+
+    def table(self, name: str) -> DataFrame:
+        """One of the input tables."""
+        return read_table(self.spark, self.folder, name)
+
+    def landing_files(self) -> DataFrame:
+        """Manifests and lookups."""
+        return read_landing_folder(self.spark, self.landing) if self.landing else self.table("landing_files")
+
+    def bundle_files(self) -> DataFrame:
+        """Archives and their markers."""
+        return read_bundle_folder(self.spark, self.inbox) if self.inbox else self.table("bundle_files")
+
+    def events(self) -> EventInputs:
+        """What the event load reads."""
+        reports = read_staged(self.spark, self.folder, "report")
+        if self.landing:
+            feeds = AvroFeeds(self.spark, self.landing)
+            inputs = EventInputs(self.landing_files(), feeds, self.table("placements"), reports)
+        else:
+            inputs = EventInputs.from_tables(self.spark, self.folder, reports)
+        return inputs.as_of(self.arrived_before) if self.arrived_before else inputs
+
+    def load_dimensions(self, store: HistoryStore, run_date: date) -> None:
+        """Run the dimension load on the packed or unpacked snapshots."""
+        if not self.unpacked_snapshots:
+            return load_dimensions(self.bundle_files(), store, run_date)
+        members = read_staged(self.spark, self.folder, "snapshot")
+        if self.stamped_before:
+            members = identify_bundles(members).where(F.col("snapshot_dt") < self.stamped_before).select(members.columns)
+        return load_unpacked_dimensions(members, store, run_date)
+
+    def optin_store(self, warehouse: str) -> optin.OptinStore:
+        """The warehouse's opt-in tables. On first use they start from the rule log among the input tables."""
+        store = optin.OptinStore(self.spark, warehouse)
+        if store.journal.resume() == 1:
+            store.adopt_log(self.table("optin_rules"))
+        return store
+
+    def delivered_master(self, run_date: date) -> DataFrame:
+        """The agency master, once it holds the run date. Without it every file would fail and every list empty."""
+        agency_master = self.table("agency_master")
+        if master_of(agency_master, run_date).isEmpty():
+            raise LookupError(f"The agency master has no rows for {run_date} yet.")
+        return agency_master
+
+    def static_rows(self, store: optin.OptinStore) -> DataFrame:
+        """What each customer may use: from the static tables if they were loaded, else straight from their files."""
+        if all(table.is_written() for table in store.static_tables.values()):
+            return store.static_rows()
+        return parse_static_files(read_staged(self.spark, self.folder, "static")).rows
+
+    def shopping_lookups(self, warehouse: str) -> ShoppingLookups:
+        """The shopping lookups: each from its table if it was onboarded, else straight from its file."""
+        from_files = ShoppingLookups.from_landing(self.landing_files())
+        tables = (lookup_table(self.spark, warehouse, field.name) for field in fields(from_files))
+        return replace(from_files, **{table.name: table.read() for table in tables if table.is_written()})
+
+
+class DailyRun:
+    """The jobs of one run date. Jobs that share no table run side by side.
+
+    A job that fails leaves a finding, and so does each job that is skipped because it depends on that one.
+    The others finish before ``JobFailedError`` is raised. A run that stopped is simply made again.
+    """
 
-def shopping_lookups(spark: SparkSession, folder: str, warehouse: str) -> ShoppingLookups:
-    """The shopping lookups: each from its table if it was onboarded, else straight from its file."""
-    from_files = ShoppingLookups.from_landing(read_table(spark, folder, "landing_files"))
-    tables = (lookup_table(spark, warehouse, field.name) for field in fields(from_files))
-    return replace(from_files, **{table.name: table.read() for table in tables if table.version})
+    def __init__(
+        self,
+        sources: Sources,
+        warehouse: str,
+        run_date: date,
+        resellers: Sequence[str],
+        since: date | None = None,
+        settings: optin.OptinSettings = optin.OptinSettings(),
+    ) -> None:
+        """``since`` is the first run date for which a missing reseller extract is reported."""
+        self.spark, self.sources, self.warehouse, self.run_date = sources.spark, sources, warehouse, run_date
+        self.resellers, self.since, self.settings = resellers, since, settings
+        self._failures: dict[str, Exception] = {}
+
+    def run_all(self) -> None:
+        """Run all six jobs."""
+        self._run(self._ads, self._opt_ins, lambda: self._job("shopping_feed", self._publish_shopping))
+
+    def run_ads(self) -> None:
+        """Load events and dimensions, then send the resellers every unsent date from what those loads stored."""
+        self._run(self._ads)
+
+    def _run(self, *chains: Callable[[], None]) -> None:
+        self._failures = {}
+        run_together(self.spark, *chains)
+        for name, error in self._failures.items():
+            raise JobFailedError(f"{name} failed. {_reason(error)}") from error
+
+    def _job(self, name: str, work: Callable[[], object], after: Sequence[str] = ()) -> None:
+        log, run = FindingsLog(self.spark, self.warehouse, name), f"failure-{self.run_date}"
+
+        def report(check: str, detail: str) -> None:
+            job = values_frame(self.spark, [name], "job", "string")
+            log.record(as_findings(job, check, ERROR, subject=F.col("job"), detail=detail), self.run_date, run)
+
+        if failed := [job for job in after if job in self._failures]:
+            report("job_skipped", f"it depends on {' and '.join(failed)}, which failed")
+            return
+        try:
+            work()
+        except Exception as error:
+            self._failures[name] = error
+            report("job_failed", _reason(error))
+        else:
+            if log.has_run(run):
+                log.record(empty_frame(self.spark, FINDING_SCHEMA), self.run_date, run)
+
+    def _ads(self) -> None:
+        facts, dimensions = FactStore(self.spark, self.warehouse), HistoryStore(self.spark, self.warehouse)
+        run_together(
+            self.spark,
+            lambda: self._job("event_load", lambda: load_events(self.sources.events(), facts, self.run_date)),
+            lambda: self._job("dimension_load", lambda: self.sources.load_dimensions(dimensions, self.run_date)),
+        )
+        self._job("reseller_extract", self._send_extracts, after=["event_load", "dimension_load"])
+
+    def _send_extracts(self) -> None:
+        inputs = ResellerInputs.from_warehouse(self.spark, self.sources.folder, self.warehouse, self.sources.master_date)
+        for reseller in self.resellers:
+            store = ResellerStore(self.spark, self.warehouse, reseller)
+            send_extracts(inputs, store, self.run_date, self.since, all_loaded=True)
+
+    def _opt_ins(self) -> None:
+        # The refresh goes first, so that its history shows what the master changed and not what new rules did.
+        self._job("optin_refresh", self._refresh_opt_ins)
+        self._job("optin_load", self._load_rule_files, after=["optin_refresh"])
 
+    def _refresh_opt_ins(self) -> None:
+        master, store = self.sources.delivered_master(self.run_date), self.sources.optin_store(self.warehouse)
+        optin.refresh(store.rule_log.read(), master, store, self.run_date, self.settings)
 
-def run_daily_jobs(
-    spark: SparkSession,
-    folder: str,
-    warehouse: str,
-    run_date: date,
-    resellers: Sequence[str],
-    since: date | None = None,
-) -> None:
-    """Run all six jobs over the input tables in ``folder``. Jobs that share no table run side by side.
+    def _load_rule_files(self) -> None:
+        sources, store = self.sources, self.sources.optin_store(self.warehouse)
+        inputs = sources.bundle_files(), sources.static_rows(store), sources.table("agency_master")
+        optin.load_rule_files(*inputs, store, self.run_date, self.settings)
 
-    ``since`` makes the reseller extracts catch up from that run date. A job that fails leaves a finding
-    and stops those that depend on it. The others finish before ``JobFailedError`` is raised.
-    """
+    def _publish_shopping(self) -> None:
+        tables = map(self.sources.table, ("shop_requests", "shop_responses"))
+        lookups, store = self.sources.shopping_lookups(self.warehouse), ShoppingStore(self.spark, self.warehouse)
+        publish_days(*tables, lookups, store, self.run_date)
 
-    def table(name: str) -> DataFrame:
-        return read_table(spark, folder, name)
 
-    @contextmanager
-    def job(name: str) -> Iterator[None]:
-        try:
-            yield
-        except Exception as error:
-            failed = values_frame(spark, [name], "job", "string")
-            reason = f"{type(error).__name__}: {error}".splitlines()[0]
-            finding = as_findings(failed, "job_failed", ERROR, subject=F.col("job"), detail=reason)
-            FindingsLog(spark, warehouse, name).record(finding, run_date, f"failure-{run_date}")
-            raise JobFailedError(f"{name} failed. {reason}") from error
-
-    def ads() -> None:
-        facts = FactStore(spark, warehouse)
-        with job("event_load"):
-            load_events(EventInputs.from_tables(spark, folder, read_staged(spark, folder, "report")), facts, run_date)
-        with job("reseller_extract"):
-            inputs = ResellerInputs.from_tables(spark, folder, facts.read_fact())
-            for reseller in resellers:
-                send_extracts(inputs, ResellerStore(spark, warehouse, reseller), run_date, since)
-
-    def dimensions() -> None:
-        with job("dimension_load"):
-            load_dimensions(table("bundle_files"), HistoryStore(spark, warehouse), run_date)
-
-    def opt_ins() -> None:
-        # The refresh goes first, so that its history shows what the master changed and not what new rules did.
-        with job("optin_refresh"):
-            agency_master, store = delivered_master(spark, folder, run_date), optin_store(spark, folder, warehouse)
-            optin.refresh(store.rule_log.read(), agency_master, store, run_date)
-        with job("optin_load"):
-            optin.load_rule_files(table("bundle_files"), static_rows(store, folder), agency_master, store, run_date)
-
-    def shopping() -> None:
-        with job("shopping_feed"):
-            lookups, store = shopping_lookups(spark, folder, warehouse), ShoppingStore(spark, warehouse)
-            publish_days(table("shop_requests"), table("shop_responses"), lookups, store, run_date)
-
-    run_together(spark, ads, dimensions, opt_ins, shopping)
+def _reason(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}".splitlines()[0]
 
 
 def findings_report(spark: SparkSession, warehouse: str, run_date: date) -> DataFrame:

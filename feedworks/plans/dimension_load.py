@@ -1,12 +1,13 @@
 """The dimension load: daily full snapshots become eight type-2 history tables.
 
 The members of applied bundles are kept, so that a late or resent snapshot can take its place by
-stamp. The ledger is written last. Until then a retry has the same run name, starts from the tables
-as they were before its first attempt, and so writes the same history.
+stamp. History and ledger are committed together, last. Until then a retry has the same run name, and so
+replaces whatever the stopped attempt logged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -19,125 +20,138 @@ from feedworks.functions.text import yes_no
 from feedworks.functions.times import time_text
 from feedworks.operators import history, snapshots
 from feedworks.operators.dimensions import CAMPAIGN, DIMENSIONS, Dimension
+from feedworks.operators.ordering import distinct_days
+from feedworks.plans.history_tables import SOURCE_BUCKETS, HistoryTables
 from feedworks.scratch import Scratch
 from feedworks.session import run_together
-from feedworks.sinks.extracts import write_capped_report
-from feedworks.sinks.tables import FindingsLog, Table
+from feedworks.sinks.extracts import write_report
+from feedworks.sinks.journal import Journal
+from feedworks.sinks.tables import Change, FindingsLog, Log, Table, VersionedTable
 from feedworks.sources import archives
 from feedworks.sources.delimited import BAD_MEMBER_LINE_SCHEMA
 
-REPORT_ROWS = 100_000
-
-_VERSION_COLUMNS = (*history.VALIDITY, *history.LINEAGE)
 _LEDGER_SCHEMA = """
     bundle string, source_cd string, stamp bigint, snapshot_dt date, status string,
-    duplicate_reference_ind string, verdict string, processed_flag string, members_kept boolean"""
+    duplicate_reference_ind string, verdict string, processed_flag string, kept_in array<string>"""
+_REOPENED_SCHEMA = """
+    source_cd string, dimension string, business_key string, detected_stamp bigint, effective_ts timestamp_ntz,
+    discontinue_ts timestamp_ntz"""
 
 
-class HistoryStore:
+class HistoryStore(HistoryTables):
     """The tables that the dimension load keeps under ``dimensions`` in the warehouse."""
 
-    def __init__(self, spark: SparkSession, warehouse: str) -> None:
+    def __init__(self, spark: SparkSession, warehouse: str, buckets: int = SOURCE_BUCKETS) -> None:
         root = f"{warehouse}/dimensions"
-        self.spark = spark
-        self.tables = {
-            dimension: Table(spark, f"{root}/{dimension.name}", _table_schema(dimension)) for dimension in DIMENSIONS
-        }
+        super().__init__(spark, root, buckets)
         self.ledger = Table(spark, f"{root}/snapshot_ledger", _LEDGER_SCHEMA)
-        self.members = Table(spark, f"{root}/snapshot_members", f"stamp bigint, {archives.MEMBER_SCHEMA}")
-        self.quarantine = Table(spark, f"{root}/quarantine", BAD_MEMBER_LINE_SCHEMA)
+        self.members = Log(spark, f"{root}/snapshot_members", f"stamp bigint, {archives.MEMBER_SCHEMA}")
+        self.quarantine = Log(spark, f"{root}/quarantine", BAD_MEMBER_LINE_SCHEMA)
+        self.reopened = Log(spark, f"{root}/reopened_rows", _REOPENED_SCHEMA)
         self.reports = f"{root}/reopened_reports"
         self.findings = FindingsLog(spark, warehouse, "dimension_load")
+        # Other work is numbered apart, so that it cannot change the run name of a load that is to be retried.
+        self.loads = Journal(spark, f"{root}/journal/loads", [*self.tables.values(), self.ledger])
+        self.upkeep = Journal(spark, f"{root}/journal/upkeep", self.tables.values())
+
+    def resume(self) -> str:
+        """Finish whatever commit was stopped, and return the run name of the next load."""
+        self.upkeep.resume()
+        return f"load-{self.loads.resume()}"
+
+
+def load_dimensions(bundle_files: DataFrame, store: HistoryStore, run_date: date, *, align: bool = True) -> None:
+    """Apply every source's unprocessed snapshots in stamp order, up to the first that is not ready or is faulty.
+
+    Applied snapshots are undone only for a sound late or resent one. With ``align``, no new creative version
+    starts before its campaign's. Long-closed rows are purged last.
+    """
 
-    def read(self, *, without: str | None = None) -> DataFrame:
-        """All eight tables in the keyed shape. A filter on ``dimension`` reads only that table."""
-        return union_all(dimension.to_keyed(table.read(without=without)) for dimension, table in self.tables.items())
+    def unpack(pending: DataFrame, scratch: Scratch) -> DataFrame:
+        # Unlike the join, this test reaches the scan, which then leaves the archives of other days unopened.
+        days = [day.isoformat().replace("-", "") for day in distinct_days(pending, "snapshot_dt")]
+        recent = bundle_files.where(F.substring(F.split_part("file_name", F.lit("_"), F.lit(3)), 1, 8).isin(days))
+        chosen = recent.join(pending, F.col("file_name") == F.col("bundle"), "left_semi")
+        return scratch.keep(archives.unpack_tars(chosen))
 
-    def replace(self, versions: DataFrame, run: str) -> None:
-        """Replace each table by its dimension's rows of keyed ``versions``, which should be cheap to read."""
+    _load(bundle_files.select("file_name"), unpack, store, run_date, align)
 
-        def write(dimension: Dimension) -> None:
-            self.tables[dimension].replace(dimension.to_named(versions, _VERSION_COLUMNS), run)
 
-        run_together(self.spark, *(partial(write, dimension) for dimension in DIMENSIONS))
+def load_unpacked_dimensions(members: DataFrame, store: HistoryStore, run_date: date) -> None:
+    """Like ``load_dimensions``, for snapshots that were delivered unpacked and need no marker."""
 
+    def pick(pending: DataFrame, _: Scratch) -> DataFrame:
+        return members.join(pending, "bundle", "left_semi").withColumn("fault", F.lit(None).cast("string"))
 
-def _table_schema(dimension: Dimension) -> str:
-    return ", ".join([*(f"{name} string" for name in ("source_cd", *dimension.fields)), history.VERSION_SCHEMA])
+    _load(_with_markers(members.select("bundle").distinct()), pick, store, run_date, align=True)
 
 
-def load_dimensions(bundle_files: DataFrame, store: HistoryStore, run_date: date) -> None:
-    """Apply every source's unprocessed snapshots in stamp order, up to the first that is not ready or is faulty."""
-    run = f"load-{store.ledger.version + 1}"
-    ledger = _register(bundle_files, store)
-    is_pending = (F.col("status") == "ready") & (F.col("duplicate_reference_ind") == "N") & ~F.col("members_kept")
-    pending = ledger.where(is_pending).select(F.col("bundle").alias("file_name"))
+def _load(
+    file_names: DataFrame,
+    unpack: Callable[[DataFrame, Scratch], DataFrame],
+    store: HistoryStore,
+    run_date: date,
+    align: bool,
+) -> None:
+    run = store.resume()
+    is_pending = (F.col("status") == "ready") & (F.col("duplicate_reference_ind") == "N") & F.isnull("kept_in")
+    is_applied = F.when(F.col("is_held"), F.col("was_applied")).otherwise(F.col("verdict") == "accepted")
+    state = {"processed_flag": yes_no(is_applied), "kept_in": F.coalesce("kept_in", F.when(is_applied, F.lit([run])))}
     with Scratch(store.spark) as scratch:
-        unpacked = scratch.keep(archives.unpack_tars(bundle_files.join(pending, "file_name", "left_semi")))
+        ledger = scratch.keep(_register(file_names, store))
+        unpacked = unpack(ledger.where(is_pending), scratch)
         members = archives.readable_members(unpacked)
-        marked = scratch.keep(history.mark_replay(_verdicts(ledger, members)))
-        found = [_bundle_findings(marked), archives.unreadable_archives(unpacked)]
-        is_accepted = F.col("verdict") == "accepted"
+        marked = scratch.keep(history.hold_back(history.mark_replay(_verdicts(ledger, members))).withColumns(state))
+        changes, found = [], [_bundle_findings(marked), archives.unreadable_archives(unpacked)]
         if replay := history.plan_replay(marked):
-            new_bundles = marked.where(is_accepted & ~F.col("members_kept"))
-            store.members.append(members.join(new_bundles, "bundle"), run)
-            rows = scratch.keep(replay.rows(store.members.read()))
-            reopened, bad_lines = run_together(
+            new_bundles = marked.where(F.array_contains("kept_in", run))
+            store.members.append(members.join(new_bundles, "bundle").sortWithinPartitions("stamp"), run)
+            rows, bad_lines = run_together(
                 store.spark,
-                lambda: _apply(rows, replay, store, run, run_date, scratch),
+                lambda: scratch.keep(replay.rows(store.members.read_run)),
                 lambda: _quarantine_bad_lines(store.members.read_run(run), store, run),
             )
+            changes, reopened = store.replayed(replay, rows, run, scratch, align=align)
             new_rows = rows.join(new_bundles, ["source_cd", "stamp"], "left_semi")
             found += [bad_lines, _repeated_key_findings(new_rows), _reopened_findings(reopened)]
-        store.findings.record(union_all(found), run_date, run)
-        state = {"processed_flag": yes_no(is_accepted), "members_kept": is_accepted | F.col("members_kept")}
-        store.ledger.replace(marked.withColumns(state), run)
+            run_together(
+                store.spark,
+                lambda: store.reopened.append(reopened, run),
+                lambda: write_reopened_reports(reopened, f"{store.reports}/{run}"),
+                lambda: store.findings.record(union_all(found), run_date, run),
+            )
+        else:
+            store.findings.record(union_all(found), run_date, run)
+        store.loads.commit(*changes, Change(store.ledger, marked))
+    purge_closed_rows(store, run_date)
+
+
+def _with_markers(bundles: DataFrame) -> DataFrame:
+    names = F.array("bundle", F.concat("bundle", F.lit(snapshots.MARKER_SUFFIX)))
+    return bundles.select(F.explode(names).alias("file_name"))
 
 
-def _register(bundle_files: DataFrame, store: HistoryStore) -> DataFrame:
+def _register(file_names: DataFrame, store: HistoryStore) -> DataFrame:
     """The ledger of the inbox and of all bundles whose members are kept, which may have left the inbox since."""
     was_applied = (F.col("processed_flag") == "Y").alias("was_applied")
-    kept = store.ledger.read().where("members_kept").select("bundle", "members_kept", was_applied)
-    their_files = F.explode(F.array("bundle", F.concat("bundle", F.lit(snapshots.MARKER_SUFFIX))))
-    ledger = snapshots.snapshot_ledger(bundle_files.select("file_name").union(kept.select(their_files)))
-    return ledger.join(kept, "bundle", "left").fillna(False)
+    kept = store.ledger.read().where("kept_in IS NOT NULL").select("bundle", "kept_in", was_applied)
+    return snapshots.snapshot_ledger(file_names.union(_with_markers(kept))).join(kept, "bundle", "left").fillna(False)
 
 
 def _verdicts(ledger: DataFrame, members: DataFrame) -> DataFrame:
     """Give every bundle of the ledger a verdict. Kept ones were found sound before and are not opened again."""
     counted = ledger.join(snapshots.bundle_faults(members), "bundle", "left")
     for name in ("missing_members", "sidecar_faults"):
-        counted = counted.withColumn(name, F.when(F.col("members_kept"), 0).otherwise(F.col(name)))
+        counted = counted.withColumn(name, F.when(F.isnull("kept_in"), F.col(name)).otherwise(0))
     return snapshots.give_verdicts(counted)
 
 
-def _apply(
-    rows: DataFrame, replay: history.Replay, store: HistoryStore, run: str, run_date: date, scratch: Scratch
-) -> DataFrame:
-    """Write the eight tables as the replayed ``rows`` leave them, and report and return the reopened versions."""
-    settled, carried_over = history.rewind(store.read(without=run), replay.restarts)
-    trace = scratch.keep(history.trace_versions(rows, carried_over=carried_over), partition_by="dimension")
-    versions = settled.unionByName(history.align_new_creatives(history.versions(trace)))
-    reopened = history.reopened_versions(trace)
-    run_together(
-        store.spark,
-        lambda: store.replace(_unexpired(versions, run_date), run),
-        lambda: write_reopened_reports(reopened, f"{store.reports}/{run}"),
-    )
-    return reopened
-
-
 def _quarantine_bad_lines(members: DataFrame, store: HistoryStore, run: str) -> DataFrame:
     """Store the bad lines of ``members``, and return the findings about them."""
     store.quarantine.append(snapshots.bad_snapshot_lines(members), run)
     return bad_line_findings(store.quarantine.read_run(run), archives.member_path())
 
 
-def _unexpired(versions: DataFrame, as_of: date) -> DataFrame:
-    expiring = [dimension.name for dimension in DIMENSIONS if dimension.expires]
-    return versions.where(~(F.col("dimension").isin(expiring) & history.is_expired(as_of)))
-
-
 def _bundle_findings(checked: DataFrame) -> DataFrame:
     verdict, bundle = F.col("verdict"), F.col("bundle")
     fault = (
@@ -150,6 +164,7 @@ def _bundle_findings(checked: DataFrame) -> DataFrame:
         checked,
         Check("rejected_snapshot", ERROR, verdict == "rejected", bundle, fault),
         Check("waiting_snapshot", WARNING, verdict == "waiting", bundle, "an earlier snapshot was rejected"),
+        Check("history_held", WARNING, F.col("is_held") & (verdict == "rejected"), bundle, "the history stays as it was"),
     )
 
 
@@ -175,7 +190,7 @@ def _reopened_findings(reopened: DataFrame) -> DataFrame:
     return _counted_findings(reopened, "reopened_rows", "detected_stamp", "the previous snapshot lacked keys")
 
 
-def write_reopened_reports(reopened: DataFrame, outbox: str, max_rows: int = REPORT_ROWS) -> None:
+def write_reopened_reports(reopened: DataFrame, outbox: str, max_rows: int | None = None) -> None:
     """Write the keys and validity of ``reopened`` versions as one report for each dimension that has any."""
     affected = {row.dimension for row in reopened.select("dimension").distinct().collect()}
     validity = [time_text(F.col(name)).alias(name) for name in history.VALIDITY]
@@ -184,11 +199,25 @@ def write_reopened_reports(reopened: DataFrame, outbox: str, max_rows: int = REP
         rows = dimension.rows_of(reopened).select(
             "source_cd", *(dimension.field(name).alias(name) for name in dimension.key), *validity
         )
-        write_capped_report(rows, outbox, f"{dimension.name}_reopened", max_rows)
+        write_report(rows, outbox, f"{dimension.name}_reopened", max_rows)
 
     run_together(reopened.sparkSession, *(partial(write, each) for each in DIMENSIONS if each.name in affected))
 
 
+def write_short_reports(reopened: DataFrame, store: HistoryStore, run_date: date, max_rows: int) -> None:
+    """Write reports of at most ``max_rows``, which suit a mail, and record how many rows each of them leaves out."""
+    write_reopened_reports(reopened, f"{store.reports}/short-{run_date}", max_rows)
+    cut = as_findings(
+        reopened.groupBy("dimension").count().where(F.col("count") > max_rows),
+        "report_cut_short",
+        WARNING,
+        subject=F.col("dimension"),
+        detail=f"reopened rows beyond the first {max_rows} are not in the report",
+        occurrences=F.col("count") - max_rows,
+    )
+    store.findings.record(cut, run_date, f"short-reports-{run_date}")
+
+
 def stage_snapshots(members: DataFrame, store: HistoryStore, run_date: date, scratch: Scratch) -> DataFrame:
     """Parse the accepted bundles among unpacked ``members`` without applying them, and return their rows.
 
@@ -207,15 +236,20 @@ def stage_snapshots(members: DataFrame, store: HistoryStore, run_date: date, scr
 
 
 def purge_closed_rows(store: HistoryStore, as_of: date, months: int = history.RETENTION_MONTHS) -> None:
-    """Delete long-closed versions from the dimensions that expire. The other tables are not written."""
+    """Delete long-closed versions from the dimensions that expire. Only partitions that hold any are rewritten."""
+    store.resume()
+    is_expired = history.is_expired(as_of, months)
 
-    def purge(table: Table) -> None:
-        table.replace(table.read().where(~history.is_expired(as_of, months)), f"purge-{as_of}")
+    def purged(table: Table) -> Change:
+        partitions = table.partitions_of(table.read(placed=True).where(is_expired))
+        return Change(table, table.read(partitions, placed=True).where(~is_expired), partitions)
 
-    run_together(store.spark, *(partial(purge, table) for each, table in store.tables.items() if each.expires))
+    expiring = (partial(purged, table) for dimension, table in store.tables.items() if dimension.expires)
+    if changes := [change for change in run_together(store.spark, *expiring) if change.partitions]:
+        store.upkeep.commit(*changes)
 
 
-def merge_campaign_history(stored: DataFrame, members: DataFrame, target: Table) -> None:
+def merge_campaign_history(stored: DataFrame, members: DataFrame, target: VersionedTable) -> None:
     """Merge each source's last accepted snapshot into ``stored`` campaign history, and make that the ``target``.
 
     ``stored`` may be the target's own rows.
@@ -223,5 +257,5 @@ def merge_campaign_history(stored: DataFrame, members: DataFrame, target: Table)
     accepted = snapshots.accepted_snapshots(snapshots.validate_bundles(members))
     with Scratch(target.spark) as scratch:
         latest = scratch.keep(accepted.where(F.isnull("next_stamp")).select("bundle", "source_cd", "stamp"))
-        campaigns = history.numbered_campaigns(snapshots.snapshot_rows(members, latest, [CAMPAIGN]))
+        campaigns = history.numbered_campaigns(CAMPAIGN.to_named(snapshots.snapshot_rows(members, latest, [CAMPAIGN])))
         target.replace(history.merge_snapshot(stored.distinct(), campaigns, latest.drop("bundle")).distinct())

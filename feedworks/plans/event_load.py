@@ -1,9 +1,9 @@
 """The event load: hourly ad events and labels become the audited daily fact.
 
 Late and resent files replace earlier ones, so a day is always rebuilt whole and never added to.
-A load writes the archive, the fact, the audit and the day control in that order, and the manifest
-ledger last. Until the ledger is written a retry has the same load number, and so takes the place of
-whatever the stopped attempt wrote.
+A load writes the archive, the fact and the audit in that order, and then commits the reconciliation, the
+day control and the manifest ledger together. Until then a retry has the same load number, and so takes
+the place of whatever the stopped attempt wrote.
 """
 
 from __future__ import annotations
@@ -21,16 +21,23 @@ from feedworks.frames import date_range, union_all
 from feedworks.functions.text import yes_no
 from feedworks.functions.times import at_time, moment
 from feedworks.operators import audit, facts, manifests, quality
-from feedworks.operators.joins import fits_broadcast, upsert
+from feedworks.operators.joins import fits_broadcast
 from feedworks.operators.ordering import distinct_days
 from feedworks.plans import event_findings
 from feedworks.scratch import Scratch
 from feedworks.session import run_together
-from feedworks.sinks.tables import DayTable, FindingsLog, Table
+from feedworks.sinks.journal import Journal
+from feedworks.sinks.tables import Change, DayTable, FindingsLog, Log, Table
 from feedworks.sources.feeds import EVENTS, LABELS, FeedSource, TableFeeds
 from feedworks.sources.lookups import read_lookup
 from feedworks.sources.tables import read_table
 
+# A longer backfill is made as several loads, which bounds the number of files that one has to plan for.
+DAYS_PER_LOAD = 31
+
+_RECONCILIATION_SCHEMA = """
+    load_dt date, report_dt date, days_back int, compared_dt date, outside_impressions bigint,
+    loaded_impressions bigint, difference bigint, has_audit boolean, status string"""
 _QUARANTINE_COLUMNS = "delivery_dt date, fault string, missing_column string"
 _LEDGER_SCHEMA = """
     manifest_name string, feed string, transaction_dt date, transaction_hour int, stamp bigint,
@@ -57,6 +64,7 @@ class EventInputs:
     feeds: FeedSource
     placements: DataFrame
     reports: DataFrame | None = None
+    cutoff: datetime | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str, reports: DataFrame | None = None) -> EventInputs:
@@ -66,16 +74,21 @@ class EventInputs:
 
     def as_of(self, cutoff: datetime) -> EventInputs:
         """The same inputs without the deliveries that arrived at ``cutoff`` or later."""
-        return replace(self, landing=manifests.arrived_before(self.landing, cutoff))
+        return replace(self, landing=manifests.arrived_before(self.landing, cutoff), cutoff=cutoff)
+
+    def data_files(self, parsed: DataFrame) -> DataFrame:
+        """The ``manifests.data_files`` of some parsed manifests."""
+        landing = self.feeds.with_data_files(self.landing, manifests.listed_files(parsed))
+        return manifests.data_files(parsed, manifests.arrived_before(landing, self.cutoff) if self.cutoff else landing)
 
-    def deliveries(self, files: DataFrame) -> Deliveries:
+    def deliveries(self, files: DataFrame, scratch: Scratch | None = None) -> Deliveries:
         """Read the ``manifests.input_files``. The list is broadcast if it is small, so the feeds need no shuffle."""
         event_files, label_files = (files.where(F.col("feed") == feed.name).drop("feed") for feed in (EVENTS, LABELS))
         is_small, events, labels = run_together(
             files.sparkSession,
             lambda: fits_broadcast(files),
-            lambda: self.feeds.read(EVENTS, event_files),
-            lambda: self.feeds.read(LABELS, label_files),
+            lambda: self.feeds.read(EVENTS, event_files, scratch),
+            lambda: self.feeds.read(LABELS, label_files, scratch),
         )
         if is_small:
             event_files, label_files = F.broadcast(event_files), F.broadcast(label_files)
@@ -85,18 +98,18 @@ class EventInputs:
         """Finish rolled-up rows with the landing store's page actions."""
         return facts.standardize(rolled_up, read_lookup(self.landing, "page_actions"))
 
-    def auctions_of(self, files: DataFrame) -> DataFrame:
+    def auctions_of(self, files: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         """The labelled auctions that the ``manifests.input_files`` give."""
-        return facts.label_deliveries(*self.deliveries(files), self.placements)
+        return facts.label_deliveries(*self.deliveries(files, scratch), self.placements)
 
-    def fact_of(self, files: DataFrame) -> DataFrame:
+    def fact_of(self, files: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         """The fact rows that the ``manifests.input_files`` give, without storing them."""
-        return self.standardize(facts.roll_up(self.auctions_of(files)))
+        return self.standardize(facts.roll_up(self.auctions_of(files, scratch)))
 
     def due_files(self) -> DataFrame:
         """The ``manifests.input_files`` of every day but the newest."""
         parsed = manifests.parse_manifests(self.landing)
-        return manifests.input_files(manifests.data_files(parsed.where(manifests.is_due(parsed)), self.landing))
+        return manifests.input_files(self.data_files(parsed.where(manifests.is_due(parsed))))
 
 
 class Load(NamedTuple):
@@ -123,13 +136,23 @@ class FactStore:
         archive_schema = f"{facts.FACT_SCHEMA}, original_load_dt date, load_ts timestamp_ntz"
         self.spark = spark
         self.fact = DayTable(spark, f"{root}/{self.FACT}", fact_schema, "transaction_dt")
-        self.archive = Table(spark, f"{root}/fact_archive", archive_schema)
-        self.audit = Table(spark, f"{root}/load_audit", _AUDIT_SCHEMA)
+        by_load_and_day = {"load_name": "'priming'", "transaction_dt": "transaction_dt"}
+        self.archive = Table(spark, f"{root}/fact_archive", archive_schema, by_load_and_day)
+        self.audit = Log(spark, f"{root}/load_audit", _AUDIT_SCHEMA)
+        self.reconciliation = Log(spark, f"{root}/reconciliation", _RECONCILIATION_SCHEMA)
         self.day_control = Table(spark, f"{root}/day_control", _CONTROL_SCHEMA)
         self.ledger = Table(spark, f"{root}/manifest_ledger", _LEDGER_SCHEMA)
-        self.event_quarantine = Table(spark, f"{root}/event_quarantine", f"{EVENTS.schema}, {_QUARANTINE_COLUMNS}")
-        self.label_quarantine = Table(spark, f"{root}/label_quarantine", f"{LABELS.schema}, {_QUARANTINE_COLUMNS}")
+        self.event_quarantine = Log(spark, f"{root}/event_quarantine", f"{EVENTS.schema}, {_QUARANTINE_COLUMNS}")
+        self.label_quarantine = Log(spark, f"{root}/label_quarantine", f"{LABELS.schema}, {_QUARANTINE_COLUMNS}")
         self.findings = FindingsLog(spark, warehouse, "event_load")
+        # Other work is numbered apart, so that it cannot change the number of a load that is to be retried.
+        self.loads = Journal(spark, f"{root}/journal/loads", [self.reconciliation, self.day_control, self.ledger])
+        self.upkeep = Journal(spark, f"{root}/journal/upkeep", [self.fact, self.day_control])
+
+    def resume(self) -> int:
+        """Finish whatever commit was stopped, and return the number of the next load."""
+        self.upkeep.resume()
+        return self.loads.resume()
 
     def read_fact(self) -> DataFrame:
         """The stored fact, with each row's ``load_dt``."""
@@ -141,14 +164,14 @@ class FactStore:
         A repeated attempt keeps what the earlier one archived, and knows its own rows by their load name.
         """
         if set(days) & set(self.fact.days()):
-            archived = self.archive.read_run(load.name)
+            archived = self.archive.read([(load.name,)])
             displaced = (
-                self.fact.read(days)
+                self.fact.read_days(days)
                 .where(F.col("load_name") != load.name)
                 .join(archived.select("transaction_dt").distinct(), "transaction_dt", "left_anti")
                 .select(*facts.FACT_COLUMNS, F.col("load_dt").alias("original_load_dt"), load.load_ts.alias("load_ts"))
             )
-            self.archive.append(archived.unionByName(displaced), load.name)
+            self.archive.replace(displaced.withColumn("load_name", F.lit(load.name)), partitions=[])
         self.fact.replace_days(rows.withColumns({"load_dt": F.lit(load.run_date), "load_name": F.lit(load.name)}), days)
 
 
@@ -158,6 +181,7 @@ def load_events(inputs: EventInputs, store: FactStore, run_date: date) -> list[d
     That covers new days, days that gave no rows before, and days with a late or resent hour. A day
     that gives no rows stays as it is and is tried again by the next run.
     """
+    store.resume()
     parsed = manifests.parse_manifests(inputs.landing)
     pending = parsed.where(manifests.is_due(parsed)).join(_processed_manifests(store), "manifest_name", "left_anti")
     return backfill(inputs, store, run_date, distinct_days(pending, "transaction_dt"))
@@ -169,13 +193,19 @@ def backfill(inputs: EventInputs, store: FactStore, run_date: date, days: Collec
     A day is refused if a manifest that it was built from has left the landing store, because the
     rebuilt day would lack that hour.
     """
-    load_id = store.ledger.version + 1
+    days = sorted(days)
+    groups = [days[first : first + DAYS_PER_LOAD] for first in range(0, max(len(days), 1), DAYS_PER_LOAD)]
+    return [day for group in groups for day in _load(inputs, store, run_date, group)]
+
+
+def _load(inputs: EventInputs, store: FactStore, run_date: date, days: Collection[date]) -> list[date]:
+    load_id = store.resume()
     load = Load(f"load-{load_id}", run_date)
     parsed = manifests.parse_manifests(inputs.landing)
     refused = _days_with_lost_manifests(store, parsed, days)
     days = sorted(set(days) - refused)
     with Scratch(store.spark) as scratch:
-        listed = scratch.keep(manifests.data_files(parsed.where(F.col("transaction_dt").isin(days)), inputs.landing))
+        listed = scratch.keep(inputs.data_files(parsed.where(F.col("transaction_dt").isin(days))))
         staged = _stage(inputs, scratch.keep(manifests.input_files(listed)), store, load, scratch)
         day_totals = audit.with_control_totals(quality.duplicate_keys(staged, facts.FACT_GRAIN), inputs.reports)
         staged_days, rows = run_together(
@@ -194,7 +224,7 @@ def backfill(inputs: EventInputs, store: FactStore, run_date: date, days: Collec
                 event_findings.of_days(staged_days, days, loaded, _processed_manifests(store)),
                 event_findings.of_refused_days(store.spark, refused),
                 event_findings.of_quarantine(*quarantined),
-                event_findings.of_fact(rows, store.findings.read(without=load.name)),
+                event_findings.of_fact(rows, store.findings.read(placed=True).where(F.col("run") != load.name)),
             ]
             store.findings.record(union_all(found), run_date, load.name)
 
@@ -205,7 +235,7 @@ def backfill(inputs: EventInputs, store: FactStore, run_date: date, days: Collec
 
 def _stage(inputs: EventInputs, files: DataFrame, store: FactStore, load: Load, scratch: Scratch) -> DataFrame:
     """Roll the rows of ``files`` up into a scratch table, and quarantine the faulty ones."""
-    events, labels = inputs.deliveries(files)
+    events, labels = inputs.deliveries(files, scratch)
     staged, *_ = run_together(
         store.spark,
         lambda: scratch.keep(facts.roll_up(facts.label_deliveries(events, labels, inputs.placements))),
@@ -226,7 +256,7 @@ def _days_with_lost_manifests(store: FactStore, parsed: DataFrame, days: Collect
 
 
 def _append_audit(store: FactStore, staged_days: DataFrame, loaded: list[date], load: Load, load_id: int) -> None:
-    figures = audit.audit_rows(staged_days, store.fact.read(loaded), store.archive.read_run(load.name))
+    figures = audit.audit_rows(staged_days, store.fact.read_days(loaded), store.archive.read([(load.name,)]))
     identity = {
         "dataset_name": F.lit(store.DATASET),
         "table_name": F.lit(store.FACT),
@@ -237,15 +267,19 @@ def _append_audit(store: FactStore, staged_days: DataFrame, loaded: list[date],
 
 
 def _mark_processed(store: FactStore, parsed: DataFrame, loaded: list[date], load: Load) -> None:
-    """Flag the loaded days in the day control, then finish the load by writing the manifest ledger."""
+    """Finish the load: reconcile the loaded days, and flag them in the day control and the manifest ledger."""
     days = store.audit.read_run(load.name).withColumns(
         {"processed_flag": F.lit("Y"), "historical_file_flag": yes_no(F.col("rows_removed_count").isNotNull())}
     )
-    store.day_control.replace(upsert(store.day_control.read(), days, ["transaction_dt"]), load.name)
+    reconciled = audit.reconciliation(store.audit.read()).where(F.col("report_dt").isin(loaded))
     earlier = _processed_manifests(store).select("manifest_name", F.lit(True).alias("was_processed"))
     is_processed = F.col("was_processed") | F.col("transaction_dt").isin(loaded)
     ledger = manifests.manifest_ledger(parsed.join(earlier, "manifest_name", "left"), is_processed)
-    store.ledger.replace(upsert(store.ledger.read(), ledger, ["manifest_name"]), load.name)
+    store.loads.commit(
+        store.reconciliation.appended(reconciled.withColumn("load_dt", F.lit(load.run_date)), load.name),
+        store.day_control.upserted(days, ["transaction_dt"]),
+        store.ledger.upserted(ledger, ["manifest_name"]),
+    )
 
 
 def catch_up_day_control(landing: DataFrame, store: FactStore, first_run: date, last_run: date) -> DataFrame:
@@ -254,6 +288,7 @@ def catch_up_day_control(landing: DataFrame, store: FactStore, first_run: date,
     ``first_run`` is the very first one, for which everything that has arrived is pending. A run that
     finds no date ready is reported.
     """
+    store.resume()
     takes = manifests.daily_takes(manifests.parse_manifests(landing), first_run, last_run)
     takes = Scratch(store.spark).keep(takes)
     days = takes.groupBy("transaction_dt").agg(
@@ -266,7 +301,7 @@ def catch_up_day_control(landing: DataFrame, store: FactStore, first_run: date,
     run = f"catch-up-{last_run}"
     run_together(
         store.spark,
-        lambda: store.day_control.replace(upsert(store.day_control.read(), days, ["transaction_dt"]), run),
+        lambda: store.upkeep.commit(store.day_control.upserted(days, ["transaction_dt"])),
         lambda: store.findings.record(idle, last_run, run),
     )
     return takes
@@ -275,8 +310,10 @@ def catch_up_day_control(landing: DataFrame, store: FactStore, first_run: date,
 def correct_city_codes(store: FactStore, fixes: DataFrame, run_date: date) -> list[date]:
     """Apply city ``fixes`` to the stored fact and report the ambiguous ones. Return the dates that changed.
 
-    Only those dates are rewritten. The raw values stay, and so does every row's ``load_dt``.
+    Only those dates are rewritten. The raw values stay, and so does every row's ``load_dt``. The corrected
+    rows are staged first, so the next job on the fact finishes a correction that was stopped.
     """
+    store.resume()
     fixed = facts.fix_city_codes(store.fact.read(), fixes)
     days = sorted(distinct_days(fixed.where("is_fixed"), "transaction_dt"))
     ambiguous = as_findings(
@@ -287,10 +324,7 @@ def correct_city_codes(store: FactStore, fixes: DataFrame, run_date: date) -> li
         detail="the fixes give several codes, so none is applied",
         occurrences=F.col("choices"),
     )
-    with Scratch(store.spark) as scratch:
-        run_together(
-            store.spark,
-            lambda: store.fact.replace_days(scratch.keep(fixed.where(F.col("transaction_dt").isin(days)))),
-            lambda: store.findings.record(ambiguous, run_date, f"city-fixes-{run_date}"),
-        )
+    store.findings.record(ambiguous, run_date, f"city-fixes-{run_date}")
+    if days:
+        store.upkeep.commit(Change(store.fact, fixed.where(F.col("transaction_dt").isin(days)), list(zip(days))))
     return days

@@ -1,7 +1,14 @@
-"""The two opt-in jobs: load customers' rule files, and follow changes of the agency master."""
+"""The two opt-in jobs: load customers' rule files, and follow changes of the agency master.
+
+Both work out which applied details come and go, decide the list anew for just those agencies, and rewrite
+only the buckets of their customers. A run commits all its tables together, so a retry after a stop starts
+from the same state and no delivery is applied twice.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -9,42 +16,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.findings import ERROR, WARNING, as_findings
-from feedworks.frames import union_all
-from feedworks.functions.times import moment
+from feedworks.frames import column_names, empty_frame, union_all
 from feedworks.operators import optin, rule_files
+from feedworks.operators.listing_periods import PERIOD_SCHEMA
+from feedworks.operators.ordering import distinct_days
 from feedworks.operators.rule_files import FILE
 from feedworks.scratch import Scratch
 from feedworks.session import run_together
-from feedworks.sinks.tables import FindingsLog, Table
+from feedworks.sinks.journal import Journal
+from feedworks.sinks.tables import Change, DayTable, FindingsLog, Log, Table
 from feedworks.sources import archives
 from feedworks.sources.delimited import BAD_MEMBER_LINE_SCHEMA
 from feedworks.sources.tables import RULE_SCHEMA
 
 REFRESH_HISTORY_DAYS = 90
+CUSTOMER_BUCKETS = 8
 
 HEADER_COLUMNS = ("file_id", "customer_id", "file_name", "load_ts")
 _HEADER_SCHEMA = "file_id bigint, customer_id bigint, file_name string, load_ts timestamp_ntz"
 _EXTRACT_SCHEMA = "customer_id bigint, agency_cd string, vendor_type_cd string, vendor_list string, vendor_count bigint"
+_CHANGE_SCHEMA = f"change string, {optin.DETAIL_SCHEMA}"
 _LEDGER_SCHEMA = "bundle string, member string, outer_file_flag string, processed_flag string, customer_id bigint"
 _ERROR_SCHEMA = "bundle string, member string, line_id bigint, field_no int, error_cd string, message string"
 
 
+@dataclass(frozen=True)
+class OptinSettings:
+    """The number of vendors above which an agency blocks its customer's extract, and the days of history kept."""
+
+    vendor_limit: int = optin.VENDOR_LIMIT
+    history_days: int = REFRESH_HISTORY_DAYS
+
+
 class OptinStore:
-    """The tables that the opt-in jobs keep under ``optin`` in the warehouse."""
+    """The tables that the opt-in jobs keep under ``optin``. The number of ``buckets`` is fixed once they have rows."""
 
-    def __init__(self, spark: SparkSession, warehouse: str) -> None:
-        def table(name: str, schema: str) -> Table:
-            return Table(spark, f"{warehouse}/optin/{name}", schema)
+    def __init__(self, spark: SparkSession, warehouse: str, buckets: int = CUSTOMER_BUCKETS) -> None:
+        root, bucket = f"{warehouse}/optin", f"pmod(hash(customer_id), {buckets})"
+
+        def table(name: str, schema: str, **partition_by: str) -> Table:
+            return Table(spark, f"{root}/{name}", schema, partition_by)
 
         self.spark = spark
-        self.headers = table("optin_header", _HEADER_SCHEMA)
-        self.rule_log = table("optin_details", RULE_SCHEMA)
-        self.applied_details = table("optin_apply_details", optin.DETAIL_SCHEMA)
-        self.vendor_list = table("agency_vendor_last", optin.LIST_SCHEMA)
-        self.extract = table("vendor_extract", _EXTRACT_SCHEMA)
-        self.refresh_history = table("refresh_history", f"refresh_dt date, change string, {optin.DETAIL_SCHEMA}")
-        self.ledger = table("delivery_ledger", _LEDGER_SCHEMA)
-        self.file_errors = table("file_errors", _ERROR_SCHEMA)
+        self.buckets = [(number,) for number in range(buckets)]
+        self.headers = Log(spark, f"{root}/optin_header", _HEADER_SCHEMA)
+        self.rule_log = Log(spark, f"{root}/optin_details", RULE_SCHEMA)
+        self.applied_details = table("optin_apply_details", optin.DETAIL_SCHEMA, bucket=bucket, run="'priming'")
+        self.fingerprints = table("agency_fingerprints", optin.FINGERPRINT_SCHEMA)
+        self.vendor_list = table("agency_vendor_last", optin.LIST_SCHEMA, bucket=bucket)
+        self.extract = table("vendor_extract", _EXTRACT_SCHEMA, bucket=bucket)
+        self.periods = table("listing_periods", PERIOD_SCHEMA, closed_by="'none'")
+        self.refresh_history = DayTable(spark, f"{root}/refresh_history", f"refresh_dt date, {_CHANGE_SCHEMA}", "refresh_dt")
+        self.ledger = Log(spark, f"{root}/delivery_ledger", _LEDGER_SCHEMA)
+        self.file_errors = Log(spark, f"{root}/file_errors", _ERROR_SCHEMA)
+        derived = [self.fingerprints, self.extract, self.periods, self.refresh_history]
+        self.journal = Journal(spark, f"{root}/journal", [*self.state_tables, *derived, self.ledger, self.file_errors])
         self.quarantine = table("quarantine", BAD_MEMBER_LINE_SCHEMA)
         self.static_tables = {
             name: table(name, f"customer_name string, {column} string")
@@ -58,6 +84,10 @@ class OptinStore:
         """The four tables that together are the opt-in state."""
         return [self.headers, self.rule_log, self.applied_details, self.vendor_list]
 
+    def resume(self) -> str:
+        """Finish a commit that was stopped, and return the name of the next run."""
+        return f"run-{self.journal.resume()}"
+
     def static_rows(self) -> DataFrame:
         """The four static tables as rows of ``table_name``, ``customer_name`` and ``entry``."""
         return union_all(
@@ -86,8 +116,9 @@ class OptinStore:
 
     def adopt_log(self, rule_log: DataFrame) -> None:
         """Start from the rules that were accepted before this store existed."""
-        self.headers.replace(rule_log.select(*HEADER_COLUMNS).distinct())
-        self.rule_log.replace(rule_log)
+        self.resume()
+        headers = rule_log.select(*HEADER_COLUMNS).distinct()
+        self.journal.commit(Change(self.headers, headers), Change(self.rule_log, rule_log))
 
 
 class Validation(NamedTuple):
@@ -99,116 +130,221 @@ class Validation(NamedTuple):
 
 
 def validate_files(
-    members: DataFrame, static_rows: DataFrame, master: DataFrame, rule_log: DataFrame, scratch: Scratch
+    members: DataFrame,
+    static_rows: DataFrame,
+    master: DataFrame,
+    rule_log: DataFrame,
+    scratch: Scratch,
+    load_days: DataFrame | None = None,
 ) -> Validation:
-    """Check names, headers, rows and lookups of ``members``, and number the files that pass."""
+    """Check names, headers, rows and lookups of ``members``, and number the files that pass.
+
+    With ``load_days``, each ``bundle`` is checked against the ``master`` rows of its own ``snapshot_dt``.
+    """
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows if load_days is None else rows.join(load_days, "bundle")
+
     records = scratch.keep(rule_files.read_records(members))
     lines = rule_files.staged_lines(records)
-    failed_references = scratch.keep(rule_files.reference_errors(lines, static_rows, master))
-    verdicts = scratch.keep(rule_files.file_verdicts(members, records, failed_references))
+    failed_references = scratch.keep(rule_files.reference_errors(dated(lines), static_rows, master))
+    verdicts = scratch.keep(dated(rule_files.file_verdicts(members, records, failed_references)))
     errors = rule_files.error_report(records, failed_references, verdicts)
     return Validation(rule_files.assign_file_ids(verdicts, rule_log, scratch), lines, errors)
 
 
+class Intake(NamedTuple):
+    """The accepted ``rules`` of some deliveries, the ``changes`` that log them, and the ``findings`` about them."""
+
+    rules: DataFrame
+    changes: list[Change]
+    findings: list[DataFrame]
+
+
+def new_deliveries(bundle_files: DataFrame, store: OptinStore) -> DataFrame:
+    """The finished deliveries that are not in the ledger."""
+    processed = store.ledger.read().where(F.isnull("member")).select(F.col("bundle").alias("file_name"))
+    return rule_files.finished_deliveries(bundle_files).join(processed, "file_name", "left_anti")
+
+
+def take_in(
+    deliveries: DataFrame, static_rows: DataFrame, masters: DataFrame, store: OptinStore, run: str, scratch: Scratch
+) -> Intake:
+    """Unpack and judge ``deliveries``, each by the master of its ``snapshot_dt``."""
+    days = deliveries.select("file_name", "snapshot_dt")
+    unpacked, days = run_together(
+        store.spark, lambda: scratch.keep(archives.unpack_zipped_csv(deliveries)), lambda: scratch.keep(days)
+    )
+    members, load_days = archives.readable_members(unpacked), days.withColumnRenamed("file_name", "bundle")
+    verdicts, lines, errors = validate_files(members, static_rows, masters, store.rule_log.read(), scratch, load_days)
+    accepted = verdicts.where("verdict = 'accepted'").withColumn("load_ts", F.col("snapshot_dt").cast("timestamp_ntz"))
+    headers = rule_files.with_customer_id(accepted, masters)
+    rules = scratch.keep(lines.drop("file_name").join(headers, list(FILE)).select(*column_names(RULE_SCHEMA)))
+    ledger = rule_files.delivery_ledger(days, members, masters, processed=True)
+    logged = {store.headers: headers, store.rule_log: rules, store.file_errors: errors, store.ledger: ledger}
+    findings = [archives.unreadable_archives(unpacked), _delivery_findings(ledger, verdicts)]
+    return Intake(rules, [table.appended(rows, run) for table, rows in logged.items()], findings)
+
+
 def load_rule_files(
     bundle_files: DataFrame,
     static_rows: DataFrame,
     agency_master: DataFrame,
     store: OptinStore,
     run_date: date,
+    settings: OptinSettings = OptinSettings(),
     *,
     write_extract: bool = True,
 ) -> None:
     """Append the good files of every new, finished delivery to the rule log, and publish the new vendor list.
 
-    The deliveries enter the ledger last. Until then a retry has the same run name, gives the same
-    file ids and replaces its earlier rows in the log, so no delivery is applied twice.
+    Only the new rules are expanded, unless the stored details lag behind the master and have to catch up.
     """
-    run = f"load-{store.ledger.version + 1}"
-    master, earlier_rules = optin.master_of(agency_master, run_date), store.rule_log.read(without=run)
-    processed = store.ledger.read().where(F.isnull("member")).select(F.col("bundle").alias("file_name"))
-    deliveries = rule_files.finished_deliveries(bundle_files).join(processed, "file_name", "left_anti")
-    if store.ledger.version and deliveries.isEmpty():
+    run, master = store.resume(), optin.master_of(agency_master, run_date)
+    deliveries = new_deliveries(bundle_files, store).withColumn("snapshot_dt", F.lit(run_date))
+    if store.fingerprints.is_written() and deliveries.isEmpty():
         return
     with Scratch(store.spark) as scratch:
-        unpacked = scratch.keep(archives.unpack_zipped_csv(deliveries))
-        members = archives.readable_members(unpacked)
-        verdicts, lines, errors = validate_files(members, static_rows, master, earlier_rules, scratch)
-        accepted = verdicts.where(F.col("verdict") == "accepted").withColumn("load_ts", moment(run_date))
-        headers = rule_files.with_customer_id(accepted, master)
-        ledger = rule_files.delivery_ledger(deliveries, members, master, processed=True)
-        run_together(
-            store.spark,
-            lambda: store.headers.append(headers, run),
-            lambda: store.rule_log.append(lines.drop("file_name").join(headers, list(FILE)), run),
-            lambda: store.file_errors.append(errors, run),
-        )
-        rebuild_state(store.rule_log.read(), master, store, run)
-        found = [archives.unreadable_archives(unpacked), _delivery_findings(ledger, verdicts), _limit_findings(store)]
-        run_together(
+        intake, moves = run_together(
             store.spark,
-            lambda: publish_extract(store.vendor_list.read(), store, run, enabled=write_extract),
-            lambda: store.load_findings.record(union_all(found), run_date, run),
+            lambda: take_in(deliveries, static_rows, master, store, run, scratch),
+            lambda: master_changes(store.rule_log.read(), master, store, scratch),
         )
-        store.ledger.append(ledger, run)
+        state = apply_to_state(moves, intake.rules, store.rule_log.read(), master, store, run, scratch)
+        offenders = optin.over_limit(state.vendor_list, settings.vendor_limit)
+        store.load_findings.record(union_all([*intake.findings, limit_findings(offenders, settings)]), run_date, run)
+        _commit([*intake.changes, *state.changes], state, store, settings.vendor_limit if write_extract else None)
+
+
+def refresh(
+    rule_log: DataFrame,
+    agency_master: DataFrame,
+    store: OptinStore,
+    run_date: date,
+    settings: OptinSettings = OptinSettings(),
+    *,
+    write_extract: bool = True,
+) -> bool:
+    """Bring the applied details, the list and the extract in line with the master of ``run_date``.
+
+    Returns whether anything changed; if not, those three tables are not written.
+    """
+    run, master = store.resume(), optin.master_of(agency_master, run_date)
+    purge_refresh_history(store, run_date, settings)
+
+    def report(vendor_list: DataFrame) -> None:
+        offenders = optin.over_limit(vendor_list, settings.vendor_limit)
+        store.refresh_findings.record(limit_findings(offenders, settings), run_date)
+
+    with Scratch(store.spark) as scratch:
+        moves = master_changes(rule_log, master, store, scratch)
+        if moves is None:
+            report(store.vendor_list.read())
+            return False
+        state = apply_to_state(moves, None, rule_log, master, store, run, scratch)
+        report(state.vendor_list)
+        history = recorded(moves.withColumn("refresh_dt", F.lit(run_date)), [run_date], store)
+        _commit([history, *state.changes], state, store, settings.vendor_limit if write_extract else None)
+    return True
+
+
+def master_changes(rule_log: DataFrame, master: DataFrame, store: OptinStore, scratch: Scratch) -> DataFrame | None:
+    """The ``optin.detail_changes`` that bring the stored details in line with ``master``; None if they are."""
+    wanted = optin.wanted_fingerprints(rule_log, master)
+    agencies = scratch.keep(optin.outdated_agencies(store.fingerprints.read(), wanted))
+    if not (buckets := store.vendor_list.partitions_of(agencies)):
+        return None
+    return scratch.keep(optin.detail_changes(store.applied_details.read(buckets), rule_log, master, agencies))
+
+
+class NewState(NamedTuple):
+    """The ``changes`` to details, fingerprints and list, the one to the list by itself, and the whole new list."""
+
+    changes: list[Change]
+    list_change: Change
+    vendor_list: DataFrame
 
 
-def rebuild_state(rule_log: DataFrame, master: DataFrame, store: OptinStore, run: str) -> None:
+def apply_to_state(
+    moves: DataFrame | None,
+    new_rules: DataFrame | None,
+    rule_log: DataFrame,
+    master: DataFrame,
+    store: OptinStore,
+    run: str,
+    scratch: Scratch,
+) -> NewState:
+    """Apply the ``master_changes`` and expand the ``new_rules``, which ``rule_log`` does not hold yet."""
+    changes = empty_frame(store.spark, _CHANGE_SCHEMA) if moves is None else moves
+    if new_rules is not None:
+        expanded = scratch.keep(optin.expand_rules(new_rules, master))
+        changes, rule_log = changes.unionByName(expanded.withColumn("change", F.lit("add"))), rule_log.union(new_rules)
+    deletes, adds = (changes.where(F.col("change") == kind).drop("change") for kind in ("delete", "add"))
+    details, vendor_list, detail_key = store.applied_details, store.vendor_list, [*optin.RULE_ID, "agency_cd"]
+
+    def change_details() -> Change:
+        candidates = details.read(vendor_list.partitions_of(deletes), placed=True)
+        losing = details.partitions_of(candidates.join(deletes, detail_key, "left_semi"))
+        kept = details.read(losing, placed=True).join(deletes, detail_key, "left_anti").drop("bucket")
+        return Change(details, kept.unionByName(adds.withColumn("run", F.lit(run))), losing)
+
+    def change_list() -> Change:
+        buckets, agencies = vendor_list.partitions_of(changes), changes.select(*optin.AGENCY).distinct()
+        decided = optin.redecide(vendor_list.read(buckets), rule_log, master, agencies)
+        return Change(vendor_list, scratch.keep(decided), buckets)
+
+    new_details, new_list = run_together(store.spark, change_details, change_list)
+    fingerprints = Change(store.fingerprints, optin.wanted_fingerprints(rule_log, master))
+    untouched = vendor_list.read(set(store.buckets) - set(new_list.partitions))
+    return NewState([new_details, fingerprints, new_list], new_list, new_list.rows.unionByName(untouched))
+
+
+def _commit(changes: list[Change], state: NewState, store: OptinStore, extract_limit: int | None) -> None:
+    """Commit with the extract under the given vendor limit, or without it. A blocked customer's last extract stays.
+
+    The journal notes the limit under which the extract is up to date. If that still holds, only the touched
+    buckets are written.
+    """
+    if extract_limit is not None:
+        is_current = store.journal.notes().get("extract_limit") == extract_limit
+        rows = state.list_change.rows if is_current else state.vendor_list
+        buckets = state.list_change.partitions if is_current else store.buckets
+        held = store.extract.read(buckets).join(optin.over_limit(rows, extract_limit), "customer_id", "left_semi")
+        changes = [*changes, Change(store.extract, optin.vendor_extract(rows, extract_limit).unionByName(held), buckets)]
+    store.journal.commit(*changes, extract_limit=extract_limit)
+
+
+def rebuild_state(rule_log: DataFrame, master: DataFrame, store: OptinStore) -> None:
     """Derive the applied details and the vendor list from the whole log and one day's master."""
-    run_together(
-        store.spark,
-        lambda: store.applied_details.replace(optin.expand_rules(rule_log, master), run),
-        lambda: store.vendor_list.replace(optin.current_list(rule_log, master), run),
+    store.resume()
+    store.journal.commit(
+        Change(store.applied_details, optin.expand_rules(rule_log, master)),
+        Change(store.fingerprints, optin.wanted_fingerprints(rule_log, master)),
+        Change(store.vendor_list, optin.current_list(rule_log, master)),
+        extract_limit=None,
     )
 
 
-def publish_extract(vendor_list: DataFrame, store: OptinStore, run: str, *, enabled: bool = True) -> DataFrame:
+def publish_extract(vendor_list: DataFrame, store: OptinStore, *, enabled: bool = True) -> DataFrame:
     """Return the outbound extract of ``vendor_list``, and store it unless that is switched off."""
     extract = optin.vendor_extract(vendor_list)
     if not enabled:
         return extract
-    store.extract.replace(extract, run)
+    store.extract.replace(extract)
     return store.extract.read()
 
 
-def refresh(
-    rule_log: DataFrame, agency_master: DataFrame, store: OptinStore, run_date: date, *, write_extract: bool = True
-) -> bool:
-    """Bring the applied details, the list and the extract in line with the master of ``run_date``.
-
-    Returns whether anything changed; if not, those three tables are not written. The details are
-    replaced last, so a retry finds the same changes and records them once.
-    """
-    run = f"refresh-{store.applied_details.version + 1}"
-    master, details = optin.master_of(agency_master, run_date), store.applied_details.read()
-    _purge_refresh_history(store, run_date, run)
-    with Scratch(store.spark) as scratch:
-        agencies = scratch.keep(optin.outdated_agencies(details, rule_log, master))
-        if agencies.isEmpty():
-            store.refresh_findings.record(_limit_findings(store), run_date)
-            return False
-
-        def record_changes() -> None:
-            changes = optin.detail_changes(details, rule_log, master, agencies)
-            store.refresh_history.append(changes.withColumn("refresh_dt", F.lit(run_date)), run)
-
-        def publish_list() -> None:
-            old_list = store.vendor_list.read(without=run)
-            store.vendor_list.replace(optin.redecide(old_list, rule_log, master, agencies), run)
-            publish_extract(store.vendor_list.read(), store, run, enabled=write_extract)
-            store.refresh_findings.record(_limit_findings(store), run_date)
-
-        run_together(store.spark, record_changes, publish_list)
-    changes = store.refresh_history.read_run(run).drop("refresh_dt")
-    store.applied_details.replace(optin.apply_detail_changes(details, changes), run)
-    return True
+def recorded(moves: DataFrame, days: Collection[date], store: OptinStore) -> Change:
+    """The change that adds ``moves``, each with its ``refresh_dt`` among ``days``, to the refresh history."""
+    return Change(store.refresh_history, store.refresh_history.read_days(days).unionByName(moves), [])
 
 
-def _purge_refresh_history(store: OptinStore, run_date: date, run: str) -> None:
-    recorded = store.refresh_history.read(without=run)
-    is_expired = F.col("refresh_dt") < run_date - timedelta(REFRESH_HISTORY_DAYS)
-    if not recorded.where(is_expired).isEmpty():
-        store.refresh_history.replace(recorded.where(~is_expired), f"purge-{run_date}")
+def purge_refresh_history(store: OptinStore, run_date: date, settings: OptinSettings) -> None:
+    """Empty the days of the refresh history that are past the retention."""
+    history = store.refresh_history
+    old_rows = history.read().where(F.col("refresh_dt") < run_date - timedelta(settings.history_days))
+    if expired := distinct_days(old_rows, "refresh_dt"):
+        history.replace_days(empty_frame(store.spark, history.schema), expired)
 
 
 def _delivery_findings(ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -230,12 +366,13 @@ def _delivery_findings(ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
     return strangers.unionByName(rejected)
 
 
-def _limit_findings(store: OptinStore) -> DataFrame:
+def limit_findings(offenders: DataFrame, settings: OptinSettings) -> DataFrame:
+    """One error for each agency that is over the vendor limit."""
     return as_findings(
-        optin.over_limit(store.vendor_list.read()),
+        offenders,
         "too_many_vendors",
         ERROR,
         subject=F.format_string("customer %d, agency %s", "customer_id", "agency_cd"),
-        detail=f"more than {optin.VENDOR_LIMIT} vendors block the customer's extract",
+        detail=f"more than {settings.vendor_limit} vendors block the customer's extract",
         occurrences=F.col("vendor_count"),
     )

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from feedworks.findings import INFO, as_findings, bad_line_findings
 from feedworks.frames import union_all
-from feedworks.operators import history, rule_files
+from feedworks.operators import history, optin, rule_files
 from feedworks.plans.dimension_load import HistoryStore
 from feedworks.plans.optin import OptinStore
-from feedworks.plans.reseller_extract import audit_table
+from feedworks.plans.reseller_extract import ExtractRecords
 from feedworks.scratch import Scratch
 from feedworks.session import run_together
-from feedworks.sinks.tables import FindingsLog, Table
+from feedworks.sinks.tables import Change, Log, Table
 from feedworks.sources.archives import member_path
 from feedworks.sources.delimited import BAD_LINE_SCHEMA, detect_types, parse_plain
 from feedworks.sources.files import read_strict_csv
@@ -47,13 +47,19 @@ def _rows_loaded(tables: Iterable[Table]) -> DataFrame:
     return union_all(_row_count(table.read(), "rows_loaded", table) for table in tables)
 
 
-def prime_dimensions(members: DataFrame, store: HistoryStore, run_date: date) -> None:
-    """Replace the eight history tables by an older system's history files, and quarantine their bad lines."""
+def prime_dimensions(members: DataFrame, store: HistoryStore, run_date: date, *, tidy: bool = False) -> None:
+    """Replace the eight history tables by an older system's history files, and quarantine their bad lines.
+
+    With ``tidy``, no open creative starts before its campaign, and repeated rows are stored once.
+    """
+    store.resume()
     rows, bad_lines = history.parse_history_files(members)
+    if tidy:
+        rows = history.align_open_creatives(rows).distinct()
     with Scratch(store.spark) as scratch:
         run_together(
             store.spark,
-            lambda: store.replace(scratch.keep(rows, partition_by="dimension"), RUN),
+            lambda: store.upkeep.commit(*store.replaced_by(scratch.keep(rows, partition_by="dimension"))),
             lambda: store.quarantine.append(bad_lines, RUN),
         )
     set_aside = bad_line_findings(store.quarantine.read_run(RUN), member_path())
@@ -66,10 +72,10 @@ def load_static_tables(members: DataFrame, store: OptinStore, run_date: date) ->
 
     def load(name: str) -> None:
         own_rows = rows.where(F.col("table_name") == name)
-        store.static_tables[name].replace(own_rows.withColumnRenamed("entry", rule_files.STATIC_TABLES[name]), RUN)
+        store.static_tables[name].replace(own_rows.withColumnRenamed("entry", rule_files.STATIC_TABLES[name]))
 
     loads = [partial(load, name) for name in store.static_tables]
-    run_together(store.spark, *loads, lambda: store.quarantine.replace(bad_lines, RUN))
+    run_together(store.spark, *loads, lambda: store.quarantine.replace(bad_lines))
     store.static_rows().createOrReplaceTempView(STATIC_VIEW)
     set_aside = bad_line_findings(store.quarantine.read(), member_path())
     store.load_findings.record(_rows_loaded(store.static_tables.values()).unionByName(set_aside), run_date, RUN)
@@ -81,28 +87,33 @@ def prime_optin_state(folder: str, store: OptinStore, line_end: str = "\n") -> N
     The tables only make sense together, so all files are read before any table is replaced. A malformed
     row fails the load and leaves all four as they were.
     """
-    spark, tables = store.spark, store.state_tables
-    files = [read_strict_csv(spark, f"{folder}/{table.name}", table.schema, line_end) for table in tables]
-    with Scratch(spark) as scratch:
-        loaded = run_together(spark, *(partial(scratch.keep, rows) for rows in files))
-        run_together(spark, *(partial(table.replace, rows, RUN) for table, rows in zip(tables, loaded, strict=True)))
+    store.resume()
+    files = {
+        table: read_strict_csv(store.spark, f"{folder}/{table.name}", table.schema, line_end)
+        for table in store.state_tables
+    }
+    files[store.fingerprints] = optin.detail_fingerprints(files[store.applied_details])
+    store.journal.commit(*(Change(table, rows) for table, rows in files.items()), extract_limit=None)
 
 
 def append_audit_history(landing: DataFrame, warehouse: str, run_date: date, run: str = RUN) -> Table:
     """Append an older system's record of sent extracts to the extract audit, once per ``run`` name."""
-    spark = landing.sparkSession
-    audit = audit_table(spark, warehouse)
-    quarantine = Table(spark, f"{warehouse}/resellers/audit_quarantine", BAD_LINE_SCHEMA)
+    records = ExtractRecords(landing.sparkSession, warehouse)
+    records.journal.resume()
+    audit, handovers = records.audit, records.journal.notes().get("handovers", [])
+    if run in handovers:
+        return audit
+    quarantine = Log(records.spark, f"{warehouse}/resellers/audit_quarantine", BAD_LINE_SCHEMA)
     rows, bad_lines = parse_plain(file_at(landing, AUDIT_HISTORY_PATH), _AUDIT_HISTORY_COLUMNS)
     quarantine.append(bad_lines, run)
-    if not audit.has_run(run):
-        audit.append(rows.withColumns(dict.fromkeys(("impressions", "clicks"), F.lit(None).cast("bigint"))), run)
+    extended = audit.read().unionByName(rows.select(*_AUDIT_HISTORY_COLUMNS), allowMissingColumns=True)
     found = [
-        _row_count(audit.read_run(run), "rows_loaded", audit),
-        _row_count(audit.read(), "rows_in_table", audit),
+        _row_count(rows, "rows_loaded", audit),
+        _row_count(extended, "rows_in_table", audit),
         bad_line_findings(quarantine.read_run(run), F.lit(AUDIT_HISTORY_PATH)),
     ]
-    FindingsLog(spark, warehouse, "reseller_extract").record(union_all(found), run_date, run)
+    records.findings.record(union_all(found), run_date, run)
+    records.journal.commit(Change(audit, extended), handovers=[*handovers, run])
     return audit
 
 
@@ -125,12 +136,12 @@ def onboard_shopping(landing: DataFrame, warehouse: str) -> dict[str, DataFrame]
         file, columns = files.where(F.col("path") == lookup_path(name)), LOOKUP_COLUMNS[name]
         rows, bad_lines = parse_plain(file, detect_types(file, list(columns)) if name in DETECTED_LOOKUPS else columns)
         table = lookup_table(spark, warehouse, name)
-        table.replace(rows.drop("path"), RUN)
+        table.replace(rows.drop("path"))
         table.read().createOrReplaceTempView(f"shopping_{name}")
         return bad_lines
 
     with Scratch(spark) as scratch:
         files = scratch.keep(landing.where(F.col("path").isin(*map(lookup_path, names))).select("path", "content"))
-        quarantine.replace(union_all(run_together(spark, *(partial(load, files, name) for name in names))), RUN)
+        quarantine.replace(union_all(run_together(spark, *(partial(load, files, name) for name in names))))
         present = {row.path for row in files.select("path").collect()}
     return {name: lookup_table(spark, warehouse, name).read() for name in names if lookup_path(name) in present}

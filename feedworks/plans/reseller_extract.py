@@ -11,18 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.findings import ERROR, WARNING, as_findings
-from feedworks.frames import date_range
+from feedworks.frames import date_range, values_frame
 from feedworks.operators import optin, reseller
-from feedworks.operators.ordering import highest
+from feedworks.operators.audit import latest_audit
+from feedworks.operators.dimensions import CAMPAIGN, INSERTION_ORDER
+from feedworks.operators.history import numbered_campaigns
+from feedworks.operators.ordering import distinct_days, highest
+from feedworks.plans.dimension_load import HistoryStore
+from feedworks.plans.event_load import FactStore
 from feedworks.scratch import Scratch
 from feedworks.session import run_together
 from feedworks.sinks.extracts import write_extracts
-from feedworks.sinks.tables import DayTable, FindingsLog, Table
+from feedworks.sinks.journal import Journal
+from feedworks.sinks.tables import Change, DayTable, FindingsLog, Table
 from feedworks.sources.tables import read_staged, read_table
 
 _AUDIT_SCHEMA = """
     reseller_name string, job_run_ts timestamp_ntz, file_name string, row_count bigint,
     impressions bigint, clicks bigint"""
+_SENT_SCHEMA = "reseller_name string, transaction_dt date, run_dt date, impression_difference bigint"
 _CAMPAIGN_SCHEMA = """
     insertion_order_name string, owning_advertiser_cd string, reseller_name string, campaign_id bigint,
     campaign_name string"""
@@ -37,6 +44,7 @@ class ResellerInputs:
     """What the extract reads: the daily fact, two dimension histories and two sources on agencies.
 
     Agencies are described from the master of ``master_date``, or else from the last one up to the run date.
+    With a ``load_audit``, a date counts as loaded only if its latest audit row shows stored rows.
     """
 
     fact: DataFrame
@@ -45,6 +53,7 @@ class ResellerInputs:
     agency_master: DataFrame
     profiles: DataFrame
     master_date: date | None = None
+    load_audit: DataFrame | None = None
 
     @classmethod
     def from_tables(
@@ -54,6 +63,33 @@ class ResellerInputs:
         tables = (read_table(spark, folder, name) for name in ("order_history", "campaign_history", "agency_master"))
         return cls(fact, *tables, reseller.agency_profiles(read_staged(spark, folder, "profiles")), master_date)
 
+    @classmethod
+    def from_warehouse(
+        cls, spark: SparkSession, folder: str, warehouse: str, master_date: date | None = None
+    ) -> ResellerInputs:
+        """Take what the event and dimension loads have stored, and only the agencies from the input tables."""
+        facts, dimensions = FactStore(spark, warehouse), HistoryStore(spark, warehouse)
+        facts.resume()
+        dimensions.resume()
+        return cls(
+            facts.read_fact(),
+            dimensions.tables[INSERTION_ORDER].read(),
+            numbered_campaigns(dimensions.tables[CAMPAIGN].read()),
+            read_table(spark, folder, "agency_master"),
+            reseller.agency_profiles(read_staged(spark, folder, "profiles")),
+            master_date,
+            facts.audit.read(),
+        )
+
+    def audited_days(self) -> DataFrame | None:
+        """The dates whose load stored rows, each with the ``impression_difference`` to the ad servers' own count."""
+        if self.load_audit is None:
+            return None
+        stored = latest_audit(self.load_audit).where("target_rows_loaded_count > 0")
+        return stored.selectExpr(
+            "transaction_dt", "outside_impression_count - target_impression_count AS impression_difference"
+        )
+
     def directory(self, run_date: date) -> DataFrame:
         """One name and country for each agency."""
         so_far = self.agency_master.where(F.col("snapshot_dt") <= run_date)
@@ -61,61 +97,78 @@ class ResellerInputs:
         return reseller.agency_directory(master, self.profiles)
 
 
-def audit_table(spark: SparkSession, warehouse: str) -> Table:
-    """The record of sent extracts, which all resellers share."""
-    return Table(spark, f"{warehouse}/resellers/extract_audit", _AUDIT_SCHEMA)
+class ExtractRecords:
+    """The records that all resellers share: the ``audit``, which is purged, and the ``sent_days``, which are not."""
+
+    def __init__(self, spark: SparkSession, warehouse: str) -> None:
+        root = f"{warehouse}/resellers"
+        self.spark = spark
+        self.audit = Table(spark, f"{root}/extract_audit", _AUDIT_SCHEMA)
+        self.sent_days = Table(spark, f"{root}/sent_days", _SENT_SCHEMA)
+        self.journal = Journal(spark, f"{root}/journal", [self.audit, self.sent_days])
+        self.findings = FindingsLog(spark, warehouse, "reseller_extract")
 
 
-class ResellerStore:
+class ResellerStore(ExtractRecords):
     """One reseller's tables and outbox, under ``resellers`` in the warehouse."""
 
     def __init__(self, spark: SparkSession, warehouse: str, reseller_name: str) -> None:
+        super().__init__(spark, warehouse)
         # The checksum keeps apart names that differ only in case or punctuation.
         self.slug = f"{re.sub('[^a-z0-9]+', '-', reseller_name.lower())}-{zlib.crc32(reseller_name.encode()):08x}"
         root = f"{warehouse}/resellers/{self.slug}"
-        self.spark = spark
         self.reseller_name = reseller_name
         self.campaigns = Table(spark, f"{root}/campaigns", _CAMPAIGN_SCHEMA)
         self.sent_rows = DayTable(spark, f"{root}/sent_rows", _EXTRACT_SCHEMA, "transaction_dt")
         self.outbox = f"{root}/outbox"
-        self.audit = audit_table(spark, warehouse)
-        self.findings = FindingsLog(spark, warehouse, "reseller_extract")
 
     def refill_campaigns(self, order_history: DataFrame, campaign_history: DataFrame) -> DataFrame:
         """Replace the work table by the reseller's current campaigns, and return it."""
         self.campaigns.replace(reseller.reseller_campaigns(order_history, campaign_history, self.reseller_name))
         return self.campaigns.read()
 
-    def unsent(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` whose ``file_name`` this job has not audited yet. An older system's records have no totals."""
-        is_sent = (F.col("reseller_name") == self.reseller_name) & F.col("impressions").isNotNull()
-        sent = self.audit.read().where(is_sent).select("file_name")
-        return rows.join(sent, "file_name", "left_anti").select(*rows.columns)
-
-    def record_extracts(self, rows: DataFrame, as_of: date) -> None:
-        """Add an audit row for each extract in ``rows`` that has none, and purge the old rows, in one write."""
-        entries = self.unsent(reseller.audit_entries(rows, self.reseller_name))
-        self.audit.replace(reseller.unexpired_audit(self.audit.read().unionByName(entries), as_of))
+    def sent(self) -> DataFrame:
+        """The dates that the reseller has been sent, with their ``run_dt`` and ``impression_difference``."""
+        return self.sent_days.read().where(F.col("reseller_name") == self.reseller_name).drop("reseller_name")
+
+    def record_extracts(self, rows: DataFrame, run_date: date, audited_days: DataFrame | None = None) -> None:
+        """Mark the dates of ``rows`` as sent, audit their extracts and purge the old audit rows, all together."""
+        days = rows.select("transaction_dt").distinct()
+        if audited_days is not None:
+            days = days.join(audited_days, "transaction_dt")
+        sent = days.withColumns({"reseller_name": F.lit(self.reseller_name), "run_dt": F.lit(run_date)})
+        audit = self.audit.read().unionByName(reseller.audit_entries(rows, self.reseller_name))
+        self.journal.commit(
+            Change(self.audit, reseller.unexpired_audit(audit, run_date).hint("rebalance")),
+            Change(self.sent_days, self.sent_days.read().unionByName(sent, allowMissingColumns=True).hint("rebalance")),
+        )
 
 
-def send_extracts(inputs: ResellerInputs, store: ResellerStore, run_date: date, since: date | None = None) -> None:
+def send_extracts(
+    inputs: ResellerInputs, store: ResellerStore, run_date: date, since: date | None = None, *, all_loaded: bool = False
+) -> None:
     """Send the extract of ``run_date``, or catch up those of all run dates from ``since`` on.
 
-    A run's extract holds the date two days before it. A date without fact rows, or without any for the
-    reseller, is refused and reported. A stale agency source only warns. The audit is written last, and
-    an audited extract is never written again.
+    A run's extract holds the date two days before it. With ``all_loaded``, every other date that the load
+    audit shows is sent as well. A date that is not loaded, or has no rows for the reseller, is refused and
+    reported. A stale agency source only warns. Dates are marked as sent last, and then never sent again.
     """
-    first_run, delay = since or run_date, timedelta(reseller.EXTRACT_DELAY_DAYS)
-    days = date_range(store.spark, first_run - delay, run_date - delay, "transaction_dt")
+    store.journal.resume()
+    first_run, audited = since or run_date, inputs.audited_days()
+    offsets = range((run_date - first_run).days + 1)
+    due = {first_run + timedelta(offset - reseller.EXTRACT_DELAY_DAYS) for offset in offsets}
+    loaded = due if audited is None else distinct_days(audited, "transaction_dt")
+    unsent = (due | loaded if all_loaded else due) - distinct_days(store.sent(), "transaction_dt")
+    days = values_frame(store.spark, sorted(unsent), "transaction_dt", "date")
     runs = date_range(store.spark, first_run, run_date, "run_dt")
-    fact = inputs.fact.where(F.col("transaction_dt").between(first_run - delay, run_date - delay))
+    fact = inputs.fact.where(F.col("transaction_dt").isin(sorted(unsent & loaded)))
     with Scratch(store.spark) as scratch:
         totals, campaigns = run_together(
             store.spark,
             lambda: scratch.keep(reseller.agency_totals(fact)),
             lambda: store.refill_campaigns(inputs.order_history, inputs.campaign_history),
         )
-        share = store.unsent(reseller.reseller_share(totals, campaigns))
+        share = reseller.reseller_share(totals, campaigns)
         rows = scratch.keep(reseller.extract_rows(share, inputs.directory(run_date)))
         gates = reseller.extract_gates(days, totals, campaigns)
         freshness = reseller.agency_source_freshness(inputs.agency_master, inputs.profiles, runs)
@@ -125,7 +178,7 @@ def send_extracts(inputs: ResellerInputs, store: ResellerStore, run_date: date,
             lambda: store.sent_rows.replace_days(rows),
             lambda: store.findings.record(_findings(gates, freshness, store), run_date, f"{store.slug}-{run_date}"),
         )
-        store.record_extracts(rows, run_date)
+        store.record_extracts(rows, run_date, audited)
 
 
 def _findings(gates: DataFrame, freshness: DataFrame, store: ResellerStore) -> DataFrame:

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import fields
-from datetime import date, datetime, time
+from datetime import date, time
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks import filesystem
 from feedworks.findings import ERROR, WARNING, as_findings
 from feedworks.frames import union_all, values_frame
-from feedworks.functions.times import moment
 from feedworks.operators import shopping
 from feedworks.operators.shopping import ShoppingLookups
 from feedworks.scratch import Scratch
 from feedworks.session import run_together
-from feedworks.sinks.extracts import write_empty_extracts, write_extracts
-from feedworks.sinks.tables import DayTable, FindingsLog, Table
+from feedworks.sinks.extracts import replace_extracts, write_empty_extracts, write_extracts
+from feedworks.sinks.journal import Journal
+from feedworks.sinks.tables import Change, DayTable, FindingsLog, Table
 
 # Without this lookup nobody is subscribed, and a day would pass as finished with nothing sent.
 _ESSENTIAL_LOOKUP = "carrier_config"
@@ -48,6 +51,7 @@ class ShoppingStore:
         }
         self.extract_log = Table(spark, f"{root}/extract_log", _LOG_SCHEMA)
         self.finished_days = Table(spark, f"{root}/finished_days", "shop_dt date")
+        self.journal = Journal(spark, f"{root}/journal", [self.extract_log, self.finished_days])
         self.outbox = f"{root}/outbox"
         self.findings = FindingsLog(spark, warehouse, "shopping_feed")
         self._release = f"{environment}_{version}"
@@ -72,11 +76,11 @@ def publish_days(
     """Publish the feeds and extracts of every ready day from ``first`` to ``last``, and return those days.
 
     Days are marked finished last, and finished days are skipped unless ``redo`` is set. Publishing a
-    day again replaces its rows and its subscribers' extracts. One that went to a carrier who has since
-    been unsubscribed leaves the log but is not recalled.
+    day again replaces its rows and all its extracts, which lie in ``outbox/<kind>/day=<date>``.
     """
+    store.journal.resume()
     finished = [] if redo else [row.shop_dt for row in store.finished_days.read().collect()]
-    unfinished = _in_period(first, last) & ~shopping.shop_dt().isin(finished)
+    unfinished = in_period(first, last, without=finished)
     readiness, empty_lookups = run_together(
         store.spark,
         shopping.ready_days(requests.where(unfinished), responses.where(unfinished)).collect,
@@ -89,7 +93,7 @@ def publish_days(
         report()
         return []
 
-    chosen = _in_period(days[0], days[-1]) & shopping.shop_dt().isin(days)
+    chosen = in_period(days[0], days[-1], without=finished) & shopping.shop_dt().isin(days)
     requests, responses = requests.where(chosen), responses.where(chosen)
     subscribers = shopping.active_subscribers(lookups.carrier_config, F.lit(days))
     with Scratch(store.spark) as scratch:
@@ -100,15 +104,22 @@ def publish_days(
             lambda: publish("response", shopping.response_feed(requests, responses, lookups)),
             report,
         )
-        store.extract_log.replace(union_all([store.extract_log.read().where(~F.col("shop_dt").isin(days)), *extracts]))
-    new_days = values_frame(store.spark, days, "shop_dt", "date")
-    store.finished_days.replace(store.finished_days.read().where(~F.col("shop_dt").isin(days)).union(new_days))
+        other_days = store.extract_log.read().where(~F.col("shop_dt").isin(days))
+        now_finished = store.finished_days.read().union(values_frame(store.spark, days, "shop_dt", "date"))
+        store.journal.commit(
+            Change(store.extract_log, union_all([other_days, *extracts]).hint("rebalance")),
+            Change(store.finished_days, now_finished.distinct()),
+        )
     return days
 
 
-def _in_period(first: date, last: date) -> Column:
-    """A test on the stored timestamp itself, which the scan can use to skip other days."""
-    return F.col("shop_dttm").between(moment(first), moment(datetime.combine(last, time.max)))
+def in_period(first: date, last: date, without: Collection[date] = ()) -> Column:
+    """A test for the days from ``first`` to ``last`` but some, as ranges of the timestamp that reach the scan."""
+    skipped = sorted(day.toordinal() for day in without if first <= day <= last)
+    gaps = pairwise([first.toordinal() - 1, *skipped, last.toordinal() + 1])
+    stretches = ((date.fromordinal(before + 1), date.fromordinal(after - 1)) for before, after in gaps if after > before + 1)
+    ranges = (f"shop_dttm BETWEEN TIMESTAMP_NTZ '{start}' AND TIMESTAMP_NTZ '{end} {time.max}'" for start, end in stretches)
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def _publish_feed(
@@ -116,15 +127,21 @@ def _publish_feed(
 ) -> DataFrame:
     """Store one feed's ``days``, write its extracts from the stored rows, and return one log row for each."""
     store.feeds[kind].replace_days(rows, days)
-    stored = store.feeds[kind].read(days)
+    stored = store.feeds[kind].read_days(days)
     totals = stored.groupBy(*_EXTRACT_KEY).agg(
         F.count("*").alias("row_count"), F.sum(_MEASURES[kind]).alias("measure_total")
     )
     named = subscribers.where(F.col("kind") == kind).withColumn("file_name", store.file_name())
     extracts = scratch.keep(named.join(totals, _EXTRACT_KEY, "left").fillna(0))
     outbox = f"{store.outbox}/{kind}"
-    write_extracts(stored.join(extracts, _EXTRACT_KEY).select(*stored.columns, "file_name"), outbox)
-    write_empty_extracts(extracts.where(F.col("row_count") == 0), stored.columns, outbox)
+    addressed = extracts.select(*_EXTRACT_KEY, "file_name", "row_count", F.col("shop_dt").alias("day"))
+    lines = stored.join(addressed, _EXTRACT_KEY).select(*stored.columns, "file_name", "day")
+    # A day that was written before may hold the extract of a carrier who is no longer subscribed.
+    rewritten = [day for day in days if filesystem.exists(store.spark, f"{outbox}/day={day}")]
+    for day in rewritten:
+        replace_extracts(lines.where(F.col("shop_dt") == day).drop("day"), f"{outbox}/day={day}")
+    write_extracts(lines.where(~F.col("shop_dt").isin(rewritten)), outbox, folders=["day"])
+    write_empty_extracts(addressed.where(F.col("row_count") == 0), stored.columns, outbox, folders=["day"])
     return extracts
 
 

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.frames import times_as_text
-from feedworks.operators import history, intervals, snapshots
+from feedworks.frames import times_as_text, union_all
+from feedworks.functions.times import moment
+from feedworks.operators import hierarchy, history, intervals, snapshots
 from feedworks.operators.history import LINEAGE, VALIDITY
 from feedworks.plans import dimension_load as jobs
 from feedworks.plans.priming import prime_dimensions
 from feedworks.scratch import Scratch, new_warehouse
-from feedworks.sinks.tables import Table
+from feedworks.sinks.tables import VersionedTable
 from feedworks.sources import archives
 from feedworks.sources.tables import SCHEMAS, read_staged, read_table
 
 # Snapshots go on arriving after the other inputs end, so these queries run at the end of the month.
 MONTH_END = date(2024, 3, 31)
+RUN_TIMES = (datetime(2024, 3, 19, 4), datetime(2024, 3, 23, 4), datetime(2024, 3, 31, 4))
+SHORT_REPORT_ROWS = 100_000
 
 
 def _new_store(spark: SparkSession) -> jobs.HistoryStore:
@@ -41,6 +45,18 @@ def dimension_load(spark: SparkSession, folder: str, run_date: date = MONTH_END)
     return times_as_text(store.read().drop(*LINEAGE))
 
 
+def dimension_late_snapshot(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
+    """Prime the history and continue it in several runs, each with what had arrived. Return the rows after each."""
+    store, scratch, bundle_files = _new_store(spark), Scratch(spark), read_table(spark, folder, "bundle_files")
+    prime_dimensions(read_staged(spark, folder, "history"), store, run_times[0].date(), tidy=True)
+    states = []
+    for run_time in run_times:
+        arrived = bundle_files.where(F.col("arrived_ts") < moment(run_time))
+        jobs.load_dimensions(arrived, store, run_time.date(), align=False)
+        states.append(scratch.keep(store.read().drop(*LINEAGE).select(F.lit(run_time.date()).alias("run_dt"), "*")))
+    return times_as_text(union_all(states)).distinct()
+
+
 def snapshot_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The packed snapshots: whether each has its marker, whether it is superseded, and its turn."""
     return snapshots.snapshot_ledger(read_table(spark, folder, "bundle_files"))
@@ -91,19 +107,25 @@ def history_repair(spark: SparkSession, folder: str) -> DataFrame:
     return times_as_text(history.versions(history.trace_versions(_sightings(spark, folder))).drop(*LINEAGE))
 
 
-def false_discontinuations(spark: SparkSession, folder: str) -> DataFrame:
-    """The versions that an incomplete snapshot closed by mistake. Also writes a report for each dimension."""
+def dimension_orphan_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which a version pointed to a parent that the repaired history did not hold."""
+    versions = history.versions(history.trace_versions(_sightings(spark, folder))).drop(*LINEAGE)
+    return times_as_text(hierarchy.orphan_periods(Scratch(spark).keep(versions)))
+
+
+def false_discontinuations(spark: SparkSession, folder: str, run_date: date = MONTH_END) -> DataFrame:
+    """The versions that an incomplete snapshot closed by mistake. Also writes a short report for each dimension."""
     reopened = Scratch(spark).keep(history.reopened_versions(history.trace_versions(_sightings(spark, folder))))
-    jobs.write_reopened_reports(reopened, _new_store(spark).reports)
+    jobs.write_short_reports(reopened, _new_store(spark), run_date, SHORT_REPORT_ROWS)
     return times_as_text(reopened)
 
 
 def campaign_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The stored campaign history after each source's last accepted snapshot has been merged into it."""
-    target = Table(spark, f"{new_warehouse(spark)}/campaign_history", SCHEMAS["campaign_history"])
+    target = VersionedTable(spark, f"{new_warehouse(spark)}/campaign_history", SCHEMAS["campaign_history"])
     stored = read_table(spark, folder, "campaign_history")
     jobs.merge_campaign_history(stored, read_staged(spark, folder, "snapshot"), target)
-    return times_as_text(target.read()).distinct()
+    return times_as_text(target.current().read()).distinct()
 
 
 def _primed(spark: SparkSession, folder: str, run_date: date) -> jobs.HistoryStore:
@@ -126,7 +148,7 @@ def creative_effective_alignment(spark: SparkSession, folder: str) -> DataFrame:
 def history_retention_purge(spark: SparkSession, folder: str, as_of: date = MONTH_END) -> DataFrame:
     """Prime the tables and purge long-closed versions. Return what each source and dimension kept and lost."""
     store, group = _primed(spark, folder, as_of), ["source_cd", "dimension"]
-    before = store.read().groupBy(*group).agg(F.count("*").alias("rows_before"))
+    before = Scratch(spark).keep(store.read().groupBy(*group).agg(F.count("*").alias("rows_before")))
     jobs.purge_closed_rows(store, as_of)
     kept = (F.count("*").alias("rows_kept"), F.min("discontinue_ts").alias("oldest_kept_end"))
     after = store.read().groupBy(*group).agg(*kept)

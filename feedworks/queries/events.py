@@ -65,7 +65,8 @@ def _loaded(inputs: EventInputs, run_date: date) -> FactStore:
     return store
 
 
-def _restated(inputs: EventInputs, earlier_run: datetime, run_date: date) -> FactStore:
+def restated_store(inputs: EventInputs, earlier_run: datetime, run_date: date) -> FactStore:
+    """A new warehouse after the load of what an earlier run could see, and then of everything."""
     store = _loaded(inputs.as_of(earlier_run), earlier_run.date())
     load_events(inputs, store, run_date)
     return store
@@ -80,7 +81,7 @@ def event_restatement(
     spark: SparkSession, folder: str, earlier_run: datetime = EARLIER_RUN, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Load what an earlier run could see, then everything. Return the fact, and the rows moved to the archive."""
-    store = _restated(EventInputs.from_tables(spark, folder), earlier_run, run_date)
+    store = restated_store(EventInputs.from_tables(spark, folder), earlier_run, run_date)
     fact = store.read_fact().select(F.lit("fact").alias("store"), "*")
     return fact.union(store.archive.read().select(F.lit("archive"), *facts.FACT_COLUMNS, "original_load_dt"))
 
@@ -113,7 +114,7 @@ def load_audit(
     spark: SparkSession, folder: str, earlier_run: datetime = EARLIER_RUN, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The audit log of a load and its restatement: outside, staged, stored and removed counts per run and day."""
-    log = _restated(_audited_inputs(spark, folder), earlier_run, run_date).audit.read()
+    log = restated_store(_audited_inputs(spark, folder), earlier_run, run_date).audit.read()
     return log.select(F.col("load_ts").cast("date").alias("load_dt"), "transaction_dt", *audit.AUDIT_FIGURES)
 
 
@@ -121,7 +122,7 @@ def reconciliation_report(
     spark: SparkSession, folder: str, earlier_run: datetime = EARLIER_RUN, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Outside against loaded impressions for each audited day, the day before and the week before."""
-    return audit.reconciliation(_restated(_audited_inputs(spark, folder), earlier_run, run_date).audit.read())
+    return audit.reconciliation(restated_store(_audited_inputs(spark, folder), earlier_run, run_date).audit.read())
 
 
 def unknown_placements(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedworks.plans.daily import JobFailedError, findings_report, run_daily_jobs
+from feedworks.operators.reseller import EXTRACT_COLUMNS
+from feedworks.plans.daily import DailyRun, JobFailedError, Sources, findings_report
+from feedworks.plans.reseller_extract import ResellerStore
 from feedworks.queries import RUN_DATE
+from feedworks.queries.events import EARLIER_RUN
 from feedworks.queries.reseller import RESELLER
 from feedworks.scratch import new_warehouse
 
@@ -20,5 +24,21 @@ def run_findings_report(
     warehouse = new_warehouse(spark)
     # A job's failure is one of the things to report.
     with suppress(JobFailedError):
-        run_daily_jobs(spark, folder, warehouse, run_date, [RESELLER], since)
+        DailyRun(Sources(spark, folder), warehouse, run_date, [RESELLER], since).run_all()
     return findings_report(spark, warehouse, run_date)
+
+
+def ad_daily_run(
+    spark: SparkSession, folder: str, first_run: date = date(2024, 3, 16), second_run: date = date(2024, 3, 27)
+) -> DataFrame:
+    """Run the ad jobs on what had arrived early on, and again on everything. Return all rows sent to the reseller.
+
+    Each has the run that sent it, and the ad servers' count of its date minus the impressions stored then.
+    """
+    warehouse, everything = new_warehouse(spark), Sources(spark, folder, unpacked_snapshots=True, master_date=RUN_DATE)
+    early = replace(everything, arrived_before=EARLIER_RUN, stamped_before=first_run)
+    DailyRun(early, warehouse, first_run, [RESELLER]).run_ads()
+    DailyRun(everything, warehouse, second_run, [RESELLER]).run_ads()
+    store = ResellerStore(spark, warehouse, RESELLER)
+    sent = store.sent_rows.read().join(store.sent(), "transaction_dt")
+    return sent.select("run_dt", *EXTRACT_COLUMNS, "impression_difference")

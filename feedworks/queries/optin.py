@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedworks.operators import optin, rule_files
 from feedworks.operators.rule_files import FILE
 from feedworks.plans import optin as jobs
+from feedworks.plans.optin_cycle import run_cycle
 from feedworks.plans.priming import load_static_tables
 from feedworks.queries import RUN_DATE
 from feedworks.scratch import Scratch, new_warehouse
@@ -45,13 +46,22 @@ def optin_load(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> D
 def optin_refresh(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Refresh the previous day's state for the master of ``run_date``. Return what was added, removed and kept."""
     store, rule_log = _new_store(spark), read_table(spark, folder, "optin_rules")
-    jobs.rebuild_state(rule_log, _master(spark, folder, run_date - timedelta(1)), store, "previous-day")
-    old_list = store.vendor_list.read()
+    jobs.rebuild_state(rule_log, _master(spark, folder, run_date - timedelta(1)), store)
+    old_list = Scratch(spark).keep(store.vendor_list.read())
     jobs.refresh(rule_log, read_table(spark, folder, "agency_master"), store, run_date)
     new_list = store.vendor_list.read()
     return optin.flag_blocked(optin.compare_lists(old_list, new_list), optin.over_limit(new_list))
 
 
+def optin_daily_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Load and refresh on every date of the agency master. Return when each vendor was listed and first sent."""
+    store = _new_store(spark)
+    store.adopt_log(read_table(spark, folder, "optin_rules"))
+    bundles, agency_master = (read_table(spark, folder, name) for name in ("bundle_files", "agency_master"))
+    run_cycle(bundles, _static_rows(spark, folder), agency_master, store)
+    return store.periods.read()
+
+
 def optin_static_load(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Load the tables of customers and of their regions, owner codes and vendor types. Return their rows."""
     store = _new_store(spark)
@@ -138,7 +148,7 @@ def vendor_threshold(spark: SparkSession, folder: str) -> DataFrame:
 def vendor_list_extract(spark: SparkSession, folder: str, *, write_extract: bool = True) -> DataFrame:
     """The outbound vendor lists of the customers that the vendor limit does not block."""
     vendor_list = Scratch(spark).keep(last_action_wins(spark, folder))
-    return jobs.publish_extract(vendor_list, _new_store(spark), "extract", enabled=write_extract)
+    return jobs.publish_extract(vendor_list, _new_store(spark), enabled=write_extract)
 
 
 def membership_delta(spark: SparkSession, folder: str) -> DataFrame:

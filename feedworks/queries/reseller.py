@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.frames import date_range
-from feedworks.operators import optin, reseller
+from feedworks.operators import audit, optin, reseller
+from feedworks.plans.event_load import EventInputs
 from feedworks.plans.priming import append_audit_history
 from feedworks.plans.reseller_extract import ResellerInputs, ResellerStore, send_extracts
 from feedworks.queries import RUN_DATE
 from feedworks.queries.deliveries import parsed_manifests
-from feedworks.queries.events import due_auctions, due_fact
+from feedworks.queries.events import EARLIER_RUN, due_auctions, due_fact, restated_store
 from feedworks.scratch import new_warehouse
 from feedworks.sources.tables import read_staged, read_table
 
@@ -73,8 +74,8 @@ def extract_gates(spark: SparkSession, folder: str, name: str = RESELLER) -> Dat
 
 def extract_audit_history_load(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Append an older system's record of sent extracts to an empty audit table, and return its rows."""
-    audit = append_audit_history(read_table(spark, folder, "landing_files"), new_warehouse(spark), run_date)
-    return audit.read().drop("impressions", "clicks")
+    table = append_audit_history(read_table(spark, folder, "landing_files"), new_warehouse(spark), run_date)
+    return table.read().drop("impressions", "clicks")
 
 
 def extract_audit(spark: SparkSession, folder: str, name: str = RESELLER, as_of: date = date(2024, 3, 15)) -> DataFrame:
@@ -86,3 +87,16 @@ def extract_audit(spark: SparkSession, folder: str, name: str = RESELLER, as_of:
     totals = reseller.agency_totals(due_auctions(spark, folder))
     store.record_extracts(reseller.reseller_share(totals, campaigns), as_of)
     return reseller.mark_latest(store.audit.read())
+
+
+def restatement_corrections(
+    spark: SparkSession,
+    folder: str,
+    name: str = RESELLER,
+    earlier_run: datetime = EARLIER_RUN,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """The figures by campaign and agency that a restatement changed, and whether the reseller was sent them."""
+    store = restated_store(EventInputs.from_tables(spark, folder), earlier_run, run_date)
+    campaigns = reseller.reseller_campaigns(*_histories(spark, folder), name)
+    return reseller.flag_own_campaigns(audit.corrections(store.archive.read(), store.read_fact()), campaigns)

@@ -11,7 +11,6 @@ from feedworks.operators.history import LINEAGE
 from feedworks.operators.optin import master_of
 from feedworks.plans.event_load import EventInputs
 from feedworks.queries import RUN_DATE
-from feedworks.queries.deliveries import manifest_data_files
 from feedworks.queries.shopping import requests_and_responses
 from feedworks.scratch import Scratch, new_warehouse
 from feedworks.sources.tables import read_staged, read_table
@@ -50,9 +49,8 @@ def stream_late_restatement(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_campaign_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly impressions and clicks per campaign, kept current as events arrive."""
-    job = HourlyDelivery(spark, new_warehouse(spark))
-    files = Scratch(spark).keep(manifest_data_files(spark, folder))
-    job.start(_streamed(read_table(spark, folder, "ad_events")), files).awaitTermination()
+    job = HourlyDelivery(spark, new_warehouse(spark), lambda: read_table(spark, folder, "landing_files"))
+    job.start(_streamed(read_table(spark, folder, "ad_events"))).awaitTermination()
     return job.table.read()
 
 

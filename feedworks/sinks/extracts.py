@@ -15,23 +15,37 @@ from pyspark.sql import functions as F
 from feedworks.sources.files import CSV_DIALECT
 
 
-def write_extracts(rows: DataFrame, outbox: str, *, delimiter: str = ",") -> None:
-    """Write all extracts in one pass. Each row goes to the one that its ``file_name`` names."""
-    _writer(rows.hint("rebalance", "file_name"), delimiter).csv(outbox)
+def write_extracts(rows: DataFrame, outbox: str, *, delimiter: str = ",", folders: Sequence[str] = ()) -> None:
+    """Write all extracts in one pass. Each row goes to the one that its ``file_name`` names.
 
+    The extracts lie in subfolders by the columns in ``folders``, which are not written.
+    """
+    _writer(rows.hint("rebalance", "file_name"), delimiter, folders).csv(outbox)
 
-def write_empty_extracts(names: DataFrame, columns: Sequence[str], outbox: str, *, delimiter: str = ",") -> None:
+
+def replace_extracts(rows: DataFrame, folder: str) -> None:
+    """Like ``write_extracts``, but the folder keeps no other extract."""
+    _writer(rows.hint("rebalance", "file_name"), ",").option("partitionOverwriteMode", "static").csv(folder)
+
+
+def write_empty_extracts(
+    names: DataFrame, columns: Sequence[str], outbox: str, *, delimiter: str = ",", folders: Sequence[str] = ()
+) -> None:
     """Write an extract that holds only the header for each ``file_name`` in ``names``."""
-    headers = names.select("file_name", *(F.lit(column).alias(column) for column in columns))
-    _writer(headers, delimiter).csv(outbox, header=False)
+    headers = names.select(*folders, "file_name", *(F.lit(column).alias(column) for column in columns))
+    _writer(headers, delimiter, folders).csv(outbox, header=False)
+
 
+def write_report(rows: DataFrame, outbox: str, name: str, max_rows: int | None = None) -> None:
+    """Write ``rows`` in column order, gzipped and pipe-delimited, for people to read.
 
-def write_capped_report(rows: DataFrame, outbox: str, name: str, max_rows: int) -> None:
-    """Write the first ``max_rows`` rows in column order as one gzipped, pipe-delimited file for people to read."""
-    first_rows = rows.orderBy(*rows.columns).limit(max_rows)
-    _writer(first_rows.withColumn("file_name", F.lit(name)), "|").csv(outbox, compression="gzip")
+    With ``max_rows``, only that many are written, as one file.
+    """
+    ordered = rows.orderBy(*rows.columns)
+    writer = (ordered if max_rows is None else ordered.limit(max_rows)).write.mode("overwrite")
+    writer.options(**CSV_DIALECT, sep="|", compression="gzip").csv(f"{outbox}/file_name={name}")
 
 
-def _writer(rows: DataFrame, delimiter: str) -> DataFrameWriter:
-    writer = rows.write.partitionBy("file_name").mode("overwrite")
+def _writer(rows: DataFrame, delimiter: str, folders: Sequence[str] = ()) -> DataFrameWriter:
+    writer = rows.write.partitionBy(*folders, "file_name").mode("overwrite")
     return writer.options(**CSV_DIALECT, sep=delimiter, compression="none", partitionOverwriteMode="dynamic")

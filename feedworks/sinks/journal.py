@@ -1,0 +1,98 @@
+"""Stage a job's changes before publishing them, so that a job can replace tables that it reads."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from bisect import bisect_left
+from collections.abc import Iterable
+from functools import partial
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from feedworks import filesystem
+from feedworks.session import run_together
+from feedworks.sinks.tables import Change, Table
+
+
+class Journal:
+    """Makes changes to several ``tables`` count together.
+
+    A commit writes all new rows to a staging folder, then a numbered plan, and only then the tables. A job
+    that stops before the plan has changed nothing. After it, ``resume`` publishes the staged rows again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, tables: Iterable[Table]) -> None:
+        self.spark, self._folder, self._tables = spark, folder, {table.name: table for table in tables}
+
+    def resume(self) -> int:
+        """Finish a commit that was stopped, and return the number of the next. Jobs call this before they read."""
+        last = self._last()
+        if last and not filesystem.exists(self.spark, self._file(last, "done")):
+            self._publish(last)
+        return last + 1
+
+    def notes(self) -> dict[str, Any]:
+        """What the commits so far have noted about the state of the tables."""
+        return self._plan(last)["notes"] if (last := self._last()) else {}
+
+    def commit(self, *changes: Change, **notes: Any) -> None:
+        """Make all ``changes``, each to another table, and update the ``notes``."""
+        number, staging = self._last() + 1, f"staged-{uuid.uuid4().hex}"
+        system, staging_folder = filesystem.resolve(self.spark, f"{self._folder}/{staging}")
+        try:
+            steps = run_together(self.spark, *(partial(self._stage, change, staging) for change in changes))
+        except Exception:
+            system.delete(staging_folder, True)
+            raise
+        plan = {"staging": staging, "steps": steps, "notes": self.notes() | notes}
+        filesystem.write_text(self.spark, self._file(number, "json"), json.dumps(plan))
+        self._publish(number)
+        system.delete(staging_folder, True)
+
+    def _stage(self, change: Change, staging: str) -> dict[str, Any]:
+        """Write a change's rows, and work out which partitions are ``new`` and which ``old`` ones they replace."""
+        table, staged = change.table, self._staged(change.table, staging)
+        staged.replace(change.rows)
+        if change.partitions is None and filesystem.exists(self.spark, table.path):
+            return {"table": table.name, "new": [], "old": None}
+        written, named = staged.partitions(), (tuple(map(str, partition)) for partition in change.partitions or ())
+        old = {partition for partition in {*written, *named} if filesystem.exists(self.spark, table.folder(partition))}
+        return {"table": table.name, "new": sorted(set(written) - old), "old": sorted(old)}
+
+    def _publish(self, number: int) -> None:
+        plan = self._plan(number)
+
+        def publish(step: dict[str, Any]) -> None:
+            table = self._tables[step["table"]]
+            staged = self._staged(table, plan["staging"])
+            for partition in step["new"]:
+                filesystem.move_files(self.spark, staged.folder(partition), table.folder(partition))
+            if step["old"] != []:
+                if not filesystem.exists(self.spark, staged.path):
+                    raise FileNotFoundError(f"The staged rows of an unfinished commit are gone: {staged.path}")
+                table.replace(staged.read(placed=True), step["old"])
+
+        run_together(self.spark, *(partial(publish, step) for step in plan["steps"]))
+        filesystem.write_text(self.spark, self._file(number, "done"), "")
+
+    def _staged(self, table: Table, staging: str) -> Table:
+        return Table(self.spark, f"{self._folder}/{staging}/{table.name}", table.schema, table.partition_by)
+
+    def _file(self, number: int, kind: str) -> str:
+        return f"{self._folder}/{number:06d}.{kind}"
+
+    def _plan(self, number: int) -> dict[str, Any]:
+        return json.loads(filesystem.read_text(self.spark, self._file(number, "json")))
+
+    def _last(self) -> int:
+        """The number of the last plan, or 0. Numbers have no gaps, so it is found without listing them all."""
+
+        def is_unused(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._file(number, "json"))
+
+        bound = 1
+        while not is_unused(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=is_unused)

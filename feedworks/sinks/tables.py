@@ -1,226 +1,185 @@
-"""Parquet tables whose writes are safe to repeat. Each table expects one writer at a time."""
+"""The warehouse's tables. They are ordinary Parquet, which ``spark.read.parquet(path)`` reads as it is.
+
+Each table expects one writer at a time.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
-from itertools import islice
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedworks import filesystem
 from feedworks.findings import FINDING_SCHEMA
 from feedworks.frames import column_names, empty_frame
+from feedworks.operators.joins import upsert
+
+# The values of a table's partition columns, or of the first few: dates, numbers or plain names.
+Partition = Sequence[object]
 
-_WRITE_FOLDER = re.compile(r"(?P<number>\d+)-(?P<mode>replace|append)-(?P<run>[\w.-]+)")
 
+class Change(NamedTuple):
+    """The new ``rows`` of a table: for all of it, or for the ``partitions`` named and those that the rows lie in."""
 
-class _Write(NamedTuple):
-    number: int
-    mode: str
-    run: str
-    path: str
+    table: Table
+    rows: DataFrame
+    partitions: Collection[Partition] | None = None
 
 
-@dataclass(frozen=True)
 class Table:
-    """A table that is appended to or replaced whole.
+    """A table that is replaced whole or by partition. Without a declared ``schema`` it has that of its files.
 
-    Every write goes to a new numbered folder and counts only once Spark has marked it ``_SUCCESS``.
-    So a stop leaves the old rows or the new ones, never a mix, and a table can be rebuilt from its own
-    rows. A write is named after the run that makes it: when a run is repeated, its new write takes the
-    place of its earlier one. Without a declared ``schema`` the table has that of its files.
+    ``partition_by`` maps each partition column to the SQL that gives its value for rows that lack it. A
+    partition column that is not in the schema only says where a row lies, and is not read unless asked for.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str | None = None
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | None = None, partition_by: Mapping[str, str] | None = None
+    ) -> None:
+        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, dict(partition_by or {})
+        self.name = path.rpartition("/")[2]
+
+    def is_written(self) -> bool:
+        """Tell whether the table has been replaced whole, and that write has finished."""
+        return filesystem.exists(self.spark, f"{self.path}/_SUCCESS")
+
+    def folder(self, partition: Partition) -> str:
+        """The path of a partition."""
+        return self.path + "".join(f"/{name}={value}" for name, value in zip(self.partition_by, partition, strict=False))
+
+    def partitions(self) -> list[tuple[str, ...]]:
+        """The partitions that have been written, found without reading any row."""
+        found: list[tuple[str, ...]] = [()]
+        for prefix in (f"{name}=" for name in self.partition_by):
+            inside = ((outer, name) for outer in found for name in filesystem.list_names(self.spark, self.folder(outer)))
+            found = [(*outer, name.removeprefix(prefix)) for outer, name in inside if name.startswith(prefix)]
+        return found
+
+    def partitions_of(self, rows: DataFrame) -> list[tuple]:
+        """Fetch the partitions that ``rows`` belong in."""
+        return sorted(map(tuple, self._placed(rows).select(*self.partition_by).distinct().collect()))
+
+    def read(self, partitions: Iterable[Partition] = ((),), *, placed: bool = False) -> DataFrame:
+        """The rows of some partitions, or of all. With ``placed``, they have every partition column."""
+        folders = [folder for folder in map(self.folder, partitions) if filesystem.exists(self.spark, folder)]
+        if self.schema is None:
+            rows = self.spark.read.options(basePath=self.path, mergeSchema=True).parquet(*folders)
+        elif folders:
+            reader = self.spark.read.option("basePath", self.path).schema(self._stored_schema)
+            rows = reader.parquet(*folders).selectExpr(*self._stored_schema.names)
+        else:
+            rows = self._placed(empty_frame(self.spark, self.schema))
+        return rows if placed else rows.drop(*self.partition_by.keys() - column_names(self.schema or ""))
+
+    def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
+        """Write a ``Change`` at once. Rows that are made from the table itself must go through a ``Journal``."""
+        old_files = {folder: filesystem.list_names(self.spark, folder) for folder in map(self.folder, partitions or ())}
+        rows = self._conformed(rows)
+        if self.partition_by:
+            # Every task would write a file for every partition. This merges small ones and splits large ones.
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.option("partitionOverwriteMode", "static" if partitions is None else "dynamic")
+        writer.partitionBy(*self.partition_by).mode("overwrite").parquet(self.path)
+        for folder, files in old_files.items():
+            if files and filesystem.list_names(self.spark, folder) == files:
+                rows.limit(0).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
+
+    def upserted(self, rows: DataFrame, key: Sequence[str]) -> Change:
+        """The change that puts ``rows`` in place of those with their ``key``, which must decide the partition."""
+        partitions = self.partitions_of(rows) if self.partition_by else None
+        return Change(self, upsert(self.read() if partitions is None else self.read(partitions), rows, key), partitions)
+
+    @cached_property
+    def _stored_schema(self) -> StructType:
+        return self._placed(empty_frame(self.spark, self.schema)).schema.toNullable()
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        missing = {name: F.expr(sql) for name, sql in self.partition_by.items() if name not in rows.columns}
+        return rows.withColumns(missing) if missing else rows
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """Select the declared columns in their order and types. A column that ``rows`` lacks is an error."""
+        rows = self._placed(rows)
+        return rows if self.schema is None else rows.selectExpr(*self._stored_schema.names).to(self._stored_schema)
+
+
+class DayTable(Table):
+    """A table that is partitioned by one of its date columns."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str) -> None:
+        super().__init__(spark, path, schema, {day_column: day_column})
 
-    @property
-    def name(self) -> str:
-        """The last part of the table's path."""
-        return self.path.rpartition("/")[2]
+    def days(self) -> list[date]:
+        """The dates that have been written."""
+        return [date.fromisoformat(day) for (day,) in self.partitions()]
 
-    @property
-    def version(self) -> int:
-        """A number that rises with every finished write; 0 for a table that was never written."""
-        return next((write.number for write in self._finished()), 0)
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of the given dates."""
+        return self.read(zip(days))
 
-    def read(self, *, without: str | None = None) -> DataFrame:
-        """The stored rows. A run passes its own name as ``without`` to ignore an attempt that stopped."""
-        return self._scan(_live(write for write in self._finished() if write.run != without))
+    def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
+        """Replace every date that ``rows`` holds, and empty those of ``days`` that it does not hold."""
+        self.replace(rows, list(zip(days)))
+
+
+class Log(Table):
+    """A table that is only added to. Each run has its own partition, so a repeated run replaces its earlier rows."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
+        super().__init__(spark, path, schema, {"run": "'priming'"})
 
     def read_run(self, run: str) -> DataFrame:
         """The rows that one run wrote."""
-        return self._scan(list(islice(self._finished(run), 1)))
+        return self.read([(run,)])
 
     def has_run(self, run: str) -> bool:
-        """Tell whether a run of this name has finished a write."""
-        return any(self._finished(run))
-
-    def replace(self, rows: DataFrame, run: str = "all") -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, "replace", run)
+        """Tell whether a run of this name has written to the table."""
+        return filesystem.exists(self.spark, self.folder((run,)))
 
     def append(self, rows: DataFrame, run: str) -> None:
-        """Add ``rows`` without rewriting any earlier row."""
-        self._write(rows, "append", run)
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that no longer hold live rows. Expiring them is left to the storage's housekeeping."""
-        finished = list(self._finished())
-        return [write.path for write in sorted(set(finished) - set(_live(finished)))]
-
-    def _started(self) -> list[_Write]:
-        found = filter(None, map(_WRITE_FOLDER.fullmatch, filesystem.list_names(self.spark, self.path)))
-        return [_Write(int(name["number"]), name["mode"], name["run"], f"{self.path}/{name[0]}") for name in found]
-
-    def _finished(self, run: str | None = None) -> Iterator[_Write]:
-        """The finished writes of one run or of all, newest first. Markers are looked up only as far as is needed."""
-        for write in sorted(self._started(), reverse=True):
-            if run in (None, write.run) and filesystem.exists(self.spark, f"{write.path}/_SUCCESS"):
-                yield write
-
-    def _write(self, rows: DataFrame, mode: str, run: str) -> None:
-        number = max((write.number for write in self._started()), default=0) + 1
-        name = f"{number:06d}-{mode}-{run}"
-        if not _WRITE_FOLDER.fullmatch(name):
+        """Add ``rows`` without rewriting those of any other run."""
+        if not re.fullmatch(r"[\w.-]+", run):
             raise ValueError(f"A run name may hold only letters, digits, '_', '.' and '-': {run!r}")
-        writer = _conform(rows, self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}")
+        self._conformed(rows).drop("run").write.mode("overwrite").parquet(self.folder((run,)))
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        if writes:
-            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read.option("mergeSchema", True)
-            return reader.parquet(*(write.path for write in writes))
-        if self.schema is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return empty_frame(self.spark, self.schema)
-
-
-@dataclass(frozen=True)
-class DayTable:
-    """An ordinary Parquet table that is partitioned by a date and replaced one date at a time."""
+    def appended(self, rows: DataFrame, run: str) -> Change:
+        """The change that adds ``rows``."""
+        return Change(self, rows.withColumn("run", F.lit(run)), [(run,)])
 
-    spark: SparkSession
-    path: str
-    schema: str
-    day_column: str
-
-    def days(self) -> list[date]:
-        """The dates that have been written, found without reading any row."""
-        prefix = f"{self.day_column}="
-        names = filesystem.list_names(self.spark, self.path)
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
-
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The stored rows of the given dates, or of all dates."""
-        if not self.days():
-            return empty_frame(self.spark, self.schema)
-        rows = _conform(self.spark.read.schema(self.schema).parquet(self.path), self.schema)
-        return rows if days is None else rows.where(F.col(self.day_column).isin(list(days)))
-
-    def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> None:
-        """Replace every date that ``rows`` holds, and empty those of ``days`` that it does not hold."""
-        old_files = {day: self._files(day) for day in set(days) & set(self.days())}
-        rows = _conform(rows, self.schema)
-        if len(days) != 1:
-            # Every task would write a file for every date. This merges small dates and splits large ones.
-            rows = rows.hint("rebalance", self.day_column)
-        writer = rows.write.partitionBy(self.day_column).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-        for day, files in old_files.items():
-            if self._files(day) == files:
-                no_rows = empty_frame(self.spark, self.schema).drop(self.day_column)
-                no_rows.write.mode("overwrite").parquet(self._folder(day))
-
-    def _folder(self, day: date) -> str:
-        return f"{self.path}/{self.day_column}={day.isoformat()}"
-
-    def _files(self, day: date) -> list[str]:
-        return filesystem.list_names(self.spark, self._folder(day))
-
-
-class KeyedTable:
-    """A table with one row per key, which a stream updates batch by batch.
-
-    A batch writes only its changes, and reading takes each key's newest one: that of the last batch,
-    or the highest in the columns ``newest_by``. Every ``compact_every`` batches the changes are folded
-    together, which bounds the rows that a key can have.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        *,
-        newest_by: Sequence[str] = ("batch_id",),
-        compact_every: int = 16,
-    ) -> None:
-        self._changes = Table(spark, path, f"{schema}, is_deleted boolean, batch_id bigint")
-        self._key = list(key)
-        self._newest_by = list(newest_by)
-        self._compact_every = compact_every
-
-    def read(self, *, before: int | None = None) -> DataFrame:
-        """The current rows. A batch passes its own number as ``before`` to ignore an attempt that stopped."""
-        changes = self._changes.read(without=None if before is None else batch_name(before))
-        return self._newest(changes).where(~F.col("is_deleted")).drop("is_deleted", "batch_id")
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Insert or update ``changes``; a row whose optional ``is_deleted`` is true removes its key."""
-        run = batch_name(batch_id)
-        is_deleted = F.col("is_deleted") if "is_deleted" in changes.columns else F.lit(False)
-        self._changes.append(changes.withColumns({"is_deleted": is_deleted, "batch_id": F.lit(batch_id)}), run)
-        if (batch_id + 1) % self._compact_every == 0:
-            self._changes.replace(self._newest(self._changes.read()), run)
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(*map(F.desc, self._newest_by)))
-        return changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
-
-
-class FindingsLog:
+class FindingsLog(Log):
     """What one job has reported, run by run. It lies at ``findings/<job>`` in the warehouse."""
 
     def __init__(self, spark: SparkSession, warehouse: str, job: str) -> None:
-        self._table = Table(spark, f"{warehouse}/findings/{job}", f"job string, run_dt date, {FINDING_SCHEMA}")
-        self._job = job
+        super().__init__(spark, f"{warehouse}/findings/{job}", f"job string, run_dt date, {FINDING_SCHEMA}")
 
     def record(self, findings: DataFrame, run_date: date, run: str | None = None) -> None:
         """Store a run's findings. Unless it is given a name, a run goes by its date."""
-        stamped = findings.withColumns({"job": F.lit(self._job), "run_dt": F.lit(run_date)})
-        self._table.append(stamped.hint("rebalance"), run or run_date.isoformat())
-
-    def read(self, *, without: str | None = None) -> DataFrame:
-        """All findings so far, or all but one run's, with ``job`` and ``run_dt``."""
-        return self._table.read(without=without)
+        stamped = findings.withColumns({"job": F.lit(self.name), "run_dt": F.lit(run_date)})
+        self.append(stamped.hint("rebalance"), run or run_date.isoformat())
 
 
-def batch_name(batch_id: int) -> str:
-    """The run name of a stream batch's writes."""
-    return f"batch-{batch_id}"
+class VersionedTable:
+    """A table of which readers must see the old rows or the new ones, never a mix. Each write is a new folder."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
 
-def _live(newest_first: Iterable[_Write]) -> list[_Write]:
-    """The last replacement and the appends after it, of which each run keeps only its newest."""
-    live: dict[tuple[str, str], _Write] = {}
-    for write in newest_first:
-        live.setdefault((write.mode, write.run), write)
-        if write.mode == "replace":
-            break
-    return list(live.values())
+    def current(self) -> Table | None:
+        """The newest version that was written to its end."""
+        names = reversed(filesystem.list_names(self.spark, self.path))
+        return next(filter(Table.is_written, map(self._version, names)), None)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which may come from the current version, the next one."""
+        last = max(map(int, filter(str.isdigit, filesystem.list_names(self.spark, self.path))), default=0)
+        self._version(f"{last + 1:06d}").replace(rows)
 
-def _conform(rows: DataFrame, schema: str | None) -> DataFrame:
-    """Select the declared columns in their order and types. A column that ``rows`` lacks is an error."""
-    if schema is None:
-        return rows
-    return rows.selectExpr(*column_names(schema)).to(StructType.fromDDL(schema))
+    def _version(self, name: str) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", self.schema)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from feedworks.frames import column_names, empty_frame
 from feedworks.functions.evaluation import none_null
-from feedworks.sources.files import read_avro, source_file
+from feedworks.scratch import Scratch
+from feedworks.sources.files import list_files, read_avro, source_file
 from feedworks.sources.tables import EVENT_SCHEMA, LABEL_SCHEMA
 
 
@@ -44,7 +45,10 @@ FEEDS = (EVENTS, LABELS)
 class FeedSource(Protocol):
     """Gives the rows of a feed's data files."""
 
-    def read(self, feed: Feed, files: DataFrame) -> DataFrame:
+    def with_data_files(self, landing: DataFrame, listed: DataFrame) -> DataFrame:
+        """The ``landing`` store, with at least those of the ``listed`` files (``file_path``) that are there."""
+
+    def read(self, feed: Feed, files: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         """Rows in the feed's schema, among them all those of ``files`` (``delivery_dt``, ``file_path``)."""
 
 
@@ -55,7 +59,11 @@ class TableFeeds:
     events: DataFrame
     labels: DataFrame
 
-    def read(self, feed: Feed, files: DataFrame) -> DataFrame:
+    def with_data_files(self, landing: DataFrame, listed: DataFrame) -> DataFrame:
+        """The landing table names the data files already."""
+        return landing
+
+    def read(self, feed: Feed, files: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         """Narrow the table to one range of paths for each stretch of consecutive days.
 
         Paths hold the date, so Parquet's statistics let the scan skip what other days delivered.
@@ -75,9 +83,19 @@ class AvroFeeds:
     spark: SparkSession
     root: str
 
-    def read(self, feed: Feed, files: DataFrame) -> DataFrame:
-        """Open only the named files. Their paths are fetched, because Spark plans a scan from paths."""
+    def with_data_files(self, landing: DataFrame, listed: DataFrame) -> DataFrame:
+        """Look only into the folders that the files should lie in. An empty file counts as absent."""
+        folders = listed.select(F.regexp_extract("file_path", "(?s)(.*)/", 1)).dropna().distinct().collect()
+        found = list_files(self.spark, self.root, [row[0] for row in folders], recursive=False, with_empty=False)
+        return landing.unionByName(found.withColumn("content", F.lit("")).distinct())
+
+    def read(self, feed: Feed, files: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+        """Open only the named files, and each only once: a load scans a feed several times, which Parquet makes cheap.
+
+        Their paths are fetched, because Spark plans a scan from paths.
+        """
         paths = [f"{self.root}/{row.file_path}" for row in files.select("file_path").distinct().collect()]
         if not paths:
             return empty_frame(self.spark, feed.schema)
-        return read_avro(self.spark, paths, feed.schema).withColumn("file_path", source_file(self.spark, self.root))
+        rows = read_avro(self.spark, paths, feed.schema).withColumn("file_path", source_file(self.spark, self.root))
+        return (scratch or Scratch(self.spark)).keep(rows)

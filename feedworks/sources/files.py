@@ -35,8 +35,9 @@ def list_files(
 ) -> DataFrame:
     """The files in some ``folders`` of ``root``: ``path`` relative to the root, ``arrived_ts`` and ``content``.
 
-    Content is only read if the column is used. Spark scans no empty file, yet markers are empty. So
-    ``with_empty`` takes their names from the listing that Spark holds anyway, without an arrival time.
+    Content is only read if the column is used, and only for the files that a filter on the path leaves.
+    Spark scans no empty file, yet markers are empty. So ``with_empty`` takes their names from the listing
+    that Spark holds anyway, without an arrival time.
     """
     present = [path for folder in folders if filesystem.exists(spark, path := f"{root}/{folder}")]
     if not present:
@@ -44,7 +45,7 @@ def list_files(
     files = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(present)
     prefix = _folder_uri(spark, root)
     scanned = files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
+        source_file(spark, root).alias("path"),
         epoch_time(F.unix_seconds("modificationTime")).alias("arrived_ts"),
         "content",
     )
@@ -57,10 +58,9 @@ def list_files(
 
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """A landing folder as a ``landing_files`` table. Data files are not opened, and an empty one counts as absent."""
+    """The text files of a landing folder as a ``landing_files`` table. ``feeds.AvroFeeds`` finds the data files."""
     texts = list_files(spark, root, _TEXT_FOLDERS)
-    data_files = list_files(spark, root, ["feeds"], with_empty=False).withColumn("content", F.lit(""))
-    return texts.withColumn("content", F.make_valid_utf8(F.col("content").cast("string"))).unionByName(data_files)
+    return texts.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
 
 def read_bundle_folder(spark: SparkSession, root: str) -> DataFrame:

@@ -2,72 +2,60 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedworks.operators import history, snapshots
-from feedworks.operators.dimensions import ROW_KEY
+from feedworks.plans.history_tables import HistoryTables
 from feedworks.scratch import Scratch
-from feedworks.sinks.tables import KeyedTable, Table, batch_name
+from feedworks.sinks.tables import Change, Log, Table
 from feedworks.sources.archives import MEMBER_SCHEMA
 from feedworks.streaming import runner
 
-_VERSION_KEY = [*ROW_KEY, "effective_ts"]
 _BUNDLE_SCHEMA = """
     bundle string, source_cd string, stamp bigint, snapshot_dt date, missing_members int, sidecar_faults int,
-    verdict string"""
+    verdict string, kept_in array<string>"""
 
 
-class ContinuousHistory:
-    """Keeps all eight dimensions' history in the keyed shape, whatever order the files come in.
+class ContinuousHistory(runner.StreamJob):
+    """Keeps all eight dimensions' history, whatever order the files come in.
 
     A bundle counts only while it is accepted, given the files seen so far. Each batch checks just the
     bundles that it adds files to, and replays a source just from the first snapshot whose standing
-    has changed. Only the versions that differ are written.
+    has changed. It reads only the versions that are open or were closed since then.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root
-        self.table = KeyedTable(spark, f"{root}/history", history.HISTORY_SCHEMA, _VERSION_KEY)
-        self.members = Table(spark, f"{root}/members", f"stamp bigint, {MEMBER_SCHEMA}")
+        self.table = HistoryTables(spark, f"{root}/history")
+        self.members = Log(spark, f"{root}/members", f"stamp bigint, {MEMBER_SCHEMA}")
         self.bundles = Table(spark, f"{root}/bundles", _BUNDLE_SCHEMA)
+        super().__init__(spark, root, [*self.table.tables.values(), self.bundles])
 
     def start(self, members: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of unpacked snapshot members."""
         return runner.start(snapshots.identify_bundles(members), self.apply_batch, self.root, every=every)
 
-    def apply_batch(self, arrived: DataFrame, batch_id: int) -> None:
-        """Take in one batch of members whose bundles have been identified."""
-        run = batch_name(batch_id)
-        self.members.append(arrived, run)
-        with Scratch(self.spark) as scratch:
-            marked = scratch.keep(history.mark_replay(self._verdicts(run)))
-            if replay := history.plan_replay(marked):
-                stored = scratch.keep(self.table.read(before=batch_id).join(replay.restarts, "source_cd", "left_semi"))
-                settled, carried_over = history.rewind(stored, replay.restarts)
-                trace = history.trace_versions(replay.rows(self.members.read()), carried_over=carried_over)
-                self.table.upsert(_differences(stored, settled.unionByName(history.versions(trace))), batch_id)
-            self.bundles.replace(marked, run)
+    def _store(self, rows: DataFrame, run: str, scratch: Scratch) -> DataFrame:
+        self.members.append(rows, run)
+        return self.members.read_run(run)
+
+    def _changes(self, rows: DataFrame, run: str, scratch: Scratch) -> Iterable[Change]:
+        marked = scratch.keep(history.mark_replay(self._verdicts(rows, run)))
+        yield Change(self.bundles, marked)
+        if replay := history.plan_replay(marked):
+            yield from self.table.replayed(replay, replay.rows(self.members.read_run), run, scratch, align=False).changes
 
-    def _verdicts(self, run: str) -> DataFrame:
+    def _verdicts(self, arrived: DataFrame, run: str) -> DataFrame:
         """Every bundle seen, with its verdict now and whether it ``was_applied`` before this batch."""
-        arrived, known = self.members.read_run(run), self.bundles.read(without=run)
-        touched = arrived.select("bundle").distinct()
-        recent = self.members.read().where(F.col("stamp") >= arrived.agg(F.min("stamp")).first()[0])
-        rechecked = snapshots.identify_bundles(snapshots.bundle_faults(recent.join(touched, "bundle", "left_semi")))
+        known, touched = self.bundles.read(), arrived.select("bundle").distinct()
+        earlier_runs = known.join(touched, "bundle").select(F.explode("kept_in")).distinct().collect()
+        members = self.members.read([*earlier_runs, (run,)], placed=True).join(touched, "bundle", "left_semi")
+        kept_in = members.groupBy("bundle").agg(F.collect_set("run").alias("kept_in"))
+        rechecked = snapshots.identify_bundles(snapshots.bundle_faults(members)).join(kept_in, "bundle")
         unchanged = known.drop("verdict").join(touched, "bundle", "left_anti")
         applied = known.select("bundle", (F.col("verdict") == "accepted").alias("was_applied"))
         bundles = unchanged.unionByName(rechecked).join(applied, "bundle", "left").fillna(False, "was_applied")
         return snapshots.give_verdicts(bundles)
-
-
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The upserts and deletes that turn the versions ``old`` into ``new``."""
-    values = F.struct(*(name for name in new.columns if name not in _VERSION_KEY))
-    paired = new.select(*_VERSION_KEY, values.alias("new")).join(
-        old.select(*_VERSION_KEY, values.alias("old")), _VERSION_KEY, "full"
-    )
-    changed = paired.where(~F.col("new").eqNullSafe(F.col("old")))
-    return changed.select(*_VERSION_KEY, "new.*", F.isnull("new").alias("is_deleted"))

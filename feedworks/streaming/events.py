@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,68 +14,94 @@ from feedworks.operators import facts, manifests
 from feedworks.operators.manifests import FEED_HOUR
 from feedworks.plans.event_load import EventInputs, FactStore, Load
 from feedworks.scratch import Scratch
-from feedworks.sinks.tables import KeyedTable, Table, batch_name
+from feedworks.sinks.tables import Change, Table
+from feedworks.sources.feeds import EVENTS
 from feedworks.streaming import runner
 
 _FEED_HOUR_SCHEMA = "feed string, transaction_dt date, transaction_hour int"
+_HOUR_SCHEMA = "hour_start timestamp_ntz, campaign_id bigint, event_rows bigint, impressions bigint, clicks bigint"
+_BY_MONTH = {"month": "trunc(transaction_dt, 'month')"}
 
 
-class WinningManifests:
+class WinningManifests(runner.StreamJob):
     """Keeps the winning manifest of every feed-hour. State grows by 48 keys a day."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         schema = f"{_FEED_HOUR_SCHEMA}, manifest_name string, stamp bigint, versions bigint"
-        self.root = root
-        self.table = KeyedTable(spark, f"{root}/winners", schema, FEED_HOUR)
+        self.table = Table(spark, f"{root}/winners", schema, _BY_MONTH)
+        super().__init__(spark, root, [self.table])
 
     def start(self, landing: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of landing files. A higher stamp replaces the winner whenever it comes."""
         best = F.min_by(F.struct("manifest_name", "stamp"), F.struct(-F.col("stamp"), "manifest_name"))
         hours = manifests.validly_named(manifests.parse_manifests(landing)).groupBy(*FEED_HOUR)
         winners = hours.agg(best.alias("best"), F.count("*").alias("versions")).select(*FEED_HOUR, "best.*", "versions")
-        return runner.start(winners, self.table.upsert, self.root, mode="update", every=every)
+        return runner.start(winners, self.apply_batch, self.root, mode="update", every=every)
 
+    def _changes(self, rows: DataFrame, run: str, scratch: Scratch) -> Iterable[Change]:
+        return [self.table.upserted(rows, FEED_HOUR)]
 
-class DayCompleteness:
+
+class DayCompleteness(runner.StreamJob):
     """Keeps each day's delivered feed-hours and status. State is one bit mask per day."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.root = root
         self.table = Table(spark, f"{root}/days", "transaction_dt date, feed_hours int, status string")
+        super().__init__(spark, root, [self.table])
 
     def start(self, landing: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of landing files. A new day changes the status of others, so all days are written."""
         days = manifests.delivered_hours(manifests.parse_manifests(landing))
-        return runner.start(days, self._store, self.root, mode="complete", every=every)
+        return runner.start(days, self.apply_batch, self.root, mode="complete", every=every)
 
-    def _store(self, days: DataFrame, batch_id: int) -> None:
-        with Scratch(self.table.spark) as scratch:
-            self.table.replace(manifests.day_completeness(scratch.keep(days)), batch_name(batch_id))
+    def _changes(self, rows: DataFrame, run: str, scratch: Scratch) -> Iterable[Change]:
+        return [Change(self.table, manifests.day_completeness(rows))]
 
 
-class HourlyDelivery:
-    """Keeps impressions and clicks per campaign and hour.
+class HourlyDelivery(runner.StreamJob):
+    """Keeps impressions and clicks per campaign and hour, over the files that the winning manifests list.
 
-    Which files count is settled when the stream starts, and sums only grow. So an hour that is resent
-    later is not taken back here; ``ContinuousFact`` is the job that restates.
+    Every batch calls ``read_landing`` anew. The sums of all files are kept, listed or not, and a day is summed
+    again when it gets events or one of its files enters or leaves the list. So events that come before their
+    manifest are counted by the first batch after it, and a resent hour replaces the old one.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        schema = "hour_start timestamp_ntz, campaign_id bigint, event_rows bigint, impressions bigint, clicks bigint"
-        self.root = root
-        self.table = KeyedTable(spark, f"{root}/hours", schema, ["hour_start", "campaign_id"])
-
-    def start(self, events: DataFrame, files: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of events, counting those of the present files among the ``manifests.data_files``."""
-        hours = (
-            facts.listed_events(events, files)
-            .groupBy(epoch_hour(F.col("date_time")).alias("hour_start"), F.col("line_item_id").alias("campaign_id"))
-            .agg(F.count("*").alias("event_rows"), *facts.counted_events())
-        )
-        return runner.start(hours, self.table.upsert, self.root, mode="update", every=every)
-
-
-class ContinuousFact:
+    def __init__(self, spark: SparkSession, root: str, read_landing: Callable[[], DataFrame]) -> None:
+        by_day = {"event_dt": "date(hour_start)"}
+        self.read_landing = read_landing
+        self.table = Table(spark, f"{root}/hours", _HOUR_SCHEMA, by_day)
+        self.file_hours = Table(spark, f"{root}/file_hours", f"file_path string, {_HOUR_SCHEMA}", by_day | {"run": "''"})
+        self.files = Table(spark, f"{root}/files", "file_path string, event_dt date, is_counted boolean")
+        super().__init__(spark, root, [self.table, self.file_hours, self.files])
+
+    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of events."""
+        return runner.start(EVENTS.complete_rows(events), self.apply_batch, self.root, every=every)
+
+    def _store(self, rows: DataFrame, run: str, scratch: Scratch) -> DataFrame:
+        hour = (epoch_hour(F.col("date_time")).alias("hour_start"), F.col("line_item_id").alias("campaign_id"))
+        return scratch.keep(rows.groupBy("file_path", *hour).agg(F.count("*").alias("event_rows"), *facts.counted_events()))
+
+    def _changes(self, rows: DataFrame, run: str, scratch: Scratch) -> Iterable[Change]:
+        landing = self.read_landing()
+        listed = manifests.data_files(manifests.parse_manifests(landing), landing)
+        paths = listed.where(F.col("present") & (F.col("feed") == EVENTS.name)).select("file_path", "present").distinct()
+        arrived = rows.selectExpr("file_path", "date(hour_start) AS event_dt", "NULL AS was_counted")
+        known = arrived.union(self.files.read()).join(paths, "file_path", "left").fillna(False, "present")
+        is_changed = F.bool_or(~F.col("was_counted").eqNullSafe(F.col("present"))).alias("is_changed")
+        files = scratch.keep(known.groupBy("file_path", "event_dt", F.col("present").alias("is_counted")).agg(is_changed))
+
+        days = self.table.partitions_of(files.where("is_changed"))
+        counted = self.file_hours.read(days).unionByName(rows).join(files.where("is_counted"), "file_path", "left_semi")
+        sums = (F.sum("event_rows").alias("event_rows"), *facts.summed_measures())
+        return [
+            Change(self.table, counted.groupBy("hour_start", "campaign_id").agg(*sums), days),
+            Change(self.file_hours, rows.withColumn("run", F.lit(run)), []),
+            Change(self.files, files),
+        ]
+
+
+class ContinuousFact(runner.StreamJob):
     """Loads a day once a later day is seen, and rebuilds it whenever one of its hours gets a new winner.
 
     A resent hour replaces the old one, so running sums would be wrong. Instead the manifests seen so
@@ -84,35 +110,33 @@ class ContinuousFact:
     """
 
     def __init__(self, spark: SparkSession, root: str, read_inputs: Callable[[], EventInputs]) -> None:
-        schema = f"manifest_name string, {_FEED_HOUR_SCHEMA}, stamp bigint, content string, batch_id bigint"
-        self.root = root
+        schema = f"manifest_name string, {_FEED_HOUR_SCHEMA}, stamp bigint, content string"
         self.read_inputs = read_inputs
         self.store = FactStore(spark, root)
-        self.seen = Table(spark, f"{root}/seen_manifests", schema)
+        self.seen = Table(spark, f"{root}/seen_manifests", schema, _BY_MONTH)
+        super().__init__(spark, root, [self.seen])
 
     def start(self, landing: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of landing files."""
         parsed = manifests.validly_named(manifests.parse_manifests(landing))
         return runner.start(parsed, self.apply_batch, self.root, every=every)
 
-    def apply_batch(self, arrived: DataFrame, batch_id: int) -> None:
-        """Take in one batch of parsed manifests. Rows get the newest date seen as their ``load_dt``."""
-        run = batch_name(batch_id)
-        self.seen.append(arrived.withColumn("batch_id", F.lit(batch_id)), run)
-        seen = self.seen.read()
-        newest, days = _affected_days(seen, batch_id)
-        if not days:
-            return
-        inputs = self.read_inputs()
-        with Scratch(self.store.spark) as scratch:
-            listed = manifests.data_files(seen.where(F.col("transaction_dt").isin(days)), inputs.landing)
-            rows = inputs.fact_of(scratch.keep(manifests.input_files(listed)))
-            self.store.publish(rows, days, Load(run, newest))
-
-
-def _affected_days(seen: DataFrame, batch_id: int) -> tuple[date, list[date]]:
+    def _changes(self, rows: DataFrame, run: str, scratch: Scratch) -> Iterable[Change]:
+        """Only the batch's months and the newest one are read. Rows get the newest date seen as their ``load_dt``."""
+        months = {(str(month),) for (month,) in self.seen.partitions_of(rows)} | set(self.seen.partitions()[-1:])
+        earlier = self.seen.read(months).withColumn("is_new", F.lit(False))
+        seen = earlier.union(rows.withColumn("is_new", F.lit(True)).select(earlier.columns))
+        newest, days = _affected_days(seen)
+        if days:
+            inputs = self.read_inputs()
+            files = scratch.keep(manifests.input_files(inputs.data_files(seen.where(F.col("transaction_dt").isin(days)))))
+            self.store.publish(inputs.fact_of(files, scratch), days, Load(run, newest))
+        return [Change(self.seen, seen, months)]
+
+
+def _affected_days(seen: DataFrame) -> tuple[date, list[date]]:
     """The newest date seen, and the due days that have a new winner or were the newest before this batch."""
-    is_new = F.col("batch_id") == batch_id
+    is_new = F.col("is_new")
     days = (
         manifests.flag_duplicates(seen)
         .groupBy("transaction_dt")

@@ -2,36 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedworks.operators import optin
 from feedworks.scratch import Scratch
-from feedworks.sinks.tables import KeyedTable
+from feedworks.sinks.tables import Change, Table
 from feedworks.streaming import runner
 
+AGENCY_BUCKETS = 8
+
 
-class ContinuousVendorList:
+class ContinuousVendorList(runner.StreamJob):
     """Keeps the current list of the agencies in one day's ``master``.
 
     The stream's state is the last rule of each target and vendor, so it is never larger than the log,
-    and only a rule that takes the lead there is expanded to agencies. The stored list goes by rule id
-    and remembers deletes, so an older rule that arrives late changes nothing.
+    and only a rule that takes the lead there is expanded to agencies. The stored decisions go by rule id
+    and remember deletes, so an older rule that arrives late changes nothing. A batch rewrites the ``buckets``
+    of the agencies that it reaches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, master: DataFrame) -> None:
-        self.spark = spark
-        self.root = root
+    def __init__(self, spark: SparkSession, root: str, master: DataFrame, buckets: int = AGENCY_BUCKETS) -> None:
+        by_agency = {"bucket": f"pmod(hash(customer_id, agency_cd), {buckets})"}
         self.master = master
-        self.table = KeyedTable(spark, f"{root}/list", optin.LIST_SCHEMA, optin.LIST_KEY, newest_by=optin.RULE_ID)
+        self.table = Table(spark, f"{root}/list", optin.LIST_SCHEMA, by_agency)
+        self.decisions = Table(spark, f"{root}/decisions", f"{optin.LIST_SCHEMA}, action_cd string", by_agency)
+        super().__init__(spark, root, [self.table, self.decisions])
 
     def start(self, rule_lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of rule lines."""
         return runner.start(optin.leading_rules(rule_lines), self.apply_batch, self.root, mode="update", every=every)
 
-    def apply_batch(self, leaders: DataFrame, batch_id: int) -> None:
-        """Apply the rules that took the lead in one batch to the stored list."""
-        with Scratch(self.spark) as scratch:
-            decisions = optin.deciding_rules(scratch.keep(leaders), self.master)
-            self.table.upsert(decisions.withColumn("is_deleted", F.col("action_cd") == optin.DELETE), batch_id)
+    def _store(self, rows: DataFrame, run: str, scratch: Scratch) -> DataFrame:
+        return scratch.keep(optin.deciding_rules(scratch.keep(rows), self.master))
+
+    def _changes(self, rows: DataFrame, run: str, scratch: Scratch) -> Iterable[Change]:
+        buckets = self.decisions.partitions_of(rows)
+        decisions = optin.last_rule(self.decisions.read(buckets).unionByName(rows), optin.LIST_KEY)
+        return [Change(self.decisions, decisions, buckets), Change(self.table, optin.added_vendors(decisions), buckets)]

@@ -3,11 +3,41 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from feedworks.scratch import Scratch
+from feedworks.sinks.journal import Journal
+from feedworks.sinks.tables import Change, Table
+
+
+class StreamJob(ABC):
+    """A stream that keeps ``tables`` under ``root``. Each batch's changes are committed together, and only once."""
+
+    def __init__(self, spark: SparkSession, root: str, tables: Iterable[Table]) -> None:
+        self.spark, self.root = spark, root
+        self._journal = Journal(spark, f"{root}/journal", tables)
+
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Take in one batch. One that Spark delivers again is read, for the sake of its state, but not applied."""
+        self._journal.resume()
+        run = f"batch-{batch_id}"
+        with Scratch(self.spark) as scratch:
+            stored = self._store(rows, run, scratch)
+            if self._journal.notes().get("batch_id") != batch_id:
+                self._journal.commit(*self._changes(stored, run, scratch), batch_id=batch_id)
+
+    def _store(self, rows: DataFrame, run: str, scratch: Scratch) -> DataFrame:
+        """Compute a batch once, however often it is read afterwards."""
+        return scratch.keep(rows)
+
+    @abstractmethod
+    def _changes(self, rows: DataFrame, run: str, scratch: Scratch) -> Iterable[Change]:
+        """What a stored batch does to the tables."""
+
 
 def start(
     stream: DataFrame,

@@ -2,58 +2,75 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedworks.operators import shopping
-from feedworks.operators.ordering import distinct_days
 from feedworks.operators.shopping import MARKET, SEARCH
-from feedworks.sinks.tables import KeyedTable, Table, batch_name
+from feedworks.scratch import Scratch
+from feedworks.sinks.tables import Change, DayTable, Table
 from feedworks.streaming import runner
 
 _MATCH_SCHEMA = """
     request_id bigint, carrier_cd string, shop_dt date, origin string, destination string, offers bigint,
     lowest_fare decimal(18,2)"""
+_REQUEST_SCHEMA = "request_id bigint, shop_dt date, origin string, destination string, from_hour int"
+_OFFER_SCHEMA = "request_id bigint, shop_dt date, carrier_cd string, offers bigint, lowest_fare decimal(18,2)"
 
 
-class ContinuousMatches:
+class ContinuousMatches(runner.StreamJob):
     """Keeps each carrier's offer count and lowest fare per search.
 
-    No row is ever too late, so a stream-to-stream join would have to hold every offer in state for
-    good, and all offers of one search in one task. Instead each batch is reduced to one row per search
-    and carrier and added to a table, from which the searches that it touches are matched again.
+    No row is ever too late, so a stream-to-stream join would have to hold every offer in state for good, and
+    all offers of one search in one task. Instead each batch is reduced to one row per search and carrier, and
+    folded into the stored matches. These lie in periods of ``period_hours`` by the time of their search, and a
+    batch rewrites only the periods that it adds to. Offers wait in a table until their request is there.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.root = root
-        self.table = KeyedTable(spark, f"{root}/matches", _MATCH_SCHEMA, ["request_id", "carrier_cd"])
-        # A row without a carrier is a request. The others are one batch's offers.
-        self.arrivals = Table(spark, f"{root}/arrivals", _MATCH_SCHEMA)
+    def __init__(self, spark: SparkSession, root: str, period_hours: int = 6) -> None:
+        self.period_hours = period_hours
+        self.table = Table(spark, f"{root}/matches", _MATCH_SCHEMA, {"shop_dt": "shop_dt", "from_hour": "0"})
+        self.requests = Table(spark, f"{root}/requests", _REQUEST_SCHEMA, {"shop_dt": "shop_dt", "run": "''"})
+        self.waiting = DayTable(spark, f"{root}/waiting_offers", _OFFER_SCHEMA, "shop_dt")
+        super().__init__(spark, root, [self.table, self.requests, self.waiting])
 
     def start(self, requests: DataFrame, responses: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of requests and a stream of responses."""
-        searches = requests.select("request_id", shopping.shop_dt(), *MARKET)
+        from_hour = F.expr(f"hour(shop_dttm) - hour(shop_dttm) % {self.period_hours} AS from_hour")
+        searches = requests.select("request_id", shopping.shop_dt(), *MARKET, from_hour)
         offers = shopping.priced_offers(responses).select("request_id", shopping.shop_dt(), "carrier_cd", "fare")
         both = searches.unionByName(offers, allowMissingColumns=True)
         return runner.start(both, self.apply_batch, self.root, every=every)
 
-    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Take in one batch of requests and offers."""
-        run = batch_name(batch_id)
-        reduced = rows.groupBy(*SEARCH, "carrier_cd", *MARKET).agg(
-            F.count("*").alias("offers"), F.min("fare").alias("lowest_fare")
-        )
-        # In date order, Parquet's statistics let a later batch skip the days that it does not touch.
-        self.arrivals.append(reduced.sortWithinPartitions("shop_dt"), run)
-        touched = self.arrivals.read_run(run).select(*SEARCH)
-        known = self.arrivals.read().where(F.col("shop_dt").isin(distinct_days(touched, "shop_dt")))
-        searches = known.where(F.isnull("carrier_cd")).join(touched, list(SEARCH), "left_semi")
-        matches = (
-            known.where(F.col("carrier_cd").isNotNull())
-            .drop(*MARKET)
-            .join(searches.select(*SEARCH, *MARKET).distinct(), list(SEARCH))
-            .groupBy(*SEARCH, "carrier_cd", *MARKET)
-            .agg(F.sum("offers").alias("offers"), F.min("lowest_fare").alias("lowest_fare"))
-        )
-        self.table.upsert(matches, batch_id)
+    def _store(self, rows: DataFrame, run: str, scratch: Scratch) -> DataFrame:
+        """A row without a carrier is a request. The others are offers."""
+        reduced = rows.groupBy(*SEARCH, "carrier_cd", *MARKET, "from_hour")
+        return scratch.keep(reduced.agg(F.count("*").alias("offers"), F.min("fare").alias("lowest_fare")))
+
+    def _changes(self, rows: DataFrame, run: str, scratch: Scratch) -> Iterable[Change]:
+        spans = rows.groupBy("shop_dt").agg(F.min("request_id"), F.max("request_id")).collect()
+        if not spans:
+            return []
+        days, lowest, highest = zip(*spans, strict=True)
+        # Where ids rise with time, Parquet's statistics leave the day's earlier requests unread.
+        earlier = self.requests.read(zip(days)).where(F.col("request_id").between(min(lowest), max(highest)))
+        new_requests = rows.where("carrier_cd IS NULL").select(earlier.columns).join(earlier, list(SEARCH), "left_anti")
+        waiting = self.waiting.read_days(days)
+        offers = waiting.union(rows.where("carrier_cd IS NOT NULL").select(waiting.columns))
+        offers = scratch.keep(offers.join(earlier.unionByName(new_requests), list(SEARCH), "left"))
+
+        matched = offers.where("from_hour IS NOT NULL")
+        periods = self.table.partitions_of(matched)
+        return [
+            Change(self.table, _folded(self.table.read(periods, placed=True).unionByName(matched)), periods),
+            Change(self.requests, new_requests.withColumn("run", F.lit(run)), []),
+            Change(self.waiting, _folded(offers.where("from_hour IS NULL")), list(zip(days))),
+        ]
+
+
+def _folded(offers: DataFrame) -> DataFrame:
+    by_carrier = offers.groupBy(*SEARCH, "carrier_cd", *MARKET, "from_hour")
+    return by_carrier.agg(F.sum("offers").alias("offers"), F.min("lowest_fare").alias("lowest_fare"))

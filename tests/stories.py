@@ -16,22 +16,26 @@ def story_snapshot(place: int) -> dict[str, str]:
     return snapshot(Advertiser=lines, Site=lines)
 
 
-def apply_one_by_one(places, repairable=("advertiser",)):
-    """The versions and the reopenings that the snapshots at ``places`` of ``DAYS`` give, for source S."""
+def apply_one_by_one(places, repairable=("advertiser",), primed=()):
+    """The versions and the reopenings that the snapshots at ``places`` of ``DAYS`` give, for source S.
+
+    Every key starts with the ``primed`` versions, each of them attributes, start and end.
+    """
     versions, reopened = [], []
     for dimension, story in product(("advertiser", "site"), STORIES):
-        own, deleted_last_time = [], False
+        own, just_deleted = [list(version) for version in primed], []
         for place in places:
             now = f"2024-03-{DAYS[place]:02d} 04:00:00"
             attributes = None if story[place] == "-" else f"{story[place]}|^x"
-            if attributes and deleted_last_time and dimension in repairable:
-                reopened.append(("S", dimension, story, int(f"202403{DAYS[place]:02d}040000"), *own[-1][1:]))
-                own[-1][2] = OPEN
-            current = own[-1][0] if own and own[-1][2] == OPEN else None
-            deleted_last_time = current and not attributes
-            if current and current != attributes:
-                own[-1][2] = now
-            if attributes and current != attributes:
+            for version in just_deleted if attributes and dimension in repairable else ():
+                reopened.append(("S", dimension, story, int(f"202403{DAYS[place]:02d}040000"), *version[1:]))
+                version[2] = OPEN
+            current = [version for version in own if version[2] >= OPEN]
+            just_deleted = [] if attributes else current
+            for version in current:
+                if version[0] != attributes:
+                    version[2] = now
+            if attributes and all(version[0] != attributes for version in current):
                 own.append([attributes, now, OPEN])
         versions += [("S", dimension, story, *version) for version in own]
     return bag(versions), bag(reopened)

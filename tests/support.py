@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedworks.operators.snapshots import REQUIRED_MEMBERS
+from feedworks.sinks.tables import Table
 from feedworks.sources.archives import MEMBER_SCHEMA
 from feedworks.sources.tables import SCHEMAS
 
@@ -72,12 +73,18 @@ def sql_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _value_types(rows: Iterable[Sequence]) -> set[tuple[int, type]]:
+    """Python takes 1, 1.0 and True for equal, so the kinds of values in each column are compared as well."""
+    return {(place, type(value)) for row in rows for place, value in enumerate(row)}
+
+
 def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     cursor = connection.execute(sql)
     expected_columns = [column[0] for column in cursor.description]
     assert result.columns == expected_columns, f"{result.columns} instead of {expected_columns}"
     actual, expected = bag(result), bag(cursor.fetchall())
     assert actual == expected, f"surplus {list(actual - expected)[:3]}, missing {list(expected - actual)[:3]}"
+    assert _value_types(actual) == _value_types(expected), f"{_value_types(actual) ^ _value_types(expected)} differ"
 
 
 @contextmanager
@@ -94,6 +101,21 @@ def stopped_before(table_name: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stopped_inside(table: Table) -> Iterator[None]:
+    """Make the block's job fail inside its overwrite of ``table``: the old rows are gone, and the new are not there."""
+    replace = Table.replace
+
+    def empty_and_stop(target: Table, rows: DataFrame, partitions: Sequence | None = None) -> None:
+        if target.path != table.path:
+            return replace(target, rows, partitions)
+        replace(target, rows.limit(0), partitions)
+        raise InterruptedError("stopped for the test")
+
+    with mock.patch.object(Table, "replace", empty_and_stop), pytest.raises(Exception, match="stopped for"):
+        yield
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings that the session has at their defaults, for the length of the block."""

@@ -11,7 +11,20 @@ from feedworks.queries.definitions import sql_definition
 from feedworks.queries.operations import run_findings_report
 from feedworks.sources.feeds import EVENTS
 from feedworks.streaming.events import DayCompleteness
-from tests.support import assert_matches_sql, bag, manifest, march, sql_over, write_rows
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    manifest,
+    march,
+    pack_tar,
+    snapshot,
+    snapshot_name,
+    sql_over,
+    stopped_before,
+    write_rows,
+    write_tables,
+)
+from tests.test_event_load import build_inputs, write_landing_folder
 
 
 def test_a_primed_warehouse_runs_the_daily_jobs_and_reports_their_findings(spark, data_dir, warehouse, capsys):
@@ -47,9 +60,34 @@ def test_a_primed_warehouse_runs_the_daily_jobs_and_reports_their_findings(spark
 def test_a_job_that_fails_is_raised_by_the_run_and_listed_by_the_report(spark, tmp_path, warehouse):
     folder = str(tmp_path / "no tables")
     with pytest.raises(daily.JobFailedError, match="PATH_NOT_FOUND"):
-        daily.run_daily_jobs(spark, folder, warehouse, date(2024, 3, 14), [])
+        daily.DailyRun(daily.Sources(spark, folder), warehouse, date(2024, 3, 14), []).run_all()
+    skipped = ("optin_load", "reseller_extract")
     assert bag(run_findings_report(spark, folder), "job", "check_name") == bag(
-        (job, "job_failed") for job in ("event_load", "dimension_load", "optin_refresh", "shopping_feed")
+        (job, "job_skipped" if job in skipped else "job_failed") for job in daily.JOBS
+    )
+
+
+def test_a_campaign_of_a_delivered_snapshot_reaches_the_extract_also_after_a_stop(spark, tmp_path, warehouse):
+    landing, inbox = write_landing_folder(build_inputs(spark), tmp_path), tmp_path / "inbox"
+    inbox.mkdir()
+    members = snapshot(Campaign=["1,C,Spring,IO", "01,C,Bad id,IO"], InsertionOrder=["IO,Order,ADV,Acme"])
+    (inbox / snapshot_name("S", 8)).write_bytes(pack_tar(members))
+    (inbox / f"{snapshot_name('S', 8)}.tag").touch()
+    folders = {"input": write_tables(tmp_path / "tables", placements=[(1, "s", "p", "t")]), "output": warehouse}
+    options = folders | {"landing": landing, "inbox": inbox, "run-date": "2024-03-05", "reseller": "Acme"}
+    command = ["daily-ads", *(f"--{name}={value}" for name, value in options.items())]
+
+    def errors():
+        return bag(daily.findings_report(spark, warehouse, date(2024, 3, 5)).where("severity = 'error'"), "check_name")
+
+    with stopped_before("snapshot_members"):
+        main(command, spark)
+    assert errors() == bag([("day_not_loaded",), ("job_failed",), ("job_skipped",)])
+    main(command, spark)
+    assert set(errors()) == {("day_not_loaded",), ("not_loaded",)}
+    sent = daily.ResellerStore(spark, warehouse, "Acme").sent_rows.read()
+    assert bag(sent, "transaction_dt", "campaign_name", "impressions") == bag(
+        [(date(2024, 3, 1), "Spring", 1), (date(2024, 3, 2), "Spring", 3)]
     )
 
 

@@ -2,24 +2,33 @@ from __future__ import annotations
 
 import gzip
 from datetime import date, datetime
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 
 from feedworks.frames import times_as_text
-from feedworks.operators.dimensions import CAMPAIGN
+from feedworks.operators.dimensions import ADVERTISER, CAMPAIGN
 from feedworks.operators.history import LINEAGE
-from feedworks.plans.dimension_load import HistoryStore, load_dimensions, merge_campaign_history, purge_closed_rows
+from feedworks.plans.dimension_load import (
+    HistoryStore,
+    load_dimensions,
+    merge_campaign_history,
+    purge_closed_rows,
+    write_short_reports,
+)
 from feedworks.plans.priming import prime_dimensions
 from feedworks.queries.definitions import sql_definition
 from feedworks.queries.dimensions import dimension_load
-from feedworks.sinks.tables import Table
+from feedworks.sinks.tables import VersionedTable
+from feedworks.sources.files import read_bundle_folder
 from feedworks.sources.tables import SCHEMAS
-from tests.stories import DAYS, apply_one_by_one, story_snapshot
+from tests.stories import DAYS, STORIES, apply_one_by_one, story_snapshot
 from tests.support import (
     OPEN,
     assert_matches_sql,
     bag,
+    configured,
     data_files,
     frame,
     march,
@@ -29,6 +38,7 @@ from tests.support import (
     snapshot_name,
     sql_over,
     stopped_before,
+    stopped_inside,
     text,
     unpack_in_python,
     write_tables,
@@ -79,12 +89,60 @@ def test_history_does_not_depend_on_how_bundles_fall_into_runs(spark, store):
     assert bag(store.ledger.read(), "processed_flag") == bag([("Y",)] * len(DAYS))
 
 
-def test_snapshots_that_waited_behind_a_late_one_come_back_without_their_archives(spark, store):
+def test_a_stray_marker_unpublishes_nothing_and_its_late_archive_takes_its_place(spark, store):
     load_dimensions(stories(spark, 0, 2), store, TODAY)
-    load_dimensions(stories(spark, 1).where("file_name LIKE '%.tag'"), store, TODAY)
-    assert bag(stored(store)) == apply_one_by_one([0])[0]
-    load_dimensions(stories(spark, 1), store, TODAY)
-    assert bag(stored(store)) == apply_one_by_one([0, 1, 2])[0]
+    load_dimensions(stories(spark, 1).where("file_name LIKE '%.tag'").union(stories(spark, 3)), store, TODAY)
+    assert bag(stored(store)) == apply_one_by_one([0, 2])[0]
+    assert bag(store.findings.read().where("check_name = 'history_held'"), "subject") == bag([(snapshot_name("S", 9),)])
+    load_dimensions(stories(spark, 1, 3), store, TODAY)
+    assert bag(stored(store)) == apply_one_by_one([0, 1, 2, 3])[0]
+
+
+def test_primed_rows_are_compared_one_by_one_and_a_replaced_snapshot_leaves_no_trace(spark, store):
+    late_end = "9999-12-31 23:59:59"
+    primed = [("a|^x", "2020-01-01 00:00:00", late_end), ("a|^x", "2022-01-01 00:00:00", OPEN)]
+    primed += [("c|^x", "2022-01-01 00:00:00", late_end), ("b|^x", "2022-01-01 00:00:00", "2024-03-08 04:00:00")]
+    lines = text("h", *("^".join([story, *row]).replace("|", "") for story in STORIES for row in primed))
+    prime_dimensions(members_frame(spark, {"S": {"advertiser.txt": lines, "site.txt": lines}}), store, TODAY)
+    replaced = inbox(spark, {snapshot_name("S", DAYS[1], hour=1): snapshot()})
+    load_dimensions(stories(spark, 0, 2).union(replaced), store, TODAY)
+    for places, seen in [((1, 3), range(4)), ((4,), range(5))]:
+        load_dimensions(stories(spark, *places), store, TODAY)
+        assert bag(stored(store)) == apply_one_by_one(seen, primed=primed)[0]
+
+
+def test_a_day_rewrites_neither_closed_rows_nor_other_buckets_and_opens_no_old_archive(spark, store, tmp_path):
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+
+    def deliver(source, day):
+        (folder / snapshot_name(source, day)).write_bytes(pack_tar(snapshot(Campaign=[f"1,C,day {day},IO"])))
+        (folder / f"{snapshot_name(source, day)}.tag").touch()
+
+    for source, day in product("AB", (1, 2, 3)):
+        deliver(source, day)
+    load_dimensions(read_bundle_folder(spark, str(folder)), store, TODAY)
+    table = store.tables[CAMPAIGN]
+    (bucket,) = {row.bucket for row in table.read(placed=True).where("source_cd = 'A'").collect()}
+    settled = data_files(table.path) - data_files(table.folder([bucket, "none"]))
+    assert len(settled) == 3
+
+    deliver("A", 4)
+    # Made up for the test: an old archive grown so large that reading it would fail the job.
+    (folder / snapshot_name("A", 1)).write_bytes(bytes(50_000))
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "40000"}):
+        load_dimensions(read_bundle_folder(spark, str(folder)), store, TODAY)
+    assert settled < data_files(table.path)
+    assert bag(spark.read.parquet(table.path), "source_cd") == bag([("A",)] * 4 + [("B",)] * 3)
+
+
+def test_every_reopened_row_is_stored_and_reported_however_many(spark, store):
+    full = snapshot(Advertiser=[f"{number},name,x" for number in range(100_500)])
+    load_dimensions(inbox(spark, {snapshot_name("S", day): full if day % 2 else snapshot() for day in (1, 2, 3)}), store, TODAY)
+    lines = sum(gzip.decompress(part.read_bytes()).count(b"\n") - 1 for part in data_files(store.reports))
+    assert lines == store.reopened.read().count() == 100_500
+    write_short_reports(store.reopened.read(), store, TODAY, max_rows=100_000)
+    assert bag(store.findings.read().where("check_name = 'report_cut_short'"), "occurrences") == bag([(500,)])
 
 
 def test_a_load_may_stop_between_its_writes(spark, store):
@@ -93,6 +151,8 @@ def test_a_load_may_stop_between_its_writes(spark, store):
     for table in ("site", "snapshot_ledger"):
         with stopped_before(table):
             load_dimensions(everything, store, TODAY)
+    with stopped_inside(store.tables[ADVERTISER]):
+        load_dimensions(everything, store, TODAY)
     load_dimensions(everything, store, TODAY)
 
     versions, reopened = apply_one_by_one(range(len(DAYS)))
@@ -146,14 +206,16 @@ def test_a_load_continues_primed_history_aligns_creatives_and_purges(spark, stor
     assert bag(store.tables[CAMPAIGN].read(), *CAMPAIGN.fields) == bag([("1", "C", "Spring", "IO")])
 
 
-def test_the_purge_keeps_the_cutoff_and_writes_only_expiring_tables(spark, store):
+def test_the_purge_keeps_the_cutoff_and_writes_only_expiring_tables(spark, store, warehouse):
     lines = [f"k^a^b^2018-01-01 00:00:00^{end}" for end in ("2021-02-27 23:59:59", "2021-02-28 00:00:00", OPEN, "")]
     prime_dimensions(
         members_frame(spark, {"S": dict.fromkeys(["site.txt", "advertiser.txt"], text("h", *lines))}), store, TODAY
     )
+    files = {dimension: data_files(table.path) for dimension, table in store.tables.items()}
     purge_closed_rows(store, TODAY)
     assert bag(store.read(), "dimension") == bag([("site",)] * 2 + [("advertiser",)] * 3)
-    assert all((table.version == 2) == dimension.expires for dimension, table in store.tables.items())
+    assert [each.name for each, table in store.tables.items() if data_files(table.path) != files[each]] == ["site"]
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(warehouse) if "site" in file.parts) == 2
     assert store.quarantine.read().count() == 2
 
 
@@ -163,10 +225,10 @@ def test_merging_a_snapshot_twice_changes_nothing(spark, warehouse):
     members = members_frame(
         spark, {snapshot_name("S", 15): snapshot(Campaign=["1,C,,IO", "2,C,new,IO", "05,C,bad id,IO"])}
     )
-    target = Table(spark, warehouse, SCHEMAS["campaign_history"])
+    target = VersionedTable(spark, warehouse, SCHEMAS["campaign_history"])
     merge_campaign_history(frame(spark, "campaign_history", [(*row, start, end) for row in rows * 2]), members, target)
-    merge_campaign_history(target.read(), members, target)
-    assert bag(target.read(), "campaign_name", "effective_ts", "discontinue_ts") == bag(
+    merge_campaign_history(target.current().read(), members, target)
+    assert bag(target.current().read(), "campaign_name", "effective_ts", "discontinue_ts") == bag(
         [
             (None, start, end),
             ("old", start, march(15, 4)),

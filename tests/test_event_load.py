@@ -5,10 +5,23 @@ from datetime import date
 
 import pytest
 
+from feedworks.plans import event_load
 from feedworks.plans.event_load import EventInputs, FactStore, backfill, correct_city_codes, load_events
 from feedworks.sources.feeds import EVENTS, LABELS, AvroFeeds, TableFeeds
 from feedworks.sources.files import AVRO_FORMAT, read_landing_folder
-from tests.support import bag, data_files, event, frame, label, manifest, march, members_frame, stopped_before, text
+from tests.support import (
+    bag,
+    data_files,
+    event,
+    frame,
+    label,
+    manifest,
+    march,
+    members_frame,
+    stopped_before,
+    stopped_inside,
+    text,
+)
 
 ONE, TWO, THREE, FOUR, LATER = (date(2024, 3, day) for day in (1, 2, 3, 4, 9))
 
@@ -106,6 +119,9 @@ def assert_day_two_restated(store):
         [(ONE, 1, None), (TWO, 1, None), (TWO, 3, 1)]
     )
     assert bag(store.day_control.read(), "transaction_dt", "historical_file_flag") == bag([(ONE, "N"), (TWO, "Y")])
+    assert bag(store.reconciliation.read().where("days_back = 1"), "load_dt", "report_dt", "difference") == bag(
+        [(FOUR, ONE, 0), (FOUR, TWO, 1), (LATER, TWO, 1)]
+    )
     checks = bag(store.findings.read(), "check_name")
     assert [checks[name,] for name in ("new_unmapped_page", "restated_day", "late_manifest")] == [1, 1, 1]
 
@@ -122,6 +138,8 @@ def test_a_restatement_may_stop_before_any_of_its_writes(inputs, store):
     for table in ("fact_archive", "daily_fact", "load_audit", "day_control", "manifest_ledger"):
         with stopped_before(table):
             load_events(inputs, store, LATER)
+    with stopped_inside(store.ledger):
+        load_events(inputs, store, LATER)
     load_events(inputs, store, LATER)
     assert_day_two_restated(store)
 
@@ -162,7 +180,22 @@ def test_city_fixes_never_chain_and_skip_ambiguous_values(spark, store):
     assert bag(store.findings.read().where("check_name = 'ambiguous_city_fix'"), "subject") == bag([("OLD",)])
 
 
-def test_a_landing_folder_of_real_files_is_read_by_its_manifests(spark, inputs, tmp_path, warehouse):
+def test_a_city_fix_that_stops_inside_its_overwrite_loses_no_day(spark, store):
+    fixes = frame(spark, "city_value string, city_cd string", [("ZÜRICH", "ZRH")])
+    with stopped_inside(store.fact):
+        correct_city_codes(store, fixes, LATER)
+    correct_city_codes(store, fixes, LATER)
+    assert bag(store.read_fact(), "transaction_dt", "segment_start_city_cd") == bag([(ONE, "ZRH"), (TWO, None)])
+
+
+def test_a_long_backfill_is_made_as_several_loads(spark, inputs, warehouse, monkeypatch):
+    monkeypatch.setattr(event_load, "DAYS_PER_LOAD", 1)
+    store = FactStore(spark, warehouse)
+    assert backfill(inputs, store, LATER, [TWO, ONE]) == [ONE, TWO]
+    assert bag(store.audit.read(), "load_id", "transaction_dt") == bag([(1, ONE), (2, TWO)])
+
+
+def write_landing_folder(inputs, tmp_path):
     root = tmp_path / "landing zone"
     for folder in ("manifests", "feeds"):
         (root / folder).mkdir(parents=True)
@@ -176,8 +209,18 @@ def test_a_landing_folder_of_real_files_is_read_by_its_manifests(spark, inputs,
             own_rows = rows.where(rows.file_path == path).drop("file_path")
             own_rows.coalesce(1).write.format(AVRO_FORMAT).save(str(tmp_path / str(number)))
             (root / path).write_bytes(data_files(tmp_path / str(number)).pop().read_bytes())
+    return root
+
+
+def test_a_landing_folder_of_real_files_is_read_by_its_manifests(spark, inputs, tmp_path, warehouse):
+    root = write_landing_folder(inputs, tmp_path)
+    (root / "feeds" / "other day").mkdir()
+    (root / "feeds" / "other day" / "file").write_text("never listed")
     store = FactStore(spark, warehouse)
     landing, feeds = read_landing_folder(spark, str(root)), AvroFeeds(spark, str(root))
     load_events(EventInputs(landing, feeds, inputs.placements), store, LATER)
     assert totals(store) == bag([(ONE, 1, LATER), (TWO, 3, LATER)])
     assert bag(store.read_fact(), "segment_start_city_cd") == bag([("ZÜRICH",), (None,)])
+    listed = frame(spark, "file_path string", [("feeds/e1",)])
+    assert not any("other" in file for file in feeds.with_data_files(landing, listed).inputFiles())
+    assert all(file.endswith(".parquet") for file in feeds.read(EVENTS, listed).inputFiles())

@@ -115,7 +115,7 @@ def test_a_load_takes_good_files_once_however_often_it_is_started(spark, store):
         with stopped_before(table):
             load(first, write_extract=False)
     load(first + second[:1], write_extract=False)
-    assert (store.headers.read().count(), store.extract.version) == (3, 0)
+    assert (store.headers.read().count(), store.extract.read().count()) == (3, 0)
     load(first + second)
 
     assert bag(store.rule_log.read(), "file_id", "file_name") == bag(store.headers.read(), "file_id", "file_name")
@@ -134,7 +134,7 @@ def test_a_refresh_equals_a_rebuild_and_is_safe_to_repeat(spark, store):
     moved = ["AAAA/XB", "CCCC/XA", "DDDD/XA"]
     agencies = master(spark, {YESTERDAY: ["AAAA/XA", "BBBB/XA", "DDDD/XA"], TODAY: moved, much_later: moved})
     log = rule_log(spark, "NOR,**,**,AIR,X1,A", "NOR,XB,**,AIR,X1,D")
-    jobs.rebuild_state(log, optin.master_of(agencies, YESTERDAY), store, "start")
+    jobs.rebuild_state(log, optin.master_of(agencies, YESTERDAY), store)
     for table in ("refresh_history", "vendor_extract", "optin_apply_details"):
         with stopped_before(table):
             jobs.refresh(log, agencies, store, TODAY)
@@ -148,12 +148,12 @@ def test_a_refresh_equals_a_rebuild_and_is_safe_to_repeat(spark, store):
         [("AAAA", 2, "add"), ("BBBB", 1, "delete"), ("CCCC", 1, "add")]
     )
 
-    versions = [table.version for table in (*store.state_tables, store.extract)]
+    files = [data_files(table.path) for table in (*store.state_tables, store.extract)]
     assert not jobs.refresh(log, agencies, store, TODAY)
     assert store.refresh_history.read().count() == 3
     assert not jobs.refresh(log, agencies, store, much_later)
     assert store.refresh_history.read().isEmpty()
-    assert [table.version for table in (*store.state_tables, store.extract)] == versions
+    assert [data_files(table.path) for table in (*store.state_tables, store.extract)] == files
 
 
 def test_sample_deliveries_give_the_list_that_sql_builds_from_their_members(spark, data_dir, tmp_path):

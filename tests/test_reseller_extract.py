@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -67,6 +68,24 @@ def test_extracts_are_gated_written_and_audited_once(spark, inputs, warehouse):
     )
 
 
+def test_a_date_is_not_sent_again_after_its_audit_row_is_purged(spark, inputs, warehouse):
+    store, much_later = ResellerStore(spark, warehouse, "Acme"), date(2024, 7, 1)
+    send_extracts(inputs, store, much_later, since=FIRST_RUN)
+    files = data_files(store.outbox)
+    send_extracts(inputs, store, much_later, since=FIRST_RUN)
+    assert store.audit.read().isEmpty()
+    assert len(files) == 2 and data_files(store.outbox) == files
+
+
+def test_a_date_whose_load_was_not_audited_is_refused(spark, inputs, warehouse):
+    figures = "target_rows_loaded_count int, outside_impression_count int, target_impression_count int"
+    audit = frame(spark, f"load_id int, transaction_dt date, {figures}", [(1, date(2024, 3, 7), 2, 10, 7)])
+    store = ResellerStore(spark, warehouse, "Acme")
+    send_extracts(replace(inputs, load_audit=audit), store, date(2024, 3, 10), since=FIRST_RUN)
+    assert bag(store.sent(), "transaction_dt", "impression_difference") == bag([(date(2024, 3, 7), 3)])
+    assert bag(store.findings.read().where("check_name = 'not_loaded'"), "subject") == bag([("2024-03-08",)])
+
+
 def test_an_older_audit_is_appended_once_and_purged_by_age(spark, inputs, warehouse):
     lines = [
         "Acme,2023-12-10 00:00:00,on the cutoff,1",

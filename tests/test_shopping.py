@@ -8,7 +8,7 @@ import pytest
 
 from feedworks.operators import shopping
 from feedworks.plans.priming import onboard_shopping
-from feedworks.plans.shopping_feed import ShoppingStore, publish_days
+from feedworks.plans.shopping_feed import ShoppingStore, in_period, publish_days
 from tests.support import bag, data_files, frame, lookup, march, stopped_before
 
 ONE, TWO, TODAY = (date(2024, 3, day) for day in (1, 2, 4))
@@ -132,6 +132,24 @@ def test_ready_days_are_published_once_and_replaced_on_request(spark, requests,
     assert (store.feeds["response"].read().count(), store.extract_log.read().count()) == (0, 5)
 
 
+def test_a_day_done_again_keeps_no_file_of_a_carrier_who_left(spark, requests, responses, warehouse):
+    store = ShoppingStore(spark, warehouse)
+    publish_days(requests, responses, lookups(spark), store, TODAY)
+    only_q2 = [lookup("carrier_config", "Q2,,2024-01-01,2030-01-01,,true,false,"), *LOOKUP_FILES[1:]]
+    publish_days(requests, responses, lookups(spark, only_q2), store, TODAY, last=ONE, redo=True)
+    assert sorted(name[-9:] for name in read_outbox(store)) == ["01_Q2.csv", "02_Q2.csv", "02_Q3.csv"]
+    assert set(bag(store.extract_log.read(), "file_name")) == set(zip(read_outbox(store)))
+
+
+def test_finished_days_are_left_out_by_filters_that_reach_the_scan(requests, scratch, capsys):
+    unfinished = scratch.keep(requests).where(in_period(date.min, date.max, without=[ONE, date(2024, 3, 3)]))
+    assert bag(unfinished, "request_id") == bag([(4,)])
+    unfinished.explain("formatted")
+    (pushed,) = (line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
+    assert "LessThanOrEqual(shop_dttm,2024-02-29T23:59:59.999999)" in pushed
+    assert "GreaterThanOrEqual(shop_dttm,2024-03-04T00:00)" in pushed
+
+
 def test_no_day_is_finished_without_a_carrier_configuration(spark, requests, responses, warehouse):
     store = ShoppingStore(spark, warehouse)
     assert publish_days(requests, responses, lookups(spark, LOOKUP_FILES[1:]), store, TODAY) == []

@@ -7,14 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from feedworks.queries import deliveries, dimensions, events, insights, optin, reseller, shopping, streams
+from feedworks.queries import deliveries, dimensions, events, insights, operations, optin, reseller, shopping, streams
 from feedworks.queries.definitions import has_sql_definition, sql_definition
 from tests.odd_tables import OddTables
 from tests.support import assert_matches_sql, sql_over, write_tables
 
 QUERIES = {
     name: query
-    for module in (deliveries, events, dimensions, optin, reseller, shopping, streams, insights)
+    for module in (deliveries, events, dimensions, optin, reseller, shopping, streams, insights, operations)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and has_sql_definition(name)
 }

@@ -13,7 +13,6 @@ from feedworks.operators.optin import master_of
 from feedworks.plans.event_load import EventInputs
 from feedworks.queries import RUN_DATE
 from feedworks.queries.definitions import sql_definition
-from feedworks.queries.deliveries import manifest_data_files
 from feedworks.sources.feeds import EVENTS, LABELS, TableFeeds
 from feedworks.sources.tables import read_table, staged_members, stream_table
 from feedworks.streaming import runner
@@ -103,11 +102,24 @@ def test_continuous_fact(spark, warehouse, folder, feed):
 
 
 def test_hourly_delivery(spark, warehouse, folder, feed):
-    job = HourlyDelivery(spark, warehouse)
-    feed(lambda events: job.start(events, manifest_data_files(spark, folder)), "ad_events")
+    job = HourlyDelivery(spark, warehouse, lambda: read_table(spark, folder, "landing_files"))
+    feed(job.start, "ad_events")
     check(job.table.read(), folder, "stream_campaign_delivery")
 
 
+def test_events_count_once_their_file_is_listed_and_until_it_is_superseded(spark, warehouse):
+    landing = [(f"feeds/{name}", march(1), "") for name in ("first", "resent")]
+    job = HourlyDelivery(spark, warehouse, lambda: frame(spark, "landing_files", landing))
+    job.apply_batch(frame(spark, "ad_events", [event(1, march(1), "feeds/first")] * 2), 0)
+    assert job.table.read().isEmpty()
+    landing.append(manifest(EVENTS.name, march(1), ["first"]))
+    job.apply_batch(frame(spark, "ad_events", [event(1, march(2), "feeds/resent")]), 1)
+    assert bag(job.table.read(), "hour_start", "impressions") == bag([(march(1), 2)])
+    landing.append(manifest(EVENTS.name, march(1), ["resent"], version=2))
+    job.apply_batch(frame(spark, "ad_events", []), 2)
+    assert bag(spark.read.parquet(job.table.path), "hour_start", "impressions") == bag([(march(2), 1)])
+
+
 def test_continuous_history(spark, warehouse, folder, feed):
     job = ContinuousHistory(spark, warehouse)
     feed(lambda files: job.start(staged_members(files, "snapshot")), "staged_files")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from feedworks.scratch import Scratch, shared_folder
 from feedworks.sinks import extracts
-from feedworks.sinks.tables import DayTable, KeyedTable, Table
-from tests.support import bag, data_files, frame, text
+from feedworks.sinks.journal import Journal
+from feedworks.sinks.tables import Change, DayTable, Log, Table, VersionedTable
+from tests.support import bag, data_files, frame, stopped_before, stopped_inside, text
 
 ONE, TWO, THREE = (date(2024, 3, day) for day in (1, 2, 3))
 
@@ -21,30 +22,53 @@ def numbers(spark, *values):
 
 
 def test_a_repeated_run_takes_the_place_of_its_earlier_write(spark, warehouse):
-    table = Table(spark, warehouse, "n bigint")
-    assert (table.version, table.read().count()) == (0, 0)
-    table.append(numbers(spark, 1), "a")
-    table.append(numbers(spark, 2), "b")
-    table.append(numbers(spark, 3), "b")
-    assert bag(table.read()) == bag([(1,), (3,)])
-    assert bag(table.read(without="b")) == bag(table.read_run("a")) == bag([(1,)])
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["000002-append-b"]
-
-
-def test_a_table_can_be_replaced_by_its_own_rows_and_survives_a_failed_write(spark, warehouse):
-    table = Table(spark, warehouse, "n bigint")
-    table.append(numbers(spark, 1, 2), "a")
-    table.replace(table.read().where("n = 2"), "purge")
-    version = table.version
+    log = Log(spark, warehouse, "n bigint")
+    assert (log.has_run("a"), log.read().count()) == (False, 0)
+    log.append(numbers(spark, 1), "a")
+    log.append(numbers(spark, 2), "b")
+    log.append(numbers(spark, 3), "b")
+    assert bag(log.read()) == bag(spark.read.parquet(warehouse), "n") == bag([(1,), (3,)])
+    assert bag(log.read_run("a")) == bag([(1,)])
+
+
+def test_a_versioned_table_can_be_replaced_by_its_own_rows_and_survives_a_failed_write(spark, warehouse):
+    table = VersionedTable(spark, warehouse, "n bigint")
+    assert table.current() is None
+    table.replace(numbers(spark, 1, 2))
+    table.replace(table.current().read().where("n = 2"))
     with pytest.raises(Exception, match="made to fail"):
-        table.replace(table.read().select(F.raise_error("made to fail").cast("bigint").alias("n")))
-    assert (bag(table.read()), table.version) == (bag([(2,)]), version)
-    assert bag(table.read(without="purge")) == bag([(1,), (2,)])
+        table.replace(table.current().read().select(F.raise_error("made to fail").cast("bigint").alias("n")))
+    assert bag(table.current().read()) == bag([(2,)])
+
+
+def test_a_commit_takes_effect_whole_or_not_at_all(spark, warehouse):
+    whole = Table(spark, f"{warehouse}/whole", "n bigint")
+    tens = Table(spark, f"{warehouse}/tens", "n bigint", {"ten": "n div 10"})
+    journal = Journal(spark, f"{warehouse}/journal", [whole, tens])
+    journal.commit(Change(whole, numbers(spark, 1)), Change(tens, numbers(spark, 1, 11, 21)), step="first", kept=True)
+    untouched = data_files(tens.folder([2]))
+
+    def commit():
+        moved = tens.read([(0,)]).selectExpr("explode(array(n + 1, n + 30)) AS n")
+        journal.commit(Change(whole, whole.read().selectExpr("n + 1 AS n")), Change(tens, moved, [(1,)]), step="second")
+
+    def state():
+        return [sorted(row.n for row in spark.read.parquet(table.path).collect()) for table in (whole, tens)]
+
+    with stopped_before("tens"):
+        commit()
+    assert (journal.resume(), state(), data_files(f"{warehouse}/journal")) == (2, [[1], [1, 11, 21]], set())
+    with stopped_inside(tens):
+        commit()
+    with stopped_inside(whole):
+        journal.resume()
+    assert (journal.resume(), state(), journal.notes()) == (3, [[2], [2, 21, 31]], {"step": "second", "kept": True})
+    assert data_files(tens.folder([2])) == untouched
 
 
 def test_writes_are_checked(spark, warehouse):
     with pytest.raises(ValueError, match="run name"):
-        Table(spark, warehouse, "n bigint").append(numbers(spark, 1), "../elsewhere")
+        Log(spark, warehouse, "n bigint").append(numbers(spark, 1), "../elsewhere")
     with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
         Table(spark, warehouse, "n bigint, m bigint").replace(numbers(spark, 1))
 
@@ -59,15 +83,11 @@ def test_only_the_given_days_are_replaced_or_emptied(spark, warehouse):
     assert data_files(f"{warehouse}/day={ONE}") == untouched
 
 
-@pytest.mark.parametrize("compact_every", [2, 16])
-def test_upserts_survive_replays_and_compaction(spark, warehouse, compact_every):
-    table = KeyedTable(spark, warehouse, "k int, v string", ["k"], compact_every=compact_every)
-    batches = [[(1, "a", False), (2, "b", False)], [(1, "c", False), (2, None, True)], [(3, "d", False)]]
-    for batch_id in (0, 1, 1):
-        table.upsert(frame(spark, "k int, v string, is_deleted boolean", batches[batch_id]), batch_id)
-    assert bag(table.read(before=1)) == bag([(1, "a"), (2, "b")])
-    table.upsert(frame(spark, "k int, v string, is_deleted boolean", batches[2]), 2)
-    assert bag(table.read()) == bag([(1, "c"), (3, "d")])
+def test_an_upsert_reads_only_the_partitions_of_its_keys(spark, warehouse):
+    table = Table(spark, warehouse, "k int, v string", {"odd": "k % 2"})
+    table.replace(frame(spark, table.schema, [(1, "a"), (2, "b"), (3, "c")]))
+    change = table.upserted(frame(spark, table.schema, [(1, "d"), (5, "e")]), ["k"])
+    assert (bag(change.rows), change.partitions) == (bag([(1, "d"), (3, "c"), (5, "e")]), [(1,)])
 
 
 def test_each_extract_holds_a_header_and_only_its_own_rows(spark, tmp_path):
@@ -82,7 +102,7 @@ def test_each_extract_holds_a_header_and_only_its_own_rows(spark, tmp_path):
 
 
 def test_a_capped_report_is_one_sorted_compressed_file(spark, tmp_path):
-    extracts.write_capped_report(numbers(spark, 3, 1, 2), str(tmp_path), "report", 2)
+    extracts.write_report(numbers(spark, 3, 1, 2), str(tmp_path), "report", 2)
     assert [gzip.decompress(file.read_bytes()) for file in data_files(tmp_path)] == [b"n\n1\n2\n"]
 
 
