@@ -27,7 +27,7 @@ _LIKE_A_SPACE = r"[\p{P}\t\r\xA0]"
 _CHANCE_PARTNERS = 64
 _PLACE = (*DOC_KEY, "line_no")
 _CONTENT = ["fingerprint", "digest"]
-_BUCKET = ["mask", "bits"]
+_TWO_COUNTS = 2**32 + 1
 
 
 def dedup_lines(
@@ -63,20 +63,21 @@ def dedup_lines(
 
 
 def fingerprint_lines(texts: DataFrame) -> DataFrame:
-    """The place of each line that has words, its SimHash ``fingerprint`` and a ``digest`` of its word sequence.
+    """The place of each line that has words, its SimHash ``fingerprint`` and a ``digest`` of its text.
 
-    A word votes on each bit with a weight of 1, 2, 4 or 8 by its length, so that short common words do not
-    make all lines alike. The votes on two bits share one sum, in halves that no string can overflow.
+    Each distinct word has one vote, so that frequent words and separators do not make all long lines alike.
+    The votes on two bits share one sum, and are compared with the majority together. No string has enough
+    words to overflow the 30 bits of a count.
     """
-    lines = texts.select(*DOC_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = lines.select(*_PLACE, F.posexplode(_words(F.col("line"))).alias("word_no", "word")).where("word != ''")
-    doublings = " + ".join(f"int(octet_length(word) >= {length})" for length in (2, 4, 8))
-    hashed = words.selectExpr(*_PLACE, "word_no", "xxhash64(word) AS hash", f"{doublings} AS doublings")
-    votes = (f"sum(((hash >>> {bit}) & {2**32 + 1}) << doublings) AS votes_{bit}" for bit in range(32))
-    sums = ("bit_xor(xxhash64(hash, word_no)) AS digest", "sum(1 << doublings) >> 1 AS half", *votes)
-    tallies = hashed.groupBy(*_PLACE).agg(*map(F.expr, sums))
-    counts = (f"(votes_{bit % 32} >>> {bit // 32 * 32}) & {2**32 - 1}" for bit in range(64))
-    fingerprint = " | ".join(f"(bigint(({count}) > half) << {bit})" for bit, count in enumerate(counts))
+    lines = texts.select(*DOC_KEY, F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "line"))
+    digested = lines.withColumn("digest", F.xxhash64("line"))
+    words = digested.select(*_PLACE, "digest", F.explode(F.array_distinct(F.split("line", " "))).alias("word"))
+    hashed = words.where("word != ''").select(*_PLACE, "digest", F.xxhash64("word").alias("hash"))
+    votes = (f"coalesce(sum((hash >>> {bit}) & {_TWO_COUNTS}), 0L) AS votes_{bit}" for bit in range(32))
+    # Adding this to a count sets its bit 30 exactly if the count is a majority.
+    bias = f"({2**30 - 1} - (count(*) >> 1)) * {_TWO_COUNTS} AS bias"
+    tallies = hashed.groupBy(*_PLACE, "digest").agg(*map(F.expr, (bias, *votes)))
+    fingerprint = " | ".join(f"((((votes_{bit} + bias) >>> 30) & {_TWO_COUNTS}) << {bit})" for bit in range(32))
     return tallies.selectExpr(*_PLACE, f"{fingerprint} AS fingerprint", "digest")
 
 
@@ -93,18 +94,17 @@ def block_masks(radius: int, lines: int) -> list[int]:
     return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(block_bits, blocks - radius)]
 
 
-def _words(line: Column) -> Column:
-    """A line's normalised words, among empty strings."""
-    return F.split(F.regexp_replace(F.lower(line), _LIKE_A_SPACE, " "), " ")
+def _spaced(text: Column) -> Column:
+    return F.regexp_replace(F.lower(text), _LIKE_A_SPACE, " ")
 
 
 def _in_buckets(lines: DataFrame, masks: list[int]) -> DataFrame:
-    with_mask = lines.withColumn("mask", F.explode(F.lit(masks).cast("array<bigint>")))
-    return with_mask.withColumn("bits", F.expr("fingerprint & mask"))
+    """Copy each line into one ``bucket`` per mask: its fingerprint, with the bits outside the mask set."""
+    return lines.withColumn("bucket", F.explode(F.array(*(F.col("fingerprint").bitwiseOR(~mask) for mask in masks))))
 
 
 def _as_others(lines: DataFrame) -> DataFrame:
-    return lines.withColumnsRenamed({name: f"other_{name}" for name in lines.columns if name not in _BUCKET})
+    return lines.withColumnsRenamed({name: f"other_{name}" for name in lines.columns if name != "bucket"})
 
 
 def _within(radius: int) -> Column:
@@ -113,20 +113,18 @@ def _within(radius: int) -> Column:
 
 def _with_partner(lines: DataFrame, masks: list[int], radius: int) -> DataFrame:
     """The lines that have another within the radius. A semi join stops at the first one that it finds."""
-    one = _in_buckets(lines.select("node", "fingerprint"), masks)
-    other = one.toDF(*(f"other_{name}" for name in one.columns))
-    same_bucket = F.expr("mask = other_mask AND bits = other_bits")
-    return one.join(other, same_bucket & _within(radius) & F.expr("node != other_node"), "left_semi")
+    one = _in_buckets(lines.select("node.*", *_CONTENT), masks)
+    other = _in_buckets(lines.select(*_CONTENT), masks).toDF("other_fingerprint", "other_digest", "other_bucket")
+    return one.join(other, F.expr("bucket = other_bucket AND digest != other_digest") & _within(radius), "left_semi")
 
 
 def _with_text(corpus: Corpus, lines: DataFrame, work: Workspace) -> DataFrame:
     """Each of ``lines`` once, with its normalised ``words``."""
-    per_document = lines.groupBy(*(F.col(f"node.{name}").alias(name) for name in DOC_KEY))
-    wanted = per_document.agg(F.collect_set(F.struct("node.line_no", "fingerprint")).alias("wanted"))
+    wanted = lines.groupBy(*DOC_KEY).agg(F.collect_set(F.struct("line_no", "fingerprint")).alias("wanted"))
     split = corpus.texts_of(wanted, work).select(*DOC_KEY, "wanted", once(lines=F.split("text", "\n")))
     picked = split.selectExpr(*DOC_KEY, "inline(transform(wanted, w -> struct(w AS wanted, lines[w.line_no] AS line)))")
-    node = F.struct(*DOC_KEY, "wanted.line_no").alias("node")
-    return picked.select(node, "wanted.fingerprint", F.array_remove(_words(F.col("line")), "").alias("words"))
+    node, words = F.struct(*DOC_KEY, "wanted.line_no"), F.array_remove(F.split(_spaced(F.col("line")), " "), "")
+    return picked.select(node.alias("node"), "wanted.fingerprint", words.alias("words"))
 
 
 def _groups(
@@ -143,30 +141,31 @@ def _groups(
 
 def _chained_pairs(members: DataFrame, radius: int, group_rows: int) -> DataFrame:
     """Pair each line with the one before it in its bucket. Each mask deals a large bucket out differently."""
-    sizes = members.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / group_rows).alias("salts"))
-    salted = members.join(splittable(sizes), _BUCKET).withColumn("salt", F.expr("pmod(xxhash64(node, mask), salts)"))
-    chain = Window.partitionBy(*_BUCKET, "salt").orderBy("fingerprint", "node")
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / group_rows).alias("salts"))
+    salted = members.join(splittable(sizes), "bucket").withColumn("salt", F.expr("pmod(xxhash64(node, bucket), salts)"))
+    chain = Window.partitionBy("bucket", "salt").orderBy("fingerprint", "node")
     neighbours = salted.withColumns({f"other_{name}": F.lag(name).over(chain) for name in ("node", "fingerprint")})
     return neighbours.where(_within(radius))
 
 
 def _pairs_across_groups(members: DataFrame, radius: int, group_rows: int, work: Workspace) -> DataFrame:
     """All close pairs of lines with different roots. One line of each is outside its bucket's largest group."""
-    sizes = members.groupBy(*_BUCKET, "root").count()
-    largest = sizes.groupBy(*_BUCKET).agg(F.expr("max(struct(count, root)).root AS largest"))
-    outsiders = work.keep(members.join(splittable(largest), _BUCKET).where("root != largest").drop("largest"))
-    pairs = spread_join(outsiders, _as_others(members), _BUCKET, block_rows=group_rows)
+    sizes = members.groupBy("bucket", "root").count()
+    largest = sizes.groupBy("bucket").agg(F.expr("max(struct(count, root)).root AS largest"))
+    outsiders = work.keep(members.join(splittable(largest), "bucket").where("root != largest").drop("largest"))
+    pairs = spread_join(outsiders, _as_others(members), ["bucket"], block_rows=group_rows)
     return pairs.where(_within(radius) & F.expr("root != other_root"))
 
 
 def _verified(pairs: DataFrame, close: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs whose edit similarity is high enough.
 
-    Words that both lines begin or end with do not change the edit distance, so they are set aside first.
+    The cost of replacing each differing word is an upper bound that settles most pairs. For the others, the
+    words that both lines begin or end with are set aside, which does not change the edit distance.
     """
-    distinct = pairs.selectExpr("least(node, other_node) AS node", "greatest(node, other_node) AS other_node").distinct()
+    ordered = pairs.selectExpr("least(node, other_node) AS node", "greatest(node, other_node) AS other_node")
     lines = close.select("node", "words")
-    both = distinct.join(lines, "node").join(_as_others(lines), "other_node")
+    both = ordered.distinct().join(lines, "node").join(_as_others(lines), "other_node")
     sides = [F.col("words"), F.col("other_words")]
     fewer = F.least(*map(F.size, sides))
 
@@ -175,17 +174,19 @@ def _verified(pairs: DataFrame, close: DataFrame, min_similarity: float) -> Data
         return F.pmod(first_difference - 1, fewer + 1).cast("int")
 
     longer = F.greatest(*(F.length(F.array_join(words, " ")) for words in sides))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
-    measured = both.select("*", once(head=agreeing(*sides), tail=agreeing(*map(F.reverse, sides)), allowed=allowed))
+    word_costs = "zip_with(words, other_words, (a, b) -> if(a = b, 0, greatest(length(a), length(b)) + 1))"
+    measures = once(
+        allowed=F.floor(longer * (1 - min_similarity) + 1e-9).cast("int"),
+        at_most=F.expr(f"aggregate({word_costs}, 0, (total, cost) -> total + cost)"),
+        head=agreeing(*sides),
+        tail=agreeing(*map(F.reverse, sides)),
+    )
     # One shared word stays at each end, so that the spaces next to a difference are counted.
     head = F.greatest(F.col("head") - 1, F.lit(0))
     tail = F.greatest(F.least("tail", fewer - F.col("head")) - 1, F.lit(0))
     one, other = (F.array_join(F.slice(words, head + 1, F.size(words) - head - tail), " ") for words in sides)
-    middles = measured.select("node", "other_node", "allowed", once(one=one, other=other))
-    # The cost grows with the band of distances tried, and most candidates differ little.
-    bands = ("least(allowed, 16)", "int(allowed / 4)", "allowed")
-    is_near = " OR ".join(f"levenshtein(one, other, {band}) >= 0" for band in bands)
-    return middles.where(is_near).select("node", "other_node")
+    middles = both.select("*", measures).select("node", "other_node", "allowed", "at_most", once(one=one, other=other))
+    return middles.where("at_most <= allowed OR levenshtein(one, other, allowed) >= 0").select("node", "other_node")
 
 
 def _without_lines(result: Column) -> dict[str, Column]:
