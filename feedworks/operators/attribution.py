@@ -33,7 +33,9 @@ def click_attribution(events: DataFrame) -> DataFrame:
     carried = days.withColumns({f"last_{name}": F.max(name).over(earlier_days) for name in times})
     on_click_days = seconds.join(splittable(carried.where("clicked IS NOT NULL").drop(*times)), [*_AD, "click_dt"])
     latest = {f"last_{name}": F.greatest(f"last_{name}", F.max(name).over(earlier_seconds)) for name in times}
-    clicks = on_click_days.withColumns(latest).where("clicks > 0").withColumn("shown", F.coalesce("shown", "last_shown"))
+    clicks = on_click_days.withColumns(latest).where("clicks > 0").withColumn(
+        "shown", F.coalesce("shown", "last_shown")
+    )
 
     is_first = F.expr("shown IS NOT NULL AND (last_clicked IS NULL OR last_clicked < shown)")
     orphans = F.sum(F.when(F.isnull("shown"), F.col("clicks")).otherwise(0))

@@ -22,7 +22,9 @@ LINKS = (
 )
 ROLLUP_DIMENSIONS = (CAMPAIGN, INSERTION_ORDER, ADVERTISER)
 # Each level below the total, and the code that it adds.
-_LEVELS = {"source": "source_cd", "category": "category_cd", "advertiser": "advertiser_cd", "order": "insertion_order_cd"}
+_LEVELS = {
+    "source": "source_cd", "category": "category_cd", "advertiser": "advertiser_cd", "order": "insertion_order_cd"
+}
 _BY_NAME = {dimension.name: dimension for dimension in DIMENSIONS}
 _PARENT = ["source_cd", "parent_dimension", "parent_cd"]
 
@@ -89,7 +91,11 @@ def _gaps(versions: DataFrame) -> DataFrame:
     starts = parents.groupBy("source_cd", "dimension", _parent_code(), "effective_ts").agg(F.max("discontinue_ts"))
     in_order = Window.partitionBy(*_PARENT).orderBy("start")
     covered = starts.toDF(*_PARENT, "start", "end").withColumns(
-        {"place": F.row_number().over(in_order), "until": F.max("end").over(in_order), "next": F.lead("start").over(in_order)}
+        {
+            "place": F.row_number().over(in_order), "until": F.max("end").over(in_order), "next": F.lead("start").over(
+                in_order
+            )
+        }
     )
     before_first = "if(place = 1, struct(NULL AS gap_from, start AS gap_to), NULL)"
     after_this = "if(next IS NULL OR until < next, struct(until AS gap_from, next AS gap_to), NULL)"

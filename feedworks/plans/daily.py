@@ -79,7 +79,9 @@ class Sources:
             return load_dimensions(self.bundle_files(), store, run_date)
         members = read_staged(self.spark, self.folder, "snapshot")
         if self.stamped_before:
-            members = identify_bundles(members).where(F.col("snapshot_dt") < self.stamped_before).select(members.columns)
+            members = identify_bundles(members).where(
+                F.col("snapshot_dt") < self.stamped_before
+            ).select(members.columns)
         return load_unpacked_dimensions(members, store, run_date)
 
     def optin_store(self, warehouse: str) -> optin.OptinStore:
@@ -173,7 +175,9 @@ class DailyRun:
         self._job("reseller_extract", self._send_extracts, after=["event_load", "dimension_load"])
 
     def _send_extracts(self) -> None:
-        inputs = ResellerInputs.from_warehouse(self.spark, self.sources.folder, self.warehouse, self.sources.master_date)
+        inputs = ResellerInputs.from_warehouse(
+            self.spark, self.sources.folder, self.warehouse, self.sources.master_date
+        )
         for reseller in self.resellers:
             store = ResellerStore(self.spark, self.warehouse, reseller)
             send_extracts(inputs, store, self.run_date, self.since, all_loaded=True)

@@ -164,7 +164,9 @@ def _bundle_findings(checked: DataFrame) -> DataFrame:
         checked,
         Check("rejected_snapshot", ERROR, verdict == "rejected", bundle, fault),
         Check("waiting_snapshot", WARNING, verdict == "waiting", bundle, "an earlier snapshot was rejected"),
-        Check("history_held", WARNING, F.col("is_held") & (verdict == "rejected"), bundle, "the history stays as it was"),
+        Check(
+            "history_held", WARNING, F.col("is_held") & (verdict == "rejected"), bundle, "the history stays as it was"
+        ),
     )
 
 

@@ -42,7 +42,9 @@ class HistoryTables:
             "bucket": f"pmod(hash(source_cd), {buckets})",
             "closed_by": f"if(date(discontinue_ts) = '{OPEN_END.date()}', '{_NOT_CLOSED}', 'priming')",
         }
-        self.tables = {each: Table(spark, f"{root}/{each.name}", _table_schema(each), self._layout) for each in DIMENSIONS}
+        self.tables = {
+            each: Table(spark, f"{root}/{each.name}", _table_schema(each), self._layout) for each in DIMENSIONS
+        }
 
     def read(self, partitions: Collection[Partition] = ((),), *, placed: bool = False) -> DataFrame:
         """All eight tables in the keyed shape. A filter on ``dimension`` reads only that table."""

@@ -66,7 +66,9 @@ class OptinStore:
         self.vendor_list = table("agency_vendor_last", optin.LIST_SCHEMA, bucket=bucket)
         self.extract = table("vendor_extract", _EXTRACT_SCHEMA, bucket=bucket)
         self.periods = table("listing_periods", PERIOD_SCHEMA, closed_by="'none'")
-        self.refresh_history = DayTable(spark, f"{root}/refresh_history", f"refresh_dt date, {_CHANGE_SCHEMA}", "refresh_dt")
+        self.refresh_history = DayTable(
+            spark, f"{root}/refresh_history", f"refresh_dt date, {_CHANGE_SCHEMA}", "refresh_dt"
+        )
         self.ledger = Log(spark, f"{root}/delivery_ledger", _LEDGER_SCHEMA)
         self.file_errors = Log(spark, f"{root}/file_errors", _ERROR_SCHEMA)
         derived = [self.fingerprints, self.extract, self.periods, self.refresh_history]
@@ -310,7 +312,9 @@ def _commit(changes: list[Change], state: NewState, store: OptinStore, extract_l
         rows = state.list_change.rows if is_current else state.vendor_list
         buckets = state.list_change.partitions if is_current else store.buckets
         held = store.extract.read(buckets).join(optin.over_limit(rows, extract_limit), "customer_id", "left_semi")
-        changes = [*changes, Change(store.extract, optin.vendor_extract(rows, extract_limit).unionByName(held), buckets)]
+        changes = [
+            *changes, Change(store.extract, optin.vendor_extract(rows, extract_limit).unionByName(held), buckets)
+        ]
     store.journal.commit(*changes, extract_limit=extract_limit)
 
 

@@ -117,8 +117,12 @@ def in_period(first: date, last: date, without: Collection[date] = ()) -> Column
     """A test for the days from ``first`` to ``last`` but some, as ranges of the timestamp that reach the scan."""
     skipped = sorted(day.toordinal() for day in without if first <= day <= last)
     gaps = pairwise([first.toordinal() - 1, *skipped, last.toordinal() + 1])
-    stretches = ((date.fromordinal(before + 1), date.fromordinal(after - 1)) for before, after in gaps if after > before + 1)
-    ranges = (f"shop_dttm BETWEEN TIMESTAMP_NTZ '{start}' AND TIMESTAMP_NTZ '{end} {time.max}'" for start, end in stretches)
+    stretches = (
+        (date.fromordinal(before + 1), date.fromordinal(after - 1)) for before, after in gaps if after > before + 1
+    )
+    ranges = (
+        f"shop_dttm BETWEEN TIMESTAMP_NTZ '{start}' AND TIMESTAMP_NTZ '{end} {time.max}'" for start, end in stretches
+    )
     return F.expr(" OR ".join(ranges) or "false")
 
 

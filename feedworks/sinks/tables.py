@@ -51,13 +51,17 @@ class Table:
 
     def folder(self, partition: Partition) -> str:
         """The path of a partition."""
-        return self.path + "".join(f"/{name}={value}" for name, value in zip(self.partition_by, partition, strict=False))
+        return self.path + "".join(
+            f"/{name}={value}" for name, value in zip(self.partition_by, partition, strict=False)
+        )
 
     def partitions(self) -> list[tuple[str, ...]]:
         """The partitions that have been written, found without reading any row."""
         found: list[tuple[str, ...]] = [()]
         for prefix in (f"{name}=" for name in self.partition_by):
-            inside = ((outer, name) for outer in found for name in filesystem.list_names(self.spark, self.folder(outer)))
+            inside = (
+                (outer, name) for outer in found for name in filesystem.list_names(self.spark, self.folder(outer))
+            )
             found = [(*outer, name.removeprefix(prefix)) for outer, name in inside if name.startswith(prefix)]
         return found
 

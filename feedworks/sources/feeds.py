@@ -85,7 +85,9 @@ class AvroFeeds:
 
     def with_data_files(self, landing: DataFrame, listed: DataFrame) -> DataFrame:
         """Look only into the folders that the files should lie in. An empty file counts as absent."""
-        folders = listed.select(F.regexp_extract("file_path", "(?s)(.*)/", 1).alias("folder")).dropna().distinct().collect()
+        folders = listed.select(
+            F.regexp_extract("file_path", "(?s)(.*)/", 1).alias("folder")
+        ).dropna().distinct().collect()
         found = list_files(self.spark, self.root, [row.folder for row in folders], recursive=False, with_empty=False)
         return landing.unionByName(found.withColumn("content", F.lit("")).distinct())
 

@@ -70,7 +70,9 @@ class HourlyDelivery(runner.StreamJob):
         by_day = {"event_dt": "date(hour_start)"}
         self.read_landing = read_landing
         self.table = Table(spark, f"{root}/hours", _HOUR_SCHEMA, by_day)
-        self.file_hours = Table(spark, f"{root}/file_hours", f"file_path string, {_HOUR_SCHEMA}", by_day | {"run": "''"})
+        self.file_hours = Table(
+            spark, f"{root}/file_hours", f"file_path string, {_HOUR_SCHEMA}", by_day | {"run": "''"}
+        )
         self.files = Table(spark, f"{root}/files", "file_path string, event_dt date, is_counted boolean")
         super().__init__(spark, root, [self.table, self.file_hours, self.files])
 
@@ -80,16 +82,22 @@ class HourlyDelivery(runner.StreamJob):
 
     def _store(self, rows: DataFrame, run: str, scratch: Scratch) -> DataFrame:
         hour = (epoch_hour(F.col("date_time")).alias("hour_start"), F.col("line_item_id").alias("campaign_id"))
-        return scratch.keep(rows.groupBy("file_path", *hour).agg(F.count("*").alias("event_rows"), *facts.counted_events()))
+        return scratch.keep(
+            rows.groupBy("file_path", *hour).agg(F.count("*").alias("event_rows"), *facts.counted_events())
+        )
 
     def _changes(self, rows: DataFrame, run: str, scratch: Scratch) -> Iterable[Change]:
         landing = self.read_landing()
         listed = manifests.data_files(manifests.parse_manifests(landing), landing)
-        paths = listed.where(F.col("present") & (F.col("feed") == EVENTS.name)).select("file_path", "present").distinct()
+        paths = listed.where(
+            F.col("present") & (F.col("feed") == EVENTS.name)
+        ).select("file_path", "present").distinct()
         arrived = rows.selectExpr("file_path", "date(hour_start) AS event_dt", "NULL AS was_counted")
         known = arrived.union(self.files.read()).join(paths, "file_path", "left").fillna(False, "present")
         is_changed = F.bool_or(~F.col("was_counted").eqNullSafe(F.col("present"))).alias("is_changed")
-        files = scratch.keep(known.groupBy("file_path", "event_dt", F.col("present").alias("is_counted")).agg(is_changed))
+        files = scratch.keep(
+            known.groupBy("file_path", "event_dt", F.col("present").alias("is_counted")).agg(is_changed)
+        )
 
         days = self.table.partitions_of(files.where("is_changed"))
         counted = self.file_hours.read(days).unionByName(rows).join(files.where("is_counted"), "file_path", "left_semi")
@@ -129,7 +137,9 @@ class ContinuousFact(runner.StreamJob):
         newest, days = _affected_days(seen)
         if days:
             inputs = self.read_inputs()
-            files = scratch.keep(manifests.input_files(inputs.data_files(seen.where(F.col("transaction_dt").isin(days)))))
+            files = scratch.keep(
+                manifests.input_files(inputs.data_files(seen.where(F.col("transaction_dt").isin(days))))
+            )
             self.store.publish(inputs.fact_of(files, scratch), days, Load(run, newest))
         return [Change(self.seen, seen, months)]
 

@@ -138,7 +138,9 @@ def test_a_day_rewrites_neither_closed_rows_nor_other_buckets_and_opens_no_old_a
 
 def test_every_reopened_row_is_stored_and_reported_however_many(spark, store):
     full = snapshot(Advertiser=[f"{number},name,x" for number in range(100_500)])
-    load_dimensions(inbox(spark, {snapshot_name("S", day): full if day % 2 else snapshot() for day in (1, 2, 3)}), store, TODAY)
+    load_dimensions(
+        inbox(spark, {snapshot_name("S", day): full if day % 2 else snapshot() for day in (1, 2, 3)}), store, TODAY
+    )
     lines = sum(gzip.decompress(part.read_bytes()).count(b"\n") - 1 for part in data_files(store.reports))
     assert lines == store.reopened.read().count() == 100_500
     write_short_reports(store.reopened.read(), store, TODAY, max_rows=100_000)

@@ -14,6 +14,7 @@ from tests.support import (
     RULE_HEADER,
     assert_matches_sql,
     bag,
+    data_files,
     frame,
     march,
     pack_zip,

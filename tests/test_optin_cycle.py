@@ -65,7 +65,9 @@ def test_a_cycle_records_listings_however_its_days_fall_into_runs(spark, lookups
             ("ZZZZ", "X2", D2, None, 4, None),
         ]
     )
-    assert bag(store.extract.read(), "agency_cd", "vendor_list") == bag([("AAAA", "X2"), ("BBBB", "X1"), ("ZZZZ", "X1")])
+    assert bag(store.extract.read(), "agency_cd", "vendor_list") == bag(
+        [("AAAA", "X2"), ("BBBB", "X1"), ("ZZZZ", "X1")]
+    )
     assert bag(store.refresh_history.read(), "refresh_dt", "agency_cd", "change") == bag(
         [(D2, "BBBB", "delete"), (D3, "BBBB", "add")]
     )
@@ -81,7 +83,9 @@ def test_a_new_file_adds_only_its_own_details_and_leaves_other_customers_alone(s
     settled = [data_files(table.folder(other)) for table in (store.vendor_list, store.extract)]
     details = data_files(store.applied_details.path)
 
-    load_rule_files(frame(spark, "bundle_files", delivery("alpha", 1, march(1), "NOR,**,**,AIR,X2,A")), *lookups, store, D1)
+    load_rule_files(
+        frame(spark, "bundle_files", delivery("alpha", 1, march(1), "NOR,**,**,AIR,X2,A")), *lookups, store, D1
+    )
     (added,) = data_files(store.applied_details.path) ^ details
     assert bag(spark.read.parquet(str(added)), "agency_cd", "vendor_cd") == bag([("AAAA", "X2"), ("BBBB", "X2")])
     assert [data_files(table.folder(other)) for table in (store.vendor_list, store.extract)] == settled

@@ -46,7 +46,11 @@ TABLES = {
         event(9, march(9), "feeds/e9"),
     ],
     "auction_labels": [
-        *(label(1, march(1), *pair, "feeds/l1") for pair in [("pcc", "ab12"), ("ecy", "aaa"), ("aac", "BBB"), ("hst", None)]),
+        *(
+            label(1, march(1), *pair, "feeds/l1") for pair in [
+                ("pcc", "ab12"), ("ecy", "aaa"), ("aac", "BBB"), ("hst", None)
+            ]
+        ),
         *[label(1, march(1), "pcc", "Zz99")] * 299,
     ],
     "agency_master": [
@@ -77,7 +81,11 @@ TABLES = {
     ],
     "staged_files": [
         ("S", "campaign.txt", 1, "history", text("h", f"1^C^n^IO^{T16}^{OPEN}", f"1^C^n^IO^{T17}^{T17}")),
-        ("S", "creative.txt", 2, "history", text("h", *(f"{key}^^^^n^^{start}^{OPEN}" for key, start in [("1^C", T15), ("2^C", T17), ("3^", T15)]))),
+        (
+            "S", "creative.txt", 2, "history", text(
+                "h", *(f"{key}^^^^n^^{start}^{OPEN}" for key, start in [("1^C", T15), ("2^C", T17), ("3^", T15)])
+            )
+        ),
         *(
             (snapshot_name("S", day), member, 1, "snapshot", content)
             for day, lines in {
@@ -104,7 +112,11 @@ EXPECTED = {
         "string string bigint",
         [
             *((file[0], disposition, 0) for file, disposition in MANIFESTS.values()),
-            *((f"feeds/{name}", disposition, ROWS_IN_FILE.get(name, 0)) for name, (_, disposition) in MANIFESTS.items()),
+            *(
+                (
+                    f"feeds/{name}", disposition, ROWS_IN_FILE.get(name, 0)
+                ) for name, (_, disposition) in MANIFESTS.items()
+            ),
             ("feeds/stray", "unlisted", 0),
             ("manifests/notes.txt", "bad_name", 0),
         ],
