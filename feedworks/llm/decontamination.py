@@ -163,7 +163,9 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int, work: Workspace) -
         for batch in arrays.small_batches(batches):
             words = folded_words(batch["text"])
             offsets, shingles = shingle_sets(words, shingle_words)
-            named = batch.select(_ITEM).append_column("words", arrays.lists_from(words.bounds, words.names().view("i8")))
+            named = batch.select(_ITEM).append_column(
+                "words", arrays.lists_from(words.bounds, words.names().view("i8"))
+            )
             yield named.append_column("shingles", arrays.lists_from(offsets, shingles.view("i8")))
 
     texts = benchmark.selectExpr("bigint(item_id) item_id", "xxhash64(string(text)) variant", "string(text) text")
@@ -207,7 +209,9 @@ def _scanner(shared: Broadcast, min_similarity: float) -> Callable[[Iterator], I
             for rows, item, starts, ends in _candidates(items, names, words.bounds):
                 similarity = _similarities(items, phrases, item, starts, ends)
                 hits = {name: batch[name].take(rows) for name in DOC_KEY} | {"item_id": items.ids.take(item)}
-                hits |= {"start": starts - words.bounds[rows], "end": ends - words.bounds[rows], "similarity": similarity}
+                hits |= {
+                    "start": starts - words.bounds[rows], "end": ends - words.bounds[rows], "similarity": similarity
+                }
                 yield pa.record_batch(hits).filter(similarity >= min_similarity)
 
     return scan
@@ -239,7 +243,9 @@ def _in_pieces(candidates: list[np.ndarray]) -> Iterator[np.ndarray]:
     return (distinct[:, part] for part in arrays.slices(ends - starts, _COMPARISONS_AT_ONCE))
 
 
-def _similarities(items: _Items, phrases: Phrases, item: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _similarities(
+    items: _Items, phrases: Phrases, item: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
     """The share of each item's shingle weight that the words from ``starts`` to ``ends`` hold."""
     widths = np.minimum(items.lengths[item], items.shingle_words)
     counts = np.maximum(ends - starts - widths + 1, 0)

@@ -206,7 +206,9 @@ def _fit(examples: DataFrame, classes: int, training: Training) -> np.ndarray:
     state = np.zeros((2, _FEATURES, classes), np.float32)
     for epoch in range(training.epochs):
         shared = examples.sparkSession.sparkContext.broadcast(state)
-        dealt = examples.selectExpr("*", f"number % {training.shards} AS shard", f"hash(number, label, {epoch}) AS turn")
+        dealt = examples.selectExpr(
+            "*", f"number % {training.shards} AS shard", f"hash(number, label, {epoch}) AS turn"
+        )
         changes = dealt.groupBy("shard").applyInArrow(
             _learner(shared, training), "cell bigint, leader float, squares float"
         )

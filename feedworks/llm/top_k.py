@@ -72,7 +72,9 @@ def top_k(
         # Of the copies of a row only k can ever be ranked.
         copies = _usable(vectors).groupBy("vec_id", "vector").count()
         points = work.keep(copies.selectExpr("vector", f"explode(array_repeat(vec_id, int(least(count, {k})))) vec_id"))
-        asked = work.keep(_usable(queries).distinct().selectExpr("vec_id query_id", "xxhash64(vector) variant", "vector"))
+        asked = work.keep(
+            _usable(queries).distinct().selectExpr("vec_id query_id", "xxhash64(vector) variant", "vector")
+        )
         shards = max(math.ceil(points.count() / shard_rows), _WAVE_GROWTH)
         blocks = max(math.ceil(asked.count() / block_rows), 1)
         points = points.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), shards).cast("int"))

@@ -31,7 +31,9 @@ def test_words_have_equal_names_exactly_if_they_are_equal(texts):
 @given(TEXTS)
 def test_shingle_sets_have_the_right_sizes(texts):
     offsets, _ = shingle_sets(Words(pa.array(texts, pa.string())), 2)
-    sets = ({tuple(words[at : at + 2]) for at in range(max(len(words) - 1, 1))} - {()} for words in map(words_of, texts))
+    sets = (
+        {tuple(words[at : at + 2]) for at in range(max(len(words) - 1, 1))} - {()} for words in map(words_of, texts)
+    )
     assert np.diff(offsets).tolist() == list(map(len, sets))
 
 

@@ -28,7 +28,9 @@ def test_planted_items_are_found_and_clean_texts_are_not(spark, shard_words):
     rows += [(12, around([*items[3][:30], "changed", *items[3][31:]])), (13, " ".join(items[4][2:]))]
     expected |= {12: [(3, 20, 79, round(50 / 55, 9))], 13: [(4, 0, 57, round(53 / 55, 9))]}
     rows += [(14, around(items[3][:30])), (15, around(items[3][::-1])), (16, around([]))]
-    rows += [(17, " ".join(items[1][:7])), (18, " ".join(items[1][7:])), *odd_rows(" ".join(items[1]), "-".join(items[1]))]
+    rows += [
+        (17, " ".join(items[1][:7])), (18, " ".join(items[1][7:])), *odd_rows(" ".join(items[1]), "-".join(items[1]))
+    ]
     benchmark = [(number, " ".join(words)) for number, words in items.items()]
     benchmark += [benchmark[1], (6, None), (7, " ... "), (None, "found nowhere at all")]
 

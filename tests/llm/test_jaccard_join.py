@@ -34,7 +34,9 @@ def corpus():
     texts = [edited(rng, tight, 1) for _ in range(40)] + [edited(rng, loose, rng.randrange(5)) for _ in range(120)]
     texts += [ribbon[start : start + 200] for start in rng.sample(range(500), 150)]
     texts += [passage + made_up_words(rng, rng.choice([2, 30])) for _ in range(30)]
-    texts += [edge, edge[:20], edge[5:], long, long[100:], ["la"] * 9, ["LA"] * 30, ["A", "b"], ["a", "B"], ["É"], ["é"]]
+    texts += [
+        edge, edge[:20], edge[5:], long, long[100:], ["la"] * 9, ["LA"] * 30, ["A", "b"], ["a", "B"], ["É"], ["é"]
+    ]
     rows = list(zip(rng.sample(range(2000), len(texts)), map(" ".join, texts), strict=True))
     return rows + odd_rows(" ".join(ribbon[::3]), " ".join(ribbon[3::3]))
 

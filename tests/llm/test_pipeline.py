@@ -22,7 +22,9 @@ def story(tmp_path):
     rng = random.Random(1)
     first, second, item, clean, unlabelled, nameless = (" ".join(made_up_words(rng, 150)) for _ in range(6))
     rewrapped = "".join(word + "\n "[at % 12 > 0] for at, word in enumerate(edited(rng, second.split(), 1), start=1))
-    texts = {1: first, 2: second, 3: None, 4: "", 5: "123", 6: first, 7: f"{first}\n{clean}", 8: rewrapped, 9: f"a {item}"}
+    texts = {
+        1: first, 2: second, 3: None, 4: "", 5: "123", 6: first, 7: f"{first}\n{clean}", 8: rewrapped, 9: f"a {item}"
+    }
     rows = [*(document(*row) for row in texts.items()), *[document(10, unlabelled, None)] * 2, document(None, nameless)]
     write_rows(tmp_path / "benchmark.parquet", "item_id bigint, text string", [(1, item)])
     write_rows(tmp_path / "documents.parquet", DOCUMENTS, rows)

@@ -78,7 +78,9 @@ def test_token_digests(spark, folder):
 
 def test_the_contaminated_documents_are_those_with_an_item(spark, folder):
     items = [item["text"].casefold() for item in table(folder, "benchmark")]
-    expected = [(doc["doc_id"], any(item in doc["text"].casefold() for item in items)) for doc in table(folder, "documents")]
+    expected = [
+        (doc["doc_id"], any(item in doc["text"].casefold() for item in items)) for doc in table(folder, "documents")
+    ]
     assert bag(queries.benchmark_leaks(spark, folder), "doc_id", "contaminated") == bag(expected)
 
 

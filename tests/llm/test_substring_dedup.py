@@ -7,10 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from feedworks.llm import corpus
 from feedworks.llm.arrays import mix
 from feedworks.llm.substring_dedup import anchors, remove_repeats
 from feedworks.llm.words import Phrases
 from tests.llm.support import assert_same_rows, documents, id_order, made_up_words, odd_rows, results, words_of
+from tests.support import configured
 
 SYMBOLS = st.integers(0, 3)
 
@@ -36,7 +38,9 @@ def test_removal_equals_brute_force(spark, size):
     passages += [["la"] * 70, ["tick", "tock"] * 40, rng.choices("xy", k=300)]
     rows = []
     for doc_id in rng.sample(range(500), 80):
-        pieces = [rng.choice([rng.choice(passages)[rng.choice([0, 0, 1, 5]) :], made_up_words(rng, 3)]) for _ in range(5)]
+        pieces = [
+            rng.choice([rng.choice(passages)[rng.choice([0, 0, 1, 5]) :], made_up_words(rng, 3)]) for _ in range(5)
+        ]
         rows.append((doc_id, "".join(word + rng.choice([" ", " ", "\n", " \t"]) for piece in pieces for word in piece)))
     long = made_up_words(rng, 60_000)
     rows += [(600, " ".join(long)), (601, " ".join(long[-60:])), (602, " ".join(made_up_words(rng, 60) * 2))]
@@ -51,9 +55,11 @@ def test_removal_equals_brute_force(spark, size):
     assert_same_rows(expanded, brute_force(rows, size))
 
 
-def test_the_layout_of_what_is_kept_stays(spark):
+def test_the_layout_of_what_is_kept_stays_also_where_nothing_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "BROADCAST_BYTES", 0)
     rows = [(1, "a b c"), (2, " x\n\na b  c\ty\n"), (3, "z a b c"), (4, None)]
-    kept = dict(results(remove_repeats(documents(spark, rows), 3), "doc_id", "text"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = dict(results(remove_repeats(documents(spark, rows), 3), "doc_id", "text"))
     assert kept == {1: "a b c", 2: " x\n\ny\n", 3: "z ", 4: None}
 
 

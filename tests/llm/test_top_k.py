@@ -15,7 +15,9 @@ SCHEMA = "vec_id bigint, vector array<bigint>"
 
 def brute_force(queries, vectors, k, skip_own):
     def usable(rows):
-        return [(vec_id, tuple(vector)) for vec_id, vector in rows if None not in (vec_id, vector) and None not in vector]
+        return [
+            (vec_id, tuple(vector)) for vec_id, vector in rows if None not in (vec_id, vector) and None not in vector
+        ]
 
     for query_id, query in set(usable(queries)):
         scores = (

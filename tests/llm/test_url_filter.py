@@ -25,15 +25,21 @@ def test_the_sweep_equals_trying_every_rule(spark, native_only):
     rng = random.Random(1)
 
     def host():
-        return ".".join([*rng.choices(["a", "ab", "a-b", "É", ""], k=rng.randrange(4)), rng.choice(["net", "ne", "org"])])
+        return ".".join(
+            [*rng.choices(["a", "ab", "a-b", "É", ""], k=rng.randrange(4)), rng.choice(["net", "ne", "org"])]
+        )
 
     def path():
         return "".join(rng.choices(["/a", "/ab", "/", "/😀", "/\n"], k=rng.randrange(4)))
 
     rules = [(host(), path(), rng.choice(["allow", "block"])) for _ in range(120)]
     rules += [("deep.test", "/" + "x" * depth, "allow") for depth in range(0, 300, 2)]
-    urls = [f"https://{host().replace('a', rng.choice('aA'))}{path()}{rng.choice(['', '?/a', '#/a'])}" for _ in range(700)]
-    urls += [f"http://deep.test/{'x' * depth}" for depth in range(0, 320, 7)] + [f"http://hot.net/{n}" for n in range(400)]
+    urls = [
+        f"https://{host().replace('a', rng.choice('aA'))}{path()}{rng.choice(['', '?/a', '#/a'])}" for _ in range(700)
+    ]
+    urls += [
+        f"http://deep.test/{'x' * depth}" for depth in range(0, 320, 7)
+    ] + [f"http://hot.net/{n}" for n in range(400)]
     urls += [None, None, "", "net/a", "://", "x://a.net:80/a", "a?b://net/a://org/", "http://deep.test/" + "x" * 10**6]
     pages = frame(spark, "url string", [(url,) for url in urls])
     clashing = pages.withColumns(dict.fromkeys(["host", "winner", "key", "verdict"], F.lit("clash")))
