@@ -69,13 +69,17 @@ class Corpus:
         """Add ``text`` to ``wanted``, which has at most one row per document."""
         return self.texts.join(if_small(work.keep(wanted)), list(DOC_KEY))
 
-    def annotate(self, results: DataFrame, columns: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
+    def annotate(
+        self, results: DataFrame, columns: Callable[[Column], Mapping[str, Column]], *, sparse: bool = True
+    ) -> DataFrame:
         """Add columns to the input rows, given ``results`` with at most one row per document.
 
         ``columns`` gets a document's result as a struct, which is null if it has none. The results are
-        stored at once, so whatever they were computed from may be removed afterwards.
+        stored at once, so whatever they were computed from may be removed afterwards. ``sparse`` results, which
+        only some documents have, are broadcast if they are small.
         """
-        stored = if_small(self._lasting.keep(results)).select(F.struct("*").alias(self._result))
+        stored = self._lasting.keep(results)
+        stored = (if_small(stored) if sparse else stored).select(F.struct("*").alias(self._result))
         result, (order, variant) = F.col(self._result), self._key
         joined = self._docs.join(stored, (order == result.doc_order) & (variant == result.variant), "left")
         return joined.withColumns(dict(columns(result))).drop(self._result, self._marker)

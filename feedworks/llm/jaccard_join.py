@@ -68,7 +68,7 @@ def jaccard_groups(
         suspects = corpus.texts_of(_suspects(corpus.texts, sets, shingle_words, percent, text_bytes), work)
         members = _starting_regions(work.keep(_with_shingles(suspects, shingle_words)), percent, work)
         found = work.keep(join_regions(members, JoinSettings(percent, count_links, task_weight), work))
-        return corpus.annotate(_per_document(summaries, sets, found, work), columns)
+        return corpus.annotate(_per_document(summaries, sets, found, work), columns, sparse=False)
 
 
 def _shingles_of(batch: pa.RecordBatch, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
