@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from itertools import product
 
 from tests.support import OPEN, bag, snapshot
@@ -16,26 +17,34 @@ def story_snapshot(place: int) -> dict[str, str]:
     return snapshot(Advertiser=lines, Site=lines)
 
 
+def continue_history(primed, states, repair):
+    """One key's versions (attributes, start, end) and reopenings, after its ``states``: a stamp and attributes each."""
+    own, just_deleted, reopened = [list(version) for version in primed], [], []
+    for stamp, attributes in states:
+        now, is_there = str(datetime.strptime(str(stamp), "%Y%m%d%H%M%S")), attributes is not None
+        for version in just_deleted if is_there and repair else ():
+            reopened.append((stamp, *version[1:]))
+            version[2] = OPEN
+        current = [version for version in own if version[2] >= OPEN]
+        just_deleted = [] if is_there else current
+        for version in current:
+            if version[0] != attributes:
+                version[2] = now
+        if is_there and all(version[0] != attributes for version in current):
+            own.append([attributes, now, OPEN])
+    return own, reopened
+
+
 def apply_one_by_one(places, repairable=("advertiser",), primed=()):
     """The versions and the reopenings that the snapshots at ``places`` of ``DAYS`` give, for source S.
 
-    Every key starts with the ``primed`` versions, each of them attributes, start and end.
+    Every key starts with the ``primed`` versions.
     """
     versions, reopened = [], []
     for dimension, story in product(("advertiser", "site"), STORIES):
-        own, just_deleted = [list(version) for version in primed], []
-        for place in places:
-            now = f"2024-03-{DAYS[place]:02d} 04:00:00"
-            attributes = None if story[place] == "-" else f"{story[place]}|^x"
-            for version in just_deleted if attributes and dimension in repairable else ():
-                reopened.append(("S", dimension, story, int(f"202403{DAYS[place]:02d}040000"), *version[1:]))
-                version[2] = OPEN
-            current = [version for version in own if version[2] >= OPEN]
-            just_deleted = [] if attributes else current
-            for version in current:
-                if version[0] != attributes:
-                    version[2] = now
-            if attributes and all(version[0] != attributes for version in current):
-                own.append([attributes, now, OPEN])
+        stamps = [int(f"202403{DAYS[place]:02d}040000") for place in places]
+        attributes = [None if story[place] == "-" else f"{story[place]}|^x" for place in places]
+        own, own_reopened = continue_history(primed, zip(stamps, attributes, strict=True), dimension in repairable)
         versions += [("S", dimension, story, *version) for version in own]
+        reopened += [("S", dimension, story, *reopening) for reopening in own_reopened]
     return bag(versions), bag(reopened)
