@@ -96,9 +96,17 @@ def text_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     return slices(np.diff(string_buffers(texts)[0]) + row_overhead, limit)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker serves many tasks, and would keep the peak of each."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text``. No text is cut."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], limit))
+    release_memory()
+    yield from (batch[rows] for batch in batches for rows in text_slices(batch["text"], limit))
+    release_memory()
 
 
 def pack(values: np.ndarray) -> bytes:

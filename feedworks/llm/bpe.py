@@ -61,6 +61,7 @@ def encode(
         in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
         rare = Workspace(corpus.spark).keep(placed.repartition(*DOC_KEY).groupBy(*DOC_KEY).agg(in_order.alias("rare")))
     pieces = context.broadcast(_pieces(tokenizer))
+    arrays.release_memory()
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,7 +71,8 @@ def encode(
                 decoded = {"decoded": _decoded(ids, pieces.value)} if with_decoded else {}
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "n_tokens": n_tokens, "ids": ids, **decoded})
 
-    joined = _ranked_words(corpus.rows, frequent).join(rare, list(DOC_KEY), "left")
+    # A broadcast would put both Python steps into one task, which doubles the workers of an executor.
+    joined = _ranked_words(corpus.rows, frequent).join(rare.hint("merge"), list(DOC_KEY), "left")
     inputs = joined.select(doc_id(F.col("doc_order")).alias("doc_id"), "n_words", "ranks", "rare")
     return inputs.mapInArrow(assemble, "doc_id bigint, n_tokens bigint, ids binary" + ", decoded string" * with_decoded)
 

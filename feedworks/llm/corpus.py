@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.operators.joins import broadcast_if_small
@@ -15,6 +15,7 @@ DOC_KEY_SCHEMA = "doc_order bigint, variant bigint"
 NULL_ID_ORDER = 2**63 - 1
 BROADCAST_BYTES = 64 << 20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -43,6 +44,7 @@ class Corpus:
 
     def __init__(self, docs: DataFrame) -> None:
         self.spark = docs.sparkSession
+        limit_arrow_batches(self.spark)
         self._lasting = Workspace(self.spark)
         self._marker, self._result = unused_name(docs, "repeated_id"), unused_name(docs, "result")
         order = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_ID_ORDER))
@@ -85,6 +87,15 @@ class Corpus:
         return joined.withColumns(dict(columns(result))).drop(self._result, self._marker)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python 4 MB at a time, unless the session sets a size itself.
+
+    Batches are held outside the heap, by the JVM and by Python, and the default suits only short rows.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
 def if_small(stored: DataFrame) -> DataFrame:
     """Broadcast a stored table if it measures at most ``BROADCAST_BYTES``. A join with a larger one shuffles."""
     return broadcast_if_small(stored, BROADCAST_BYTES)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.llm import arrays
-from feedworks.llm.corpus import Workspace, unused_name
+from feedworks.llm.corpus import Workspace, limit_arrow_batches, unused_name
 
 UNDETERMINED = "und"
 FEATURE_BITS = 18
@@ -67,6 +67,7 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     which is chosen by hash and so is the same in every run. With nothing to learn from, the model has no
     languages. More than ``MAX_LANGUAGES``, which bound the model's size, are an error.
     """
+    limit_arrow_batches(labelled.sparkSession)
     usable = labelled.selectExpr("string(text) AS text", "string(lang) AS lang")
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = dict(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
@@ -90,6 +91,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A tie goes to the first language by name. A text that is null or has no letter gets ``und`` and 0, as
     does every text if the model has no languages. The package's rules cover the other odd rows.
     """
+    limit_arrow_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf(_PREDICTION_SCHEMA)

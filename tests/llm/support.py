@@ -33,7 +33,8 @@ def results(annotated: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     actual, expected = Counter(map(repr, actual)), Counter(map(repr, expected))
-    assert actual == expected, f"surplus {str(list(actual - expected)):.400}, missing {str(list(expected - actual)):.400}"
+    surplus, missing = str(list(actual - expected)), str(list(expected - actual))
+    assert actual == expected, f"surplus {surplus:.400}, missing {missing:.400}"
 
 
 def made_up_words(rng: random.Random, count: int) -> list[str]:
