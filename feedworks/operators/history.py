@@ -22,6 +22,7 @@ from feedworks.functions.times import OPEN_END, is_open, moment
 from feedworks.operators.dimensions import CAMPAIGN, CREATIVE, DIMENSIONS, ROW_KEY, keyed_fields
 from feedworks.operators.joins import splittable
 from feedworks.operators.snapshots import accepted_snapshots, snapshot_rows, stamp_time
+from feedworks.scratch import Scratch
 from feedworks.sources.delimited import WRONG_FIELD_COUNT, Parsed, plain_lines
 
 RETENTION_MONTHS = 37
@@ -174,10 +175,10 @@ class Replay(NamedTuple):
     runs: dict[str, int]
     earliest_undone: int | None
 
-    def rows(self, members_of_run: Callable[[str], DataFrame]) -> DataFrame:
+    def rows(self, members_of_run: Callable[[str], DataFrame], scratch: Scratch) -> DataFrame:
         """Parse the snapshots from stored members that have a ``stamp``. Other runs and older files are skipped."""
         members = union_all(members_of_run(run).where(F.col("stamp") >= stamp) for run, stamp in self.runs.items())
-        return snapshot_rows(members.drop("stamp"), self.snapshots)
+        return snapshot_rows(members.drop("stamp"), self.snapshots, scratch=scratch)
 
     def affected(self, history: DataFrame, is_open_row: Column) -> DataFrame:
         """The versions that the replay may change, with their source's restart: open ones, and those closed since."""

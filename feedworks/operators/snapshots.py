@@ -16,6 +16,7 @@ from feedworks.functions.parsing import parse_compact_timestamp
 from feedworks.functions.text import count_line_ends, field_at, matches, translate_value, trim_space, yes_no
 from feedworks.operators.dimensions import CATEGORIES, CREATIVE, DELIMITER, DIMENSIONS, Dimension, keyed_fields
 from feedworks.operators.joins import spread_join
+from feedworks.scratch import Scratch
 from feedworks.sources.delimited import WRONG_FIELD_COUNT, plain_lines
 
 MARKER_SUFFIX = ".tag"
@@ -152,20 +153,22 @@ def _snapshot_columns(snapshots: DataFrame) -> list[str]:
     return [name for name in snapshots.columns if name != "bundle"]
 
 
-def flatten_creatives(members: DataFrame, snapshots: DataFrame) -> DataFrame:
+def flatten_creatives(members: DataFrame, snapshots: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Pair each creative of ``snapshots`` with its campaign's sites and its own positions, if it has any.
 
-    The rows are distinct, and carry every column of ``snapshots`` but ``bundle``.
+    The rows are distinct, and carry every column of ``snapshots`` but ``bundle``. The lines are stored first,
+    because each join reads its sides twice: to size its blocks, and to pair them.
     """
     files = members.where(F.col("member").isin(*_CREATIVE_MEMBERS)).join(snapshots, "bundle")
-    all_lines = plain_lines(files, DELIMITER)
+    parsed = plain_lines(files, DELIMITER).where(_has_all_fields())
+    distinct_lines = parsed.select(*_snapshot_columns(snapshots), "member", "fields").distinct()
+    all_lines = (scratch or Scratch(members.sparkSession)).keep(distinct_lines, partition_by="member")
     identity = ["source_cd", "stamp"]
 
     def lines(member: str, keep: list[str]) -> DataFrame:
         names = _CREATIVE_MEMBERS[member]
         values = (field_at(F.col("fields"), index).alias(name) for index, name in enumerate(names))
-        own_lines = all_lines.where((F.col("member") == member) & (F.size("fields") == len(names)))
-        return own_lines.select(*keep, *values).distinct()
+        return all_lines.where(F.col("member") == member).select(*keep, *values)
 
     creatives = lines("Creative.txt", _snapshot_columns(snapshots))
     for member, link in _CREATIVE_LINKS.items():
@@ -185,7 +188,12 @@ def bad_snapshot_lines(members: DataFrame) -> DataFrame:
     return bad_lines.select("bundle", "member", "line_no", "line", F.lit(WRONG_FIELD_COUNT).alias("fault"))
 
 
-def snapshot_rows(members: DataFrame, snapshots: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+def snapshot_rows(
+    members: DataFrame,
+    snapshots: DataFrame,
+    dimensions: Sequence[Dimension] = DIMENSIONS,
+    scratch: Scratch | None = None,
+) -> DataFrame:
     """Parse ``snapshots`` into one keyed row per snapshot, dimension and business key.
 
     If a key repeats, its greatest attributes win, and ``is_conflict`` tells whether they differed.
@@ -199,7 +207,7 @@ def snapshot_rows(members: DataFrame, snapshots: DataFrame, dimensions: Sequence
     fields = F.when(F.col("dimension") == CATEGORIES.name, _with_category_times_repaired()).otherwise(F.col("fields"))
     rows = lines.where(_has_all_fields()).select(*carried, "dimension", *keyed_fields(F.col("dimension"), fields))
     if CREATIVE in dimensions:
-        rows = rows.unionByName(CREATIVE.to_keyed(flatten_creatives(members, snapshots)))
+        rows = rows.unionByName(CREATIVE.to_keyed(flatten_creatives(members, snapshots, scratch)))
     return (
         rows.groupBy("business_key", "dimension", *carried)
         .agg(F.max("attributes").alias("attributes"), (F.min("attributes") != F.max("attributes")).alias("is_conflict"))

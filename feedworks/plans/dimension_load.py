@@ -108,7 +108,7 @@ def _load(
             store.members.append(members.join(new_bundles, "bundle").sortWithinPartitions("stamp"), run)
             rows, bad_lines = run_together(
                 store.spark,
-                lambda: scratch.keep(replay.rows(store.members.read_run)),
+                lambda: scratch.keep(replay.rows(store.members.read_run, scratch)),
                 lambda: _quarantine_bad_lines(store.members.read_run(run), store, run),
             )
             changes, reopened = store.replayed(replay, rows, run, scratch, align=align)

@@ -46,9 +46,8 @@ class ContinuousHistory(runner.StreamJob):
         marked = scratch.keep(history.mark_replay(self._verdicts(rows, run)))
         yield Change(self.bundles, marked)
         if replay := history.plan_replay(marked):
-            yield from self.table.replayed(
-                replay, replay.rows(self.members.read_run), run, scratch, align=False
-            ).changes
+            sightings = replay.rows(self.members.read_run, scratch)
+            yield from self.table.replayed(replay, sightings, run, scratch, align=False).changes
 
     def _verdicts(self, arrived: DataFrame, run: str) -> DataFrame:
         """Every bundle seen, with its verdict now and whether it ``was_applied`` before this batch."""
