@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.evaluation import once
 from feedworks.llm.components import connected_components
-from feedworks.llm.corpus import DOC_KEY, Corpus, Workspace, or_empty
+from feedworks.llm.corpus import DOC_KEY, Corpus, Workspace, if_small, or_empty
 from feedworks.operators.joins import splittable, spread_join
 
 GROUP_ROWS = 4096
@@ -27,7 +27,10 @@ _LIKE_A_SPACE = r"[\p{P}\t\r\xA0]"
 _CHANCE_PARTNERS = 64
 _PLACE = (*DOC_KEY, "line_no")
 _CONTENT = ["fingerprint", "digest"]
-_TWO_COUNTS = 2**32 + 1
+# The lowest bit of each of eight, or two, counts that share a 64-bit number.
+_EIGHT_COUNTS, _TWO_COUNTS = 0x0101010101010101, 0x0000000100000001
+_PIECE_WORDS = 127
+_STRETCH_CHARS = 200
 
 
 def dedup_lines(
@@ -50,14 +53,17 @@ def dedup_lines(
     with Workspace(corpus.spark) as work:
         occurrences = work.keep(fingerprint_lines(corpus.texts))
         place = F.struct(*_PLACE)
-        lines = work.keep(occurrences.groupBy(*_CONTENT).agg(F.min(place).alias("node"), F.count("*").alias("copies")))
+        lines = work.keep(occurrences.groupBy(*_CONTENT).agg(F.min(place).alias("first"), F.count("*").alias("copies")))
         masks = block_masks(radius, lines.count())
-        close = work.keep(_with_text(corpus, _with_partner(lines, masks, radius), work))
-        groups = _groups(close, masks, radius, min_similarity, group_rows, work)
-
-        grouped = lines.join(groups, "node", "left").where("copies > 1 OR root IS NOT NULL")
-        keepers = grouped.select(*_CONTENT, F.coalesce("root", "node").alias("keeper"))
-        removed = occurrences.join(keepers, _CONTENT).where(place != F.col("keeper"))
+        close = work.keep(_with_text(corpus, _with_partner(lines, masks, radius, group_rows, work), work))
+        grouped = work.keep(_with_roots(close, masks, radius, min_similarity, group_rows, work))
+
+        leaders = grouped.groupBy("root").agg(F.min("first").alias("leader"))
+        led = grouped.join(splittable(leaders), "root").select(*_CONTENT, "leader")
+        keepers = lines.where("copies > 1").join(led, _CONTENT, "full").withColumn(
+            "first", F.coalesce("leader", "first")
+        )
+        removed = occurrences.join(splittable(keepers), _CONTENT).where(place != F.col("first"))
         per_document = removed.groupBy(*DOC_KEY).agg(F.sort_array(F.collect_list("line_no")).alias("lines"))
         return corpus.annotate(per_document, _without_lines)
 
@@ -66,19 +72,31 @@ def fingerprint_lines(texts: DataFrame) -> DataFrame:
     """The place of each line that has words, its SimHash ``fingerprint`` and a ``digest`` of its text.
 
     Each distinct word has one vote, so that frequent words and separators do not make all long lines alike.
-    The votes on two bits share one sum, and are compared with the majority together. No string has enough
-    words to overflow the 30 bits of a count.
+    Votes are counted in pieces of a line so short that eight counts fit into one sum. Nearly every line is one
+    piece. The counts are then widened, two to a number, and added up over the pieces of the other lines.
     """
     lines = texts.select(*DOC_KEY, F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "line"))
-    digested = lines.withColumn("digest", F.xxhash64("line"))
-    words = digested.select(*_PLACE, "digest", F.explode(F.array_distinct(F.split("line", " "))).alias("word"))
-    hashed = words.where("word != ''").select(*_PLACE, "digest", F.xxhash64("word").alias("hash"))
-    votes = (f"coalesce(sum((hash >>> {bit}) & {_TWO_COUNTS}), 0L) AS votes_{bit}" for bit in range(32))
+    line = [*_PLACE, "digest"]
+    hashed = (
+        lines.selectExpr(*_PLACE, "xxhash64(line) AS digest", "array_distinct(split(line, ' ')) AS words")
+        .withColumn("is_long", F.size("words") > _PIECE_WORDS)
+        .select(*line, "is_long", F.posexplode_outer("words").alias("word_no", "word"))
+        .where("word != ''")
+        .selectExpr(*line, "is_long", f"word_no - word_no % {_PIECE_WORDS} AS piece", "xxhash64(word) AS hash")
+    )
+    narrow = (f"coalesce(sum((hash >>> {bit}) & {_EIGHT_COUNTS}), 0L) AS narrow_{bit}" for bit in range(8))
+    wide = (f"(narrow_{bit % 8} >>> {bit // 8 * 8}) & {0xFF * _TWO_COUNTS} AS votes_{bit}" for bit in range(32))
+    counted = hashed.groupBy(*line, "piece").agg(*map(F.expr, ("max(is_long) is_long", "count(*) voters", *narrow)))
+    pieces = counted.selectExpr(*line, "is_long", "voters", *wide)
+    totals = (f"coalesce(sum({name}), 0L)" for name in ("voters", *(f"votes_{bit}" for bit in range(32))))
+    tallies = pieces.where("NOT is_long").union(
+        pieces.where("is_long").groupBy(*line, "is_long").agg(*map(F.expr, totals))
+    )
+
     # Adding this to a count sets its bit 30 exactly if the count is a majority.
-    bias = f"({2**30 - 1} - (count(*) >> 1)) * {_TWO_COUNTS} AS bias"
-    tallies = hashed.groupBy(*_PLACE, "digest").agg(*map(F.expr, (bias, *votes)))
+    bias = f"({2**30 - 1} - (voters >> 1)) * {_TWO_COUNTS} AS bias"
     fingerprint = " | ".join(f"((((votes_{bit} + bias) >>> 30) & {_TWO_COUNTS}) << {bit})" for bit in range(32))
-    return tallies.selectExpr(*_PLACE, f"{fingerprint} AS fingerprint", "digest")
+    return tallies.selectExpr("*", bias).selectExpr(*line, f"{fingerprint} AS fingerprint")
 
 
 def block_masks(radius: int, lines: int) -> list[int]:
@@ -111,32 +129,48 @@ def _within(radius: int) -> Column:
     return F.expr(f"bit_count(fingerprint ^ other_fingerprint) <= {radius}")
 
 
-def _with_partner(lines: DataFrame, masks: list[int], radius: int) -> DataFrame:
-    """The lines that have another within the radius. A semi join stops at the first one that it finds."""
-    one = _in_buckets(lines.select("node.*", *_CONTENT), masks)
-    other = _in_buckets(lines.select(*_CONTENT), masks).toDF("other_fingerprint", "other_digest", "other_bucket")
-    return one.join(other, F.expr("bucket = other_bucket AND digest != other_digest") & _within(radius), "left_semi")
+def _with_partner(lines: DataFrame, masks: list[int], radius: int, group_rows: int, work: Workspace) -> DataFrame:
+    """The lines that may have another within the radius. Only their texts are fetched.
+
+    A semi join looks through the small buckets. No task gets a crowded one: all its lines are passed on.
+    """
+    members = _in_buckets(lines.select("first.*", *_CONTENT), masks)
+    crowded = if_small(work.keep(members.groupBy("bucket").count().where(F.col("count") > group_rows)))
+    one = members.join(crowded, "bucket", "left_anti")
+    other = one.select("bucket", *_CONTENT).toDF("other_bucket", "other_fingerprint", "other_digest")
+    partnered = one.join(
+        other, F.expr("bucket = other_bucket AND digest != other_digest") & _within(radius), "left_semi"
+    )
+    return partnered.union(members.join(crowded, "bucket", "left_semi"))
 
 
 def _with_text(corpus: Corpus, lines: DataFrame, work: Workspace) -> DataFrame:
-    """Each of ``lines`` once, with its normalised ``words``."""
-    wanted = lines.groupBy(*DOC_KEY).agg(F.collect_set(F.struct("line_no", "fingerprint")).alias("wanted"))
+    """Each of ``lines`` once, with its normalised ``words`` and a ``node`` number, which holds once stored."""
+    wanted = lines.groupBy(*DOC_KEY).agg(F.collect_set(F.struct("line_no", *_CONTENT)).alias("wanted"))
     split = corpus.texts_of(wanted, work).select(*DOC_KEY, "wanted", once(lines=F.split("text", "\n")))
     picked = split.selectExpr(*DOC_KEY, "inline(transform(wanted, w -> struct(w AS wanted, lines[w.line_no] AS line)))")
-    node, words = F.struct(*DOC_KEY, "wanted.line_no"), F.array_remove(F.split(_spaced(F.col("line")), " "), "")
-    return picked.select(node.alias("node"), "wanted.fingerprint", words.alias("words"))
+    return picked.select(
+        F.monotonically_increasing_id().alias("node"),
+        F.struct(*DOC_KEY, "wanted.line_no").alias("first"),
+        *(f"wanted.{name}" for name in _CONTENT),
+        F.array_remove(F.split(_spaced(F.col("line")), " "), "").alias("words"),
+    )
 
 
-def _groups(
+def _with_roots(
     close: DataFrame, masks: list[int], radius: int, min_similarity: float, group_rows: int, work: Workspace
 ) -> DataFrame:
-    """``node`` and ``root`` for each line that is not the first of its group."""
-    lines = close.select("node", "fingerprint")
+    """The ``close`` lines, each with a ``root`` that all lines of its group share."""
+
+    def merged(lines: DataFrame, links: DataFrame) -> DataFrame:
+        roots = connected_components(links, work).toDF("root", "new_root")
+        return lines.join(roots, "root", "left").withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
+
+    lines = close.drop("words").withColumn("root", F.col("node"))
     chained = _chained_pairs(_in_buckets(lines, masks), radius, group_rows)
-    groups = connected_components(_verified(chained, close, min_similarity), work)
-    labelled = lines.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    remaining = _pairs_across_groups(work.keep(_in_buckets(labelled, masks)), radius, group_rows, work)
-    return connected_components(groups.union(_verified(remaining, close, min_similarity)), work)
+    lines = work.keep(merged(lines, _verified(chained, close, min_similarity)))
+    remaining = _pairs_across_groups(_in_buckets(lines.drop("first", "digest"), masks), radius, group_rows, work)
+    return merged(lines, _verified(remaining, close, min_similarity))
 
 
 def _chained_pairs(members: DataFrame, radius: int, group_rows: int) -> DataFrame:
@@ -144,7 +178,9 @@ def _chained_pairs(members: DataFrame, radius: int, group_rows: int) -> DataFram
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / group_rows).alias("salts"))
     salted = members.join(splittable(sizes), "bucket").withColumn("salt", F.expr("pmod(xxhash64(node, bucket), salts)"))
     chain = Window.partitionBy("bucket", "salt").orderBy("fingerprint", "node")
-    neighbours = salted.withColumns({f"other_{name}": F.lag(name).over(chain) for name in ("node", "fingerprint")})
+    neighbours = salted.withColumns(
+        {f"other_{name}": F.lag(name).over(chain) for name in ("node", "root", "fingerprint")}
+    )
     return neighbours.where(_within(radius))
 
 
@@ -158,14 +194,17 @@ def _pairs_across_groups(members: DataFrame, radius: int, group_rows: int, work:
 
 
 def _verified(pairs: DataFrame, close: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs whose edit similarity is high enough.
+    """The two roots of each pair whose edit similarity is high enough.
 
-    The cost of replacing each differing word is an upper bound that settles most pairs. For the others, the
-    words that both lines begin or end with are set aside, which does not change the edit distance.
+    The words that both lines begin or end with are set aside, which does not change the edit distance. Two
+    upper bounds of linear cost then settle most pairs: that of replacing each differing word, and the sum of
+    the distances between short stretches.
     """
-    ordered = pairs.selectExpr("least(node, other_node) AS node", "greatest(node, other_node) AS other_node")
+    ends = "struct(node, root), struct(other_node AS node, other_root AS root)"
+    ordered = pairs.selectExpr(f"least({ends}) AS low", f"greatest({ends}) AS high").select("low.*", "high.*")
     lines = close.select("node", "words")
-    both = ordered.distinct().join(lines, "node").join(_as_others(lines), "other_node")
+    distinct = ordered.toDF("node", "root", "other_node", "other_root").distinct()
+    both = distinct.join(lines, "node").join(_as_others(lines), "other_node")
     sides = [F.col("words"), F.col("other_words")]
     fewer = F.least(*map(F.size, sides))
 
@@ -185,8 +224,12 @@ def _verified(pairs: DataFrame, close: DataFrame, min_similarity: float) -> Data
     head = F.greatest(F.col("head") - 1, F.lit(0))
     tail = F.greatest(F.least("tail", fewer - F.col("head")) - 1, F.lit(0))
     one, other = (F.array_join(F.slice(words, head + 1, F.size(words) - head - tail), " ") for words in sides)
-    middles = both.select("*", measures).select("node", "other_node", "allowed", "at_most", once(one=one, other=other))
-    return middles.where("at_most <= allowed OR levenshtein(one, other, allowed) >= 0").select("node", "other_node")
+    middles = both.select("*", measures).select("root", "other_root", "allowed", "at_most", once(one=one, other=other))
+    stretches = ", ".join(f"regexp_extract_all({side}, '(?s).{{1,{_STRETCH_CHARS}}}', 0)" for side in ("one", "other"))
+    stretch_costs = f"zip_with({stretches}, (a, b) -> levenshtein(coalesce(a, ''), coalesce(b, '')))"
+    by_stretches = f"aggregate({stretch_costs}, 0, (total, cost) -> total + cost)"
+    is_near = f"at_most <= allowed OR {by_stretches} <= allowed OR levenshtein(one, other, allowed) >= 0"
+    return middles.where(is_near).select("root", "other_root")
 
 
 def _without_lines(result: Column) -> dict[str, Column]:

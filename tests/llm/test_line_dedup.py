@@ -49,14 +49,16 @@ def brute_force(rows, radius, similarity):
     keepers = smallest_reachable(firsts.values(), links)
     for doc_id, text in rows:
         lines = list(enumerate(text.split("\n")))
-        gone = [at for at, line in lines if normalised(line) and keepers[firsts[normalised(line)]] != (id_order(doc_id), at)]
+        gone = [
+            at for at, line in lines if normalised(line) and keepers[firsts[normalised(line)]] != (id_order(doc_id), at)
+        ]
         yield doc_id, len(lines), gone, "\n".join(line for at, line in lines if at not in gone)
 
 
 @pytest.mark.parametrize(("radius", "similarity", "group_rows"), [(3, 0.8, 4096), (8, 0.95, 8)])
 def test_groups_are_those_of_all_pairs(spark, native_only, radius, similarity, group_rows):
     rng = random.Random(radius)
-    originals = [made_up_words(rng, length) for length in (3, 12, 40, 40, 60)]
+    originals = [made_up_words(rng, length) for length in (3, 12, 40, 60, 128)]
 
     def line():
         words = edited(rng, rng.choice(originals), rng.choice([0, 1, 1, 2]))
@@ -66,7 +68,9 @@ def test_groups_are_those_of_all_pairs(spark, native_only, radius, similarity, g
     rows = [(doc_id, "\n".join(line() for _ in range(4))) for doc_id in [None, *rng.sample(range(-9, 500), 70)]]
     rows.append(rows[5])
     found = dedup_lines(documents(spark, rows), radius=radius, min_similarity=similarity, group_rows=group_rows)
-    assert_same_rows(results(found, "doc_id", "n_lines", "removed_lines", "text"), brute_force(rows, radius, similarity))
+    assert_same_rows(
+        results(found, "doc_id", "n_lines", "removed_lines", "text"), brute_force(rows, radius, similarity)
+    )
 
 
 def test_odd_rows(spark):
