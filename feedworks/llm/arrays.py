@@ -97,9 +97,13 @@ def text_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
 
 
 def release_memory() -> None:
-    """Hand freed memory back to the system. A worker serves many tasks, and would keep the peak of each."""
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    """Hand freed memory back to the system. A worker serves many tasks, and would keep the peak of each.
+
+    Arrow is made to share NumPy's allocator, so that the two do not each hold on to a peak of their own.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.system_memory_pool().release_unused()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

@@ -30,7 +30,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 FREQUENT_WORDS = 1 << 19
 _FREQUENT_WORD_BYTES = 32
 _BATCH_BYTES = 4 << 20
-_COUNTS_HELD = 1 << 20
+_COUNTS_HELD = 3 << 18
 _WORDS_PER_RESULT_BATCH = 200_000
 _ID, _RANK = np.dtype("<u4"), np.dtype("<i4")
 
@@ -61,7 +61,7 @@ def encode(
         in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
         rare = Workspace(corpus.spark).keep(placed.repartition(*DOC_KEY).groupBy(*DOC_KEY).agg(in_order.alias("rare")))
     pieces = context.broadcast(_pieces(tokenizer))
-    arrays.release_memory()
+    pa.default_memory_pool().release_unused()
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,6 +70,7 @@ def encode(
                 n_tokens = pc.divide(pc.binary_length(ids).cast(pa.int64()), _ID.itemsize)
                 decoded = {"decoded": _decoded(ids, pieces.value)} if with_decoded else {}
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "n_tokens": n_tokens, "ids": ids, **decoded})
+        arrays.release_memory()
 
     # A broadcast would put both Python steps into one task, which doubles the workers of an executor.
     joined = _ranked_words(corpus.rows, frequent).join(rare.hint("merge"), list(DOC_KEY), "left")
@@ -111,6 +112,8 @@ def word_table(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = Tokenizer.from_str(definition.value)
+        # No word comes twice, and the model's cache of words would outlive it in the worker.
+        encoder.model._resize_cache(0)
         for batch in batches:
             encodings = encoder.encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
             offsets, ids = arrays.list_buffers(pa.array([word.ids for word in encodings], pa.list_(pa.uint32())))
@@ -126,6 +129,11 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
     That is at white space, and between a letter from a to z and a full stop or comma that ends the word.
     """
+    offsets, words = zip(*(_split_slice(texts[rows]) for rows in arrays.text_slices(texts)), strict=True)
+    return arrays.offsets_of(np.concatenate([np.diff(part) for part in offsets])), pa.concat_arrays(words)
+
+
+def _split_slice(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     words = Words(texts)
     last, before = words.data[words.ends - 1], words.data[np.maximum(words.ends - 2, words.starts)]
     is_two = ((last == ord(".")) | (last == ord(","))) & (before >= ord("a")) & (before <= ord("z"))

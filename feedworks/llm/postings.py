@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from feedworks.llm.arrays import lists_from, mix, pack, piece_sums, run_bounds, run_heads, small_batches, unpack
 from feedworks.llm.corpus import DOC_KEY_SCHEMA
 
-TEXT_BYTES_PER_BUCKET = 6 << 20
-_POSTINGS_PER_BATCH = 500_000
+TEXT_BYTES_PER_BUCKET = 4 << 20
+_POSTINGS_PER_BATCH = 300_000
 _BUCKETS_PER_CORE = 4
 _RECORD = np.dtype([("key", "u8"), ("doc_order", "i8"), ("variant", "i8"), ("start", "i4"), ("length", "i4")])
 _PACK_SCHEMA = "bucket int, judged boolean, postings binary"
