@@ -74,6 +74,21 @@ def find_leaks(
         return corpus.annotate(found, lambda result: {"leaks": or_empty(result.leaks)})
 
 
+def with_long_lines(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
+    """The ``item_id`` and ``text`` of all items, and of each of their lines that has ``min_words`` words or more.
+
+    Search for these in documents that have lost lines, where a question may be left without its answers.
+    A line that different items have, such as an instruction, proves nothing and is not added. Of items with
+    equal texts, the smallest id gets the lines. A null or empty text has none.
+    """
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text")
+    lines = items.select("item_id", F.xxhash64("text").alias("variant"), F.explode(F.split("text", "\n")).alias("line"))
+    words = F.regexp_extract_all(F.lower("line"), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+    equal_lines = lines.withColumn("words", words).where(F.size("words") >= min_words).groupBy("words")
+    owned = equal_lines.agg(*map(F.expr, ("min(item_id) item_id", "min(line) text", "min(variant) = max(variant) own")))
+    return items.union(owned.where("own").select(items.columns))
+
+
 def folded_words(texts: pa.Array) -> Words:
     """The runs of letters, digits and marks in ``texts``, without case."""
     folded = pa.array([text.casefold() for text in texts.to_pylist()], pa.string())

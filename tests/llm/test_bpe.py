@@ -29,9 +29,8 @@ def test_ids_and_decoded_texts_equal_the_tokenizers(spark, frequent_words):
     assert_same_rows(
         ((row.doc_id, row.n_tokens, bytes(row.ids), row.decoded) for row in found),
         (
-            (
-                doc_id, len(ids), packed(ids), tokenizer.decode(ids, skip_special_tokens=False)
-            ) for doc_id, ids in encodings
+            (doc_id, len(ids), packed(ids), tokenizer.decode(ids, skip_special_tokens=False))
+            for doc_id, ids in encodings
         ),
     )
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from feedworks.llm.arrays import mix
-from feedworks.llm.decontamination import HammingIndex, find_leaks, window_fingerprints
+from feedworks.llm.decontamination import HammingIndex, find_leaks, window_fingerprints, with_long_lines
 from tests.llm.support import assert_same_rows, documents, made_up_words, odd_rows, results
 from tests.support import frame
 
@@ -49,6 +49,16 @@ def test_wording_that_all_items_share_is_no_leak(spark):
     assert {doc_id: [leak.item_id for leak in leaks] for doc_id, leaks in found} == {1: [], 2: [7]}
 
 
+def test_only_the_long_lines_of_a_single_item_are_added(spark):
+    rng = random.Random(3)
+    instruction, question, other_question, answer = (" ".join(made_up_words(rng, size)) for size in (20, 13, 30, 12))
+    first, second = f"{instruction}\n{question}\n{answer}", f"{instruction}:\n{other_question}"
+    items = [(1, first), (1, first), (2, first), (None, second), (3, None), (4, "")]
+    passages = with_long_lines(frame(spark, ITEMS, items).selectExpr("*", "0 AS line", "0 AS words")).collect()
+    assert_same_rows(map(tuple, passages), [*items, (1, question), (None, other_question)])
+    assert with_long_lines(frame(spark, ITEMS, [])).isEmpty()
+
+
 def test_an_empty_benchmark_leaks_nowhere(spark):
     assert results(find_leaks(documents(spark, [(1, "text")]), frame(spark, ITEMS, [])), "leaks") == [([],)]
 
