@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedworks.llm import bpe
 from feedworks.llm.corpus import Workspace
-from feedworks.llm.decontamination import find_leaks
+from feedworks.llm.decontamination import find_leaks, with_long_lines
 from feedworks.llm.jaccard_join import jaccard_groups
 from feedworks.llm.language_id import UNDETERMINED, identify_languages, train_language_model
 from feedworks.llm.line_dedup import dedup_lines
@@ -55,8 +55,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table. Null and empty texts stay."""
-    return find_leaks(_wrapped(docs), read(spark, sf_dir, "benchmark")).where("size(leaks) = 0").select("row.*")
+    """Drop the documents that hold an item of the ``benchmark`` table, or a long line of one.
+
+    Removing repeated lines can leave just the first or last line of an item. Null and empty texts stay.
+    """
+    passages = with_long_lines(read(spark, sf_dir, "benchmark"))
+    return find_leaks(_wrapped(docs), passages).where("size(leaks) = 0").select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
