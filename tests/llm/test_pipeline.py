@@ -43,6 +43,18 @@ def test_each_stage_drops_its_own_documents_and_keeps_the_columns(spark, scratch
     assert all(row.n_chars == len(row.text) and "\n" not in row.text and row.score == "clash" for row in docs.collect())
 
 
+def test_what_line_removal_leaves_of_an_item_is_still_a_leak(spark, scratch, tmp_path):
+    rng = random.Random(2)
+    question, answers, opening, clean = (" ".join(made_up_words(rng, 25)) for _ in range(4))
+    item = f"{question}\n{answers}"
+    write_rows(tmp_path / "benchmark.parquet", "item_id bigint, text string", [(1, item)])
+    docs = frame(spark, DOCUMENTS, [document(1, item), document(2, f"{opening} {item}"), document(3, clean)])
+    shortened = scratch.keep(corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)))
+    assert shortened.where("doc_id = 2").first().text == f"{opening} {question}"
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, shortened, str(tmp_path))
+    assert [row.doc_id for row in kept.collect()] == [3]
+
+
 def test_a_run_encodes_what_is_left(spark, story):
     encoded = corpus_pipeline.run(spark, story[1]).collect()
     assert sorted(row.doc_id or 0 for row in encoded) == [0, 1, 2, 7, 10, 10]
