@@ -20,6 +20,7 @@ from feedworks.streaming import runner
 
 _FEED_HOUR_SCHEMA = "feed string, transaction_dt date, transaction_hour int"
 _HOUR_SCHEMA = "hour_start timestamp_ntz, campaign_id bigint, event_rows bigint, impressions bigint, clicks bigint"
+_HOUR_MEASURES = ("event_rows", "impressions", "clicks")
 _BY_MONTH = {"month": "trunc(transaction_dt, 'month')"}
 
 
@@ -61,9 +62,9 @@ class DayCompleteness(runner.StreamJob):
 class HourlyDelivery(runner.StreamJob):
     """Keeps impressions and clicks per campaign and hour, over the files that the winning manifests list.
 
-    Every batch calls ``read_landing`` anew. The sums of all files are kept, listed or not, and a day is summed
-    again when it gets events or one of its files enters or leaves the list. So events that come before their
-    manifest are counted by the first batch after it, and a resent hour replaces the old one.
+    Every batch calls ``read_landing`` anew. The sums of all files are kept, listed or not. They are added to
+    the totals when their file enters the list and subtracted when it leaves, and are not read otherwise. So events
+    that come before their manifest are counted by the first batch after it, and a resent hour replaces the old one.
     """
 
     def __init__(self, spark: SparkSession, root: str, read_landing: Callable[[], DataFrame]) -> None:
@@ -73,7 +74,7 @@ class HourlyDelivery(runner.StreamJob):
         self.file_hours = Table(
             spark, f"{root}/file_hours", f"file_path string, {_HOUR_SCHEMA}", by_day | {"run": "''"}
         )
-        self.files = Table(spark, f"{root}/files", "file_path string, event_dt date, is_counted boolean")
+        self.files = Table(spark, f"{root}/files", "file_path string, event_dt date, run string, is_counted boolean")
         super().__init__(spark, root, [self.table, self.file_hours, self.files])
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -87,26 +88,26 @@ class HourlyDelivery(runner.StreamJob):
         )
 
     def _changes(self, rows: DataFrame, run: str, scratch: Scratch) -> Iterable[Change]:
+        rows = rows.withColumns({"event_dt": F.expr("date(hour_start)"), "run": F.lit(run)})
+        files = scratch.keep(self._signed_files(rows))
+        moved = files.where("sign != 0")
+        places = self.file_hours.partitions_of(moved)
+        days = sorted({(day,) for day, _ in places})
+
+        sums = self.file_hours.read(places, placed=True).unionByName(rows).join(moved, ["file_path", "event_dt", "run"])
+        differences = sums.selectExpr("hour_start", "campaign_id", *(f"sign * {name}" for name in _HOUR_MEASURES))
+        by_hour = self.table.read(days).union(differences).groupBy("hour_start", "campaign_id")
+        totals = by_hour.agg(*(F.sum(name).alias(name) for name in _HOUR_MEASURES)).where("event_rows > 0")
+        return [Change(self.table, totals, days), Change(self.file_hours, rows, []), Change(self.files, files)]
+
+    def _signed_files(self, rows: DataFrame) -> DataFrame:
+        """All files, with those of ``rows``. ``sign`` is 1 if one begins to count now, -1 if it ceases to, else 0."""
         landing = self.read_landing()
-        listed = manifests.data_files(manifests.parse_manifests(landing), landing)
-        paths = listed.where(
-            F.col("present") & (F.col("feed") == EVENTS.name)
-        ).select("file_path", "present").distinct()
-        arrived = rows.selectExpr("file_path", "date(hour_start) AS event_dt", "NULL AS was_counted")
+        listed = manifests.data_files(manifests.parse_manifests(landing), landing).where(F.col("feed") == EVENTS.name)
+        paths = listed.where("present").select("file_path", "present").distinct()
+        arrived = rows.selectExpr("file_path", "event_dt", "run", "false AS was_counted").distinct()
         known = arrived.union(self.files.read()).join(paths, "file_path", "left").fillna(False, "present")
-        is_changed = F.bool_or(~F.col("was_counted").eqNullSafe(F.col("present"))).alias("is_changed")
-        files = scratch.keep(
-            known.groupBy("file_path", "event_dt", F.col("present").alias("is_counted")).agg(is_changed)
-        )
-
-        days = self.table.partitions_of(files.where("is_changed"))
-        counted = self.file_hours.read(days).unionByName(rows).join(files.where("is_counted"), "file_path", "left_semi")
-        sums = (F.sum("event_rows").alias("event_rows"), *facts.summed_measures())
-        return [
-            Change(self.table, counted.groupBy("hour_start", "campaign_id").agg(*sums), days),
-            Change(self.file_hours, rows.withColumn("run", F.lit(run)), []),
-            Change(self.files, files),
-        ]
+        return known.selectExpr("*", "present AS is_counted", "int(present) - int(was_counted) AS sign")
 
 
 class ContinuousFact(runner.StreamJob):

@@ -78,6 +78,31 @@ def feed(spark, tables, tmp_path, monkeypatch):
     return deliver
 
 
+@pytest.fixture
+def rows_read(monkeypatch):
+    """Apply batches to a job, and return for each how many rows it read from the given tables."""
+    counts = []
+
+    def counting(read):
+        def read_and_count(*partitions, **options):
+            rows = read(*partitions, **options)
+            counts[-1] += rows.count()
+            return rows
+
+        return read_and_count
+
+    def measure(job, watched, batches):
+        with monkeypatch.context() as patch:
+            for table in watched:
+                patch.setattr(table, "read", counting(table.read))
+            for batch_id, batch in enumerate(batches):
+                counts.append(0)
+                job.apply_batch(batch, batch_id)
+        return counts
+
+    return measure
+
+
 def check(result, folder, name):
     assert not result.isEmpty()
     assert_matches_sql(result, sql_over(folder), sql_definition(name))
@@ -120,6 +145,27 @@ def test_events_count_once_their_file_is_listed_and_until_it_is_superseded(spark
     assert bag(spark.read.parquet(job.table.path), "hour_start", "impressions") == bag([(march(2), 1)])
 
 
+def test_a_batch_of_events_reads_the_totals_but_not_the_earlier_batches(spark, warehouse, rows_read):
+    names = ["a", "b", "a", "c"]
+    landing = [manifest(EVENTS.name, march(1), names), *((f"feeds/{name}", march(1), "") for name in "abc")]
+    job = HourlyDelivery(spark, warehouse, lambda: frame(spark, "landing_files", landing))
+    batches = [frame(spark, "ad_events", [event(1, march(1), f"feeds/{name}")]) for name in names]
+    assert rows_read(job, [job.table, job.file_hours], batches) == [0, 1, 1, 1]
+    assert bag(job.table.read(), "hour_start", "event_rows", "impressions", "clicks") == bag([(march(1), 4, 4, 0)])
+
+
+def test_a_batch_of_searches_reads_nothing_of_other_days(spark, warehouse, rows_read):
+    def search_and_offer(day):
+        columns = "1L request_id, 'AAA' origin, 'BBB' destination, 0 from_hour"
+        carriers = "explode(array(NULL, 'XX')) carrier_cd"
+        return spark.sql(f"SELECT {columns}, DATE '2024-03-{day}' shop_dt, CAST(9 AS decimal(18,2)) fare, {carriers}")
+
+    job = ContinuousMatches(spark, warehouse)
+    batches = map(search_and_offer, (1, 2, 2, 2))
+    assert rows_read(job, [job.table, job.requests, job.waiting], batches) == [0, 0, 2, 2]
+    assert bag(job.table.read(), "offers") == bag([(1,), (3,)])
+
+
 def test_continuous_history(spark, warehouse, folder, feed):
     job = ContinuousHistory(spark, warehouse)
     feed(lambda files: job.start(staged_members(files, "snapshot")), "staged_files")
