@@ -213,9 +213,9 @@ def load_rule_files(
             lambda: master_changes(store.rule_log.read(), master, store, scratch),
         )
         state = apply_to_state(moves, intake.rules, store.rule_log.read(), master, store, run, scratch)
-        offenders = optin.over_limit(state.vendor_list, settings.vendor_limit)
+        offenders = find_offenders(store, settings.vendor_limit, state.list_change)
         store.load_findings.record(union_all([*intake.findings, limit_findings(offenders, settings)]), run_date, run)
-        _commit([*intake.changes, *state.changes], state, store, settings.vendor_limit if write_extract else None)
+        _commit([*intake.changes, *state.changes], state, offenders, store, settings.vendor_limit, write_extract)
 
 
 def refresh(
@@ -234,19 +234,19 @@ def refresh(
     run, master = store.resume(), optin.master_of(agency_master, run_date)
     purge_refresh_history(store, run_date, settings)
 
-    def report(vendor_list: DataFrame) -> None:
-        offenders = optin.over_limit(vendor_list, settings.vendor_limit)
+    def report(offenders: DataFrame) -> None:
         store.refresh_findings.record(limit_findings(offenders, settings), run_date)
 
     with Scratch(store.spark) as scratch:
         moves = master_changes(rule_log, master, store, scratch)
         if moves is None:
-            report(store.vendor_list.read())
+            report(find_offenders(store, settings.vendor_limit))
             return False
         state = apply_to_state(moves, None, rule_log, master, store, run, scratch)
-        report(state.vendor_list)
+        offenders = find_offenders(store, settings.vendor_limit, state.list_change)
+        report(offenders)
         history = recorded(moves.withColumn("refresh_dt", F.lit(run_date)), [run_date], store)
-        _commit([history, *state.changes], state, store, settings.vendor_limit if write_extract else None)
+        _commit([history, *state.changes], state, offenders, store, settings.vendor_limit, write_extract)
     return True
 
 
@@ -301,21 +301,35 @@ def apply_to_state(
     return NewState([new_details, fingerprints, new_list], new_list, new_list.rows.unionByName(untouched))
 
 
-def _commit(changes: list[Change], state: NewState, store: OptinStore, extract_limit: int | None) -> None:
+def find_offenders(store: OptinStore, limit: int, change: Change | None = None) -> DataFrame:
+    """The agencies that are over ``limit`` in the stored list, or in the list as ``change`` will leave it.
+
+    If the last commit noted which buckets are over this limit, no other stored bucket is read.
+    """
+    check = store.journal.notes().get("limit_check", {})
+    is_current = (check.get("commit"), check.get("limit")) == (store.journal.resume() - 1, limit)
+    buckets = set(map(tuple, check["buckets"] if is_current else store.buckets))
+    if change is None:
+        return optin.over_limit(store.vendor_list.read(buckets), limit)
+    return optin.over_limit(change.rows.unionByName(store.vendor_list.read(buckets - set(change.partitions))), limit)
+
+
+def _commit(
+    changes: list[Change], state: NewState, offenders: DataFrame, store: OptinStore, limit: int, write_extract: bool
+) -> None:
     """Commit with the extract under the given vendor limit, or without it. A blocked customer's last extract stays.
 
-    The journal notes the limit under which the extract is up to date. If that still holds, only the touched
-    buckets are written.
+    The journal notes the buckets of the ``offenders``, and the limit under which the extract is up to date. If
+    that still holds, only the touched buckets are written.
     """
-    if extract_limit is not None:
-        is_current = store.journal.notes().get("extract_limit") == extract_limit
+    if write_extract:
+        is_current = store.journal.notes().get("extract_limit") == limit
         rows = state.list_change.rows if is_current else state.vendor_list
         buckets = state.list_change.partitions if is_current else store.buckets
-        held = store.extract.read(buckets).join(optin.over_limit(rows, extract_limit), "customer_id", "left_semi")
-        changes = [
-            *changes, Change(store.extract, optin.vendor_extract(rows, extract_limit).unionByName(held), buckets)
-        ]
-    store.journal.commit(*changes, extract_limit=extract_limit)
+        held = store.extract.read(buckets).join(offenders, "customer_id", "left_semi")
+        changes = [*changes, Change(store.extract, optin.vendor_extract(rows, limit).unionByName(held), buckets)]
+    check = {"commit": store.journal.resume(), "limit": limit, "buckets": store.vendor_list.partitions_of(offenders)}
+    store.journal.commit(*changes, extract_limit=limit if write_extract else None, limit_check=check)
 
 
 def rebuild_state(rule_log: DataFrame, master: DataFrame, store: OptinStore) -> None:

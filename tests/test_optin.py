@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from feedworks.operators import optin
 from feedworks.operators.rule_files import RULE_COLUMNS
@@ -157,6 +158,23 @@ def test_a_refresh_equals_a_rebuild_and_is_safe_to_repeat(spark, store):
     assert [data_files(table.path) for table in (*store.state_tables, store.extract)] == files
 
 
+def test_the_limit_check_rereads_only_the_buckets_that_had_offenders(spark, store):
+    days = (YESTERDAY, TODAY)
+    unchanging = frame(spark, "agency_master", [("ZZZZ", day, 2, "beta", "name", "XA", "NOR", None) for day in days])
+    agencies = master(spark, {YESTERDAY: ["AAAA/XA"], TODAY: ["AAAA/XA", "BBBB/XA"]}).union(unchanging)
+    three_vendors = rule_log(spark, *(f"NOR,**,**,AIR,X{number},A" for number in range(3)))
+    log = three_vendors.withColumn("customer_id", F.expr("least(file_id, 2)"))
+    for day in days:
+        assert jobs.refresh(log, agencies, store, day, jobs.OptinSettings(vendor_limit=1))
+
+    reported = bag(store.refresh_findings.read(), "run_dt", "subject")
+    assert reported == bag((day, "customer 2, agency ZZZZ") for day in days)
+    assert bag(spark.read.parquet(*jobs.find_offenders(store, 1).inputFiles()), "customer_id") == bag([(2,), (2,)])
+    assert jobs.find_offenders(store, 0).count() == 3
+    jobs.rebuild_state(three_vendors, optin.master_of(agencies, TODAY), store)
+    assert bag(jobs.find_offenders(store, 1), "agency_cd") == bag([("AAAA",), ("BBBB",)])
+
+
 def test_sample_deliveries_give_the_list_that_sql_builds_from_their_members(spark, data_dir, tmp_path):
     folder = data_dir / "sf0.01"
 
