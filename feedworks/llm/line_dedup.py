@@ -3,7 +3,8 @@
 1. Each line gets a 64-bit SimHash of its words. Equal lines are reduced to their first occurrence.
 2. Fingerprints are cut into blocks. Two that differ in at most ``radius`` bits agree on all but ``radius``
    blocks, so joining on each such choice of blocks finds every close pair (Manku et al., 2007).
-3. Close pairs are verified by edit similarity, and the verified links are joined into groups.
+3. Most edits move a SimHash further than that, so lines also meet in the bands of ``line_sketches``.
+4. Pairs that are close in either way are verified by edit similarity, and the links are joined into groups.
 
 A large group is not paired out. Its lines are first chained to their neighbours in sort order, and only
 pairs that this leaves in different groups are then compared. The groups are those of all the links.
@@ -11,14 +12,19 @@ pairs that this leaves in different groups are then compared. The groups are tho
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedworks.frames import union_all
 from feedworks.functions.evaluation import once
 from feedworks.llm.components import connected_components
 from feedworks.llm.corpus import DOC_KEY, Corpus, Workspace, if_small, or_empty
+from feedworks.llm.line_sketches import SKETCH, band_keys, sketch_lines, sketches_agree
 from feedworks.operators.joins import splittable, spread_join
 
 GROUP_ROWS = 4096
@@ -27,10 +33,14 @@ _LIKE_A_SPACE = r"[\p{P}\t\r\xA0]"
 _CHANCE_PARTNERS = 64
 _PLACE = (*DOC_KEY, "line_no")
 _CONTENT = ["fingerprint", "digest"]
+_TRAITS = ["fingerprint", "length", *SKETCH]
+_MEMBERS_PER_STEP, _MOST_STEPS = 6_000_000, 13
 # The lowest bit of each of eight, or two, counts that share a 64-bit number.
 _EIGHT_COUNTS, _TWO_COUNTS = 0x0101010101010101, 0x0000000100000001
 _PIECE_WORDS = 127
 _STRETCH_CHARS = 200
+# Tells whether two lines are worth an edit distance, given the prefixes of their columns.
+_Closeness = Callable[[str, str], Column]
 
 
 def dedup_lines(
@@ -39,10 +49,14 @@ def dedup_lines(
     """Remove from ``text`` every line but the first of each group of linked lines.
 
     Lines end at line feeds. A line is normalised to its lower-cased words, without punctuation and
-    joined by single spaces. Two lines link if their fingerprints differ in at most ``radius`` bits
-    and 1 - edit distance / longer length is at least ``min_similarity``. First is the line in the document
-    with the smallest id, and there the topmost. Added are ``n_lines``, as given, and ``removed_lines``, the
-    numbers from 0 of those that went. A bucket of more than ``group_rows`` lines is shared among tasks.
+    joined by single spaces. Two lines link if 1 - edit distance / longer length is at least ``min_similarity``.
+    First is the line in the document with the smallest id, and there the topmost. Added are ``n_lines``, as
+    given, and ``removed_lines``, the numbers from 0 of those that went. A bucket of more than ``group_rows``
+    lines is shared among tasks.
+
+    No link is false, and all whose fingerprints differ in at most ``radius`` bits are found. The others are
+    found by sketches that are laid out for similarities from 0.8. These can miss a pair that shares less than
+    about half of its n-grams, as when single letters are changed all along a line.
 
     Lines without words always stay. A null text stays null, and a null or empty one has no lines. Different
     texts under one id are ordered by their hash. The package's rules cover the other odd rows.
@@ -54,9 +68,18 @@ def dedup_lines(
         occurrences = work.keep(fingerprint_lines(corpus.texts))
         place = F.struct(*_PLACE)
         lines = work.keep(occurrences.groupBy(*_CONTENT).agg(F.min(place).alias("first"), F.count("*").alias("copies")))
-        masks = block_masks(radius, lines.count())
-        close = work.keep(_with_text(corpus, _with_partner(lines, masks, radius, group_rows, work), work))
-        grouped = work.keep(_with_roots(close, masks, radius, min_similarity, group_rows, work))
+        count = lines.count()
+        keys = [*(F.col("fingerprint").bitwiseOR(~mask) for mask in block_masks(radius, count)), *band_keys()]
+        is_close = partial(_is_close, radius, min_similarity)
+        sketches = work.keep(sketch_lines(_normalised_lines(corpus.texts), min_similarity).join(lines, "digest"))
+        # A few keys at a time, so that the copies of all lines in all buckets are never on disk together.
+        steps = min(math.ceil(count * len(keys) / _MEMBERS_PER_STEP), _MOST_STEPS) or 1
+        partnered = [
+            work.keep(_with_partner(sketches, keys[step::steps], is_close, group_rows, work)) for step in range(steps)
+        ]
+        wanted = lines.join(union_all(partnered), "digest", "left_semi").select("first.*", *_CONTENT)
+        close = work.keep(_with_text(corpus, wanted, work))
+        grouped = work.keep(_with_roots(close, sketches, keys, is_close, min_similarity, group_rows, work))
 
         leaders = grouped.groupBy("root").agg(F.min("first").alias("leader"))
         led = grouped.join(splittable(leaders), "root").select(*_CONTENT, "leader")
@@ -116,32 +139,44 @@ def _spaced(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), _LIKE_A_SPACE, " ")
 
 
-def _in_buckets(lines: DataFrame, masks: list[int]) -> DataFrame:
-    """Copy each line into one ``bucket`` per mask: its fingerprint, with the bits outside the mask set."""
-    return lines.withColumn("bucket", F.explode(F.array(*(F.col("fingerprint").bitwiseOR(~mask) for mask in masks))))
+def _normalised_lines(texts: DataFrame) -> DataFrame:
+    lines = texts.select(F.explode(F.split(_spaced(F.col("text")), "\n")).alias("line"))
+    return lines.selectExpr("xxhash64(line) AS digest", "array_join(array_remove(split(line, ' '), ''), ' ') AS line")
+
+
+def _in_buckets(lines: DataFrame, keys: list[Column], *columns: str) -> DataFrame:
+    """Copy some ``columns`` of each line, and those that it is compared by, into one ``bucket`` per key."""
+    return lines.select(*columns, *_TRAITS, F.explode(F.array(*keys)).alias("bucket"))
 
 
 def _as_others(lines: DataFrame) -> DataFrame:
     return lines.withColumnsRenamed({name: f"other_{name}" for name in lines.columns if name != "bucket"})
 
 
-def _within(radius: int) -> Column:
-    return F.expr(f"bit_count(fingerprint ^ other_fingerprint) <= {radius}")
+def _is_close(radius: int, min_similarity: float, one: str, other: str) -> Column:
+    lengths = f"{one}length, {other}length"
+    lengths_fit = F.expr(f"least({lengths}) + 1e-6D >= greatest({lengths}) * {min_similarity}D")
+    within_radius = F.expr(f"bit_count({one}fingerprint ^ {other}fingerprint) <= {radius}")
+    return lengths_fit & (within_radius | sketches_agree(one, other))
 
 
-def _with_partner(lines: DataFrame, masks: list[int], radius: int, group_rows: int, work: Workspace) -> DataFrame:
-    """The lines that may have another within the radius. Only their texts are fetched.
+def _with_partner(
+    lines: DataFrame, keys: list[Column], is_close: _Closeness, group_rows: int, work: Workspace
+) -> DataFrame:
+    """The digests of the lines that may have another close to them. Only their texts are fetched.
 
     A semi join looks through the small buckets. No task gets a crowded one: all its lines are passed on.
+    No partner is lost either way, so the sizes of the buckets are only estimated.
     """
-    members = _in_buckets(lines.select("first.*", *_CONTENT), masks)
-    crowded = if_small(work.keep(members.groupBy("bucket").count().where(F.col("count") > group_rows)))
-    one = members.join(crowded, "bucket", "left_anti")
-    other = one.select("bucket", *_CONTENT).toDF("other_bucket", "other_fingerprint", "other_digest")
-    partnered = one.join(
-        other, F.expr("bucket = other_bucket AND digest != other_digest") & _within(radius), "left_semi"
-    )
-    return partnered.union(members.join(crowded, "bucket", "left_semi"))
+    stride = max(group_rows // 64, 1)
+    sizes = _in_buckets(lines.where(F.pmod("digest", stride) == 0), keys).groupBy("bucket").count()
+    crowded = if_small(work.keep(sizes.where(F.col("count") * stride > group_rows).selectExpr("bucket AS crowded")))
+    members, is_crowded = _in_buckets(lines, keys, "digest"), F.expr("bucket = crowded")
+    # No column is renamed or moved, which would keep Spark from reusing one shuffle for both sides.
+    small = members.join(crowded, is_crowded, "left_anti")
+    are_partners = F.expr("one.bucket = other.bucket AND one.digest != other.digest") & is_close("one.", "other.")
+    partnered = small.alias("one").join(small.alias("other").hint("merge"), are_partners, "left_semi")
+    return partnered.union(members.join(crowded, is_crowded, "left_semi")).select("digest").distinct()
 
 
 def _with_text(corpus: Corpus, lines: DataFrame, work: Workspace) -> DataFrame:
@@ -158,7 +193,13 @@ def _with_text(corpus: Corpus, lines: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _with_roots(
-    close: DataFrame, masks: list[int], radius: int, min_similarity: float, group_rows: int, work: Workspace
+    close: DataFrame,
+    sketches: DataFrame,
+    keys: list[Column],
+    is_close: _Closeness,
+    min_similarity: float,
+    group_rows: int,
+    work: Workspace,
 ) -> DataFrame:
     """The ``close`` lines, each with a ``root`` that all lines of its group share."""
 
@@ -167,30 +208,31 @@ def _with_roots(
         return lines.join(roots, "root", "left").withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
 
     lines = close.drop("words").withColumn("root", F.col("node"))
-    chained = _chained_pairs(_in_buckets(lines, masks), radius, group_rows)
+    sketches = work.keep(sketches.join(close.select("digest", "node"), "digest"))
+    members = _in_buckets(sketches.withColumn("root", F.col("node")), keys, "node", "root")
+    chained = _chained_pairs(members, is_close, group_rows)
     lines = work.keep(merged(lines, _verified(chained, close, min_similarity)))
-    remaining = _pairs_across_groups(_in_buckets(lines.drop("first", "digest"), masks), radius, group_rows, work)
+    members = _in_buckets(sketches.join(lines.select("node", "root"), "node"), keys, "node", "root")
+    remaining = _pairs_across_groups(members, is_close, group_rows, work)
     return merged(lines, _verified(remaining, close, min_similarity))
 
 
-def _chained_pairs(members: DataFrame, radius: int, group_rows: int) -> DataFrame:
-    """Pair each line with the one before it in its bucket. Each mask deals a large bucket out differently."""
+def _chained_pairs(members: DataFrame, is_close: _Closeness, group_rows: int) -> DataFrame:
+    """Pair each line with the one before it in its bucket. Each key deals a large bucket out differently."""
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / group_rows).alias("salts"))
     salted = members.join(splittable(sizes), "bucket").withColumn("salt", F.expr("pmod(xxhash64(node, bucket), salts)"))
     chain = Window.partitionBy("bucket", "salt").orderBy("fingerprint", "node")
-    neighbours = salted.withColumns(
-        {f"other_{name}": F.lag(name).over(chain) for name in ("node", "root", "fingerprint")}
-    )
-    return neighbours.where(_within(radius))
+    neighbours = salted.withColumns({f"other_{name}": F.lag(name).over(chain) for name in ("node", "root", *_TRAITS)})
+    return neighbours.where(is_close("", "other_"))
 
 
-def _pairs_across_groups(members: DataFrame, radius: int, group_rows: int, work: Workspace) -> DataFrame:
+def _pairs_across_groups(members: DataFrame, is_close: _Closeness, group_rows: int, work: Workspace) -> DataFrame:
     """All close pairs of lines with different roots. One line of each is outside its bucket's largest group."""
     sizes = members.groupBy("bucket", "root").count()
     largest = sizes.groupBy("bucket").agg(F.expr("max(struct(count, root)).root AS largest"))
     outsiders = work.keep(members.join(splittable(largest), "bucket").where("root != largest").drop("largest"))
     pairs = spread_join(outsiders, _as_others(members), ["bucket"], block_rows=group_rows)
-    return pairs.where(_within(radius) & F.expr("root != other_root"))
+    return pairs.where(F.expr("root != other_root") & is_close("", "other_"))
 
 
 def _verified(pairs: DataFrame, close: DataFrame, min_similarity: float) -> DataFrame:

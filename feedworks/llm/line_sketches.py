@@ -1,0 +1,75 @@
+"""MinHash sketches of the character n-grams of lines, which bring together lines that are a fifth apart in edits.
+
+A changed letter spoils a few n-grams, but a whole word of a SimHash. Lines meet if they agree in one band of
+four of their 64 minima, and are worth an edit distance if many of the other minima agree too.
+"""
+
+from __future__ import annotations
+
+import random
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_ROWS, _COLUMNS, _SLOPES = 4, 16, 3
+_MINIMA = [f"min_{number}" for number in range(_ROWS * _COLUMNS)]
+# Each of these numbers holds four bits of each minimum of one row.
+SKETCH = [f"sketch_{row}" for row in range(_ROWS)]
+# What lines agree in, on average, if they share three in ten of their n-grams.
+_MIN_AGREEING = 22
+_GRAMS_AT_ONCE = 4
+
+
+def sketch_lines(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``length``, minima and sketch of each ``digest`` of a ``line``, for one or more sizes of ``gram``.
+
+    Longer lines get longer n-grams, so that unrelated ones share few. A line is sketched at its own size and at
+    those of all longer lines that it could link with.
+    """
+
+    def gram_size(length: str) -> str:
+        return f"int(least(greatest(ceil(log(4, {length} / 1.25)), 1), 8))"
+
+    sizes = f"sequence({gram_size('length')}, {gram_size(f'(length + 1) / {min_similarity}D')})"
+    # In an encoding of fixed width an n-gram is cut out without scanning the line up to it.
+    hashes = {
+        f"hash_{step}": F.expr(f"xxhash64(substring(units, least(at + {2 * step}, last), 2 * gram)) >>> 32")
+        for step in range(_GRAMS_AT_ONCE)
+    }
+    grams = (
+        lines.selectExpr("digest", "explode(array(line)) AS line")
+        .where("line != ''")
+        .selectExpr("digest", "length(line) AS length", "encode(concat(' ', line, ' '), 'UTF-16BE') AS units")
+        .selectExpr("*", f"explode({sizes}) AS gram")
+        .selectExpr("*", "length(units) - 2 * gram + 1 AS last")
+        .selectExpr("*", f"explode(sequence(1, last, {2 * _GRAMS_AT_ONCE})) AS at")
+        .withColumns(hashes)
+    )
+    factors = random.Random(0).sample(range(2**30 + 1, 2**31, 2), len(_MINIMA))
+    permuted = (", ".join(f"{name} * {factor}L & {2**32 - 1}" for name in hashes) for factor in factors)
+    minima = (
+        f"smallint(min(least({values})) & {2**15 - 1}) AS {name}"
+        for name, values in zip(_MINIMA, permuted, strict=True)
+    )
+    sketch = (
+        " | ".join(f"(({_MINIMA[row * _COLUMNS + at]} & 15L) << {4 * at})" for at in range(_COLUMNS)) + f" AS {name}"
+        for row, name in enumerate(SKETCH)
+    )
+    return grams.groupBy("digest", "length", "gram").agg(*map(F.expr, minima)).selectExpr("*", *sketch)
+
+
+def band_keys() -> list[Column]:
+    """A hash of each band, which takes one minimum from each row. No two bands share more than one."""
+    bands = [
+        [_MINIMA[row * _COLUMNS + (first + slope * row) % _COLUMNS] for row in range(_ROWS)]
+        for slope in range(_SLOPES)
+        for first in range(_COLUMNS)
+    ]
+    return [F.expr(f"xxhash64({number}, gram, {', '.join(band)})") for number, band in enumerate(bands)]
+
+
+def sketches_agree(one: str, other: str) -> Column:
+    """True if two lines, whose columns have the prefixes ``one`` and ``other``, agree in enough minima."""
+    differences = (" | ".join(f"(({one}{name} ^ {other}{name}) >>> {bit})" for bit in range(4)) for name in SKETCH)
+    differing = " + ".join(f"bit_count(({bits}) & {0x1111111111111111})" for bits in differences)
+    return F.expr(f"{differing} <= {len(_MINIMA) - _MIN_AGREEING}")

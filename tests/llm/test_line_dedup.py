@@ -33,16 +33,15 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def brute_force(rows, radius, similarity):
+def brute_force(rows, similarity):
     firsts = {}
     for doc_id, text in sorted(rows, key=lambda row: id_order(row[0])):
         for number, line in enumerate(text.split("\n")):
             firsts.setdefault(normalised(line), (id_order(doc_id), number))
-    prints = {line: simhash(line) for line in firsts if line}
     links = [
         (firsts[one], firsts[other])
-        for one, other in combinations(prints, 2)
-        if (prints[one] ^ prints[other]).bit_count() <= radius
+        for one, other in combinations(filter(None, firsts), 2)
+        if min(len(one), len(other)) / max(len(one), len(other)) >= similarity - 1e-12
         and 1 - edit_distance(one, other) / max(len(one), len(other)) >= similarity - 1e-12
     ]
     assert len(links) > 20
@@ -68,9 +67,21 @@ def test_groups_are_those_of_all_pairs(spark, native_only, radius, similarity, g
     rows = [(doc_id, "\n".join(line() for _ in range(4))) for doc_id in [None, *rng.sample(range(-9, 500), 70)]]
     rows.append(rows[5])
     found = dedup_lines(documents(spark, rows), radius=radius, min_similarity=similarity, group_rows=group_rows)
-    assert_same_rows(
-        results(found, "doc_id", "n_lines", "removed_lines", "text"), brute_force(rows, radius, similarity)
-    )
+    assert_same_rows(results(found, "doc_id", "n_lines", "removed_lines", "text"), brute_force(rows, similarity))
+
+
+def test_similar_lines_link_however_far_apart_their_fingerprints_are(spark):
+    # The lines and their typos are made up for the test.
+    rng = random.Random(4)
+    pairs = [("hello", "hallo")]
+    for length in range(2, 42, 2):
+        words = made_up_words(rng, length)
+        with_typos = [word + "x" * (at % 4 == 0) for at, word in enumerate(words)]
+        pairs += [(" ".join(words), " ".join(copy)) for copy in (with_typos, edited(rng, words, length // 6 + 1))]
+    assert sum((simhash(one) ^ simhash(other)).bit_count() > 11 for one, other in pairs) > 10
+    rows = list(enumerate(map("\n".join, pairs)))
+    found = dedup_lines(documents(spark, rows))
+    assert_same_rows(results(found, "doc_id", "n_lines", "removed_lines", "text"), brute_force(rows, 0.8))
 
 
 def test_odd_rows(spark):
