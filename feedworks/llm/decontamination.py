@@ -5,6 +5,9 @@ fingerprints are in a multi-index (Norouzi et al., 2012): two fingerprints withi
 most ``radius // 4`` bits of one of their four blocks, so looking the blocks up finds all of them. Each
 candidate is then verified by the exact weighted share of the item's shingles that the window holds.
 
+That settles whole copies, but a partial one can lie beyond any radius. So each item also has anchors: shingles
+that weigh more together than a leak may lack. Where a text has no whole copy, all windows around them are tried.
+
 The items go to the documents, in shards of bounded size. No text is shuffled.
 """
 
@@ -31,6 +34,7 @@ SHARD_WORDS = 500_000
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _WINDOWS_AT_ONCE = 1 << 14
 _COMPARISONS_AT_ONCE = 1 << 20
+_ROUNDING = 1e-6
 _ITEM = ["item_id", "variant"]
 _HIT_SCHEMA = f"{DOC_KEY_SCHEMA}, item_id bigint, start bigint, end bigint, similarity double"
 _ASCII_MARKS_TO_SPACES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
@@ -51,6 +55,7 @@ def find_leaks(
     of the item's best window, or of the first of equals, as word numbers from 0, and its ``similarity``: the
     share of the item's shingle weight that the window holds. A shingle weighs less the more items have it, so
     wording that many items share proves little. The texts are read once per ``shard_words`` words of items.
+    Whatever the ``radius``, an item is found if any window of its length reaches ``min_similarity``.
 
     An item with fewer words than a shingle must occur whole; one without words is ignored. Repeated items
     count once, and an item's id may be null. A null or empty text has no leaks, and nor has any text if the
@@ -65,7 +70,8 @@ def find_leaks(
         hits = [empty_frame(corpus.spark, _HIT_SCHEMA)]
         for shard in range(shards):
             chosen = items.where(F.pmod(F.xxhash64(*_ITEM), shards) == shard).toArrow()
-            shared = corpus.spark.sparkContext.broadcast(tuple(_index_items(chosen, shingle_words, radius)))
+            index = _index_items(chosen, shingle_words, radius, min_similarity)
+            shared = corpus.spark.sparkContext.broadcast(tuple(index))
             hits.append(work.keep(corpus.texts.mapInArrow(_scanner(shared, min_similarity), _HIT_SCHEMA)))
             shared.unpersist()
         by_item = union_all(hits).groupBy(*DOC_KEY, "item_id")
@@ -169,6 +175,8 @@ class _Items(NamedTuple):
     by_size: dict[int, tuple[tuple, np.ndarray, np.ndarray]]
     shingle_keys: np.ndarray
     shingle_shares: np.ndarray
+    anchors: np.ndarray
+    anchor_items: np.ndarray
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int, work: Workspace) -> DataFrame:
@@ -194,7 +202,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int, work: Workspace) -
     return joined.selectExpr(*_ITEM, "words", "weighted.shingle AS shingles", "weighted.weight AS weights")
 
 
-def _index_items(items: pa.Table, shingle_words: int, radius: int) -> _Items:
+def _index_items(items: pa.Table, shingle_words: int, radius: int, min_similarity: float) -> _Items:
     bounds, names = arrays.list_buffers(items["words"])
     lengths = np.diff(bounds)
     sizes, by_size = np.array([window_size(length) for length in lengths.tolist()]), {}
@@ -211,7 +219,20 @@ def _index_items(items: pa.Table, shingle_words: int, radius: int) -> _Items:
     owners = arrays.owners_of(np.diff(offsets))
     keys, shares = shingles.view(np.uint64) ^ arrays.mix(owners), weights / arrays.piece_sums(weights, offsets)[owners]
     order = np.argsort(keys)
-    return _Items(items["item_id"].combine_chunks(), lengths, shingle_words, by_size, keys[order], shares[order])
+    ids, anchors = items["item_id"].combine_chunks(), _anchors(shingles.view("u8"), shares, offsets, min_similarity)
+    return _Items(ids, lengths, shingle_words, by_size, keys[order], shares[order], *anchors)
+
+
+def _anchors(
+    shingles: np.ndarray, shares: np.ndarray, offsets: np.ndarray, min_similarity: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """So many of each item's heaviest shingles that every leak holds one, in ascending order, and their items."""
+    owners = arrays.owners_of(np.diff(offsets))
+    heaviest = np.lexsort((-shares, owners))
+    before = np.cumsum(shares[heaviest]) - shares[heaviest]
+    chosen = heaviest[before - before[offsets[owners]] <= 1 - min_similarity + _ROUNDING]
+    chosen = chosen[np.argsort(shingles[chosen])]
+    return shingles[chosen], owners[chosen]
 
 
 def _scanner(shared: Broadcast, min_similarity: float) -> Callable[[Iterator], Iterator[pa.RecordBatch]]:
@@ -219,10 +240,7 @@ def _scanner(shared: Broadcast, min_similarity: float) -> Callable[[Iterator], I
         items = _Items(*shared.value)
         for batch in arrays.small_batches(batches):
             words = folded_words(batch["text"])
-            names = words.names()
-            phrases = Phrases(names)
-            for rows, item, starts, ends in _candidates(items, names, words.bounds):
-                similarity = _similarities(items, phrases, item, starts, ends)
+            for (rows, item, starts, ends), similarity in _scored_windows(items, words, min_similarity):
                 hits = {name: batch[name].take(rows) for name in DOC_KEY} | {"item_id": items.ids.take(item)}
                 hits |= {
                     "start": starts - words.bounds[rows], "end": ends - words.bounds[rows], "similarity": similarity
@@ -232,6 +250,56 @@ def _scanner(shared: Broadcast, min_similarity: float) -> Callable[[Iterator], I
     return scan
 
 
+def _scored_windows(items: _Items, words: Words, min_similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pieces of (row, item, start, end) with their similarities. The best window of every leak is among them."""
+    names = words.names()
+    phrases, whole = Phrases(names), [np.empty((2, 0), np.int64)]
+    for windows in _candidates(items, names, words.bounds):
+        similarity = _similarities(items, phrases, *windows[1:])
+        whole.append(windows[:2, similarity == 1])
+        yield windows, similarity
+    for stretches in _anchored_stretches(items, phrases, words.bounds, np.concatenate(whole, axis=1)):
+        # No window holds more of an item than the stretch that it lies in.
+        for stretch in stretches.T[_similarities(items, phrases, *stretches[1:]) >= min_similarity]:
+            window = _best_window(items, phrases, *stretch.tolist())
+            yield window, _similarities(items, phrases, *window[1:])
+
+
+def _anchored_stretches(items: _Items, phrases: Phrases, bounds: np.ndarray, whole: np.ndarray) -> Iterator[np.ndarray]:
+    """Pieces of (row, item, start, end) that cover all windows with an anchor, but for the ``whole`` (row, item)."""
+    width, item_count = items.shingle_words, len(items.lengths)
+    places = np.arange(len(phrases) - width + 1)
+    shingles = phrases.name(places, places + width)
+    places = places[pc.is_in(shingles, pa.array(items.anchors)).to_numpy(zero_copy_only=False)]
+    firsts, lasts = (np.searchsorted(items.anchors, shingles[places], side) for side in ("left", "right"))
+    counts = lasts - firsts
+    for part in arrays.slices(counts, _COMPARISONS_AT_ONCE):
+        at, item = np.repeat(places[part], counts[part]), items.anchor_items[arrays.ranges(firsts[part], counts[part])]
+        rows = np.searchsorted(bounds, at, side="right") - 1
+        is_settled = np.isin(rows * item_count + item, whole[0] * item_count + whole[1])
+        found = np.array([at, item, rows])[:, (at + width <= bounds[rows + 1]) & ~is_settled]
+        at, item, rows = found[:, np.lexsort(found)]
+        starts = np.maximum(at + width - items.lengths[item], bounds[rows])
+        ends = np.minimum(at + items.lengths[item], bounds[rows + 1])
+        heads, sizes = arrays.run_bounds(arrays.run_heads(rows, item) | (starts > np.roll(ends, 1)))
+        yield from _in_pieces([np.array([rows[heads], item[heads], starts[heads], ends[heads + sizes - 1]])])
+
+
+def _best_window(items: _Items, phrases: Phrases, row: int, item: int, start: int, end: int) -> np.ndarray:
+    """The first of the windows of the item's length that hold most of it, in a stretch of one text."""
+    width, size = items.shingle_words, min(items.lengths[item], end - start)
+    at, windows = np.arange(end - start - width + 1), end - start - size + 1
+    keys = phrases.name(start + at, start + at + width) ^ arrays.mix(np.array([item]))
+    slots = np.searchsorted(items.shingle_keys, keys) % len(items.shingle_keys)
+    found = np.array([at, slots])[:, items.shingle_keys[slots] == keys]
+    at, slots = found[:, np.lexsort(found)]
+    # A shingle counts in the windows that hold it but not its occurrence before.
+    enters = np.maximum(at + width - size, np.where(arrays.run_heads(slots), 0, np.roll(at, 1) + 1))
+    gains, losses = (np.bincount(edge, items.shingle_shares[slots], windows)[:windows] for edge in (enters, at + 1))
+    best = start + np.cumsum(gains - losses).round(9).argmax()
+    return np.array([[row], [item], [best], [best + size]])
+
+
 def _candidates(items: _Items, names: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
     """Pieces of (row, item, start, end): where an item would lie if a window near one of its own were a copy."""
     held, held_words = [], 0

@@ -40,6 +40,29 @@ def test_planted_items_are_found_and_clean_texts_are_not(spark, shard_words):
     assert_same_rows(found, ((doc_id, expected.get(doc_id, []) if text else []) for doc_id, text in rows))
 
 
+def test_partial_copies_are_found_as_by_trying_every_window(spark):
+    # The items and their damaged copies are made up for the test.
+    rng = random.Random(4)
+    items = [made_up_words(rng, rng.randrange(25, 90)) for _ in range(60)]
+    items += [words + words[:12] for words in (made_up_words(rng, 40) for _ in range(10))]
+
+    def shingles(words):
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    rows, expected = [], []
+    for number, item in enumerate(items):
+        cut, own = len(item) * 15 // 100, shingles(item)
+        split = [item[:20] + made_up_words(rng, gap) + item[20:] for gap in (2, 30)]
+        for copy in (item[:-cut], item[cut:], item[2 * cut :], *split):
+            words = [*made_up_words(rng, rng.choice([0, 30])), *copy, *made_up_words(rng, rng.choice([0, 30]))]
+            best = max(len(shingles(words[at : at + len(item)]) & own) for at in range(len(words))) / len(own)
+            expected.append((len(rows), [(number, round(best, 9))] if best >= 0.8 else []))
+            rows.append((len(rows), " ".join(words)))
+    checked = find_leaks(documents(spark, rows), frame(spark, ITEMS, list(enumerate(map(" ".join, items)))))
+    found = results(checked, "doc_id", "leaks")
+    assert_same_rows(((at, [(leak.item_id, leak.similarity) for leak in leaks]) for at, leaks in found), expected)
+
+
 def test_wording_that_all_items_share_is_no_leak(spark):
     rng = random.Random(2)
     template = made_up_words(rng, 90)
