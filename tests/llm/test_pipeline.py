@@ -61,6 +61,16 @@ def test_a_run_encodes_what_is_left(spark, story):
     assert all(len(row.ids) == 4 * row.n_tokens > 0 for row in encoded)
 
 
+def test_nothing_of_a_copy_with_lightly_edited_lines_is_encoded(spark, tmp_path, story):
+    # The document and its edited copy are made up for the test.
+    rng = random.Random(3)
+    lines = [made_up_words(rng, length) for length in (20, 25, 30, 40, 60, 80, 100, 50, 70, 90)]
+    copy = [edited(rng, words, 1) for words in lines[:7]] + lines[7:]
+    rows = [document(doc_id, "\n".join(map(" ".join, text))) for doc_id, text in ((1, lines), (2, copy))]
+    write_rows(tmp_path / "documents.parquet", DOCUMENTS, rows)
+    assert [row.doc_id for row in corpus_pipeline.run(spark, story[1]).collect()] == [1]
+
+
 def test_an_empty_table_stays_empty(spark, tmp_path, story):
     write_rows(tmp_path / "documents.parquet", DOCUMENTS, [])
     assert corpus_pipeline.run(spark, story[1]).collect() == []
