@@ -5,10 +5,13 @@ A name is a hash of the content alone, so all tasks agree on it without a shared
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from feedworks.llm.arrays import mix, offsets_of, piece_sums, ranges, string_buffers
+from feedworks.llm.arrays import mix, offsets_of, piece_sums, ranges, string_buffers, strings_from
 
 # An odd base for polynomial hashes, so that it has an inverse modulo 2^64.
 _BASE = 0x9E3779B97F4A7C15
@@ -21,16 +24,21 @@ def is_word_byte(data: np.ndarray) -> np.ndarray:
     return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
 
 
+def is_term_byte(data: np.ndarray) -> np.ndarray:
+    """True for ASCII letters and digits, and for everything beyond ASCII."""
+    return (data >= 0x80) | ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10)
+
+
 class Words:
     """The words of some texts, numbered through all of them.
 
     Word ``i`` is ``data[starts[i]:ends[i]]``. Text ``t`` has the bytes from ``offsets[t]`` and the
-    ``counts[t]`` words from ``bounds[t]``.
+    ``counts[t]`` words from ``bounds[t]``. A word is a run of the bytes that pass ``is_inside``.
     """
 
-    def __init__(self, texts: pa.Array) -> None:
+    def __init__(self, texts: pa.Array, is_inside: Callable[[np.ndarray], np.ndarray] = is_word_byte) -> None:
         self.offsets, self.data = string_buffers(texts)
-        inside = np.concatenate([[False], is_word_byte(self.data), [False]])
+        inside = np.concatenate([[False], is_inside(self.data), [False]])
         after, before = inside[1:], inside[:-1]
         is_edge = after != before
         is_edge[self.offsets] = True
@@ -56,6 +64,17 @@ class Words:
         return names
 
 
+def numbered_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms of some texts, the number of each term that occurs, and how many occur in each text.
+
+    A term is a run of the bytes that pass ``is_term_byte``, with A to Z in lower case.
+    """
+    terms = Words(pc.ascii_lower(texts), is_term_byte)
+    spelled = strings_from(offsets_of(terms.ends - terms.starts), terms.data[is_term_byte(terms.data)])
+    encoded = spelled.dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy(), terms.counts
+
+
 class Phrases:
     """Names any stretch of a sequence of word names in constant time."""
 
