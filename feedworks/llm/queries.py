@@ -16,8 +16,10 @@ from feedworks.llm.credentials import STRONG_KINDS, scan_secrets
 from feedworks.llm.decontamination import find_leaks
 from feedworks.llm.jaccard_join import jaccard_groups
 from feedworks.llm.language_id import identify_languages, train_language_model
+from feedworks.llm.lexical_search import rank_documents
 from feedworks.llm.line_dedup import dedup_lines
 from feedworks.llm.personal_data import ALWAYS_REPORTED, RECOGNISERS, find_personal_data
+from feedworks.llm.quality_rules import fit_references, judge_quality
 from feedworks.llm.substring_dedup import remove_repeats
 from feedworks.llm.top_k import quantise, top_k
 from feedworks.llm.url_filter import RULE_SCHEMA, filter_urls
@@ -113,6 +115,20 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the ten documents that rank highest by BM25."""
+    return rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), 10)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, whether it is kept, and its distances to the nearest language of the corpus."""
+    docs = read(spark, folder, "documents")
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judge_quality(docs, fit_references(docs)).select(
+        "doc_id", *counts, "base_failed", "kept", "nearest_lang", "char_distance", "word_distance"
+    )
+
+
 def _ordered(spans: Column, kinds: Sequence[str], by: Sequence[str]) -> Column:
     """Sort spans ``by`` their ``start`` and ``kind_no``, the place of their kind in ``kinds`` or after them."""
 

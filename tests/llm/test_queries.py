@@ -16,8 +16,9 @@ from tests.llm.test_personal_data import base_spans
 from tests.support import assert_matches_sql, bag
 
 TABLES = ("documents", "pages", "embeddings", "benchmark")
-IN_SQL = ("url_verdicts", "nearest_vectors", "substring_dedup", "jaccard_components")
+IN_SQL = ("url_verdicts", "nearest_vectors", "substring_dedup", "jaccard_components", "lexical_search")
 OTHERS = ("line_dedup", "secret_scan", "personal_data", "bpe_round_trip", "benchmark_leaks", "language_predictions")
+OTHERS += ("quality_verdicts",)
 
 
 @pytest.fixture
@@ -89,3 +90,10 @@ def test_held_out_languages_are_predicted(spark, folder):
     held_out = [row for row in queries.language_predictions(spark, folder).collect() if row.held_out]
     assert {row.doc_id for row in held_out} == {doc_id for doc_id in labels if zlib.crc32(b"%d" % doc_id) % 4 == 2}
     assert sum(row.lang_pred == labels[row.doc_id] for row in held_out) >= 0.97 * len(held_out)
+
+
+def test_quality_verdicts_agree_with_labels_that_they_have_not_seen(spark, folder):
+    labels = {label["doc_id"]: label["quality"] for label in table(folder, "labels")}
+    judged = [row for row in queries.quality_verdicts(spark, folder).collect() if not row.base_failed]
+    good, bad = ([row.kept for row in judged if labels.get(row.doc_id) == quality] for quality in (1, 0))
+    assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.05 * len(bad)
