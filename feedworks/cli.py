@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from feedworks.operators.optin import master_of
-from feedworks.plans import avro_staging, daily, dimension_load, event_load, optin, optin_cycle, priming
+from feedworks.plans import avro_staging, daily, dimension_load, event_load, fact_repair, optin, optin_cycle, priming
 from feedworks.plans.reseller_extract import ResellerInputs, ResellerStore, send_extracts
 from feedworks.plans.shopping_feed import ShoppingStore, publish_days
 from feedworks.session import build_session
@@ -122,7 +122,7 @@ def _day_control(spark: SparkSession, args: Arguments) -> None:
 def _fix_city_codes(spark: SparkSession, args: Arguments) -> None:
     """Correct city codes in the stored fact."""
     fixes = read_lookup(_sources(spark, args).landing_files(), "city_fixes")
-    event_load.correct_city_codes(event_load.FactStore(spark, args.output), fixes, args.run_date)
+    fact_repair.correct_city_codes(event_load.FactStore(spark, args.output), fixes, args.run_date)
 
 
 @_command("dimension-load", "input", "run-date", "inbox", "unpacked-snapshots")
@@ -160,7 +160,7 @@ def _optin_refresh(spark: SparkSession, args: Arguments) -> None:
     """Bring the vendor list in line with the day's agency master."""
     sources, settings = _sources(spark, args), _optin_settings(args)
     master, store = sources.delivered_master(args.run_date), sources.optin_store(args.output)
-    optin.refresh(store.rule_log.read(), master, store, args.run_date, settings, write_extract=not args.no_extract)
+    optin.refresh(store.accepted_rules(), master, store, args.run_date, settings, write_extract=not args.no_extract)
 
 
 @_command("optin-cycle", "input", "first", "last", "inbox", *_OPTIN_OPTIONS)

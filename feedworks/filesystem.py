@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -34,34 +32,3 @@ def qualified(spark: SparkSession, path: str) -> str:
     """Return ``path`` as an absolute URI, in the form in which Spark reports the files it reads."""
     system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small file."""
-    system, location = resolve(spark, path)
-    with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file, which appears whole or not at all."""
-    draft = f"{path}.{uuid.uuid4().hex}"
-    system, location = resolve(spark, draft)
-    with closing(system.create(location, False)) as stream:
-        stream.write(text.encode())
-    _rename(spark, draft, path)
-
-
-def move_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the files of one folder into another, one by one, so that a move that stops can be repeated."""
-    system, location = resolve(spark, target)
-    system.mkdirs(location)
-    # In descending order the marker of a finished write comes last.
-    for name in reversed(list_names(spark, source)):
-        _rename(spark, f"{source}/{name}", f"{target}/{name}")
-
-
-def _rename(spark: SparkSession, source: str, target: str) -> None:
-    system, location = resolve(spark, source)
-    if not system.rename(location, resolve(spark, target)[1]):
-        raise OSError(f"Could not rename {source} to {target}")

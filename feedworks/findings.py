@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -50,9 +51,10 @@ def as_findings(
     subject: Column,
     detail: str | Column,
     occurrences: int | Column = 1,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Turn every one of ``rows`` into a finding."""
-    return rows.select(*Check(name, severity, F.lit(True), subject, detail, occurrences).columns())
+    """Turn every one of ``rows`` into a finding, which also has the columns to ``keep``."""
+    return rows.select(*Check(name, severity, F.lit(True), subject, detail, occurrences).columns(), *keep)
 
 
 def bad_line_findings(bad_lines: DataFrame, file_name: Column) -> DataFrame:

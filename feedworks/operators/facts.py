@@ -157,17 +157,17 @@ def city_fix_choices(fixes: DataFrame) -> DataFrame:
 
 
 def fix_city_codes(fact: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Replace city codes that have exactly one fix, and mark the rows that change as ``is_fixed``.
+    """Replace city codes that have exactly one fix, and mark the rows that change as ``is_updated``.
 
     A code that already differs from its raw value was corrected before and stays, so fixes never chain.
     """
     clear_fixes = broadcast_if_small(city_fix_choices(fixes).where(F.col("choices") == 1).drop("choices"))
-    fixed = fact.withColumn("is_fixed", F.lit(False))
+    fixed = fact.withColumn("is_updated", F.lit(False))
     for code, raw in CITY_COLUMNS.items():
         corrected = F.coalesce(F.when(F.col(code) == F.upper(raw), F.col("city_cd")), code)
         fixed = (
             fixed.join(clear_fixes.withColumnRenamed("city_value", code), code, "left")
-            .withColumns({code: corrected, "is_fixed": F.col("is_fixed") | ~corrected.eqNullSafe(F.col(code))})
+            .withColumns({code: corrected, "is_updated": F.col("is_updated") | ~corrected.eqNullSafe(F.col(code))})
             .drop("city_cd")
         )
-    return fixed.select(*fact.columns, "is_fixed")
+    return fixed.select(*fact.columns, "is_updated")

@@ -166,7 +166,8 @@ class Replay(NamedTuple):
     """How to bring stored history in line with the bundles that are accepted now.
 
     ``restarts`` has a row for each source that changes: the stamp to ``undo_from``, and the ``first_stamp``
-    of the ``snapshots`` that are to be applied after that. ``runs`` stored their members, each from the
+    of the ``snapshots`` that are to be applied after that. One that ``is_current`` is the last that its source
+    applied, and so equals the open rows. ``runs`` stored the members of the others, each from the
     stamp given. ``earliest_undone`` is the oldest applied snapshot that is undone, if any is.
     """
 
@@ -176,9 +177,15 @@ class Replay(NamedTuple):
     earliest_undone: int | None
 
     def rows(self, members_of_run: Callable[[str], DataFrame], scratch: Scratch) -> DataFrame:
-        """Parse the snapshots from stored members that have a ``stamp``. Other runs and older files are skipped."""
+        """Parse all but the current snapshots from stored members that have a ``stamp``. No other file is read."""
         members = union_all(members_of_run(run).where(F.col("stamp") >= stamp) for run, stamp in self.runs.items())
-        return snapshot_rows(members.drop("stamp"), self.snapshots, scratch=scratch)
+        return snapshot_rows(members.drop("stamp"), self.snapshots.where("NOT is_current"), scratch=scratch)
+
+    def current_rows(self, open_rows: DataFrame) -> DataFrame:
+        """The rows of the current snapshots, from the open versions. A primed key may have several equal ones."""
+        held = open_rows.select(*ROW_KEY, "attributes", "opened_stamp")
+        once_each = held.where("opened_stamp IS NOT NULL").union(held.where("opened_stamp IS NULL").distinct())
+        return once_each.join(self.snapshots.where("is_current"), "source_cd").drop("opened_stamp", "bundle")
 
     def affected(self, history: DataFrame, is_open_row: Column) -> DataFrame:
         """The versions that the replay may change, with their source's restart: open ones, and those closed since."""
@@ -217,17 +224,20 @@ def plan_replay(marked: DataFrame) -> Replay | None:
 
     Each bundle must name, as ``kept_in``, the runs that stored its members.
     """
-    involved = marked.where(F.col("stamp") >= F.col("undo_from"))
     is_accepted, undone_stamp = F.col("verdict") == "accepted", F.when(F.col("was_applied"), F.col("stamp"))
+    last_applied = F.max(undone_stamp).over(Window.partitionBy("source_cd"))
+    is_current = F.expr("stamp = undo_from") & last_applied.eqNullSafe(F.col("stamp")) & is_accepted
+    involved = marked.where("stamp >= undo_from").withColumn("is_current", is_current)
     by_run = involved.where(is_accepted | F.col("was_applied")).withColumn("run", F.explode("kept_in")).groupBy("run")
-    runs = by_run.agg(F.min("stamp").alias("stamp"), F.min(undone_stamp).alias("undone")).collect()
+    first_unparsed = F.expr("min(stamp) FILTER (WHERE NOT is_current) AS stamp")
+    runs = by_run.agg(first_unparsed, F.min(undone_stamp).alias("undone")).collect()
     if not runs:
         return None
     first_stamp = F.min(F.when(is_accepted, F.col("stamp"))).alias("first_stamp")
     return Replay(
         restarts=involved.groupBy("source_cd", "undo_from").agg(first_stamp),
-        snapshots=accepted_snapshots(involved),
-        runs={row.run: row.stamp for row in runs},
+        snapshots=accepted_snapshots(involved, keep=["is_current"]),
+        runs={row.run: row.stamp for row in runs if row.stamp is not None},
         earliest_undone=min((row.undone for row in runs if row.undone is not None), default=None),
     )
 

@@ -135,3 +135,22 @@ def _into_blocks(rows: DataFrame, hot: DataFrame, key: Sequence[str], *, own: st
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``stored`` with ``changes`` in place of the rows that share their key."""
     return stored.join(changes.select(*key), list(key), "left_anti").unionByName(changes.select(*stored.columns))
+
+
+def update_from(target: DataFrame, source: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """SQL's ``UPDATE ... FROM``: the rows of ``target`` whose ``key`` is in ``source`` take its ``values``.
+
+    A null key matches nothing, and a null value is assigned like any other. The added column ``is_updated``
+    marks the rows that changed. Equal source rows count once, and a key with different values is an error.
+    """
+    if set(key) & set(values):
+        raise ValueError("An update that assigns its own key columns could not be repeated.")
+    new_values = F.struct(*(F.col(name).cast(target.schema[name].dataType).alias(name) for name in values))
+    choices = source.where(none_null(key)).select(*key, new_values.alias("new_values")).distinct()
+    if ambiguous := choices.groupBy(*key).count().where("count > 1").drop("count").first():
+        raise ValueError(f"The source gives different values for {ambiguous.asDict()}.")
+    # Structs compare nulls as equal.
+    is_updated = (F.col("new_values") != F.struct(*values)).eqNullSafe(True)
+    assigned = {name: F.when(is_updated, F.col("new_values")[name]).otherwise(F.col(name)) for name in values}
+    matched = target.join(broadcast_if_small(choices), list(key), "left")
+    return matched.withColumns(assigned | {"is_updated": is_updated}).select(*target.columns, "is_updated")

@@ -6,6 +6,7 @@ data files of one feed. An hour may be sent again; the highest stamp then replac
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,6 +61,12 @@ def parse_manifests(landing: DataFrame) -> DataFrame:
     )
 
 
+def of_days(landing: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The parsed manifests of some days. They are chosen by their path, so those of other days stay unopened."""
+    named_day = F.regexp_extract(F.substr("path", F.lit(len(MANIFEST_FOLDER) + 1)), _NAME, 2)
+    return parse_manifests(landing.where(named_day.isin([day.isoformat().replace("-", "") for day in days])))
+
+
 def validly_named(manifests: DataFrame) -> DataFrame:
     """The manifests whose name could be read."""
     return manifests.where(F.col("transaction_dt").isNotNull())

@@ -25,13 +25,16 @@ RULE_ID = ("file_id", "line_id")
 TARGET = ("customer_id", "region_cd", "target_country", "target_agency")
 VENDOR = ("vendor_type_cd", "vendor_cd")
 AGENCY = ("customer_id", "agency_cd")
+# All that decides which rules cover an agency.
+PLACE = (*AGENCY, "region_cd", "country_cd")
 LIST_KEY = (*AGENCY, *VENDOR)
+DETAIL_KEY = (*RULE_ID, "agency_cd")
 
 DETAIL_COLUMNS = (*RULE_ID, "agency_cd", "customer_id", *VENDOR, "action_cd", "scope")
 DETAIL_SCHEMA = """
     file_id bigint, line_id bigint, agency_cd string, customer_id bigint, vendor_type_cd string,
     vendor_cd string, action_cd string, scope string"""
-FINGERPRINT_SCHEMA = "customer_id bigint, agency_cd string, rules bigint, digest bigint"
+PLACE_SCHEMA = "customer_id bigint, agency_cd string, region_cd string, country_cd string"
 LIST_SCHEMA = """
     customer_id bigint, agency_cd string, vendor_type_cd string, vendor_cd string, file_id bigint, line_id bigint"""
 
@@ -168,45 +171,55 @@ def _change(balance: Column) -> Column:
     return F.when(balance > 0, "add").when(balance < 0, "delete").alias("change")
 
 
-def _fingerprints(rules: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rules.groupBy(*key).agg(F.count("*").alias("rules"), F.bit_xor(F.xxhash64(*RULE_ID)).alias("digest"))
+def places(master: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Where each agency is. Names, load times and repeated rows make no difference."""
+    return master.select(*keep, *PLACE).distinct()
 
 
-def _combined(fingerprints: DataFrame) -> DataFrame:
-    return fingerprints.groupBy(*AGENCY).agg(F.sum("rules").alias("rules"), F.bit_xor("digest").alias("digest"))
+def unknown_places(rows: DataFrame) -> DataFrame:
+    """``places`` for the agencies of ``rows`` that no master gives them, so that they all count as having moved."""
+    return places(rows.withColumns(dict.fromkeys(("region_cd", "country_cd"), F.lit(WILDCARD))))
 
 
-def detail_fingerprints(details: DataFrame) -> DataFrame:
-    """For each agency, the number of ``rules`` that its details hold and a 64-bit ``digest`` of their ids."""
-    return _fingerprints(details, AGENCY)
+def moved_agencies(old_master: DataFrame, new_master: DataFrame) -> DataFrame:
+    """The agencies that opened, closed or moved from one master to the other."""
+    sightings = places(old_master).union(places(new_master)).groupBy(*PLACE).count()
+    return sightings.where("count = 1").select(*AGENCY).dropna().distinct()
 
 
-def wanted_fingerprints(rule_log: DataFrame, master: DataFrame) -> DataFrame:
-    """The ``detail_fingerprints`` of the expanded log. They follow from those per target, without expanding it."""
-    targets = _fingerprints(active_rules(rule_log).distinct(), TARGET)
-    return _combined(coverage(master).join(splittable(targets), list(TARGET)))
-
-
-def outdated_agencies(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The agencies whose ``stored`` fingerprint is not the ``wanted`` one."""
-    balance = _combined(stored.unionByName(wanted.withColumn("rules", -F.col("rules"))))
-    return balance.where("rules != 0 OR digest != 0").select(*AGENCY)
+def _only_for(agencies: DataFrame, rule_log: DataFrame, master: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rules and the master rows that concern ``agencies``. Other rules are dropped before any shuffle."""
+    own_master = master.join(agencies, list(AGENCY), "left_semi")
+    regions = broadcast_if_small(own_master.select("customer_id", F.col("region_cd").alias("region")).distinct())
+    in_regions = rule_log.withColumn("region", clean_code(F.col("region_cd")))
+    return in_regions.join(regions, ["customer_id", "region"], "left_semi").drop("region"), own_master
 
 
 def detail_changes(details: DataFrame, rule_log: DataFrame, master: DataFrame, agencies: DataFrame) -> DataFrame:
-    """The rows to 'add' to the stored ``details`` and to 'delete' from them, for the given ``agencies``."""
-    wanted = expand_rules(rule_log, master.join(agencies, list(AGENCY), "left_semi"))
-    stored = details.join(agencies, list(AGENCY), "left_semi")
+    """The rows to 'add' to the stored ``details`` of the given ``agencies``, and to 'delete' from them."""
+    wanted, stored = expand_rules(*_only_for(agencies, rule_log, master)), details.select(*DETAIL_COLUMNS)
     signed = wanted.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", F.lit(-1)))
     return signed.groupBy(*DETAIL_COLUMNS).agg(_change(F.min("sign") + F.max("sign"))).dropna(subset="change")
 
 
+def last_changes(delta: DataFrame) -> DataFrame:
+    """Reduce a ``membership_delta`` of several days to each detail's last ``change`` and its ``snapshot_dt``."""
+    by_detail = delta.groupBy(*DETAIL_COLUMNS)
+    return by_detail.agg(F.max(F.struct("snapshot_dt", "change")).alias("last")).select(*DETAIL_COLUMNS, "last.*")
+
+
 def redecide(vendor_list: DataFrame, rule_log: DataFrame, master: DataFrame, agencies: DataFrame) -> DataFrame:
     """Decide the list anew for the given ``agencies``. The others keep their rows."""
-    decided = current_list(rule_log, master.join(agencies, list(AGENCY), "left_semi"))
+    decided = current_list(*_only_for(agencies, rule_log, master))
     return vendor_list.join(agencies, list(AGENCY), "left_anti").unionByName(decided)
 
 
+def fold_in(vendor_list: DataFrame, new_details: DataFrame) -> DataFrame:
+    """The list after rules that are later than all that it was decided by. The earlier rules need not be read."""
+    decisions = last_rule(new_details, LIST_KEY)
+    return vendor_list.join(decisions, list(LIST_KEY), "left_anti").unionByName(added_vendors(decisions))
+
+
 def compare_lists(old: DataFrame, new: DataFrame) -> DataFrame:
     """Label every row of two vendor lists 'added', 'removed' or 'kept', with the rule that keeps it now."""
     before = old.select(*LIST_KEY, F.lit(True).alias("was_listed"))

@@ -154,9 +154,9 @@ def audit_entries(share: DataFrame, reseller: str) -> DataFrame:
     return totals.withColumns({"reseller_name": F.lit(reseller), "job_run_ts": job_run_ts}).drop("transaction_dt")
 
 
-def unexpired_audit(audit: DataFrame, as_of: date, days: int = AUDIT_RETENTION_DAYS) -> DataFrame:
-    """The audit rows of the last ``days`` days. A row on the cutoff or without a time stays."""
-    return audit.where(F.isnull("job_run_ts") | (F.col("job_run_ts") >= moment(as_of - timedelta(days))))
+def is_expired_audit(as_of: date, days: int = AUDIT_RETENTION_DAYS) -> Column:
+    """True for an audit row from before the last ``days`` days. A row on the cutoff or without a time stays."""
+    return F.col("job_run_ts") < moment(as_of - timedelta(days))
 
 
 def mark_latest(audit: DataFrame) -> DataFrame:

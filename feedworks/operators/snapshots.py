@@ -138,7 +138,7 @@ def validate_bundles(members: DataFrame) -> DataFrame:
     return give_verdicts(identify_bundles(bundle_faults(members)))
 
 
-def accepted_snapshots(verdicts: DataFrame) -> DataFrame:
+def accepted_snapshots(verdicts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The accepted bundles, with their ``sequence`` within the source and the following one's ``next_stamp``."""
     return verdicts.where(F.col("verdict") == "accepted").select(
         "bundle",
@@ -146,6 +146,7 @@ def accepted_snapshots(verdicts: DataFrame) -> DataFrame:
         "stamp",
         F.row_number().over(_oldest_first()).alias("sequence"),
         F.lead("stamp").over(_oldest_first()).alias("next_stamp"),
+        *keep,
     )
 
 

@@ -87,7 +87,7 @@ class Sources:
     def optin_store(self, warehouse: str) -> optin.OptinStore:
         """The warehouse's opt-in tables. On first use they start from the rule log among the input tables."""
         store = optin.OptinStore(self.spark, warehouse)
-        if store.journal.resume() == 1:
+        if not store.runs.last():
             store.adopt_log(self.table("optin_rules"))
         return store
 
@@ -189,7 +189,7 @@ class DailyRun:
 
     def _refresh_opt_ins(self) -> None:
         master, store = self.sources.delivered_master(self.run_date), self.sources.optin_store(self.warehouse)
-        optin.refresh(store.rule_log.read(), master, store, self.run_date, self.settings)
+        optin.refresh(store.accepted_rules(), master, store, self.run_date, self.settings)
 
     def _load_rule_files(self) -> None:
         sources, store = self.sources, self.sources.optin_store(self.warehouse)

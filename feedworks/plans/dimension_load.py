@@ -1,8 +1,8 @@
 """The dimension load: daily full snapshots become eight type-2 history tables.
 
 The members of applied bundles are kept, so that a late or resent snapshot can take its place by
-stamp. History and ledger are committed together, last. Until then a retry has the same run name, and so
-replaces whatever the stopped attempt logged.
+stamp. A load enters itself in the ledger of loads last. Until then a retry has the same run name, and so
+replaces whatever the stopped attempt wrote.
 """
 
 from __future__ import annotations
@@ -21,18 +21,18 @@ from feedworks.functions.times import time_text
 from feedworks.operators import history, snapshots
 from feedworks.operators.dimensions import CAMPAIGN, DIMENSIONS, Dimension
 from feedworks.operators.ordering import distinct_days
-from feedworks.plans.history_tables import SOURCE_BUCKETS, HistoryTables
+from feedworks.plans.history_tables import BY_SNAPSHOT_YEAR, SOURCE_BUCKETS, HistoryTables
 from feedworks.scratch import Scratch
 from feedworks.session import run_together
 from feedworks.sinks.extracts import write_report
-from feedworks.sinks.journal import Journal
-from feedworks.sinks.tables import Change, FindingsLog, Log, Table, VersionedTable
+from feedworks.sinks.tables import Change, FindingsLog, Log, RunLedger, Table, VersionedTable, write_together
 from feedworks.sources import archives
 from feedworks.sources.delimited import BAD_MEMBER_LINE_SCHEMA
 
 _LEDGER_SCHEMA = """
     bundle string, source_cd string, stamp bigint, snapshot_dt date, status string,
-    duplicate_reference_ind string, verdict string, processed_flag string, kept_in array<string>"""
+    duplicate_reference_ind string, verdict string, processed_flag string, kept_in array<string>,
+    written_by string, was_applied boolean"""
 _REOPENED_SCHEMA = """
     source_cd string, dimension string, business_key string, detected_stamp bigint, effective_ts timestamp_ntz,
     discontinue_ts timestamp_ntz"""
@@ -44,20 +44,15 @@ class HistoryStore(HistoryTables):
     def __init__(self, spark: SparkSession, warehouse: str, buckets: int = SOURCE_BUCKETS) -> None:
         root = f"{warehouse}/dimensions"
         super().__init__(spark, root, buckets)
-        self.ledger = Table(spark, f"{root}/snapshot_ledger", _LEDGER_SCHEMA)
+        self.ledger = Table(
+            spark, f"{root}/snapshot_ledger", _LEDGER_SCHEMA, BY_SNAPSHOT_YEAR, bookkeeping=["written_by", "was_applied"]
+        )
         self.members = Log(spark, f"{root}/snapshot_members", f"stamp bigint, {archives.MEMBER_SCHEMA}")
         self.quarantine = Log(spark, f"{root}/quarantine", BAD_MEMBER_LINE_SCHEMA)
         self.reopened = Log(spark, f"{root}/reopened_rows", _REOPENED_SCHEMA)
         self.reports = f"{root}/reopened_reports"
         self.findings = FindingsLog(spark, warehouse, "dimension_load")
-        # Other work is numbered apart, so that it cannot change the run name of a load that is to be retried.
-        self.loads = Journal(spark, f"{root}/journal/loads", [*self.tables.values(), self.ledger])
-        self.upkeep = Journal(spark, f"{root}/journal/upkeep", self.tables.values())
-
-    def resume(self) -> str:
-        """Finish whatever commit was stopped, and return the run name of the next load."""
-        self.upkeep.resume()
-        return f"load-{self.loads.resume()}"
+        self.loads = RunLedger(spark, f"{root}/loads")
 
 
 def load_dimensions(bundle_files: DataFrame, store: HistoryStore, run_date: date, *, align: bool = True) -> None:
@@ -93,12 +88,13 @@ def _load(
     run_date: date,
     align: bool,
 ) -> None:
-    run = store.resume()
+    number = store.loads.last() + 1
+    run = f"load-{number}"
     is_pending = (F.col("status") == "ready") & (F.col("duplicate_reference_ind") == "N") & F.isnull("kept_in")
     is_applied = F.when(F.col("is_held"), F.col("was_applied")).otherwise(F.col("verdict") == "accepted")
     state = {"processed_flag": yes_no(is_applied), "kept_in": F.coalesce("kept_in", F.when(is_applied, F.lit([run])))}
     with Scratch(store.spark) as scratch:
-        ledger = scratch.keep(_register(file_names, store))
+        ledger = scratch.keep(_register(file_names, store, run))
         unpacked = unpack(ledger.where(is_pending), scratch)
         members = archives.readable_members(unpacked)
         marked = scratch.keep(history.hold_back(history.mark_replay(_verdicts(ledger, members))).withColumns(state))
@@ -122,7 +118,9 @@ def _load(
             )
         else:
             store.findings.record(union_all(found), run_date, run)
-        store.loads.commit(*changes, Change(store.ledger, marked))
+        entries = Change(store.ledger, marked.withColumn("written_by", F.lit(run)), store.ledger.partitions())
+        write_together(*changes, entries)
+    store.loads.finish(number, run_dt=run_date)
     purge_closed_rows(store, run_date)
 
 
@@ -131,10 +129,14 @@ def _with_markers(bundles: DataFrame) -> DataFrame:
     return bundles.select(F.explode(names).alias("file_name"))
 
 
-def _register(file_names: DataFrame, store: HistoryStore) -> DataFrame:
-    """The ledger of the inbox and of all bundles whose members are kept, which may have left the inbox since."""
-    was_applied = (F.col("processed_flag") == "Y").alias("was_applied")
-    kept = store.ledger.read().where("kept_in IS NOT NULL").select("bundle", "kept_in", was_applied)
+def _register(file_names: DataFrame, store: HistoryStore, run: str) -> DataFrame:
+    """The ledger of the inbox and of all bundles whose members are kept, which may have left the inbox since.
+
+    What an earlier attempt at this ``run`` entered does not count.
+    """
+    was_applied = f"if(written_by = '{run}', was_applied, processed_flag = 'Y') AS was_applied"
+    entries = store.ledger.read(placed=True).where(~F.array_contains("kept_in", run))
+    kept = entries.selectExpr("bundle", "kept_in", was_applied)
     return snapshots.snapshot_ledger(file_names.union(_with_markers(kept))).join(kept, "bundle", "left").fillna(False)
 
 
@@ -239,16 +241,8 @@ def stage_snapshots(members: DataFrame, store: HistoryStore, run_date: date, scr
 
 def purge_closed_rows(store: HistoryStore, as_of: date, months: int = history.RETENTION_MONTHS) -> None:
     """Delete long-closed versions from the dimensions that expire. Only partitions that hold any are rewritten."""
-    store.resume()
-    is_expired = history.is_expired(as_of, months)
-
-    def purged(table: Table) -> Change:
-        partitions = table.partitions_of(table.read(placed=True).where(is_expired))
-        return Change(table, table.read(partitions, placed=True).where(~is_expired), partitions)
-
-    expiring = (partial(purged, table) for dimension, table in store.tables.items() if dimension.expires)
-    if changes := [change for change in run_together(store.spark, *expiring) if change.partitions]:
-        store.upkeep.commit(*changes)
+    expiring = (table for dimension, table in store.tables.items() if dimension.expires)
+    run_together(store.spark, *(partial(table.delete, history.is_expired(as_of, months)) for table in expiring))
 
 
 def merge_campaign_history(stored: DataFrame, members: DataFrame, target: VersionedTable) -> None:

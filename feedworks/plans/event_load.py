@@ -1,14 +1,14 @@
 """The event load: hourly ad events and labels become the audited daily fact.
 
 Late and resent files replace earlier ones, so a day is always rebuilt whole and never added to.
-A load writes the archive, the fact and the audit in that order, and then commits the reconciliation, the
-day control and the manifest ledger together. Until then a retry has the same load number, and so takes
-the place of whatever the stopped attempt wrote.
+A load writes the archive, the fact and the audit in that order, then the reconciliation, the day control and
+the manifest ledger, and enters itself in the ledger of loads last. Until then a retry has the same load
+number, and so takes the place of whatever the stopped attempt wrote. Only the load's own days are rewritten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from typing import NamedTuple
@@ -16,24 +16,24 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.findings import WARNING, as_findings
-from feedworks.frames import date_range, union_all
+from feedworks.frames import date_range, union_all, values_frame
 from feedworks.functions.text import yes_no
 from feedworks.functions.times import at_time, moment
 from feedworks.operators import audit, facts, manifests, quality
-from feedworks.operators.joins import fits_broadcast
+from feedworks.operators.joins import fits_broadcast, upsert
 from feedworks.operators.ordering import distinct_days
 from feedworks.plans import event_findings
 from feedworks.scratch import Scratch
 from feedworks.session import run_together
-from feedworks.sinks.journal import Journal
-from feedworks.sinks.tables import Change, DayTable, FindingsLog, Log, Table
+from feedworks.sinks.tables import DayTable, FindingsLog, Log, Partition, RunLedger, Table
 from feedworks.sources.feeds import EVENTS, LABELS, FeedSource, TableFeeds
 from feedworks.sources.lookups import read_lookup
-from feedworks.sources.tables import read_table
+from feedworks.sources.tables import SCHEMAS, read_table
 
 # A longer backfill is made as several loads, which bounds the number of files that one has to plan for.
 DAYS_PER_LOAD = 31
+# Where manifests are kept. Those with an invalid name have no day.
+BY_MANIFEST_DAY = {"day": "coalesce(string(transaction_dt), 'none')"}
 
 _RECONCILIATION_SCHEMA = """
     load_dt date, report_dt date, days_back int, compared_dt date, outside_impressions bigint,
@@ -41,7 +41,7 @@ _RECONCILIATION_SCHEMA = """
 _QUARANTINE_COLUMNS = "delivery_dt date, fault string, missing_column string"
 _LEDGER_SCHEMA = """
     manifest_name string, feed string, transaction_dt date, transaction_hour int, stamp bigint,
-    duplicate_manifest_ind string, processed_flag string"""
+    duplicate_manifest_ind string, processed_flag string, processed_by bigint"""
 _CONTROL_SCHEMA = "transaction_dt date, processed_flag string, historical_file_flag string, load_ts timestamp_ntz"
 _AUDIT_SCHEMA = (
     "dataset_name string, table_name string, load_id bigint, load_ts timestamp_ntz, transaction_dt date, "
@@ -65,6 +65,7 @@ class EventInputs:
     placements: DataFrame
     reports: DataFrame | None = None
     cutoff: datetime | None = None
+    added_actions: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str, reports: DataFrame | None = None) -> EventInputs:
@@ -76,6 +77,17 @@ class EventInputs:
         """The same inputs without the deliveries that arrived at ``cutoff`` or later."""
         return replace(self, landing=manifests.arrived_before(self.landing, cutoff), cutoff=cutoff)
 
+    def with_additions(self, store: FactStore) -> EventInputs:
+        """The same inputs with what operators have added to the ``store``.
+
+        An added placement counts until the placements table has its id. An added action is its page's only one.
+        """
+        if not store.added_placements.partitions():
+            return self
+        placements = store.added_placements.read().join(self.placements, "placement_id", "left_anti")
+        actions = store.added_actions.read().groupBy("page_cd").agg(F.expr("max_by(action_cd, update_no) AS action_cd"))
+        return replace(self, placements=self.placements.unionByName(placements), added_actions=actions)
+
     def data_files(self, parsed: DataFrame) -> DataFrame:
         """The ``manifests.data_files`` of some parsed manifests."""
         landing = self.feeds.with_data_files(self.landing, manifests.listed_files(parsed))
@@ -95,8 +107,11 @@ class EventInputs:
         return Deliveries(events.join(event_files, "file_path"), labels.join(label_files, "file_path"))
 
     def standardize(self, rolled_up: DataFrame) -> DataFrame:
-        """Finish rolled-up rows with the landing store's page actions."""
-        return facts.standardize(rolled_up, read_lookup(self.landing, "page_actions"))
+        """Finish rolled-up rows with the landing store's page actions, and the added ones."""
+        actions = read_lookup(self.landing, "page_actions")
+        if self.added_actions is not None:
+            actions = upsert(actions, self.added_actions, ["page_cd"])
+        return facts.standardize(rolled_up, actions)
 
     def auctions_of(self, files: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         """The labelled auctions that the ``manifests.input_files`` give."""
@@ -113,10 +128,11 @@ class EventInputs:
 
 
 class Load(NamedTuple):
-    """One load of the fact. Every attempt at it has the same ``name``."""
+    """One load or update of the fact. Every attempt at it has the same ``name`` and ``number``."""
 
     name: str
     run_date: date
+    number: int = 0
 
     @property
     def load_ts(self) -> Column:
@@ -140,19 +156,26 @@ class FactStore:
         self.archive = Table(spark, f"{root}/fact_archive", archive_schema, by_load_and_day)
         self.audit = Log(spark, f"{root}/load_audit", _AUDIT_SCHEMA)
         self.reconciliation = Log(spark, f"{root}/reconciliation", _RECONCILIATION_SCHEMA)
-        self.day_control = Table(spark, f"{root}/day_control", _CONTROL_SCHEMA)
-        self.ledger = Table(spark, f"{root}/manifest_ledger", _LEDGER_SCHEMA)
+        self.day_control = DayTable(spark, f"{root}/day_control", _CONTROL_SCHEMA, "transaction_dt")
+        self.ledger = Table(
+            spark, f"{root}/manifest_ledger", _LEDGER_SCHEMA, BY_MANIFEST_DAY, bookkeeping=["processed_by"]
+        )
         self.event_quarantine = Log(spark, f"{root}/event_quarantine", f"{EVENTS.schema}, {_QUARANTINE_COLUMNS}")
         self.label_quarantine = Log(spark, f"{root}/label_quarantine", f"{LABELS.schema}, {_QUARANTINE_COLUMNS}")
         self.findings = FindingsLog(spark, warehouse, "event_load")
-        # Other work is numbered apart, so that it cannot change the number of a load that is to be retried.
-        self.loads = Journal(spark, f"{root}/journal/loads", [self.reconciliation, self.day_control, self.ledger])
-        self.upkeep = Journal(spark, f"{root}/journal/upkeep", [self.fact, self.day_control])
+        self.added_placements = Log(spark, f"{root}/added_placements", SCHEMAS["placements"])
+        self.added_actions = Log(spark, f"{root}/added_actions", "page_cd string, action_cd string, update_no bigint")
+        # Updates are numbered apart, so that they cannot change the number of a load that is to be retried.
+        self.loads, self.updates = RunLedger(spark, f"{root}/loads"), RunLedger(spark, f"{root}/updates")
 
-    def resume(self) -> int:
-        """Finish whatever commit was stopped, and return the number of the next load."""
-        self.upkeep.resume()
-        return self.loads.resume()
+    def next_load(self, run_date: date) -> Load:
+        """The load after the last finished one."""
+        number = self.loads.last() + 1
+        return Load(f"load-{number}", run_date, number)
+
+    def processed_manifests(self, days: Collection[Partition] = ((),)) -> DataFrame:
+        """The ledger rows, of some ``days`` or of all, that a finished load has processed."""
+        return self.ledger.read(days, placed=True).where(F.col("processed_by") <= self.loads.last())
 
     def read_fact(self) -> DataFrame:
         """The stored fact, with each row's ``load_dt``."""
@@ -161,7 +184,8 @@ class FactStore:
     def publish(self, rows: DataFrame, days: Collection[date], load: Load) -> None:
         """Make ``rows`` the whole content of ``days``, after archiving the rows that they displace.
 
-        A repeated attempt keeps what the earlier one archived, and knows its own rows by their load name.
+        Rows that have a ``load_dt`` keep it. A repeated attempt keeps what the earlier one archived, and knows
+        its own rows by their load name.
         """
         if set(days) & set(self.fact.days()):
             archived = self.archive.read([(load.name,)])
@@ -172,7 +196,8 @@ class FactStore:
                 .select(*facts.FACT_COLUMNS, F.col("load_dt").alias("original_load_dt"), load.load_ts.alias("load_ts"))
             )
             self.archive.replace(displaced.withColumn("load_name", F.lit(load.name)), partitions=[])
-        self.fact.replace_days(rows.withColumns({"load_dt": F.lit(load.run_date), "load_name": F.lit(load.name)}), days)
+        load_dt = F.col("load_dt") if "load_dt" in rows.columns else F.lit(load.run_date)
+        self.fact.replace_days(rows.withColumns({"load_dt": load_dt, "load_name": F.lit(load.name)}), days)
 
 
 def load_events(inputs: EventInputs, store: FactStore, run_date: date) -> list[date]:
@@ -181,9 +206,8 @@ def load_events(inputs: EventInputs, store: FactStore, run_date: date) -> list[d
     That covers new days, days that gave no rows before, and days with a late or resent hour. A day
     that gives no rows stays as it is and is tried again by the next run.
     """
-    store.resume()
     parsed = manifests.parse_manifests(inputs.landing)
-    pending = parsed.where(manifests.is_due(parsed)).join(_processed_manifests(store), "manifest_name", "left_anti")
+    pending = parsed.where(manifests.is_due(parsed)).join(store.processed_manifests(), "manifest_name", "left_anti")
     return backfill(inputs, store, run_date, distinct_days(pending, "transaction_dt"))
 
 
@@ -193,46 +217,93 @@ def backfill(inputs: EventInputs, store: FactStore, run_date: date, days: Collec
     A day is refused if a manifest that it was built from has left the landing store, because the
     rebuilt day would lack that hour.
     """
+    return [day for group in in_loads(days) or [[]] for day in _load(inputs, store, run_date, group)]
+
+
+def in_loads(days: Collection[date]) -> list[list[date]]:
+    """The days in order, in groups that one load can take."""
     days = sorted(days)
-    groups = [days[first : first + DAYS_PER_LOAD] for first in range(0, max(len(days), 1), DAYS_PER_LOAD)]
-    return [day for group in groups for day in _load(inputs, store, run_date, group)]
+    return [days[first : first + DAYS_PER_LOAD] for first in range(0, len(days), DAYS_PER_LOAD)]
 
 
 def _load(inputs: EventInputs, store: FactStore, run_date: date, days: Collection[date]) -> list[date]:
-    load_id = store.resume()
-    load = Load(f"load-{load_id}", run_date)
-    parsed = manifests.parse_manifests(inputs.landing)
-    refused = _days_with_lost_manifests(store, parsed, days)
+    load, parsed = store.next_load(run_date), manifests.parse_manifests(inputs.landing)
+    refused, pending_days = run_together(
+        store.spark,
+        lambda: _days_with_lost_manifests(store, parsed, days),
+        lambda: store.ledger.partitions_of(parsed.join(store.processed_manifests(), "manifest_name", "left_anti")),
+    )
     days = sorted(set(days) - refused)
     with Scratch(store.spark) as scratch:
-        listed = scratch.keep(inputs.data_files(parsed.where(F.col("transaction_dt").isin(days))))
-        staged = _stage(inputs, scratch.keep(manifests.input_files(listed)), store, load, scratch)
-        day_totals = audit.with_control_totals(quality.duplicate_keys(staged, facts.FACT_GRAIN), inputs.reports)
+        listed = scratch.keep(inputs.data_files(manifests.of_days(inputs.landing, days)))
+        found = [event_findings.of_manifests(parsed, listed, days), event_findings.of_refused_days(store.spark, refused)]
+        loaded = rebuild_days(inputs, scratch.keep(manifests.input_files(listed)), store, load, days, found)
+    register_manifests(store, parsed, pending_days, loaded, load.number)
+    store.loads.finish(load.number, run_dt=run_date)
+    return loaded
+
+
+def rebuild_days(
+    inputs: EventInputs,
+    files: DataFrame,
+    store: FactStore,
+    load: Load,
+    days: Sequence[date],
+    found: Sequence[DataFrame] = (),
+    *,
+    empty_unusable: bool = False,
+) -> list[date]:
+    """Build ``days`` from their ``manifests.input_files``, and publish, audit and report them. Return those with rows.
+
+    A stored day that now gives no rows stays as it is, or is emptied with ``empty_unusable``. What the caller has
+    ``found`` is reported too. The caller finishes the load.
+    """
+    inputs = inputs.with_additions(store)
+    with Scratch(store.spark) as scratch:
+        staged = _stage(inputs, files, store, load, scratch)
+        day_totals = quality.duplicate_keys(staged, facts.FACT_GRAIN)
+        if empty_unusable:
+            stored_days = values_frame(store.spark, set(days) & set(store.fact.days()), "transaction_dt", "date")
+            day_totals = day_totals.join(stored_days, "transaction_dt", "full").fillna(0)
         staged_days, rows = run_together(
-            store.spark, lambda: scratch.keep(day_totals), lambda: inputs.standardize(staged)
+            store.spark,
+            lambda: scratch.keep(audit.with_control_totals(day_totals, inputs.reports)),
+            lambda: inputs.standardize(staged),
         )
-        loaded = sorted(row.transaction_dt for row in staged_days.collect())
+        written = dict(sorted(staged_days.select("transaction_dt", "fact_rows").collect()))
+        loaded = [day for day, fact_rows in written.items() if fact_rows]
+        earlier_audit = store.audit.read_other_runs(load.name)
 
         def publish() -> None:
-            store.publish(rows, loaded, load)
-            _append_audit(store, staged_days, loaded, load, load_id)
+            store.publish(rows, written, load)
+            _append_audit(store, staged_days, list(written), load)
 
         def report() -> None:
             quarantined = (table.read_run(load.name) for table in (store.event_quarantine, store.label_quarantine))
-            found = [
-                event_findings.of_manifests(parsed, listed, days),
-                event_findings.of_days(staged_days, days, loaded, _processed_manifests(store)),
-                event_findings.of_refused_days(store.spark, refused),
+            own = [
+                event_findings.of_days(staged_days, days, loaded, earlier_audit),
                 event_findings.of_quarantine(*quarantined),
-                event_findings.of_fact(rows, store.findings.read(placed=True).where(F.col("run") != load.name)),
+                event_findings.of_fact(rows, store.findings.read_other_runs(load.name)),
             ]
-            store.findings.record(union_all(found), run_date, load.name)
+            store.findings.record(union_all([*found, *own]), load.run_date, load.name)
 
         run_together(store.spark, publish, report)
-        _mark_processed(store, parsed, loaded, load)
     return loaded
 
 
+def register_manifests(
+    store: FactStore, parsed: DataFrame, days: Collection[Partition], loaded: Sequence[date], load_number: int
+) -> None:
+    """Write the ledger of some ``days`` from all their manifests. Those of the ``loaded`` days are processed now."""
+    day = F.expr(BY_MANIFEST_DAY["day"])
+    own = manifests.flag_duplicates(parsed.withColumn("day", day).where(day.isin([str(name) for (name,) in days])))
+    earlier = store.processed_manifests(days).select("manifest_name", "processed_by")
+    processed_by = F.coalesce("processed_by", F.when(F.col("transaction_dt").isin(loaded), load_number))
+    flag = F.when(F.isnotnull("transaction_dt"), yes_no(processed_by.isNotNull()))
+    rows = own.join(earlier, "manifest_name", "left").withColumns({"processed_by": processed_by, "processed_flag": flag})
+    store.ledger.replace(upsert(store.ledger.read(days, placed=True), rows, ["manifest_name"]), days)
+
+
 def _stage(inputs: EventInputs, files: DataFrame, store: FactStore, load: Load, scratch: Scratch) -> DataFrame:
     """Roll the rows of ``files`` up into a scratch table, and quarantine the faulty ones."""
     events, labels = inputs.deliveries(files, scratch)
@@ -245,40 +316,27 @@ def _stage(inputs: EventInputs, files: DataFrame, store: FactStore, load: Load,
     return staged
 
 
-def _processed_manifests(store: FactStore) -> DataFrame:
-    return store.ledger.read().where(F.col("processed_flag") == "Y")
-
-
 def _days_with_lost_manifests(store: FactStore, parsed: DataFrame, days: Collection[date]) -> set[date]:
-    is_winner = F.col("duplicate_manifest_ind") == "N"
-    used = _processed_manifests(store).where(is_winner & F.col("transaction_dt").isin(list(days)))
+    used = store.processed_manifests(list(zip(days))).where(F.col("duplicate_manifest_ind") == "N")
     return distinct_days(used.join(parsed, "manifest_name", "left_anti"), "transaction_dt")
 
 
-def _append_audit(store: FactStore, staged_days: DataFrame, loaded: list[date], load: Load, load_id: int) -> None:
-    figures = audit.audit_rows(staged_days, store.fact.read_days(loaded), store.archive.read([(load.name,)]))
+def _append_audit(store: FactStore, staged_days: DataFrame, days: list[date], load: Load) -> None:
+    """Audit the written ``days``, and then reconcile them and flag them in the day control."""
+    figures = audit.audit_rows(staged_days, store.fact.read_days(days), store.archive.read([(load.name,)]))
     identity = {
         "dataset_name": F.lit(store.DATASET),
         "table_name": F.lit(store.FACT),
-        "load_id": F.lit(load_id),
+        "load_id": F.lit(load.number),
         "load_ts": load.load_ts,
     }
     store.audit.append(figures.withColumns(identity), load.name)
-
-
-def _mark_processed(store: FactStore, parsed: DataFrame, loaded: list[date], load: Load) -> None:
-    """Finish the load: reconcile the loaded days, and flag them in the day control and the manifest ledger."""
-    days = store.audit.read_run(load.name).withColumns(
-        {"processed_flag": F.lit("Y"), "historical_file_flag": yes_no(F.col("rows_removed_count").isNotNull())}
-    )
-    reconciled = audit.reconciliation(store.audit.read()).where(F.col("report_dt").isin(loaded))
-    earlier = _processed_manifests(store).select("manifest_name", F.lit(True).alias("was_processed"))
-    is_processed = F.col("was_processed") | F.col("transaction_dt").isin(loaded)
-    ledger = manifests.manifest_ledger(parsed.join(earlier, "manifest_name", "left"), is_processed)
-    store.loads.commit(
-        store.reconciliation.appended(reconciled.withColumn("load_dt", F.lit(load.run_date)), load.name),
-        store.day_control.upserted(days, ["transaction_dt"]),
-        store.ledger.upserted(ledger, ["manifest_name"]),
+    flags = {"processed_flag": F.lit("Y"), "historical_file_flag": yes_no(F.col("rows_removed_count").isNotNull())}
+    reconciled = audit.reconciliation(store.audit.read()).where(F.col("report_dt").isin(days))
+    run_together(
+        store.spark,
+        lambda: store.reconciliation.append(reconciled.withColumn("load_dt", F.lit(load.run_date)), load.name),
+        lambda: store.day_control.replace_days(store.audit.read_run(load.name).withColumns(flags)),
     )
 
 
@@ -288,7 +346,6 @@ def catch_up_day_control(landing: DataFrame, store: FactStore, first_run: date,
     ``first_run`` is the very first one, for which everything that has arrived is pending. A run that
     finds no date ready is reported.
     """
-    store.resume()
     takes = manifests.daily_takes(manifests.parse_manifests(landing), first_run, last_run)
     takes = Scratch(store.spark).keep(takes)
     days = takes.groupBy("transaction_dt").agg(
@@ -301,30 +358,7 @@ def catch_up_day_control(landing: DataFrame, store: FactStore, first_run: date,
     run = f"catch-up-{last_run}"
     run_together(
         store.spark,
-        lambda: store.upkeep.commit(store.day_control.upserted(days, ["transaction_dt"])),
+        lambda: store.day_control.replace_days(days),
         lambda: store.findings.record(idle, last_run, run),
     )
     return takes
-
-
-def correct_city_codes(store: FactStore, fixes: DataFrame, run_date: date) -> list[date]:
-    """Apply city ``fixes`` to the stored fact and report the ambiguous ones. Return the dates that changed.
-
-    Only those dates are rewritten. The raw values stay, and so does every row's ``load_dt``. The corrected
-    rows are staged first, so the next job on the fact finishes a correction that was stopped.
-    """
-    store.resume()
-    fixed = facts.fix_city_codes(store.fact.read(), fixes)
-    days = sorted(distinct_days(fixed.where("is_fixed"), "transaction_dt"))
-    ambiguous = as_findings(
-        facts.city_fix_choices(fixes).where(F.col("choices") > 1),
-        "ambiguous_city_fix",
-        WARNING,
-        subject=F.col("city_value"),
-        detail="the fixes give several codes, so none is applied",
-        occurrences=F.col("choices"),
-    )
-    store.findings.record(ambiguous, run_date, f"city-fixes-{run_date}")
-    if days:
-        store.upkeep.commit(Change(store.fact, fixed.where(F.col("transaction_dt").isin(days)), list(zip(days))))
-    return days

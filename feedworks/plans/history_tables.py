@@ -3,6 +3,9 @@
 Each table is partitioned by a ``bucket`` of sources and by the run that closed a row; open rows are
 ``closed_by=none``. A run rewrites the open rows of the buckets that it touches and adds a partition of newly
 closed rows. An older partition is rewritten only if one of its rows is reopened, undone or purged.
+
+A replay works from a copy of the partitions that it may replace. The copy stays until the next run overwrites
+it, so every attempt at a run starts from the same rows, whichever tables an earlier one has written.
 """
 
 from __future__ import annotations
@@ -13,15 +16,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.frames import union_all
+from feedworks import filesystem
+from feedworks.frames import union_all, values_frame
 from feedworks.functions.times import OPEN_END, is_open
 from feedworks.operators import history
-from feedworks.operators.dimensions import DIMENSIONS, Dimension
+from feedworks.operators.dimensions import DIMENSIONS, ROW_KEY, Dimension
 from feedworks.scratch import Scratch
-from feedworks.session import run_together
-from feedworks.sinks.tables import Change, Partition, Table
+from feedworks.sinks.tables import Change, Log, Partition, Table
 
 SOURCE_BUCKETS = 8
+# Where a ledger keeps its bundles.
+BY_SNAPSHOT_YEAR = {"year": "coalesce(year(snapshot_dt), 0)"}
 _NOT_CLOSED = "none"
 _PLACE = ("bucket", "closed_by")
 
@@ -33,6 +38,14 @@ class Replayed(NamedTuple):
     reopened: DataFrame
 
 
+class _Prior(NamedTuple):
+    """Keyed ``versions`` as they were before a run, and the partitions that it has to replace in any case."""
+
+    versions: DataFrame
+    replaced: set[tuple]
+    has_rows: bool
+
+
 class HistoryTables:
     """One table per dimension under ``root``. The number of ``buckets`` is fixed once they have rows."""
 
@@ -45,6 +58,8 @@ class HistoryTables:
         self.tables = {
             each: Table(spark, f"{root}/{each.name}", _table_schema(each), self._layout) for each in DIMENSIONS
         }
+        keyed = ", ".join(f"{name} string" for name in (*ROW_KEY, "attributes", "closed_by"))
+        self._prior = Log(spark, f"{root}/prior_versions", f"{keyed}, bucket int, {history.VERSION_SCHEMA}")
 
     def read(self, partitions: Collection[Partition] = ((),), *, placed: bool = False) -> DataFrame:
         """All eight tables in the keyed shape. A filter on ``dimension`` reads only that table."""
@@ -56,15 +71,17 @@ class HistoryTables:
 
     def replayed(self, replay: history.Replay, rows: DataFrame, run: str, scratch: Scratch, *, align: bool) -> Replayed:
         """Apply the ``rows`` of a replay's snapshots. With ``align``, no new creative starts before its campaign."""
+        replay = replay._replace(restarts=scratch.keep(replay.restarts))
         restarts = replay.restarts.withColumn("bucket", F.expr(self._layout["bucket"]))
         buckets = [row.bucket for row in restarts.select("bucket").distinct().collect()]
-        touched = {each.name: {(bucket, _NOT_CLOSED) for bucket in buckets} for each in DIMENSIONS}
-        affected = replay.affected(self.read([(bucket,) for bucket in buckets], placed=True), _is_open_row())
-        trace = history.trace_versions(rows)
-        undone = None
-        if affected.inputFiles():
-            affected, trace = run_together(self.spark, lambda: scratch.keep(affected), lambda: scratch.keep(trace))
-            trace = history.continue_trace(trace, history.rewind(affected))
+        prior, replaced, has_rows = self._prior_versions(replay, buckets, run)
+        touched = {each.name: set(replaced) for each in DIMENSIONS}
+        affected, undone = replay.affected(prior, _is_open_row()), None
+        if has_rows:
+            rows = rows.unionByName(replay.current_rows(prior.where(_is_open_row())), allowMissingColumns=True)
+            trace = history.continue_trace(scratch.keep(history.trace_versions(rows)), history.rewind(affected))
+        else:
+            trace = history.trace_versions(rows)
         trace = scratch.keep(trace, partition_by="dimension")
         added = history.align_new_creatives(history.versions(trace)) if align else history.versions(trace)
         if replay.earliest_undone is not None:
@@ -78,15 +95,48 @@ class HistoryTables:
         restarting = replay.restarts.select("source_cd", F.lit(_NOT_CLOSED).alias("closed_by"))
 
         def change(dimension: Dimension) -> Change:
-            table, partitions = self.tables[dimension], touched[dimension.name]
-            kept = table.read(partitions, placed=True).join(restarting, restarting.columns, "left_anti")
-            stored_columns = [*history.VERSION_COLUMNS, *_PLACE]
-            if len(partitions) > len(buckets):
+            partitions, stored_columns = touched[dimension.name], [*history.VERSION_COLUMNS, *_PLACE]
+            own = prior.where(_place_name().isin([f"{bucket}/{closed_by}" for bucket, closed_by in partitions]))
+            kept = dimension.to_named(own, stored_columns).join(restarting, restarting.columns, "left_anti")
+            if any(closed_by != _NOT_CLOSED for _, closed_by in partitions) and undone is not None:
                 kept = _without(kept, dimension.to_named(undone, stored_columns), kept.columns)
-            return Change(table, kept.unionByName(dimension.to_named(added, stored_columns)), partitions)
+            new_rows = dimension.to_named(added, stored_columns)
+            partitions |= {(bucket, run) for bucket, _ in partitions}
+            return Change(self.tables[dimension], kept.unionByName(new_rows) if has_rows else new_rows, partitions)
 
         return Replayed(list(map(change, DIMENSIONS)), history.reopened_versions(trace))
 
+    def forget_stopped_replay(self) -> None:
+        """Keep the next replay from starting where a stopped one did, since the whole history is to be replaced."""
+        if self._prior.is_written():
+            self._prior.replace(self._prior.read([]))
+
+    def _prior_versions(self, replay: history.Replay, buckets: list[int], run: str) -> _Prior:
+        """Copy the partitions that hold affected rows, but not those that an earlier attempt at the run has copied."""
+
+        def places(rows: DataFrame) -> set[tuple]:
+            return set(map(tuple, rows.select(*_PLACE).distinct().collect()))
+
+        is_retry = self._prior.has_run(run) and self._prior.is_written()
+        copied = places(self._prior.read_run(run)) if is_retry else set()
+        wanted = open_places = {(bucket, _NOT_CLOSED) for bucket in buckets}
+        if replay.earliest_undone is not None:
+            closed = self.read(list(zip(buckets)), placed=True).where(~F.col("closed_by").isin(_NOT_CLOSED, run))
+            wanted = open_places | places(replay.affected(closed, F.lit(False)))
+        # A row without a key stands for each partition, so that an empty one counts as copied too.
+        names = values_frame(self.spark, (f"{bucket}/{closer}" for bucket, closer in wanted - copied), "name", "string")
+        markers = names.selectExpr("int(split(name, '/')[0]) AS bucket", "split(name, '/')[1] AS closed_by")
+        has_rows = is_retry or any(filesystem.exists(self.spark, table.path) for table in self.tables.values())
+        rows = self.read(wanted - copied, placed=True) if has_rows else self._prior.read([])
+        writer = rows.unionByName(markers, allowMissingColumns=True).withColumn("run", F.lit(run)).write
+        writer.option("partitionOverwriteMode", "static").mode("append" if is_retry else "overwrite")
+        writer.partitionBy("run").parquet(self._prior.path)
+        return _Prior(self._prior.read_run(run).where("dimension IS NOT NULL"), open_places | copied, has_rows)
+
+
+def _place_name() -> Column:
+    return F.concat_ws("/", *_PLACE)
+
 
 def _table_schema(dimension: Dimension) -> str:
     return ", ".join([*(f"{name} string" for name in ("source_cd", *dimension.fields)), history.VERSION_SCHEMA])

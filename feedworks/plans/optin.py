@@ -1,8 +1,12 @@
 """The two opt-in jobs: load customers' rule files, and follow changes of the agency master.
 
-Both work out which applied details come and go, decide the list anew for just those agencies, and rewrite
-only the buckets of their customers. A run commits all its tables together, so a retry after a stop starts
-from the same state and no delivery is applied twice.
+A refresh compares the master with the one that the last run applied, and decides details and list anew for
+the agencies that differ. A load also expands its new rules, and folds them into the stored list without
+reading the earlier ones.
+
+A run notes the agencies that it is about to touch before it writes their rows, and enters itself in the
+ledger of runs last. The next run after a stop, of whichever job, takes back what the stopped one logged and
+decides those agencies anew. So no delivery is applied twice, and none in part.
 """
 
 from __future__ import annotations
@@ -12,19 +16,18 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.findings import ERROR, WARNING, as_findings
 from feedworks.frames import column_names, empty_frame, union_all
 from feedworks.operators import optin, rule_files
 from feedworks.operators.listing_periods import PERIOD_SCHEMA
-from feedworks.operators.ordering import distinct_days
 from feedworks.operators.rule_files import FILE
+from feedworks.plans.applied_details import AGENCY_BUCKETS, AppliedDetails
 from feedworks.scratch import Scratch
 from feedworks.session import run_together
-from feedworks.sinks.journal import Journal
-from feedworks.sinks.tables import Change, DayTable, FindingsLog, Log, Table
+from feedworks.sinks.tables import Change, DayTable, FindingsLog, Log, RunLedger, Table, write_together
 from feedworks.sources import archives
 from feedworks.sources.delimited import BAD_MEMBER_LINE_SCHEMA
 from feedworks.sources.tables import RULE_SCHEMA
@@ -36,6 +39,10 @@ HEADER_COLUMNS = ("file_id", "customer_id", "file_name", "load_ts")
 _HEADER_SCHEMA = "file_id bigint, customer_id bigint, file_name string, load_ts timestamp_ntz"
 _EXTRACT_SCHEMA = "customer_id bigint, agency_cd string, vendor_type_cd string, vendor_list string, vendor_count bigint"
 _CHANGE_SCHEMA = f"change string, {optin.DETAIL_SCHEMA}"
+HISTORY_SCHEMA = f"refresh_dt date, {_CHANGE_SCHEMA}"
+# The last day of the cycle, the vendor limit under which the extract is up to date, and the buckets in which
+# an agency is over the checked limit.
+_RUN_SCHEMA = "cycle_dt date, extract_limit bigint, checked_limit bigint, offending_buckets array<int>"
 _LEDGER_SCHEMA = "bundle string, member string, outer_file_flag string, processed_flag string, customer_id bigint"
 _ERROR_SCHEMA = "bundle string, member string, line_id bigint, field_no int, error_cd string, message string"
 
@@ -48,10 +55,29 @@ class OptinSettings:
     history_days: int = REFRESH_HISTORY_DAYS
 
 
+class Run(NamedTuple):
+    """A run of any opt-in job: what the one ``before`` it entered, and any agencies that a stop left ``unsettled``."""
+
+    number: int
+    before: Row
+    unsettled: DataFrame | None
+
+    @property
+    def name(self) -> str:
+        """The name of what it writes."""
+        return _run_name(self.number)
+
+
+def _run_name(number: int) -> str:
+    return f"run-{number}"
+
+
 class OptinStore:
-    """The tables that the opt-in jobs keep under ``optin``. The number of ``buckets`` is fixed once they have rows."""
+    """The tables that the opt-in jobs keep under ``optin``. The numbers of buckets are fixed once they have rows."""
 
-    def __init__(self, spark: SparkSession, warehouse: str, buckets: int = CUSTOMER_BUCKETS) -> None:
+    def __init__(
+        self, spark: SparkSession, warehouse: str, buckets: int = CUSTOMER_BUCKETS, agency_buckets: int = AGENCY_BUCKETS
+    ) -> None:
         root, bucket = f"{warehouse}/optin", f"pmod(hash(customer_id), {buckets})"
 
         def table(name: str, schema: str, **partition_by: str) -> Table:
@@ -61,18 +87,17 @@ class OptinStore:
         self.buckets = [(number,) for number in range(buckets)]
         self.headers = Log(spark, f"{root}/optin_header", _HEADER_SCHEMA)
         self.rule_log = Log(spark, f"{root}/optin_details", RULE_SCHEMA)
-        self.applied_details = table("optin_apply_details", optin.DETAIL_SCHEMA, bucket=bucket, run="'priming'")
-        self.fingerprints = table("agency_fingerprints", optin.FINGERPRINT_SCHEMA)
+        self.applied_details = AppliedDetails(spark, f"{root}/optin_apply_details", buckets=agency_buckets)
+        self.applied_masters = Log(spark, f"{root}/applied_masters", optin.PLACE_SCHEMA)
+        self.touched_agencies = Log(spark, f"{root}/touched_agencies", "customer_id bigint, agency_cd string")
         self.vendor_list = table("agency_vendor_last", optin.LIST_SCHEMA, bucket=bucket)
         self.extract = table("vendor_extract", _EXTRACT_SCHEMA, bucket=bucket)
         self.periods = table("listing_periods", PERIOD_SCHEMA, closed_by="'none'")
-        self.refresh_history = DayTable(
-            spark, f"{root}/refresh_history", f"refresh_dt date, {_CHANGE_SCHEMA}", "refresh_dt"
-        )
+        self.prior_periods = Log(spark, f"{root}/prior_periods", PERIOD_SCHEMA)
+        self.refresh_history = DayTable(spark, f"{root}/refresh_history", HISTORY_SCHEMA, "refresh_dt")
         self.ledger = Log(spark, f"{root}/delivery_ledger", _LEDGER_SCHEMA)
         self.file_errors = Log(spark, f"{root}/file_errors", _ERROR_SCHEMA)
-        derived = [self.fingerprints, self.extract, self.periods, self.refresh_history]
-        self.journal = Journal(spark, f"{root}/journal", [*self.state_tables, *derived, self.ledger, self.file_errors])
+        self.runs = RunLedger(spark, f"{root}/runs", _RUN_SCHEMA)
         self.quarantine = table("quarantine", BAD_MEMBER_LINE_SCHEMA)
         self.static_tables = {
             name: table(name, f"customer_name string, {column} string")
@@ -86,9 +111,28 @@ class OptinStore:
         """The four tables that together are the opt-in state."""
         return [self.headers, self.rule_log, self.applied_details, self.vendor_list]
 
-    def resume(self) -> str:
-        """Finish a commit that was stopped, and return the name of the next run."""
-        return f"run-{self.journal.resume()}"
+    def accepted_rules(self) -> DataFrame:
+        """The rule log, without what a stopped load has added to it."""
+        return self.rule_log.read_other_runs(_run_name(self.runs.last() + 1))
+
+    def begin(self, scratch: Scratch) -> Run:
+        """The next run. The deliveries that a stopped attempt at it has logged become new again."""
+        last = self.runs.last()
+        name, touched = _run_name(last + 1), self.touched_agencies
+        for log in (self.headers, self.rule_log, self.ledger, self.file_errors, self.load_findings):
+            if log.has_run(name):
+                log.append(log.read([]), name)
+        return Run(last + 1, self.runs.entry(last), scratch.keep(touched.read_run(name)) if touched.has_run(name) else None)
+
+    def finish(self, run: Run, master: DataFrame, *changes: Change, **entered: object) -> None:
+        """Make the last ``changes``, which bring the state in line with ``master``, and enter the run."""
+        write_together(*changes, self.applied_masters.appended(optin.places(master), run.name))
+        self.runs.finish(run.number, **{"cycle_dt": run.before.cycle_dt} | entered)
+
+    def start_over(self, master: DataFrame, *changes: Change) -> None:
+        """Replace whole tables by rows from outside the store. If this stops, it must be repeated before any other job."""
+        with Scratch(self.spark) as scratch:
+            self.finish(self.begin(scratch), master, *changes)
 
     def static_rows(self) -> DataFrame:
         """The four static tables as rows of ``table_name``, ``customer_name`` and ``entry``."""
@@ -118,9 +162,9 @@ class OptinStore:
 
     def adopt_log(self, rule_log: DataFrame) -> None:
         """Start from the rules that were accepted before this store existed."""
-        self.resume()
         headers = rule_log.select(*HEADER_COLUMNS).distinct()
-        self.journal.commit(Change(self.headers, headers), Change(self.rule_log, rule_log))
+        outdated = optin.unknown_places(self.applied_details.read())
+        self.start_over(outdated, Change(self.headers, headers), Change(self.rule_log, rule_log))
 
 
 class Validation(NamedTuple):
@@ -160,7 +204,7 @@ class Intake(NamedTuple):
 
     rules: DataFrame
     changes: list[Change]
-    findings: list[DataFrame]
+    findings: DataFrame
 
 
 def new_deliveries(bundle_files: DataFrame, store: OptinStore) -> DataFrame:
@@ -178,13 +222,15 @@ def take_in(
         store.spark, lambda: scratch.keep(archives.unpack_zipped_csv(deliveries)), lambda: scratch.keep(days)
     )
     members, load_days = archives.readable_members(unpacked), days.withColumnRenamed("file_name", "bundle")
-    verdicts, lines, errors = validate_files(members, static_rows, masters, store.rule_log.read(), scratch, load_days)
+    earlier_rules = store.rule_log.read_other_runs(run)
+    verdicts, lines, errors = validate_files(members, static_rows, masters, earlier_rules, scratch, load_days)
     accepted = verdicts.where("verdict = 'accepted'").withColumn("load_ts", F.col("snapshot_dt").cast("timestamp_ntz"))
     headers = rule_files.with_customer_id(accepted, masters)
     rules = scratch.keep(lines.drop("file_name").join(headers, list(FILE)).select(*column_names(RULE_SCHEMA)))
     ledger = rule_files.delivery_ledger(days, members, masters, processed=True)
     logged = {store.headers: headers, store.rule_log: rules, store.file_errors: errors, store.ledger: ledger}
-    findings = [archives.unreadable_archives(unpacked), _delivery_findings(ledger, verdicts)]
+    run_days = load_days.withColumnRenamed("snapshot_dt", "run_dt")
+    findings = _delivery_findings(*(rows.join(run_days, "bundle") for rows in (unpacked, ledger, verdicts)))
     return Intake(rules, [table.appended(rows, run) for table, rows in logged.items()], findings)
 
 
@@ -202,20 +248,27 @@ def load_rule_files(
 
     Only the new rules are expanded, unless the stored details lag behind the master and have to catch up.
     """
-    run, master = store.resume(), optin.master_of(agency_master, run_date)
-    deliveries = new_deliveries(bundle_files, store).withColumn("snapshot_dt", F.lit(run_date))
-    if store.fingerprints.is_written() and deliveries.isEmpty():
-        return
+    master = optin.master_of(agency_master, run_date)
     with Scratch(store.spark) as scratch:
+        run = store.begin(scratch)
+        deliveries = new_deliveries(bundle_files, store).withColumn("snapshot_dt", F.lit(run_date))
+        if store.vendor_list.partitions() and run.unsettled is None and deliveries.isEmpty():
+            return
+        earlier_rules = store.accepted_rules()
         intake, moves = run_together(
             store.spark,
-            lambda: take_in(deliveries, static_rows, master, store, run, scratch),
-            lambda: master_changes(store.rule_log.read(), master, store, scratch),
+            lambda: take_in(deliveries, static_rows, master, store, run.name, scratch),
+            lambda: master_changes(earlier_rules, master, store, run, scratch),
         )
-        state = apply_to_state(moves, intake.rules, store.rule_log.read(), master, store, run, scratch)
+        state = apply_to_state(moves, intake.rules, earlier_rules, master, store, run, scratch)
         offenders = find_offenders(store, settings.vendor_limit, state.list_change)
-        store.load_findings.record(union_all([*intake.findings, limit_findings(offenders, settings)]), run_date, run)
-        _commit([*intake.changes, *state.changes], state, offenders, store, settings.vendor_limit, write_extract)
+        over_limit = limit_findings(offenders.withColumn("run_dt", F.lit(run_date)), settings)
+        run_together(
+            store.spark,
+            lambda: store.load_findings.record(intake.findings.unionByName(over_limit), run_date, run.name),
+            lambda: write_together(*intake.changes, state.touched),
+        )
+        _publish(state, offenders, master, store, run, settings.vendor_limit, write_extract)
 
 
 def refresh(
@@ -231,38 +284,51 @@ def refresh(
 
     Returns whether anything changed; if not, those three tables are not written.
     """
-    run, master = store.resume(), optin.master_of(agency_master, run_date)
-    purge_refresh_history(store, run_date, settings)
+    master = optin.master_of(agency_master, run_date)
+    purge_refresh_history(store.refresh_history, run_date, settings)
 
     def report(offenders: DataFrame) -> None:
-        store.refresh_findings.record(limit_findings(offenders, settings), run_date)
+        store.refresh_findings.record(limit_findings(offenders.withColumn("run_dt", F.lit(run_date)), settings), run_date)
 
     with Scratch(store.spark) as scratch:
-        moves = master_changes(rule_log, master, store, scratch)
+        run = store.begin(scratch)
+        moves = master_changes(rule_log, master, store, run, scratch)
         if moves is None:
             report(find_offenders(store, settings.vendor_limit))
             return False
-        state = apply_to_state(moves, None, rule_log, master, store, run, scratch)
+        state, _ = run_together(
+            store.spark,
+            lambda: apply_to_state(moves, None, rule_log, master, store, run, scratch),
+            lambda: record_moves(moves.withColumn("refresh_dt", F.lit(run_date)), [run_date], store),
+        )
         offenders = find_offenders(store, settings.vendor_limit, state.list_change)
-        report(offenders)
-        history = recorded(moves.withColumn("refresh_dt", F.lit(run_date)), [run_date], store)
-        _commit([history, *state.changes], state, offenders, store, settings.vendor_limit, write_extract)
+        run_together(store.spark, lambda: report(offenders), state.touched.write)
+        _publish(state, offenders, master, store, run, settings.vendor_limit, write_extract)
     return True
 
 
-def master_changes(rule_log: DataFrame, master: DataFrame, store: OptinStore, scratch: Scratch) -> DataFrame | None:
-    """The ``optin.detail_changes`` that bring the stored details in line with ``master``; None if they are."""
-    wanted = optin.wanted_fingerprints(rule_log, master)
-    agencies = scratch.keep(optin.outdated_agencies(store.fingerprints.read(), wanted))
-    if not (buckets := store.vendor_list.partitions_of(agencies)):
+def master_changes(
+    rule_log: DataFrame, master: DataFrame, store: OptinStore, run: Run, scratch: Scratch
+) -> DataFrame | None:
+    """The ``optin.detail_changes`` that bring the stored details in line with ``master``; None if nothing is to do."""
+    moved = optin.moved_agencies(store.applied_masters.read_run(_run_name(run.number - 1)), master)
+    agencies = scratch.keep(_with_unsettled(moved, run))
+    if agencies.isEmpty():
         return None
-    return scratch.keep(optin.detail_changes(store.applied_details.read(buckets), rule_log, master, agencies))
+    changes = scratch.keep(optin.detail_changes(store.applied_details.of_agencies(agencies), rule_log, master, agencies))
+    return None if run.unsettled is None and changes.isEmpty() else changes
+
+
+def _with_unsettled(rows: DataFrame, run: Run) -> DataFrame:
+    agencies = rows.select(*optin.AGENCY)
+    return (agencies if run.unsettled is None else agencies.union(run.unsettled)).distinct()
 
 
 class NewState(NamedTuple):
-    """The ``changes`` to details, fingerprints and list, the one to the list by itself, and the whole new list."""
+    """The note of the ``touched`` agencies, the changes to details and list, and the whole new list."""
 
-    changes: list[Change]
+    touched: Change
+    detail_change: Change
     list_change: Change
     vendor_list: DataFrame
 
@@ -273,73 +339,66 @@ def apply_to_state(
     rule_log: DataFrame,
     master: DataFrame,
     store: OptinStore,
-    run: str,
+    run: Run,
     scratch: Scratch,
 ) -> NewState:
-    """Apply the ``master_changes`` and expand the ``new_rules``, which ``rule_log`` does not hold yet."""
+    """Apply the ``master_changes``, and then the ``new_rules``, which ``rule_log`` does not hold yet."""
     changes = empty_frame(store.spark, _CHANGE_SCHEMA) if moves is None else moves
-    if new_rules is not None:
-        expanded = scratch.keep(optin.expand_rules(new_rules, master))
-        changes, rule_log = changes.unionByName(expanded.withColumn("change", F.lit("add"))), rule_log.union(new_rules)
-    deletes, adds = (changes.where(F.col("change") == kind).drop("change") for kind in ("delete", "add"))
-    details, vendor_list, detail_key = store.applied_details, store.vendor_list, [*optin.RULE_ID, "agency_cd"]
-
-    def change_details() -> Change:
-        candidates = details.read(vendor_list.partitions_of(deletes), placed=True)
-        losing = details.partitions_of(candidates.join(deletes, detail_key, "left_semi"))
-        kept = details.read(losing, placed=True).join(deletes, detail_key, "left_anti").drop("bucket")
-        return Change(details, kept.unionByName(adds.withColumn("run", F.lit(run))), losing)
+    expanded = None if new_rules is None else scratch.keep(optin.expand_rules(new_rules, master))
+    if expanded is not None:
+        changes = changes.unionByName(expanded.withColumn("change", F.lit("add")))
+    deletes, adds = (changes.where(F.col("change") == kind) for kind in ("delete", "add"))
+    touched = _with_unsettled(changes, run)
 
     def change_list() -> Change:
-        buckets, agencies = vendor_list.partitions_of(changes), changes.select(*optin.AGENCY).distinct()
-        decided = optin.redecide(vendor_list.read(buckets), rule_log, master, agencies)
-        return Change(vendor_list, scratch.keep(decided), buckets)
+        buckets = store.vendor_list.partitions_of(touched)
+        rows = store.vendor_list.read(buckets)
+        if moves is not None:
+            rows = optin.redecide(rows, rule_log, master, _with_unsettled(moves, run))
+        return Change(store.vendor_list, scratch.keep(rows if expanded is None else optin.fold_in(rows, expanded)), buckets)
 
-    new_details, new_list = run_together(store.spark, change_details, change_list)
-    fingerprints = Change(store.fingerprints, optin.wanted_fingerprints(rule_log, master))
-    untouched = vendor_list.read(set(store.buckets) - set(new_list.partitions))
-    return NewState([new_details, fingerprints, new_list], new_list, new_list.rows.unionByName(untouched))
+    details, new_list = run_together(store.spark, lambda: store.applied_details.changed(deletes, adds, run.name), change_list)
+    whole_list = new_list.rows.unionByName(store.vendor_list.read(set(store.buckets) - set(new_list.partitions)))
+    return NewState(store.touched_agencies.appended(touched, run.name), details, new_list, whole_list)
 
 
 def find_offenders(store: OptinStore, limit: int, change: Change | None = None) -> DataFrame:
     """The agencies that are over ``limit`` in the stored list, or in the list as ``change`` will leave it.
 
-    If the last commit noted which buckets are over this limit, no other stored bucket is read.
+    If the last run entered which buckets are over this limit, no other stored bucket is read.
     """
-    check = store.journal.notes().get("limit_check", {})
-    is_current = (check.get("commit"), check.get("limit")) == (store.journal.resume() - 1, limit)
-    buckets = set(map(tuple, check["buckets"] if is_current else store.buckets))
+    last = store.runs.entry(store.runs.last())
+    buckets = set(zip(last.offending_buckets) if last.checked_limit == limit else store.buckets)
     if change is None:
         return optin.over_limit(store.vendor_list.read(buckets), limit)
     return optin.over_limit(change.rows.unionByName(store.vendor_list.read(buckets - set(change.partitions))), limit)
 
 
-def _commit(
-    changes: list[Change], state: NewState, offenders: DataFrame, store: OptinStore, limit: int, write_extract: bool
+def _publish(
+    state: NewState, offenders: DataFrame, master: DataFrame, store: OptinStore, run: Run, limit: int, write_extract: bool
 ) -> None:
-    """Commit with the extract under the given vendor limit, or without it. A blocked customer's last extract stays.
+    """Finish a run, with the extract under the given vendor limit or without it. A blocked customer's extract stays.
 
-    The journal notes the buckets of the ``offenders``, and the limit under which the extract is up to date. If
-    that still holds, only the touched buckets are written.
+    If the extract was up to date under this limit, only the touched buckets are written.
     """
+    changes = [state.detail_change, state.list_change]
     if write_extract:
-        is_current = store.journal.notes().get("extract_limit") == limit
+        is_current = run.before.extract_limit == limit and run.unsettled is None
         rows = state.list_change.rows if is_current else state.vendor_list
         buckets = state.list_change.partitions if is_current else store.buckets
         held = store.extract.read(buckets).join(offenders, "customer_id", "left_semi")
-        changes = [*changes, Change(store.extract, optin.vendor_extract(rows, limit).unionByName(held), buckets)]
-    check = {"commit": store.journal.resume(), "limit": limit, "buckets": store.vendor_list.partitions_of(offenders)}
-    store.journal.commit(*changes, extract_limit=limit if write_extract else None, limit_check=check)
+        changes.append(Change(store.extract, optin.vendor_extract(rows, limit).unionByName(held), buckets))
+    offending = [bucket for (bucket,) in store.vendor_list.partitions_of(offenders)]
+    extract_limit = limit if write_extract else None
+    store.finish(run, master, *changes, extract_limit=extract_limit, checked_limit=limit, offending_buckets=offending)
 
 
 def rebuild_state(rule_log: DataFrame, master: DataFrame, store: OptinStore) -> None:
     """Derive the applied details and the vendor list from the whole log and one day's master."""
-    store.resume()
-    store.journal.commit(
+    store.start_over(
+        master,
         Change(store.applied_details, optin.expand_rules(rule_log, master)),
-        Change(store.fingerprints, optin.wanted_fingerprints(rule_log, master)),
         Change(store.vendor_list, optin.current_list(rule_log, master)),
-        extract_limit=None,
     )
 
 
@@ -352,26 +411,27 @@ def publish_extract(vendor_list: DataFrame, store: OptinStore, *, enabled: bool
     return store.extract.read()
 
 
-def recorded(moves: DataFrame, days: Collection[date], store: OptinStore) -> Change:
-    """The change that adds ``moves``, each with its ``refresh_dt`` among ``days``, to the refresh history."""
-    return Change(store.refresh_history, store.refresh_history.read_days(days).unionByName(moves), [])
+def record_moves(moves: DataFrame, days: Collection[date], store: OptinStore) -> None:
+    """Add ``moves``, each with its ``refresh_dt`` among ``days``, to the refresh history, unless it has them."""
+    store.refresh_history.replace_days(store.refresh_history.read_days(days).unionByName(moves).distinct())
 
 
-def purge_refresh_history(store: OptinStore, run_date: date, settings: OptinSettings) -> None:
-    """Empty the days of the refresh history that are past the retention."""
-    history = store.refresh_history
-    old_rows = history.read().where(F.col("refresh_dt") < run_date - timedelta(settings.history_days))
-    if expired := distinct_days(old_rows, "refresh_dt"):
-        history.replace_days(empty_frame(store.spark, history.schema), expired)
+def purge_refresh_history(history: DayTable, run_date: date, settings: OptinSettings) -> None:
+    """Empty the days of a refresh history that are past the retention."""
+    cutoff = run_date - timedelta(settings.history_days)
+    if any(day < cutoff for day in history.days()):
+        history.delete(F.col("refresh_dt") < cutoff)
 
 
-def _delivery_findings(ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _delivery_findings(unpacked: DataFrame, ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """What is wrong with deliveries and their files, each finding with the ``run_dt`` that took its delivery."""
     strangers = as_findings(
         ledger.where(F.isnull("member") & (F.col("customer_id") == 0)),
         "unknown_customer",
         WARNING,
         subject=F.col("bundle"),
         detail="the agency master has no customer of this name",
+        keep=["run_dt"],
     )
     rejected = as_findings(
         verdicts.where(F.col("verdict") != "accepted"),
@@ -380,12 +440,13 @@ def _delivery_findings(ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
         subject=archives.member_path(),
         detail=F.col("verdict"),
         occurrences=F.greatest("error_count", F.lit(1)),
+        keep=["run_dt"],
     )
-    return strangers.unionByName(rejected)
+    return union_all([archives.unreadable_archives(unpacked, keep=["run_dt"]), strangers, rejected])
 
 
 def limit_findings(offenders: DataFrame, settings: OptinSettings) -> DataFrame:
-    """One error for each agency that is over the vendor limit."""
+    """One error for each agency and ``run_dt`` on which it is over the vendor limit."""
     return as_findings(
         offenders,
         "too_many_vendors",
@@ -393,4 +454,5 @@ def limit_findings(offenders: DataFrame, settings: OptinSettings) -> DataFrame:
         subject=F.format_string("customer %d, agency %s", "customer_id", "agency_cd"),
         detail=f"more than {settings.vendor_limit} vendors block the customer's extract",
         occurrences=F.col("vendor_count"),
+        keep=["run_dt"],
     )

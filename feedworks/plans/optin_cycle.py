@@ -2,7 +2,7 @@
 
 The days of a period are not run one after another. Every delivery is judged by the master of its own day,
 and each day's list is derived in the same plan, so catching up a month costs about as many steps as a day.
-The stored tables end as the single days would have left them.
+The stored tables and the findings end as the single days would have left them.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.frames import union_all
 from feedworks.operators import listing_periods, optin, rule_files
 from feedworks.operators.joins import broadcast_if_small
 from feedworks.operators.ordering import distinct_days
@@ -20,9 +19,9 @@ from feedworks.plans import optin as jobs
 from feedworks.plans.optin import OptinSettings, OptinStore
 from feedworks.scratch import Scratch
 from feedworks.session import run_together
-from feedworks.sinks.tables import Change
+from feedworks.sinks.tables import Change, write_together
 
-DAYS_PER_COMMIT = 31
+DAYS_PER_RUN = 31
 _OPEN_PERIODS = [("none",)]
 
 
@@ -40,18 +39,17 @@ def run_cycle(
     A day loads the deliveries that were complete by its end, follows that day's master, and sends the extract
     of every customer whom the vendor limit does not block.
     """
-    store.resume()
-    finished = store.journal.notes().get("cycle_dt")
+    finished = store.runs.entry(store.runs.last()).cycle_dt
     in_period = agency_master.where(f"snapshot_dt BETWEEN DATE '{first}' AND DATE '{last}'")
     unfinished = in_period.where(f"snapshot_dt > DATE '{finished}'") if finished else in_period
     days = sorted(distinct_days(unfinished, "snapshot_dt"))
-    for start in range(0, len(days), DAYS_PER_COMMIT):
-        group = days[start : start + DAYS_PER_COMMIT]
+    for start in range(0, len(days), DAYS_PER_RUN):
+        group = days[start : start + DAYS_PER_RUN]
         masters = agency_master.where(F.col("snapshot_dt").between(group[0], group[-1]))
         with Scratch(store.spark) as scratch:
             _run_days(bundle_files, static_rows, masters, store, group, settings, scratch)
     if days or finished:
-        jobs.purge_refresh_history(store, days[-1] if days else date.fromisoformat(finished), settings)
+        jobs.purge_refresh_history(store.refresh_history, days[-1] if days else finished, settings)
     return days
 
 
@@ -64,45 +62,56 @@ def _run_days(
     settings: OptinSettings,
     scratch: Scratch,
 ) -> None:
-    run, earlier_rules = store.resume(), store.rule_log.read()
+    run, earlier_rules = store.begin(scratch), store.accepted_rules()
     first_master, last_master = optin.master_of(masters, days[0]), optin.master_of(masters, days[-1])
     deliveries = rule_files.with_load_day(jobs.new_deliveries(bundle_files, store), bundle_files, days)
     intake, first_moves = run_together(
         store.spark,
-        lambda: jobs.take_in(deliveries, static_rows, masters, store, run, scratch),
-        lambda: jobs.master_changes(earlier_rules, first_master, store, scratch),
+        lambda: jobs.take_in(deliveries, static_rows, masters, store, run.name, scratch),
+        lambda: jobs.master_changes(earlier_rules, first_master, store, run, scratch),
     )
     rule_log = earlier_rules.union(intake.rules)
     load_days = intake.rules.select("file_id", F.col("load_ts").cast("date").alias("load_dt")).distinct()
 
     def final_state() -> jobs.NewState:
-        moves = first_moves if len(days) == 1 else jobs.master_changes(earlier_rules, last_master, store, scratch)
+        moves = first_moves if len(days) == 1 else jobs.master_changes(earlier_rules, last_master, store, run, scratch)
         return jobs.apply_to_state(moves, intake.rules, earlier_rules, last_master, store, run, scratch)
 
     state, lists = run_together(
         store.spark, final_state, lambda: scratch.keep(listing_periods.daily_lists(rule_log, load_days, masters))
     )
     offenders = scratch.keep(listing_periods.daily_offenders(lists, settings.vendor_limit))
-    worst = offenders.groupBy(*optin.AGENCY).agg(F.max("vendor_count").alias("vendor_count"))
-    store.load_findings.record(union_all([*intake.findings, jobs.limit_findings(worst, settings)]), days[-1], run)
+    over_limit = jobs.limit_findings(offenders.withColumnRenamed("snapshot_dt", "run_dt"), settings)
 
     # A rule is expanded with the master of its own day, so only later masters move it.
     moves = optin.membership_delta(rule_log, masters).join(load_days, "file_id", "left")
     moves = moves.where("load_dt IS NULL OR load_dt < snapshot_dt").drop("load_dt")
-    if first_moves is not None:
+    # An attempt that got as far as changing details has recorded the first day's moves already.
+    if first_moves is not None and run.unsettled is None:
         moves = moves.unionByName(first_moves.withColumn("snapshot_dt", F.lit(days[0])))
-    store.journal.commit(
-        *intake.changes,
-        *state.changes,
-        jobs.recorded(moves.withColumnRenamed("snapshot_dt", "refresh_dt"), days, store),
-        *_sent(lists, offenders, store, days, run, settings),
-        cycle_dt=days[-1].isoformat(),
-        extract_limit=settings.vendor_limit,
+    sent, *_ = run_together(
+        store.spark,
+        lambda: _sent(lists, offenders, store, days, f"after-{run.before.cycle_dt or date.min}", settings),
+        lambda: store.load_findings.record(intake.findings.unionByName(over_limit), days[-1], run.name),
+        lambda: jobs.record_moves(moves.withColumnRenamed("snapshot_dt", "refresh_dt"), days, store),
     )
+    write_together(*intake.changes, state.touched)
+    changes = state.detail_change, state.list_change, *sent
+    store.finish(run, last_master, *changes, cycle_dt=days[-1], extract_limit=settings.vendor_limit)
+
+
+def _open_periods(store: OptinStore, stretch: str) -> DataFrame:
+    """The periods that were open before a ``stretch`` of days. Every attempt at it starts from the same copy of them."""
+    if not (store.prior_periods.has_run(stretch) and store.prior_periods.is_written()):
+        # An empty row makes sure that there is a copy even if no period is open.
+        nothing = store.spark.range(0, 1, numPartitions=1).drop("id")
+        rows = store.periods.read(_OPEN_PERIODS).unionByName(nothing, allowMissingColumns=True)
+        store.prior_periods.replace(rows.withColumn("run", F.lit(stretch)))
+    return store.prior_periods.read_run(stretch).where("from_dt IS NOT NULL")
 
 
 def _sent(
-    lists: DataFrame, offenders: DataFrame, store: OptinStore, days: list[date], run: str, settings: OptinSettings
+    lists: DataFrame, offenders: DataFrame, store: OptinStore, days: list[date], stretch: str, settings: OptinSettings
 ) -> list[Change]:
     """The listing periods, and each customer's extract of the last day on which it was not blocked."""
     blocked = broadcast_if_small(listing_periods.sending_days(offenders, days))
@@ -110,11 +119,11 @@ def _sent(
     flagged = lists.join(blocked, "customer_id", "left").withColumns(
         {"is_sent": F.array_contains(open_days, F.col("snapshot_dt")), "last_sent_dt": F.array_max(open_days)}
     )
-    periods = listing_periods.continue_periods(store.periods.read(_OPEN_PERIODS), flagged, days)
-    closed_by = F.when(F.isnull("to_dt"), "none").otherwise(run)
+    periods = listing_periods.continue_periods(_open_periods(store, stretch), flagged, days)
+    closed_by = F.when(F.isnull("to_dt"), "none").otherwise(stretch)
     extract = optin.vendor_extract(flagged.where("snapshot_dt = last_sent_dt"), settings.vendor_limit)
     held = store.extract.read().join(blocked.where("size(open_days) = 0"), "customer_id", "left_semi")
     return [
-        Change(store.periods, periods.withColumn("closed_by", closed_by), _OPEN_PERIODS),
-        Change(store.extract, extract.unionByName(held)),
+        Change(store.periods, periods.withColumn("closed_by", closed_by), [*_OPEN_PERIODS, (stretch,)]),
+        Change(store.extract, extract.unionByName(held), store.buckets),
     ]

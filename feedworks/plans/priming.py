@@ -17,7 +17,7 @@ from feedworks.plans.optin import OptinStore
 from feedworks.plans.reseller_extract import ExtractRecords
 from feedworks.scratch import Scratch
 from feedworks.session import run_together
-from feedworks.sinks.tables import Change, Log, Table
+from feedworks.sinks.tables import Change, Log, Table, write_together
 from feedworks.sources.archives import member_path
 from feedworks.sources.delimited import BAD_LINE_SCHEMA, detect_types, parse_plain
 from feedworks.sources.files import read_strict_csv
@@ -52,14 +52,14 @@ def prime_dimensions(members: DataFrame, store: HistoryStore, run_date: date, *,
 
     With ``tidy``, no open creative starts before its campaign, and repeated rows are stored once.
     """
-    store.resume()
+    store.forget_stopped_replay()
     rows, bad_lines = history.parse_history_files(members)
     if tidy:
         rows = history.align_open_creatives(rows).distinct()
     with Scratch(store.spark) as scratch:
         run_together(
             store.spark,
-            lambda: store.upkeep.commit(*store.replaced_by(scratch.keep(rows, partition_by="dimension"))),
+            lambda: write_together(*store.replaced_by(scratch.keep(rows, partition_by="dimension"))),
             lambda: store.quarantine.append(bad_lines, RUN),
         )
     set_aside = bad_line_findings(store.quarantine.read_run(RUN), member_path())
@@ -87,33 +87,34 @@ def prime_optin_state(folder: str, store: OptinStore, line_end: str = "\n") -> N
     The tables only make sense together, so all files are read before any table is replaced. A malformed
     row fails the load and leaves all four as they were.
     """
-    store.resume()
-    files = {
-        table: read_strict_csv(store.spark, f"{folder}/{table.name}", table.schema, line_end)
-        for table in store.state_tables
-    }
-    files[store.fingerprints] = optin.detail_fingerprints(files[store.applied_details])
-    store.journal.commit(*(Change(table, rows) for table, rows in files.items()), extract_limit=None)
+    with Scratch(store.spark) as scratch:
+
+        def read(table: Table) -> DataFrame:
+            return scratch.keep(read_strict_csv(store.spark, f"{folder}/{table.name}", table.schema, line_end))
+
+        tables = store.state_tables
+        rows = dict(zip(tables, run_together(store.spark, *(partial(read, table) for table in tables)), strict=True))
+        listed = union_all(rows[table].select(*optin.AGENCY) for table in (store.applied_details, store.vendor_list))
+        store.start_over(optin.unknown_places(listed), *(Change(table, rows[table]) for table in tables))
 
 
 def append_audit_history(landing: DataFrame, warehouse: str, run_date: date, run: str = RUN) -> Table:
     """Append an older system's record of sent extracts to the extract audit, once per ``run`` name."""
     records = ExtractRecords(landing.sparkSession, warehouse)
-    records.journal.resume()
-    audit, handovers = records.audit, records.journal.notes().get("handovers", [])
-    if run in handovers:
+    audit = records.audit
+    if audit.has_run(run):
         return audit
     quarantine = Log(records.spark, f"{warehouse}/resellers/audit_quarantine", BAD_LINE_SCHEMA)
     rows, bad_lines = parse_plain(file_at(landing, AUDIT_HISTORY_PATH), _AUDIT_HISTORY_COLUMNS)
     quarantine.append(bad_lines, run)
-    extended = audit.read().unionByName(rows.select(*_AUDIT_HISTORY_COLUMNS), allowMissingColumns=True)
+    rows = audit.read([]).unionByName(rows.select(*_AUDIT_HISTORY_COLUMNS), allowMissingColumns=True)
     found = [
         _row_count(rows, "rows_loaded", audit),
-        _row_count(extended, "rows_in_table", audit),
+        _row_count(audit.read().union(rows), "rows_in_table", audit),
         bad_line_findings(quarantine.read_run(run), F.lit(AUDIT_HISTORY_PATH)),
     ]
     records.findings.record(union_all(found), run_date, run)
-    records.journal.commit(Change(audit, extended), handovers=[*handovers, run])
+    audit.appended(rows, run).write()
     return audit
 
 

@@ -22,14 +22,13 @@ from feedworks.plans.event_load import FactStore
 from feedworks.scratch import Scratch
 from feedworks.session import run_together
 from feedworks.sinks.extracts import write_extracts
-from feedworks.sinks.journal import Journal
-from feedworks.sinks.tables import Change, DayTable, FindingsLog, Table
+from feedworks.sinks.tables import DayTable, FindingsLog, Log, RunLedger, Table
 from feedworks.sources.tables import read_staged, read_table
 
 _AUDIT_SCHEMA = """
     reseller_name string, job_run_ts timestamp_ntz, file_name string, row_count bigint,
     impressions bigint, clicks bigint"""
-_SENT_SCHEMA = "reseller_name string, transaction_dt date, run_dt date, impression_difference bigint"
+_SENT_SCHEMA = "transaction_dt date, run_dt date, impression_difference bigint"
 _CAMPAIGN_SCHEMA = """
     insertion_order_name string, owning_advertiser_cd string, reseller_name string, campaign_id bigint,
     campaign_name string"""
@@ -69,8 +68,6 @@ class ResellerInputs:
     ) -> ResellerInputs:
         """Take what the event and dimension loads have stored, and only the agencies from the input tables."""
         facts, dimensions = FactStore(spark, warehouse), HistoryStore(spark, warehouse)
-        facts.resume()
-        dimensions.resume()
         return cls(
             facts.read_fact(),
             dimensions.tables[INSERTION_ORDER].read(),
@@ -78,7 +75,7 @@ class ResellerInputs:
             read_table(spark, folder, "agency_master"),
             reseller.agency_profiles(read_staged(spark, folder, "profiles")),
             master_date,
-            facts.audit.read(),
+            facts.audit.read().where(F.col("load_id") <= facts.loads.last()),
         )
 
     def audited_days(self) -> DataFrame | None:
@@ -98,14 +95,12 @@ class ResellerInputs:
 
 
 class ExtractRecords:
-    """The records that all resellers share: the ``audit``, which is purged, and the ``sent_days``, which are not."""
+    """The records that all resellers share: the ``audit``, which is purged, and the ``findings``."""
 
     def __init__(self, spark: SparkSession, warehouse: str) -> None:
         root = f"{warehouse}/resellers"
         self.spark = spark
-        self.audit = Table(spark, f"{root}/extract_audit", _AUDIT_SCHEMA)
-        self.sent_days = Table(spark, f"{root}/sent_days", _SENT_SCHEMA)
-        self.journal = Journal(spark, f"{root}/journal", [self.audit, self.sent_days])
+        self.audit = Log(spark, f"{root}/extract_audit", _AUDIT_SCHEMA)
         self.findings = FindingsLog(spark, warehouse, "reseller_extract")
 
 
@@ -120,6 +115,7 @@ class ResellerStore(ExtractRecords):
         self.reseller_name = reseller_name
         self.campaigns = Table(spark, f"{root}/campaigns", _CAMPAIGN_SCHEMA)
         self.sent_rows = DayTable(spark, f"{root}/sent_rows", _EXTRACT_SCHEMA, "transaction_dt")
+        self.sent_days = RunLedger(spark, f"{root}/sent_days", _SENT_SCHEMA)
         self.outbox = f"{root}/outbox"
 
     def refill_campaigns(self, order_history: DataFrame, campaign_history: DataFrame) -> DataFrame:
@@ -129,19 +125,18 @@ class ResellerStore(ExtractRecords):
 
     def sent(self) -> DataFrame:
         """The dates that the reseller has been sent, with their ``run_dt`` and ``impression_difference``."""
-        return self.sent_days.read().where(F.col("reseller_name") == self.reseller_name).drop("reseller_name")
+        return self.sent_days.read_other_runs(str(self.sent_days.last() + 1))
 
     def record_extracts(self, rows: DataFrame, run_date: date, audited_days: DataFrame | None = None) -> None:
-        """Mark the dates of ``rows`` as sent, audit their extracts and purge the old audit rows, all together."""
-        days = rows.select("transaction_dt").distinct()
-        if audited_days is not None:
+        """Audit the extracts of ``rows`` and purge the old audit rows. Then mark their dates as sent."""
+        number, days = self.sent_days.last() + 1, rows.select("transaction_dt").distinct()
+        self.audit.append(reseller.audit_entries(rows, self.reseller_name), f"{self.slug}-{number}")
+        self.audit.delete(reseller.is_expired_audit(run_date))
+        if audited_days is None:
+            days = days.withColumn("impression_difference", F.lit(None))
+        else:
             days = days.join(audited_days, "transaction_dt")
-        sent = days.withColumns({"reseller_name": F.lit(self.reseller_name), "run_dt": F.lit(run_date)})
-        audit = self.audit.read().unionByName(reseller.audit_entries(rows, self.reseller_name))
-        self.journal.commit(
-            Change(self.audit, reseller.unexpired_audit(audit, run_date).hint("rebalance")),
-            Change(self.sent_days, self.sent_days.read().unionByName(sent, allowMissingColumns=True).hint("rebalance")),
-        )
+        self.sent_days.append(days.withColumn("run_dt", F.lit(run_date)), str(number))
 
 
 def send_extracts(
@@ -153,7 +148,6 @@ def send_extracts(
     audit shows is sent as well. A date that is not loaded, or has no rows for the reseller, is refused and
     reported. A stale agency source only warns. Dates are marked as sent last, and then never sent again.
     """
-    store.journal.resume()
     first_run, audited = since or run_date, inputs.audited_days()
     offsets = range((run_date - first_run).days + 1)
     due = {first_run + timedelta(offset - reseller.EXTRACT_DELAY_DAYS) for offset in offsets}

@@ -15,12 +15,12 @@ from feedworks import filesystem
 from feedworks.findings import ERROR, WARNING, as_findings
 from feedworks.frames import union_all, values_frame
 from feedworks.operators import shopping
+from feedworks.operators.ordering import distinct_days
 from feedworks.operators.shopping import ShoppingLookups
 from feedworks.scratch import Scratch
 from feedworks.session import run_together
 from feedworks.sinks.extracts import replace_extracts, write_empty_extracts, write_extracts
-from feedworks.sinks.journal import Journal
-from feedworks.sinks.tables import Change, DayTable, FindingsLog, Table
+from feedworks.sinks.tables import DayTable, FindingsLog, RunLedger
 
 # Without this lookup nobody is subscribed, and a day would pass as finished with nothing sent.
 _ESSENTIAL_LOOKUP = "carrier_config"
@@ -49,9 +49,8 @@ class ShoppingStore:
         self.feeds = {
             kind: DayTable(spark, f"{root}/{kind}_feed", schema, "shop_dt") for kind, schema in _FEED_SCHEMAS.items()
         }
-        self.extract_log = Table(spark, f"{root}/extract_log", _LOG_SCHEMA)
-        self.finished_days = Table(spark, f"{root}/finished_days", "shop_dt date")
-        self.journal = Journal(spark, f"{root}/journal", [self.extract_log, self.finished_days])
+        self.extract_log = DayTable(spark, f"{root}/extract_log", _LOG_SCHEMA, "shop_dt")
+        self.finished_days = RunLedger(spark, f"{root}/finished_days", "shop_dt date")
         self.outbox = f"{root}/outbox"
         self.findings = FindingsLog(spark, warehouse, "shopping_feed")
         self._release = f"{environment}_{version}"
@@ -78,8 +77,8 @@ def publish_days(
     Days are marked finished last, and finished days are skipped unless ``redo`` is set. Publishing a
     day again replaces its rows and all its extracts, which lie in ``outbox/<kind>/day=<date>``.
     """
-    store.journal.resume()
-    finished = [] if redo else [row.shop_dt for row in store.finished_days.read().collect()]
+    run = str(store.finished_days.last() + 1)
+    finished = set() if redo else distinct_days(store.finished_days.read_other_runs(run), "shop_dt")
     unfinished = in_period(first, last, without=finished)
     readiness, empty_lookups = run_together(
         store.spark,
@@ -104,12 +103,8 @@ def publish_days(
             lambda: publish("response", shopping.response_feed(requests, responses, lookups)),
             report,
         )
-        other_days = store.extract_log.read().where(~F.col("shop_dt").isin(days))
-        now_finished = store.finished_days.read().union(values_frame(store.spark, days, "shop_dt", "date"))
-        store.journal.commit(
-            Change(store.extract_log, union_all([other_days, *extracts]).hint("rebalance")),
-            Change(store.finished_days, now_finished.distinct()),
-        )
+        store.extract_log.replace_days(union_all(extracts), days)
+    store.finished_days.append(values_frame(store.spark, days, "shop_dt", "date"), run)
     return days
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.operators import audit, facts, quality
-from feedworks.plans.event_load import EventInputs, FactStore, backfill, correct_city_codes, load_events
+from feedworks.plans.event_load import EventInputs, FactStore, backfill, load_events
+from feedworks.plans.fact_repair import correct_city_codes
 from feedworks.queries import RUN_DATE
 from feedworks.scratch import Scratch, new_warehouse
 from feedworks.sources.lookups import read_lookup

@@ -1,6 +1,8 @@
 """The warehouse's tables. They are ordinary Parquet, which ``spark.read.parquet(path)`` reads as it is.
 
-Each table expects one writer at a time.
+All writes are Spark's overwrite. Partitions are replaced by its dynamic mode, which keeps the old files until
+the new ones are complete, so their new rows may be made from their old ones. There are no transactions: a job
+makes each write repeatable, and enters itself in a ``RunLedger`` last. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,10 +21,14 @@ from feedworks import filesystem
 from feedworks.findings import FINDING_SCHEMA
 from feedworks.frames import column_names, empty_frame
 from feedworks.operators.joins import upsert
+from feedworks.session import run_together
 
 # The values of a table's partition columns, or of the first few: dates, numbers or plain names.
 Partition = Sequence[object]
 
+# Parquet skips by page, so this many rows are read at least to find one value of a lookup column.
+_LOOKUP_PAGE_ROWS = 1000
+
 
 class Change(NamedTuple):
     """The new ``rows`` of a table: for all of it, or for the ``partitions`` named and those that the rows lie in."""
@@ -31,19 +37,39 @@ class Change(NamedTuple):
     rows: DataFrame
     partitions: Collection[Partition] | None = None
 
+    def write(self) -> None:
+        """Make the change."""
+        self.table.replace(self.rows, self.partitions)
+
+
+def write_together(*changes: Change) -> None:
+    """Make changes side by side. None may read a partition that another one replaces."""
+    if changes:
+        run_together(changes[0].table.spark, *(change.write for change in changes))
+
 
 class Table:
     """A table that is replaced whole or by partition. Without a declared ``schema`` it has that of its files.
 
     ``partition_by`` maps each partition column to the SQL that gives its value for rows that lack it. A
     partition column that is not in the schema only says where a row lies, and is not read unless asked for.
+    Nor are the ``bookkeeping`` columns, by which a repeated run knows its own rows. Files are sorted by the
+    ``lookup_column`` and have Bloom filters on it, so that a filter on its values skips most of them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | None = None, partition_by: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        partition_by: Mapping[str, str] | None = None,
+        *,
+        bookkeeping: Sequence[str] = (),
+        lookup_column: str | None = None,
     ) -> None:
         self.spark, self.path, self.schema, self.partition_by = spark, path, schema, dict(partition_by or {})
         self.name = path.rpartition("/")[2]
+        self._bookkeeping, self._lookup_column = bookkeeping, lookup_column
 
     def is_written(self) -> bool:
         """Tell whether the table has been replaced whole, and that write has finished."""
@@ -79,25 +105,35 @@ class Table:
             rows = reader.parquet(*folders).selectExpr(*self._stored_schema.names)
         else:
             rows = self._placed(empty_frame(self.spark, self.schema))
-        return rows if placed else rows.drop(*self.partition_by.keys() - column_names(self.schema or ""))
+        unread = {*self._bookkeeping, *self.partition_by.keys() - column_names(self.schema or "")}
+        return rows if placed else rows.drop(*unread)
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
-        """Write a ``Change`` at once. Rows that are made from the table itself must go through a ``Journal``."""
+        """Make a ``Change``. Only rows that replace ``partitions``, be they none, may be made from the table itself."""
         old_files = {folder: filesystem.list_names(self.spark, folder) for folder in map(self.folder, partitions or ())}
         rows = self._conformed(rows)
         if self.partition_by:
             # Every task would write a file for every partition. This merges small ones and splits large ones.
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.option("partitionOverwriteMode", "static" if partitions is None else "dynamic")
-        writer.partitionBy(*self.partition_by).mode("overwrite").parquet(self.path)
+        options = {"partitionOverwriteMode": "static" if partitions is None else "dynamic"}
+        if self._lookup_column:
+            rows = rows.sortWithinPartitions(*self.partition_by, self._lookup_column)
+            options[f"parquet.bloom.filter.enabled#{self._lookup_column}"] = True
+            options |= {"parquet.bloom.filter.adaptive.enabled": True, "parquet.page.row.count.limit": _LOOKUP_PAGE_ROWS}
+        rows.write.options(**options).partitionBy(*self.partition_by).mode("overwrite").parquet(self.path)
         for folder, files in old_files.items():
             if files and filesystem.list_names(self.spark, folder) == files:
                 rows.limit(0).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
 
     def upserted(self, rows: DataFrame, key: Sequence[str]) -> Change:
         """The change that puts ``rows`` in place of those with their ``key``, which must decide the partition."""
-        partitions = self.partitions_of(rows) if self.partition_by else None
-        return Change(self, upsert(self.read() if partitions is None else self.read(partitions), rows, key), partitions)
+        partitions = self.partitions_of(rows)
+        return Change(self, upsert(self.read(partitions, placed=True), self._placed(rows), key), partitions)
+
+    def delete(self, condition: Column) -> None:
+        """Remove the rows that meet ``condition`` for good. Only the partitions that hold any are rewritten."""
+        if partitions := self.partitions_of(self.read(placed=True).where(condition)):
+            self.replace(self.read(partitions, placed=True).where(~condition.eqNullSafe(True)), partitions)
 
     @cached_property
     def _stored_schema(self) -> StructType:
@@ -142,6 +178,10 @@ class Log(Table):
         """The rows that one run wrote."""
         return self.read([(run,)])
 
+    def read_other_runs(self, run: str) -> DataFrame:
+        """All rows but those of one run, which may be unfinished."""
+        return self.read(placed=True).where(F.col("run") != run).drop("run")
+
     def has_run(self, run: str) -> bool:
         """Tell whether a run of this name has written to the table."""
         return filesystem.exists(self.spark, self.folder((run,)))
@@ -157,6 +197,27 @@ class Log(Table):
         return Change(self, rows.withColumn("run", F.lit(run)), [(run,)])
 
 
+class RunLedger(Log):
+    """The finished runs of a job, numbered from 1. Until a run is entered, every attempt at it has the same number."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str = "run_dt date") -> None:
+        super().__init__(spark, path, schema)
+
+    def last(self) -> int:
+        """The number of the last finished run, or 0."""
+        begun = max((int(number) for (number,) in self.partitions()), default=0)
+        return begun if Table(self.spark, self.folder((begun,))).is_written() else max(begun - 1, 0)
+
+    def entry(self, number: int) -> Row:
+        """What a run entered. All values are null for one that has not finished."""
+        return self.read_run(str(number)).first() or Row(**dict.fromkeys(column_names(self.schema)))
+
+    def finish(self, number: int, **values: object) -> None:
+        """Enter a run with one row. Columns without a value are null."""
+        columns = (F.lit(values.get(name)).alias(name) for name in column_names(self.schema))
+        self.append(self.spark.range(0, 1, numPartitions=1).select(*columns), str(number))
+
+
 class FindingsLog(Log):
     """What one job has reported, run by run. It lies at ``findings/<job>`` in the warehouse."""
 
@@ -164,8 +225,9 @@ class FindingsLog(Log):
         super().__init__(spark, f"{warehouse}/findings/{job}", f"job string, run_dt date, {FINDING_SCHEMA}")
 
     def record(self, findings: DataFrame, run_date: date, run: str | None = None) -> None:
-        """Store a run's findings. Unless it is given a name, a run goes by its date."""
-        stamped = findings.withColumns({"job": F.lit(self.name), "run_dt": F.lit(run_date)})
+        """Store a run's findings under its date, unless they have their own ``run_dt``. That date is its default name."""
+        run_dt = F.col("run_dt") if "run_dt" in findings.columns else F.lit(run_date)
+        stamped = findings.withColumns({"job": F.lit(self.name), "run_dt": run_dt})
         self.append(stamped.hint("rebalance"), run or run_date.isoformat())
 
 

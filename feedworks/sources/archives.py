@@ -14,7 +14,7 @@ import sys
 import tarfile
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import IO
 
@@ -91,10 +91,10 @@ def readable_members(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("fault").isNull()).drop("fault")
 
 
-def unreadable_archives(unpacked: DataFrame) -> DataFrame:
+def unreadable_archives(unpacked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One finding for each archive that could not be read."""
     damaged = unpacked.where(F.col("fault").isNotNull())
-    return as_findings(damaged, "unreadable_archive", ERROR, subject=F.col("bundle"), detail=F.col("fault"))
+    return as_findings(damaged, "unreadable_archive", ERROR, subject=F.col("bundle"), detail=F.col("fault"), keep=keep)
 
 
 def member_path() -> Column:

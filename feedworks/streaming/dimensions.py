@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedworks.operators import history, snapshots
-from feedworks.plans.history_tables import HistoryTables
+from feedworks.plans.history_tables import BY_SNAPSHOT_YEAR, HistoryTables
 from feedworks.scratch import Scratch
-from feedworks.sinks.tables import Change, Log, Table
+from feedworks.sinks.tables import Change, Log, Table, write_together
 from feedworks.sources.archives import MEMBER_SCHEMA
 from feedworks.streaming import runner
 
 _BUNDLE_SCHEMA = """
     bundle string, source_cd string, stamp bigint, snapshot_dt date, missing_members int, sidecar_faults int,
-    verdict string, kept_in array<string>"""
+    verdict string, kept_in array<string>, written_by string, was_applied boolean"""
 
 
 class ContinuousHistory(runner.StreamJob):
@@ -31,32 +29,34 @@ class ContinuousHistory(runner.StreamJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.table = HistoryTables(spark, f"{root}/history")
         self.members = Log(spark, f"{root}/members", f"stamp bigint, {MEMBER_SCHEMA}")
-        self.bundles = Table(spark, f"{root}/bundles", _BUNDLE_SCHEMA)
-        super().__init__(spark, root, [*self.table.tables.values(), self.bundles])
+        self.bundles = Table(spark, f"{root}/bundles", _BUNDLE_SCHEMA, BY_SNAPSHOT_YEAR)
+        super().__init__(spark, root)
 
     def start(self, members: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of unpacked snapshot members."""
         return runner.start(snapshots.identify_bundles(members), self.apply_batch, self.root, every=every)
 
-    def _store(self, rows: DataFrame, run: str, scratch: Scratch) -> DataFrame:
-        self.members.append(rows, run)
-        return self.members.read_run(run)
+    def _store(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
+        self.members.append(rows, runner.batch_name(batch_id))
+        return self.members.read_run(runner.batch_name(batch_id))
 
-    def _changes(self, rows: DataFrame, run: str, scratch: Scratch) -> Iterable[Change]:
+    def _apply(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        run = runner.batch_name(batch_id)
         marked = scratch.keep(history.mark_replay(self._verdicts(rows, run)))
-        yield Change(self.bundles, marked)
+        changes = [Change(self.bundles, marked.withColumn("written_by", F.lit(run)), [])]
         if replay := history.plan_replay(marked):
             sightings = replay.rows(self.members.read_run, scratch)
-            yield from self.table.replayed(replay, sightings, run, scratch, align=False).changes
+            changes += self.table.replayed(replay, sightings, run, scratch, align=False).changes
+        write_together(*changes)
 
     def _verdicts(self, arrived: DataFrame, run: str) -> DataFrame:
         """Every bundle seen, with its verdict now and whether it ``was_applied`` before this batch."""
         known, touched = self.bundles.read(), arrived.select("bundle").distinct()
         earlier_runs = known.join(touched, "bundle").select(F.explode("kept_in")).distinct().collect()
-        members = self.members.read([*earlier_runs, (run,)], placed=True).join(touched, "bundle", "left_semi")
+        members = self.members.read({*earlier_runs, (run,)}, placed=True).join(touched, "bundle", "left_semi")
         kept_in = members.groupBy("bundle").agg(F.collect_set("run").alias("kept_in"))
         rechecked = snapshots.identify_bundles(snapshots.bundle_faults(members)).join(kept_in, "bundle")
-        unchanged = known.drop("verdict").join(touched, "bundle", "left_anti")
-        applied = known.select("bundle", (F.col("verdict") == "accepted").alias("was_applied"))
+        unchanged = known.drop("verdict", "written_by", "was_applied").join(touched, "bundle", "left_anti")
+        applied = known.selectExpr("bundle", f"if(written_by = '{run}', was_applied, verdict = 'accepted') was_applied")
         bundles = unchanged.unionByName(rechecked).join(applied, "bundle", "left").fillna(False, "was_applied")
         return snapshots.give_verdicts(bundles)

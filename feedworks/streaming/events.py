@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 from feedworks.functions.times import epoch_hour
 from feedworks.operators import facts, manifests
 from feedworks.operators.manifests import FEED_HOUR
+from feedworks.operators.ordering import distinct_days
 from feedworks.plans.event_load import EventInputs, FactStore, Load
 from feedworks.scratch import Scratch
-from feedworks.sinks.tables import Change, Table
+from feedworks.sinks.tables import Change, Table, write_together
 from feedworks.sources.feeds import EVENTS
 from feedworks.streaming import runner
 
 _FEED_HOUR_SCHEMA = "feed string, transaction_dt date, transaction_hour int"
 _HOUR_SCHEMA = "hour_start timestamp_ntz, campaign_id bigint, event_rows bigint, impressions bigint, clicks bigint"
+_COUNTED_FILE_SCHEMA = "file_path string, event_dt date, run string, is_counted boolean"
 _HOUR_MEASURES = ("event_rows", "impressions", "clicks")
 _BY_MONTH = {"month": "trunc(transaction_dt, 'month')"}
 
@@ -30,7 +32,7 @@ class WinningManifests(runner.StreamJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         schema = f"{_FEED_HOUR_SCHEMA}, manifest_name string, stamp bigint, versions bigint"
         self.table = Table(spark, f"{root}/winners", schema, _BY_MONTH)
-        super().__init__(spark, root, [self.table])
+        super().__init__(spark, root)
 
     def start(self, landing: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of landing files. A higher stamp replaces the winner whenever it comes."""
@@ -39,8 +41,8 @@ class WinningManifests(runner.StreamJob):
         winners = hours.agg(best.alias("best"), F.count("*").alias("versions")).select(*FEED_HOUR, "best.*", "versions")
         return runner.start(winners, self.apply_batch, self.root, mode="update", every=every)
 
-    def _changes(self, rows: DataFrame, run: str, scratch: Scratch) -> Iterable[Change]:
-        return [self.table.upserted(rows, FEED_HOUR)]
+    def _apply(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        self.table.upserted(rows, FEED_HOUR).write()
 
 
 class DayCompleteness(runner.StreamJob):
@@ -48,15 +50,15 @@ class DayCompleteness(runner.StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.table = Table(spark, f"{root}/days", "transaction_dt date, feed_hours int, status string")
-        super().__init__(spark, root, [self.table])
+        super().__init__(spark, root)
 
     def start(self, landing: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of landing files. A new day changes the status of others, so all days are written."""
         days = manifests.delivered_hours(manifests.parse_manifests(landing))
         return runner.start(days, self.apply_batch, self.root, mode="complete", every=every)
 
-    def _changes(self, rows: DataFrame, run: str, scratch: Scratch) -> Iterable[Change]:
-        return [Change(self.table, manifests.day_completeness(rows))]
+    def _apply(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        self.table.replace(manifests.day_completeness(rows))
 
 
 class HourlyDelivery(runner.StreamJob):
@@ -65,48 +67,58 @@ class HourlyDelivery(runner.StreamJob):
     Every batch calls ``read_landing`` anew. The sums of all files are kept, listed or not. They are added to
     the totals when their file enters the list and subtracted when it leaves, and are not read otherwise. So events
     that come before their manifest are counted by the first batch after it, and a resent hour replaces the old one.
+    A day's totals carry the number of the last batch that was added to them, so that none is added twice.
     """
 
     def __init__(self, spark: SparkSession, root: str, read_landing: Callable[[], DataFrame]) -> None:
         by_day = {"event_dt": "date(hour_start)"}
         self.read_landing = read_landing
-        self.table = Table(spark, f"{root}/hours", _HOUR_SCHEMA, by_day)
+        self.table = Table(spark, f"{root}/hours", f"{_HOUR_SCHEMA}, batch_id bigint", by_day, bookkeeping=["batch_id"])
         self.file_hours = Table(
             spark, f"{root}/file_hours", f"file_path string, {_HOUR_SCHEMA}", by_day | {"run": "''"}
         )
-        self.files = Table(spark, f"{root}/files", "file_path string, event_dt date, run string, is_counted boolean")
-        super().__init__(spark, root, [self.table, self.file_hours, self.files])
+        self.files = Table(spark, f"{root}/files", _COUNTED_FILE_SCHEMA, by_day)
+        super().__init__(spark, root)
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of events."""
         return runner.start(EVENTS.complete_rows(events), self.apply_batch, self.root, every=every)
 
-    def _store(self, rows: DataFrame, run: str, scratch: Scratch) -> DataFrame:
+    def _store(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
         hour = (epoch_hour(F.col("date_time")).alias("hour_start"), F.col("line_item_id").alias("campaign_id"))
         return scratch.keep(
             rows.groupBy("file_path", *hour).agg(F.count("*").alias("event_rows"), *facts.counted_events())
         )
 
-    def _changes(self, rows: DataFrame, run: str, scratch: Scratch) -> Iterable[Change]:
-        rows = rows.withColumns({"event_dt": F.expr("date(hour_start)"), "run": F.lit(run)})
-        files = scratch.keep(self._signed_files(rows))
+    def _apply(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        rows = rows.withColumns({"event_dt": F.expr("date(hour_start)"), "run": F.lit(runner.batch_name(batch_id))})
+        files = scratch.keep(self._signed_files(rows, runner.batch_name(batch_id)))
         moved = files.where("sign != 0")
         places = self.file_hours.partitions_of(moved)
-        days = sorted({(day,) for day, _ in places})
-
-        sums = self.file_hours.read(places, placed=True).unionByName(rows).join(moved, ["file_path", "event_dt", "run"])
-        differences = sums.selectExpr("hour_start", "campaign_id", *(f"sign * {name}" for name in _HOUR_MEASURES))
-        by_hour = self.table.read(days).union(differences).groupBy("hour_start", "campaign_id")
+        stored = self.table.read({(day,) for day, _ in places}, placed=True)
+        days = sorted({day for day, _ in places} - distinct_days(stored.where(F.col("batch_id") == batch_id), "event_dt"))
+
+        earlier = self.file_hours.read([place for place in places if place[1] != runner.batch_name(batch_id)], placed=True)
+        sums = earlier.unionByName(rows).join(moved, ["file_path", "event_dt", "run"])
+        hour = ("event_dt", "hour_start", "campaign_id")
+        differences = sums.selectExpr(*hour, *(f"sign * {name}" for name in _HOUR_MEASURES))
+        by_hour = stored.select(*hour, *_HOUR_MEASURES).union(differences).where(F.col("event_dt").isin(days)).groupBy(*hour)
         totals = by_hour.agg(*(F.sum(name).alias(name) for name in _HOUR_MEASURES)).where("event_rows > 0")
-        return [Change(self.table, totals, days), Change(self.file_hours, rows, []), Change(self.files, files)]
+        write_together(
+            Change(self.table, totals.withColumn("batch_id", F.lit(batch_id)), list(zip(days))),
+            Change(self.file_hours, rows, []),
+        )
+        changed_days = moved.select("event_dt").union(rows.select("event_dt")).distinct()
+        self.files.replace(files.join(changed_days, "event_dt", "left_semi"), [])
 
-    def _signed_files(self, rows: DataFrame) -> DataFrame:
+    def _signed_files(self, rows: DataFrame, run: str) -> DataFrame:
         """All files, with those of ``rows``. ``sign`` is 1 if one begins to count now, -1 if it ceases to, else 0."""
         landing = self.read_landing()
         listed = manifests.data_files(manifests.parse_manifests(landing), landing).where(F.col("feed") == EVENTS.name)
         paths = listed.where("present").select("file_path", "present").distinct()
         arrived = rows.selectExpr("file_path", "event_dt", "run", "false AS was_counted").distinct()
-        known = arrived.union(self.files.read()).join(paths, "file_path", "left").fillna(False, "present")
+        earlier = self.files.read().where(F.col("run") != run)
+        known = arrived.union(earlier).join(paths, "file_path", "left").fillna(False, "present")
         return known.selectExpr("*", "present AS is_counted", "int(present) - int(was_counted) AS sign")
 
 
@@ -123,17 +135,17 @@ class ContinuousFact(runner.StreamJob):
         self.read_inputs = read_inputs
         self.store = FactStore(spark, root)
         self.seen = Table(spark, f"{root}/seen_manifests", schema, _BY_MONTH)
-        super().__init__(spark, root, [self.seen])
+        super().__init__(spark, root)
 
     def start(self, landing: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of landing files."""
         parsed = manifests.validly_named(manifests.parse_manifests(landing))
         return runner.start(parsed, self.apply_batch, self.root, every=every)
 
-    def _changes(self, rows: DataFrame, run: str, scratch: Scratch) -> Iterable[Change]:
+    def _apply(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
         """Only the batch's months and the newest one are read. Rows get the newest date seen as their ``load_dt``."""
         months = {(str(month),) for (month,) in self.seen.partitions_of(rows)} | set(self.seen.partitions()[-1:])
-        earlier = self.seen.read(months).withColumn("is_new", F.lit(False))
+        earlier = self.seen.read(months).join(rows, "manifest_name", "left_anti").withColumn("is_new", F.lit(False))
         seen = earlier.union(rows.withColumn("is_new", F.lit(True)).select(earlier.columns))
         newest, days = _affected_days(seen)
         if days:
@@ -141,8 +153,8 @@ class ContinuousFact(runner.StreamJob):
             files = scratch.keep(
                 manifests.input_files(inputs.data_files(seen.where(F.col("transaction_dt").isin(days))))
             )
-            self.store.publish(inputs.fact_of(files, scratch), days, Load(run, newest))
-        return [Change(self.seen, seen, months)]
+            self.store.publish(inputs.fact_of(files, scratch), days, Load(runner.batch_name(batch_id), newest))
+        self.seen.replace(seen, months)
 
 
 def _affected_days(seen: DataFrame) -> tuple[date, list[date]]:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedworks.operators import optin
 from feedworks.scratch import Scratch
-from feedworks.sinks.tables import Change, Table
+from feedworks.sinks.tables import Table
 from feedworks.streaming import runner
 
 AGENCY_BUCKETS = 8
@@ -29,16 +27,17 @@ class ContinuousVendorList(runner.StreamJob):
         self.master = master
         self.table = Table(spark, f"{root}/list", optin.LIST_SCHEMA, by_agency)
         self.decisions = Table(spark, f"{root}/decisions", f"{optin.LIST_SCHEMA}, action_cd string", by_agency)
-        super().__init__(spark, root, [self.table, self.decisions])
+        super().__init__(spark, root)
 
     def start(self, rule_lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of rule lines."""
         return runner.start(optin.leading_rules(rule_lines), self.apply_batch, self.root, mode="update", every=every)
 
-    def _store(self, rows: DataFrame, run: str, scratch: Scratch) -> DataFrame:
+    def _store(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
         return scratch.keep(optin.deciding_rules(scratch.keep(rows), self.master))
 
-    def _changes(self, rows: DataFrame, run: str, scratch: Scratch) -> Iterable[Change]:
+    def _apply(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
         buckets = self.decisions.partitions_of(rows)
         decisions = optin.last_rule(self.decisions.read(buckets).unionByName(rows), optin.LIST_KEY)
-        return [Change(self.decisions, decisions, buckets), Change(self.table, optin.added_vendors(decisions), buckets)]
+        self.decisions.replace(decisions, buckets)
+        self.table.replace(optin.added_vendors(self.decisions.read(buckets)), buckets)

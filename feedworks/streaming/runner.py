@@ -4,39 +4,41 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedworks.scratch import Scratch
-from feedworks.sinks.journal import Journal
-from feedworks.sinks.tables import Change, Table
+
+
+def batch_name(batch_id: int) -> str:
+    """The name of what a batch writes."""
+    return f"batch-{batch_id}"
 
 
 class StreamJob(ABC):
-    """A stream that keeps ``tables`` under ``root``. Each batch's changes are committed together, and only once."""
+    """A stream that keeps tables under ``root``.
+
+    Spark's saved progress is its only record of finished batches. After a stop Spark delivers the unfinished
+    batch again, so applying a batch twice, or again after some of its writes, must do the same as applying it once.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, tables: Iterable[Table]) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, root
-        self._journal = Journal(spark, f"{root}/journal", tables)
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Take in one batch. One that Spark delivers again is read, for the sake of its state, but not applied."""
-        self._journal.resume()
-        run = f"batch-{batch_id}"
+        """Take in one batch."""
         with Scratch(self.spark) as scratch:
-            stored = self._store(rows, run, scratch)
-            if self._journal.notes().get("batch_id") != batch_id:
-                self._journal.commit(*self._changes(stored, run, scratch), batch_id=batch_id)
+            self._apply(self._store(rows, batch_id, scratch), batch_id, scratch)
 
-    def _store(self, rows: DataFrame, run: str, scratch: Scratch) -> DataFrame:
+    def _store(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
         """Compute a batch once, however often it is read afterwards."""
         return scratch.keep(rows)
 
     @abstractmethod
-    def _changes(self, rows: DataFrame, run: str, scratch: Scratch) -> Iterable[Change]:
-        """What a stored batch does to the tables."""
+    def _apply(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        """Bring the tables up to date with a stored batch."""
 
 
 def start(

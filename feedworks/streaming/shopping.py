@@ -2,75 +2,92 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import sys
+from collections.abc import Iterator
 
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from feedworks.frames import column_names
 from feedworks.operators import shopping
 from feedworks.operators.shopping import MARKET, SEARCH
 from feedworks.scratch import Scratch
-from feedworks.sinks.tables import Change, DayTable, Table
+from feedworks.sinks.tables import Table
 from feedworks.streaming import runner
 
+# Tasks carry these functions with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _MATCH_SCHEMA = """
     request_id bigint, carrier_cd string, shop_dt date, origin string, destination string, offers bigint,
     lowest_fare decimal(18,2)"""
-_REQUEST_SCHEMA = "request_id bigint, shop_dt date, origin string, destination string, from_hour int"
-_OFFER_SCHEMA = "request_id bigint, shop_dt date, carrier_cd string, offers bigint, lowest_fare decimal(18,2)"
+# Python sees days and fares as whole numbers, which pandas holds exactly. A row without a carrier is a request.
+_INPUT_SCHEMA = """
+    request_id bigint, day int, origin string, destination string, carrier_cd string, offers bigint, cents bigint"""
+_OUTPUT_SCHEMA = f"{_INPUT_SCHEMA}, matched_at bigint"
+_STATE_SCHEMA = """
+    market array<string>, matched_at bigint, carriers array<string>, offers array<bigint>, cents array<bigint>"""
+_INPUT_COLUMNS, _OUTPUT_COLUMNS = list(column_names(_INPUT_SCHEMA)), list(column_names(_OUTPUT_SCHEMA))
 
 
 class ContinuousMatches(runner.StreamJob):
     """Keeps each carrier's offer count and lowest fare per search.
 
-    No row is ever too late, so a stream-to-stream join would have to hold every offer in state for good, and
-    all offers of one search in one task. Instead each batch is reduced to one row per search and carrier, and
-    folded into the stored matches. These lie in periods of ``period_hours`` by the time of their search, and a
-    batch rewrites only the periods that it adds to. Offers wait in a table until their request is there.
+    No row is ever too late, so a stream-to-stream join would have to hold every offer for good. Instead Spark's
+    state store holds each search's market and its totals per carrier, and a batch looks up only its own searches.
+    Offers are summed in the tasks that read them, so a search with very many of them is no hot key.
+
+    A search's matches lie in the partition of the batch that first matched it. A batch therefore adds a partition
+    for its new searches, and rewrites an earlier one only if one of its searches gets further offers.
     """
 
-    def __init__(self, spark: SparkSession, root: str, period_hours: int = 6) -> None:
-        self.period_hours = period_hours
-        self.table = Table(spark, f"{root}/matches", _MATCH_SCHEMA, {"shop_dt": "shop_dt", "from_hour": "0"})
-        self.requests = Table(spark, f"{root}/requests", _REQUEST_SCHEMA, {"shop_dt": "shop_dt", "run": "''"})
-        self.waiting = DayTable(spark, f"{root}/waiting_offers", _OFFER_SCHEMA, "shop_dt")
-        super().__init__(spark, root, [self.table, self.requests, self.waiting])
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.table = Table(spark, f"{root}/matches", _MATCH_SCHEMA, {"shop_dt": "shop_dt", "matched_at": "0L"})
+        super().__init__(spark, root)
 
     def start(self, requests: DataFrame, responses: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of requests and a stream of responses."""
-        from_hour = F.expr(f"hour(shop_dttm) - hour(shop_dttm) % {self.period_hours} AS from_hour")
-        searches = requests.select("request_id", shopping.shop_dt(), *MARKET, from_hour)
-        offers = shopping.priced_offers(responses).select("request_id", shopping.shop_dt(), "carrier_cd", "fare")
-        both = searches.unionByName(offers, allowMissingColumns=True)
-        return runner.start(both, self.apply_batch, self.root, every=every)
-
-    def _store(self, rows: DataFrame, run: str, scratch: Scratch) -> DataFrame:
-        """A row without a carrier is a request. The others are offers."""
-        reduced = rows.groupBy(*SEARCH, "carrier_cd", *MARKET, "from_hour")
-        return scratch.keep(reduced.agg(F.count("*").alias("offers"), F.min("fare").alias("lowest_fare")))
-
-    def _changes(self, rows: DataFrame, run: str, scratch: Scratch) -> Iterable[Change]:
-        spans = rows.groupBy("shop_dt").agg(F.min("request_id"), F.max("request_id")).collect()
-        if not spans:
-            return []
-        days, lowest, highest = zip(*spans, strict=True)
-        # Where ids rise with time, Parquet's statistics leave the day's earlier requests unread.
-        earlier = self.requests.read(zip(days)).where(F.col("request_id").between(min(lowest), max(highest)))
-        new_requests = rows.where("carrier_cd IS NULL").select(earlier.columns).join(earlier, list(SEARCH), "left_anti")
-        waiting = self.waiting.read_days(days)
-        offers = waiting.union(rows.where("carrier_cd IS NOT NULL").select(waiting.columns))
-        offers = scratch.keep(offers.join(earlier.unionByName(new_requests), list(SEARCH), "left"))
-
-        matched = offers.where("from_hour IS NOT NULL")
-        periods = self.table.partitions_of(matched)
-        return [
-            Change(self.table, _folded(self.table.read(periods, placed=True).unionByName(matched)), periods),
-            Change(self.requests, new_requests.withColumn("run", F.lit(run)), []),
-            Change(self.waiting, _folded(offers.where("from_hour IS NULL")), list(zip(days))),
-        ]
-
-
-def _folded(offers: DataFrame) -> DataFrame:
-    by_carrier = offers.groupBy(*SEARCH, "carrier_cd", *MARKET, "from_hour")
-    return by_carrier.agg(F.sum("offers").alias("offers"), F.min("lowest_fare").alias("lowest_fare"))
+        search = "request_id", F.unix_date(shopping.shop_dt()).alias("day")
+        searches = requests.select(*search, *MARKET, F.expr("0L AS offers"), F.expr("0L AS cents"))
+        offer = "carrier_cd", F.expr("1L AS offers"), F.expr("bigint(fare * 100) AS cents")
+        both = searches.unionByName(shopping.priced_offers(responses).select(*search, *offer), allowMissingColumns=True)
+        by_search = both.mapInArrow(_sum_offers, _INPUT_SCHEMA).groupBy("request_id", "day")
+        changed = by_search.applyInPandasWithState(_match, _OUTPUT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        typed = {"shop_dt": F.date_from_unix_date("day"), "lowest_fare": F.expr("CAST(cents * 0.01 AS decimal(18,2))")}
+        return runner.start(changed.withColumns(typed), self.apply_batch, self.root, mode="update", every=every)
+
+    def _apply(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        self.table.upserted(rows, [*SEARCH, "carrier_cd"]).write()
+
+
+def _sum_offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    *key, offers, cents = _INPUT_COLUMNS
+    for batch in batches:
+        summed = pa.table(batch).group_by(key, use_threads=False).aggregate([(offers, "sum"), (cents, "min")])
+        yield from summed.select([*key, f"{offers}_sum", f"{cents}_min"]).rename_columns(_INPUT_COLUMNS).to_batches()
+
+
+def _match(search: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold a search's new rows into its state. Once its request is there, give the totals that are new or changed."""
+    market, matched_at, carriers, *figures = state.get if state.exists else (None, None, [], [], [])
+    totals, changed = dict(zip(carriers, zip(*figures, strict=True), strict=True)), set()
+    for batch in batches:
+        for _, _, origin, destination, carrier, offers, cents in batch.to_numpy(object, na_value=None).tolist():
+            if carrier is None:
+                market = market or [origin, destination]
+            else:
+                earlier_offers, lowest = totals.get(carrier, (0, cents))
+                totals[carrier] = earlier_offers + offers, min(lowest, cents)
+                changed.add(carrier)
+    if market and totals and matched_at is None:
+        # A batch that is delivered again has the same time.
+        matched_at, changed = state.getCurrentProcessingTimeMs(), set(totals)
+    state.update((market, matched_at, list(totals), *([pair[place] for pair in totals.values()] for place in (0, 1))))
+    if market and changed:
+        rows = [(*search, *market, carrier, *totals[carrier], matched_at) for carrier in changed]
+        yield pd.DataFrame(rows, columns=_OUTPUT_COLUMNS)

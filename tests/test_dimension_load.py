@@ -150,7 +150,7 @@ def test_every_reopened_row_is_stored_and_reported_however_many(spark, store):
 def test_a_load_may_stop_between_its_writes(spark, store):
     load_dimensions(stories(spark, 0, 1), store, TODAY)
     everything = stories(spark, *range(len(DAYS)))
-    for table in ("site", "snapshot_ledger"):
+    for table in ("site", "snapshot_ledger", "loads"):
         with stopped_before(table):
             load_dimensions(everything, store, TODAY)
     with stopped_inside(store.tables[ADVERTISER]):
@@ -165,6 +165,18 @@ def test_a_load_may_stop_between_its_writes(spark, store):
     assert lines == sorted(f"S|{key}|{start}|{end}" for _, _, key, _, start, end in reopened)
 
 
+def test_a_retry_may_find_further_bundles_and_a_day_in_order_parses_only_its_own(spark, store, monkeypatch):
+    load_dimensions(stories(spark, 0, 2), store, TODAY)
+    with stopped_before("loads"):
+        load_dimensions(stories(spark, 3), store, TODAY)
+    load_dimensions(stories(spark, 1, 3), store, TODAY)
+    assert bag(stored(store)) == apply_one_by_one(range(4))[0]
+    read_run, runs = store.members.read_run, set()
+    monkeypatch.setattr(store.members, "read_run", lambda run: runs.add(run) or read_run(run))
+    load_dimensions(stories(spark, 4), store, TODAY)
+    assert (runs, bag(stored(store))) == ({"load-3"}, apply_one_by_one(range(5))[0])
+
+
 def test_a_source_waits_at_its_first_bad_bundle_and_goes_on_once_that_is_mended(spark, store):
     sound = {snapshot_name(source, day): snapshot(Site=[f"s,{day},x"]) for source in "AB" for day in (1, 2, 3)}
     # Made up for the test: an archive that is not one.

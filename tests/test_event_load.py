@@ -6,7 +6,8 @@ from datetime import date
 import pytest
 
 from feedworks.plans import event_load
-from feedworks.plans.event_load import EventInputs, FactStore, backfill, correct_city_codes, load_events
+from feedworks.plans.event_load import EventInputs, FactStore, backfill, load_events
+from feedworks.plans.fact_repair import correct_city_codes
 from feedworks.sources.feeds import EVENTS, LABELS, AvroFeeds, TableFeeds
 from feedworks.sources.files import AVRO_FORMAT, read_landing_folder
 from tests.support import (
@@ -135,7 +136,7 @@ def test_a_resend_replaces_only_its_day_and_a_further_run_changes_nothing(inputs
 
 
 def test_a_restatement_may_stop_before_any_of_its_writes(inputs, store):
-    for table in ("fact_archive", "daily_fact", "load_audit", "day_control", "manifest_ledger"):
+    for table in ("fact_archive", "daily_fact", "load_audit", "day_control", "manifest_ledger", "loads"):
         with stopped_before(table):
             load_events(inputs, store, LATER)
     with stopped_inside(store.ledger):

@@ -113,7 +113,7 @@ def test_a_load_takes_good_files_once_however_often_it_is_started(spark, store):
     )
     second = delivery(2, {"AAAA_20240302.csv": text(RULE_HEADER, "NOR,**,BBBB,AIR,X3,A")})
     store.adopt_log(rule_log(spark, "NOR,XA,AAAA,AIR,X0,A"))
-    for table in ("optin_details", "agency_vendor_last", "delivery_ledger"):
+    for table in ("optin_details", "agency_vendor_last", "delivery_ledger", "runs"):
         with stopped_before(table):
             load(first, write_extract=False)
     load(first + second[:1], write_extract=False)
@@ -137,7 +137,7 @@ def test_a_refresh_equals_a_rebuild_and_is_safe_to_repeat(spark, store):
     agencies = master(spark, {YESTERDAY: ["AAAA/XA", "BBBB/XA", "DDDD/XA"], TODAY: moved, much_later: moved})
     log = rule_log(spark, "NOR,**,**,AIR,X1,A", "NOR,XB,**,AIR,X1,D")
     jobs.rebuild_state(log, optin.master_of(agencies, YESTERDAY), store)
-    for table in ("refresh_history", "vendor_extract", "optin_apply_details"):
+    for table in ("refresh_history", "vendor_extract", "optin_apply_details", "runs"):
         with stopped_before(table):
             jobs.refresh(log, agencies, store, TODAY)
 

@@ -5,9 +5,9 @@ from datetime import date
 import pytest
 
 from feedworks.operators import optin
-from feedworks.plans.optin import OptinSettings, OptinStore, load_rule_files
+from feedworks.plans.optin import OptinSettings, OptinStore, load_rule_files, new_deliveries, refresh
 from feedworks.plans.optin_cycle import run_cycle
-from tests.support import RULE_HEADER, bag, data_files, frame, march, pack_zip, stopped_inside, text
+from tests.support import RULE_HEADER, bag, data_files, frame, march, pack_zip, stopped_before, stopped_inside, text
 
 D1, D2, D3, D5 = (date(2024, 3, day) for day in (1, 2, 3, 5))
 # Agency BBBB of customer alpha closes for a day. Customer beta has agency ZZZZ throughout.
@@ -53,7 +53,8 @@ def test_a_cycle_records_listings_however_its_days_fall_into_runs(spark, lookups
         assert run_cycle(*inputs, last=pause_after, settings=settings) == [D1, D2]
         with stopped_inside(store.periods):
             run_cycle(*inputs, settings=settings)
-    assert run_cycle(*inputs, settings=settings) == ([] if pause_after else list(AGENCIES))
+    assert run_cycle(*inputs, settings=settings) == ([D3, D5] if pause_after else list(AGENCIES))
+    assert run_cycle(*inputs, settings=settings) == []
 
     assert bag(store.periods.read(), "agency_cd", "vendor_cd", "from_dt", "to_dt", "file_id", "first_sent_dt") == bag(
         [
@@ -72,6 +73,11 @@ def test_a_cycle_records_listings_however_its_days_fall_into_runs(spark, lookups
         [(D2, "BBBB", "delete"), (D3, "BBBB", "add")]
     )
     assert bag(store.file_errors.read(), "error_cd") == bag([("agency",)])
+    over_limit = {"customer 1, agency AAAA": [D2, D3], "customer 2, agency ZZZZ": [D2, D3, D5]}
+    assert bag(store.load_findings.read(), "run_dt", "subject") == bag(
+        [(day, subject) for subject, days in over_limit.items() for day in days]
+        + [(D2, "ads_alpha_optin_list_8_csv.zip/OWNR_20240301.csv")]
+    )
     rule_log, master = store.rule_log.read(), optin.master_of(lookups[1], D5)
     assert bag(store.applied_details.read()) == bag(optin.expand_rules(rule_log, master))
     assert bag(store.vendor_list.read()) == bag(optin.current_list(rule_log, master))
@@ -86,7 +92,33 @@ def test_a_new_file_adds_only_its_own_details_and_leaves_other_customers_alone(s
     load_rule_files(
         frame(spark, "bundle_files", delivery("alpha", 1, march(1), "NOR,**,**,AIR,X2,A")), *lookups, store, D1
     )
-    (added,) = data_files(store.applied_details.path) ^ details
-    assert bag(spark.read.parquet(str(added)), "agency_cd", "vendor_cd") == bag([("AAAA", "X2"), ("BBBB", "X2")])
+    added = map(str, data_files(store.applied_details.path) ^ details)
+    assert bag(spark.read.parquet(*added), "agency_cd", "vendor_cd") == bag([("AAAA", "X2"), ("BBBB", "X2")])
     assert [data_files(table.folder(other)) for table in (store.vendor_list, store.extract)] == settled
     assert bag(store.extract.read(), "vendor_list") == bag([("X1,X2",), ("X1,X2",), ("X1",)])
+
+
+def assert_equals_a_rebuild(store, master):
+    assert bag(store.applied_details.read()) == bag(optin.expand_rules(store.rule_log.read(), master))
+    assert bag(store.vendor_list.read()) == bag(optin.current_list(store.rule_log.read(), master))
+    assert bag(store.extract.read()) == bag(optin.vendor_extract(store.vendor_list.read()))
+
+
+def test_new_rules_are_folded_in_without_reading_the_earlier_ones(spark, lookups, store, monkeypatch):
+    load_rule_files(frame(spark, "bundle_files", []), *lookups, store, D1)
+    unreadable = store.accepted_rules().where("assert_true(file_id < 0) IS NULL")
+    monkeypatch.setattr(store, "accepted_rules", lambda: unreadable)
+    files = delivery("alpha", 1, march(1), "NOR,**,**,AIR,X2,A", "NOR,XA,BBBB,AIR,X1,D", "NOR,XA,AAAA,AIR,X2,D")
+    load_rule_files(frame(spark, "bundle_files", files), *lookups, store, D1)
+    assert bag(store.extract.read(), "agency_cd", "vendor_list") == bag([("AAAA", "X1"), ("BBBB", "X2"), ("ZZZZ", "X1")])
+    assert_equals_a_rebuild(store, optin.master_of(lookups[1], D1))
+
+
+def test_a_refresh_after_a_stopped_load_takes_back_all_of_its_delivery(spark, lookups, store):
+    files = frame(spark, "bundle_files", delivery("alpha", 1, march(1), "NOR,**,**,AIR,X2,A", "NOR,**,**,AIR,X1,D"))
+    with stopped_before("runs"):
+        load_rule_files(files, *lookups, store, D1)
+    assert refresh(store.accepted_rules(), lookups[1], store, D2)
+    assert bag(store.vendor_list.read(), "vendor_cd") == bag(store.rule_log.read(), "vendor_cd") == bag([("X1",)] * 2)
+    assert_equals_a_rebuild(store, optin.master_of(lookups[1], D2))
+    assert new_deliveries(files, store).count() == 1

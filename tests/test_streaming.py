@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from random import Random
 
 import pytest
@@ -31,6 +32,7 @@ from tests.support import (
     march,
     snapshot_name,
     sql_over,
+    stopped_before,
     write_rows,
     write_tables,
 )
@@ -154,16 +156,35 @@ def test_a_batch_of_events_reads_the_totals_but_not_the_earlier_batches(spark, w
     assert bag(job.table.read(), "hour_start", "event_rows", "impressions", "clicks") == bag([(march(1), 4, 4, 0)])
 
 
-def test_a_batch_of_searches_reads_nothing_of_other_days(spark, warehouse, rows_read):
-    def search_and_offer(day):
-        columns = "1L request_id, 'AAA' origin, 'BBB' destination, 0 from_hour"
-        carriers = "explode(array(NULL, 'XX')) carrier_cd"
-        return spark.sql(f"SELECT {columns}, DATE '2024-03-{day}' shop_dt, CAST(9 AS decimal(18,2)) fare, {carriers}")
-
-    job = ContinuousMatches(spark, warehouse)
-    batches = map(search_and_offer, (1, 2, 2, 2))
-    assert rows_read(job, [job.table, job.requests, job.waiting], batches) == [0, 0, 2, 2]
-    assert bag(job.table.read(), "offers") == bag([(1,), (3,)])
+def test_a_batch_is_not_added_twice_to_the_totals_of_a_stopped_attempt(spark, warehouse):
+    landing = frame(spark, "landing_files", [manifest(EVENTS.name, march(1), ["a"]), ("feeds/a", march(1), "")])
+    job, events = HourlyDelivery(spark, warehouse, lambda: landing), frame(spark, "ad_events", [event(1, march(1), "feeds/a")])
+    with stopped_before("files"):
+        job.apply_batch(events, 0)
+    job.apply_batch(events, 0)
+    assert bag(job.table.read(), "impressions") == bag([(1,)])
+
+
+def test_a_batch_of_searches_reads_only_what_it_adds_to_however_long_the_day(spark, warehouse, tmp_path, monkeypatch):
+    job, ids = ContinuousMatches(spark, warehouse), Random(1).sample(range(2**62), 30)
+    read, stored_rows_read, states_updated = job.table.read, [], []
+
+    def read_and_count(*partitions, **options):
+        stored_rows_read.append(read(*partitions, **options).count())
+        return read(*partitions, **options)
+
+    monkeypatch.setattr(job.table, "read", read_and_count)
+    huge = Decimal("9999999999999999.99")
+    for number, searches in enumerate([ids[:10], ids[10:20], ids[20:], ids[:1]]):
+        requests = [{"request_id": search, "shop_dttm": march(1)} for search in searches]
+        write_rows(tmp_path / "shop_requests.parquet" / f"{number}", "shop_requests", requests)
+        offers = [request | {"carrier_cd": "XX", "fare": huge} for request in requests * 2]
+        write_rows(tmp_path / "shop_responses.parquet" / f"{number}", "shop_responses", offers)
+        query = job.start(*(stream_table(spark, str(tmp_path), name) for name in ("shop_requests", "shop_responses")))
+        query.awaitTermination()
+        states_updated.append(query.lastProgress.stateOperators[0].numRowsUpdated)
+    assert (states_updated, stored_rows_read) == ([10, 10, 10, 1], [0, 0, 0, 10])
+    assert bag(read(), "request_id", "offers", "lowest_fare") == bag(zip(ids, [4] + [2] * 29, [huge] * 30, strict=True))
 
 
 def test_continuous_history(spark, warehouse, folder, feed):

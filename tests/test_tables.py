@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from feedworks.scratch import Scratch, shared_folder
 from feedworks.sinks import extracts
-from feedworks.sinks.journal import Journal
-from feedworks.sinks.tables import Change, DayTable, Log, Table, VersionedTable
-from tests.support import bag, data_files, frame, stopped_before, stopped_inside, text
+from feedworks.sinks.tables import DayTable, Log, RunLedger, Table, VersionedTable
+from tests.support import bag, data_files, frame, text
 
 ONE, TWO, THREE = (date(2024, 3, day) for day in (1, 2, 3))
 
@@ -41,31 +40,30 @@ def test_a_versioned_table_can_be_replaced_by_its_own_rows_and_survives_a_failed
     assert bag(table.current().read()) == bag([(2,)])
 
 
-def test_a_commit_takes_effect_whole_or_not_at_all(spark, warehouse):
-    whole = Table(spark, f"{warehouse}/whole", "n bigint")
-    tens = Table(spark, f"{warehouse}/tens", "n bigint", {"ten": "n div 10"})
-    journal = Journal(spark, f"{warehouse}/journal", [whole, tens])
-    journal.commit(Change(whole, numbers(spark, 1)), Change(tens, numbers(spark, 1, 11, 21)), step="first", kept=True)
+def test_partitions_can_be_made_from_their_own_rows_and_outlast_a_failed_write(spark, warehouse):
+    tens = Table(spark, warehouse, "n bigint", {"ten": "n div 10"})
+    tens.replace(numbers(spark, 1, 11, 21))
     untouched = data_files(tens.folder([2]))
-
-    def commit():
-        moved = tens.read([(0,)]).selectExpr("explode(array(n + 1, n + 30)) AS n")
-        journal.commit(Change(whole, whole.read().selectExpr("n + 1 AS n")), Change(tens, moved, [(1,)]), step="second")
-
-    def state():
-        return [sorted(row.n for row in spark.read.parquet(table.path).collect()) for table in (whole, tens)]
-
-    with stopped_before("tens"):
-        commit()
-    assert (journal.resume(), state(), data_files(f"{warehouse}/journal")) == (2, [[1], [1, 11, 21]], set())
-    with stopped_inside(tens):
-        commit()
-    with stopped_inside(whole):
-        journal.resume()
-    assert (journal.resume(), state(), journal.notes()) == (3, [[2], [2, 21, 31]], {"step": "second", "kept": True})
+    with pytest.raises(Exception, match="made to fail"):
+        tens.replace(tens.read().selectExpr("if(n = 11, raise_error('made to fail'), n) AS n"), [(0,), (1,)])
+    assert bag(spark.read.parquet(warehouse), "n") == bag(zip([1, 11, 21]))
+    tens.replace(tens.read([(0,)]).selectExpr("explode(array(n + 1, n + 2, n + 30)) AS n"), [(1,)])
+    tens.delete(F.expr("n IN (3, 31)"))
+    assert bag(spark.read.parquet(warehouse), "n") == bag(zip([2, 21]))
     assert data_files(tens.folder([2])) == untouched
 
 
+def test_a_run_keeps_its_number_until_its_entry_is_written_whole(spark, warehouse):
+    runs = RunLedger(spark, warehouse, "run_dt date, n bigint")
+    assert (runs.last(), runs.entry(0).n) == (0, None)
+    runs.finish(1, run_dt=ONE)
+    with pytest.raises(Exception, match="made to fail"):
+        runs.finish(2, n=F.raise_error("made to fail").cast("bigint"))
+    assert (runs.last(), tuple(runs.entry(1))) == (1, (ONE, None))
+    runs.finish(2, n=7)
+    assert (runs.last(), bag(spark.read.parquet(warehouse), "run", "n")) == (2, bag([(1, None), (2, 7)]))
+
+
 def test_writes_are_checked(spark, warehouse):
     with pytest.raises(ValueError, match="run name"):
         Log(spark, warehouse, "n bigint").append(numbers(spark, 1), "../elsewhere")
@@ -87,7 +85,7 @@ def test_an_upsert_reads_only_the_partitions_of_its_keys(spark, warehouse):
     table = Table(spark, warehouse, "k int, v string", {"odd": "k % 2"})
     table.replace(frame(spark, table.schema, [(1, "a"), (2, "b"), (3, "c")]))
     change = table.upserted(frame(spark, table.schema, [(1, "d"), (5, "e")]), ["k"])
-    assert (bag(change.rows), change.partitions) == (bag([(1, "d"), (3, "c"), (5, "e")]), [(1,)])
+    assert (bag(change.rows, "k", "v"), change.partitions) == (bag([(1, "d"), (3, "c"), (5, "e")]), [(1,)])
 
 
 def test_each_extract_holds_a_header_and_only_its_own_rows(spark, tmp_path):
