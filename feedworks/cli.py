@@ -11,17 +11,22 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedworks.frames import empty_frame
 from feedworks.operators.optin import master_of
 from feedworks.plans import avro_staging, daily, dimension_load, event_load, fact_repair, optin, optin_cycle, priming
 from feedworks.plans.reseller_extract import ResellerInputs, ResellerStore, send_extracts
 from feedworks.plans.shopping_feed import ShoppingStore, publish_days
 from feedworks.session import build_session
 from feedworks.sinks.tables import VersionedTable
+from feedworks.sources.csv_files import read_strict_csv
 from feedworks.sources.feeds import FEEDS
+from feedworks.sources.files import stream_landing_folder
 from feedworks.sources.lookups import read_lookup
 from feedworks.sources.tables import SCHEMAS, read_staged, read_table, staged_members, stream_table
+from feedworks.streaming.agencies import AgencyRefresh
 from feedworks.streaming.dimensions import ContinuousHistory
 from feedworks.streaming.events import ContinuousFact, DayCompleteness, HourlyDelivery, WinningManifests
+from feedworks.streaming.landing import LandingLoad
 from feedworks.streaming.optin import ContinuousVendorList
 from feedworks.streaming.shopping import ContinuousMatches
 
@@ -48,7 +53,12 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "redo": {"action": "store_true", "help": "publish finished days again"},
     "files": {"required": True, "help": "folder of the delivered files"},
     "delivery": {"required": True, "help": "name under which the delivery counts once"},
-    "job": {"required": True, "choices": ["manifests", "days", "fact", "delivery", "history", "optin", "shopping"]},
+    "placements": {"help": "CSV of added placements: placement_id, publisher_name, page_cd, position"},
+    "page-actions": {"help": "CSV of added page actions: page_cd, action_cd"},
+    "job": {
+        "required": True,
+        "choices": ["manifests", "days", "fact", "delivery", "history", "optin", "agencies", "shopping"],
+    },
     "name": {"required": True, "help": "module and function in feedworks.queries, such as shopping.fare_index"},
     "every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
 }
@@ -125,6 +135,21 @@ def _fix_city_codes(spark: SparkSession, args: Arguments) -> None:
     fact_repair.correct_city_codes(event_load.FactStore(spark, args.output), fixes, args.run_date)
 
 
+@_command("repair-lookups", "input", "run-date", "landing", "placements", "page-actions")
+def _repair_lookups(spark: SparkSession, args: Arguments) -> None:
+    """Add placements and page actions, recover the traffic that the fact lost without them, and update its rows."""
+    files = (args.placements, SCHEMAS["placements"]), (args.page_actions, "page_cd string, action_cd string")
+    additions = (read_strict_csv(spark, path, schema) if path else empty_frame(spark, schema) for path, schema in files)
+    store = event_load.FactStore(spark, args.output)
+    fact_repair.repair_lookups(_sources(spark, args).events(), store, *additions, args.run_date)
+
+
+@_command("follow-landing", "input", "files", "every")
+def _follow_landing(spark: SparkSession, args: Arguments) -> None:
+    """Keep ledger, day status, fact and audit current as manifests and Avro files arrive in a landing folder."""
+    LandingLoad(spark, args.output, args.files, args.input).start(args.every).awaitTermination()
+
+
 @_command("dimension-load", "input", "run-date", "inbox", "unpacked-snapshots")
 def _dimension_load(spark: SparkSession, args: Arguments) -> None:
     """Apply new snapshots to the eight history tables."""
@@ -232,15 +257,17 @@ def _append_avro(spark: SparkSession, args: Arguments) -> None:
     avro_staging.append_delivery(avro_staging.transaction_table(spark, args.output), [args.files], args.delivery)
 
 
-@_command("stream", "input", "job", "run-date", "every")
+@_command("stream", "input", "job", "run-date", "every", "landing")
 def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Run a streaming job over the Parquet files that arrive in its input table's folder."""
+    """Run a streaming job over the Parquet files that arrive in its input table's folder, or over a landing folder."""
     root = f"{args.output}/streams/{args.job}"
 
     def stored(name: str) -> DataFrame:
         return read_table(spark, args.input, name)
 
     def arriving(name: str) -> DataFrame:
+        if args.landing and name == "landing_files":
+            return stream_landing_folder(spark, args.landing)
         return stream_table(spark, args.input, name)
 
     match args.job:
@@ -249,7 +276,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         case "days":
             query = DayCompleteness(spark, root).start(arriving("landing_files"), args.every)
         case "fact":
-            fact = ContinuousFact(spark, root, lambda: event_load.EventInputs.from_tables(spark, args.input))
+            fact = ContinuousFact(spark, root, _sources(spark, args).events)
             query = fact.start(arriving("landing_files"), args.every)
         case "delivery":
             hours = HourlyDelivery(spark, root, lambda: stored("landing_files"))
@@ -260,6 +287,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         case "optin":
             vendor_list = ContinuousVendorList(spark, root, master_of(stored("agency_master"), args.run_date))
             query = vendor_list.start(arriving("optin_rules"), args.every)
+        case "agencies":
+            query = AgencyRefresh(spark, root, stored("optin_rules")).start(arriving("agency_master"), args.every)
         case _:
             matches = ContinuousMatches(spark, root)
             query = matches.start(arriving("shop_requests"), arriving("shop_responses"), args.every)

@@ -18,9 +18,8 @@ from feedworks.functions.text import translate_value, yes_no
 from feedworks.functions.times import at_time, moment
 from feedworks.operators.ordering import calendar, highest
 from feedworks.sources.feeds import FEEDS
+from feedworks.sources.files import DATA_FOLDER, MANIFEST_FOLDER
 
-MANIFEST_FOLDER = "manifests/"
-DATA_FOLDER = "feeds/"
 FEED_HOUR = ("feed", "transaction_dt", "transaction_hour")
 LEDGER_COLUMNS = ("manifest_name", *FEED_HOUR, "stamp", "duplicate_manifest_ind", "processed_flag")
 
@@ -159,12 +158,16 @@ def delivered_hours(manifests: DataFrame) -> DataFrame:
     )
 
 
+def day_status(is_newest: Column) -> Column:
+    """The status of a day of ``delivered_hours``."""
+    return F.when(is_newest, "open").when(F.col("missing") == "", "complete").otherwise("short")
+
+
 def day_completeness(days: DataFrame) -> DataFrame:
     """Add to ``delivered_hours`` a ``status``, and a ``load_order`` that numbers the due days from the newest."""
     newer_days = F.array_position(F.reverse(calendar(days, "transaction_dt")), F.col("transaction_dt")) - 1
-    status = F.when(F.isnull("load_order"), "open").when(F.col("missing") == "", "complete").otherwise("short")
     ordered = days.withColumn("load_order", F.nullif(newer_days.cast("int"), F.lit(0)))
-    return ordered.select(*days.columns, status.alias("status"), "load_order")
+    return ordered.select(*days.columns, day_status(F.isnull("load_order")).alias("status"), "load_order")
 
 
 def late_manifests(manifests: DataFrame) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from feedworks.frames import union_all
+from feedworks.frames import union_all, values_frame
 from feedworks.operators.facts import summed_measures
 from feedworks.session import run_together
 from feedworks.sinks.tables import Log, Table
+from feedworks.sources.avro_schemas import read_resolved, resolve, union_resolved
 from feedworks.sources.feeds import FEEDS, Feed
 from feedworks.sources.files import read_avro
 
@@ -65,14 +68,46 @@ class FeedStaging:
         )
 
 
-def transaction_table(spark: SparkSession, warehouse: str) -> Log:
-    """The table that transaction deliveries are appended to. It has the schema of its files."""
-    return Log(spark, f"{warehouse}/staging/transactions")
+class DeliveryLog:
+    """A table of deliveries that each keep the schema they were appended with. No earlier row is ever rewritten."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self._rows = spark, Log(spark, path)
+        self._schemas = Log(spark, f"{path}_schemas", "schema string")
 
-def append_delivery(table: Log, paths: Sequence[str], delivery: str) -> None:
-    """Append Avro files with their own schema and logical types. A ``delivery`` that is repeated counts once."""
-    table.append(read_avro(table.spark, paths), delivery)
+    def read(self) -> DataFrame:
+        """All rows, under the schema that those of the deliveries resolve to."""
+        if not (stored := self._stored_schemas()):
+            raise FileNotFoundError(f"Nothing has been appended to {self._rows.path}")
+        scans = (self.spark.read.schema(schema).parquet(*map(self._rows.folder, zip(names))) for schema, names in stored)
+        return union_resolved(scans)
+
+    def append(self, rows: DataFrame, delivery: str) -> None:
+        """Add ``rows``, if their schema resolves with those of the other deliveries. They count once it is entered."""
+        reduce(resolve, (schema for schema, names in self._stored_schemas() if names != [delivery]), rows.schema)
+        if self._schemas.has_run(delivery):
+            self._schemas.append(self._schemas.read([]), delivery)
+        self._rows.append(rows, delivery)
+        self._schemas.append(values_frame(self.spark, [rows.schema.json()], "schema", "string"), delivery)
+
+    def _stored_schemas(self) -> list[tuple[StructType, list[str]]]:
+        """Each schema with the deliveries that have it."""
+        alike = self._schemas.read(placed=True).groupBy("schema").agg(F.sort_array(F.collect_list("run")).alias("names"))
+        return [(StructType.fromJson(json.loads(schema)), names) for schema, names in alike.orderBy("names").collect()]
+
+
+def transaction_table(spark: SparkSession, warehouse: str) -> DeliveryLog:
+    """The table that transaction deliveries are appended to."""
+    return DeliveryLog(spark, f"{warehouse}/staging/transactions")
+
+
+def append_delivery(table: DeliveryLog, paths: Sequence[str], delivery: str) -> None:
+    """Append Avro files with their own schemas and logical types. A ``delivery`` that is repeated counts once.
+
+    A delivery may add fields, leave some out and change a type as Avro's promotions allow. Any other change
+    raises ``IncompatibleSchemaError`` before anything is written.
+    """
+    table.append(read_resolved(table.spark, paths), delivery)
 
 
 def transaction_summary(transactions: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ from feedworks.functions.text import yes_no
 from feedworks.functions.times import time_text
 from feedworks.operators import history, snapshots
 from feedworks.operators.dimensions import CAMPAIGN, DIMENSIONS, Dimension
-from feedworks.operators.ordering import distinct_days
 from feedworks.plans.history_tables import BY_SNAPSHOT_YEAR, SOURCE_BUCKETS, HistoryTables
 from feedworks.scratch import Scratch
 from feedworks.session import run_together
@@ -63,11 +62,8 @@ def load_dimensions(bundle_files: DataFrame, store: HistoryStore, run_date: date
     """
 
     def unpack(pending: DataFrame, scratch: Scratch) -> DataFrame:
-        # Unlike the join, this test reaches the scan, which then leaves the archives of other days unopened.
-        days = [day.isoformat().replace("-", "") for day in distinct_days(pending, "snapshot_dt")]
-        recent = bundle_files.where(F.substring(F.split_part("file_name", F.lit("_"), F.lit(3)), 1, 8).isin(days))
-        chosen = recent.join(pending, F.col("file_name") == F.col("bundle"), "left_semi")
-        return scratch.keep(archives.unpack_tars(chosen))
+        chosen = bundle_files.join(pending, F.col("file_name") == F.col("bundle"), "left_semi")
+        return archives.unpack_tars(chosen, scratch=scratch)
 
     _load(bundle_files.select("file_name"), unpack, store, run_date, align)
 

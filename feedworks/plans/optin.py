@@ -219,7 +219,7 @@ def take_in(
     """Unpack and judge ``deliveries``, each by the master of its ``snapshot_dt``."""
     days = deliveries.select("file_name", "snapshot_dt")
     unpacked, days = run_together(
-        store.spark, lambda: scratch.keep(archives.unpack_zipped_csv(deliveries)), lambda: scratch.keep(days)
+        store.spark, lambda: archives.unpack_zipped_csv(deliveries, scratch=scratch), lambda: scratch.keep(days)
     )
     members, load_days = archives.readable_members(unpacked), days.withColumnRenamed("file_name", "bundle")
     earlier_rules = store.rule_log.read_other_runs(run)

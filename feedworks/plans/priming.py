@@ -19,8 +19,8 @@ from feedworks.scratch import Scratch
 from feedworks.session import run_together
 from feedworks.sinks.tables import Change, Log, Table, write_together
 from feedworks.sources.archives import member_path
+from feedworks.sources.csv_files import read_strict_csv
 from feedworks.sources.delimited import BAD_LINE_SCHEMA, detect_types, parse_plain
-from feedworks.sources.files import read_strict_csv
 from feedworks.sources.lookups import LOOKUP_COLUMNS, file_at, lookup_path
 
 RUN = "priming"
@@ -81,7 +81,7 @@ def load_static_tables(members: DataFrame, store: OptinStore, run_date: date) ->
     store.load_findings.record(_rows_loaded(store.static_tables.values()).unionByName(set_aside), run_date, RUN)
 
 
-def prime_optin_state(folder: str, store: OptinStore, line_end: str = "\n") -> None:
+def prime_optin_state(folder: str, store: OptinStore) -> None:
     """Replace the four opt-in state tables by the CSV files in ``<folder>/<table name>``.
 
     The tables only make sense together, so all files are read before any table is replaced. A malformed
@@ -90,7 +90,7 @@ def prime_optin_state(folder: str, store: OptinStore, line_end: str = "\n") -> N
     with Scratch(store.spark) as scratch:
 
         def read(table: Table) -> DataFrame:
-            return scratch.keep(read_strict_csv(store.spark, f"{folder}/{table.name}", table.schema, line_end))
+            return scratch.keep(read_strict_csv(store.spark, f"{folder}/{table.name}", table.schema))
 
         tables = store.state_tables
         rows = dict(zip(tables, run_together(store.spark, *(partial(read, table) for table in tables)), strict=True))

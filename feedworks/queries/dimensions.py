@@ -64,7 +64,7 @@ def snapshot_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def tar_lines(spark: SparkSession, folder: str, run_date: date = MONTH_END) -> DataFrame:
     """The numbered lines of every member of every tar.gz. Unreadable archives are reported as findings."""
-    unpacked = Scratch(spark).keep(archives.unpack_tars(read_table(spark, folder, "bundle_files")))
+    unpacked = archives.unpack_tars(read_table(spark, folder, "bundle_files"))
     _new_store(spark).findings.record(archives.unreadable_archives(unpacked), run_date)
     return archives.member_lines(archives.readable_members(unpacked))
 

@@ -78,7 +78,7 @@ def delivery_ledger(spark: SparkSession, folder: str, run_date: date = RUN_DATE)
 
 def zip_lines(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The numbered lines of every member of every zip. Unreadable archives are reported as findings."""
-    unpacked = Scratch(spark).keep(archives.unpack_zips(read_table(spark, folder, "bundle_files")))
+    unpacked = archives.unpack_zips(read_table(spark, folder, "bundle_files"))
     _new_store(spark).load_findings.record(archives.unreadable_archives(unpacked), run_date)
     return archives.member_lines(archives.readable_members(unpacked)).drop("terminated")
 

@@ -15,6 +15,7 @@ from feedworks.queries.shopping import requests_and_responses
 from feedworks.scratch import Scratch, new_warehouse
 from feedworks.sources.tables import read_staged, read_table
 from feedworks.streaming import runner
+from feedworks.streaming.agencies import AgencyRefresh
 from feedworks.streaming.dimensions import ContinuousHistory
 from feedworks.streaming.events import ContinuousFact, DayCompleteness, HourlyDelivery, WinningManifests
 from feedworks.streaming.optin import ContinuousVendorList
@@ -69,6 +70,14 @@ def stream_optin_list(spark: SparkSession, folder: str, master_date: date = RUN_
     return job.table.read()
 
 
+def stream_agency_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rule with every agency that it covers and since when, kept current as the master's daily lists arrive."""
+    job = AgencyRefresh(spark, new_warehouse(spark), read_table(spark, folder, "optin_rules"))
+    agency_master = read_table(spark, folder, "agency_master")
+    runner.replay_by_day(agency_master, "snapshot_dt", Scratch(spark).folder("replay"), job.start)
+    return job.details.read()
+
+
 def stream_shopping_match(spark: SparkSession, folder: str) -> DataFrame:
     """Each carrier's lowest fare per search, kept current as searches and offers arrive."""
     job = ContinuousMatches(spark, new_warehouse(spark))

@@ -2,88 +2,71 @@
 
 Python only decompresses, because Spark has no reader for these containers. It hands back text, and
 all splitting and checking happens in the JVM.
+
+Archives are rows with a ``file_name`` and either their ``content`` or their ``location`` in a store, from which
+they are streamed whatever their size. A tar.gz can only be read from its start, so one task does that, once. A
+zip's central directory becomes a table, and its members are dealt out to many tasks. Damage may show only after
+some members are out, so the pieces are stored, and those of damaged archives are left out when they are read.
 """
 
 from __future__ import annotations
 
-import gzip
-import io
-import lzma
-import re
-import sys
-import tarfile
-import zipfile
-import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from typing import IO
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from feedworks.findings import ERROR, as_findings
 from feedworks.functions.text import split_lines
-
-# Tasks carry these functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from feedworks.operators.joins import broadcast_if_small
+from feedworks.scratch import Scratch
+from feedworks.session import shuffle_width
+from feedworks.sources import containers
 
 # Spark reads 4,096 rows at a time, so pieces of this size keep a batch near 128 MB.
 PIECE_BYTES = 32 << 10
 MEMBER_SCHEMA = "bundle string, member string, member_no int, line_offset bigint, content string"
 
-_BATCH_BYTES = 4 << 20
-_ARROW_SCHEMA = pa.schema(
-    {
-        "bundle": pa.string(),
-        "member": pa.string(),
-        "member_no": pa.int32(),
-        "line_offset": pa.int64(),
-        "content": pa.string(),
-        "fault": pa.string(),
-    }
-)
-# What the standard library raises for damaged, encrypted or unsupported archives.
-_DAMAGE = (
-    tarfile.TarError,
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
-
-_QUOTED_FIELD = re.compile(rb'(?<![^,\n])"(?:[^"]++|"")*+"?')
-_RECORD_START = re.compile(rb"^(?!\r?\n|\Z)", re.MULTILINE)
-
-_Entries = list[tuple[str, Callable[[], IO[bytes]]]]
-# Cuts a member into pieces, and says of each how many lines or records it holds.
-_Cutter = Callable[[IO[bytes]], Iterator[tuple[bytes, int]]]
-
-
-def unpack_tars(bundles: DataFrame, piece_bytes: int | None = PIECE_BYTES) -> DataFrame:
-    """Unpack the ``.tar.gz`` files among ``bundles`` (``file_name``, ``content``) into their members.
+_REMARKS = "fault string, replaced array<int>"
+_PIECE_SCHEMA = f"{MEMBER_SCHEMA}, {_REMARKS}"
+_DIRECTORY_SCHEMA = f"""
+    bundle string, member string, member_no int, location string, start bigint, end bigint, content binary,
+    {", ".join(f"{name} bigint" for name in containers.ZIP_FIELDS)}, {_REMARKS}"""
+
+
+def unpack_tars(bundles: DataFrame, piece_bytes: int | None = PIECE_BYTES, scratch: Scratch | None = None) -> DataFrame:
+    """Unpack the ``.tar.gz`` files among ``bundles`` into their members, which are stored in ``scratch``.
 
     Rows have ``bundle``, ``member``, ``member_no``, ``line_offset``, ``content`` and ``fault``. Text is
     UTF-8, with U+FFFD for invalid bytes. Of members with equal names the last counts. A member longer
     than ``piece_bytes`` is cut at line ends into several rows, so that its size is not limited by memory.
     An archive that cannot be read to its end gives a single row, with a ``fault`` and no member.
     """
-    return _unpack(bundles, ".tar.gz", _tar_entries, partial(_line_pieces, size=piece_bytes))
+    work = partial(containers.tar_pieces, partial(containers.line_pieces, size=piece_bytes))
+    return _judged(_on_executors(_archives(bundles, ".tar.gz"), ["bundle"], work, _PIECE_SCHEMA), scratch)
 
 
-def unpack_zips(bundles: DataFrame, piece_bytes: int | None = PIECE_BYTES) -> DataFrame:
-    """Unpack the ``.zip`` files among ``bundles``, in the same way as ``unpack_tars``."""
-    return _unpack(bundles, ".zip", _zip_entries, partial(_line_pieces, size=piece_bytes))
+def unpack_zips(bundles: DataFrame, piece_bytes: int | None = PIECE_BYTES, scratch: Scratch | None = None) -> DataFrame:
+    """Unpack the ``.zip`` files among ``bundles``, with the same result as ``unpack_tars``."""
+    return _judged(zip_pieces(zip_directory(bundles), partial(containers.line_pieces, size=piece_bytes)), scratch)
 
 
-def unpack_zipped_csv(bundles: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def unpack_zipped_csv(bundles: DataFrame, piece_bytes: int = PIECE_BYTES, scratch: Scratch | None = None) -> DataFrame:
     """Like ``unpack_zips``, but never cut inside a quoted field. ``line_offset`` counts CSV records."""
-    return _unpack(bundles, ".zip", _zip_entries, partial(_record_pieces, size=piece_bytes))
+    return _judged(zip_pieces(zip_directory(bundles), partial(containers.record_pieces, size=piece_bytes)), scratch)
+
+
+def zip_directory(bundles: DataFrame) -> DataFrame:
+    """The members of the ``.zip`` files among ``bundles``, with their sizes and byte ranges. None is unpacked."""
+    return _on_executors(_archives(bundles, ".zip"), ["bundle"], containers.zip_directory, _DIRECTORY_SCHEMA)
+
+
+def zip_pieces(directory: DataFrame, cut: containers.Cutter) -> DataFrame:
+    """Unpack the members of a ``zip_directory``, each in whichever task it falls to, from its own bytes alone."""
+    return _on_executors(directory, ["bundle", "member_no"], partial(containers.zip_pieces, cut), _PIECE_SCHEMA)
 
 
 def readable_members(unpacked: DataFrame) -> DataFrame:
@@ -122,95 +105,26 @@ def member_lines(members: DataFrame) -> DataFrame:
     )
 
 
-def _unpack(bundles: DataFrame, suffix: str, list_entries: Callable[[bytes], _Entries], cut: _Cutter) -> DataFrame:
-    def unpack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _in_batches(
-            row
-            for batch in batches
-            for name, content in zip(batch["file_name"], batch["content"], strict=True)
-            for row in _member_rows(name.as_py(), content.as_py(), list_entries, cut)
-        )
+def _archives(bundles: DataFrame, suffix: str) -> DataFrame:
+    source = "location" if "location" in bundles.columns else "content"
+    return bundles.where(F.col("file_name").endswith(suffix)).select(F.col("file_name").alias("bundle"), source)
 
+
+def _on_executors(rows: DataFrame, key: Sequence[str], work: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
     # Packed bytes are cheap to move, and one sender's large archives tend to be stored side by side.
-    spread = bundles.where(F.col("file_name").endswith(suffix)).select("file_name", "content").repartition("file_name")
-    return spread.mapInArrow(unpack_partition, f"{MEMBER_SCHEMA}, fault string")
-
-
-def _member_rows(bundle: str, packed: bytes, list_entries: Callable[[bytes], _Entries], cut: _Cutter) -> Iterator[dict]:
-    try:
-        entries = list_entries(packed)
-    except _DAMAGE as damage:
-        yield {"bundle": bundle, "content": "", "fault": f"{type(damage).__name__}: {damage}"}
-        return
-    last_places = {name: place for place, (name, _) in enumerate(entries)}
-    for member_no, place in enumerate(sorted(last_places.values()), start=1):
-        name, open_member = entries[place]
-        identity = {"bundle": bundle, "member": name, "member_no": member_no}
-        line_offset = 0
-        with open_member() as stream:
-            for piece, lines in cut(stream):
-                yield {**identity, "line_offset": line_offset, "content": piece.decode("utf-8", "replace")}
-                line_offset += lines
-
-
-def _line_pieces(stream: IO[bytes], size: int | None) -> Iterator[tuple[bytes, int]]:
-    """Read a member in pieces that end at line ends. An empty member is one empty piece."""
-    piece = stream.read(size) + stream.readline()
-    yield piece, piece.count(b"\n")
-    while piece := stream.read(size) + stream.readline():
-        yield piece, piece.count(b"\n")
-
-
-def _record_pieces(stream: IO[bytes], size: int) -> Iterator[tuple[bytes, int]]:
-    """Read a CSV member in pieces that end at record ends. Each but the last holds at least one record."""
-    held = stream.read(size) + stream.readline()
-    while more := stream.read(max(size, len(held) // 4)) + stream.readline():
-        # With each quoted field blanked out, the line ends that remain are those of records.
-        outline = _QUOTED_FIELD.sub(lambda field: b" " * len(field[0]), held)
-        end = outline.rfind(b"\n") + 1
-        if records := len(_RECORD_START.findall(outline, 0, end)):
-            yield held[:end], records
-            held = held[end:]
-        held += more
-    yield held, 0
-
-
-def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
-    """Gather rows into Arrow batches of bounded size."""
-    batch, size = [], 0
-    for row in rows:
-        batch.append(row)
-        size += len(row["bundle"]) + len(row["content"])
-        if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(batch, _ARROW_SCHEMA)
-            batch, size = [], 0
-    if batch:
-        yield pa.RecordBatch.from_pylist(batch, _ARROW_SCHEMA)
-
-
-def _tar_entries(packed: bytes) -> _Entries:
-    """List the regular files of a tar.gz, after reading it through to its checksum."""
-    stream = gzip.GzipFile(fileobj=io.BytesIO(packed))
-    archive = tarfile.TarFile(fileobj=stream, encoding="utf-8", errors="replace")
-    files = [entry for entry in archive if entry.isreg()]
-    # The tar reader takes a damaged header for the end of the archive, which really is a block of zeros.
-    stream.seek(archive.offset)
-    if any(stream.read(tarfile.BLOCKSIZE)):
-        raise tarfile.ReadError("damaged member header")
-    _read_through(stream)
-    return [(entry.name, partial(archive.extractfile, entry)) for entry in files]
-
-
-def _zip_entries(packed: bytes) -> _Entries:
-    """List the files of a zip, after reading each through to its checksum."""
-    archive = zipfile.ZipFile(io.BytesIO(packed))
-    files = [entry for entry in archive.infolist() if not entry.is_dir()]
-    for entry in files:
-        with archive.open(entry) as stream:
-            _read_through(stream)
-    return [(entry.filename, partial(archive.open, entry)) for entry in files]
-
-
-def _read_through(stream: IO[bytes]) -> None:
-    while stream.read(PIECE_BYTES):
-        pass
+    spread = rows.repartition(shuffle_width(rows.sparkSession), *key)
+    return spread.mapInArrow(partial(containers.run, work, to_arrow_schema(StructType.fromDDL(schema))), schema)
+
+
+def _judged(pieces: DataFrame, scratch: Scratch | None) -> DataFrame:
+    """Store ``pieces``, and apply the remarks among them: leave out damaged archives and replaced members."""
+    scratch = scratch or Scratch(pieces.sparkSession)
+    stored = scratch.keep(pieces.withColumn("is_remark", F.isnull("member")), partition_by="is_remark")
+    by_archive = stored.where("is_remark").groupBy("bundle")
+    remarks = scratch.keep(by_archive.agg(F.min("fault").alias("fault"), F.max("replaced").alias("replaced")))
+    members = stored.where("NOT is_remark").drop("fault", "replaced").join(broadcast_if_small(remarks), "bundle", "left")
+    sound = members.where("fault IS NULL AND array_contains(replaced, member_no) IS NOT TRUE")
+    member_no = "member_no - coalesce(array_size(filter(replaced, place -> place < member_no)), 0) AS member_no"
+    return sound.selectExpr("bundle", "member", member_no, "line_offset", "content").unionByName(
+        remarks.where("fault IS NOT NULL").selectExpr("bundle", "'' AS content", "fault"), allowMissingColumns=True
+    )

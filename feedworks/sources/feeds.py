@@ -84,12 +84,17 @@ class AvroFeeds:
     root: str
 
     def with_data_files(self, landing: DataFrame, listed: DataFrame) -> DataFrame:
-        """Look only into the folders that the files should lie in. An empty file counts as absent."""
-        folders = listed.select(
-            F.regexp_extract("file_path", "(?s)(.*)/", 1).alias("folder")
-        ).dropna().distinct().collect()
-        found = list_files(self.spark, self.root, [row.folder for row in folders], recursive=False, with_empty=False)
-        return landing.unionByName(found.withColumn("content", F.lit("")).distinct())
+        """Add the ``files_beside`` the listed ones."""
+        return landing.unionByName(self.files_beside(listed).select("path", "arrived_ts", F.lit("").alias("content")))
+
+    def files_beside(self, listed: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+        """The files in the folders that the ``listed`` ones should lie in. An empty file counts as absent.
+
+        Manifests come from outside, so a folder that is not a plain path below the root is not looked into.
+        """
+        folders = listed.select(F.regexp_extract("file_path", r"\A([^/._][^/\x00]*/)*+(?=[^/]*\z)", 0).alias("folder"))
+        plain = folders.dropna().select(F.rtrim("folder", F.lit("/"))).distinct()
+        return list_files(self.spark, self.root, plain, recursive=False, scratch=scratch).where("size > 0")
 
     def read(self, feed: Feed, files: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         """Open only the named files, and each only once: a load scans a feed several times, which Parquet makes cheap.

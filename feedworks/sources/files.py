@@ -1,18 +1,22 @@
-"""Readers over real folders: the landing store, bundle inboxes, Avro and CSV files."""
+"""Readers over real folders: the landing store, bundle inboxes and Avro files."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
+import re
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedworks import filesystem
-from feedworks.frames import empty_frame
+from feedworks.frames import union_all, values_frame
 from feedworks.functions.times import epoch_time
+from feedworks.scratch import Scratch
+from feedworks.session import shuffle_width
+from feedworks.sources.stores import entries, read_range
 
 # Spark ships the Avro format itself, but registers the short name only with an extra module.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -26,55 +30,99 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
-# The folders of the landing store that hold text. Data files lie under ``feeds``.
-_TEXT_FOLDERS = ("manifests", "lookups", "history")
+MANIFEST_FOLDER = "manifests/"
+DATA_FOLDER = "feeds/"
+
+# The folders of the landing store that hold text.
+_TEXT_FOLDERS = (MANIFEST_FOLDER, "lookups", "history")
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_ENTRY_SCHEMA = "path string, is_file boolean, size bigint, modified_ns bigint"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def list_files(
-    spark: SparkSession, root: str, folders: Sequence[str] = ("",), *, recursive: bool = True, with_empty: bool = True
+    spark: SparkSession,
+    root: str,
+    folders: Sequence[str] | DataFrame = ("",),
+    *,
+    recursive: bool = True,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
-    """The files in some ``folders`` of ``root``: ``path`` relative to the root, ``arrived_ts`` and ``content``.
+    """The files in some ``folders`` of ``root``, empty ones too, as they are now.
 
-    Content is only read if the column is used, and only for the files that a filter on the path leaves.
-    Spark scans no empty file, yet markers are empty. So ``with_empty`` takes their names from the listing
-    that Spark holds anyway, without an arrival time.
+    Rows have the ``path`` relative to the root, ``arrived_ts``, ``size`` and the ``location`` at which a task can
+    open the file. Tasks list the folders, a level at a time, so no name passes through the driver. The listing
+    is stored, so that all steps of a job see the same files.
     """
-    present = [path for folder in folders if filesystem.exists(spark, path := f"{root}/{folder}")]
-    if not present:
-        return empty_frame(spark, "path string, arrived_ts timestamp_ntz, content binary")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(present)
-    prefix = _folder_uri(spark, root)
-    scanned = files.select(
-        source_file(spark, root).alias("path"),
-        epoch_time(F.unix_seconds("modificationTime")).alias("arrived_ts"),
-        "content",
+    prefix, schema = _folder_uri(spark, root), to_arrow_schema(StructType.fromDDL(_ENTRY_SCHEMA))
+
+    def list_level(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
+            found = (
+                (f"{folder}/{name}".strip("/"), entry.is_file, entry.size, entry.mtime_ns)
+                for name, entry in entries(f"{prefix}{folder}".rstrip("/"))
+            )
+            yield pa.RecordBatch.from_struct_array(pa.array(list(found), pa.struct(schema)))
+
+    if not isinstance(folders, DataFrame):
+        folders = values_frame(spark, (folder.strip("/") for folder in folders), "path", "string")
+    scratch, levels = scratch or Scratch(spark), []
+    while not levels or recursive and not folders.isEmpty():
+        spread = folders.toDF("path").repartition(shuffle_width(spark), "path")
+        levels.append(scratch.keep(spread.mapInArrow(list_level, _ENTRY_SCHEMA)))
+        folders = levels[-1].where("NOT is_file").select("path")
+    return union_all(levels).where("is_file").select(
+        "path",
+        epoch_time(F.expr("modified_ns div 1000000000")).alias("arrived_ts"),
+        "size",
+        F.rtrim(F.concat(F.lit(prefix), "path"), F.lit("/")).alias("location"),
     )
-    if not with_empty:
-        return scanned
-    names = [unquote(urlsplit(uri).path).removeprefix(urlsplit(prefix).path) for uri in files.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"path": pa.array(names, pa.string())}))
-    empty_files = listed.join(scanned.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
-    return scanned.unionByName(empty_files, allowMissingColumns=True)
 
 
-def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The text files of a landing folder as a ``landing_files`` table. ``feeds.AvroFeeds`` finds the data files."""
-    texts = list_files(spark, root, _TEXT_FOLDERS)
-    return texts.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+def read_landing_folder(
+    spark: SparkSession, root: str, folders: Sequence[str] = _TEXT_FOLDERS, scratch: Scratch | None = None
+) -> DataFrame:
+    """The text files of a landing folder as a ``landing_files`` table. ``feeds.AvroFeeds`` finds the data files.
+
+    Content is only read if the column is used, and only for the files that a filter on the path leaves.
+    """
+
+    @F.arrow_udf("binary")
+    def read(locations: pa.Array) -> pa.Array:
+        return pa.array(map(read_range, locations.to_pylist()), pa.binary())
+
+    texts = list_files(spark, root, folders, scratch=scratch)
+    return texts.select("path", "arrived_ts", _as_text(read("location")).alias("content"))
+
+
+def stream_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The files that appear in a landing folder, as a stream of ``landing_files`` rows. Only manifests are opened.
+
+    Spark remembers the names that it has seen, so files stay where they are, and none is too old to be taken up.
+    It gives no row for an empty file.
+    """
+    _share_listing_tasks(spark)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    files = reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(root)
+    arrived_ts = epoch_time(F.unix_seconds("modificationTime")).alias("arrived_ts")
+    named = files.select(source_file(spark, root).alias("path"), arrived_ts, _as_text(F.col("content")).alias("content"))
+    is_manifest = F.col("path").startswith(MANIFEST_FOLDER)
+    return named.where(is_manifest).union(named.where(~is_manifest).withColumn("content", F.lit("")))
 
 
 def read_bundle_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The archives and markers directly inside an inbox, as a ``bundle_files`` table."""
+    """The archives and markers directly inside an inbox, as ``bundle_files`` that have a ``location`` for content."""
     return list_files(spark, root, recursive=False).withColumnRenamed("path", "file_name")
 
 
 def read_avro(spark: SparkSession, paths: Sequence[str], schema: str | None = None) -> DataFrame:
     """Read Avro files with a declared schema, or else with their own schema and logical types.
 
-    With a declared schema, unknown fields are skipped and absent ones are null.
+    With a declared schema, unknown fields are skipped and absent ones are null. Paths are names, not patterns.
     """
+    _share_listing_tasks(spark)
     reader = spark.read.format(AVRO_FORMAT)
-    return (reader.schema(schema) if schema else reader).load(list(paths))
+    return (reader.schema(schema) if schema else reader).load([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
 
 
 def source_file(spark: SparkSession, root: str) -> Column:
@@ -84,18 +132,14 @@ def source_file(spark: SparkSession, root: str) -> Column:
     return F.substr(F.url_decode(escaped), F.lit(len(_folder_uri(spark, root)) + 1))
 
 
-def read_strict_csv(spark: SparkSession, path: str, schema: str | StructType, line_end: str = "\n") -> DataFrame:
-    """Read CSV files by position, skipping one header row each. A malformed row fails the read.
+def _share_listing_tasks(spark: SparkSession) -> None:
+    """Spark would start a task for each named file, only to learn its size. Use fewer, unless the session says."""
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, shuffle_width(spark))
 
-    Values come back exactly as written: an empty field is null and a quoted empty field is ``''``.
-    A large file is read by several tasks, unless a value holds a line break. A task that starts in the
-    middle of such a file could not tell where a record begins.
-    """
-    lines = spark.read.text(path, lineSep=line_end)
-    has_breaks = not lines.where(r"""regexp_count(value, '"') % 2 = 1 OR value RLIKE '[\r\n]'""").isEmpty()
-    # With the default null marker Spark would read a quoted empty field as null too.
-    options = {**CSV_DIALECT, "nullValue": "\0\0", "multiLine": has_breaks, "lineSep": line_end, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(path)
+
+def _as_text(content: Column) -> Column:
+    return F.make_valid_utf8(content.cast("string"))
 
 
 def _folder_uri(spark: SparkSession, folder: str) -> str:

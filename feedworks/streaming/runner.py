@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from feedworks.operators.ordering import distinct_days
 from feedworks.scratch import Scratch
 
 
@@ -70,3 +71,14 @@ def replay(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(math.ceil(files / batches), 1))
     return reader.parquet(folder)
+
+
+def replay_by_day(
+    rows: DataFrame, day: str, folder: str, start_job: Callable[[DataFrame], StreamingQuery], batches: int = 3
+) -> None:
+    """Like ``replay``, but in batches of whole dates, oldest first. The job is started anew for each."""
+    days = sorted(distinct_days(rows.dropna(subset=day), day))
+    size = max(math.ceil(len(days) / batches), 1)
+    for first in range(0, len(days), size):
+        rows.where(rows[day].isin(days[first : first + size])).write.mode("append").parquet(folder)
+        start_job(rows.sparkSession.readStream.schema(rows.schema).parquet(folder)).awaitTermination()

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import gzip
 import io
+import random
 import re
+import tracemalloc
+from functools import partial
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedworks.queries.dimensions import tar_lines
 from feedworks.queries.optin import zip_lines
-from feedworks.sources import archives
+from feedworks.sources import archives, containers, stores
+from feedworks.sources.files import read_bundle_folder
 from tests.support import bag, frame, pack_tar, pack_zip, unpack_in_python
 
 FORMATS = pytest.mark.parametrize(
@@ -70,6 +76,50 @@ def test_no_flipped_byte_fails_the_job_or_alters_text(spark, suffix, pack, unpac
     assert set(texts) == {("a\n" * 50,), ("b\n" * 50,)}
 
 
+@FORMATS
+def test_archives_in_a_store_give_what_their_content_does(spark, tmp_path, suffix, pack, unpack):
+    whole = pack([("a", "old"), *((f"in/{number}", "line\n" * number) for number in range(20)), ("a", "new")])
+    files = {f"a b{suffix}": whole, f"cut{suffix}": whole[:-9], f"empty{suffix}": b""}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    assert bag(unpack(read_bundle_folder(spark, str(tmp_path)), 20)) == bag(unpack(bundles(spark, files), 20))
+
+
+def test_a_failure_of_the_store_is_not_taken_for_damage(spark, tmp_path):
+    gone = frame(spark, "file_name string, location string", [("a.zip", f"file:{tmp_path}/a.zip")])
+    with pytest.raises(Exception, match="StoreError"):
+        archives.unpack_zips(gone)
+
+
+def test_several_tasks_unpack_one_zip(spark, tmp_path):
+    (tmp_path / "one.zip").write_bytes(pack_zip({f"{number}.csv": f"{number}\n" for number in range(1, 41)}))
+    directory = archives.zip_directory(read_bundle_folder(spark, str(tmp_path)))
+    pieces = archives.zip_pieces(directory, partial(containers.line_pieces, size=None))
+    found = pieces.select("member_no", "content", F.spark_partition_id()).collect()
+    assert bag(row[:2] for row in found) == bag((number, f"{number}\n") for number in range(1, 41))
+    assert len({row[2] for row in found}) > 4
+
+
+def test_a_tar_is_read_from_the_store_once_and_never_held_whole(tmp_path):
+    content = random.Random(1).randbytes(12 << 20).hex("\n", 40)
+    size = (tmp_path / "large.tar.gz").write_bytes(pack_tar({"a": content, "b": "end"}))
+    take, taken = stores._Range._take, []
+
+    def take_and_count(stream, count):
+        taken.append(len(data := take(stream, count)))
+        return data
+
+    cut = partial(containers.line_pieces, size=archives.PIECE_BYTES)
+    pieces = containers.tar_pieces(cut, {"location": f"file:{tmp_path}/large.tar.gz"})
+    tracemalloc.start()
+    with mock.patch.object(stores._Range, "_take", take_and_count):
+        characters = sum(len(piece["content"]) for piece in pieces)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (characters, sum(taken)) == (len(content) + 3, size)
+    assert peak < size / 3
+
+
 def test_a_broken_header_inside_a_sound_gzip_is_damage(spark):
     plain = gzip.decompress(pack_tar({"first": "a", "second": "b"}))
     broken = gzip.compress(plain[:1024] + b"?" * 512 + plain[1536:])

@@ -6,6 +6,7 @@ from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from feedworks.frames import times_as_text
 from feedworks.operators.dimensions import ADVERTISER, CAMPAIGN
@@ -28,7 +29,6 @@ from tests.support import (
     OPEN,
     assert_matches_sql,
     bag,
-    configured,
     data_files,
     frame,
     march,
@@ -128,10 +128,10 @@ def test_a_day_rewrites_neither_closed_rows_nor_other_buckets_and_opens_no_old_a
     assert len(settled) == 3
 
     deliver("A", 4)
-    # Made up for the test: an old archive grown so large that reading it would fail the job.
-    (folder / snapshot_name("A", 1)).write_bytes(bytes(50_000))
-    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "40000"}):
-        load_dimensions(read_bundle_folder(spark, str(folder)), store, TODAY)
+    # The old archives are given a location at which opening them would fail the job.
+    is_new = F.col("file_name") == snapshot_name("A", 4)
+    location = F.when(is_new, F.col("location")).otherwise(f"file:{tmp_path}/gone")
+    load_dimensions(read_bundle_folder(spark, str(folder)).withColumn("location", location), store, TODAY)
     assert settled < data_files(table.path)
     assert bag(spark.read.parquet(table.path), "source_cd") == bag([("A",)] * 4 + [("B",)] * 3)
 

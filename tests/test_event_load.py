@@ -128,11 +128,11 @@ def assert_day_two_restated(store):
 
 
 def test_a_resend_replaces_only_its_day_and_a_further_run_changes_nothing(inputs, store):
-    day_one = data_files(f"{store.fact.path}/transaction_dt={ONE}")
+    day_one = [data_files(table.folder([ONE])) for table in (store.fact, store.ledger, store.day_control)]
     assert load_events(inputs, store, LATER) == [TWO]
     assert load_events(inputs, store, LATER) == []
     assert_day_two_restated(store)
-    assert data_files(f"{store.fact.path}/transaction_dt={ONE}") == day_one
+    assert [data_files(table.folder([ONE])) for table in (store.fact, store.ledger, store.day_control)] == day_one
 
 
 def test_a_restatement_may_stop_before_any_of_its_writes(inputs, store):
@@ -223,5 +223,5 @@ def test_a_landing_folder_of_real_files_is_read_by_its_manifests(spark, inputs,
     assert totals(store) == bag([(ONE, 1, LATER), (TWO, 3, LATER)])
     assert bag(store.read_fact(), "segment_start_city_cd") == bag([("ZÜRICH",), (None,)])
     listed = frame(spark, "file_path string", [("feeds/e1",)])
-    assert not any("other" in file for file in feeds.with_data_files(landing, listed).inputFiles())
+    assert not any("other" in file.path for file in feeds.with_data_files(landing, listed).collect())
     assert all(file.endswith(".parquet") for file in feeds.read(EVENTS, listed).inputFiles())

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import csv
 import os
+import random
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from feedworks.plans import avro_staging
 from feedworks.plans.optin import OptinStore
 from feedworks.plans.priming import prime_optin_state
 from feedworks.sources import files
-from feedworks.sources.feeds import EVENTS, LABELS
+from feedworks.sources.avro_schemas import IncompatibleSchemaError, resolve
+from feedworks.sources.csv_files import read_strict_csv
+from feedworks.sources.feeds import EVENTS, LABELS, AvroFeeds
+from feedworks.sources.stores import read_range
 from tests.support import bag, configured, data_files, epoch, event, frame, label, march, text
 
 
@@ -22,13 +29,24 @@ def test_listing_includes_empty_markers_and_awkward_names(spark, tmp_path):
     for name, content in {"a b+c%20é.zip": b"x", "a b+c%20é.zip.done": b"", "deeper/d.zip": b"y"}.items():
         (root / name).write_bytes(content)
         os.utime(root / name, (0, epoch(march(10, 2, 30))))
-    assert bag(files.read_bundle_folder(spark, str(root))) == bag(
-        [("a b+c%20é.zip", march(10, 2, 30), b"x"), ("a b+c%20é.zip.done", None, b"")]
+    with mock.patch.object(type(spark.range(1)), "inputFiles", side_effect=AssertionError):
+        inbox, everything = files.read_bundle_folder(spark, str(root)), files.list_files(spark, str(root))
+    (root / "too late").touch()
+    assert bag((row.file_name, row.arrived_ts, read_range(row.location)) for row in inbox.collect()) == bag(
+        [("a b+c%20é.zip", march(10, 2, 30), b"x"), ("a b+c%20é.zip.done", march(10, 2, 30), b"")]
     )
-    assert files.list_files(spark, str(root)).count() == 3
+    assert bag(everything, "path", "size") == bag([("a b+c%20é.zip", 1), ("a b+c%20é.zip.done", 0), ("deeper/d.zip", 1)])
     assert files.list_files(spark, str(root), ["absent"]).isEmpty()
 
 
+def test_a_manifest_cannot_point_outside_the_landing_folder(spark, tmp_path):
+    for name in ("secret", "landing/feeds/a/file", "landing/feeds/b/file"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("x")
+    listed = frame(spark, "file_path string", zip(["feeds/a/file", "../secret", "feeds/../../secret", "feeds//b/file", None]))
+    assert bag(AvroFeeds(spark, str(tmp_path / "landing")).files_beside(listed), "path") == bag([("feeds/a/file",)])
+
+
 def write_avro(rows, path):
     rows.write.format(files.AVRO_FORMAT).save(str(path))
     return [str(path)]
@@ -67,11 +85,66 @@ def test_appending_keeps_logical_types_and_earlier_files(spark, tmp_path, wareho
     assert first_files < data_files(warehouse)
 
 
+def test_deliveries_may_widen_types_and_one_that_cannot_be_resolved_writes_nothing(spark, tmp_path, warehouse):
+    table = avro_staging.transaction_table(spark, warehouse)
+
+    def deliver(name, *selections):
+        paths = [write_avro(spark.sql(f"SELECT {each}"), tmp_path / f"{name}{n}")[0] for n, each in enumerate(selections)]
+        avro_staging.append_delivery(table, paths, name)
+
+    deliver("first", "1 AS impressions, array(named_struct('cost', 2)) AS slots, 'a' AS note")
+    first_files = data_files(warehouse)
+    deliver("second", f"{2**40} AS impressions", "3 AS Impressions, array(named_struct('id', 7, 'cost', 0.5F)) AS slots")
+    stored_files = data_files(warehouse)
+    for refused in (["'many' AS impressions"], ["1 AS extra", "true AS extra"]):
+        with pytest.raises(IncompatibleSchemaError, match="impressions|extra"):
+            deliver(f"third{len(refused)}", *refused)
+    assert first_files < stored_files == data_files(warehouse)
+    assert table.read().dtypes == [("impressions", "bigint"), ("slots", "array<struct<cost:double,id:int>>"), ("note", "string")]
+    assert bag(table.read().selectExpr("impressions", "slots[0].cost", "slots[0].id", "note")) == bag(
+        [(1, 2.0, None, "a"), (2**40, None, None, None), (3, 0.5, 7, None)]
+    )
+
+
+def test_types_resolve_by_the_promotions_of_avro(spark):
+    def resolved(*types):
+        return resolve(*map(DataType.fromDDL, types)).simpleString()
+
+    allowed = {("float", "double"): "double", ("string", "binary"): "binary", ("decimal(9,2)", "decimal(5,2)"): "decimal(9,2)"}
+    allowed["map<string,int>", "map<string,bigint>"] = "map<string,bigint>"
+    assert all(resolved(*pair) == resolved(*reversed(pair)) == wider for pair, wider in allowed.items())
+    for pair in [("date", "int"), ("timestamp", "timestamp_ntz"), ("decimal(9,2)", "decimal(9,3)"), ("array<int>", "int")]:
+        with pytest.raises(IncompatibleSchemaError):
+            resolved(*pair)
+
+
+@pytest.mark.parametrize("range_bytes", [7, 1000])
+def test_a_csv_file_with_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path, range_bytes):
+    rng = random.Random(range_bytes)
+    values = ["".join(rng.choices(['"', "\n", "\r\n", ",", "é", " "], k=rng.choice([1, 3, 40]))) for _ in range(300)]
+    rows = [(value, number, rng.choice(values)) for number, value in enumerate(values)]
+    for name, line_end in (("unix", "\n"), ("windows", "\r\n")):
+        with (tmp_path / name).open("w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("a\nheader", "n", "b"), *rows, ()])
+            file.write("no,0,line end")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(range_bytes)}):
+        read = read_strict_csv(spark, str(tmp_path), "a string, n int, b string")
+    found = read.withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:3] for row in found) == bag([*rows, ("no", 0, "line end")] * 2)
+    assert len({row.task for row in found}) > 4
+
+
+def test_stray_quotes_fail_the_read_instead_of_merging_rows(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(text("a,b", '1,5" disk', '2,3" disk'))
+    with pytest.raises(Exception, match="a quote is out of place"):
+        read_strict_csv(spark, str(tmp_path / "a.csv"), "a int, b string").collect()
+
+
 def test_csv_values_come_back_unchanged(spark, tmp_path):
     values = [" a\t", "a,b", '"', 'a""b', "\\", '\\"', "#a", "a\nb", "a\r\nb", "a\r", "", " ", None, "null", "é"]
     schema, rows = "a string, ts timestamp_ntz, b string", [(v, datetime(2024, 3, 10, 2, 30, 0, 5), v) for v in values]
     frame(spark, schema, rows).write.options(**files.CSV_DIALECT).csv(str(tmp_path / "csv"))
-    assert bag(files.read_strict_csv(spark, str(tmp_path / "csv"), schema)) == bag(rows)
+    assert bag(read_strict_csv(spark, str(tmp_path / "csv"), schema)) == bag(rows)
 
 
 def test_a_large_csv_file_without_line_breaks_in_its_values_is_read_by_several_tasks(spark, tmp_path):
@@ -79,7 +152,7 @@ def test_a_large_csv_file_without_line_breaks_in_its_values_is_read_by_several_t
     schema, rows = "a string, n int, b string", [(value, number, value) for value in values for number in range(500)]
     frame(spark, schema, rows).coalesce(1).write.options(**files.CSV_DIALECT).csv(str(tmp_path / "csv"))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        read = files.read_strict_csv(spark, str(tmp_path / "csv"), schema).withColumn("task", F.spark_partition_id())
+        read = read_strict_csv(spark, str(tmp_path / "csv"), schema).withColumn("task", F.spark_partition_id())
         assert bag(read, "a", "n", "b") == bag(rows)
         assert len(bag(read, "task")) > 4
 
