@@ -4,6 +4,9 @@ Document frequencies are counted over all labelled documents. The weights are fi
 with follow-the-regularised-leader and elastic-net penalties (McMahan et al., 2013): shards of the sample
 learn side by side, and their states are averaged after each epoch. A part of the sample is kept out of the
 fit, and sets the temperature that turns scores into probabilities.
+
+A language has weights only for the n-grams of its own examples. So the model's size follows what the languages
+hold, and a rare or misspelt label adds next to nothing.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,21 +29,39 @@ from feedworks.llm.corpus import Workspace, limit_arrow_batches, unused_name
 UNDETERMINED = "und"
 FEATURE_BITS = 18
 MAX_NGRAM = 3
-MAX_LANGUAGES = 256
 _FEATURES = 1 << FEATURE_BITS
 # Small enough that a row number and a feature fit into 32 bits together.
 _BATCH_BYTES = 1 << 18
 _CALIBRATION_EVERY = 5
+# The number of distinct texts is estimated, so somewhat more are drawn than the sample is to keep.
+_OVERDRAW = 1.2
+_TEMPERATURES = np.geomspace(0.05, 20, 121)
 _PREDICTION_SCHEMA = "lang_pred string, score double"
 
 
 class LanguageModel(NamedTuple):
-    """``weights`` has a row per hashed n-gram and a column per language. Most of it is exactly zero."""
+    """The hashed n-gram ``f`` has the ``weights`` from ``offsets[f]`` to ``offsets[f + 1]``, for the ``labels`` there."""
 
     languages: list[str]
     idf: np.ndarray
+    offsets: np.ndarray
+    labels: np.ndarray
     weights: np.ndarray
-    temperature: float
+    temperature: float = 1.0
+
+    def cells(self, features: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the weights of one text's ``features``, and the value that each is multiplied by."""
+        firsts = self.offsets[features]
+        counts = self.offsets[features + 1] - firsts
+        return arrays.ranges(firsts, counts), np.repeat(values, counts)
+
+    def logits(self, offsets: np.ndarray, features: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """A score per text and language, for texts whose ``features`` and ``values`` begin at ``offsets``."""
+        logits = np.empty((len(offsets) - 1, len(self.languages)))
+        for row, (first, end) in enumerate(pairwise(offsets.tolist())):
+            cells, factors = self.cells(features[first:end], values[first:end])
+            logits[row] = np.bincount(self.labels[cells], factors * self.weights[cells], len(self.languages))
+        return logits
 
 
 @dataclass(frozen=True)
@@ -65,24 +87,22 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
 
     Rows without a language or without a letter are left out. Copies of a text count once in the sample,
     which is chosen by hash and so is the same in every run. With nothing to learn from, the model has no
-    languages. More than ``MAX_LANGUAGES``, which bound the model's size, are an error.
+    languages.
     """
     limit_arrow_batches(labelled.sparkSession)
     usable = labelled.selectExpr("string(text) AS text", "string(lang) AS lang")
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
-    languages = sorted(sizes)
-    if not languages:
-        return LanguageModel([], np.zeros(_FEATURES, np.float32), np.zeros((_FEATURES, 0), np.float32), 1.0)
-
-    idf = _inverse_frequencies(usable, sum(sizes.values()))
+    sizes = sorted(usable.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text")).collect())
+    if not sizes:
+        return LanguageModel([], *[np.empty(0)] * 4)
+
+    languages, rows, distinct_texts = map(list, zip(*sizes, strict=True))
+    idf = _inverse_frequencies(usable, sum(rows))
     with Workspace(labelled.sparkSession) as work:
-        examples = work.keep(_with_features(_sample(usable, sizes, training.examples_per_language), idf))
-        calibrates = F.col("number") % _CALIBRATION_EVERY == 0
-        weights = _fit(examples.where(~calibrates), len(languages), training)
-        return LanguageModel(languages, idf, weights, _temperature(examples.where(calibrates), weights))
+        sample = _sample(usable, languages, distinct_texts, training.examples_per_language)
+        examples, calibrates = work.keep(_with_features(sample, idf)), F.col("number") % _CALIBRATION_EVERY == 0
+        model = _fit(examples.where(~calibrates), languages, idf, training)
+        return model._replace(temperature=_temperature(examples.where(calibrates), model))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -145,13 +165,6 @@ def _tf_idf(counts: _Counts, idf: np.ndarray) -> np.ndarray:
     return values / np.repeat(np.sqrt(arrays.piece_sums(values * values, counts.offsets)), np.diff(counts.offsets))
 
 
-def _logits(offsets: np.ndarray, features: np.ndarray, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    logits = np.empty((len(offsets) - 1, weights.shape[1]))
-    for row, (first, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
-        logits[row] = values[first:end] @ weights.take(features[first:end], axis=0)
-    return logits
-
-
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
     shifted = logits - logits.max(axis=-1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=-1, keepdims=True))
@@ -161,7 +174,7 @@ def _predict(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     best, scores = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
     if model.languages:
         counts = _count_ngrams(texts)
-        logits = _logits(counts.offsets, counts.features, _tf_idf(counts, model.idf), model.weights)
+        logits = model.logits(counts.offsets, counts.features, _tf_idf(counts, model.idf))
         has_letter = np.array([any(map(str.isalpha, text)) for text in texts.to_pylist()])
         best[has_letter] = logits.argmax(axis=1)[has_letter]
         scores[has_letter] = np.exp(_log_softmax(logits / model.temperature).max(axis=1))[has_letter]
@@ -183,11 +196,10 @@ def _inverse_frequencies(usable: DataFrame, documents: int) -> np.ndarray:
     return (1 + np.log((1 + documents) / (1 + holders))).astype(np.float32)
 
 
-def _sample(usable: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
+def _sample(usable: DataFrame, languages: list[str], distinct_texts: list[int], limit: int) -> DataFrame:
     """At most ``limit`` distinct texts of each language, with its ``label`` and their ``number`` from 1."""
-    languages = sorted(sizes)
     label = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-    share = F.lit([limit / sizes[language] for language in languages])[label]
+    share = F.lit([_OVERDRAW * limit / count for count in distinct_texts])[label]
     drawn = usable.where(F.pmod(F.xxhash64("text"), 2**52) < share * 2**52).select(label.alias("label"), "text")
     number = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text")))
     return drawn.distinct().withColumn("number", number).where(F.col("number") <= limit)
@@ -204,10 +216,13 @@ def _with_features(sample: DataFrame, idf: np.ndarray) -> DataFrame:
     return sample.mapInArrow(featurise, "label int, number int, features array<int>, values array<float>")
 
 
-def _fit(examples: DataFrame, classes: int, training: Training) -> np.ndarray:
-    state = np.zeros((2, _FEATURES, classes), np.float32)
+def _fit(examples: DataFrame, languages: list[str], idf: np.ndarray, training: Training) -> LanguageModel:
+    held = examples.select(F.explode("features").alias("feature"), "label").distinct().toArrow()
+    features, labels = (column.to_numpy() for column in held.sort_by("label").sort_by("feature").columns)
+    model = LanguageModel(languages, idf, np.searchsorted(features, np.arange(_FEATURES + 1)), labels, np.empty(0))
+    state = np.zeros((2, len(labels)), np.float32)
     for epoch in range(training.epochs):
-        shared = examples.sparkSession.sparkContext.broadcast(state)
+        shared = examples.sparkSession.sparkContext.broadcast((tuple(model), state))
         dealt = examples.selectExpr(
             "*", f"number % {training.shards} AS shard", f"hash(number, label, {epoch}) AS turn"
         )
@@ -216,52 +231,53 @@ def _fit(examples: DataFrame, classes: int, training: Training) -> np.ndarray:
         )
         # Each weight is averaged over the shards that met it, so that a rare n-gram is not diluted.
         cells, *means = changes.groupBy("cell").avg("leader", "squares").toArrow().columns
-        state.reshape(2, -1)[:, cells.to_numpy()] += np.array([mean.to_numpy() for mean in means], np.float32)
+        state[:, cells.to_numpy()] += np.array([mean.to_numpy() for mean in means], np.float32)
         shared.unpersist()
-    return training.weights(*state)
+    return model._replace(weights=training.weights(*state))
 
 
 def _learner(shared: Broadcast, training: Training) -> Callable[[pa.Table], pa.Table]:
     """One pass over a shard, example by example. Returns how it changed the shared state."""
 
     def learn(shard: pa.Table) -> pa.Table:
-        shard, state = shard.sort_by([(name, "ascending") for name in ("turn", "label", "number")]), shared.value.copy()
+        shard = shard.sort_by([(name, "ascending") for name in ("turn", "label", "number")])
+        model, before = LanguageModel(*shared.value[0]), shared.value[1]
+        (leader, squares), is_met = before.copy(), np.zeros(len(model.labels), bool)
         (offsets, features), (_, values) = arrays.list_buffers(shard["features"]), arrays.list_buffers(shard["values"])
-        for label, first, end in zip(shard["label"].to_pylist(), offsets[:-1], offsets[1:], strict=True):
-            rows = features[first:end]
-            leader, squares = state.take(rows, axis=1)
-            weights = training.weights(leader, squares)
-            error = np.exp(_log_softmax(values[first:end] @ weights))
+        for label, (first, end) in zip(shard["label"].to_pylist(), pairwise(offsets), strict=True):
+            cells, factors = model.cells(features[first:end], values[first:end])
+            labels, so_far = model.labels[cells], squares[cells]
+            weights = training.weights(leader[cells], so_far)
+            error = np.exp(_log_softmax(np.bincount(labels, factors * weights, len(model.languages))))
             error[label] -= 1
-            gradient = np.outer(values[first:end], error)
-            grown = squares + gradient * gradient
-            state[0, rows] = leader + gradient - (np.sqrt(grown) - np.sqrt(squares)) / training.alpha * weights
-            state[1, rows] = grown
-        change = (state - shared.value).reshape(2, -1)
-        cells = np.flatnonzero(change.any(axis=0))
-        return pa.table({"cell": cells, "leader": change[0, cells], "squares": change[1, cells]})
+            gradient = factors * error[labels]
+            grown = so_far + gradient * gradient
+            leader[cells] += gradient - (np.sqrt(grown) - np.sqrt(so_far)) / training.alpha * weights
+            squares[cells], is_met[cells] = grown, True
+        changes = {"leader": (leader - before[0])[is_met], "squares": (squares - before[1])[is_met]}
+        return pa.table({"cell": np.flatnonzero(is_met)} | changes)
 
     return learn
 
 
-def _temperature(examples: DataFrame, weights: np.ndarray) -> float:
+def _temperature(examples: DataFrame, model: LanguageModel) -> float:
     """The temperature with the least log loss on ``examples``; 1 if there are none.
 
     The targets are smoothed by one imagined example per language, as in Platt scaling. Otherwise a sample
     without a mistake would drive the temperature to zero.
     """
-    shared, classes = examples.sparkSession.sparkContext.broadcast(weights), weights.shape[1]
+    if not (count := examples.count()):
+        return 1.0
+    shared = examples.sparkSession.sparkContext.broadcast(tuple(model))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays.release_memory()
+        model, losses = LanguageModel(*shared.value), np.zeros(len(_TEMPERATURES))
         for batch in batches:
-            values = arrays.list_buffers(batch["values"])[1]
-            logits = _logits(*arrays.list_buffers(batch["features"]), values, shared.value)
-            yield pa.record_batch({"label": batch["label"], "logits": pa.array(list(logits), pa.list_(pa.float64()))})
+            logits = model.logits(*arrays.list_buffers(batch["features"]), arrays.list_buffers(batch["values"])[1])
+            targets = 1 + count * (batch["label"].to_numpy()[:, None] == np.arange(len(model.languages)))
+            losses -= [(targets * _log_softmax(logits / heat)).sum() for heat in _TEMPERATURES]
+        yield pa.record_batch({"temperature": _TEMPERATURES, "loss": losses})
 
-    scored = examples.mapInArrow(score, "label int, logits array<double>").toArrow()
-    if not scored.num_rows:
-        return 1.0
-    logits = arrays.list_buffers(scored["logits"])[1].reshape(-1, classes)
-    targets = (len(logits) * np.eye(classes)[scored["label"].to_numpy()] + 1) / (len(logits) + classes)
-    return float(min(np.geomspace(0.05, 20, 121), key=lambda heat: -(targets * _log_softmax(logits / heat)).sum()))
+    losses = examples.mapInArrow(add_losses, "temperature double, loss double").groupBy("temperature").sum("loss")
+    return min(losses.collect(), key=lambda row: (row[1], row[0]))[0]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
-from feedworks.llm.language_id import Training, identify_languages, train_language_model
+from feedworks.llm.language_id import FEATURE_BITS, Training, identify_languages, train_language_model
 from tests.llm.support import documents, results
 from tests.support import frame
 
@@ -67,3 +70,85 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, model):
 def test_too_little_to_learn_from(spark, rows, expected):
     model = train_language_model(frame(spark, LABELLED, rows))
     assert results(identify_languages(documents(spark, [(1, "mine")]), model), "lang_pred", "score") == [expected]
+
+
+def hashed_ngrams(text):
+    counts = Counter()
+    for word in text.split():
+        padded = f"\0{word}\0"
+        for gram in (padded[at : at + size] for size in (1, 2, 3) for at in range(len(padded) - size + 1)):
+            code = 1
+            for letter in gram:
+                code = (code ^ code >> 15 ^ ord(letter)) * 0x9E3779B1 % 2**32
+            counts[code >> (32 - FEATURE_BITS)] += gram != "\0"
+    return +counts
+
+
+def probabilities(vector, weights, temperature=1):
+    scores = [sum(value * weights.get((feature, label), 0) for feature, value in vector.items()) for label in range(3)]
+    powers = [math.exp((score - max(scores)) / temperature) for score in scores]
+    return [power / sum(powers) for power in powers]
+
+
+def plain_fit(rows, training, turns):
+    """TF-IDF, follow-the-regularised-leader over shards, and the temperature, one number at a time."""
+    holders, numbered = Counter(feature for text, _ in rows for feature in hashed_ngrams(text)), {}
+    for label, language in enumerate(sorted(SYLLABLES)):
+        own = {text for text, lang in rows if lang == language}
+        for number, text in enumerate(sorted(own, key=lambda t: xxhash.xxh64_intdigest(t.encode(), 42) ^ 2**63), 1):
+            idf = {feature: 1 + math.log((1 + len(rows)) / (1 + holders[feature])) for feature in hashed_ngrams(text)}
+            vector = {feature: (1 + math.log(uses)) * idf[feature] for feature, uses in hashed_ngrams(text).items()}
+            numbered[label, number] = {feature: value / math.hypot(*vector.values()) for feature, value in vector.items()}
+
+    def weight(leader, squares):
+        rate = training.alpha / (training.beta + math.sqrt(squares))
+        return -math.copysign(max(abs(leader) - training.l1, 0), leader) / (1 / rate + training.l2)
+
+    fitted = [example for example in numbered if example[1] % 5]
+    state = {(feature, label): (0, 0) for label, number in fitted for feature in numbered[label, number]}
+    for epoch in range(training.epochs):
+        shards = defaultdict(dict)
+        for label, number in sorted(fitted, key=lambda example: (turns[*example, epoch], example)):
+            own, vector = shards[number % training.shards], numbered[label, number]
+            cells = {cell: own.get(cell, shared) for cell, shared in state.items() if cell[0] in vector}
+            predicted = probabilities(vector, {cell: weight(*sums) for cell, sums in cells.items()})
+            for (feature, other), (leader, squares) in cells.items():
+                gradient = vector[feature] * (predicted[other] - (other == label))
+                step = (math.sqrt(squares + gradient**2) - math.sqrt(squares)) / training.alpha
+                own[feature, other] = leader + gradient - step * weight(leader, squares), squares + gradient**2
+        state = {cell: np.mean([own[cell] for own in shards.values() if cell in own], axis=0) for cell in state}
+    weights = {cell: weight(*state[cell]) for cell in sorted(state)}
+    kept_out = numbered.keys() - set(fitted)
+
+    def loss(temperature):
+        scored = ((example[0], probabilities(numbered[example], weights, temperature)) for example in kept_out)
+        return -sum(len(kept_out) * math.log(each[label]) + sum(map(math.log, each)) for label, each in scored)
+
+    return weights, min(np.geomspace(0.05, 20, 121), key=loss)
+
+
+def test_weights_and_temperature_are_those_of_a_plain_fit(spark):
+    rows, training = examples(4, 150), Training(epochs=2, shards=3)
+    orders = spark.range(600).selectExpr("int(id % 3) AS label", "int(id div 6) AS number", "int(id div 3 % 2) AS epoch")
+    turns = {row[:3]: row[3] for row in orders.selectExpr("*", "hash(number, label, epoch)").collect()}
+    weights, temperature = plain_fit(rows, training, turns)
+    model = train_language_model(frame(spark, LABELLED, rows), training)
+    features = np.repeat(np.arange(2**FEATURE_BITS), np.diff(model.offsets))
+    assert list(zip(features.tolist(), model.labels.tolist(), strict=True)) == list(weights)
+    assert model.weights.tolist() == pytest.approx(list(weights.values()), abs=1e-3)
+    assert model.temperature == pytest.approx(temperature)
+
+
+def test_masses_of_copies_and_hundreds_of_labels_cost_no_language_its_accuracy(spark, labelled):
+    copies = spark.range(1_000_000).selectExpr("'akot' AS text", "'bb' AS lang")
+    misspelt = spark.range(300).selectExpr("'z' || translate(id, '0123456789', 'bcdfghjlpq') AS text", "'x' || id AS lang")
+    model = train_language_model(labelled.union(copies).union(misspelt), TRAINING)
+    rng = random.Random(5)
+    held_out = [(sentence(rng, lang, 20), lang) for lang in SYLLABLES for _ in range(30)]
+    assert len(model.languages) == 303 and len(model.weights) < 10_000
+    assert identify_languages(frame(spark, LABELLED, held_out), model).where("lang != lang_pred").collect() == []
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    found = results(identify_languages(documents(spark, [(1, "語")]), model), "lang_pred", "score")
+    assert found == [("aa", pytest.approx(1 / 3))]
