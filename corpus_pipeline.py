@@ -3,7 +3,7 @@
 The stages drop documents of no clear language, repeated lines, near copies and documents with benchmark
 passages, and then encode what is left. Each takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder
 of the input tables, and works on all that the stage before it kept. All but the last return the columns
-that they were given. An empty table stays empty.
+that they were given. An empty table stays empty, and every stage reads a text whole, however long it is.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.llm import bpe
-from feedworks.llm.corpus import Workspace
+from feedworks.llm.corpus import Workspace, if_small
 from feedworks.llm.decontamination import find_leaks, with_long_lines
 from feedworks.llm.jaccard_join import jaccard_groups
 from feedworks.llm.language_id import UNDETERMINED, identify_languages, train_language_model
@@ -55,12 +55,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table, or a long line of one.
+    """Drop the documents that hold an item of the ``benchmark`` table or a long line of one, or that did at first.
 
-    Removing repeated lines can leave just the first or last line of an item. Null and empty texts stay.
+    Removing repeated lines can leave any part of an item, so a document also goes if a text under its id in the
+    ``documents`` table has a leak. One with a null id is judged by its present text. Null and empty texts stay.
     """
     passages = with_long_lines(read(spark, sf_dir, "benchmark"))
-    return find_leaks(_wrapped(docs), passages).where("size(leaks) = 0").select("row.*")
+    originals = find_leaks(read(spark, sf_dir, "documents").select("doc_id", "text"), passages)
+    leaked = if_small(Workspace(spark).keep(originals.where("size(leaks) > 0").select("doc_id")))
+    clean = find_leaks(_wrapped(docs), passages).where("size(leaks) = 0")
+    return clean.join(leaked, "doc_id", "left_anti").select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

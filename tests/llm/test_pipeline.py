@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from feedworks.llm.bpe import load_tokenizer
 from tests.llm.support import edited, made_up_words
 from tests.support import frame, write_rows
 
@@ -43,12 +44,15 @@ def test_each_stage_drops_its_own_documents_and_keeps_the_columns(spark, scratch
     assert all(row.n_chars == len(row.text) and "\n" not in row.text and row.score == "clash" for row in docs.collect())
 
 
-def test_what_line_removal_leaves_of_an_item_is_still_a_leak(spark, scratch, tmp_path):
+@pytest.mark.parametrize("question_words", [25, 8])
+def test_what_line_removal_leaves_of_an_item_is_still_a_leak(spark, scratch, tmp_path, question_words):
     rng = random.Random(2)
-    question, answers, opening, clean = (" ".join(made_up_words(rng, 25)) for _ in range(4))
+    question, answers, opening, clean = (" ".join(made_up_words(rng, size)) for size in (question_words, 25, 25, 25))
     item = f"{question}\n{answers}"
     write_rows(tmp_path / "benchmark.parquet", "item_id bigint, text string", [(1, item)])
-    docs = frame(spark, DOCUMENTS, [document(1, item), document(2, f"{opening} {item}"), document(3, clean)])
+    rows = [document(1, item), document(2, f"{opening} {item}"), document(3, clean)]
+    write_rows(tmp_path / "documents.parquet", DOCUMENTS, rows)
+    docs = frame(spark, DOCUMENTS, rows)
     shortened = scratch.keep(corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)))
     assert shortened.where("doc_id = 2").first().text == f"{opening} {question}"
     kept = corpus_pipeline.drop_benchmark_leaks(spark, shortened, str(tmp_path))
@@ -71,6 +75,15 @@ def test_nothing_of_a_copy_with_lightly_edited_lines_is_encoded(spark, tmp_path,
     assert [row.doc_id for row in corpus_pipeline.run(spark, story[1]).collect()] == [1]
 
 
+def test_very_long_texts_are_judged_and_encoded_to_their_end(spark, tmp_path, story):
+    rng = random.Random(4)
+    long, other = (" ".join(made_up_words(rng, 100_000)) for _ in range(2))
+    leaking = f"{other} {story[0][8][1]}"
+    write_rows(tmp_path / "documents.parquet", DOCUMENTS, map(document, (1, 2, 3), (long, f"new {long}", leaking)))
+    encoded = corpus_pipeline.run(spark, story[1]).select("doc_id", "n_tokens").collect()
+    assert encoded == [(1, len(load_tokenizer().encode(long, add_special_tokens=False)))]
+
+
 def test_an_empty_table_stays_empty(spark, tmp_path, story):
     write_rows(tmp_path / "documents.parquet", DOCUMENTS, [])
     assert corpus_pipeline.run(spark, story[1]).collect() == []
