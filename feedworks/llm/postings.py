@@ -5,6 +5,9 @@ first to a bucket by key, where they are judged, and then to a bucket by documen
 follows the size of the corpus, so the size of a bucket does not. A batch judges its own repeats and
 passes on a key for two documents at most, which keeps a passage that many documents share from
 crowding its bucket.
+
+A batch is cut into at most ``FAN_OUT`` packs, so that packs stay large. Where there are more buckets, a pack
+serves a *span* of them and is cut again on its way.
 """
 
 from __future__ import annotations
@@ -15,15 +18,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from feedworks.llm.arrays import lists_from, mix, pack, piece_sums, run_bounds, run_heads, small_batches, unpack
 from feedworks.llm.corpus import DOC_KEY_SCHEMA
 
 TEXT_BYTES_PER_BUCKET = 4 << 20
+FAN_OUT = 256
 _POSTINGS_PER_BATCH = 300_000
 _BUCKETS_PER_CORE = 4
 _RECORD = np.dtype([("key", "u8"), ("doc_order", "i8"), ("variant", "i8"), ("start", "i4"), ("length", "i4")])
+_ADDRESSED = np.dtype([("bucket", "u4"), ("record", _RECORD)])
 _PACK_SCHEMA = "bucket int, judged boolean, postings binary"
 
 
@@ -59,18 +65,19 @@ def _exchange(
 ) -> DataFrame:
     cores = texts.sparkSession.sparkContext.defaultParallelism
     buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), _BUCKETS_PER_CORE * cores)
+    span = math.ceil(buckets / FAN_OUT)
 
     def bucket_of(route: np.ndarray) -> np.ndarray:
         return ((route >> 32).astype(np.uint32) % buckets).astype(np.min_scalar_type(buckets))
 
     def to_documents(records: np.ndarray) -> pa.RecordBatch:
-        return _packs(records, bucket_of(mix(records["doc_order"] ^ records["variant"])), judged=True)
+        return _packs(records, bucket_of(mix(records["doc_order"] ^ records["variant"])), span, judged=True)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records, routes in _gathered(batches, post):
             bucket = bucket_of(routes)
             marked, needed = _judge(records, records["key"] ^ mix(bucket), spare_first)
-            yield _packs(records.compress(needed), bucket[needed], judged=False)
+            yield _packs(records.compress(needed), bucket[needed], span, judged=False)
             yield to_documents(records.compress(marked & ~needed))
 
     def judge(packs: pa.Table) -> pa.Table:
@@ -79,11 +86,26 @@ def _exchange(
         marked, _ = _judge(records, records["key"].copy(), spare_first)
         return pa.table(to_documents(np.concatenate([records.compress(marked), _records(packs.filter(judged))])))
 
-    by_key = texts.mapInArrow(send, _PACK_SCHEMA).groupBy("bucket")
-    by_document = by_key.applyInArrow(judge, _PACK_SCHEMA).groupBy("bucket")
+    by_key = _by_bucket(texts.mapInArrow(send, _PACK_SCHEMA), span)
+    by_document = _by_bucket(by_key.applyInArrow(judge, _PACK_SCHEMA), span)
     return by_document.applyInArrow(_runs, f"{DOC_KEY_SCHEMA}, starts array<int>, ends array<int>, covered int")
 
 
+def _by_bucket(packs: DataFrame, span: int) -> GroupedData:
+    """Group packs by bucket, after cutting them until each serves only one."""
+    if span == 1:
+        return packs.groupBy("bucket")
+    narrower = math.ceil(span / FAN_OUT)
+
+    def relay(lane: pa.Table) -> pa.Table:
+        addressed = _records(lane, _ADDRESSED)
+        return pa.table(_packs(addressed["record"], addressed["bucket"], narrower, lane["judged"][0].as_py()))
+
+    # A span has as many lanes as buckets, so a lane is no larger than a bucket.
+    lanes = packs.groupBy("bucket", "judged", F.pmod(F.xxhash64("postings"), span))
+    return _by_bucket(lanes.applyInArrow(relay, _PACK_SCHEMA), narrower)
+
+
 def _gathered(
     batches: Iterator[pa.RecordBatch], post: Callable[[pa.RecordBatch], Postings]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -123,7 +145,9 @@ def _judge(records: np.ndarray, keys: np.ndarray, spare_first: bool) -> tuple[np
     return verdicts[0], verdicts[1]
 
 
-def _packs(records: np.ndarray, bucket: np.ndarray, judged: bool) -> pa.RecordBatch:
+def _packs(records: np.ndarray, bucket: np.ndarray, span: int, judged: bool) -> pa.RecordBatch:
+    if span > 1:
+        records, bucket = np.rec.fromarrays([bucket, records], dtype=_ADDRESSED), bucket // span
     order = np.argsort(bucket, kind="stable")
     records, bucket = records.take(order), bucket[order]
     firsts, counts = run_bounds(run_heads(bucket))
@@ -137,9 +161,9 @@ def _packs(records: np.ndarray, bucket: np.ndarray, judged: bool) -> pa.RecordBa
     )
 
 
-def _records(packs: pa.Table) -> np.ndarray:
-    pieces = (unpack(packed, _RECORD).view(np.uint8) for packed in packs["postings"].to_pylist())
-    return np.concatenate([np.empty(0, np.uint8), *pieces]).view(_RECORD)
+def _records(packs: pa.Table, dtype: np.dtype = _RECORD) -> np.ndarray:
+    pieces = (unpack(packed, dtype).view(np.uint8) for packed in packs["postings"].to_pylist())
+    return np.concatenate([np.empty(0, np.uint8), *pieces]).view(dtype)
 
 
 def _runs(packs: pa.Table) -> pa.Table:

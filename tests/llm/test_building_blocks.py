@@ -8,11 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedworks.llm import arrays
+from feedworks.llm import arrays, postings
 from feedworks.llm.components import connected_components
+from feedworks.llm.substring_dedup import remove_repeats
 from feedworks.llm.words import Words, shingle_sets
-from tests.llm.support import smallest_reachable, words_of
-from tests.support import frame
+from tests.llm.support import documents, made_up_words, smallest_reachable, words_of
+from tests.support import bag, frame
 
 TEXTS = st.lists(st.text("ab \n\té\x00\x1f\xa0語", max_size=40), max_size=6)
 
@@ -53,3 +54,19 @@ def test_components_of_chains_stars_and_random_links(spark, scratch, edges_per_t
     roots = smallest_reachable({node for link in links for node in link}, links)
     found = connected_components(frame(spark, "a bigint, b bigint", links), scratch, edges_per_task)
     assert sorted(found.collect()) == sorted((node, root) for node, root in roots.items() if node != root)
+
+
+def test_a_posting_takes_few_bytes_however_many_buckets_there_are():
+    records, buckets = np.zeros(300_000, postings._RECORD), 250_000
+    records["key"], records["start"] = arrays.mix(np.arange(len(records))), np.arange(len(records)) % 500
+    packs = postings._packs(records, records["key"] % buckets, buckets // postings.FAN_OUT + 1, judged=False)
+    assert len(packs) <= postings.FAN_OUT and packs.nbytes < 12 * len(records)
+
+
+def test_postings_that_are_relayed_find_the_same_repeats(spark, monkeypatch):
+    monkeypatch.setattr(postings, "FAN_OUT", 3)
+    rng = random.Random(2)
+    passages = [made_up_words(rng, 20 + number) for number in range(5)]
+    rows = [(number, " ".join([f"own{number}", *passages[number % 5]])) for number in range(60)]
+    expected = ((number, (20 + number % 5) * (number >= 5)) for number in range(60))
+    assert bag(remove_repeats(documents(spark, rows)), "doc_id", "n_removed") == bag(expected)
