@@ -79,8 +79,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group under links of 80 % Jaccard similarity on five-word shingles, and its number of links."""
-    return jaccard_groups(read(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id", "n_links")
+    """Each document's group under links of 80 % Jaccard similarity on five-word shingles."""
+    groups = jaccard_groups(read(spark, folder, "documents"), count_links=False)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

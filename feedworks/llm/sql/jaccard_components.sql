@@ -25,6 +25,5 @@ WITH RECURSIVE texts AS (
     SELECT r.doc_id, l.other_id FROM reached r JOIN links l ON l.doc_id = r.other_id
 )
 SELECT doc_id, size AS n_shingles,
-    (SELECT min(other_id) FROM reached r WHERE r.doc_id = s.doc_id) AS component_id,
-    (SELECT count(*) FROM links l WHERE l.doc_id = s.doc_id) AS n_links
+    (SELECT min(other_id) FROM reached r WHERE r.doc_id = s.doc_id) AS component_id
 FROM sizes s
