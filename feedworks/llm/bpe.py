@@ -113,7 +113,8 @@ def word_table(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = Tokenizer.from_str(definition.value)
         # No word comes twice, and the model's cache of words would outlive it in the worker.
-        encoder.model._resize_cache(0)
+        if hasattr(encoder.model, "_resize_cache"):
+            encoder.model._resize_cache(0)
         for batch in batches:
             encodings = encoder.encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
             offsets, ids = arrays.list_buffers(pa.array([word.ids for word in encodings], pa.list_(pa.uint32())))
