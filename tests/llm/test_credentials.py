@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from feedworks.llm.credentials import STRONG_KINDS, scan_secrets
+from feedworks.llm.credentials import COMPLEMENTS, PATTERNS, STRONG_KINDS, scan_secrets
 from tests.llm.support import assert_same_rows, documents, odd_rows, results
 
 ACCESS_ID = "AKIA" + "TEST" * 4
@@ -52,3 +52,34 @@ def test_weak_parts_need_a_complement_nearby_and_in_scope(spark):
     assert {text: [span.kind for span in spans] for text, spans in found.items()} == cases
     partners = [span.partner.kind for span in found["host=db.example.test user=robin password=hunt2"]]
     assert partners == ["short_secret", "short_secret", "identifier"]
+
+
+def linked_spans(text, reach):
+    """Compare every part with every other. Each span comes with the number of partners that are equally near."""
+    found = {kind: list(re.finditer(regex, text, re.ASCII)) for kind, regex, _ in PATTERNS}
+    boundaries, assignments = [match.start() for match in found.pop("boundary")], found.pop("assign")
+    found["assign"] = [match for match in assignments if len(match[1]) >= 8]
+    found["short_secret"] = [match for match in assignments if 4 <= len(match[1]) < 8]
+    parts = sorted((match.start(), kind, match.end()) for kind, matches in found.items() for match in matches)
+    for start, kind, end in parts:
+        near = sorted(
+            (distance, other)
+            for other in parts
+            if {(kind, other[1]), (other[1], kind)} & set(COMPLEMENTS)
+            and not any(min(start, other[0]) < boundary <= max(start, other[0]) for boundary in boundaries)
+            and 0 <= (distance := max(other[0] - end, start - other[2])) <= reach
+        )
+        if near or kind in STRONG_KINDS:
+            yield (start, kind, end, near[0][1] if near else None), sum(each[0] == near[0][0] for each in near)
+
+
+def test_partners_are_those_of_comparing_all_parts_and_ties_go_to_the_earlier(spark):
+    rng = random.Random(2)
+    pieces = [ACCESS_ID, SECRET_KEY, "user=robin", "login: kim", "password=hunt2", "token=abcdefgh", "secret=ab"]
+    pieces += ["0a" * 40, "host=db.example.test", "https://example.test", "\n\n", "\n[next]\n", "\n", "é" * 12, "é" * 28]
+    texts = [" ".join(rng.choices(pieces, k=25)) for _ in range(200)]
+    expected = [list(linked_spans(text, 30)) for text in texts]
+    assert sum(ties > 1 for spans in expected for _, ties in spans) > 50
+    found = dict(results(scan_secrets(documents(spark, enumerate(texts)), reach_chars=30), "doc_id", "secrets"))
+    for number, spans in enumerate(expected):
+        assert found[number] == [span for span, _ in spans]

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,6 +15,10 @@ from tests.support import frame
 ITEMS = "item_id bigint, text string"
 
 
+def shingles(words):
+    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+
 @pytest.mark.parametrize("shard_words", [300, 100_000])
 def test_planted_items_are_found_and_clean_texts_are_not(spark, shard_words):
     rng = random.Random(1)
@@ -46,9 +52,6 @@ def test_partial_copies_are_found_as_by_trying_every_window(spark):
     items = [made_up_words(rng, rng.randrange(25, 90)) for _ in range(60)]
     items += [words + words[:12] for words in (made_up_words(rng, 40) for _ in range(10))]
 
-    def shingles(words):
-        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
-
     rows, expected = [], []
     for number, item in enumerate(items):
         cut, own = len(item) * 15 // 100, shingles(item)
@@ -63,6 +66,30 @@ def test_partial_copies_are_found_as_by_trying_every_window(spark):
     assert_same_rows(((at, [(leak.item_id, leak.similarity) for leak in leaks]) for at, leaks in found), expected)
 
 
+def test_shingles_that_items_share_weigh_less_as_by_trying_every_window(spark):
+    # The items, which are put together from common and own parts, and their copies are made up for the test.
+    rng = random.Random(5)
+    parts = [made_up_words(rng, size) for size in (8, 15, 30, 40)]
+    items = [rng.choice(parts[:2]) + made_up_words(rng, rng.randint(3, 30)) + rng.choice(parts) for _ in range(20)]
+    holders = Counter(shingle for item in items for shingle in shingles(item))
+
+    def weight(some):
+        return sum(math.log1p(len(items) / holders[shingle]) for shingle in some)
+
+    def leaks(words):
+        for number, item in enumerate(items):
+            own = shingles(item)
+            best = max(weight(shingles(words[at : at + len(item)]) & own) for at in range(len(words))) / weight(own)
+            yield from [(number, pytest.approx(best))] * (best >= 0.8)
+
+    texts = [made_up_words(rng, 9) + copy for item in items for copy in (item[8:], item[:-12], item[:20] + item[21:])]
+    docs, benchmark = documents(spark, enumerate(map(" ".join, texts))), frame(spark, ITEMS, enumerate(map(" ".join, items)))
+    found = dict(results(find_leaks(docs, benchmark), "doc_id", "leaks"))
+    assert 10 < sum(map(bool, found.values())) < len(texts)
+    for number, words in enumerate(texts):
+        assert [(leak.item_id, leak.similarity) for leak in found[number]] == list(leaks(words))
+
+
 def test_wording_that_all_items_share_is_no_leak(spark):
     rng = random.Random(2)
     template = made_up_words(rng, 90)

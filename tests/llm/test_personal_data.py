@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from feedworks.llm.personal_data import ALWAYS_REPORTED, find_personal_data
+from feedworks.llm.personal_data import ALWAYS_REPORTED, OTHER_CONTEXT, RECOGNISERS, find_personal_data
 from tests.llm.support import assert_same_rows, documents, odd_rows, results
 
 
@@ -13,9 +13,9 @@ def digits(value):
     return [int(digit) for digit in re.findall("[0-9]", value)]
 
 
-def is_card(value):
+def is_card(value, lengths=range(16, 20)):
     terms = (sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(value)[::-1]))
-    return 16 <= len(digits(value)) <= 19 and sum(terms) % 10 == 0
+    return len(digits(value)) in lengths and sum(terms) % 10 == 0
 
 
 def base_spans(text):
@@ -63,3 +63,54 @@ def test_checksums_and_context_decide(spark):
     }
     found = dict(results(find_personal_data(documents(spark, enumerate(cases))), "doc_id", "personal_data"))
     assert [[(span.kind, span.score) for span in found[number]] for number in sorted(found)] == list(cases.values())
+
+
+def is_iban(value):
+    compact = value.replace(" ", "")
+    return len(compact) >= 15 and int("".join(str(int(symbol, 36)) for symbol in compact[4:] + compact[:4])) % 97 == 1
+
+
+def is_ssn(value):
+    area, group, serial = value.split("-")
+    return len(group) == 2 and 0 < int(area) < 900 and area != "666" and int(group) > 0 and int(serial) > 0
+
+
+def scored_spans(text):
+    long_number, grouped = r"[0-9]([ -]?[0-9]){12,}", r"(?<![\w+-])[0-9]{3}-[0-9]{2,3}-[0-9]{4}(?![\w-])"
+    kinds = {
+        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
+        "card": (long_number, is_card),
+        "short_card": (long_number, lambda value: is_card(value, range(13, 16))),
+        "iban": (r"\b[A-Z]{2}[0-9]{2}( ?[A-Z0-9]{4}){2,7}( ?[A-Z0-9]{1,3})?\b", is_iban),
+        "ssn": (grouped, is_ssn),
+        "local_phone": (grouped, lambda value: len(digits(value)) == 10),
+    }
+    for kind, _, _, base_score, words in (each for each in RECOGNISERS if each.kind in kinds):
+        matches = list(re.finditer(kinds[kind][0], text, re.ASCII))
+        edges = [0, *(edge for match in matches for edge in match.span()), len(text)]
+        gaps = [text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)]
+        for match, before, after in zip(matches, gaps, gaps[1:], strict=False):
+            context = f"{before[-40:]} {after[:40]}".lower()
+            pro, contra = (bool(re.search(rf"\b({each})\b", context)) for each in (words, OTHER_CONTEXT))
+            score = round(min(base_score + 0.3 * (pro - contra), 1), 2)
+            if kinds[kind][1](match[0]) and (kind in ALWAYS_REPORTED or score >= 0.5):
+                yield match.start(), kind, match.end(), score
+
+
+def test_checksums_and_scores_equal_a_plain_search(spark):
+    rng = random.Random(2)
+
+    def number(count):
+        return "".join(rng.choices("0123456789", k=count))
+
+    def piece():
+        account = rng.choice([number(18), number(8), f" TEST {number(4)} {number(4)} {number(2)}"])
+        accounts = [f"XX{check:02d}{account}" for check in range(100)]
+        grouped = f"{rng.choice(['000', '666', number(3), number(3)])}-{number(rng.choice([2, 3]))}-{number(4)}"
+        made_up = [max(accounts, key=is_iban), rng.choice(accounts), number(rng.randint(12, 20)), grouped, "10.0.0.1"]
+        return rng.choice([*made_up, *rng.sample(["Visa", "bank", "SSN", "call", "serial", "host", "x" * 30, "cards"], 4)])
+
+    texts = [", ".join(piece() for _ in range(20)) for _ in range(300)]
+    found = dict(results(find_personal_data(documents(spark, enumerate(texts))), "doc_id", "personal_data"))
+    assert found == {number: sorted(scored_spans(text)) for number, text in enumerate(texts)}
+    assert len({span.kind for spans in found.values() for span in spans}) == 6
