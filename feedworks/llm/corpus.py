@@ -16,6 +16,7 @@ NULL_ID_ORDER = 2**63 - 1
 BROADCAST_BYTES = 64 << 20
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_CODEC = "spark.sql.parquet.compression.codec"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -25,13 +26,22 @@ class Workspace(Scratch):
     Nothing can need those files again, so a job takes the disk of its largest step, not of all steps.
     """
 
+    def __init__(self, spark: SparkSession, codec: str | None = None) -> None:
+        """``codec`` compresses the steps in place of the session's."""
+        super().__init__(spark)
+        self._settings = {_SHUFFLE_CLEANUP: "true"} | ({_CODEC: codec} if codec else {})
+
     def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        before = self.spark.conf.get(_SHUFFLE_CLEANUP)
-        self.spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        before = {name: self.spark.conf.get(name) for name in self._settings}
+        self._configure(self._settings)
         try:
             return super().keep(rows, partition_by)
         finally:
-            self.spark.conf.set(_SHUFFLE_CLEANUP, before)
+            self._configure(before)
+
+    def _configure(self, settings: Mapping[str, str]) -> None:
+        for name, value in settings.items():
+            self.spark.conf.set(name, value)
 
 
 class Corpus:

@@ -1,50 +1,47 @@
 """Keep one occurrence of each group of nearly equal lines, using DataFrame operations only.
 
-1. Each line gets a 64-bit SimHash of its words. Equal lines are reduced to their first occurrence.
-2. Fingerprints are cut into blocks. Two that differ in at most ``radius`` bits agree on all but ``radius``
-   blocks, so joining on each such choice of blocks finds every close pair (Manku et al., 2007).
-3. Most edits move a SimHash further than that, so lines also meet in the bands of ``line_sketches``.
-4. Pairs that are close in either way are verified by edit similarity, and the links are joined into groups.
-
-A large group is not paired out. Its lines are first chained to their neighbours in sort order, and only
-pairs that this leaves in different groups are then compared. The groups are those of all the links.
+1. Lines are normalised, and equal ones are reduced to their first occurrence.
+2. ``line_candidates`` proposes pairs, which are verified by edit similarity.
+3. The links are joined into groups, and all lines but the first of each group are removed.
+
+A large group is not paired out. Neighbouring seeds chain its lines together first. The join on SimHash blocks,
+and a wider look among the lines that have relatives, then propose only pairs that this has left in different
+groups. The groups are those of all the links.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-from functools import partial
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.frames import union_all
 from feedworks.functions.evaluation import once
 from feedworks.llm.components import connected_components
 from feedworks.llm.corpus import DOC_KEY, Corpus, Workspace, if_small, or_empty
-from feedworks.llm.line_sketches import SKETCH, band_keys, sketch_lines, sketches_agree
-from feedworks.operators.joins import splittable, spread_join
+from feedworks.llm.line_candidates import across_groups, block_pairs, extends, piece_pairs, seed_pairs
+from feedworks.operators.joins import splittable
+from feedworks.session import shuffle_width
 
 GROUP_ROWS = 4096
-# Punctuation, tab, carriage return and no-break space.
-_LIKE_A_SPACE = r"[\p{P}\t\r\xA0]"
-_CHANCE_PARTNERS = 64
+# Anything but a single space that is made of spaces, punctuation, tabs, carriage returns and no-break spaces.
+_GAP = r"[\p{P}\t\r\xA0 ](?:(?<! )|(?=[\p{P}\t\r\xA0 ]))[\p{P}\t\r\xA0 ]*"
 _PLACE = (*DOC_KEY, "line_no")
-_CONTENT = ["fingerprint", "digest"]
-_TRAITS = ["fingerprint", "length", *SKETCH]
-_MEMBERS_PER_STEP, _MOST_STEPS = 6_000_000, 13
-# The lowest bit of each of eight, or two, counts that share a 64-bit number.
-_EIGHT_COUNTS, _TWO_COUNTS = 0x0101010101010101, 0x0000000100000001
-_PIECE_WORDS = 127
+_PAIR = ("node", "other_node")
+# Beyond this many characters, further bounds of linear cost are tried before the edit distance itself.
+_LONG_CHARS = 2000
 _STRETCH_CHARS = 200
-# Tells whether two lines are worth an edit distance, given the prefixes of their columns.
-_Closeness = Callable[[str, str], Column]
+_PHRASE_WORDS = 5
+# Among many variants of one line, those that link with each other need not be next to each other.
+_WIDER_REACH = 6
 
 
 def dedup_lines(
-    docs: DataFrame, *, radius: int = 3, min_similarity: float = 0.8, group_rows: int = GROUP_ROWS
+    docs: DataFrame,
+    *,
+    radius: int = 3,
+    min_similarity: float = 0.8,
+    seeds: int = 32,
+    exact: bool = False,
+    group_rows: int = GROUP_ROWS,
 ) -> DataFrame:
     """Remove from ``text`` every line but the first of each group of linked lines.
 
@@ -55,223 +52,126 @@ def dedup_lines(
     lines is shared among tasks.
 
     No link is false, and all whose fingerprints differ in at most ``radius`` bits are found. The others are
-    found by sketches that are laid out for similarities from 0.8. These can miss a pair that shares less than
-    about half of its n-grams, as when single letters are changed all along a line.
+    found through about ``seeds`` stretches of each line. These can all be spoilt if a line has a typo in nearly
+    every word; more seeds miss fewer such lines. With ``exact`` no link is missed, at a cost that grows with the
+    square of the number of lines.
 
     Lines without words always stay. A null text stays null, and a null or empty one has no lines. Different
     texts under one id are ordered by their hash. The package's rules cover the other odd rows.
     """
-    if not 0 <= radius < 32 or not 0 < min_similarity <= 1:
-        raise ValueError("The radius must be from 0 to 31, and the similarity above 0 and at most 1.")
+    if not 0 <= radius < 32 or not 0 < min_similarity <= 1 or seeds < 1:
+        raise ValueError("The radius must be from 0 to 31, the similarity above 0 and at most 1, and seeds positive.")
     corpus = Corpus(docs)
-    with Workspace(corpus.spark) as work:
-        occurrences = work.keep(fingerprint_lines(corpus.texts))
-        place = F.struct(*_PLACE)
-        lines = work.keep(occurrences.groupBy(*_CONTENT).agg(F.min(place).alias("first"), F.count("*").alias("copies")))
-        count = lines.count()
-        keys = [*(F.col("fingerprint").bitwiseOR(~mask) for mask in block_masks(radius, count)), *band_keys()]
-        is_close = partial(_is_close, radius, min_similarity)
-        sketches = work.keep(sketch_lines(_normalised_lines(corpus.texts), min_similarity).join(lines, "digest"))
-        # A few keys at a time, so that the copies of all lines in all buckets are never on disk together.
-        steps = min(math.ceil(count * len(keys) / _MEMBERS_PER_STEP), _MOST_STEPS) or 1
-        partnered = [
-            work.keep(_with_partner(sketches, keys[step::steps], is_close, group_rows, work)) for step in range(steps)
-        ]
-        wanted = lines.join(union_all(partnered), "digest", "left_semi").select("first.*", *_CONTENT)
-        close = work.keep(_with_text(corpus, wanted, work))
-        grouped = work.keep(_with_roots(close, sketches, keys, is_close, min_similarity, group_rows, work))
-
-        leaders = grouped.groupBy("root").agg(F.min("first").alias("leader"))
-        led = grouped.join(splittable(leaders), "root").select(*_CONTENT, "leader")
-        keepers = lines.where("copies > 1").join(led, _CONTENT, "full").withColumn(
-            "first", F.coalesce("leader", "first")
+    with Workspace(corpus.spark, codec="zstd") as work:
+        occurrences, lines = _distinct_lines(corpus.texts, work)
+
+        def groups(pairs: DataFrame, *known_links: DataFrame) -> DataFrame:
+            """Each linked ``node`` with the ``root`` that its group shares."""
+            links = _verified(pairs, lines, min_similarity, work)
+            led = connected_components(links.union(*known_links) if known_links else links, work)
+            return work.keep(led.union(led.select("root", "root").distinct()))
+
+        neighbours = work.keep(seed_pairs(lines, seeds, min_similarity, group_rows, work))
+        roots = groups(neighbours)
+        relatives = _lines_of(neighbours.where("lone_seed IS NULL").select(*_PAIR).union(roots), lines, work)
+        further = across_groups(seed_pairs(relatives, seeds, min_similarity, group_rows, work, _WIDER_REACH), roots)
+        close = block_pairs(lines, roots, radius, min_similarity, group_rows, work)
+        roots = groups(work.keep(close.unionByName(further, allowMissingColumns=True)), roots)
+        if exact:
+            roots = groups(work.keep(piece_pairs(lines, roots, min_similarity, group_rows, work)), roots)
+
+        removed = occurrences.join(splittable(_keepers(lines, roots, work)), "digest").where("place != first")
+        by_document = removed.select("place.*").groupBy(*DOC_KEY)
+        return corpus.annotate(by_document.agg(F.sort_array(F.collect_list("line_no")).alias("lines")), _without_lines)
+
+
+def _distinct_lines(texts: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The ``place`` and ``digest`` of each line that has words, and each such ``line`` once."""
+    spaced = F.regexp_replace(F.lower("text"), _GAP, " ")
+    split = texts.select(*DOC_KEY, F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
+    worded = split.select(F.struct(*_PLACE).alias("place"), F.trim("line").alias("line")).where("line != ''")
+    with Workspace(work.spark, codec="zstd") as passing:
+        occurrences = passing.keep(worded.withColumn("digest", F.xxhash64("line")))
+        lines = occurrences.groupBy("digest").agg(
+            *map(F.expr, ("min(place) first", "count(*) copies", "min(line) line"))
         )
-        removed = occurrences.join(splittable(keepers), _CONTENT).where(place != F.col("first"))
-        per_document = removed.groupBy(*DOC_KEY).agg(F.sort_array(F.collect_list("line_no")).alias("lines"))
-        return corpus.annotate(per_document, _without_lines)
+        return work.keep(occurrences.drop("line")), work.keep(lines.withColumn("node", F.monotonically_increasing_id()))
 
 
-def fingerprint_lines(texts: DataFrame) -> DataFrame:
-    """The place of each line that has words, its SimHash ``fingerprint`` and a ``digest`` of its text.
+def _keepers(lines: DataFrame, roots: DataFrame, work: Workspace) -> DataFrame:
+    """For the ``digest`` of each line that repeats or is linked, the ``first`` place of any line of its group."""
+    grouped = lines.drop("line").join(if_small(roots), "node", "left").where("copies > 1 OR root IS NOT NULL")
+    grouped = work.keep(grouped.withColumn("root", F.coalesce("root", "node")))
+    leaders = grouped.groupBy("root").agg(F.min("first").alias("first"))
+    return grouped.select("digest", "root").join(splittable(leaders), "root")
 
-    Each distinct word has one vote, so that frequent words and separators do not make all long lines alike.
-    Votes are counted in pieces of a line so short that eight counts fit into one sum. Nearly every line is one
-    piece. The counts are then widened, two to a number, and added up over the pieces of the other lines.
-    """
-    lines = texts.select(*DOC_KEY, F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "line"))
-    line = [*_PLACE, "digest"]
-    hashed = (
-        lines.selectExpr(*_PLACE, "xxhash64(line) AS digest", "array_distinct(split(line, ' ')) AS words")
-        .withColumn("is_long", F.size("words") > _PIECE_WORDS)
-        .select(*line, "is_long", F.posexplode_outer("words").alias("word_no", "word"))
-        .where("word != ''")
-        .selectExpr(*line, "is_long", f"word_no - word_no % {_PIECE_WORDS} AS piece", "xxhash64(word) AS hash")
-    )
-    narrow = (f"coalesce(sum((hash >>> {bit}) & {_EIGHT_COUNTS}), 0L) AS narrow_{bit}" for bit in range(8))
-    wide = (f"(narrow_{bit % 8} >>> {bit // 8 * 8}) & {0xFF * _TWO_COUNTS} AS votes_{bit}" for bit in range(32))
-    counted = hashed.groupBy(*line, "piece").agg(*map(F.expr, ("max(is_long) is_long", "count(*) voters", *narrow)))
-    pieces = counted.selectExpr(*line, "is_long", "voters", *wide)
-    totals = (f"coalesce(sum({name}), 0L)" for name in ("voters", *(f"votes_{bit}" for bit in range(32))))
-    tallies = pieces.where("NOT is_long").union(
-        pieces.where("is_long").groupBy(*line, "is_long").agg(*map(F.expr, totals))
-    )
 
-    # Adding this to a count sets its bit 30 exactly if the count is a majority.
-    bias = f"({2**30 - 1} - (voters >> 1)) * {_TWO_COUNTS} AS bias"
-    fingerprint = " | ".join(f"((((votes_{bit} + bias) >>> 30) & {_TWO_COUNTS}) << {bit})" for bit in range(32))
-    return tallies.selectExpr("*", bias).selectExpr(*line, f"{fingerprint} AS fingerprint")
+def _lines_of(pairs: DataFrame, lines: DataFrame, work: Workspace) -> DataFrame:
+    paired = work.keep(pairs.select(F.explode(F.array(*_PAIR)).alias("node")).distinct())
+    return work.keep(lines.join(if_small(paired), "node", "left_semi").select("node", "line"))
 
 
-def block_masks(radius: int, lines: int) -> list[int]:
-    """Bit masks such that fingerprints within ``radius`` bits agree under at least one of them.
+def _verified(pairs: DataFrame, lines: DataFrame, min_similarity: float, work: Workspace) -> DataFrame:
+    """The ``pairs`` whose edit similarity is high enough.
 
-    More blocks give more masks and longer ones. The fewest are taken under which a line meets only a few
-    of the other ``lines`` by chance. The pairs found are the same for any number.
+    The words that both lines begin or end with are set aside, which does not change the edit distance. Upper
+    bounds of linear cost then settle most pairs.
     """
-    blocks = radius + 1
-    while blocks < 64 and lines >> (64 * (blocks - radius) // blocks) > _CHANCE_PARTNERS:
-        blocks += 1
-    block_bits = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
-    return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(block_bits, blocks - radius)]
-
-
-def _spaced(text: Column) -> Column:
-    return F.regexp_replace(F.lower(text), _LIKE_A_SPACE, " ")
-
-
-def _normalised_lines(texts: DataFrame) -> DataFrame:
-    lines = texts.select(F.explode(F.split(_spaced(F.col("text")), "\n")).alias("line"))
-    return lines.selectExpr("xxhash64(line) AS digest", "array_join(array_remove(split(line, ' '), ''), ' ') AS line")
-
-
-def _in_buckets(lines: DataFrame, keys: list[Column], *columns: str) -> DataFrame:
-    """Copy some ``columns`` of each line, and those that it is compared by, into one ``bucket`` per key."""
-    return lines.select(*columns, *_TRAITS, F.explode(F.array(*keys)).alias("bucket"))
+    texts = _lines_of(pairs, lines, work)
+    both = pairs.join(texts, "node").join(texts.toDF("other_node", "other_line"), "other_node")
+    both = both.where(extends()) if "lone_seed" in pairs.columns else both
+    both = both.repartition(shuffle_width(work.spark), *_PAIR).select(
+        *_PAIR,
+        F.expr(f"int(greatest(length(line), length(other_line)) * (1 - {min_similarity}D) + 1e-9) AS allowed"),
+        once(words=F.split("line", " "), other_words=F.split("other_line", " ")),
+    )
+    sides = [F.col("words"), F.col("other_words")]
+    fewer = F.least(*map(F.size, sides))
 
+    def agreeing(one: Column, other: Column) -> Column:
+        first_difference = F.array_position(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), False)
+        return F.pmod(first_difference - 1, fewer + 1).cast("int")
 
-def _as_others(lines: DataFrame) -> DataFrame:
-    return lines.withColumnsRenamed({name: f"other_{name}" for name in lines.columns if name != "bucket"})
+    # One shared word stays at each end, so that the spaces next to a difference are counted.
+    head = F.greatest(F.col("head") - 1, F.lit(0))
+    tail = F.greatest(F.least("tail", fewer - F.col("head")) - 1, F.lit(0))
+    one, other = (F.slice(words, head + 1, F.size(words) - head - tail) for words in sides)
+    middles = (
+        both.select("*", once(head=agreeing(*sides), tail=agreeing(*map(F.reverse, sides))))
+        .select(*_PAIR, "allowed", once(words=one, other_words=other))
+        .select("*", once(one=F.array_join("words", " "), other=F.array_join("other_words", " ")))
+    )
+    long_bounds = f"length(one) > {_LONG_CHARS} AND ({_phrase_bound()} <= allowed OR {_stretch_bound()} <= allowed)"
+    is_near = f"{_word_bound()} <= allowed OR {long_bounds} OR levenshtein(one, other, allowed) >= 0"
+    return middles.where(is_near).select(*_PAIR)
 
 
-def _is_close(radius: int, min_similarity: float, one: str, other: str) -> Column:
-    lengths = f"{one}length, {other}length"
-    lengths_fit = F.expr(f"least({lengths}) + 1e-6D >= greatest({lengths}) * {min_similarity}D")
-    within_radius = F.expr(f"bit_count({one}fingerprint ^ {other}fingerprint) <= {radius}")
-    return lengths_fit & (within_radius | sketches_agree(one, other))
+def _total(costs: str) -> str:
+    return f"aggregate({costs}, 0L, (total, cost) -> total + cost)"
 
 
-def _with_partner(
-    lines: DataFrame, keys: list[Column], is_close: _Closeness, group_rows: int, work: Workspace
-) -> DataFrame:
-    """The digests of the lines that may have another close to them. Only their texts are fetched.
+def _word_bound() -> str:
+    """The cost of replacing each word that differs from the one at its place."""
+    return _total("zip_with(words, other_words, (a, b) -> if(a = b, 0, greatest(length(a), length(b)) + 1))")
 
-    A semi join looks through the small buckets. No task gets a crowded one: all its lines are passed on.
-    No partner is lost either way, so the sizes of the buckets are only estimated.
-    """
-    stride = max(group_rows // 64, 1)
-    sizes = _in_buckets(lines.where(F.pmod("digest", stride) == 0), keys).groupBy("bucket").count()
-    crowded = if_small(work.keep(sizes.where(F.col("count") * stride > group_rows).selectExpr("bucket AS crowded")))
-    members, is_crowded = _in_buckets(lines, keys, "digest"), F.expr("bucket = crowded")
-    # No column is renamed or moved, which would keep Spark from reusing one shuffle for both sides.
-    small = members.join(crowded, is_crowded, "left_anti")
-    are_partners = F.expr("one.bucket = other.bucket AND one.digest != other.digest") & is_close("one.", "other.")
-    partnered = small.alias("one").join(small.alias("other").hint("merge"), are_partners, "left_semi")
-    return partnered.union(members.join(crowded, is_crowded, "left_semi")).select("digest").distinct()
-
-
-def _with_text(corpus: Corpus, lines: DataFrame, work: Workspace) -> DataFrame:
-    """Each of ``lines`` once, with its normalised ``words`` and a ``node`` number, which holds once stored."""
-    wanted = lines.groupBy(*DOC_KEY).agg(F.collect_set(F.struct("line_no", *_CONTENT)).alias("wanted"))
-    split = corpus.texts_of(wanted, work).select(*DOC_KEY, "wanted", once(lines=F.split("text", "\n")))
-    picked = split.selectExpr(*DOC_KEY, "inline(transform(wanted, w -> struct(w AS wanted, lines[w.line_no] AS line)))")
-    return picked.select(
-        F.monotonically_increasing_id().alias("node"),
-        F.struct(*DOC_KEY, "wanted.line_no").alias("first"),
-        *(f"wanted.{name}" for name in _CONTENT),
-        F.array_remove(F.split(_spaced(F.col("line")), " "), "").alias("words"),
-    )
 
+def _phrase_bound() -> str:
+    """The cost of keeping only the words that begin a phrase which both lines have, however far it has shifted.
 
-def _with_roots(
-    close: DataFrame,
-    sketches: DataFrame,
-    keys: list[Column],
-    is_close: _Closeness,
-    min_similarity: float,
-    group_rows: int,
-    work: Workspace,
-) -> DataFrame:
-    """The ``close`` lines, each with a ``root`` that all lines of its group share."""
-
-    def merged(lines: DataFrame, links: DataFrame) -> DataFrame:
-        roots = connected_components(links, work).toDF("root", "new_root")
-        return lines.join(roots, "root", "left").withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
-
-    lines = close.drop("words").withColumn("root", F.col("node"))
-    sketches = work.keep(sketches.join(close.select("digest", "node"), "digest"))
-    members = _in_buckets(sketches.withColumn("root", F.col("node")), keys, "node", "root")
-    chained = _chained_pairs(members, is_close, group_rows)
-    lines = work.keep(merged(lines, _verified(chained, close, min_similarity)))
-    members = _in_buckets(sketches.join(lines.select("node", "root"), "node"), keys, "node", "root")
-    remaining = _pairs_across_groups(members, is_close, group_rows, work)
-    return merged(lines, _verified(remaining, close, min_similarity))
-
-
-def _chained_pairs(members: DataFrame, is_close: _Closeness, group_rows: int) -> DataFrame:
-    """Pair each line with the one before it in its bucket. Each key deals a large bucket out differently."""
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / group_rows).alias("salts"))
-    salted = members.join(splittable(sizes), "bucket").withColumn("salt", F.expr("pmod(xxhash64(node, bucket), salts)"))
-    chain = Window.partitionBy("bucket", "salt").orderBy("fingerprint", "node")
-    neighbours = salted.withColumns({f"other_{name}": F.lag(name).over(chain) for name in ("node", "root", *_TRAITS)})
-    return neighbours.where(is_close("", "other_"))
-
-
-def _pairs_across_groups(members: DataFrame, is_close: _Closeness, group_rows: int, work: Workspace) -> DataFrame:
-    """All close pairs of lines with different roots. One line of each is outside its bucket's largest group."""
-    sizes = members.groupBy("bucket", "root").count()
-    largest = sizes.groupBy("bucket").agg(F.expr("max(struct(count, root)).root AS largest"))
-    outsiders = work.keep(members.join(splittable(largest), "bucket").where("root != largest").drop("largest"))
-    pairs = spread_join(outsiders, _as_others(members), ["bucket"], block_rows=group_rows)
-    return pairs.where(F.expr("root != other_root") & is_close("", "other_"))
-
-
-def _verified(pairs: DataFrame, close: DataFrame, min_similarity: float) -> DataFrame:
-    """The two roots of each pair whose edit similarity is high enough.
-
-    The words that both lines begin or end with are set aside, which does not change the edit distance. Two
-    upper bounds of linear cost then settle most pairs: that of replacing each differing word, and the sum of
-    the distances between short stretches.
+    It is null unless those phrases come in the same order. A phrase's name ends in the length of its first word.
     """
-    ends = "struct(node, root), struct(other_node AS node, other_root AS root)"
-    ordered = pairs.selectExpr(f"least({ends}) AS low", f"greatest({ends}) AS high").select("low.*", "high.*")
-    lines = close.select("node", "words")
-    distinct = ordered.toDF("node", "root", "other_node", "other_root").distinct()
-    both = distinct.join(lines, "node").join(_as_others(lines), "other_node")
-    sides = [F.col("words"), F.col("other_words")]
-    fewer = F.least(*map(F.size, sides))
+    name = f"xxhash64(slice({{0}}, at + 1, {_PHRASE_WORDS})) << 8 | least(length(word) + 1, 255)"
+    one, other = (f"transform({side}, (word, at) -> {name.format(side)})" for side in ("words", "other_words"))
+    kept = _total("transform(array_intersect(p.a, p.b), name -> name & 255)")
+    in_order = "array_intersect(p.a, p.b) = array_intersect(p.b, p.a)"
+    cost = f"if({in_order}, length(one) + length(other) + 2 - 2 * {kept}, NULL)"
+    return f"transform(array(struct({one} AS a, {other} AS b)), p -> {cost})[0]"
 
-    def agreeing(one: Column, other: Column) -> Column:
-        first_difference = F.array_position(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), False)
-        return F.pmod(first_difference - 1, fewer + 1).cast("int")
 
-    longer = F.greatest(*(F.length(F.array_join(words, " ")) for words in sides))
-    word_costs = "zip_with(words, other_words, (a, b) -> if(a = b, 0, greatest(length(a), length(b)) + 1))"
-    measures = once(
-        allowed=F.floor(longer * (1 - min_similarity) + 1e-9).cast("int"),
-        at_most=F.expr(f"aggregate({word_costs}, 0, (total, cost) -> total + cost)"),
-        head=agreeing(*sides),
-        tail=agreeing(*map(F.reverse, sides)),
-    )
-    # One shared word stays at each end, so that the spaces next to a difference are counted.
-    head = F.greatest(F.col("head") - 1, F.lit(0))
-    tail = F.greatest(F.least("tail", fewer - F.col("head")) - 1, F.lit(0))
-    one, other = (F.array_join(F.slice(words, head + 1, F.size(words) - head - tail), " ") for words in sides)
-    middles = both.select("*", measures).select("root", "other_root", "allowed", "at_most", once(one=one, other=other))
+def _stretch_bound() -> str:
+    """The sum of the distances between short stretches at the same places."""
     stretches = ", ".join(f"regexp_extract_all({side}, '(?s).{{1,{_STRETCH_CHARS}}}', 0)" for side in ("one", "other"))
-    stretch_costs = f"zip_with({stretches}, (a, b) -> levenshtein(coalesce(a, ''), coalesce(b, '')))"
-    by_stretches = f"aggregate({stretch_costs}, 0, (total, cost) -> total + cost)"
-    is_near = f"at_most <= allowed OR {by_stretches} <= allowed OR levenshtein(one, other, allowed) >= 0"
-    return middles.where(is_near).select("root", "other_root")
+    return _total(f"zip_with({stretches}, (a, b) -> levenshtein(coalesce(a, ''), coalesce(b, '')))")
 
 
 def _without_lines(result: Column) -> dict[str, Column]:

@@ -1,15 +1,20 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import regex
 import xxhash
 
-from feedworks.llm.line_dedup import block_masks, dedup_lines
+from feedworks.llm.corpus import Workspace
+from feedworks.llm.line_candidates import block_masks, block_pairs
+from feedworks.llm.line_dedup import dedup_lines
 from tests.llm.support import assert_same_rows, documents, edited, id_order, made_up_words, results, smallest_reachable
+from tests.support import frame
 
 
 def normalised(line):
@@ -76,14 +81,63 @@ def test_similar_lines_link_however_far_apart_their_fingerprints_are(spark):
     pairs = [("hello", "hallo")]
     for length in range(2, 42, 2):
         words = made_up_words(rng, length)
-        with_typos = [word + "x" * (at % 4 == 0) for at, word in enumerate(words)]
-        pairs += [(" ".join(words), " ".join(copy)) for copy in (with_typos, edited(rng, words, length // 6 + 1))]
+        misspelt = [word + "x" * (at % 4 == 0) for at, word in enumerate(words)]
+        pairs += [(" ".join(words), " ".join(copy)) for copy in (misspelt, edited(rng, words, length // 6 + 1))]
     assert sum((simhash(one) ^ simhash(other)).bit_count() > 11 for one, other in pairs) > 10
     rows = list(enumerate(map("\n".join, pairs)))
     found = dedup_lines(documents(spark, rows))
     assert_same_rows(results(found, "doc_id", "n_lines", "removed_lines", "text"), brute_force(rows, 0.8))
 
 
+def with_typos(rng, line, share):
+    """Made-up damage: single letters are changed all along the line."""
+    letters = list(line)
+    for at in rng.sample([at for at, letter in enumerate(line) if letter != " "], int(len(line) * share)):
+        letters[at] = rng.choice("abcdefghijklmnopqrstuvwxyz".replace(letters[at], ""))
+    return "".join(letters)
+
+
+def test_the_blocks_find_every_pair_within_the_radius(spark):
+    rng = random.Random(5)
+    original = made_up_words(rng, 200)
+    lines = list(enumerate(" ".join(edited(rng, original, 1)) for _ in range(40)))
+    prints = [simhash(line) for _, line in lines]
+    close = {
+        (one, other) for one, other in combinations(range(40), 2) if (prints[one] ^ prints[other]).bit_count() <= 3
+    }
+    with Workspace(spark) as work:
+        tables = frame(spark, "node bigint, line string", lines), frame(spark, "node bigint, root bigint", [])
+        assert set(map(tuple, block_pairs(*tables, 3, 0.8, 16, work).collect())) == close
+    assert 100 < len(close) < 700
+
+
+def test_the_exact_setting_finds_lines_in_which_every_fifth_character_is_changed(spark, native_only):
+    # The lines and their typos are made up for the test.
+    rng = random.Random(6)
+    lines = ["".join(made_up_words(rng, 40))[:length].replace("é", "😀") for length in range(5, 130, 5)]
+    copies = ["".join("7" if at % 5 == 2 else letter for at, letter in enumerate(line)) for line in lines]
+    decoys = [line[:size] + "0" * len(line) for line in lines for size in (len(line) // 2, len(line))]
+    rows = list(enumerate(lines + copies + decoys))
+    found = dedup_lines(documents(spark, rows), seeds=1, exact=True)
+    assert_same_rows(results(found, "doc_id", "n_lines", "removed_lines", "text"), brute_force(rows, 0.8))
+
+
+def test_most_copies_with_scattered_typos_are_found_among_the_sample_documents(spark, data_dir):
+    texts, rng = pq.read_table(data_dir / "sf0.01" / "documents.parquet")["text"].to_pylist(), random.Random(7)
+    lines = sorted({normalised(line) for text in texts for line in text.split("\n") if 150 <= len(line) <= 600})
+    shares = [0.05, 0.1, 0.15, 0.19] * 100
+    copies = [with_typos(rng, line, share) for line, share in zip(rng.sample(lines, len(shares)), shares, strict=True)]
+    found = dedup_lines(frame(spark, "doc_id bigint, text string", enumerate(texts + copies, start=-len(texts))))
+    removed = Counter(shares[row.doc_id] for row in found.where("doc_id >= 0 AND text = ''").collect())
+    assert all(removed[share] >= 90 for share in shares), removed
+
+
+def test_a_very_long_line_links_with_a_shifted_copy(spark):
+    words = made_up_words(random.Random(8), 150_000)
+    rows = [(1, " ".join(words)), (2, " ".join(["new"] * 300 + words[:70_000] + words[70_900:] + ["end"]))]
+    assert_same_rows(results(dedup_lines(documents(spark, rows)), "doc_id", "removed_lines"), [(1, []), (2, [0])])
+
+
 def test_odd_rows(spark):
     long = " ".join(made_up_words(random.Random(1), 150_000))
     rows = [(1, None), (2, ""), (3, "Hello, world\n\n---\nhello  WORLD!\r\n\n---"), (4, "Hello world")]
