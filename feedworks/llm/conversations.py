@@ -77,7 +77,7 @@ def repair_conversations(rows: DataFrame, costs: Costs = Costs(), *, segment_row
 
 
 def repaired_turns(segments: DataFrame) -> DataFrame:
-    """A row per repaired turn, with ``conv_id``, ``role`` and ``text``, in the order of ``segment_no`` and ``place``."""
+    """Each repaired turn's ``conv_id``, ``role`` and ``text``. Turns go by ``segment_no`` and ``place``."""
     placed = segments.select("conv_id", "segment_no", F.posexplode("turns").alias("place", "turn"))
     return placed.select("conv_id", "segment_no", "place", "turn.*")
 
@@ -89,7 +89,9 @@ def repair_report(segments: DataFrame) -> DataFrame:
     """
     limit_arrow_batches(segments.sparkSession)
     lines = F.expr(r"if(size(turns) > 0, array_join(transform(turns, t -> t.role || ':' || t.text), '\n'), NULL)")
-    spelled = segments.select("conv_id", "segment_no", "segments", *COUNTS, "audit", lines.cast("binary").alias("lines"))
+    spelled = segments.select(
+        "conv_id", "segment_no", "segments", *COUNTS, "audit", lines.cast("binary").alias("lines")
+    )
     whole = spelled.where("segments = 1").withColumn("digest", F.expr("sha2(coalesce(lines, X''), 256)")).drop("lines")
     in_order = spelled.where("segments > 1").repartition("conv_id").sortWithinPartitions("conv_id", "segment_no")
     return (
@@ -163,7 +165,9 @@ def _with_steps(segments: DataFrame) -> DataFrame:
 
     def fault(row: Column) -> Column:
         last = F.right(F.rtrim(row["text"], F.lit(_WHITE_SPACE)), F.lit(1))
-        return F.when(last == "", "blank").when(row["is_repeat"], "duplicate").when(~last.isin(*_SENTENCE_ENDS), "truncated")
+        return F.when(last == "", "blank").when(row["is_repeat"], "duplicate").when(
+            ~last.isin(*_SENTENCE_ENDS), "truncated"
+        )
 
     def step(role: Column, fault: Column) -> Column:
         letter = F.when(_initial(role).isin(*ROLE_INITIALS), _initial(role)).otherwise(OTHER_ROLE)
@@ -238,7 +242,7 @@ def _initial(role: Column) -> Column:
 
 
 def _searched(search: Callable[..., Any], schema: str, *columns: str) -> Column:
-    """Apply a search to the steps, and any states, in ``columns``. Most conversations look alike, so a task remembers."""
+    """Apply a search to the steps, and any states, in ``columns``. Many are alike, so a task remembers its results."""
     result_type = DataType.fromDDL(schema)
     arrow_type = to_arrow_type(result_type)
 

@@ -40,7 +40,7 @@ _PREDICTION_SCHEMA = "lang_pred string, score double"
 
 
 class LanguageModel(NamedTuple):
-    """The hashed n-gram ``f`` has the ``weights`` from ``offsets[f]`` to ``offsets[f + 1]``, for the ``labels`` there."""
+    """The n-gram ``f`` has the ``weights`` from ``offsets[f]`` to ``offsets[f + 1]``, for the ``labels`` there."""
 
     languages: list[str]
     idf: np.ndarray

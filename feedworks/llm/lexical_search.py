@@ -204,7 +204,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, numbers, counts = numbered_terms(batch["text"])
         keys, repeats = np.unique(arrays.owners_of(counts) * len(vocabulary) + numbers, return_counts=True)
         owners, terms = np.divmod(keys, max(len(vocabulary), 1))
-        yield pa.record_batch({"query": batch["query"].take(owners), "term": vocabulary.take(terms), "repeats": repeats})
+        yield pa.record_batch(
+            {"query": batch["query"].take(owners), "term": vocabulary.take(terms), "repeats": repeats}
+        )
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], vocabulary: pa.Array) -> Iterator[Block]:

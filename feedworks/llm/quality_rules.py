@@ -288,4 +288,8 @@ def _divergence(texts: pa.Array, references: References, rules: Rules) -> list[p
     strain = np.fmax(*strains)
     nearest = np.arange(len(texts)), np.nan_to_num(strain).argmin(axis=1)
     languages = pa.array(references.languages).take(pa.array(nearest[1], mask=np.isnan(strain[nearest])))
-    return [languages, *(pa.array(each[nearest], from_pandas=True) for each in distances), pa.array(strain[nearest] > 1)]
+    return [
+        languages,
+        *(pa.array(each[nearest], from_pandas=True) for each in distances),
+        pa.array(strain[nearest] > 1),
+    ]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.llm import bpe
+from feedworks.llm.conversations import repair_conversations, repair_report
 from feedworks.llm.credentials import STRONG_KINDS, scan_secrets
 from feedworks.llm.decontamination import find_leaks
 from feedworks.llm.jaccard_join import jaccard_groups
@@ -121,6 +122,11 @@ def lexical_search(spark: SparkSession, folder: str) -> DataFrame:
     return rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), 10)
 
 
+def conversation_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation's faults, the cheapest edits that mend them, and a digest of the repaired turns."""
+    return repair_report(repair_conversations(read(spark, folder, "conversations")))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, whether it is kept, and its distances to the nearest language of the corpus."""
     docs = read(spark, folder, "documents")

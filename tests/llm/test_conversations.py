@@ -77,7 +77,9 @@ def test_the_search_finds_the_least_of_all_cheapest_repairs(costs):
     lattice, rng = Lattice(costs), random.Random(1)
     short = (steps for length in range(4) for steps in product("suaoUA-", repeat=length))
     for steps in [*short, *(rng.choices("suuaaoSUAO-", k=rng.randint(4, 14)) for _ in range(150))]:
-        rows = [(step.lower(), "", "blank" if step == "-" else "truncated" if step.isupper() else None) for step in steps]
+        rows = [
+            (step.lower(), "", "blank" if step == "-" else "truncated" if step.isupper() else None) for step in steps
+        ]
         path = lattice.cheapest_path([*steps, CLOSE], START, END)
         found = sum(edge.cost for edge in path), "".join(edge.label for edge in path)
         assert found == cheapest_repair(rows, costs, exhaustive=len(steps) < 4)[:2], steps

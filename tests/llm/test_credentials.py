@@ -76,7 +76,16 @@ def linked_spans(text, reach):
 def test_partners_are_those_of_comparing_all_parts_and_ties_go_to_the_earlier(spark):
     rng = random.Random(2)
     pieces = [ACCESS_ID, SECRET_KEY, "user=robin", "login: kim", "password=hunt2", "token=abcdefgh", "secret=ab"]
-    pieces += ["0a" * 40, "host=db.example.test", "https://example.test", "\n\n", "\n[next]\n", "\n", "é" * 12, "é" * 28]
+    pieces += [
+        "0a" * 40,
+        "host=db.example.test",
+        "https://example.test",
+        "\n\n",
+        "\n[next]\n",
+        "\n",
+        "é" * 12,
+        "é" * 28,
+    ]
     texts = [" ".join(rng.choices(pieces, k=25)) for _ in range(200)]
     expected = [list(linked_spans(text, 30)) for text in texts]
     assert sum(ties > 1 for spans in expected for _, ties in spans) > 50

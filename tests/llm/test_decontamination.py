@@ -83,7 +83,9 @@ def test_shingles_that_items_share_weigh_less_as_by_trying_every_window(spark):
             yield from [(number, pytest.approx(best))] * (best >= 0.8)
 
     texts = [made_up_words(rng, 9) + copy for item in items for copy in (item[8:], item[:-12], item[:20] + item[21:])]
-    docs, benchmark = documents(spark, enumerate(map(" ".join, texts))), frame(spark, ITEMS, enumerate(map(" ".join, items)))
+    docs, benchmark = documents(spark, enumerate(map(" ".join, texts))), frame(
+        spark, ITEMS, enumerate(map(" ".join, items))
+    )
     found = dict(results(find_leaks(docs, benchmark), "doc_id", "leaks"))
     assert 10 < sum(map(bool, found.values())) < len(texts)
     for number, words in enumerate(texts):

@@ -98,7 +98,9 @@ def plain_fit(rows, training, turns):
         for number, text in enumerate(sorted(own, key=lambda t: xxhash.xxh64_intdigest(t.encode(), 42) ^ 2**63), 1):
             idf = {feature: 1 + math.log((1 + len(rows)) / (1 + holders[feature])) for feature in hashed_ngrams(text)}
             vector = {feature: (1 + math.log(uses)) * idf[feature] for feature, uses in hashed_ngrams(text).items()}
-            numbered[label, number] = {feature: value / math.hypot(*vector.values()) for feature, value in vector.items()}
+            numbered[label, number] = {
+                feature: value / math.hypot(*vector.values()) for feature, value in vector.items()
+            }
 
     def weight(leader, squares):
         rate = training.alpha / (training.beta + math.sqrt(squares))
@@ -129,7 +131,9 @@ def plain_fit(rows, training, turns):
 
 def test_weights_and_temperature_are_those_of_a_plain_fit(spark):
     rows, training = examples(4, 150), Training(epochs=2, shards=3)
-    orders = spark.range(600).selectExpr("int(id % 3) AS label", "int(id div 6) AS number", "int(id div 3 % 2) AS epoch")
+    orders = spark.range(600).selectExpr(
+        "int(id % 3) AS label", "int(id div 6) AS number", "int(id div 3 % 2) AS epoch"
+    )
     turns = {row[:3]: row[3] for row in orders.selectExpr("*", "hash(number, label, epoch)").collect()}
     weights, temperature = plain_fit(rows, training, turns)
     model = train_language_model(frame(spark, LABELLED, rows), training)
@@ -141,7 +145,9 @@ def test_weights_and_temperature_are_those_of_a_plain_fit(spark):
 
 def test_masses_of_copies_and_hundreds_of_labels_cost_no_language_its_accuracy(spark, labelled):
     copies = spark.range(1_000_000).selectExpr("'akot' AS text", "'bb' AS lang")
-    misspelt = spark.range(300).selectExpr("'z' || translate(id, '0123456789', 'bcdfghjlpq') AS text", "'x' || id AS lang")
+    misspelt = spark.range(300).selectExpr(
+        "'z' || translate(id, '0123456789', 'bcdfghjlpq') AS text", "'x' || id AS lang"
+    )
     model = train_language_model(labelled.union(copies).union(misspelt), TRAINING)
     rng = random.Random(5)
     held_out = [(sentence(rng, lang, 20), lang) for lang in SYLLABLES for _ in range(30)]

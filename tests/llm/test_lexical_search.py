@@ -75,7 +75,9 @@ def test_bounds_never_fall_below_a_score_and_exclude_most_documents():
     query = sorted(set(zipf_text(rng, vocabulary, 20).split()))
     block, ranking = Block(build_block(pa.array(range(len(texts))), pa.array(texts)), pa.array(query)), Bm25()
     lengths = block.per_document("lengths")
-    norms, weights = ranking.norms(lengths, len(texts), int(lengths.sum())), ranking.weights(block.holders(), len(texts))
+    norms, weights = ranking.norms(
+        lengths, len(texts), int(lengths.sum())
+    ), ranking.weights(block.holders(), len(texts))
     leaders = Leaders(np.array([len(query)]), np.arange(len(query)), probes_of(pa.array(query)), weights, 10, ranking)
     scores = all_scores(texts, " ".join(query))
     assert (leaders.upper_bounds(block, norms)[:, 0] >= scores).all()

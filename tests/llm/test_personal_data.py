@@ -108,7 +108,9 @@ def test_checksums_and_scores_equal_a_plain_search(spark):
         accounts = [f"XX{check:02d}{account}" for check in range(100)]
         grouped = f"{rng.choice(['000', '666', number(3), number(3)])}-{number(rng.choice([2, 3]))}-{number(4)}"
         made_up = [max(accounts, key=is_iban), rng.choice(accounts), number(rng.randint(12, 20)), grouped, "10.0.0.1"]
-        return rng.choice([*made_up, *rng.sample(["Visa", "bank", "SSN", "call", "serial", "host", "x" * 30, "cards"], 4)])
+        return rng.choice(
+            [*made_up, *rng.sample(["Visa", "bank", "SSN", "call", "serial", "host", "x" * 30, "cards"], 4)]
+        )
 
     texts = [", ".join(piece() for _ in range(20)) for _ in range(300)]
     found = dict(results(find_personal_data(documents(spark, enumerate(texts))), "doc_id", "personal_data"))

@@ -36,7 +36,9 @@ def base_counts(text):
 
 def classes_of(text):
     categories = ("Zs" if character.isspace() else unicodedata.category(character) for character in text)
-    return Counter(next((name for name, own in CHARACTER_CLASSES.items() if each in own), "other") for each in categories)
+    return Counter(
+        next((name for name, own in CHARACTER_CLASSES.items() if each in own), "other") for each in categories
+    )
 
 
 def distance(sample, reference, min_share=0):
@@ -75,7 +77,9 @@ def test_distances_are_those_of_plain_histograms_over_the_corpus(spark, corpus,
     rng = random.Random(3)
     wanted = [(prose(rng, lang, length) + " 42 €\x00", lang) for lang in COMMON for length in (60, 300)]
     judged = judge_quality(documents(spark, enumerate(text for text, _ in wanted)), references)
-    for number, nearest, of_chars, of_words in results(judged, "doc_id", "nearest_lang", "char_distance", "word_distance"):
+    for number, nearest, of_chars, of_words in results(
+        judged, "doc_id", "nearest_lang", "char_distance", "word_distance"
+    ):
         text, lang = wanted[number]
         assert nearest == lang
         assert of_chars == pytest.approx(distance(classes_of(text), classes_of(whole[lang])))

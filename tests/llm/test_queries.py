@@ -15,10 +15,10 @@ from tests.llm.test_credentials import strong_spans
 from tests.llm.test_personal_data import base_spans
 from tests.support import assert_matches_sql, bag
 
-TABLES = ("documents", "pages", "embeddings", "benchmark")
+TABLES = ("documents", "pages", "embeddings", "benchmark", "conversations")
 IN_SQL = ("url_verdicts", "nearest_vectors", "substring_dedup", "jaccard_components", "lexical_search")
 OTHERS = ("line_dedup", "secret_scan", "personal_data", "bpe_round_trip", "benchmark_leaks", "language_predictions")
-OTHERS += ("quality_verdicts",)
+OTHERS += ("conversation_repairs", "quality_verdicts")
 
 
 @pytest.fixture
