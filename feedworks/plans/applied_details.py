@@ -26,7 +26,9 @@ class AppliedDetails(Table):
     close or move in a day.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str = DETAIL_SCHEMA, buckets: int = AGENCY_BUCKETS) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str = DETAIL_SCHEMA, buckets: int = AGENCY_BUCKETS
+    ) -> None:
         layout = {"bucket": f"pmod(hash(customer_id, agency_cd), {buckets})", "run": "'priming'"}
         super().__init__(spark, path, schema, layout, lookup_column="agency_cd")
         self._buckets = buckets
@@ -46,11 +48,17 @@ class AppliedDetails(Table):
         return self.scan_for(agencies).join(agencies, list(AGENCY), "left_semi").drop(*self.partition_by)
 
     def changed(self, deletes: DataFrame, adds: DataFrame, run: str) -> Change:
-        """The change that applies ``deletes`` and then ``adds``. Making it twice under one ``run`` name does no harm."""
+        """The change that applies ``deletes`` and then ``adds``. One ``run`` may make it several times."""
         key = list(DETAIL_KEY)
         losing = self.partitions_of(self.scan_for(deletes).join(deletes, key, "left_semi"))
-        own = [(bucket, run) for bucket in range(self._buckets) if filesystem.exists(self.spark, self.folder((bucket, run)))]
+        own = [
+            (bucket, run)
+            for bucket in range(self._buckets)
+            if filesystem.exists(self.spark, self.folder((bucket, run)))
+        ]
         partitions, replaced = {*losing, *own}, deletes.select(key)
-        kept = self.read(partitions, placed=True).join(replaced.union(adds.select(key)) if own else replaced, key, "left_anti")
+        kept = self.read(partitions, placed=True).join(
+            replaced.union(adds.select(key)) if own else replaced, key, "left_anti"
+        )
         inserted = self._placed(adds.withColumn("run", F.lit(run))).select(kept.columns)
         return Change(self, kept.union(inserted), partitions)

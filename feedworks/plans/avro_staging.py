@@ -79,7 +79,9 @@ class DeliveryLog:
         """All rows, under the schema that those of the deliveries resolve to."""
         if not (stored := self._stored_schemas()):
             raise FileNotFoundError(f"Nothing has been appended to {self._rows.path}")
-        scans = (self.spark.read.schema(schema).parquet(*map(self._rows.folder, zip(names))) for schema, names in stored)
+        scans = (
+            self.spark.read.schema(schema).parquet(*map(self._rows.folder, zip(names))) for schema, names in stored
+        )
         return union_resolved(scans)
 
     def append(self, rows: DataFrame, delivery: str) -> None:
@@ -92,7 +94,9 @@ class DeliveryLog:
 
     def _stored_schemas(self) -> list[tuple[StructType, list[str]]]:
         """Each schema with the deliveries that have it."""
-        alike = self._schemas.read(placed=True).groupBy("schema").agg(F.sort_array(F.collect_list("run")).alias("names"))
+        alike = self._schemas.read(placed=True).groupBy("schema").agg(
+            F.sort_array(F.collect_list("run")).alias("names")
+        )
         return [(StructType.fromJson(json.loads(schema)), names) for schema, names in alike.orderBy("names").collect()]
 
 

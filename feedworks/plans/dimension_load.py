@@ -44,7 +44,9 @@ class HistoryStore(HistoryTables):
         root = f"{warehouse}/dimensions"
         super().__init__(spark, root, buckets)
         self.ledger = Table(
-            spark, f"{root}/snapshot_ledger", _LEDGER_SCHEMA, BY_SNAPSHOT_YEAR, bookkeeping=["written_by", "was_applied"]
+            spark, f"{root}/snapshot_ledger", _LEDGER_SCHEMA, BY_SNAPSHOT_YEAR, bookkeeping=[
+                "written_by", "was_applied"
+            ]
         )
         self.members = Log(spark, f"{root}/snapshot_members", f"stamp bigint, {archives.MEMBER_SCHEMA}")
         self.quarantine = Log(spark, f"{root}/quarantine", BAD_MEMBER_LINE_SCHEMA)

@@ -236,7 +236,10 @@ def _load(inputs: EventInputs, store: FactStore, run_date: date, days: Collectio
     days = sorted(set(days) - refused)
     with Scratch(store.spark) as scratch:
         listed = scratch.keep(inputs.data_files(manifests.of_days(inputs.landing, days)))
-        found = [event_findings.of_manifests(parsed, listed, days), event_findings.of_refused_days(store.spark, refused)]
+        found = [
+            event_findings.of_manifests(parsed, listed, days),
+            event_findings.of_refused_days(store.spark, refused),
+        ]
         loaded = rebuild_days(inputs, scratch.keep(manifests.input_files(listed)), store, load, days, found)
     register_manifests(store, parsed, pending_days, loaded, load.number)
     store.loads.finish(load.number, run_dt=run_date)
@@ -300,7 +303,9 @@ def register_manifests(
     earlier = store.processed_manifests(days).select("manifest_name", "processed_by")
     processed_by = F.coalesce("processed_by", F.when(F.col("transaction_dt").isin(loaded), load_number))
     flag = F.when(F.isnotnull("transaction_dt"), yes_no(processed_by.isNotNull()))
-    rows = own.join(earlier, "manifest_name", "left").withColumns({"processed_by": processed_by, "processed_flag": flag})
+    rows = own.join(earlier, "manifest_name", "left").withColumns(
+        {"processed_by": processed_by, "processed_flag": flag}
+    )
     store.ledger.replace(upsert(store.ledger.read(days, placed=True), rows, ["manifest_name"]), days)
 
 

@@ -122,7 +122,9 @@ class OptinStore:
         for log in (self.headers, self.rule_log, self.ledger, self.file_errors, self.load_findings):
             if log.has_run(name):
                 log.append(log.read([]), name)
-        return Run(last + 1, self.runs.entry(last), scratch.keep(touched.read_run(name)) if touched.has_run(name) else None)
+        return Run(
+            last + 1, self.runs.entry(last), scratch.keep(touched.read_run(name)) if touched.has_run(name) else None
+        )
 
     def finish(self, run: Run, master: DataFrame, *changes: Change, **entered: object) -> None:
         """Make the last ``changes``, which bring the state in line with ``master``, and enter the run."""
@@ -130,7 +132,7 @@ class OptinStore:
         self.runs.finish(run.number, **{"cycle_dt": run.before.cycle_dt} | entered)
 
     def start_over(self, master: DataFrame, *changes: Change) -> None:
-        """Replace whole tables by rows from outside the store. If this stops, it must be repeated before any other job."""
+        """Replace whole tables by rows from outside the store. After a stop, repeat this before any other job."""
         with Scratch(self.spark) as scratch:
             self.finish(self.begin(scratch), master, *changes)
 
@@ -288,7 +290,9 @@ def refresh(
     purge_refresh_history(store.refresh_history, run_date, settings)
 
     def report(offenders: DataFrame) -> None:
-        store.refresh_findings.record(limit_findings(offenders.withColumn("run_dt", F.lit(run_date)), settings), run_date)
+        store.refresh_findings.record(
+            limit_findings(offenders.withColumn("run_dt", F.lit(run_date)), settings), run_date
+        )
 
     with Scratch(store.spark) as scratch:
         run = store.begin(scratch)
@@ -315,7 +319,9 @@ def master_changes(
     agencies = scratch.keep(_with_unsettled(moved, run))
     if agencies.isEmpty():
         return None
-    changes = scratch.keep(optin.detail_changes(store.applied_details.of_agencies(agencies), rule_log, master, agencies))
+    changes = scratch.keep(
+        optin.detail_changes(store.applied_details.of_agencies(agencies), rule_log, master, agencies)
+    )
     return None if run.unsettled is None and changes.isEmpty() else changes
 
 
@@ -355,9 +361,13 @@ def apply_to_state(
         rows = store.vendor_list.read(buckets)
         if moves is not None:
             rows = optin.redecide(rows, rule_log, master, _with_unsettled(moves, run))
-        return Change(store.vendor_list, scratch.keep(rows if expanded is None else optin.fold_in(rows, expanded)), buckets)
+        return Change(
+            store.vendor_list, scratch.keep(rows if expanded is None else optin.fold_in(rows, expanded)), buckets
+        )
 
-    details, new_list = run_together(store.spark, lambda: store.applied_details.changed(deletes, adds, run.name), change_list)
+    details, new_list = run_together(
+        store.spark, lambda: store.applied_details.changed(deletes, adds, run.name), change_list
+    )
     whole_list = new_list.rows.unionByName(store.vendor_list.read(set(store.buckets) - set(new_list.partitions)))
     return NewState(store.touched_agencies.appended(touched, run.name), details, new_list, whole_list)
 
@@ -375,7 +385,13 @@ def find_offenders(store: OptinStore, limit: int, change: Change | None = None)
 
 
 def _publish(
-    state: NewState, offenders: DataFrame, master: DataFrame, store: OptinStore, run: Run, limit: int, write_extract: bool
+    state: NewState,
+    offenders: DataFrame,
+    master: DataFrame,
+    store: OptinStore,
+    run: Run,
+    limit: int,
+    write_extract: bool,
 ) -> None:
     """Finish a run, with the extract under the given vendor limit or without it. A blocked customer's extract stays.
 

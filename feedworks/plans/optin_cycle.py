@@ -101,7 +101,7 @@ def _run_days(
 
 
 def _open_periods(store: OptinStore, stretch: str) -> DataFrame:
-    """The periods that were open before a ``stretch`` of days. Every attempt at it starts from the same copy of them."""
+    """The periods that were open before a ``stretch`` of days. Every attempt at it starts from the same copy."""
     if not (store.prior_periods.has_run(stretch) and store.prior_periods.is_written()):
         # An empty row makes sure that there is a copy even if no period is open.
         nothing = store.spark.range(0, 1, numPartitions=1).drop("id")

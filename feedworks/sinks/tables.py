@@ -119,7 +119,10 @@ class Table:
         if self._lookup_column:
             rows = rows.sortWithinPartitions(*self.partition_by, self._lookup_column)
             options[f"parquet.bloom.filter.enabled#{self._lookup_column}"] = True
-            options |= {"parquet.bloom.filter.adaptive.enabled": True, "parquet.page.row.count.limit": _LOOKUP_PAGE_ROWS}
+            options |= {
+                "parquet.bloom.filter.adaptive.enabled": True,
+                "parquet.page.row.count.limit": _LOOKUP_PAGE_ROWS,
+            }
         rows.write.options(**options).partitionBy(*self.partition_by).mode("overwrite").parquet(self.path)
         for folder, files in old_files.items():
             if files and filesystem.list_names(self.spark, folder) == files:
@@ -225,7 +228,7 @@ class FindingsLog(Log):
         super().__init__(spark, f"{warehouse}/findings/{job}", f"job string, run_dt date, {FINDING_SCHEMA}")
 
     def record(self, findings: DataFrame, run_date: date, run: str | None = None) -> None:
-        """Store a run's findings under its date, unless they have their own ``run_dt``. That date is its default name."""
+        """Store a run's findings under its date, unless they have a ``run_dt``. That date is its default name."""
         run_dt = F.col("run_dt") if "run_dt" in findings.columns else F.lit(run_date)
         stamped = findings.withColumns({"job": F.lit(self.name), "run_dt": run_dt})
         self.append(stamped.hint("rebalance"), run or run_date.isoformat())

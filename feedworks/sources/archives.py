@@ -110,7 +110,9 @@ def _archives(bundles: DataFrame, suffix: str) -> DataFrame:
     return bundles.where(F.col("file_name").endswith(suffix)).select(F.col("file_name").alias("bundle"), source)
 
 
-def _on_executors(rows: DataFrame, key: Sequence[str], work: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
+def _on_executors(
+    rows: DataFrame, key: Sequence[str], work: Callable[[dict], Iterator[dict]], schema: str
+) -> DataFrame:
     # Packed bytes are cheap to move, and one sender's large archives tend to be stored side by side.
     spread = rows.repartition(shuffle_width(rows.sparkSession), *key)
     return spread.mapInArrow(partial(containers.run, work, to_arrow_schema(StructType.fromDDL(schema))), schema)
@@ -122,7 +124,9 @@ def _judged(pieces: DataFrame, scratch: Scratch | None) -> DataFrame:
     stored = scratch.keep(pieces.withColumn("is_remark", F.isnull("member")), partition_by="is_remark")
     by_archive = stored.where("is_remark").groupBy("bundle")
     remarks = scratch.keep(by_archive.agg(F.min("fault").alias("fault"), F.max("replaced").alias("replaced")))
-    members = stored.where("NOT is_remark").drop("fault", "replaced").join(broadcast_if_small(remarks), "bundle", "left")
+    members = stored.where("NOT is_remark").drop("fault", "replaced").join(
+        broadcast_if_small(remarks), "bundle", "left"
+    )
     sound = members.where("fault IS NULL AND array_contains(replaced, member_no) IS NOT TRUE")
     member_no = "member_no - coalesce(array_size(filter(replaced, place -> place < member_no)), 0) AS member_no"
     return sound.selectExpr("bundle", "member", member_no, "line_offset", "content").unionByName(

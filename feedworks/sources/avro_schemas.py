@@ -81,7 +81,9 @@ def read_resolved(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         return pa.array(map(_writer_schema, locations.to_pylist()), pa.string())
 
     files = union_all(list_files(spark, path, recursive=False) for path in paths).where("size > 0")
-    described = files.repartition(shuffle_width(spark), "location").select(writer_schema("location").alias("schema"), "location")
+    described = files.repartition(shuffle_width(spark), "location").select(
+        writer_schema("location").alias("schema"), "location"
+    )
     if described.select("schema").distinct().count() <= 1:
         return union_resolved([read_avro(spark, paths)])
     alike = sorted(described.groupBy("schema").agg(F.collect_list("location")).collect())

@@ -55,7 +55,9 @@ _QUOTED_FIELD = re.compile(rb'(?<![^,\n])"(?:[^"]++|"")*+"?')
 _RECORD_START = re.compile(rb"^(?!\r?\n|\Z)", re.MULTILINE)
 
 
-def run(work: Callable[[dict], Iterator[dict]], schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def run(
+    work: Callable[[dict], Iterator[dict]], schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Do ``work`` on one row at a time, and gather what it yields into batches of bounded size."""
     gathered, size = [], 0
     for given in (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch))):
@@ -93,7 +95,9 @@ def zip_directory(archive: dict) -> Iterator[dict]:
     files = [entry for entry in entries if not entry.is_dir()]
     for place, entry in enumerate(files, start=1):
         start, end = entry.header_offset, ends[entry.header_offset]
-        source = {"location": archive["location"]} if "location" in archive else {"content": archive["content"][start:end]}
+        source = {"location": archive["location"]} if "location" in archive else {
+            "content": archive["content"][start:end]
+        }
         packing = {name: getattr(entry, name) for name in ZIP_FIELDS}
         yield {"member": entry.filename, "member_no": place, "start": start, "end": end} | source | packing
     yield from _replaced_members([entry.filename for entry in files])
@@ -108,7 +112,9 @@ def zip_pieces(cut: Cutter, member: dict) -> Iterator[dict]:
     for name in ZIP_FIELDS:
         setattr(entry, name, member[name])
     with _open(member) as packed:
-        signature, flags, name_bytes, extra_bytes = struct.unpack(_LOCAL_HEADER, packed.read(struct.calcsize(_LOCAL_HEADER)))
+        signature, flags, name_bytes, extra_bytes = struct.unpack(
+            _LOCAL_HEADER, packed.read(struct.calcsize(_LOCAL_HEADER))
+        )
         own_name = zipfile.ZipInfo(packed.read(name_bytes).decode("utf-8" if flags & _UTF8_NAME else "cp437")).filename
         if signature != _LOCAL_SIGNATURE or own_name != entry.filename or entry.flag_bits & _ENCRYPTED_OR_PATCHED:
             raise zipfile.BadZipFile(f"{entry.filename!r} is encrypted, or its header differs from the directory")
@@ -165,7 +171,12 @@ def _guarded(rows: Iterator[dict]) -> Iterator[dict]:
 def _pieces(cut: Cutter, stream: BinaryIO, member: str, place: int) -> Iterator[dict]:
     line_offset = 0
     for piece, lines in cut(stream):
-        yield {"member": member, "member_no": place, "line_offset": line_offset, "content": piece.decode(errors="replace")}
+        yield {
+            "member": member,
+            "member_no": place,
+            "line_offset": line_offset,
+            "content": piece.decode(errors="replace"),
+        }
         line_offset += lines
 
 

@@ -44,14 +44,18 @@ def read_strict_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     checked = F.when(F.col("record").rlike(_RECORD), F.col("record")).otherwise(F.raise_error(complaint))
     # With the default null marker Spark would read a quoted empty field as null too.
     options = {**CSV_DIALECT, "header": "false", "nullValue": "\0\0", "mode": "FAILFAST"}
-    return ended.select(record.alias("record")).where("record != ''").select(F.inline(F.array(F.from_csv(checked, schema, options))))
+    return ended.select(record.alias("record")).where("record != ''").select(
+        F.inline(F.array(F.from_csv(checked, schema, options)))
+    )
 
 
 def record_stretches(files: DataFrame, range_bytes: int) -> DataFrame:
     """Cut listed ``files``, without their first record, into stretches of whole records from ``start`` to ``end``."""
     starts = F.explode(F.expr(f"sequence(0L, size - 1, {range_bytes})")).alias("start")
     ranges = files.where("size > 0").select("location", starts, "size").withColumn("end", F.col("start") + range_bytes)
-    counted = ranges.repartition(shuffle_width(files.sparkSession), "location", "start").mapInArrow(_count_quotes, _RANGE_SCHEMA)
+    counted = ranges.repartition(
+        shuffle_width(files.sparkSession), "location", "start"
+    ).mapInArrow(_count_quotes, _RANGE_SCHEMA)
     in_file = Window.partitionBy("location").orderBy("start")
     begins_in_quotes = (F.sum("quotes").over(in_file) - F.col("quotes")) % 2 == 1
     first_record = F.when(begins_in_quotes, F.col("after_odd")).otherwise(F.col("after_even"))
@@ -71,7 +75,13 @@ def _scanned(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, bytes, n
 def _count_quotes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for each, data, line_starts, parities in _scanned(batches):
         even, odd = (next(iter(line_starts[parities == parity] + each["start"]), None) for parity in (0, 1))
-        figures = {"start": each["start"], "size": each["size"], "quotes": data.count(b'"'), "after_even": even, "after_odd": odd}
+        figures = {
+            "start": each["start"],
+            "size": each["size"],
+            "quotes": data.count(b'"'),
+            "after_even": even,
+            "after_odd": odd,
+        }
         columns = {name: pa.array([value], pa.int64()) for name, value in figures.items()}
         yield pa.record_batch({"location": [each["location"]]} | columns)
 
@@ -79,5 +89,7 @@ def _count_quotes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _cut_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, data, line_starts, parities in _scanned(batches):
         offsets = np.concatenate([[0], line_starts[parities == 0], [len(data)]]).astype(np.int32)
-        records = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        records = pa.Array.from_buffers(
+            pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        )
         yield pa.record_batch({"ended": records})

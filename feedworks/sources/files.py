@@ -105,7 +105,9 @@ def stream_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     files = reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(root)
     arrived_ts = epoch_time(F.unix_seconds("modificationTime")).alias("arrived_ts")
-    named = files.select(source_file(spark, root).alias("path"), arrived_ts, _as_text(F.col("content")).alias("content"))
+    named = files.select(
+        source_file(spark, root).alias("path"), arrived_ts, _as_text(F.col("content")).alias("content")
+    )
     is_manifest = F.col("path").startswith(MANIFEST_FOLDER)
     return named.where(is_manifest).union(named.where(~is_manifest).withColumn("content", F.lit("")))
 
@@ -122,7 +124,9 @@ def read_avro(spark: SparkSession, paths: Sequence[str], schema: str | None = No
     """
     _share_listing_tasks(spark)
     reader = spark.read.format(AVRO_FORMAT)
-    return (reader.schema(schema) if schema else reader).load([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
+    return (reader.schema(schema) if schema else reader).load(
+        [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    )
 
 
 def source_file(spark: SparkSession, root: str) -> Column:

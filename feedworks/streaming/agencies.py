@@ -39,7 +39,9 @@ class AgencyRefresh(runner.StreamJob):
         super().__init__(spark, root)
         self.rule_log, self.settings = rule_log, settings
         self.details = AppliedDetails(spark, f"{root}/details", f"{optin.DETAIL_SCHEMA}, inserted_dt date", buckets)
-        self.vendor_list = Table(spark, f"{root}/list", optin.LIST_SCHEMA, {"bucket": self.details.partition_by["bucket"]})
+        self.vendor_list = Table(
+            spark, f"{root}/list", optin.LIST_SCHEMA, {"bucket": self.details.partition_by["bucket"]}
+        )
         self.history = DayTable(spark, f"{root}/refresh_history", HISTORY_SCHEMA, "refresh_dt")
         self.findings = FindingsLog(spark, root, "agency_refresh")
         self._applied = Log(spark, f"{root}/applied_masters", f"snapshot_dt date, {optin.PLACE_SCHEMA}")
@@ -53,14 +55,18 @@ class AgencyRefresh(runner.StreamJob):
 
     def _apply(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
         run, before = runner.batch_name(batch_id), self._applied.read_run(runner.batch_name(batch_id - 1))
-        applied_dt, delivered = max(distinct_days(before, "snapshot_dt"), default=None), distinct_days(rows, "snapshot_dt")
+        applied_dt, delivered = max(
+            distinct_days(before, "snapshot_dt"), default=None
+        ), distinct_days(rows, "snapshot_dt")
         days = sorted(day for day in delivered if applied_dt is None or day > applied_dt)
         if len(days) < len(delivered):
             self._report_stale(rows.where(F.col("snapshot_dt") <= applied_dt), applied_dt, run)
         if days:
             # The very first list follows one without agencies, and its rows are not recorded as changes.
             nothing = values_frame(self.spark, [applied_dt or days[0] - timedelta(1)], "snapshot_dt", "date")
-            masters = before.union(rows.where(F.col("snapshot_dt") >= days[0])).unionByName(nothing, allowMissingColumns=True)
+            masters = before.union(
+                rows.where(F.col("snapshot_dt") >= days[0])
+            ).unionByName(nothing, allowMissingColumns=True)
             delta = scratch.keep(optin.membership_delta(self.rule_log, masters))
             recorded = delta if applied_dt else delta.where(F.col("snapshot_dt") > days[0])
             if buckets := self.vendor_list.partitions_of(delta):
@@ -79,7 +85,9 @@ class AgencyRefresh(runner.StreamJob):
 
     def _change_list(self, delta: DataFrame, master: DataFrame, buckets: list[tuple]) -> None:
         agencies = delta.select(*optin.AGENCY).distinct()
-        self.vendor_list.replace(optin.redecide(self.vendor_list.read(buckets), self.rule_log, master, agencies), buckets)
+        self.vendor_list.replace(
+            optin.redecide(self.vendor_list.read(buckets), self.rule_log, master, agencies), buckets
+        )
 
     def _report_stale(self, rows: DataFrame, applied_dt: date, run: str) -> None:
         stale = as_findings(

@@ -96,13 +96,19 @@ class HourlyDelivery(runner.StreamJob):
         moved = files.where("sign != 0")
         places = self.file_hours.partitions_of(moved)
         stored = self.table.read({(day,) for day, _ in places}, placed=True)
-        days = sorted({day for day, _ in places} - distinct_days(stored.where(F.col("batch_id") == batch_id), "event_dt"))
+        days = sorted(
+            {day for day, _ in places} - distinct_days(stored.where(F.col("batch_id") == batch_id), "event_dt")
+        )
 
-        earlier = self.file_hours.read([place for place in places if place[1] != runner.batch_name(batch_id)], placed=True)
+        earlier = self.file_hours.read(
+            [place for place in places if place[1] != runner.batch_name(batch_id)], placed=True
+        )
         sums = earlier.unionByName(rows).join(moved, ["file_path", "event_dt", "run"])
         hour = ("event_dt", "hour_start", "campaign_id")
         differences = sums.selectExpr(*hour, *(f"sign * {name}" for name in _HOUR_MEASURES))
-        by_hour = stored.select(*hour, *_HOUR_MEASURES).union(differences).where(F.col("event_dt").isin(days)).groupBy(*hour)
+        by_hour = stored.select(*hour, *_HOUR_MEASURES).union(differences).where(
+            F.col("event_dt").isin(days)
+        ).groupBy(*hour)
         totals = by_hour.agg(*(F.sum(name).alias(name) for name in _HOUR_MEASURES)).where("event_rows > 0")
         write_together(
             Change(self.table, totals.withColumn("batch_id", F.lit(batch_id)), list(zip(days))),

@@ -13,7 +13,14 @@ from feedworks.frames import values_frame
 from feedworks.operators import audit, facts, manifests
 from feedworks.operators.ordering import distinct_days
 from feedworks.plans import event_findings
-from feedworks.plans.event_load import BY_MANIFEST_DAY, EventInputs, FactStore, in_loads, rebuild_days, register_manifests
+from feedworks.plans.event_load import (
+    BY_MANIFEST_DAY,
+    EventInputs,
+    FactStore,
+    in_loads,
+    rebuild_days,
+    register_manifests,
+)
 from feedworks.scratch import Scratch
 from feedworks.session import run_together
 from feedworks.sinks.tables import DayTable, Table
@@ -45,7 +52,9 @@ class LandingLoad(runner.StreamJob):
         self.day_status = DayTable(spark, f"{self.root}/day_status", _STATUS_SCHEMA, _DAY)
         self.missing_files = DayTable(spark, f"{self.root}/missing_files", f"{_DAY} date, file_path string", _DAY)
         self._manifests = Table(spark, f"{self.root}/manifests", _MANIFEST_SCHEMA, BY_MANIFEST_DAY)
-        self._built_from = DayTable(spark, f"{self.root}/built_from", f"{_DAY} date, files bigint, load_id bigint", _DAY)
+        self._built_from = DayTable(
+            spark, f"{self.root}/built_from", f"{_DAY} date, files bigint, load_id bigint", _DAY
+        )
         self._feeds = AvroFeeds(spark, landing)
 
     def start(self, every: str | None = None) -> StreamingQuery:
@@ -53,12 +62,14 @@ class LandingLoad(runner.StreamJob):
         return runner.start(stream_landing_folder(self.spark, self.landing), self.apply_batch, self.root, every=every)
 
     def summary(self) -> DataFrame:
-        """Per day its status, the files still missing, its fact totals, and by how much the control total exceeds them."""
+        """Per day its status, the files still missing, its fact totals, and the gap to the control total."""
         missing = self.missing_files.read().groupBy(_DAY).agg(F.count("*").alias("files_missing"))
         totals = self.store.read_fact().groupBy(_DAY).agg(F.count("*").alias("fact_rows"), *facts.summed_measures())
         days = self.day_status.read().join(missing, _DAY, "left").join(totals, _DAY, "left").fillna(0)
         difference = "if(fact_rows > 0, outside_impression_count - impressions, NULL) AS impression_difference"
-        return days.join(audit.latest_audit(self.store.audit.read()), _DAY, "left").selectExpr(*days.columns, difference)
+        return days.join(
+            audit.latest_audit(self.store.audit.read()), _DAY, "left"
+        ).selectExpr(*days.columns, difference)
 
     def _apply(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
         arrived = scratch.keep(self._new_manifests(rows, batch_id, scratch))
@@ -78,7 +89,9 @@ class LandingLoad(runner.StreamJob):
         listed = scratch.keep(manifests.data_files(parsed, present))
         self._load(scratch.keep(manifests.input_files(listed)), due, newest, scratch)
 
-        found = event_findings.of_manifests(parsed, listed, days).where(f"(check_name, subject) != ('short_day', '{newest}')")
+        found = event_findings.of_manifests(parsed, listed, days).where(
+            f"(check_name, subject) != ('short_day', '{newest}')"
+        )
         statuses = manifests.delivered_hours(parsed).withColumn("status", manifests.day_status(F.col(_DAY) == newest))
         run_together(
             self.spark,
@@ -99,7 +112,9 @@ class LandingLoad(runner.StreamJob):
 
     def _load(self, files: DataFrame, due: Collection[date], run_date: date, scratch: Scratch) -> None:
         """Rebuild the ``due`` days whose ``files``, as told by a digest of their paths, have not been loaded."""
-        digests = files.groupBy(F.col("delivery_dt").alias(_DAY)).agg(F.expr("bit_xor(xxhash64(feed, file_path)) AS files"))
+        digests = files.groupBy(F.col("delivery_dt").alias(_DAY)).agg(
+            F.expr("bit_xor(xxhash64(feed, file_path)) AS files")
+        )
         wanted = values_frame(self.spark, due, _DAY, "date").join(digests, _DAY, "left").fillna(0)
         built = self._built_from.read_days(due).where(F.col("load_id") <= self.store.loads.last())
         for days in in_loads(distinct_days(wanted.join(built, [_DAY, "files"], "left_anti"), _DAY)):
@@ -110,7 +125,9 @@ class LandingLoad(runner.StreamJob):
                 read_table(self.spark, self.tables, "placements"),
                 read_staged(self.spark, self.tables, "report"),
             )
-            self._built_from.replace_days(wanted.where(F.col(_DAY).isin(days)).withColumn("load_id", F.lit(load.number)))
+            self._built_from.replace_days(
+                wanted.where(F.col(_DAY).isin(days)).withColumn("load_id", F.lit(load.number))
+            )
             own_files = files.where(F.col("delivery_dt").isin(days))
             rebuild_days(inputs, own_files, self.store, load, days, empty_unusable=True)
             self.store.loads.finish(load.number, run_dt=run_date)

@@ -57,7 +57,9 @@ class ContinuousMatches(runner.StreamJob):
         offer = "carrier_cd", F.expr("1L AS offers"), F.expr("bigint(fare * 100) AS cents")
         both = searches.unionByName(shopping.priced_offers(responses).select(*search, *offer), allowMissingColumns=True)
         by_search = both.mapInArrow(_sum_offers, _INPUT_SCHEMA).groupBy("request_id", "day")
-        changed = by_search.applyInPandasWithState(_match, _OUTPUT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        changed = by_search.applyInPandasWithState(
+            _match, _OUTPUT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        )
         typed = {"shop_dt": F.date_from_unix_date("day"), "lowest_fare": F.expr("CAST(cents * 0.01 AS decimal(18,2))")}
         return runner.start(changed.withColumns(typed), self.apply_batch, self.root, mode="update", every=every)
 

@@ -39,8 +39,12 @@ def test_details_keep_their_date_until_they_cease_to_match_also_across_stops(spa
 
 def test_the_details_read_and_rewritten_follow_the_changed_agencies_not_their_customer(spark, warehouse):
     details = AppliedDetails(spark, warehouse, buckets=16)
-    constants = ("1L AS customer_id", "1L AS line_id", *(f"'x' AS {name}" for name in (*optin.VENDOR, "action_cd", "scope")))
-    details.replace(spark.range(320_000).selectExpr("id div 6400 AS file_id", "hex(id % 6400) AS agency_cd", *constants))
+    constants = (
+        "1L AS customer_id", "1L AS line_id", *(f"'x' AS {name}" for name in (*optin.VENDOR, "action_cd", "scope"))
+    )
+    details.replace(
+        spark.range(320_000).selectExpr("id div 6400 AS file_id", "hex(id % 6400) AS agency_cd", *constants)
+    )
     closed = frame(spark, "customer_id bigint, agency_cd string", [(1, "AB")])
 
     scan = details.scan_for(closed)

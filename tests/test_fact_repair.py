@@ -10,7 +10,9 @@ from tests.test_event_load import FOUR, LATER, ONE, TWO, build_inputs
 
 
 def test_an_update_from_a_table_assigns_nulls_skips_null_keys_and_refuses_ambiguity(spark):
-    target = frame(spark, "k int, v string, other int", [(1, "a", 1), (1, "b", 2), (2, "c", 3), (3, "d", 4), (None, "e", 5)])
+    target = frame(
+        spark, "k int, v string, other int", [(1, "a", 1), (1, "b", 2), (2, "c", 3), (3, "d", 4), (None, "e", 5)]
+    )
     source = frame(spark, "k int, v string", [(1, "a"), (1, "a"), (2, None), (None, "x"), (None, "y"), (9, "z")])
     assert bag(update_from(target, source, ["k"], ["v"])) == bag(
         [(1, "a", 1, False), (1, "a", 2, True), (2, None, 3, True), (3, "d", 4, False), (None, "e", 5, False)]

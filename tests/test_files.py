@@ -35,7 +35,9 @@ def test_listing_includes_empty_markers_and_awkward_names(spark, tmp_path):
     assert bag((row.file_name, row.arrived_ts, read_range(row.location)) for row in inbox.collect()) == bag(
         [("a b+c%20é.zip", march(10, 2, 30), b"x"), ("a b+c%20é.zip.done", march(10, 2, 30), b"")]
     )
-    assert bag(everything, "path", "size") == bag([("a b+c%20é.zip", 1), ("a b+c%20é.zip.done", 0), ("deeper/d.zip", 1)])
+    assert bag(everything, "path", "size") == bag(
+        [("a b+c%20é.zip", 1), ("a b+c%20é.zip.done", 0), ("deeper/d.zip", 1)]
+    )
     assert files.list_files(spark, str(root), ["absent"]).isEmpty()
 
 
@@ -43,7 +45,9 @@ def test_a_manifest_cannot_point_outside_the_landing_folder(spark, tmp_path):
     for name in ("secret", "landing/feeds/a/file", "landing/feeds/b/file"):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text("x")
-    listed = frame(spark, "file_path string", zip(["feeds/a/file", "../secret", "feeds/../../secret", "feeds//b/file", None]))
+    listed = frame(
+        spark, "file_path string", zip(["feeds/a/file", "../secret", "feeds/../../secret", "feeds//b/file", None])
+    )
     assert bag(AvroFeeds(spark, str(tmp_path / "landing")).files_beside(listed), "path") == bag([("feeds/a/file",)])
 
 
@@ -89,18 +93,26 @@ def test_deliveries_may_widen_types_and_one_that_cannot_be_resolved_writes_nothi
     table = avro_staging.transaction_table(spark, warehouse)
 
     def deliver(name, *selections):
-        paths = [write_avro(spark.sql(f"SELECT {each}"), tmp_path / f"{name}{n}")[0] for n, each in enumerate(selections)]
+        paths = [
+            write_avro(spark.sql(f"SELECT {each}"), tmp_path / f"{name}{n}")[0] for n, each in enumerate(selections)
+        ]
         avro_staging.append_delivery(table, paths, name)
 
     deliver("first", "1 AS impressions, array(named_struct('cost', 2)) AS slots, 'a' AS note")
     first_files = data_files(warehouse)
-    deliver("second", f"{2**40} AS impressions", "3 AS Impressions, array(named_struct('id', 7, 'cost', 0.5F)) AS slots")
+    deliver(
+        "second", f"{2**40} AS impressions", "3 AS Impressions, array(named_struct('id', 7, 'cost', 0.5F)) AS slots"
+    )
     stored_files = data_files(warehouse)
     for refused in (["'many' AS impressions"], ["1 AS extra", "true AS extra"]):
         with pytest.raises(IncompatibleSchemaError, match="impressions|extra"):
             deliver(f"third{len(refused)}", *refused)
     assert first_files < stored_files == data_files(warehouse)
-    assert table.read().dtypes == [("impressions", "bigint"), ("slots", "array<struct<cost:double,id:int>>"), ("note", "string")]
+    assert table.read().dtypes == [
+        ("impressions", "bigint"),
+        ("slots", "array<struct<cost:double,id:int>>"),
+        ("note", "string"),
+    ]
     assert bag(table.read().selectExpr("impressions", "slots[0].cost", "slots[0].id", "note")) == bag(
         [(1, 2.0, None, "a"), (2**40, None, None, None), (3, 0.5, 7, None)]
     )
@@ -110,10 +122,19 @@ def test_types_resolve_by_the_promotions_of_avro(spark):
     def resolved(*types):
         return resolve(*map(DataType.fromDDL, types)).simpleString()
 
-    allowed = {("float", "double"): "double", ("string", "binary"): "binary", ("decimal(9,2)", "decimal(5,2)"): "decimal(9,2)"}
+    allowed = {
+        ("float", "double"): "double",
+        ("string", "binary"): "binary",
+        ("decimal(9,2)", "decimal(5,2)"): "decimal(9,2)",
+    }
     allowed["map<string,int>", "map<string,bigint>"] = "map<string,bigint>"
     assert all(resolved(*pair) == resolved(*reversed(pair)) == wider for pair, wider in allowed.items())
-    for pair in [("date", "int"), ("timestamp", "timestamp_ntz"), ("decimal(9,2)", "decimal(9,3)"), ("array<int>", "int")]:
+    for pair in [
+        ("date", "int"),
+        ("timestamp", "timestamp_ntz"),
+        ("decimal(9,2)", "decimal(9,3)"),
+        ("array<int>", "int"),
+    ]:
         with pytest.raises(IncompatibleSchemaError):
             resolved(*pair)
 

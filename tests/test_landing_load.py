@@ -48,7 +48,9 @@ def test_the_load_follows_deliveries_in_any_order_and_across_stops(spark, tmp_pa
     def follow():
         main(["follow-landing", "--input", tables, "--files", str(landing), "--output", warehouse], spark)
 
-    deliver(*(manifest_of(feed, day) for feed in (EVENTS, LABELS) for day in (1, 2)), "feeds/e1", "feeds/e2", "feeds/l2")
+    deliver(
+        *(manifest_of(feed, day) for feed in (EVENTS, LABELS) for day in (1, 2)), "feeds/e1", "feeds/e2", "feeds/l2"
+    )
     deliver(manifest_of(EVENTS, 3))
     (landing / "manifests" / "notes.txt").write_text("no manifest")
     follow()
@@ -93,7 +95,16 @@ def test_the_load_follows_deliveries_in_any_order_and_across_stops(spark, tmp_pa
 
 
 def test_a_dropped_manifest_reaches_each_manifest_stream_after_a_restart(spark, tmp_path, warehouse, deliver, tables):
-    options = ["--input", tables, "--landing", str(tmp_path / "landing"), "--output", warehouse, "--run-date", str(FOUR)]
+    options = [
+        "--input",
+        tables,
+        "--landing",
+        str(tmp_path / "landing"),
+        "--output",
+        warehouse,
+        "--run-date",
+        str(FOUR),
+    ]
     first = [manifest_of(EVENTS, 2), manifest_of(LABELS, 2), "feeds/e2", "feeds/l2"]
     for delivery in (first, [manifest_of(EVENTS, 2, version=2), "feeds/resent", manifest_of(EVENTS, 3)]):
         deliver(*delivery)
@@ -101,5 +112,9 @@ def test_a_dropped_manifest_reaches_each_manifest_stream_after_a_restart(spark,
             main(["stream", "--job", job, *options], spark)
     winners = WinningManifests(spark, f"{warehouse}/streams/manifests").table.read()
     assert bag(winners, "transaction_dt", "stamp", "versions") == bag([(TWO, 2, 2), (TWO, 1, 1), (THREE, 1, 1)])
-    assert bag(DayCompleteness(spark, f"{warehouse}/streams/days").table.read()) == bag([(TWO, 2, "short"), (THREE, 1, "open")])
-    assert bag(FactStore(spark, f"{warehouse}/streams/fact").read_fact(), "transaction_dt", "impressions") == bag([(TWO, 3)])
+    assert bag(
+        DayCompleteness(spark, f"{warehouse}/streams/days").table.read()
+    ) == bag([(TWO, 2, "short"), (THREE, 1, "open")])
+    assert bag(
+        FactStore(spark, f"{warehouse}/streams/fact").read_fact(), "transaction_dt", "impressions"
+    ) == bag([(TWO, 3)])

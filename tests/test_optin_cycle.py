@@ -110,7 +110,9 @@ def test_new_rules_are_folded_in_without_reading_the_earlier_ones(spark, lookups
     monkeypatch.setattr(store, "accepted_rules", lambda: unreadable)
     files = delivery("alpha", 1, march(1), "NOR,**,**,AIR,X2,A", "NOR,XA,BBBB,AIR,X1,D", "NOR,XA,AAAA,AIR,X2,D")
     load_rule_files(frame(spark, "bundle_files", files), *lookups, store, D1)
-    assert bag(store.extract.read(), "agency_cd", "vendor_list") == bag([("AAAA", "X1"), ("BBBB", "X2"), ("ZZZZ", "X1")])
+    assert bag(
+        store.extract.read(), "agency_cd", "vendor_list"
+    ) == bag([("AAAA", "X1"), ("BBBB", "X2"), ("ZZZZ", "X1")])
     assert_equals_a_rebuild(store, optin.master_of(lookups[1], D1))
 
 

@@ -158,7 +158,9 @@ def test_a_batch_of_events_reads_the_totals_but_not_the_earlier_batches(spark, w
 
 def test_a_batch_is_not_added_twice_to_the_totals_of_a_stopped_attempt(spark, warehouse):
     landing = frame(spark, "landing_files", [manifest(EVENTS.name, march(1), ["a"]), ("feeds/a", march(1), "")])
-    job, events = HourlyDelivery(spark, warehouse, lambda: landing), frame(spark, "ad_events", [event(1, march(1), "feeds/a")])
+    job, events = HourlyDelivery(spark, warehouse, lambda: landing), frame(
+        spark, "ad_events", [event(1, march(1), "feeds/a")]
+    )
     with stopped_before("files"):
         job.apply_batch(events, 0)
     job.apply_batch(events, 0)
