@@ -117,8 +117,8 @@ def seed_pairs(
 ) -> DataFrame:
     """The pairs of lines that have seeds within ``reach`` in sort order, at places that their edits could align.
 
-    Each line has about so many ``seeds``. Where just one match speaks for a pair, its ``lone_seed`` has the
-    places for ``extends``.
+    Each line has about so many ``seeds``. A pair has the places of its ``first_seed`` and ``last_seed``, and
+    ``is_lone`` if these belong to one match.
     """
     tiered = _in_tiers(lines, seeds, min_similarity)
     sample = _seeds(tiered.where(_is_sampled(group_rows)), seeds).selectExpr("xxhash64(head, rest) AS bucket")
@@ -150,9 +150,14 @@ def seed_pairs(
     steps = math.ceil(seeds / _SEEDS_PER_STEP)
     found = union_all(work.keep(neighbours(_seeds(tiered, seeds, step, steps))) for step in range(steps))
     # Seeds that overlap come from one match, which may be chance.
-    lone_seed = "if(max(at) - min(at) < 8, struct(min(at) AS at, min(other_at) AS other_at), NULL) AS lone_seed"
-    evidence = found.groupBy("node", "other_node").agg(F.expr(lone_seed), F.bool_or("is_enough").alias("is_enough"))
-    return evidence.where("is_enough OR lone_seed IS NULL").drop("is_enough")
+    places = F.struct("at", "other_at")
+    evidence = found.groupBy("node", "other_node").agg(
+        F.min(places).alias("first_seed"),
+        F.max(places).alias("last_seed"),
+        F.expr("max(at) - min(at) < 8 AS is_lone"),
+        F.bool_or("is_enough").alias("is_enough"),
+    )
+    return evidence.where("is_enough OR NOT is_lone").drop("is_enough")
 
 
 def across_groups(pairs: DataFrame, roots: DataFrame) -> DataFrame:
@@ -162,16 +167,23 @@ def across_groups(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.where("NOT root <=> other_root").select(pairs.columns)
 
 
-def extends() -> Column:
-    """False if ``line`` and ``other_line`` are unlike beside their ``lone_seed``, as after most chance matches."""
-    is_before = f"lone_seed.at > {_EXTENSION_BYTES}"
+def extends(long_bytes: int) -> Column:
+    """False if ``line`` and ``other_line`` are unlike beside their seeds, as they are after a match by chance.
+
+    Several matches are proof enough, unless the lines are so long that chance gives several.
+    """
+
+    def are_alike(seed: str) -> str:
+        def excerpt(line: str, at: str) -> str:
+            before = f"greatest({seed}.{at} - {_EXTENSION_BYTES}, 1)"
+            start = f"int(if({seed}.at > {_EXTENSION_BYTES}, {before}, {seed}.{at} + 12))"
+            return f"make_valid_utf8(string(substring(binary({line}), {start}, {_EXTENSION_BYTES})))"
 
-    def excerpt(line: str, at: str) -> str:
-        start = f"int(if({is_before}, greatest(lone_seed.{at} - {_EXTENSION_BYTES}, 1), lone_seed.{at} + 12))"
-        return f"make_valid_utf8(string(substring(binary({line}), {start}, {_EXTENSION_BYTES})))"
+        one, other = excerpt("line", "at"), excerpt("other_line", "other_at")
+        return f"levenshtein({one}, {other}, {_EXTENSION_BYTES // 2}) >= 0"
 
-    distance = f"levenshtein({excerpt('line', 'at')}, {excerpt('other_line', 'other_at')}, {_EXTENSION_BYTES // 2})"
-    return F.expr(f"lone_seed IS NULL OR {distance} >= 0")
+    by_several = f"NOT is_lone AND (octet_length(line) <= {long_bytes} OR {are_alike('last_seed')})"
+    return F.expr(f"is_lone IS NULL OR {by_several} OR {are_alike('first_seed')}")
 
 
 def _in_tiers(lines: DataFrame, seeds: int, min_similarity: float) -> DataFrame:

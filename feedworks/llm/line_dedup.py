@@ -73,7 +73,7 @@ def dedup_lines(
 
         neighbours = work.keep(seed_pairs(lines, seeds, min_similarity, group_rows, work))
         roots = groups(neighbours)
-        relatives = _lines_of(neighbours.where("lone_seed IS NULL").select(*_PAIR).union(roots), lines, work)
+        relatives = _lines_of(neighbours.where("NOT is_lone").select(*_PAIR).union(roots), lines, work)
         further = across_groups(seed_pairs(relatives, seeds, min_similarity, group_rows, work, _WIDER_REACH), roots)
         close = block_pairs(lines, roots, radius, min_similarity, group_rows, work)
         roots = groups(work.keep(close.unionByName(further, allowMissingColumns=True)), roots)
@@ -119,7 +119,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, min_similarity: float, work: W
     """
     texts = _lines_of(pairs, lines, work)
     both = pairs.join(texts, "node").join(texts.toDF("other_node", "other_line"), "other_node")
-    both = both.where(extends()) if "lone_seed" in pairs.columns else both
+    both = both.where(extends(_LONG_CHARS)) if "is_lone" in pairs.columns else both
     both = both.repartition(shuffle_width(work.spark), *_PAIR).select(
         *_PAIR,
         F.expr(f"int(greatest(length(line), length(other_line)) * (1 - {min_similarity}D) + 1e-9) AS allowed"),

@@ -92,7 +92,7 @@ def test_held_out_languages_are_predicted(spark, folder):
     assert sum(row.lang_pred == labels[row.doc_id] for row in held_out) >= 0.97 * len(held_out)
 
 
-def test_quality_verdicts_agree_with_labels_that_they_have_not_seen(spark, folder):
+def test_quality_verdicts_agree_with_the_labels(spark, folder):
     labels = {label["doc_id"]: label["quality"] for label in table(folder, "labels")}
     judged = [row for row in queries.quality_verdicts(spark, folder).collect() if not row.base_failed]
     good, bad = ([row.kept for row in judged if labels.get(row.doc_id) == quality] for quality in (1, 0))
