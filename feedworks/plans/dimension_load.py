@@ -96,7 +96,7 @@ def _load(
         unpacked = unpack(ledger.where(is_pending), scratch)
         members = archives.readable_members(unpacked)
         marked = scratch.keep(history.hold_back(history.mark_replay(_verdicts(ledger, members))).withColumns(state))
-        changes, found = [], [_bundle_findings(marked), archives.unreadable_archives(unpacked)]
+        found = [_bundle_findings(marked), archives.unreadable_archives(unpacked)]
         if replay := history.plan_replay(marked):
             new_bundles = marked.where(F.array_contains("kept_in", run))
             store.members.append(members.join(new_bundles, "bundle").sortWithinPartitions("stamp"), run)
@@ -115,6 +115,8 @@ def _load(
                 lambda: store.findings.record(union_all(found), run_date, run),
             )
         else:
+            if changes := store.restored(run):
+                changes.append(store.reopened.appended(store.reopened.read([]), run))
             store.findings.record(union_all(found), run_date, run)
         entries = Change(store.ledger, marked.withColumn("written_by", F.lit(run)), store.ledger.partitions())
         write_together(*changes, entries)

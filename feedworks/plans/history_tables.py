@@ -106,23 +106,30 @@ class HistoryTables:
 
         return Replayed(list(map(change, DIMENSIONS)), history.reopened_versions(trace))
 
+    def restored(self, run: str) -> list[Change]:
+        """The changes that take back an earlier attempt at a run which now has nothing to replay."""
+        if not self._was_attempted(run):
+            return []
+        prior, columns = self._prior.read_run(run), [*history.VERSION_COLUMNS, *_PLACE]
+        partitions = {(bucket, closer) for bucket, copied in _places(prior) for closer in (copied, run)}
+        return [Change(table, each.to_named(prior, columns), partitions) for each, table in self.tables.items()]
+
     def forget_stopped_replay(self) -> None:
         """Keep the next replay from starting where a stopped one did, since the whole history is to be replaced."""
         if self._prior.is_written():
             self._prior.replace(self._prior.read([]))
 
+    def _was_attempted(self, run: str) -> bool:
+        return self._prior.has_run(run) and self._prior.is_written()
+
     def _prior_versions(self, replay: history.Replay, buckets: list[int], run: str) -> _Prior:
         """Copy the partitions that hold affected rows, but not those that an earlier attempt at the run has copied."""
-
-        def places(rows: DataFrame) -> set[tuple]:
-            return set(map(tuple, rows.select(*_PLACE).distinct().collect()))
-
-        is_retry = self._prior.has_run(run) and self._prior.is_written()
-        copied = places(self._prior.read_run(run)) if is_retry else set()
+        is_retry = self._was_attempted(run)
+        copied = _places(self._prior.read_run(run)) if is_retry else set()
         wanted = open_places = {(bucket, _NOT_CLOSED) for bucket in buckets}
         if replay.earliest_undone is not None:
             closed = self.read(list(zip(buckets)), placed=True).where(~F.col("closed_by").isin(_NOT_CLOSED, run))
-            wanted = open_places | places(replay.affected(closed, F.lit(False)))
+            wanted = open_places | _places(replay.affected(closed, F.lit(False)))
         # A row without a key stands for each partition, so that an empty one counts as copied too.
         names = values_frame(self.spark, (f"{bucket}/{closer}" for bucket, closer in wanted - copied), "name", "string")
         markers = names.selectExpr("int(split(name, '/')[0]) AS bucket", "split(name, '/')[1] AS closed_by")
@@ -134,6 +141,10 @@ class HistoryTables:
         return _Prior(self._prior.read_run(run).where("dimension IS NOT NULL"), open_places | copied, has_rows)
 
 
+def _places(rows: DataFrame) -> set[tuple]:
+    return set(map(tuple, rows.select(*_PLACE).distinct().collect()))
+
+
 def _place_name() -> Column:
     return F.concat_ws("/", *_PLACE)
 

@@ -177,6 +177,15 @@ def test_a_retry_may_find_further_bundles_and_a_day_in_order_parses_only_its_own
     assert (runs, bag(stored(store))) == ({"load-3"}, apply_one_by_one(range(5))[0])
 
 
+def test_a_bundle_that_is_withdrawn_after_a_stop_leaves_no_trace(spark, store):
+    load_dimensions(stories(spark, 0, 1), store, TODAY)
+    with stopped_before("loads"):
+        load_dimensions(stories(spark, 2), store, TODAY)
+    load_dimensions(stories(spark), store, TODAY)
+    assert bag(stored(store)) == apply_one_by_one([0, 1])[0]
+    assert (store.ledger.read().count(), store.reopened.read().count()) == (2, 0)
+
+
 def test_a_source_waits_at_its_first_bad_bundle_and_goes_on_once_that_is_mended(spark, store):
     sound = {snapshot_name(source, day): snapshot(Site=[f"s,{day},x"]) for source in "AB" for day in (1, 2, 3)}
     # Made up for the test: an archive that is not one.
