@@ -35,11 +35,12 @@ VERSION_COLUMNS = (*VALIDITY, *LINEAGE)
 VERSION_SCHEMA = """
     effective_ts timestamp_ntz, discontinue_ts timestamp_ntz, opened_stamp bigint, closed_stamp bigint,
     primed_end timestamp_ntz, reopened_stamp bigint"""
+# The business key leads because it makes the sort's prefix comparison decisive.
+SIGHTING_KEY = ("business_key", "dimension", "source_cd")
 
 
 def _sightings() -> WindowSpec:
-    # The business key leads because it makes the sort's prefix comparison decisive.
-    return Window.partitionBy("business_key", "dimension", "source_cd").orderBy("sequence")
+    return Window.partitionBy(*SIGHTING_KEY).orderBy("sequence")
 
 
 def snapshot_changes(rows: DataFrame) -> DataFrame:
@@ -121,17 +122,22 @@ def continue_trace(trace: DataFrame, earlier: DataFrame) -> DataFrame:
 
     Each of them is compared by itself with its key's leading version. If they are equal it lives on as that
     version, and otherwise it ends where that one starts. Without one it ends at the first snapshot.
+    Neither side is shuffled if both are bucketed by ``SIGHTING_KEY``.
     """
     identity = ("effective_ts", "opened_stamp", "primed_end")
-    heirs = earlier.select(*ROW_KEY, "attributes", F.lit(True).alias("is_leading"), F.struct("*").alias("heir"))
+    heirs = earlier.select(*ROW_KEY, F.struct("*").alias("heir"))
+    # An equality would make the attributes a join key, and Spark would shuffle both sides by it.
+    lives_on = F.expr("is_leading AND attributes >= heir.attributes AND attributes <= heir.attributes")
+    same_key = [F.col(name) == F.col(f"heir_{name}") for name in SIGHTING_KEY]
     inherited = {name: F.when(F.isnull("heir"), F.col(name)).otherwise(F.col(f"heir.{name}")) for name in identity}
     # The stamp at which a key that the first snapshot lacked is back.
     returned = F.when(F.col("opened_stamp") > F.col("heir.first_stamp"), F.col("opened_stamp"))
-    continued = trace.join(heirs, [*ROW_KEY, "attributes", "is_leading"], "left").withColumns(
+    renamed = heirs.toDF(*(f"heir_{name}" for name in ROW_KEY), "heir")
+    continued = trace.join(renamed, [*same_key, lives_on], "left").withColumns(
         inherited | {"reopened_stamp": F.least("heir.reopened_stamp", returned, "reopened_stamp")}
     )
     leaders = trace.where("is_leading AND is_last").select(*ROW_KEY, "attributes", "opened_stamp")
-    ended = heirs.select(*ROW_KEY, "heir").join(leaders, list(ROW_KEY), "left").select(
+    ended = heirs.join(leaders, list(SIGHTING_KEY), "left").select(
         *ROW_KEY,
         *(f"heir.{name}" for name in ("attributes", *identity, "reopened_stamp")),
         F.coalesce("opened_stamp", "heir.first_stamp").alias("closed_stamp"),
@@ -139,7 +145,7 @@ def continue_trace(trace: DataFrame, earlier: DataFrame) -> DataFrame:
         (~F.col("attributes").eqNullSafe(F.col("heir.attributes"))).alias("is_last"),
         F.when(returned.isNotNull(), F.col("heir.first_stamp")).alias("absent_stamp"),
     )
-    return continued.drop("heir").unionByName(ended.where("is_last OR absent_stamp IS NOT NULL"))
+    return continued.select(trace.columns).unionByName(ended.where("is_last OR absent_stamp IS NOT NULL"))
 
 
 def versions(trace: DataFrame) -> DataFrame:
@@ -183,9 +189,8 @@ class Replay(NamedTuple):
 
     def current_rows(self, open_rows: DataFrame) -> DataFrame:
         """The rows of the current snapshots, from the open versions. A primed key may have several equal ones."""
-        held = open_rows.select(*ROW_KEY, "attributes", "opened_stamp")
-        once_each = held.where("opened_stamp IS NOT NULL").union(held.where("opened_stamp IS NULL").distinct())
-        return once_each.join(self.snapshots.where("is_current"), "source_cd").drop("opened_stamp", "bundle")
+        held = open_rows.select(*ROW_KEY, "attributes").distinct()
+        return held.join(self.snapshots.where("is_current"), "source_cd").drop("bundle")
 
     def affected(self, history: DataFrame, is_open_row: Column) -> DataFrame:
         """The versions that the replay may change, with their source's restart: open ones, and those closed since."""

@@ -6,6 +6,9 @@ closed rows. An older partition is rewritten only if one of its rows is reopened
 
 A replay works from a copy of the partitions that it may replace. The copy stays until the next run overwrites
 it, so every attempt at a run starts from the same rows, whichever tables an earlier one has written.
+
+The copy is bucketed and sorted by the rows' key. Only the new snapshots are shuffled, into the same buckets.
+Open rows are compared where they lie and written back bucket by bucket, ready for the next run's copy.
 """
 
 from __future__ import annotations
@@ -20,8 +23,12 @@ from feedworks import filesystem
 from feedworks.frames import union_all, values_frame
 from feedworks.functions.times import OPEN_END, is_open
 from feedworks.operators import history
-from feedworks.operators.dimensions import DIMENSIONS, ROW_KEY, Dimension
+from feedworks.operators.dimensions import CAMPAIGN, DIMENSIONS, ROW_KEY, Dimension
+from feedworks.operators.joins import broadcast_if_small
+from feedworks.operators.snapshots import stamp_time
 from feedworks.scratch import Scratch
+from feedworks.session import run_together
+from feedworks.sinks.buckets import Buckets, tasks_for
 from feedworks.sinks.tables import Change, Log, Partition, Table
 
 SOURCE_BUCKETS = 8
@@ -39,11 +46,16 @@ class Replayed(NamedTuple):
 
 
 class _Prior(NamedTuple):
-    """Keyed ``versions`` as they were before a run, and the partitions that it has to replace in any case."""
+    """Keyed ``versions`` as they were before a run, and the partitions that it has to replace in any case.
+
+    The versions lie in ``key_buckets``, and so many ``writers`` are enough for each table.
+    """
 
     versions: DataFrame
     replaced: set[tuple]
     has_rows: bool
+    key_buckets: Buckets
+    writers: int
 
 
 class HistoryTables:
@@ -59,7 +71,8 @@ class HistoryTables:
             each: Table(spark, f"{root}/{each.name}", _table_schema(each), self._layout) for each in DIMENSIONS
         }
         keyed = ", ".join(f"{name} string" for name in (*ROW_KEY, "attributes", "closed_by"))
-        self._prior = Log(spark, f"{root}/prior_versions", f"{keyed}, bucket int, {history.VERSION_SCHEMA}")
+        prior_schema = f"{keyed}, bucket int, key_buckets int, {history.VERSION_SCHEMA}"
+        self._prior = Log(spark, f"{root}/prior_versions", prior_schema)
 
     def read(self, partitions: Collection[Partition] = ((),), *, placed: bool = False) -> DataFrame:
         """All eight tables in the keyed shape. A filter on ``dimension`` reads only that table."""
@@ -70,24 +83,36 @@ class HistoryTables:
         return [Change(table, each.to_named(versions, history.VERSION_COLUMNS)) for each, table in self.tables.items()]
 
     def replayed(self, replay: history.Replay, rows: DataFrame, run: str, scratch: Scratch, *, align: bool) -> Replayed:
-        """Apply the ``rows`` of a replay's snapshots. With ``align``, no new creative starts before its campaign."""
-        replay = replay._replace(restarts=scratch.keep(replay.restarts))
+        """Apply a replay's stored snapshot ``rows``. With ``align``, no new creative starts before its campaign."""
+        replay = replay._replace(restarts=broadcast_if_small(scratch.keep(replay.restarts)))
         restarts = replay.restarts.withColumn("bucket", F.expr(self._layout["bucket"]))
         buckets = [row.bucket for row in restarts.select("bucket").distinct().collect()]
-        prior, replaced, has_rows = self._prior_versions(replay, buckets, run)
+        prior, replaced, has_rows, key_buckets, writers = self._prior_versions(replay, rows, buckets, run)
         touched = {each.name: set(replaced) for each in DIMENSIONS}
         affected, undone = replay.affected(prior, _is_open_row()), None
+        rows = key_buckets.deal(rows)
         if has_rows:
+            replay = replay._replace(snapshots=broadcast_if_small(scratch.keep(replay.snapshots)))
             rows = rows.unionByName(replay.current_rows(prior.where(_is_open_row())), allowMissingColumns=True)
-            trace = history.continue_trace(scratch.keep(history.trace_versions(rows)), history.rewind(affected))
+            trace = key_buckets.keep(history.trace_versions(rows), scratch)
+            trace = history.continue_trace(trace, history.rewind(affected))
         else:
             trace = history.trace_versions(rows)
         trace = scratch.keep(trace, partition_by="dimension")
-        added = history.align_new_creatives(history.versions(trace)) if align else history.versions(trace)
+        added = history.versions(trace)
+        if align and has_rows and _has_late_campaign(affected):
+            added = history.align_new_creatives(added)
         if replay.earliest_undone is not None:
             # Most closed versions come out of a replay as they went in, and so stay where they are.
             closed = affected.where(~_is_open_row()).select(*added.columns, *_PLACE)
-            undone, added = scratch.keep(_without(closed, added, added.columns)), _without(added, closed, added.columns)
+            stays_open = is_open(F.col("discontinue_ts"))
+            ended = added.where(~stays_open)
+            undone, newly_ended = run_together(
+                self.spark,
+                lambda: scratch.keep(_without(closed, ended, ended.columns)),
+                lambda: scratch.keep(_without(ended, closed, ended.columns)),
+            )
+            added = added.where(stays_open).union(newly_ended)
             for dimension, *partition in undone.select("dimension", *_PLACE).distinct().collect():
                 touched[dimension].add(tuple(partition))
         closed_by = F.when(is_open(F.col("discontinue_ts")), _NOT_CLOSED).otherwise(run)
@@ -99,10 +124,12 @@ class HistoryTables:
             own = prior.where(_place_name().isin([f"{bucket}/{closed_by}" for bucket, closed_by in partitions]))
             kept = dimension.to_named(own, stored_columns).join(restarting, restarting.columns, "left_anti")
             if any(closed_by != _NOT_CLOSED for _, closed_by in partitions) and undone is not None:
-                kept = _without(kept, dimension.to_named(undone, stored_columns), kept.columns)
+                taken_back = dimension.to_named(undone, stored_columns)
+                kept = kept.where(_is_open_row()).union(_without(kept.where(~_is_open_row()), taken_back, kept.columns))
             new_rows = dimension.to_named(added, stored_columns)
             partitions |= {(bucket, run) for bucket, _ in partitions}
-            return Change(self.tables[dimension], kept.unionByName(new_rows) if has_rows else new_rows, partitions)
+            stored = kept.unionByName(new_rows) if has_rows else new_rows
+            return Change(self.tables[dimension], stored, partitions, writers)
 
         return Replayed(list(map(change, DIMENSIONS)), history.reopened_versions(trace))
 
@@ -122,7 +149,7 @@ class HistoryTables:
     def _was_attempted(self, run: str) -> bool:
         return self._prior.has_run(run) and self._prior.is_written()
 
-    def _prior_versions(self, replay: history.Replay, buckets: list[int], run: str) -> _Prior:
+    def _prior_versions(self, replay: history.Replay, new_rows: DataFrame, buckets: list[int], run: str) -> _Prior:
         """Copy the partitions that hold affected rows, but not those that an earlier attempt at the run has copied."""
         is_retry = self._was_attempted(run)
         copied = _places(self._prior.read_run(run)) if is_retry else set()
@@ -135,10 +162,24 @@ class HistoryTables:
         markers = names.selectExpr("int(split(name, '/')[0]) AS bucket", "split(name, '/')[1] AS closed_by")
         has_rows = is_retry or any(filesystem.exists(self.spark, table.path) for table in self.tables.values())
         rows = self.read(wanted - copied, placed=True) if has_rows else self._prior.read([])
-        writer = rows.unionByName(markers, allowMissingColumns=True).withColumn("run", F.lit(run)).write
-        writer.option("partitionOverwriteMode", "static").mode("append" if is_retry else "overwrite")
-        writer.partitionBy("run").parquet(self._prior.path)
-        return _Prior(self._prior.read_run(run).where("dimension IS NOT NULL"), open_places | copied, has_rows)
+        earlier_copy = self._prior.read([(run,)] if is_retry else [])
+        size = union_all(each.select("dimension") for each in (rows, earlier_copy, new_rows)).count()
+        if copied:
+            layout = Buckets(history.SIGHTING_KEY, earlier_copy.first().key_buckets)
+        else:
+            layout = Buckets.sized(self.spark, history.SIGHTING_KEY, size)
+        copy = rows.unionByName(markers, allowMissingColumns=True)
+        copy = copy.withColumns({"key_buckets": F.lit(layout.number), "run": F.lit(run)})
+        layout.write(copy, self._prior.path, partition_by=["run"], append=is_retry)
+        versions = layout.read(self.spark, self._prior.folder((run,)), self._prior.schema)
+        return _Prior(versions.where("dimension IS NOT NULL"), open_places | copied, has_rows, layout, tasks_for(size))
+
+
+def _has_late_campaign(affected: DataFrame) -> bool:
+    """Tell whether a primed campaign starts after some snapshot. Only such a campaign can move a creative."""
+    is_primed_campaign = (F.col("dimension") == CAMPAIGN.name) & F.isnull("opened_stamp")
+    latest_start = F.max(F.when(is_primed_campaign, F.col("effective_ts")))
+    return bool(affected.agg(latest_start > stamp_time(F.min(F.least("opened_stamp", "first_stamp")))).first()[0])
 
 
 def _places(rows: DataFrame) -> set[tuple]:

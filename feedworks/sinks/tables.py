@@ -31,15 +31,19 @@ _LOOKUP_PAGE_ROWS = 1000
 
 
 class Change(NamedTuple):
-    """The new ``rows`` of a table: for all of it, or for the ``partitions`` named and those that the rows lie in."""
+    """The new ``rows`` of a table: for all of it, or for the ``partitions`` named and those that the rows lie in.
+
+    Given a number of ``tasks``, at most so many write the rows as they lie. Otherwise they are shuffled by partition.
+    """
 
     table: Table
     rows: DataFrame
     partitions: Collection[Partition] | None = None
+    tasks: int | None = None
 
     def write(self) -> None:
         """Make the change."""
-        self.table.replace(self.rows, self.partitions)
+        self.table.replace(self.rows, self.partitions, self.tasks)
 
 
 def write_together(*changes: Change) -> None:
@@ -108,11 +112,15 @@ class Table:
         unread = {*self._bookkeeping, *self.partition_by.keys() - column_names(self.schema or "")}
         return rows if placed else rows.drop(*unread)
 
-    def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Collection[Partition] | None = None, tasks: int | None = None
+    ) -> None:
         """Make a ``Change``. Only rows that replace ``partitions``, be they none, may be made from the table itself."""
         old_files = {folder: filesystem.list_names(self.spark, folder) for folder in map(self.folder, partitions or ())}
         rows = self._conformed(rows)
-        if self.partition_by:
+        if tasks:
+            rows = rows.coalesce(tasks)
+        elif self.partition_by:
             # Every task would write a file for every partition. This merges small ones and splits large ones.
             rows = rows.hint("rebalance", *self.partition_by)
         options = {"partitionOverwriteMode": "static" if partitions is None else "dynamic"}

@@ -45,7 +45,7 @@ class ContinuousHistory(runner.StreamJob):
         marked = scratch.keep(history.mark_replay(self._verdicts(rows, run)))
         changes = [Change(self.bundles, marked.withColumn("written_by", F.lit(run)), [])]
         if replay := history.plan_replay(marked):
-            sightings = replay.rows(self.members.read_run, scratch)
+            sightings = scratch.keep(replay.rows(self.members.read_run, scratch))
             changes += self.table.replayed(replay, sightings, run, scratch, align=False).changes
         write_together(*changes)
 
