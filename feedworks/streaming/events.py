@@ -15,13 +15,14 @@ from feedworks.operators.manifests import FEED_HOUR
 from feedworks.operators.ordering import distinct_days
 from feedworks.plans.event_load import EventInputs, FactStore, Load
 from feedworks.scratch import Scratch
-from feedworks.sinks.tables import Change, Table, write_together
+from feedworks.sinks.tables import Change, DayTable, Table, write_together
 from feedworks.sources.feeds import EVENTS
 from feedworks.streaming import runner
 
 _FEED_HOUR_SCHEMA = "feed string, transaction_dt date, transaction_hour int"
 _HOUR_SCHEMA = "hour_start timestamp_ntz, campaign_id bigint, event_rows bigint, impressions bigint, clicks bigint"
 _COUNTED_FILE_SCHEMA = "file_path string, event_dt date, run string, is_counted boolean"
+_LISTING_SCHEMA = "manifest_name string, arrived_ts timestamp_ntz, file_path string, transaction_dt date"
 _HOUR_MEASURES = ("event_rows", "impressions", "clicks")
 _BY_MONTH = {"month": "trunc(transaction_dt, 'month')"}
 
@@ -64,9 +65,12 @@ class DayCompleteness(runner.StreamJob):
 class HourlyDelivery(runner.StreamJob):
     """Keeps impressions and clicks per campaign and hour, over the files that the winning manifests list.
 
-    Every batch calls ``read_landing`` anew. The sums of all files are kept, listed or not. They are added to
-    the totals when their file enters the list and subtracted when it leaves, and are not read otherwise. So events
-    that come before their manifest are counted by the first batch after it, and a resent hour replaces the old one.
+    Every batch calls ``read_landing`` anew. What the winners list is stored, and a day's manifests are opened again
+    only if the name or arrival time of one of its winners has changed.
+
+    The sums of all files are kept, listed or not. They are added to the totals when their file enters the list and
+    subtracted when it leaves, and are not read otherwise. So events that come before their manifest are counted
+    by the first batch after it, and a resent hour replaces the old one.
     A day's totals carry the number of the last batch that was added to them, so that none is added twice.
     """
 
@@ -78,6 +82,7 @@ class HourlyDelivery(runner.StreamJob):
             spark, f"{root}/file_hours", f"file_path string, {_HOUR_SCHEMA}", by_day | {"run": "''"}
         )
         self.files = Table(spark, f"{root}/files", _COUNTED_FILE_SCHEMA, by_day)
+        self.listings = DayTable(spark, f"{root}/listings", _LISTING_SCHEMA, "transaction_dt")
         super().__init__(spark, root)
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -120,13 +125,27 @@ class HourlyDelivery(runner.StreamJob):
     def _signed_files(self, rows: DataFrame, run: str) -> DataFrame:
         """All files, with those of ``rows``. ``sign`` is 1 if one begins to count now, -1 if it ceases to, else 0."""
         landing = self.read_landing()
-        listed = manifests.data_files(manifests.parse_manifests(landing), landing).where(F.col("feed") == EVENTS.name)
-        paths = listed.where("present").select("file_path", "present").distinct()
+        self._update_listings(landing)
+        listed = self.listings.read().join(landing.select("path"), F.expr("file_path = path"), "left_semi")
+        paths = listed.selectExpr("file_path", "true AS present").distinct()
         arrived = rows.selectExpr("file_path", "event_dt", "run", "false AS was_counted").distinct()
         earlier = self.files.read().where(F.col("run") != run)
         known = arrived.union(earlier).join(paths, "file_path", "left").fillna(False, "present")
         return known.selectExpr("*", "present AS is_counted", "int(present) - int(was_counted) AS sign")
 
+    def _update_listings(self, landing: DataFrame) -> None:
+        """Store anew what the winners list, for the days on which one has come, changed or gone."""
+
+        def event_winners(parsed: DataFrame) -> DataFrame:
+            return manifests.winners(parsed.where(F.col("feed") == EVENTS.name))
+
+        identity = ["transaction_dt", "manifest_name", "arrived_ts"]
+        delivered = event_winners(manifests.parse_manifests(landing)).selectExpr(*identity, "false AS is_stored")
+        both = delivered.union(self.listings.read().selectExpr(*identity, "true")).groupBy(*identity)
+        unmatched = both.agg(F.expr("min(is_stored) = max(is_stored) AS is_unmatched")).where("is_unmatched")
+        if days := sorted(distinct_days(unmatched, "transaction_dt")):
+            self.listings.replace_days(manifests.listed_files(event_winners(manifests.of_days(landing, days))), days)
+
 
 class ContinuousFact(runner.StreamJob):
     """Loads a day once a later day is seen, and rebuilds it whenever one of its hours gets a new winner.

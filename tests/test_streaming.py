@@ -6,6 +6,7 @@ from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedworks.frames import times_as_text
 from feedworks.operators import manifests
@@ -147,6 +148,25 @@ def test_events_count_once_their_file_is_listed_and_until_it_is_superseded(spark
     assert bag(spark.read.parquet(job.table.path), "hour_start", "impressions") == bag([(march(2), 1)])
 
 
+def test_a_batch_of_events_opens_only_the_manifests_of_changed_days(spark, warehouse, scratch):
+    landing = [manifest(EVENTS.name, march(1), ["a"]), *((f"feeds/{name}", march(1), "") for name in "ab")]
+    sealed = []
+
+    def read_landing():
+        content = F.when(F.col("path").isin(sealed), F.raise_error("opened again")).otherwise(F.col("content"))
+        return scratch.keep(frame(spark, "landing_files", landing)).withColumn("content", content)
+
+    job = HourlyDelivery(spark, warehouse, read_landing)
+    job.apply_batch(frame(spark, "ad_events", [event(1, march(1), "feeds/a")]), 0)
+    sealed.append(landing[0][0])
+    landing.append(manifest(EVENTS.name, march(2), ["b"]))
+    job.apply_batch(frame(spark, "ad_events", [event(1, march(1), "feeds/a"), event(2, march(2), "feeds/b")]), 1)
+    assert bag(job.table.read(), "hour_start", "impressions") == bag([(march(1), 2), (march(2), 1)])
+    landing.pop()
+    job.apply_batch(frame(spark, "ad_events", []), 2)
+    assert bag(job.table.read(), "hour_start", "impressions") == bag([(march(1), 2)])
+
+
 def test_a_batch_of_events_reads_the_totals_but_not_the_earlier_batches(spark, warehouse, rows_read):
     names = ["a", "b", "a", "c"]
     landing = [manifest(EVENTS.name, march(1), names), *((f"feeds/{name}", march(1), "") for name in "abc")]
