@@ -1,9 +1,9 @@
 """Find benchmark items that have leaked into documents.
 
-Windows of the items' sizes slide over every text, word by word, and each gets a 64-bit SimHash. The items'
-fingerprints are in a multi-index (Norouzi et al., 2012): two fingerprints within ``radius`` bits differ in at
-most ``radius // 4`` bits of one of their four blocks, so looking the blocks up finds all of them. Each
-candidate is then verified by the exact weighted share of the item's shingles that the window holds.
+Windows of the items' sizes slide over every text, word by word, and each gets a 64-bit SimHash of its pairs of
+adjacent words. The items' fingerprints are in a multi-index (Norouzi et al., 2012): two fingerprints within
+``radius`` bits differ in at most ``radius // 4`` bits of one of their four blocks, so looking the blocks up finds
+all of them. Each candidate is then verified by the exact weighted share of the item's shingles that it holds.
 
 That settles whole copies, but a partial one can lie beyond any radius. So each item also has anchors: shingles
 that weigh more together than a leak may lack. Where a text has no whole copy, all windows around them are tried.
@@ -30,7 +30,7 @@ from feedworks.llm.corpus import DOC_KEY, DOC_KEY_SCHEMA, Corpus, Workspace, or_
 from feedworks.llm.words import Phrases, Words, shingle_sets
 from feedworks.operators.joins import splittable
 
-SHARD_WORDS = 500_000
+SHARD_WORDS = 1_000_000
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _WINDOWS_AT_ONCE = 1 << 14
 _COMPARISONS_AT_ONCE = 1 << 20
@@ -127,35 +127,56 @@ def window_fingerprints(names: np.ndarray, sizes: list[int]) -> Iterator[tuple[i
                 yield size, first, np.packbits(counts.ravel() > size // 2).view(np.uint64)
 
 
+def phrase_fingerprints(names: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Like ``window_fingerprints``, but pairs of adjacent words vote. A window of one word has that word's name.
+
+    Frequent words would pull the fingerprints of all prose towards each other, and so into a few cells of the index.
+    """
+    names = names.view(np.uint64)
+    if 1 in sizes:
+        yield from window_fingerprints(names, [1])
+    if pair_counts := [size - 1 for size in sizes if size > 1]:
+        for pairs, first, fingerprints in window_fingerprints(arrays.mix(names[:-1]) ^ names[1:], pair_counts):
+            yield pairs + 1, first, fingerprints
+
+
 class HammingIndex(NamedTuple):
-    """Each fingerprint is listed under every block value that is near its own, so a search looks up four values."""
+    """Each fingerprint is listed under every block value that is near its own, so a search looks up four values.
+
+    The lists lie end to end in ``entries``. ``starts`` has the place of each, or -1, and ``has_next`` is false
+    at their ends.
+    """
 
     fingerprints: np.ndarray
     radius: int
-    is_listed: np.ndarray
-    offsets: np.ndarray
+    starts: np.ndarray
+    has_next: np.ndarray
     entries: np.ndarray
 
     @classmethod
     def of(cls, fingerprints: np.ndarray, radius: int) -> HammingIndex:
         flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS).astype(np.int32)
         cells = (_cells(fingerprints).astype(np.int32)[:, None] ^ flips).ravel()
-        counts = np.bincount(cells, minlength=_BLOCKS * _BLOCK_VALUES)
-        entries = (np.argsort(cells) // (_BLOCKS * len(flips))).astype(np.int32)
-        return cls(fingerprints, radius, counts > 0, arrays.offsets_of(counts).astype(np.int32), entries)
+        order = np.argsort(cells)
+        heads = arrays.run_heads(cells[order])
+        starts = np.full(_BLOCKS * _BLOCK_VALUES, -1, np.int32)
+        starts[cells[order][heads]] = np.flatnonzero(heads)
+        entries = (order // (_BLOCKS * len(flips))).astype(np.int32)
+        return cls(fingerprints, radius, starts, ~np.roll(heads, -1), entries)
 
     def search(self, probes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The numbers of all probes and fingerprints within the radius of each other, in pieces and with repeats."""
-        cells = _cells(probes)
-        listed = np.flatnonzero(self.is_listed.take(cells))
-        firsts = self.offsets[cells[listed]]
-        counts = self.offsets[cells[listed] + 1] - firsts
-        for part in arrays.slices(counts, _COMPARISONS_AT_ONCE):
-            probe = np.repeat(listed[part] // _BLOCKS, counts[part])
-            entry = self.entries[arrays.ranges(firsts[part], counts[part])]
-            near = np.flatnonzero(np.bitwise_count(probes[probe] ^ self.fingerprints[entry]) <= self.radius)
+        starts = self.starts.take(_cells(probes))
+        listed = np.flatnonzero(starts >= 0)
+        probe, at = listed // _BLOCKS, starts.take(listed).astype(np.intp)
+        # All lists are walked in step, so no more is held than a place for each lookup.
+        while len(at):
+            entry = self.entries.take(at)
+            near = np.flatnonzero(np.bitwise_count(probes.take(probe) ^ self.fingerprints.take(entry)) <= self.radius)
             if len(near):
                 yield probe[near], entry[near]
+            going_on = np.flatnonzero(self.has_next.take(at))
+            probe, at = probe.take(going_on), at.take(going_on) + 1
 
 
 def _cells(fingerprints: np.ndarray) -> np.ndarray:
@@ -210,7 +231,7 @@ def _index_items(items: pa.Table, shingle_words: int, radius: int, min_similarit
         # An item that is longer than its window size is indexed under each of its windows.
         chosen = np.flatnonzero(sizes == size)
         sequence = names[arrays.ranges(bounds[chosen], lengths[chosen])]
-        fingerprints = np.concatenate([piece for _, _, piece in window_fingerprints(sequence, [size])])
+        fingerprints = np.concatenate([piece for _, _, piece in phrase_fingerprints(sequence, [size])])
         counts = lengths[chosen] - size + 1
         index = HammingIndex.of(fingerprints[arrays.ranges(arrays.offsets_of(lengths[chosen])[:-1], counts)], radius)
         by_size[size] = tuple(index), np.repeat(chosen, counts), arrays.ranges(np.zeros_like(counts), counts)
@@ -303,7 +324,7 @@ def _best_window(items: _Items, phrases: Phrases, row: int, item: int, start: in
 def _candidates(items: _Items, names: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
     """Pieces of (row, item, start, end): where an item would lie if a window near one of its own were a copy."""
     held, held_words = [], 0
-    for size, first, probes in window_fingerprints(names, list(items.by_size)) if items.by_size else ():
+    for size, first, probes in phrase_fingerprints(names, list(items.by_size)):
         index, item_of, offset_of = items.by_size[size]
         for probe, entry in HammingIndex(*index).search(probes):
             rows = np.searchsorted(bounds, first + probe, side="right") - 1

@@ -8,7 +8,13 @@ import numpy as np
 import pytest
 
 from feedworks.llm.arrays import mix
-from feedworks.llm.decontamination import HammingIndex, find_leaks, window_fingerprints, with_long_lines
+from feedworks.llm.decontamination import (
+    HammingIndex,
+    find_leaks,
+    phrase_fingerprints,
+    window_fingerprints,
+    with_long_lines,
+)
 from tests.llm.support import assert_same_rows, documents, made_up_words, odd_rows, results
 from tests.support import frame
 
@@ -111,6 +117,24 @@ def test_only_the_long_lines_of_a_single_item_are_added(spark):
     assert with_long_lines(frame(spark, ITEMS, [])).isEmpty()
 
 
+def test_items_of_one_or_two_words_must_occur_whole_and_in_order(spark):
+    rows = [(1, "an Aardvark"), (2, "red fox"), (3, "fox red"), (4, "fox"), (5, "aardvark")]
+    checked = find_leaks(documents(spark, rows), frame(spark, ITEMS, [(1, "aardvark"), (2, "red fox")]))
+    found = {doc_id: [leak.item_id for leak in leaks] for doc_id, leaks in results(checked, "doc_id", "leaks")}
+    assert found == {1: [1], 2: [2], 3: [], 4: [], 5: [1]}
+
+
+def test_frequent_words_do_not_make_unrelated_windows_near():
+    rng, frequencies = np.random.default_rng(1), 1 / np.arange(1, 3000)
+    items, text = (mix(rng.choice(np.arange(1, 3000), 16_000, p=frequencies / frequencies.sum())) for _ in range(2))
+
+    def near_pairs(fingerprints):
+        ((_, _, indexed),), ((_, _, probes),) = fingerprints(items, [40]), fingerprints(text, [40])
+        return sum(len(found) for found, _ in HammingIndex.of(indexed, 7).search(probes))
+
+    assert near_pairs(phrase_fingerprints) < near_pairs(window_fingerprints) / 100
+
+
 def test_an_empty_benchmark_leaks_nowhere(spark):
     assert results(find_leaks(documents(spark, [(1, "text")]), frame(spark, ITEMS, [])), "leaks") == [([],)]
 
