@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedworks.scratch import Scratch
 
 ROWS_PER_BUCKET = 2_000_000
+# Smaller buckets keep more cores busy, but below this their files cost more than that gains.
+_FEWEST_ROWS = 100_000
 # The largest power of two among the numbers of buckets that Spark allows by default.
 _MOST_BUCKETS = 1 << 16
 
@@ -35,7 +37,7 @@ class Buckets(NamedTuple):
     @classmethod
     def sized(cls, spark: SparkSession, key: Sequence[str], rows: int) -> Buckets:
         """A layout for so many ``rows``. Its number is a power of two, so growth splits buckets and mixes none."""
-        wanted = max(tasks_for(rows), spark.sparkContext.defaultParallelism)
+        wanted = max(tasks_for(rows), min(rows // _FEWEST_ROWS, spark.sparkContext.defaultParallelism), 2)
         return cls(key, min(1 << (wanted - 1).bit_length(), _MOST_BUCKETS))
 
     def deal(self, rows: DataFrame) -> DataFrame:
