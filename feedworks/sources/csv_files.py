@@ -7,15 +7,17 @@ Tasks then cut the stretches between those places into records, which the JVM pa
 
 from __future__ import annotations
 
+import codecs
 import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedworks.functions.evaluation import once
 from feedworks.session import shuffle_width
 from feedworks.sources.files import CSV_DIALECT, list_files
 from feedworks.sources.stores import read_range
@@ -24,6 +26,8 @@ from feedworks.sources.stores import read_range
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_RANGE_BYTES = 8 << 20
+# Neither Spark nor Arrow can hold a longer value.
+_MAX_STRETCH_BYTES = 2**31 - 1
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -35,32 +39,46 @@ def read_strict_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     Records end with LF or CRLF. Values come back exactly as written: an empty field is null and a quoted empty
     field is ``''``. A malformed record fails the read, and so does a quote inside a field that is not quoted.
+    That goes for the header too, where a stray quote would otherwise hide the rows after it.
     """
     range_bytes = min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), MAX_RANGE_BYTES)
     stretches = record_stretches(list_files(spark, path, recursive=False), range_bytes)
-    ended = stretches.repartition(shuffle_width(spark), "location", "start").mapInArrow(_cut_records, "ended binary")
-    record = F.explode(F.array(F.rtrim(F.make_valid_utf8(F.col("ended").cast("string")), F.lit("\r\n"))))
-    complaint = F.concat(F.lit("MALFORMED_CSV_RECORD: a quote is out of place in "), F.left("record", F.lit(200)))
-    checked = F.when(F.col("record").rlike(_RECORD), F.col("record")).otherwise(F.raise_error(complaint))
+    ended = _dealt_out(stretches).mapInArrow(_cut_records, "ended binary, is_header boolean")
+    record = F.rtrim(F.make_valid_utf8(F.col("ended").cast("string")), F.lit("\r\n"))
+    is_row = F.when(F.col("record").rlike(_RECORD), F.expr("record != '' AND NOT is_header"))
+    stray_quote = _malformed("a quote is out of place", F.left("record", F.lit(200)))
+    records = ended.select("is_header", once(record=record)).where(is_row.otherwise(stray_quote))
     # With the default null marker Spark would read a quoted empty field as null too.
     options = {**CSV_DIALECT, "header": "false", "nullValue": "\0\0", "mode": "FAILFAST"}
-    return ended.select(record.alias("record")).where("record != ''").select(
-        F.inline(F.array(F.from_csv(checked, schema, options)))
-    )
+    return records.select(F.inline(F.array(F.from_csv("record", schema, options))))
 
 
 def record_stretches(files: DataFrame, range_bytes: int) -> DataFrame:
-    """Cut listed ``files``, without their first record, into stretches of whole records from ``start`` to ``end``."""
+    """Cut listed ``files`` into stretches of whole records from ``start`` to ``end``. The first is the header alone.
+
+    A quote that is never closed fails here, before a task takes the whole rest of its file for one record.
+    """
     starts = F.explode(F.expr(f"sequence(0L, size - 1, {range_bytes})")).alias("start")
     ranges = files.where("size > 0").select("location", starts, "size").withColumn("end", F.col("start") + range_bytes)
-    counted = ranges.repartition(
-        shuffle_width(files.sparkSession), "location", "start"
-    ).mapInArrow(_count_quotes, _RANGE_SCHEMA)
+    counted = _dealt_out(ranges).mapInArrow(_count_quotes, _RANGE_SCHEMA)
     in_file = Window.partitionBy("location").orderBy("start")
     begins_in_quotes = (F.sum("quotes").over(in_file) - F.col("quotes")) % 2 == 1
     first_record = F.when(begins_in_quotes, F.col("after_odd")).otherwise(F.col("after_even"))
-    found = counted.select("location", first_record.alias("start"), "size").where("start IS NOT NULL")
-    return found.select("location", "start", F.coalesce(F.lead("start").over(in_file), "size").alias("end"))
+    ends_in_quotes = F.sum("quotes").over(Window.partitionBy("location")) % 2 == 1
+    cuts = F.array_compact(F.array(F.when(F.col("start") == 0, F.col("start")), first_record))
+    checked_cuts = F.when(ends_in_quotes, _malformed("a quote is never closed", F.col("location"))).otherwise(cuts)
+    found = counted.withColumn("cuts", checked_cuts).select("location", F.explode("cuts").alias("start"), "size")
+    end = F.coalesce(F.lead("start").over(in_file), "size")
+    too_long = F.when(end - F.col("start") > _MAX_STRETCH_BYTES, _malformed("a record is too long", F.col("location")))
+    return found.select("location", "start", too_long.otherwise(end).alias("end"))
+
+
+def _dealt_out(ranges: DataFrame) -> DataFrame:
+    return ranges.repartition(shuffle_width(ranges.sparkSession), "location", "start")
+
+
+def _malformed(fault: str, place: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(f"MALFORMED_CSV_RECORD: {fault} in "), place))
 
 
 def _scanned(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, bytes, np.ndarray, np.ndarray]]:
@@ -87,9 +105,11 @@ def _count_quotes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _cut_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, data, line_starts, parities in _scanned(batches):
-        offsets = np.concatenate([[0], line_starts[parities == 0], [len(data)]]).astype(np.int32)
+    for stretch, data, line_starts, parities in _scanned(batches):
+        is_header = stretch["start"] == 0
+        first = len(codecs.BOM_UTF8) if is_header and data.startswith(codecs.BOM_UTF8) else 0
+        offsets = np.concatenate([[first], line_starts[parities == 0], [len(data)]]).astype(np.int32)
         records = pa.Array.from_buffers(
             pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)]
         )
-        yield pa.record_batch({"ended": records})
+        yield pa.record_batch({"ended": records, "is_header": pa.repeat(is_header, len(records))})

@@ -161,6 +161,27 @@ def test_stray_quotes_fail_the_read_instead_of_merging_rows(spark, tmp_path):
         read_strict_csv(spark, str(tmp_path / "a.csv"), "a int, b string").collect()
 
 
+@pytest.mark.parametrize(
+    ("lines", "fault"),
+    [
+        (['a,"b', "1,x", "2,y"], "never closed"),
+        (["a,b", "1,x", '2,"y', "3,z"], "never closed"),
+        (['a,size in "', "1,x", '2,5"', "3,z"], "out of place"),
+    ],
+)
+def test_an_open_quote_cannot_hide_the_rows_after_it(spark, tmp_path, lines, fault):
+    (tmp_path / "a.csv").write_text(text(*lines))
+    with pytest.raises(Exception, match=f"a quote is {fault}"):
+        read_strict_csv(spark, str(tmp_path), "a int, b string").collect()
+
+
+def test_a_header_may_follow_a_byte_order_mark_or_stand_alone(spark, tmp_path):
+    contents = {"marked": '\ufeff"a","b"\r\n1,x\r\n', "ended": "a,b\n", "unended": "a,b", "empty": ""}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    assert bag(read_strict_csv(spark, str(tmp_path), "a int, b string")) == bag([(1, "x")])
+
+
 def test_csv_values_come_back_unchanged(spark, tmp_path):
     values = [" a\t", "a,b", '"', 'a""b', "\\", '\\"', "#a", "a\nb", "a\r\nb", "a\r", "", " ", None, "null", "é"]
     schema, rows = "a string, ts timestamp_ntz, b string", [(v, datetime(2024, 3, 10, 2, 30, 0, 5), v) for v in values]
