@@ -54,9 +54,13 @@ def is_hot(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> Column | None
     They are found by a frequent-items sketch, in one pass without a shuffle, and at most
     ``MAX_HOT_VALUES`` are fetched. The estimate only decides where rows are joined, never whether.
     """
-    frequent = rows.where(none_null([key])).agg(F.expr(f"approx_top_k({key}, {MAX_HOT_VALUES})")).first()[0]
+    return _is_frequent(rows.where(none_null([key])), F.col(key), hot_rows)
+
+
+def _is_frequent(rows: DataFrame, key: Column, hot_rows: int) -> Column | None:
+    frequent = rows.select(key.alias("key")).agg(F.expr(f"approx_top_k(key, {MAX_HOT_VALUES})")).first()[0]
     values = [value for value, count in frequent if count > hot_rows]
-    return F.col(key).isin(values) if values else None
+    return key.isin(values) if values else None
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: Column | None) -> DataFrame:
@@ -72,15 +76,31 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: Col
     return dealt.join(copied, [*key, "salt"], "left").drop("salt")
 
 
-def in_place_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Column | None) -> DataFrame:
-    """The inner join with a large ``lookup`` that has one row per key, for ``rows`` that may be copies.
+def in_place_join(
+    rows: DataFrame, lookup: DataFrame, key: str | list[str], hot: Column | None, how: str = "inner"
+) -> DataFrame:
+    """The inner or left join with a large ``lookup`` that has one row per key, for ``rows`` that may be copies.
 
     No salt can part equal rows. So the rows of the ``hot`` keys are not shuffled at all, and their
     lookup rows, which ``is_hot`` bounds, are broadcast to them.
     """
     if hot is None:
-        return rows.join(lookup, key)
-    return rows.where(~hot).join(lookup, key).union(rows.where(hot).join(F.broadcast(lookup.where(hot)), key))
+        return rows.join(lookup, key, how)
+    shuffled = rows.where(~hot).join(lookup, key, how)
+    return shuffled.union(rows.where(hot).join(F.broadcast(lookup.where(hot)), key, how))
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The inner or left join with a ``lookup`` of any size that has one row per key, for ``rows`` of any skew.
+
+    A lookup that measures at most ``max_bytes`` is broadcast. A larger one is an ``in_place_join``, in which a key
+    with nulls may be hot too. Only hashes of the hot keys are fetched, however long these are.
+    """
+    if fits_broadcast(lookup, max_bytes):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return in_place_join(rows, lookup, list(key), _is_frequent(rows, F.xxhash64(*key), HOT_ROWS), how)
 
 
 def spread_join(
@@ -152,5 +172,5 @@ def update_from(target: DataFrame, source: DataFrame, key: Sequence[str], values
     # Structs compare nulls as equal.
     is_updated = (F.col("new_values") != F.struct(*values)).eqNullSafe(True)
     assigned = {name: F.when(is_updated, F.col("new_values")[name]).otherwise(F.col(name)) for name in values}
-    matched = target.join(broadcast_if_small(choices), list(key), "left")
+    matched = lookup_join(target, choices, key, "left")
     return matched.withColumns(assigned | {"is_updated": is_updated}).select(*target.columns, "is_updated")

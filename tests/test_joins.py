@@ -44,6 +44,18 @@ def test_joins_with_hot_keys_equal_the_plain_joins(spark, monkeypatch, max_hot_v
     assert bag(joins.in_place_join(rows, lookup, "k", hot)) == bag(rows.join(lookup, "k"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_too_large_to_broadcast_leaves_hot_and_null_keys_in_their_tasks(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "HOT_ROWS", 100)
+    rows = spark.range(0, 2400, numPartitions=8).selectExpr("array(0, NULL, id)[id % 3] AS k", "'a' AS j")
+    lookup = spark.range(1200).selectExpr("id AS k", "'a' AS j", "-id AS v")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = joins.lookup_join(rows, lookup, ["k", "j"], how, max_bytes=0)
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:3] for row in found) == bag(rows.join(lookup, ["k", "j"], how))
+    assert set(bag((row.k, row.task) for row in found if not row.k).values()) == {100}
+
+
 def test_evenly_spread_or_no_rows_have_no_hot_key(spark):
     assert joins.is_hot(spark.range(100_000), "id", hot_rows=100) is None
     assert joins.is_hot(spark.range(0), "id") is None
