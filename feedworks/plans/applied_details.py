@@ -1,8 +1,9 @@
 """The stored applied details, laid out so that the work on them follows the agencies that changed.
 
-Agencies are hashed to buckets, whoever their customer is, and each run adds a partition of its own to a bucket.
-So an insert rewrites nothing, and a delete only the partitions that hold its rows. Within a partition, sorted
-files and Bloom filters let a search for a few agencies skip the rows of the others.
+Agencies are hashed to buckets, whoever their customer is. A bucket has one partition for the rows that it was
+primed with, and a fixed number of slots that the runs insert into by turns. So an insert rewrites at most one
+slot, a delete only the partitions that hold its rows, and years of runs leave no more folders than a month does.
+Within a partition, sorted files and Bloom filters let a search for a few agencies skip the rows of the others.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from feedworks.operators.optin import AGENCY, DETAIL_KEY, DETAIL_SCHEMA
 from feedworks.sinks.tables import Change, Table
 
 AGENCY_BUCKETS = 32
+INSERT_SLOTS = 30
 # Up to this many agencies are named in a filter that reaches the files. More are found by a join alone.
 MAX_NAMED_AGENCIES = 5000
 
@@ -29,7 +31,7 @@ class AppliedDetails(Table):
     def __init__(
         self, spark: SparkSession, path: str, schema: str = DETAIL_SCHEMA, buckets: int = AGENCY_BUCKETS
     ) -> None:
-        layout = {"bucket": f"pmod(hash(customer_id, agency_cd), {buckets})", "run": "'priming'"}
+        layout = {"bucket": f"pmod(hash(customer_id, agency_cd), {buckets})", "slot": "0"}
         super().__init__(spark, path, schema, layout, lookup_column="agency_cd")
         self._buckets = buckets
 
@@ -47,18 +49,14 @@ class AppliedDetails(Table):
         """The details of ``agencies``."""
         return self.scan_for(agencies).join(agencies, list(AGENCY), "left_semi").drop(*self.partition_by)
 
-    def changed(self, deletes: DataFrame, adds: DataFrame, run: str) -> Change:
-        """The change that applies ``deletes`` and then ``adds``. One ``run`` may make it several times."""
-        key = list(DETAIL_KEY)
+    def changed(self, deletes: DataFrame, adds: DataFrame, run_number: int) -> Change:
+        """The change that applies ``deletes`` and then ``adds``. One run may make it several times."""
+        key, slot = list(DETAIL_KEY), run_number % INSERT_SLOTS + 1
+        inserted = self._placed(adds.withColumn("slot", F.lit(slot)))
+        is_in_use = any(filesystem.exists(self.spark, self.folder((bucket, slot))) for bucket in range(self._buckets))
+        gaining = self.partitions_of(inserted) if is_in_use else []
         losing = self.partitions_of(self.scan_for(deletes).join(deletes, key, "left_semi"))
-        own = [
-            (bucket, run)
-            for bucket in range(self._buckets)
-            if filesystem.exists(self.spark, self.folder((bucket, run)))
-        ]
-        partitions, replaced = {*losing, *own}, deletes.select(key)
-        kept = self.read(partitions, placed=True).join(
-            replaced.union(adds.select(key)) if own else replaced, key, "left_anti"
-        )
-        inserted = self._placed(adds.withColumn("run", F.lit(run))).select(kept.columns)
-        return Change(self, kept.union(inserted), partitions)
+        partitions = {*losing, *gaining}
+        replaced = deletes.select(key).union(adds.select(key)) if gaining else deletes.select(key)
+        kept = self.read(partitions, placed=True).join(replaced, key, "left_anti")
+        return Change(self, kept.union(inserted.select(kept.columns)), partitions)

@@ -366,7 +366,7 @@ def apply_to_state(
         )
 
     details, new_list = run_together(
-        store.spark, lambda: store.applied_details.changed(deletes, adds, run.name), change_list
+        store.spark, lambda: store.applied_details.changed(deletes, adds, run.number), change_list
     )
     whole_list = new_list.rows.unionByName(store.vendor_list.read(set(store.buckets) - set(new_list.partitions)))
     return NewState(store.touched_agencies.appended(touched, run.name), details, new_list, whole_list)

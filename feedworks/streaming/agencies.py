@@ -55,33 +55,31 @@ class AgencyRefresh(runner.StreamJob):
 
     def _apply(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
         run, before = runner.batch_name(batch_id), self._applied.read_run(runner.batch_name(batch_id - 1))
-        applied_dt, delivered = max(
-            distinct_days(before, "snapshot_dt"), default=None
-        ), distinct_days(rows, "snapshot_dt")
+        applied_dt = max(distinct_days(before, "snapshot_dt"), default=None)
+        delivered = distinct_days(rows, "snapshot_dt")
         days = sorted(day for day in delivered if applied_dt is None or day > applied_dt)
         if len(days) < len(delivered):
             self._report_stale(rows.where(F.col("snapshot_dt") <= applied_dt), applied_dt, run)
         if days:
             # The very first list follows one without agencies, and its rows are not recorded as changes.
             nothing = values_frame(self.spark, [applied_dt or days[0] - timedelta(1)], "snapshot_dt", "date")
-            masters = before.union(
-                rows.where(F.col("snapshot_dt") >= days[0])
-            ).unionByName(nothing, allowMissingColumns=True)
+            new_lists = rows.where(F.col("snapshot_dt") >= days[0])
+            masters = before.union(new_lists).unionByName(nothing, allowMissingColumns=True)
             delta = scratch.keep(optin.membership_delta(self.rule_log, masters))
             recorded = delta if applied_dt else delta.where(F.col("snapshot_dt") > days[0])
             if buckets := self.vendor_list.partitions_of(delta):
                 run_together(
                     self.spark,
-                    lambda: self._change_details(scratch.keep(optin.last_changes(delta)), delta, run),
+                    lambda: self._change_details(scratch.keep(optin.last_changes(delta)), delta, batch_id),
                     lambda: self._change_list(delta, optin.master_of(rows, days[-1]), buckets),
                     lambda: self.history.replace_days(recorded.withColumnRenamed("snapshot_dt", "refresh_dt")),
                 )
             purge_refresh_history(self.history, days[-1], self.settings)
         self._applied.append(optin.master_of(rows, days[-1]) if days else before, run)
 
-    def _change_details(self, last_changes: DataFrame, delta: DataFrame, run: str) -> None:
+    def _change_details(self, last_changes: DataFrame, delta: DataFrame, batch_id: int) -> None:
         adds = last_changes.where("change = 'add'").withColumnRenamed("snapshot_dt", "inserted_dt")
-        self.details.changed(delta.where("change = 'delete'"), adds, run).write()
+        self.details.changed(delta.where("change = 'delete'"), adds, batch_id).write()
 
     def _change_list(self, delta: DataFrame, master: DataFrame, buckets: list[tuple]) -> None:
         agencies = delta.select(*optin.AGENCY).distinct()

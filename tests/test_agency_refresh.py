@@ -53,7 +53,22 @@ def test_the_details_read_and_rewritten_follow_the_changed_agencies_not_their_cu
     assert scanned.value() <= 2500
 
     before = data_files(warehouse)
-    details.changed(details.of_agencies(closed), details.read([]), "second").write()
+    details.changed(details.of_agencies(closed), details.read([]), 1).write()
     (rewritten,) = data_files(warehouse) - before
     assert pq.read_metadata(rewritten).num_rows < 320_000 / 10
     assert details.read().count() == 320_000 - 50
+
+
+def test_many_runs_share_few_partitions_and_a_repeated_one_adds_nothing(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("feedworks.plans.applied_details.INSERT_SLOTS", 2)
+    details = AppliedDetails(spark, warehouse, buckets=1)
+
+    def of_files(*file_ids):
+        return frame(spark, optin.DETAIL_SCHEMA, [(each, 1, "AAAA", 1, "AIR", "X1", "A", "region") for each in file_ids])
+
+    details.replace(of_files(0))
+    for run_number in (1, 2, 3, 3):
+        details.changed(of_files(), of_files(run_number), run_number).write()
+    details.changed(of_files(1), of_files(4), 4).write()
+    assert bag(details.read(), "file_id") == bag(zip([0, 2, 3, 4]))
+    assert len(details.partitions()) == len(data_files(warehouse)) == 3
