@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.operators.joins import broadcast_if_small
+from feedworks.operators.joins import broadcast_if_small, lookup_join
 from feedworks.scratch import Scratch
 
 DOC_KEY = ("doc_order", "variant")
@@ -111,6 +111,11 @@ def if_small(stored: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, BROADCAST_BYTES)
 
 
+def look_up(rows: DataFrame, stored: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a stored table that has one row per ``key``. The rows of a hot key are never shuffled."""
+    return lookup_join(rows, stored, key, how, BROADCAST_BYTES)
+
+
 def doc_id(doc_order: Column) -> Column:
     """The id that a ``doc_order`` stands for."""
     return F.when(doc_order != NULL_ID_ORDER, doc_order)

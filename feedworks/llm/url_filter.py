@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedworks.llm.corpus import Workspace, if_small, unused_name
+from feedworks.llm.corpus import Workspace, look_up, unused_name
 from feedworks.scratch import Scratch
 
 VERDICTS = ("allow", "block")
@@ -44,8 +44,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
 
     name = unused_name(parsed, "winner")
     winner = F.col(name)
-    same_target = (F.col("host") == winner.host) & (F.col("path") == winner.path)
-    judged = parsed.join(if_small(stored).select(F.struct("*").alias(name)), same_target, "left")
+    by_target = stored.select("host", "path", F.struct("rule", "verdict").alias(name))
+    judged = look_up(parsed, by_target, ["host", "path"], "left").select(parsed["*"], name)
     return judged.withColumns({"rule": winner.rule, "verdict": F.coalesce(winner.verdict, F.lit(default))}).drop(name)
 
 

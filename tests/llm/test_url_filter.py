@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from feedworks.llm.url_filter import RULE_SCHEMA, filter_urls
-from tests.support import bag, frame
+from tests.support import bag, configured, frame
 
 
 def judged(url, rules):
@@ -54,3 +54,15 @@ def test_the_sweep_equals_trying_every_rule(spark, native_only):
 def test_without_rules_the_default_holds(spark):
     found = filter_urls(frame(spark, "url string", [("http://a.net/",)]), frame(spark, RULE_SCHEMA, []))
     assert bag(found, "rule", "verdict") == bag([(None, "allow")])
+
+
+def test_hot_and_null_urls_stay_spread_when_the_verdicts_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("feedworks.llm.corpus.BROADCAST_BYTES", 0)
+    url = "CASE id % 3 WHEN 0 THEN 'http://hot.net/' WHEN 1 THEN 'http://cold.org/' || id END AS url"
+    pages = spark.range(0, 60_000, numPartitions=8).selectExpr("id AS `page.id`", url)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = filter_urls(pages, frame(spark, RULE_SCHEMA, [("net", "/", "block")]))
+        tasks = found.withColumn("task", F.spark_partition_id()).where("host != 'cold.org'")
+        spread = bag(tasks.groupBy("host", "verdict").agg(F.count("*"), F.count_distinct("task")))
+    assert found.columns == ["page.id", "url", "host", "path", "rule", "verdict"]
+    assert spread == bag([("hot.net", "block", 20_000, 8), ("", "allow", 20_000, 8)])
