@@ -79,9 +79,8 @@ class Sources:
             return load_dimensions(self.bundle_files(), store, run_date)
         members = read_staged(self.spark, self.folder, "snapshot")
         if self.stamped_before:
-            members = identify_bundles(members).where(
-                F.col("snapshot_dt") < self.stamped_before
-            ).select(members.columns)
+            is_early = F.col("snapshot_dt") < self.stamped_before
+            members = identify_bundles(members).where(is_early).select(members.columns)
         return load_unpacked_dimensions(members, store, run_date)
 
     def optin_store(self, warehouse: str) -> optin.OptinStore:

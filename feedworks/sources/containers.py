@@ -95,9 +95,10 @@ def zip_directory(archive: dict) -> Iterator[dict]:
     files = [entry for entry in entries if not entry.is_dir()]
     for place, entry in enumerate(files, start=1):
         start, end = entry.header_offset, ends[entry.header_offset]
-        source = {"location": archive["location"]} if "location" in archive else {
-            "content": archive["content"][start:end]
-        }
+        if "location" in archive:
+            source = {"location": archive["location"]}
+        else:
+            source = {"content": archive["content"][start:end]}
         packing = {name: getattr(entry, name) for name in ZIP_FIELDS}
         yield {"member": entry.filename, "member_no": place, "start": start, "end": end} | source | packing
     yield from _replaced_members([entry.filename for entry in files])

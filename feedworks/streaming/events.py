@@ -111,9 +111,8 @@ class HourlyDelivery(runner.StreamJob):
         sums = earlier.unionByName(rows).join(moved, ["file_path", "event_dt", "run"])
         hour = ("event_dt", "hour_start", "campaign_id")
         differences = sums.selectExpr(*hour, *(f"sign * {name}" for name in _HOUR_MEASURES))
-        by_hour = stored.select(*hour, *_HOUR_MEASURES).union(differences).where(
-            F.col("event_dt").isin(days)
-        ).groupBy(*hour)
+        summands = stored.select(*hour, *_HOUR_MEASURES).union(differences)
+        by_hour = summands.where(F.col("event_dt").isin(days)).groupBy(*hour)
         totals = by_hour.agg(*(F.sum(name).alias(name) for name in _HOUR_MEASURES)).where("event_rows > 0")
         write_together(
             Change(self.table, totals.withColumn("batch_id", F.lit(batch_id)), list(zip(days))),

@@ -67,9 +67,8 @@ class LandingLoad(runner.StreamJob):
         totals = self.store.read_fact().groupBy(_DAY).agg(F.count("*").alias("fact_rows"), *facts.summed_measures())
         days = self.day_status.read().join(missing, _DAY, "left").join(totals, _DAY, "left").fillna(0)
         difference = "if(fact_rows > 0, outside_impression_count - impressions, NULL) AS impression_difference"
-        return days.join(
-            audit.latest_audit(self.store.audit.read()), _DAY, "left"
-        ).selectExpr(*days.columns, difference)
+        audited = days.join(audit.latest_audit(self.store.audit.read()), _DAY, "left")
+        return audited.selectExpr(*days.columns, difference)
 
     def _apply(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
         arrived = scratch.keep(self._new_manifests(rows, batch_id, scratch))
