@@ -27,7 +27,7 @@ from feedworks.llm.corpus import DOC_KEY, Corpus, Workspace, doc_id
 from feedworks.llm.postings import Postings, shared_places
 from feedworks.llm.voronoi import TASK_WEIGHT, JoinSettings, join_regions
 from feedworks.llm.words import Words, shingle_sets
-from feedworks.operators.joins import splittable
+from feedworks.operators.joins import HOT_ROWS, MAX_HOT_VALUES, in_place_join, splittable
 
 # Shingles with a name in the lower half are enough to show that a set has too many of its own.
 _PROBE_BELOW = 2**63
@@ -132,7 +132,8 @@ def _starting_regions(sets: DataFrame, percent: int, work: Workspace) -> DataFra
     uses = sets.select("set_id", F.explode("shingles").alias("shingle"))
     holders = work.keep(uses.groupBy("shingle").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    shared = uses.join(holders, "shingle").repartition("set_id").groupBy("set_id").agg(rarest_first.alias("shingles"))
+    counted = in_place_join(uses, holders, "shingle", _is_common(holders))
+    shared = counted.repartition("set_id").groupBy("set_id").agg(rarest_first.alias("shingles"))
     sized = shared.join(sets.selectExpr("set_id", "copies", "size(shingles) AS size"), "set_id")
     prefix = F.expr(f"int(size(shingles) - ({percent}L * size + 99) div 100 + 1)")
     ordered = work.keep(sized.withColumn("prefix", prefix).where("prefix > 0"))
@@ -146,6 +147,12 @@ def _starting_regions(sets: DataFrame, percent: int, work: Workspace) -> DataFra
     return placed.drop("prefix", "pivots", "place", "pivot")
 
 
+def _is_common(holders: DataFrame) -> Column | None:
+    """A test for the shingles that have too many holders for one task; None if there is none."""
+    common = holders.where(F.col("count") > HOT_ROWS).orderBy(F.desc("count"), "shingle").take(MAX_HOT_VALUES)
+    return F.col("shingle").isin([row.shingle for row in common]) if common else None
+
+
 def _per_document(summaries: DataFrame, sets: DataFrame, found: DataFrame, work: Workspace) -> DataFrame:
     roots = connected_components(found.select("set_id", "root"), work).toDF("set_id", "root")
     linked = sets.join(found.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id")

@@ -53,3 +53,10 @@ def test_components_are_the_same_without_counting(spark):
     grouped = jaccard_groups(documents(spark, rows), count_links=False, task_weight=6_000)
     found = results(grouped, "doc_id", "n_shingles", "component_id", "is_first")
     assert_same_rows(found, ((*row[:3], row[0] == row[2]) for row in brute_force(rows, 80)))
+
+
+def test_common_shingles_that_are_counted_in_place_give_the_same_links(spark, monkeypatch):
+    monkeypatch.setattr("feedworks.llm.jaccard_join.HOT_ROWS", 25)
+    rows = corpus()
+    found = jaccard_groups(documents(spark, rows))
+    assert_same_rows(results(found, "doc_id", "n_shingles", "component_id", "n_links"), brute_force(rows, 80))
