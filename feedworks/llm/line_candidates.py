@@ -241,9 +241,8 @@ def _is_sampled(group_rows: int) -> Column:
 def _crowded_buckets(sample: DataFrame, group_rows: int) -> DataFrame:
     """The buckets that need several ``tasks``. The estimate decides only where their lines are compared."""
     sizes = sample.groupBy(F.col("bucket").alias("crowded")).count()
-    return sizes.select(
-        "crowded", F.ceil(F.col("count") * _stride(group_rows) / group_rows).alias("tasks")
-    ).where("tasks > 1")
+    tasks = F.ceil(F.col("count") * _stride(group_rows) / group_rows)
+    return sizes.select("crowded", tasks.alias("tasks")).where("tasks > 1")
 
 
 def _bucket_pairs(members: DataFrame, is_close: Column, group_rows: int, work: Workspace) -> DataFrame:

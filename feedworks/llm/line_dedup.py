@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.evaluation import once
 from feedworks.llm.components import connected_components
-from feedworks.llm.corpus import DOC_KEY, Corpus, Workspace, if_small, or_empty
+from feedworks.llm.corpus import DOC_KEY, Corpus, Workspace, if_small, look_up, or_empty
 from feedworks.llm.line_candidates import across_groups, block_pairs, extends, piece_pairs, seed_pairs
-from feedworks.operators.joins import splittable
 from feedworks.session import shuffle_width
 
 GROUP_ROWS = 4096
@@ -80,7 +79,7 @@ def dedup_lines(
         if exact:
             roots = groups(work.keep(piece_pairs(lines, roots, min_similarity, group_rows, work)), roots)
 
-        removed = occurrences.join(splittable(_keepers(lines, roots, work)), "digest").where("place != first")
+        removed = look_up(occurrences, _keepers(lines, roots, work), ["digest"]).where("place != first")
         by_document = removed.select("place.*").groupBy(*DOC_KEY)
         return corpus.annotate(by_document.agg(F.sort_array(F.collect_list("line_no")).alias("lines")), _without_lines)
 
@@ -102,8 +101,8 @@ def _keepers(lines: DataFrame, roots: DataFrame, work: Workspace) -> DataFrame:
     """For the ``digest`` of each line that repeats or is linked, the ``first`` place of any line of its group."""
     grouped = lines.drop("line").join(if_small(roots), "node", "left").where("copies > 1 OR root IS NOT NULL")
     grouped = work.keep(grouped.withColumn("root", F.coalesce("root", "node")))
-    leaders = grouped.groupBy("root").agg(F.min("first").alias("first"))
-    return grouped.select("digest", "root").join(splittable(leaders), "root")
+    leaders = work.keep(grouped.groupBy("root").agg(F.min("first").alias("first")))
+    return work.keep(look_up(grouped.select("digest", "root"), leaders, ["root"]).drop("root"))
 
 
 def _lines_of(pairs: DataFrame, lines: DataFrame, work: Workspace) -> DataFrame:
