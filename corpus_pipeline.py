@@ -57,11 +57,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the ``benchmark`` table or a long line of one, or that did at first.
 
-    Removing repeated lines can leave any part of an item, so a document also goes if a text under its id in the
-    ``documents`` table has a leak. One with a null id is judged by its present text. Null and empty texts stay.
+    Removing repeated lines can leave any part of an item, so a document that has changed also goes if a text under
+    its id in the ``documents`` table has a leak. One with a null id is judged by its present text. Null and empty
+    texts stay.
     """
     passages = with_long_lines(read(spark, sf_dir, "benchmark"))
-    originals = find_leaks(read(spark, sf_dir, "documents").select("doc_id", "text"), passages)
+    originals = find_leaks(_originals_of_changed(docs, read(spark, sf_dir, "documents")), passages)
     leaked = if_small(Workspace(spark).keep(originals.where("size(leaks) > 0").select("doc_id")))
     clean = find_leaks(_wrapped(docs), passages).where("size(leaks) = 0")
     return clean.join(leaked, "doc_id", "left_anti").select("row.*")
@@ -91,6 +92,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _originals_of_changed(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc_id`` and original ``text`` of the ``docs`` that no longer have it."""
+    now, at_first = (rows.select("doc_id", F.xxhash64("text").alias("digest")) for rows in (docs, originals))
+    changed = Workspace(docs.sparkSession).keep(now.join(at_first, ["doc_id", "digest"], "left_anti").drop("digest"))
+    return originals.select("doc_id", "text").join(if_small(changed), "doc_id", "left_semi")
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What an operator needs, and the whole ``row``, whose columns none of the operator's can then replace."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))

@@ -59,6 +59,12 @@ def test_what_line_removal_leaves_of_an_item_is_still_a_leak(spark, scratch, tmp
     assert [row.doc_id for row in kept.collect()] == [3]
 
 
+def test_an_unchanged_clean_text_stays_though_a_leak_shares_its_id(spark, tmp_path, story):
+    rows = [document(1, story[0][0][1]), document(1, story[0][8][1])]
+    write_rows(tmp_path / "documents.parquet", DOCUMENTS, rows)
+    assert corpus_pipeline.drop_benchmark_leaks(spark, frame(spark, DOCUMENTS, rows), story[1]).collect() == rows[:1]
+
+
 def test_a_run_encodes_what_is_left(spark, story):
     encoded = corpus_pipeline.run(spark, story[1]).collect()
     assert sorted(row.doc_id or 0 for row in encoded) == [0, 1, 2, 7, 10, 10]
