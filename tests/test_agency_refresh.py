@@ -64,7 +64,8 @@ def test_many_runs_share_few_partitions_and_a_repeated_one_adds_nothing(spark, w
     details = AppliedDetails(spark, warehouse, buckets=1)
 
     def of_files(*file_ids):
-        return frame(spark, optin.DETAIL_SCHEMA, [(each, 1, "AAAA", 1, "AIR", "X1", "A", "region") for each in file_ids])
+        rows = [(file_id, 1, "AAAA", 1, "AIR", "X1", "A", "region") for file_id in file_ids]
+        return frame(spark, optin.DETAIL_SCHEMA, rows)
 
     details.replace(of_files(0))
     for run_number in (1, 2, 3, 3):
