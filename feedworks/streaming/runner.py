@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedworks.operators.ordering import distinct_days
 from feedworks.scratch import Scratch
+from feedworks.session import STATE_ON_DISK
 
 
 def batch_name(batch_id: int) -> str:
@@ -61,6 +63,19 @@ def start(
     return writer.foreachBatch(handle_batch).trigger(**trigger).start()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have the streams that the block starts keep their state off the heap, unless the session chooses a store."""
+    unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def replay(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """Stream the rows of a stored table in about ``batches`` batches, by way of files in the new ``folder``.
 

@@ -5,13 +5,11 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedworks.frames import column_names
 from feedworks.operators import shopping
@@ -20,26 +18,24 @@ from feedworks.scratch import Scratch
 from feedworks.sinks.tables import Table
 from feedworks.streaming import runner
 
-# Tasks carry these functions with them, so executors need not have the package installed.
+# Tasks carry this function with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MATCH_SCHEMA = """
     request_id bigint, carrier_cd string, shop_dt date, origin string, destination string, offers bigint,
     lowest_fare decimal(18,2)"""
-# Python sees days and fares as whole numbers, which pandas holds exactly. A row without a carrier is a request.
+# A row without a carrier is a request.
 _INPUT_SCHEMA = """
-    request_id bigint, day int, origin string, destination string, carrier_cd string, offers bigint, cents bigint"""
-_OUTPUT_SCHEMA = f"{_INPUT_SCHEMA}, matched_at bigint"
-_STATE_SCHEMA = """
-    market array<string>, matched_at bigint, carriers array<string>, offers array<bigint>, cents array<bigint>"""
-_INPUT_COLUMNS, _OUTPUT_COLUMNS = list(column_names(_INPUT_SCHEMA)), list(column_names(_OUTPUT_SCHEMA))
+    request_id bigint, shop_dt date, origin string, destination string, carrier_cd string, offers bigint,
+    fare decimal(18,2)"""
+_INPUT_COLUMNS = list(column_names(_INPUT_SCHEMA))
 
 
 class ContinuousMatches(runner.StreamJob):
     """Keeps each carrier's offer count and lowest fare per search.
 
-    No row is ever too late, so a stream-to-stream join would have to hold every offer for good. Instead Spark's
-    state store holds each search's market and its totals per carrier, and a batch looks up only its own searches.
+    No row is ever too late, so a stream-to-stream join would have to hold every offer for good. Instead a streaming
+    aggregation holds each search's market and subtotals per carrier, and a batch looks up only its own searches.
     Offers are summed in the tasks that read them, so a search with very many of them is no hot key.
 
     A search's matches lie in the partition of the batch that first matched it. A batch therefore adds a partition
@@ -52,44 +48,43 @@ class ContinuousMatches(runner.StreamJob):
 
     def start(self, requests: DataFrame, responses: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of requests and a stream of responses."""
-        search = "request_id", F.unix_date(shopping.shop_dt()).alias("day")
-        searches = requests.select(*search, *MARKET, F.expr("0L AS offers"), F.expr("0L AS cents"))
-        offer = "carrier_cd", F.expr("1L AS offers"), F.expr("bigint(fare * 100) AS cents")
-        both = searches.unionByName(shopping.priced_offers(responses).select(*search, *offer), allowMissingColumns=True)
-        by_search = both.mapInArrow(_sum_offers, _INPUT_SCHEMA).groupBy("request_id", "day")
-        changed = by_search.applyInPandasWithState(
-            _match, _OUTPUT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-        )
-        typed = {"shop_dt": F.date_from_unix_date("day"), "lowest_fare": F.expr("CAST(cents * 0.01 AS decimal(18,2))")}
-        return runner.start(changed.withColumns(typed), self.apply_batch, self.root, mode="update", every=every)
+        search = "request_id", shopping.shop_dt()
+        offer = "carrier_cd", F.expr("1L AS offers"), F.col("fare").cast("decimal(18,2)")
+        offers = shopping.priced_offers(responses).select(*search, *offer)
+        both = requests.select(*search, *MARKET).unionByName(offers, allowMissingColumns=True)
+        changed = _changed_searches(both.mapInArrow(_sum_offers, _INPUT_SCHEMA))
+        with runner.state_on_disk(changed.sparkSession):
+            return runner.start(changed, self.apply_batch, self.root, mode="update", every=every)
+
+    def _store(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
+        search = *SEARCH, *MARKET, "matched_at"
+        by_carrier = rows.select(*search, F.inline("subtotals")).groupBy(*search, "carrier_cd")
+        return scratch.keep(by_carrier.agg(F.sum("offers").alias("offers"), F.min("fare").alias("lowest_fare")))
 
     def _apply(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
         self.table.upserted(rows, [*SEARCH, "carrier_cd"]).write()
 
 
 def _sum_offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    *key, offers, cents = _INPUT_COLUMNS
+    *key, offers, fare = _INPUT_COLUMNS
     for batch in batches:
-        summed = pa.table(batch).group_by(key, use_threads=False).aggregate([(offers, "sum"), (cents, "min")])
-        yield from summed.select([*key, f"{offers}_sum", f"{cents}_min"]).rename_columns(_INPUT_COLUMNS).to_batches()
-
-
-def _match(search: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a search's new rows into its state. Once its request is there, give the totals that are new or changed."""
-    market, matched_at, carriers, *figures = state.get if state.exists else (None, None, [], [], [])
-    totals, changed = dict(zip(carriers, zip(*figures, strict=True), strict=True)), set()
-    for batch in batches:
-        for _, _, origin, destination, carrier, offers, cents in batch.to_numpy(object, na_value=None).tolist():
-            if carrier is None:
-                market = market or [origin, destination]
-            else:
-                earlier_offers, lowest = totals.get(carrier, (0, cents))
-                totals[carrier] = earlier_offers + offers, min(lowest, cents)
-                changed.add(carrier)
-    if market and totals and matched_at is None:
-        # A batch that is delivered again has the same time.
-        matched_at, changed = state.getCurrentProcessingTimeMs(), set(totals)
-    state.update((market, matched_at, list(totals), *([pair[place] for pair in totals.values()] for place in (0, 1))))
-    if market and changed:
-        rows = [(*search, *market, carrier, *totals[carrier], matched_at) for carrier in changed]
-        yield pd.DataFrame(rows, columns=_OUTPUT_COLUMNS)
+        summed = pa.table(batch).group_by(key, use_threads=False).aggregate([(offers, "sum"), (fare, "min")])
+        yield from summed.select([*key, f"{offers}_sum", f"{fare}_min"]).rename_columns(_INPUT_COLUMNS).to_batches()
+
+
+def _changed_searches(rows: DataFrame) -> DataFrame:
+    """The searches that a batch matches, or gives further offers after their match, with all their ``subtotals``."""
+    # In a stream this is the time of the batch, and one that is delivered again has the same time.
+    now, is_request = F.unix_millis(F.current_timestamp()), F.isnull("carrier_cd")
+    by_search = rows.withColumn("seen_at", now).groupBy(*SEARCH)
+    searches = by_search.agg(
+        F.first(F.when(is_request, F.struct(*MARKET)), ignorenulls=True).alias("market"),
+        F.min(F.when(is_request, F.col("seen_at"))).alias("requested_at"),
+        F.min(F.when(~is_request, F.col("seen_at"))).alias("first_offer_at"),
+        F.max(F.when(~is_request, F.col("seen_at"))).alias("last_offer_at"),
+        F.collect_list(F.when(~is_request, F.struct("carrier_cd", "offers", "fare"))).alias("subtotals"),
+    )
+    is_matched = F.isnotnull("requested_at") & F.isnotnull("first_offer_at")
+    changed = searches.where(is_matched & (F.greatest("requested_at", "last_offer_at") >= now))
+    matched_at = F.greatest("requested_at", "first_offer_at").alias("matched_at")
+    return changed.select(*SEARCH, "market.*", matched_at, "subtotals")

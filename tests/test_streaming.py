@@ -15,6 +15,7 @@ from feedworks.operators.optin import master_of
 from feedworks.plans.event_load import EventInputs
 from feedworks.queries import RUN_DATE
 from feedworks.queries.definitions import sql_definition
+from feedworks.session import STATE_ON_DISK
 from feedworks.sources.feeds import EVENTS, LABELS, TableFeeds
 from feedworks.sources.tables import read_table, staged_members, stream_table
 from feedworks.streaming import runner
@@ -27,6 +28,7 @@ from tests.stories import DAYS, apply_one_by_one, story_snapshot
 from tests.support import (
     assert_matches_sql,
     bag,
+    data_files,
     event,
     frame,
     manifest,
@@ -273,3 +275,26 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path):
     stream = runner.replay(spark.range(0, 100, numPartitions=1), str(tmp_path / "files"))
     runner.start(stream, lambda rows, _: sizes.append(rows.count()), str(tmp_path)).awaitTermination()
     assert sorted(sizes) == [32, 34, 34]
+
+
+def test_searches_are_matched_by_an_aggregation_with_its_state_on_disk(spark, warehouse, tmp_path):
+    plain = spark.newSession()
+    for name in STATE_ON_DISK:
+        plain.conf.unset(name)
+    job, search = ContinuousMatches(plain, warehouse), {"request_id": 1, "shop_dttm": march(1)}
+    request, operators, files = search | {"origin": "AAA"}, set(), []
+    batches = [([], [("XX", 5), ("YY", 7)]), ([request], [("XX", 3), ("XX", 3)]), ([request], [])]
+    for number, (requests, fares) in enumerate(batches):
+        offers = [search | {"carrier_cd": carrier, "fare": Decimal(fare)} for carrier, fare in fares]
+        write_rows(tmp_path / "shop_requests.parquet" / f"{number}", "shop_requests", requests)
+        write_rows(tmp_path / "shop_responses.parquet" / f"{number}", "shop_responses", offers)
+        query = job.start(*(stream_table(plain, str(tmp_path), name) for name in ("shop_requests", "shop_responses")))
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        operators.add((state.operatorName, "rocksdbGetCount" in state.customMetrics))
+        files.append(data_files(job.table.path))
+    assert operators == {("stateStoreSave", True)}
+    assert [plain.conf.get(name, None) for name in STATE_ON_DISK] == [None, None]
+    assert not files[0] and files[1] == files[2]
+    matches = bag(job.table.read(), "carrier_cd", "origin", "destination", "offers", "lowest_fare")
+    assert matches == bag([("XX", "AAA", None, 3, Decimal(3)), ("YY", "AAA", None, 1, Decimal(7))])
