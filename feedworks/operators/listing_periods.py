@@ -1,11 +1,15 @@
-"""The vendor list of several days at once, and the periods for which each vendor was on it."""
+"""The vendor list of several days at once, and the periods for which each vendor was on it.
+
+A set of days is held as the bits of one number, so a vendor that stays listed is one row and not one per day.
+Bit 1 is the first of the days, and bit 0 stands for the time before it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.operators import optin
@@ -14,51 +18,92 @@ from feedworks.operators.optin import AGENCY, LIST_KEY, RULE_ID, TARGET, VENDOR
 PERIOD_SCHEMA = """
     customer_id bigint, agency_cd string, vendor_type_cd string, vendor_cd string, from_dt date, to_dt date,
     file_id bigint, line_id bigint, first_sent_dt date"""
+# With the time before them and the day after them, so many days fill the bits of a positive bigint.
+MAX_DAYS = 61
+# The agency leads because it makes the sort's prefix comparison decisive more often.
+_SORT_KEY = ("agency_cd", "customer_id", *VENDOR)
 
 
-def daily_lists(rule_log: DataFrame, load_days: DataFrame, masters: DataFrame) -> DataFrame:
-    """The ``optin.current_list`` of each ``snapshot_dt`` of ``masters``.
+def daily_lists(rule_log: DataFrame, load_days: DataFrame, masters: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The rows of the ``optin.current_list`` of each of the ``days`` of ``masters``, once, with their ``listed_days``.
 
     The files in ``load_days`` count from their ``load_dt`` on, and all others throughout.
     """
-    rules = optin.active_rules(rule_log).join(load_days, "file_id", "left")
-    leaders = optin.last_rule(rules, (*TARGET, *VENDOR, "load_dt"))
-    by_target = optin.coverage(masters, keep=["snapshot_dt"]).groupBy(*TARGET, "agency_cd")
-    covered = by_target.agg(F.sort_array(F.collect_list("snapshot_dt")).alias("days"))
-    matches = optin.match_rules(leaders, covered).withColumn("snapshot_dt", F.explode("days"))
-    decisions = optin.last_rule(matches.where("load_dt IS NULL OR load_dt <= snapshot_dt"), (*LIST_KEY, "snapshot_dt"))
-    return decisions.where(F.col("action_cd") == optin.ADD).drop("action_cd")
+    if len(days) > MAX_DAYS:
+        raise ValueError(f"At most {MAX_DAYS} days can be listed at once.")
+    days_before = F.size(F.filter(F.lit(list(days)), lambda day: day < F.col("load_dt")))
+    loads = load_days.select("file_id", (-_bit(days_before + 1)).alias("valid_days"))
+    rules = optin.active_rules(rule_log).join(loads, "file_id", "left").fillna(-1, "valid_days")
+    leaders = optin.last_rule(rules, (*TARGET, *VENDOR, "valid_days"))
+    places = masters.groupBy(*optin.PLACE).agg(F.bit_or(_day_bit(F.col("snapshot_dt"), days)).alias("covered_days"))
+    by_target = optin.coverage(places, keep=["covered_days"]).groupBy(*TARGET, "agency_cd")
+    matches = optin.match_rules(leaders, by_target.agg(F.bit_or("covered_days").alias("covered_days")))
+    reaching = matches.selectExpr(*LIST_KEY, *RULE_ID, "action_cd", "valid_days & covered_days AS days")
+    last_first = Window.partitionBy(*_SORT_KEY).orderBy(*map(F.desc, (*RULE_ID, "action_cd")))
+    overridden = F.coalesce(F.bit_or("days").over(last_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    decisions = reaching.withColumn("listed_days", _without(F.col("days"), overridden))
+    added = decisions.where((F.col("action_cd") == optin.ADD) & (F.col("listed_days") != 0))
+    return added.select(*LIST_KEY, *RULE_ID, "listed_days")
 
 
-def daily_offenders(lists: DataFrame, limit: int) -> DataFrame:
+def daily_offenders(lists: DataFrame, days: Sequence[date], limit: int) -> DataFrame:
     """The agencies that have more than ``limit`` vendors on a day of the ``daily_lists``, with their count."""
-    counts = lists.groupBy(*AGENCY, "snapshot_dt").agg(F.count("*").alias("vendor_count"))
+    alike = lists.groupBy(*AGENCY, "listed_days").count().withColumn("snapshot_dt", F.explode(F.lit(list(days))))
+    listed = alike.where(is_listed_on(F.col("snapshot_dt"), days))
+    counts = listed.groupBy(*AGENCY, "snapshot_dt").agg(F.sum("count").alias("vendor_count"))
     return counts.where(F.col("vendor_count") > limit)
 
 
 def sending_days(offenders: DataFrame, days: Sequence[date]) -> DataFrame:
-    """For each customer among the ``daily_offenders``, the ``open_days`` on which it is not blocked."""
+    """For each customer among the ``daily_offenders``, its ``blocked_days``, and the dates of its ``open_days``."""
     open_days = F.array_except(F.lit(list(days)), F.collect_set("snapshot_dt"))
-    return offenders.groupBy("customer_id").agg(open_days.alias("open_days"))
+    blocked_days = F.bit_or(_day_bit(F.col("snapshot_dt"), days))
+    return offenders.groupBy("customer_id").agg(open_days.alias("open_days"), blocked_days.alias("blocked_days"))
 
 
 def continue_periods(open_periods: DataFrame, lists: DataFrame, days: Sequence[date]) -> DataFrame:
     """One row per unbroken series of ``days`` on which a vendor is listed, going on from the ``open_periods``.
 
-    Each row of ``lists`` says whether it ``is_sent`` on its day. ``to_dt`` is the first day after a series.
+    Each row of ``lists`` has its customer's ``blocked_days``, if any. ``to_dt`` is the first day after a series.
     """
-    sightings = lists.select(
+    sightings = lists.select(*LIST_KEY, *RULE_ID, "listed_days", "blocked_days").unionByName(
+        open_periods.drop("to_dt").withColumn("listed_days", F.lit(1)), allowMissingColumns=True
+    )
+    vendor = Window.partitionBy(*_SORT_KEY)
+    totals = {"all_days": F.bit_or("listed_days").over(vendor), "blocked_days": F.max("blocked_days").over(vendor)}
+    every_day = F.lit([1 << turn for turn in range(len(days) + 1)]).cast("array<bigint>")
+    listed, start = F.col("all_days"), F.col("start")
+    starts = _without(F.col("listed_days"), F.shiftleft(listed, 1))
+    periods = sightings.withColumns(totals).withColumn("start", F.explode(every_day))
+    # Adding the first day of a series carries through all its days, into the day after it.
+    series, day_after = _without(listed, listed + start), _without(listed + start, listed)
+    sent_days = _without(series, F.coalesce("blocked_days", F.lit(0)).bitwiseOR(1))
+    return periods.where(starts.bitwiseAND(start) != 0).select(
         *LIST_KEY,
+        F.coalesce("from_dt", _first_date(start, days)).alias("from_dt"),
+        _first_date(day_after, days).alias("to_dt"),
         *RULE_ID,
-        F.array_position(F.lit(list(days)), F.col("snapshot_dt")).cast("int").alias("turn"),
-        F.col("snapshot_dt").alias("from_dt"),
-        F.when(F.col("is_sent"), F.col("snapshot_dt")).alias("first_sent_dt"),
-    ).unionByName(open_periods.drop("to_dt").withColumn("turn", F.lit(0)))
-    series = F.col("turn") - F.row_number().over(Window.partitionBy(*LIST_KEY).orderBy("turn"))
-    periods = sightings.withColumn("series", series).groupBy(*LIST_KEY, "series")
-    return periods.agg(
-        F.min("from_dt").alias("from_dt"),
-        F.get(F.lit(list(days)), F.max("turn")).alias("to_dt"),
-        *(F.min_by(name, "turn").alias(name) for name in RULE_ID),
-        F.min("first_sent_dt").alias("first_sent_dt"),
-    ).drop("series")
+        F.coalesce("first_sent_dt", _first_date(sent_days, days)).alias("first_sent_dt"),
+    )
+
+
+def is_listed_on(day: Column, days: Sequence[date]) -> Column:
+    """True for the rows of the ``daily_lists`` that make up the list of one of the ``days``."""
+    return F.col("listed_days").bitwiseAND(_day_bit(day, days)) != 0
+
+
+def _day_bit(day: Column, days: Sequence[date]) -> Column:
+    return _bit(F.array_position(F.lit(list(days)), day))
+
+
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.cast("int"))
+
+
+def _without(bits: Column, others: Column) -> Column:
+    return bits.bitwiseAND(F.bitwise_not(others))
+
+
+def _first_date(bits: Column, days: Sequence[date]) -> Column:
+    """The date of the lowest bit; null if there is none, or it is not one of the ``days``."""
+    return F.get(F.lit(list(days)), F.bit_count(_without(bits - 1, bits)) - 1)

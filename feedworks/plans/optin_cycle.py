@@ -78,9 +78,9 @@ def _run_days(
         return jobs.apply_to_state(moves, intake.rules, earlier_rules, last_master, store, run, scratch)
 
     state, lists = run_together(
-        store.spark, final_state, lambda: scratch.keep(listing_periods.daily_lists(rule_log, load_days, masters))
+        store.spark, final_state, lambda: scratch.keep(listing_periods.daily_lists(rule_log, load_days, masters, days))
     )
-    offenders = scratch.keep(listing_periods.daily_offenders(lists, settings.vendor_limit))
+    offenders = scratch.keep(listing_periods.daily_offenders(lists, days, settings.vendor_limit))
     over_limit = jobs.limit_findings(offenders.withColumnRenamed("snapshot_dt", "run_dt"), settings)
 
     # A rule is expanded with the master of its own day, so only later masters move it.
@@ -115,13 +115,12 @@ def _sent(
 ) -> list[Change]:
     """The listing periods, and each customer's extract of the last day on which it was not blocked."""
     blocked = broadcast_if_small(listing_periods.sending_days(offenders, days))
-    open_days = F.coalesce("open_days", F.lit(days))
-    flagged = lists.join(blocked, "customer_id", "left").withColumns(
-        {"is_sent": F.array_contains(open_days, F.col("snapshot_dt")), "last_sent_dt": F.array_max(open_days)}
-    )
+    flagged = lists.join(blocked, "customer_id", "left")
+    last_sent_dt = F.array_max(F.coalesce("open_days", F.lit(days)))
     periods = listing_periods.continue_periods(_open_periods(store, stretch), flagged, days)
     closed_by = F.when(F.isnull("to_dt"), "none").otherwise(stretch)
-    extract = optin.vendor_extract(flagged.where("snapshot_dt = last_sent_dt"), settings.vendor_limit)
+    last_sent = flagged.where(listing_periods.is_listed_on(last_sent_dt, days))
+    extract = optin.vendor_extract(last_sent, settings.vendor_limit)
     held = store.extract.read().join(blocked.where("size(open_days) = 0"), "customer_id", "left_semi")
     return [
         Change(store.periods, periods.withColumn("closed_by", closed_by), [*_OPEN_PERIODS, (stretch,)]),
