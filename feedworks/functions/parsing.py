@@ -16,6 +16,8 @@ from feedworks.functions.text import matches
 _YEAR = "(?!0000)[0-9]{4}"
 _DATE = _YEAR + "-[0-9]{2}-[0-9]{2}"
 _TIME = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_LEAP_YEAR = "[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:0[48]|[2468][048]|[13579][26])00"
+_DAY_OF_EVERY_YEAR = "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
 
 
 def parse_bigint(text: Column) -> Column:
@@ -43,9 +45,14 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(matches(text, f"{_DATE} {_TIME}"), text.try_cast("timestamp_ntz"))
 
 
+def is_compact_date(text: Column) -> Column:
+    """True for a date that exists, written ``yyyyMMdd``. A cast would tell by a costly exception, row by row."""
+    return matches(text, f"{_YEAR}(?:{_DAY_OF_EVERY_YEAR})|(?:{_LEAP_YEAR})0229")
+
+
 def parse_compact_date(text: Column) -> Column:
     """A date that exists, written ``yyyyMMdd``."""
-    return F.when(matches(text, _YEAR + "[0-9]{4}"), _with_dashes(text).try_cast("date"))
+    return F.when(is_compact_date(text), _with_dashes(text).try_cast("date"))
 
 
 def parse_compact_timestamp(text: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.functions.parsing import parse_compact_date
+from feedworks.functions.parsing import is_compact_date
 from feedworks.functions.times import epoch_date
 from feedworks.operators.facts import CITY_COLUMNS, TRAVEL_DATE_KEY, UNMAPPED_ACTION, is_held_back
 from feedworks.operators.joins import broadcast_if_small
@@ -48,7 +48,7 @@ def faulty_events(events: DataFrame, placements: DataFrame) -> DataFrame:
 
 def faulty_labels(labels: DataFrame) -> DataFrame:
     """The labels that lack a required value or hold an impossible travel date, as in ``faulty_events``."""
-    is_bad_date = (F.col("key") == TRAVEL_DATE_KEY) & parse_compact_date(F.col("value")).isNull()
+    is_bad_date = (F.col("key") == TRAVEL_DATE_KEY) & ~is_compact_date(F.col("value"))
     fault = F.when(LABELS.missing_column().isNotNull(), INCOMPLETE).when(is_bad_date, BAD_TRAVEL_DATE)
     checked = labels.withColumns({"fault": fault, "missing_column": LABELS.missing_column()})
     return checked.where(F.col("fault").isNotNull())

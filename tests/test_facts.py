@@ -66,3 +66,23 @@ def test_reconciliation_uses_the_last_load_and_calendar_days(spark):
         [(0, 2, True, "WARNING"), (1, 0, True, "WARNING"), (7, 0, False, "WARNING")]
     )
     assert bag(report.where("report_dt = '2024-03-07'"), "status") == bag([("SUCCESS",)] * 3)
+
+
+def test_impossible_travel_dates_are_found_without_casting_every_date(spark, capsys):
+    def real_date(parts):
+        try:
+            return date(*parts)
+        except ValueError:
+            return None
+
+    years = [*range(0, 10_000, 100), *range(1901, 2000), 1, 4, 9999]
+    tried = [(year, month, day) for year in (0, 2023, 2024) for month in range(14) for day in range(33)]
+    tried += [(year, 2, day) for year in years for day in (28, 29, 30)]
+    dates = {"{:04d}{:02d}{:02d}".format(*parts): real_date(parts) for parts in tried}
+    dates |= dict.fromkeys(["", "2024031", "202403011", "20240301\n", "2024-03-01"])
+    labels = frame(spark, "auction_labels", [label(number, march(1), "pdt", text) for number, text in enumerate(dates)])
+    faulty = quality.faulty_labels(labels)
+    assert bag(faulty, "value", "fault") == bag((text, "bad_travel_date") for text in dates if not dates[text])
+    assert bag(facts.pivot_labels(labels), "auction_id_64", "segment_start_dt") == bag(enumerate(dates.values()))
+    faulty.explain("extended")
+    assert "try_cast" not in capsys.readouterr().out
