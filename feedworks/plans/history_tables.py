@@ -122,7 +122,8 @@ class HistoryTables:
         def change(dimension: Dimension) -> Change:
             partitions, stored_columns = touched[dimension.name], [*history.VERSION_COLUMNS, *_PLACE]
             own = prior.where(_place_name().isin([f"{bucket}/{closed_by}" for bucket, closed_by in partitions]))
-            kept = dimension.to_named(own, stored_columns).join(restarting, restarting.columns, "left_anti")
+            # A join takes memory for each partition that it is given, so a writer's partitions are merged first.
+            kept = _without(dimension.to_named(own, stored_columns).coalesce(writers), restarting, restarting.columns)
             if any(closed_by != _NOT_CLOSED for _, closed_by in partitions) and undone is not None:
                 taken_back = dimension.to_named(undone, stored_columns)
                 kept = kept.where(_is_open_row()).union(_without(kept.where(~_is_open_row()), taken_back, kept.columns))
@@ -201,4 +202,6 @@ def _is_open_row() -> Column:
 def _without(rows: DataFrame, others: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The ``rows`` that equal none of ``others`` in all ``columns``. Structs compare nulls as equal."""
     content = F.expr(f"struct({', '.join(columns)})")
-    return rows.join(others.select(content.alias("other")), content == F.col("other"), "left_anti")
+    # Spark would move an anti join to before a merge of partitions.
+    matched = rows.join(others.select(content.alias("other")), content == F.col("other"), "left")
+    return matched.where(F.isnull("other")).drop("other")
