@@ -169,7 +169,8 @@ class HistoryTables:
             layout = Buckets(history.SIGHTING_KEY, earlier_copy.first().key_buckets)
         else:
             layout = Buckets.sized(self.spark, history.SIGHTING_KEY, size)
-        copy = rows.unionByName(markers, allowMissingColumns=True)
+        # Each task writes a file per bucket, and every later step opens them all.
+        copy = rows.unionByName(markers, allowMissingColumns=True).coalesce(layout.number)
         copy = copy.withColumns({"key_buckets": F.lit(layout.number), "run": F.lit(run)})
         layout.write(copy, self._prior.path, partition_by=["run"], append=is_retry)
         versions = layout.read(self.spark, self._prior.folder((run,)), self._prior.schema)

@@ -13,7 +13,7 @@ from feedworks.operators.snapshots import identify_bundles
 from feedworks.sinks.tables import write_together
 from feedworks.streaming import dimensions
 from tests.stories import DAYS, story_snapshot
-from tests.support import members_frame, snapshot_name
+from tests.support import data_files, members_frame, snapshot_name
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +40,8 @@ def test_a_writer_merges_its_stored_partitions_before_it_joins_them(replayed):
     _, plans = replayed
     steps = re.findall(r"Join |Coalesce |FileScan ", plans["campaign"])
     assert steps[: steps.index("FileScan ")][-2:] == ["Join ", "Coalesce "]
+
+
+def test_the_working_copy_is_written_by_no_more_tasks_than_it_has_buckets(replayed):
+    folder, _ = replayed
+    assert 0 < len(data_files(folder / "history" / "prior_versions")) <= 2 * 2
