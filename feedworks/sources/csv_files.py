@@ -74,7 +74,7 @@ def record_stretches(files: DataFrame, range_bytes: int) -> DataFrame:
 
 
 def _dealt_out(ranges: DataFrame) -> DataFrame:
-    return ranges.repartition(shuffle_width(ranges.sparkSession), "location", "start")
+    return ranges.repartition(shuffle_width(ranges.sparkSession))
 
 
 def _malformed(fault: str, place: Column) -> Column:
