@@ -106,10 +106,10 @@ def stopped_inside(table: Table) -> Iterator[None]:
     """Make the block's job fail inside its overwrite of ``table``: the old rows are gone, and the new are not there."""
     replace = Table.replace
 
-    def empty_and_stop(target: Table, rows: DataFrame, *placement: object) -> None:
+    def empty_and_stop(target: Table, rows: DataFrame, *placement: object, **named: object) -> None:
         if target.path != table.path:
-            return replace(target, rows, *placement)
-        replace(target, rows.limit(0), *placement)
+            return replace(target, rows, *placement, **named)
+        replace(target, rows.limit(0), *placement, **named)
         raise InterruptedError("stopped for the test")
 
     with mock.patch.object(Table, "replace", empty_and_stop), pytest.raises(Exception, match="stopped for"):
