@@ -93,15 +93,18 @@ def label_auctions(
     An event meets every label row of its auction, so labels on two dates double it, unless
     ``same_day`` limits it to those of its own date. ``within`` names further columns that both feeds
     have and must agree on. Both feeds are reduced before they are joined. A replayed auction id
-    can still have many tags and campaigns, so it is salted.
+    can still have many tags and campaigns, so it is salted. Without such an id, one shuffle of the
+    events serves both their sums and the join.
     """
     pivoted = pivot_labels(labels, within)
-    match = ["auction_id_64", *within]
+    match, hot = ["auction_id_64", *within], is_hot(events, "auction_id_64")
     if same_day:
         pivoted = pivoted.withColumnRenamed("label_dt", "transaction_dt")
         match.append("transaction_dt")
+    elif hot is None:
+        events = events.repartition(*match)
     slots = placements.withColumnsRenamed(_PLACEMENT_COLUMNS)
-    labelled = salted_join(auction_totals(events, within), pivoted, match, is_hot(events, "auction_id_64"))
+    labelled = salted_join(auction_totals(events, within), pivoted, match, hot)
     return labelled.join(slots, "tag_id")
 
 

@@ -96,9 +96,18 @@ def overlong_cities(fact: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_keys(fact: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per date: its rows and impressions, the values of ``key`` that repeat, and all rows that have one."""
-    groups = fact.groupBy(*key).agg(F.count("*").alias("copies"), F.sum("impressions").alias("impressions"))
+def duplicate_keys(fact: DataFrame, key: Sequence[str], *, hashes_first: bool = False) -> DataFrame:
+    """Per date: its rows and impressions, the values of ``key`` that repeat, and all rows that have one.
+
+    With ``hashes_first``, the keys themselves are shuffled only if one of their hashes repeats. The result is the
+    same. That suits stored rows in which repeats are not expected.
+    """
+    # Spark's hash skips nulls, so it is told where they are.
+    key_hash = F.xxhash64(*key, *map(F.isnull, key))
+    if hashes_first and fact.groupBy(key_hash).count().where("count > 1").count() == 0:
+        groups = fact.withColumn("copies", F.lit(1))
+    else:
+        groups = fact.groupBy(*key).agg(F.count("*").alias("copies"), F.sum("impressions").alias("impressions"))
     repeats = F.col("copies") > 1
     return groups.groupBy("transaction_dt").agg(
         F.sum("copies").alias("fact_rows"),

@@ -24,7 +24,7 @@ from feedworks.operators.joins import fits_broadcast, upsert
 from feedworks.operators.ordering import distinct_days
 from feedworks.plans import event_findings
 from feedworks.scratch import Scratch
-from feedworks.session import run_together
+from feedworks.session import run_together, shuffle_width
 from feedworks.sinks.tables import DayTable, FindingsLog, Log, Partition, RunLedger, Table
 from feedworks.sources.feeds import EVENTS, LABELS, FeedSource, TableFeeds
 from feedworks.sources.lookups import read_lookup
@@ -195,7 +195,9 @@ class FactStore:
                 .join(archived.select("transaction_dt").distinct(), "transaction_dt", "left_anti")
                 .select(*facts.FACT_COLUMNS, F.col("load_dt").alias("original_load_dt"), load.load_ts.alias("load_ts"))
             )
-            self.archive.replace(displaced.withColumn("load_name", F.lit(load.name)), partitions=[])
+            # The rows lie by day already, so they need no shuffle.
+            named = displaced.withColumn("load_name", F.lit(load.name))
+            self.archive.replace(named, partitions=[], tasks=shuffle_width(self.spark))
         load_dt = F.col("load_dt") if "load_dt" in rows.columns else F.lit(load.run_date)
         self.fact.replace_days(rows.withColumns({"load_dt": load_dt, "load_name": F.lit(load.name)}), days)
 
@@ -264,7 +266,7 @@ def rebuild_days(
     inputs = inputs.with_additions(store)
     with Scratch(store.spark) as scratch:
         staged = _stage(inputs, files, store, load, scratch)
-        day_totals = quality.duplicate_keys(staged, facts.FACT_GRAIN)
+        day_totals = quality.duplicate_keys(staged, facts.FACT_GRAIN, hashes_first=True)
         if empty_unusable:
             stored_days = values_frame(store.spark, set(days) & set(store.fact.days()), "transaction_dt", "date")
             day_totals = day_totals.join(stored_days, "transaction_dt", "full").fillna(0)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from itertools import groupby
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,10 +100,14 @@ class AvroFeeds:
     def read(self, feed: Feed, files: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         """Open only the named files, and each only once: a load scans a feed several times, which Parquet makes cheap.
 
-        Their paths are fetched, because Spark plans a scan from paths.
+        Their paths are fetched, because Spark plans a scan from paths. The copy names a row's file by a number,
+        as a path takes longer to write than the rest of the row.
         """
-        paths = [f"{self.root}/{row.file_path}" for row in files.select("file_path").distinct().collect()]
+        paths = [row.file_path for row in files.select("file_path").distinct().collect()]
         if not paths:
             return empty_frame(self.spark, feed.schema)
-        rows = read_avro(self.spark, paths, feed.schema).withColumn("file_path", source_file(self.spark, self.root))
-        return (scratch or Scratch(self.spark)).keep(rows)
+        numbers = F.broadcast(self.spark.createDataFrame(pa.table({"file_no": range(len(paths)), "file_path": paths})))
+        rows = read_avro(self.spark, [f"{self.root}/{path}" for path in paths], feed.schema)
+        numbered = rows.withColumn("file_path", source_file(self.spark, self.root)).join(numbers, "file_path", "left")
+        copy = (scratch or Scratch(self.spark)).keep(numbered.drop("file_path"))
+        return copy.join(numbers, "file_no").select(rows.columns)

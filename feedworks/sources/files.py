@@ -131,9 +131,11 @@ def read_avro(spark: SparkSession, paths: Sequence[str], schema: str | None = No
 
 def source_file(spark: SparkSession, root: str) -> Column:
     """For rows read from files under ``root``, the path of their file relative to it."""
-    # The path is escaped as in a URI, where a plus sign does not stand for a blank.
-    escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    return F.substr(F.url_decode(escaped), F.lit(len(_folder_uri(spark, root)) + 1))
+    # The path is escaped as in a URI, where a plus sign does not stand for a blank. Decoding it takes longer
+    # than reading a row, and so does counting its characters instead of its bytes.
+    uri = F.col("_metadata.file_path")
+    path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+    return F.substr(path.cast("binary"), F.lit(len(_folder_uri(spark, root).encode()) + 1)).cast("string")
 
 
 def _share_listing_tasks(spark: SparkSession) -> None:

@@ -6,7 +6,7 @@ import pytest
 
 from feedworks.operators import audit, facts, quality
 from feedworks.operators.joins import HOT_ROWS
-from tests.support import bag, event, frame, label, march
+from tests.support import bag, configured, event, frame, label, march
 
 PLACEMENTS = [(1, "site", "home", "top"), (2, "site", "cart", "top"), (3, "site", None, "top")]
 
@@ -86,3 +86,26 @@ def test_impossible_travel_dates_are_found_without_casting_every_date(spark, cap
     assert bag(facts.pivot_labels(labels), "auction_id_64", "segment_start_dt") == bag(enumerate(dates.values()))
     faulty.explain("extended")
     assert "try_cast" not in capsys.readouterr().out
+
+
+def test_events_without_a_hot_auction_are_shuffled_once(spark, capsys):
+    events = frame(spark, "ad_events", [event(1, march(1)), event(1, march(1)), event(2, march(1))])
+    labels = frame(spark, "auction_labels", [label(1, march(1), "pcc", "a")])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        labelled = facts.label_auctions(events, labels, frame(spark, "placements", PLACEMENTS))
+        labelled.explain()
+        assert bag(labelled, "auction_id_64", "pcc", "impressions") == bag([(1, "a", 2), (2, None, 1)])
+    # The other two shuffles are those of the labels.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(auction_id_64") == 3
+
+
+@pytest.mark.parametrize(("copies", "expected"), [(1, (2, 8, 0, 0)), (3, (4, 18, 1, 3))])
+def test_whole_keys_are_shuffled_only_if_a_hash_repeats(spark, capsys, copies, expected):
+    day, key = date(2024, 3, 1), ["transaction_dt", "pcc", "host_cd"]
+    rows = [(day, None, "a", 3)] + [(day, "a", None, 5)] * copies
+    fact = frame(spark, "transaction_dt date, pcc string, host_cd string, impressions bigint", rows)
+    counted = quality.duplicate_keys(fact, key, hashes_first=True)
+    counted.explain()
+    assert ("host_cd" in capsys.readouterr().out) == (copies > 1)
+    assert bag(counted) == bag(quality.duplicate_keys(fact, key)) == bag([(day, *expected)])
+    assert counted.dtypes == quality.duplicate_keys(fact, key).dtypes

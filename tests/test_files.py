@@ -56,6 +56,18 @@ def write_avro(rows, path):
     return [str(path)]
 
 
+@pytest.mark.parametrize("root_name", ["landé", "land ing"])
+def test_the_copy_of_a_feed_holds_no_paths_yet_each_row_knows_its_file(spark, tmp_path, scratch, root_name):
+    root, expected = tmp_path / root_name, []
+    for number, folder in enumerate(["plain", "a+é", "a b+c%20é"]):
+        row = label(number, march(1), "pcc", "x")
+        write_avro(frame(spark, "auction_labels", [row] * 2).drop("file_path").coalesce(1), root / folder)
+        expected += [(*row[:-1], str(file.relative_to(root))) for file in data_files(root / folder)] * 2
+    rows = AvroFeeds(spark, str(root)).read(LABELS, frame(spark, "auction_labels", expected), scratch)
+    assert bag(rows) == bag(expected)
+    assert "file_path" not in spark.read.parquet(*rows.inputFiles()).columns
+
+
 def test_staging_quarantines_rows_that_lack_a_required_value(spark, tmp_path, warehouse):
     events = frame(spark, "ad_events", [event(2**63 - 1, march(1)), event(2, march(1), tag_id=None)])
     labels = frame(spark, "auction_labels", [label(3, march(1), "pcc", ""), label(4, march(1), "pcc", None, "g")])
