@@ -26,7 +26,7 @@ from feedworks.operators.listing_periods import PERIOD_SCHEMA
 from feedworks.operators.rule_files import FILE
 from feedworks.plans.applied_details import AGENCY_BUCKETS, AppliedDetails
 from feedworks.scratch import Scratch
-from feedworks.session import run_together
+from feedworks.session import run_together, shuffle_width
 from feedworks.sinks.tables import Change, DayTable, FindingsLog, Log, RunLedger, Table, write_together
 from feedworks.sources import archives
 from feedworks.sources.delimited import BAD_MEMBER_LINE_SCHEMA
@@ -429,7 +429,9 @@ def publish_extract(vendor_list: DataFrame, store: OptinStore, *, enabled: bool
 
 def record_moves(moves: DataFrame, days: Collection[date], store: OptinStore) -> None:
     """Add ``moves``, each with its ``refresh_dt`` among ``days``, to the refresh history, unless it has them."""
-    store.refresh_history.replace_days(store.refresh_history.read_days(days).unionByName(moves).distinct())
+    rows = store.refresh_history.read_days(days).unionByName(moves).distinct()
+    # The rows of a single day need not be gathered by day.
+    store.refresh_history.replace(rows, partitions=[], tasks=shuffle_width(store.spark) if len(days) == 1 else None)
 
 
 def purge_refresh_history(history: DayTable, run_date: date, settings: OptinSettings) -> None:

@@ -34,6 +34,7 @@ ZIP_FIELDS = ("flag_bits", "compress_type", "compress_size", "file_size", "CRC")
 
 _BATCH_BYTES = 4 << 20
 _ROW_OVERHEAD_BYTES = 200
+_SMALL_MEMBER_BYTES = 64 << 10
 # What the standard library raises for damaged, encrypted or unsupported archives.
 _DAMAGE = (
     tarfile.TarError,
@@ -77,7 +78,7 @@ def tar_pieces(cut: Cutter, archive: dict) -> Iterator[dict]:
         container = tarfile.TarFile(fileobj=stream, tarinfo=_StrictHeader, encoding="utf-8", errors="replace")
         for entry in filter(tarfile.TarInfo.isreg, container):
             names.append(entry.name)
-            yield from _pieces(cut, container.extractfile(entry), entry.name, len(names))
+            yield from _pieces(cut, _tar_member(container, entry), entry.name, len(names))
         while stream.read(io.DEFAULT_BUFFER_SIZE):
             pass
     yield from _replaced_members(names)
@@ -156,6 +157,16 @@ class _StrictHeader(tarfile.TarInfo):
             raise tarfile.ReadError("damaged member header") from damage
 
 
+def _tar_member(container: tarfile.TarFile, entry: tarfile.TarInfo) -> BinaryIO:
+    """The bytes after the header that was just read. A small member takes less time to read than to open as a file."""
+    if entry.size > _SMALL_MEMBER_BYTES or entry.issparse():
+        return container.extractfile(entry)
+    content = container.fileobj.read(entry.size)
+    if len(content) != entry.size:
+        raise tarfile.ReadError("unexpected end of data")
+    return io.BytesIO(content)
+
+
 def _open(row: dict) -> BinaryIO:
     if row.get("location") is None:
         return io.BytesIO(row["content"])

@@ -6,6 +6,7 @@ import gzip
 import io
 import random
 import re
+import tarfile
 import tracemalloc
 from functools import partial
 from unittest import mock
@@ -133,3 +134,14 @@ def test_sample_archives_agree_with_plain_python(spark, data_dir, query, suffix)
         lines = [re.sub(r"\r?\n", "", line) for line in io.StringIO(content, newline="\n")]
         expected += [(*member, *line) for line in list(enumerate(lines, start=1)) or [(0, None)]]
     assert bag(query(spark, str(data_dir / "sf0.01")).drop("terminated")) == bag(expected)
+
+
+def test_only_large_tar_members_are_opened_as_files_and_a_cut_small_one_is_damage():
+    members = {"empty": "", "small": "a\nb" * 200, "large": "line\n" * 20_000, "last": "z"}
+    packed, cut = pack_tar(members), partial(containers.line_pieces, size=None)
+    opening = tarfile.TarFile.extractfile
+    with mock.patch.object(tarfile.TarFile, "extractfile", autospec=True, side_effect=opening) as opened:
+        assert {row["member"]: row["content"] for row in containers.tar_pieces(cut, {"content": packed})} == members
+    assert [call.args[1].name for call in opened.call_args_list] == ["large"]
+    with pytest.raises(tarfile.ReadError, match="unexpected end of data"):
+        list(containers.tar_pieces(cut, {"content": gzip.compress(gzip.decompress(packed)[:1100])}))

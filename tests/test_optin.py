@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -217,3 +218,13 @@ def test_sample_deliveries_give_the_list_that_sql_builds_from_their_members(spar
     assert_matches_sql(
         optin_load(spark, str(folder)), extended, f"SELECT *, {blocked} FROM ({sql_definition('last_action_wins')})"
     )
+
+
+def test_the_moves_of_one_day_are_recorded_once_and_not_shuffled_by_day(spark, warehouse):
+    store = jobs.OptinStore(spark, warehouse)
+    recorded = [(YESTERDAY, "A"), (TODAY, "B"), (TODAY, "C")]
+    with mock.patch.object(type(spark.range(1)), "hint", side_effect=AssertionError):
+        for day, agency in [*recorded, recorded[1]]:
+            moves = frame(spark, jobs.HISTORY_SCHEMA, [{"refresh_dt": day, "agency_cd": agency}] * 2)
+            jobs.record_moves(moves, [day], store)
+    assert bag(store.refresh_history.read(), "refresh_dt", "agency_cd") == bag(recorded)
