@@ -29,6 +29,8 @@ _PAIR = ("node", "other_node")
 _LONG_CHARS = 2000
 _STRETCH_CHARS = 200
 _PHRASE_WORDS = 5
+# Anchors have so many characters and lie so far apart. A longer piece without one counts as replaced whole.
+_ANCHOR_CHARS, _ANCHOR_STEP, _UNANCHORED_CHARS = 10, 24, 128
 # Among many variants of one line, those that link with each other need not be next to each other.
 _WIDER_REACH = 6
 
@@ -113,8 +115,8 @@ def _lines_of(pairs: DataFrame, lines: DataFrame, work: Workspace) -> DataFrame:
 def _verified(pairs: DataFrame, lines: DataFrame, min_similarity: float, work: Workspace) -> DataFrame:
     """The ``pairs`` whose edit similarity is high enough.
 
-    The words that both lines begin or end with are set aside, which does not change the edit distance. Upper
-    bounds of linear cost then settle most pairs.
+    The words that both lines begin or end with are set aside, which does not change the edit distance. Cheap
+    upper bounds then settle most pairs.
     """
     texts = _lines_of(pairs, lines, work)
     both = pairs.join(texts, "node").join(texts.toDF("other_node", "other_line"), "other_node")
@@ -141,7 +143,8 @@ def _verified(pairs: DataFrame, lines: DataFrame, min_similarity: float, work: W
         .select("*", once(one=F.array_join("words", " "), other=F.array_join("other_words", " ")))
     )
     long_bounds = f"length(one) > {_LONG_CHARS} AND ({_phrase_bound()} <= allowed OR {_stretch_bound()} <= allowed)"
-    is_near = f"{_word_bound()} <= allowed OR {long_bounds} OR levenshtein(one, other, allowed) >= 0"
+    anchored = f"length(one) > {_UNANCHORED_CHARS} AND {_anchor_bound()} <= allowed"
+    is_near = f"{_word_bound()} <= allowed OR {long_bounds} OR {anchored} OR levenshtein(one, other, allowed) >= 0"
     return middles.where(is_near).select(*_PAIR)
 
 
@@ -173,6 +176,27 @@ def _stretch_bound() -> str:
     return _total(f"zip_with({stretches}, (a, b) -> levenshtein(coalesce(a, ''), coalesce(b, '')))")
 
 
+def _anchor_bound() -> str:
+    """The sum of the distances between pieces, with both lines cut where an anchor of one next occurs in the other.
+
+    The cuts follow the shifts that scattered edits make. Wherever they fall, the sum is at least the edit distance.
+    """
+
+    def cost_to(at: str, other_at: str) -> str:
+        size, other_size = f"{at} - cut.at", f"{other_at} - cut.other_at"
+        a, b = f"substr(one, cut.at, {size})", f"substr(other, cut.other_at, {other_size})"
+        longer = f"greatest({size}, {other_size})"
+        return f"cut.cost + if({longer} > {_UNANCHORED_CHARS}, {longer}, if({a} = {b}, 0, levenshtein({a}, {b})))"
+
+    found = f"locate(substr(one, place, {_ANCHOR_CHARS}), other, cut.other_at)"
+    next_cut = f"struct(place AS at, found AS other_at, {cost_to('place', 'found')} AS cost)"
+    return f"""aggregate(
+        sequence(1, length(one) + 1, {_ANCHOR_STEP}),
+        struct(1 AS at, 1 AS other_at, 0 AS cost),
+        (cut, place) -> transform(array({found}), found -> if(found < cut.other_at, cut, {next_cut}))[0],
+        cut -> {cost_to("length(one) + 1", "length(other) + 1")})"""
+
+
 def _without_lines(result: Column) -> dict[str, Column]:
     text = F.col("text").cast("string")
     lines = F.split(text, "\n")

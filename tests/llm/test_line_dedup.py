@@ -12,7 +12,7 @@ import xxhash
 
 from feedworks.llm.corpus import Workspace
 from feedworks.llm.line_candidates import block_masks, block_pairs
-from feedworks.llm.line_dedup import dedup_lines
+from feedworks.llm.line_dedup import _anchor_bound, dedup_lines
 from tests.llm.support import assert_same_rows, documents, edited, id_order, made_up_words, results, smallest_reachable
 from tests.support import frame
 
@@ -138,6 +138,20 @@ def test_a_very_long_line_links_with_a_shifted_copy(spark):
     assert_same_rows(results(dedup_lines(documents(spark, rows)), "doc_id", "removed_lines"), [(1, []), (2, [0])])
 
 
+def test_cuts_at_anchors_settle_shifted_copies_and_never_undercut_the_edit_distance(spark):
+    # The lines and their typos are made up for the test.
+    rng = random.Random(9)
+    lines = [" ".join(made_up_words(rng, length)) for length in range(40, 160, 5)]
+    copies = [(line, with_typos(rng, f"😀 {line[:90]} new {line[90:]}", 0.03)) for line in lines]
+    others = [(line, other) for line in lines for other in (line[99:] + line[:99], line[:50] * 3, line[:24], lines[0])]
+    others += [tuple("".join(rng.choices("aé", k=rng.randrange(200))) for _ in range(2)) for _ in range(100)]
+    others += [("", ""), ("", "a"), ("a" * 48, ""), ("a" * 48, "a" * 300)]
+    pairs = frame(spark, "one string, other string", copies + others + [pair[::-1] for pair in others])
+    bounds = {(one, other): bound for one, other, bound in pairs.selectExpr("*", _anchor_bound()).collect()}
+    assert all(bound >= (edit_distance(*pair) if all(pair) else len("".join(pair))) for pair, bound in bounds.items())
+    assert all(bounds[pair] <= len(pair[0]) // 5 for pair in copies)
+
+
 def test_odd_rows(spark):
     long = " ".join(made_up_words(random.Random(1), 150_000))
     rows = [(1, None), (2, ""), (3, "Hello, world\n\n---\nhello  WORLD!\r\n\n---"), (4, "Hello world")]
