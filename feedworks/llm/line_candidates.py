@@ -131,30 +131,33 @@ def seed_pairs(
             salted = seeded.join(crowded, F.expr("xxhash64(head, rest) = crowded"), "left")
             seeded = salted.withColumn("head", F.expr(f"if(crowded IS NULL, head, hash(crowded, {salt}))"))
         # Equal seeds go by the length of the line, of the text before them or of that after them, head by head.
-        size, at = _size_and_place(F.col("where"))
+        size, at = _halves(F.col("where"))
         alignment = F.when(F.col("head") % 3 == 0, size).when(F.col("head") % 3 == 1, at).otherwise(size - at)
         in_order = Window.partitionBy("head").orderBy("rest", alignment, "node")
         earlier = (
             F.struct(*(F.lag(name, back).over(in_order).alias(f"other_{name}") for name in ("node", "where")))
             for back in range(1, reach + 1)
         )
-        paired = seeded.withColumn("earlier", F.array(*earlier)).select("node", "where", F.inline("earlier"))
-        other_size, other_at = _size_and_place(F.col("other_where"))
+        # Shuffling first keeps the alignment, which follows from the other columns, out of the shuffle.
+        dealt = seeded.select("head", "rest", "where", "node").repartition("head")
+        paired = dealt.withColumn("earlier", F.array(*earlier)).select("node", "where", F.inline("earlier"))
+        other_size, other_at = _halves(F.col("other_where"))
         shift = F.abs(at - other_at) + F.abs(size - at - other_size + other_at)
         allowed = F.greatest(size, other_size) * (1 - min_similarity) + 1
         is_enough = (shift <= allowed * _SMALL_SHIFT) | (F.least(size, other_size) < _TIERS[-1])
-        places = F.when(F.expr("node < other_node"), F.array(at, other_at)).otherwise(F.array(other_at, at))
-        ends = *_ordered_ends(), places[0].alias("at"), places[1].alias("other_at")
-        return paired.where(shift <= allowed).select(*ends, is_enough.alias("is_enough"))
+        # Two places in one number can be aggregated by hashing. A struct would have all matches sorted twice.
+        places = F.when(F.expr("node < other_node"), _packed(at, other_at)).otherwise(_packed(other_at, at))
+        match = *_ordered_ends(), places.alias("places"), is_enough.alias("is_enough")
+        return paired.where(shift <= allowed).select(*match)
 
     steps = math.ceil(seeds / _SEEDS_PER_STEP)
     found = union_all(work.keep(neighbours(_seeds(tiered, seeds, step, steps))) for step in range(steps))
-    # Seeds that overlap come from one match, which may be chance.
-    places = F.struct("at", "other_at")
+    first, last = _halves(F.min("places")), _halves(F.max("places"))
     evidence = found.groupBy("node", "other_node").agg(
-        F.min(places).alias("first_seed"),
-        F.max(places).alias("last_seed"),
-        F.expr("max(at) - min(at) < 8 AS is_lone"),
+        F.struct(first[0].alias("at"), first[1].alias("other_at")).alias("first_seed"),
+        F.struct(last[0].alias("at"), last[1].alias("other_at")).alias("last_seed"),
+        # Seeds that overlap come from one match, which may be chance.
+        (last[0] - first[0] < 8).alias("is_lone"),
         F.bool_or("is_enough").alias("is_enough"),
     )
     return evidence.where("is_enough OR NOT is_lone").drop("is_enough")
@@ -210,12 +213,17 @@ def _seeds(tiered: DataFrame, seeds: int, step: int = 0, steps: int = 1) -> Data
     places = limited.selectExpr("*", "explode(sequence(1, greatest(size - head_bytes + 1, 1))) AS at")
     hashed = places.withColumn("hash", F.expr("xxhash64(tier, substring(bytes, at, head_bytes))"))
     picked = hashed.where(f"hash >>> 33 < limit AND (hash & 65535) % {steps} = {step}")
-    rest, where = "substring(bytes, at + head_bytes, rest_bytes) AS rest", "bigint(size) << 32 | at AS where"
+    # Strings sort as their bytes do, valid text or not, but are not copied for each comparison as binary values are.
+    rest, where = "string(substring(bytes, at + head_bytes, rest_bytes)) AS rest", "bigint(size) << 32 | at AS where"
     return picked.selectExpr("int(hash & 2147483647) AS head", rest, where, "node")
 
 
-def _size_and_place(where: Column) -> tuple[Column, Column]:
-    return F.shiftright(where, 32), where.bitwiseAND(2**32 - 1)
+def _packed(high: Column, low: Column) -> Column:
+    return F.shiftleft(high, 32).bitwiseOR(low)
+
+
+def _halves(packed: Column) -> tuple[Column, Column]:
+    return F.shiftright(packed, 32), packed.bitwiseAND(2**32 - 1)
 
 
 def _ordered_ends(one: str = "node", other: str = "other_node") -> list[Column]:

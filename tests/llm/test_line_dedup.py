@@ -11,7 +11,7 @@ import regex
 import xxhash
 
 from feedworks.llm.corpus import Workspace
-from feedworks.llm.line_candidates import block_masks, block_pairs
+from feedworks.llm.line_candidates import block_masks, block_pairs, seed_pairs
 from feedworks.llm.line_dedup import _anchor_bound, dedup_lines
 from tests.llm.support import assert_same_rows, documents, edited, id_order, made_up_words, results, smallest_reachable
 from tests.support import frame
@@ -111,6 +111,21 @@ def test_the_blocks_find_every_pair_within_the_radius(spark):
     assert 100 < len(close) < 700
 
 
+def test_seed_matches_are_gathered_without_a_sort_and_keep_their_places(spark):
+    # The lines are made up for the test. Many of their seeds begin or end inside a character.
+    rng = random.Random(10)
+    lines = ["".join(rng.choices("abcdefghijklmnopéßж語😀", k=300)) for _ in range(10)]
+    rows = list(enumerate(lines + [f"new {line}" for line in lines]))
+    with Workspace(spark) as work:
+        pairs = seed_pairs(frame(spark, "node bigint, line string", rows), 32, 0.8, 4096, work)
+        assert "Sort" not in pairs._jdf.queryExecution().executedPlan().toString()
+        found = {(row.node, row.other_node): row for row in pairs.where("NOT is_lone").collect()}
+    assert set(found) == {(node, node + 10) for node in range(10)}
+    for (node, _), row in found.items():
+        assert 1 <= row.first_seed.at <= row.last_seed.at - 8 < len(lines[node].encode())
+        assert row.first_seed.other_at - row.first_seed.at == row.last_seed.other_at - row.last_seed.at == len("new ")
+
+
 def test_the_exact_setting_finds_lines_in_which_every_fifth_character_is_changed(spark, native_only):
     # The lines and their typos are made up for the test.
     rng = random.Random(6)
